@@ -107,12 +107,13 @@ class _Search:
             "point",
             "unit",
         )
+        # The aliases give this side columns of its own, as a cogroup with itself requires.
         residents = visits.where("probe = 0").selectExpr(
-            "cell",
+            "cell AS cell",
             "explode(sequence(0, rows - 1)) AS row",
             "pmod(xxhash64(point), columns) AS column",
             "ids",
-            "unit",
+            "unit AS unit",
         )
 
         tile = ("cell", "row", "column")

@@ -12,13 +12,25 @@ import re
 from collections.abc import Sequence
 from pathlib import Path
 
+_INNERMOST_USE = re.compile(r"\{\{(\w+)(\((?:(?!\{\{).)*?\))?\}\}", re.DOTALL)
+
 
 def check_sql(name: str, folders: Sequence[Path] = ()) -> str:
-    """The DuckDB statement ``<name>.sql``, with each ``{{other}}`` replaced by that statement.
+    """The DuckDB statement ``<name>.sql`` from this package or from below ``folders``.
 
-    The files are looked for in this package and below ``folders``.
+    ``{{other}}`` in a file stands for the text of ``other.sql``, and ``{{other(x)}}`` for that text
+    with ``x`` in place of ``$1``.
     """
     roots = (Path(__file__).parent, *folders)
-    (file,) = (file for root in roots for file in root.rglob(f"{name}.sql"))
-    text = file.read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda use: f"(\n{check_sql(use[1], folders)})", text)
+    files = {file.stem: file for root in roots for file in root.rglob("*.sql")}
+
+    def read(stem: str) -> str:
+        return re.sub(r"(?m)^--.*\n", "", files[stem].read_text(encoding="utf-8")).strip()
+
+    def include(use: re.Match) -> str:
+        return "(" + read(use[1]).replace("$1", use[2] or "") + ")"
+
+    sql, uses = read(name), 1
+    while uses:
+        sql, uses = _INNERMOST_USE.subn(include, sql)
+    return sql

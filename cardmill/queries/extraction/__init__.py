@@ -72,8 +72,8 @@ def image_urls(spark: SparkSession, tables: str) -> DataFrame:
 
 def find_nested_text(spark: SparkSession, tables: str) -> DataFrame:
     """The first text or description member, at any depth, of each info and content payload."""
-    payloads = read_table(spark, tables, "payloads")
-    texts = payloads.unpivot("payload_id", [INFO, CONTENT], "source", "payload")
+    both = f"stack(2, '{INFO}', {INFO}, '{CONTENT}', {CONTENT}) AS (source, payload)"
+    texts = read_table(spark, tables, "payloads").selectExpr("payload_id", both)
     return descriptions.with_nested_text(texts, "payload", ["text", "description"]).drop("payload")
 
 
