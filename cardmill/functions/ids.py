@@ -53,15 +53,14 @@ def part(product_id: Column) -> Column:
 
 
 def primary_host(vol: Column, bounds: Sequence[int] = HOST_BOUNDS) -> Column:
-    """The host whose range holds a volume. The ranges are few, so this needs no join."""
-    return F.size(F.filter(F.lit(list(bounds)), lambda bound: bound < vol)) + 1
+    """The host whose range holds a volume, which is the volume's place among the bounds."""
+    known = F.expr(f"array({', '.join(f'{bound:d}L' for bound in bounds)})")
+    return F.array_position(F.sort_array(F.concat(known, F.array(vol))), vol).cast("int")
 
 
 def host_candidates(vol: Column, primary: Column, host_count: int) -> Column:
     """The distinct hosts to try for a volume, most likely first."""
-    even_spread = F.greatest(floor_divide(vol - 1, VOLUMES_PER_HOST) + 1, F.lit(1))
+    even_spread = F.greatest(F.ceil(vol / VOLUMES_PER_HOST), F.lit(1))
     guesses = F.array(primary, *[even_spread + offset for offset in FALLBACK_OFFSETS])
-    existing = F.array_distinct(F.filter(guesses, lambda host: host.between(1, host_count)))
-    return F.when(vol < 0, F.lit(list(HOSTS_FOR_NEGATIVE_VOLUME))).otherwise(
-        existing.cast("array<int>")
-    )
+    hosts = F.array_intersect(guesses, F.sequence(F.lit(1), F.lit(host_count))).cast("array<int>")
+    return F.when(vol < 0, F.lit(list(HOSTS_FOR_NEGATIVE_VOLUME))).otherwise(hosts)

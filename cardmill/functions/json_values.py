@@ -1,39 +1,61 @@
-"""Strict JSON parsing into ``VARIANT``, and typed reads of loosely typed members.
+"""Strict JSON parsing, and typed reads of loosely typed members.
 
-All of it runs in the JVM. A reader takes a variant and a JSON path, and gives null when the path
-is absent or its value does not fit.
+All of it runs in the JVM. A reader takes a ``VARIANT`` and a JSON path, and gives null when the
+path is absent or its value does not fit.
+
+Spark's parsers stop after the first value and ignore what follows. A text is therefore parsed as
+the first element of an array, and accepted only if a *seal*, its own hash, comes out second.
+
+A repeated member name takes its last value. Spark offers that only as a session setting, which
+the two parsing functions turn on.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from cardmill.functions.numbers import parse_decimal, parse_digits, parse_integer
 from cardmill.functions.text import strip, stripped_or_null
 from cardmill.plans.evaluation import evaluate_once
 
 _REPEATED_NAMES_SETTING = "spark.sql.variant.allowDuplicateKeys"
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 
-def with_json(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
-    """Add ``name``: ``text`` as a variant, or null unless it is exactly one JSON value.
+def unpadded(text: Column | str) -> Column:
+    """A JSON text without white space around it. Most end in braces and need no scan."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.like("{%}"), text).otherwise(strip(text))
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore
-    parsed as ``[text, seal]`` and accepted only if the seal, its own hash, comes out second.
 
-    A repeated member name takes its last value. Spark offers that only as a session setting,
-    which this function turns on.
-    """
+def with_json(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
+    """Add ``name``: ``text`` as a variant, or null unless it is exactly one JSON value."""
     rows.sparkSession.conf.set(_REPEATED_NAMES_SETTING, "true")
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), strip(text), F.lit(","), seal.cast("string"), F.lit("]"))
+    sealed = F.concat(F.lit("["), unpadded(text), F.lit(","), seal, F.lit("]"))
     intact = F.try_variant_get(name, "$[1]", "long") == seal
     parsed = rows.withColumn(name, F.try_parse_json(sealed))
     return evaluate_once(parsed, name, F.when(intact, member(name, "$[0]")))
 
 
-def member_path(name: str) -> str:
-    """The JSON path of a top-level member. The name may hold either kind of quote, but not both."""
-    return f"$['{name}']" if '"' in name else f'$["{name}"]'
+def with_members(rows: DataFrame, name: str, text: Column | str, wanted: StructType) -> DataFrame:
+    """Add ``name``: some members of ``text``, or null unless it is exactly one JSON object.
+
+    Other members are checked but not built, which makes this faster than :func:`with_json`. Each
+    field of ``wanted`` is a variant, or a string that takes any other value as its JSON text.
+    """
+    rows.sparkSession.conf.set(_REPEATED_NAMES_SETTING, "true")
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"items":['), unpadded(text), F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    item = StructType(list(wanted)).add("_seal", "string")
+    schema = StructType().add("items", ArrayType(item)).add("corrupt", "string")
+    intact = F.expr(f"IF({name}.corrupt IS NULL, get({name}.items, 1)._seal, NULL)") == seal
+    parsed = rows.withColumn(name, F.from_json(sealed, schema, _STANDARD_JSON))
+    return evaluate_once(parsed, name, F.when(intact, F.get(f"{name}.items", 0)))
 
 
 def member(value: Column | str, path: str) -> Column:
@@ -98,7 +120,7 @@ def as_double(value: Column | str, path: str) -> Column:
     return _number_or_quoted(value, path, "double", parse_decimal(as_text(value, path)))
 
 
-def as_integer(value: Column | str, path: str) -> Column:
+def as_integer(value: Column | str, path: str = "$") -> Column:
     """A number cut toward zero, or a quoted integer: 9.5 gives 9 and ``"9.5"`` gives null."""
     return _number_or_quoted(value, path, "long", parse_integer(as_text(value, path)))
 
@@ -110,14 +132,6 @@ def as_truncated(value: Column | str, path: str) -> Column:
     return _number_or_quoted(value, path, "long", quoted)
 
 
-def as_whole_number(value: Column | str, path: str) -> Column:
-    """A number without a fraction, quoted or not: 7, 7.0 and ``"7"`` give 7, and 7.5 null."""
-    text = as_text(value, path)
-    decimal = parse_decimal(text)
-    held_exactly = (decimal % 1 == 0) & (F.abs(decimal) <= 2**53)
-    return F.coalesce(parse_integer(text), F.when(held_exactly, decimal.cast("long")))
-
-
 def as_identifier(value: Column | str, path: str = "$") -> Column:
     """An integer or a string of digits; padded strings and fractions give null."""
     found = _kind(value, path)

@@ -7,7 +7,8 @@ any depth" cannot be said with built-in functions. These helpers run inside Arro
 import json
 import json.scanner
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from itertools import repeat
 from typing import Any
 
 from cardmill.functions.text import WHITE_SPACE
@@ -51,7 +52,7 @@ def decode_or_none(text: str | None) -> Any:
         return None
 
 
-def _well_formed(text: str) -> str:
+def well_formed(text: str) -> str:
     """``text`` with ``?`` for each unpaired surrogate, which is how the JVM decodes them."""
     return text.encode("utf-8", "replace").decode("utf-8")
 
@@ -70,25 +71,21 @@ def first_text(document: Any, names: Sequence[str]) -> tuple[str, str] | None:
         elif type(node) is dict:
             for name in names:
                 if type(node.get(name)) is str and node[name].strip(WHITE_SPACE):
-                    return name, _well_formed(node[name])
+                    return name, well_formed(node[name])
             unvisited.extend(reversed(node.values()))
     return None
 
 
-def typed_paths(text: str) -> Iterator[tuple[str, str]]:
+def typed_paths(text: str) -> list[tuple[str, str]]:
     """The path and type of every value in a JSON text, such as ``("$.sizes[]", "object")``."""
     try:
-        unvisited = [("$", _decode(text))]
+        values = [("$", _decode(text))]
     except ValueError:
-        yield "$", "invalid"
-        return
-    while unvisited:
-        path, node = unvisited.pop()
-        yield path, _TYPE_NAMES[type(node)]
-        if type(node) is list:
-            unvisited.extend((f"{path}[]", element) for element in node)
-        elif type(node) is dict:
-            unvisited.extend(
-                (f"{path}.{name if name.isascii() else _well_formed(name)}", child)
-                for name, child in node.items()
-            )
+        return [("$", "invalid")]
+    # The list grows while it is walked, until it holds every value.
+    for path, node in values:
+        if type(node) is dict:
+            values += [(f"{path}.{name}", child) for name, child in node.items()]
+        elif type(node) is list:
+            values += zip(repeat(f"{path}[]"), node)
+    return [(path, _TYPE_NAMES[type(node)]) for path, node in values]

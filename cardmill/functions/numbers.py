@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cardmill.functions.text import strip
+from cardmill.plans.evaluation import let
 
 _DIGITS = r"\A[0-9]+\z"
 _INTEGER = r"\A[+-]?[0-9]+\z"
@@ -33,6 +34,15 @@ def parse_decimal(text: Column | str) -> Column:
     return _cast_matching(strip(text), _DECIMAL, "double")
 
 
+def parse_whole_number(text: Column) -> Column:
+    """The value of a number without a fraction: 7, 7.0 and 0.7e1 give 7, and 7.5 gives null."""
+
+    def if_whole(number: Column) -> Column:
+        return F.when((number % 1 == 0) & (F.abs(number) <= 2**53), number.cast("long"))
+
+    return F.coalesce(_cast_matching(text, _INTEGER, "long"), let(parse_decimal(text), if_whole))
+
+
 def floor_divide(value: Column, divisor: int) -> Column:
     """``value`` divided by a positive ``divisor``, rounded down."""
     return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("long")

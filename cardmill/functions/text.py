@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cardmill.errors import ConfigurationError
+from cardmill.plans.evaluation import let
 
 # Every character with Unicode's White_Space property. Spark's own `trim` knows only the space.
 WHITE_SPACE = (
@@ -26,17 +27,18 @@ def strip(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """Whether ``text`` is empty or only white space."""
-    return strip(text) == ""
+    return ~F.rlike(text, F.lit(r"\P{IsWhite_Space}"))
 
 
 def stripped_or_null(text: Column | str) -> Column:
     """``text`` stripped, or null if nothing is left."""
-    return F.nullif(strip(text), F.lit(""))
+    return let(strip(text), lambda stripped: F.when(stripped != "", stripped))
 
 
 def without_tags(text: Column | str) -> Column:
     """``text`` with a space in place of each HTML tag; a ``<`` that opens no tag stays."""
-    return F.regexp_replace(text, _TAG, " ")
+    has_tags = F.contains(text, F.lit("<"))
+    return F.coalesce(F.when(has_tags, F.regexp_replace(text, _TAG, " ")), text)
 
 
 def clean_text(text: Column | str) -> Column:

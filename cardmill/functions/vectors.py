@@ -10,31 +10,31 @@ from cardmill.plans.evaluation import evaluate_once
 DIMENSIONS = 32
 
 
-def _each(template: str, dimensions: int) -> list[str]:
-    # Spelled out per element, because lambdas over arrays are interpreted rather than compiled.
-    return [template.format(i=index) for index in range(dimensions)]
+def length(vector: Column | str) -> Column:
+    """The Euclidean length of a vector; null if an element is."""
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+
+
+def distance(left: Column | str, right: Column | str) -> Column:
+    """The Euclidean distance between two vectors."""
+    return length(F.zip_with(left, right, lambda a, b: a - b))
 
 
 def unit_vectors(rows: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     """The rows whose ``embedding`` is whole, finite and not zero, with it scaled to ``unit``."""
-    squares = " + ".join(_each("pow(get(embedding, {i}), 2)", dimensions))
-    scaled = ", ".join(_each("embedding[{i}] / _length", dimensions))
+    whole, scale = rows.where(F.size("embedding") == dimensions), F.col("_length")
     return (
-        evaluate_once(rows.where(F.size("embedding") == dimensions), "_length", F.sqrt(F.expr(squares)))
-        .where((F.col("_length") > 0) & (F.col("_length") < float("inf")))
-        .withColumn("unit", F.expr(f"array({scaled})"))
+        evaluate_once(whole, "_length", length("embedding"))
+        .where((scale > 0) & (scale < float("inf")))
+        .withColumn("unit", F.transform("embedding", lambda x: x / scale))
         .drop("embedding", "_length")
     )
 
 
 def elementwise(aggregate: str, name: str, dimensions: int = DIMENSIONS) -> Column:
     """An aggregate such as ``sum`` or ``avg``, applied to each position of a vector column."""
-    return F.expr(f"array({', '.join(_each(f'{aggregate}({name}[{{i}}])', dimensions))})")
-
-
-def distance(left: str, right: str, dimensions: int = DIMENSIONS) -> Column:
-    """The Euclidean distance between two vector columns."""
-    return F.sqrt(F.expr(" + ".join(_each(f"pow({left}[{{i}}] - {right}[{{i}}], 2)", dimensions))))
+    positions = (f"{aggregate}({name}[{index}])" for index in range(dimensions))
+    return F.expr(f"array({', '.join(positions)})")
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:

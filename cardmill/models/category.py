@@ -13,9 +13,11 @@ from cardmill.models.holdout import TRAIN, role
 from cardmill.plans.evaluation import checkpoint_measuring
 from cardmill.plans.grouping import top_per_group
 from cardmill.plans.joins import lookup_join
-from cardmill.session import shuffle_partitions
+from cardmill.plans.partitioning import spread
 
 CATEGORIES_PER_TERM = 3
+# Everyday words favour no category by this much, and so stay out of the model.
+MIN_LIFT = 0.02
 
 # Votes are whole numbers, so that their sum does not depend on the order of adding.
 _FULL_VOTE = 1_000_000
@@ -54,15 +56,14 @@ def learn_votes(labelled: DataFrame) -> DataFrame:
     votes = (
         lookup_join(pairs, priors, "candidate", spread_by="term")
         .select("term", "candidate", F.ceil(lift * _FULL_VOTE).alias("vote"))
-        .where("vote > 0")
+        .where(is_marker | (F.col("vote") >= MIN_LIFT * _FULL_VOTE))
     )
     return top_per_group(votes, ["term"], [F.desc("vote"), "candidate"], CATEGORIES_PER_TERM).drop("place")
 
 
 def apply_votes(products: DataFrame, votes: DataFrame) -> DataFrame:
     """Each ``id`` with its ``predicted_category_id`` and, as ``confidence``, its share of votes."""
-    texts = products.select("id", "name", "description")
-    features = _features(texts.repartition(shuffle_partitions(products.sparkSession), "id"))
+    features = _features(spread(products.select("id", "name", "description"), "id"))
     return (
         lookup_join(features, votes, "term", spread_by="id", how="inner")
         .groupBy("id", "candidate")

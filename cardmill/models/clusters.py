@@ -28,10 +28,10 @@ def cluster_vectors(
     points, count = checkpoint_counting(unit_vectors(vectors.select("id", "embedding"), dimensions))
     if min(clusters, count) > 1:
         features = points.withColumn("features", array_to_vector("unit"))
-        k_means = KMeans(
-            k=clusters, maxIter=_MAX_ITERATIONS, tol=_SETTLED_SHIFT, seed=seed, predictionCol="cluster"
-        )
-        assigned = k_means.fit(features).transform(features)
+        # The default solver fails if there are fewer distinct vectors than clusters.
+        k_means = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, tol=_SETTLED_SHIFT, solver="row")
+        model = k_means.setSeed(seed).fit(features)
+        assigned = model.transform(features).withColumnRenamed("prediction", "cluster")
     else:
         assigned = points.withColumn("cluster", F.lit(0))
 
@@ -42,6 +42,6 @@ def cluster_vectors(
         )
     )
     members = assigned.join(F.broadcast(centres), "cluster").select(
-        "id", "cluster", distance("unit", "centre", dimensions).alias("distance")
+        "id", "cluster", distance("unit", "centre").alias("distance")
     )
     return Clustering(members, centres)

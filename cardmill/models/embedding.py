@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cardmill.functions.text import terms
 from cardmill.functions.vectors import DIMENSIONS, as_lists, as_matrix, elementwise
 from cardmill.plans.evaluation import checkpoint_counting
+from cardmill.plans.partitioning import in_few_tasks
 from cardmill.sources.storage import PathLike
 from cardmill.sources.tables import write_table
 
@@ -95,8 +96,7 @@ class TextEmbedder:
 
     def _refined_directions(self, corpus: DataFrame) -> np.ndarray:
         """An orthonormal basis, strongest first, of ``X.T @ X @ directions`` for the corpus X."""
-        context = corpus.sparkSession.sparkContext
-        shared = context.broadcast(self._arrays())
+        shared = corpus.sparkSession.sparkContext.broadcast(self._arrays())
         width = self.directions.shape[1]
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,9 +109,8 @@ class TextEmbedder:
             seen = np.flatnonzero(sums.any(axis=0))
             yield pa.record_batch({"term": seen, "sums": as_lists(sums.T[seen], width)})
 
-        # Every task sends a row per term, so there are no more tasks than cores.
         totals = (
-            corpus.coalesce(context.defaultParallelism)
+            in_few_tasks(corpus)
             .mapInArrow(partial_sums, "term long, sums array<double>")
             .groupBy("term")
             .agg(elementwise("sum", "sums", width).alias("sums"))

@@ -21,7 +21,7 @@ from cardmill.functions.vectors import DIMENSIONS, as_lists, as_matrix, row_chun
 from cardmill.plans.evaluation import checkpoint, checkpoint_counting
 from cardmill.plans.grouping import top_per_group
 from cardmill.plans.joins import salted_join
-from cardmill.session import shuffle_partitions
+from cardmill.plans.partitioning import spread
 
 MAX_CELLS = 2**16
 TILE_SIDE = 8_192
@@ -117,8 +117,7 @@ class _Search:
         )
 
         tile = ("cell", "row", "column")
-        partitions = shuffle_partitions(points.sparkSession)
-        left, right = (side.repartition(partitions, *tile).groupBy(*tile) for side in (seekers, residents))
+        left, right = (spread(side, *tile).groupBy(*tile) for side in (seekers, residents))
         found = left.cogroup(right).applyInArrow(
             lambda seekers, residents: self._search_tile(seekers, residents),
             "point binary, nearest array<struct<negated:double,id:long>>",

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.functions import ids
-from cardmill.functions.json_values import is_object, with_json
 from cardmill.functions.numbers import floor_divide
 from cardmill.functions.quality import DEFAULT_GATE, GATE_FAULTS
 from cardmill.functions.text import is_blank
@@ -19,6 +18,7 @@ from cardmill.plans.evaluation import evaluate_once
 from cardmill.plans.grouping import percentile_of_histogram, top_per_group
 from cardmill.plans.ordering import with_running_total, with_streak_number
 from cardmill.schemas import CARD, INFO
+from cardmill.sources.feeds import UNREADABLE_FAULTS, parse_feed
 
 FUNNEL_STAGES = ("not_requested", "card_failed", "no_product", *GATE_FAULTS, "loadable")
 RATE_LIMITED = 429
@@ -29,7 +29,7 @@ def warning_report(
 ) -> DataFrame:
     """The number of ``warnings`` of each ``kind`` that extraction and loading raise."""
     unresolvable = ~is_blank("line") & F.isnull(ids.resolve_id("line"))
-    malformed = ~is_object("record") & ~is_blank("line")
+    malformed = F.col("fault").isin(*UNREADABLE_FAULTS)
     counts = [
         id_lines.agg(F.count_if(unresolvable).alias("unresolvable_id")),
         with_outcome(responses)
@@ -39,7 +39,7 @@ def warning_report(
             F.count_if("lacks_product").alias("card_without_product"),
             F.count_if(F.isnull("description")).alias("missing_description"),
         ),
-        with_json(feed_lines, "record", "line").agg(F.count_if(malformed).alias("malformed_line")),
+        parse_feed(feed_lines, fields=()).agg(F.count_if(malformed).alias("malformed_line")),
     ]
     return reduce(DataFrame.union, (row.unpivot([], None, "kind", "warnings") for row in counts))
 

@@ -4,6 +4,7 @@ Most text lies at the top level of its payload and is read there by the JVM. Onl
 that are left, and that mention a wanted name at all, cross to Python for a search in depth.
 """
 
+import operator
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 from typing import Any
@@ -11,8 +12,9 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, VariantType
 
-from cardmill.functions.json_values import as_string, member_path, with_json
+from cardmill.functions.json_values import as_string, with_members
 from cardmill.functions.json_walk import decode_or_none, first_text
 from cardmill.functions.text import is_blank
 from cardmill.schemas import CONTENT, INFO
@@ -34,15 +36,14 @@ def with_nested_text(rows: DataFrame, column: str, names: Sequence[str]) -> Data
     An object's own members come first, in the order of ``names``; then its values are searched in
     full, in document order. The text is not stripped, and there is no limit on depth.
     """
-    labels = {name: name for name in names}
-    found = _with_find(rows, column, names, labels, partial(first_text, names=tuple(names)))
+    found = _with_find(rows, column, names, names[0], partial(first_text, names=tuple(names)))
     columns = {"member": F.col("_find.label"), "found": F.col("_find.text")}
     return found.withColumns(columns).drop("_find")
 
 
 def with_info_description(rows: DataFrame, name: str = _DESCRIPTION) -> DataFrame:
     """Add the ``description`` member of the info card, at the top level or nested."""
-    found = _with_find(rows, INFO, [_DESCRIPTION], {_DESCRIPTION: _DESCRIPTION}, _search_info)
+    found = _with_find(rows, INFO, [_DESCRIPTION], _DESCRIPTION, _search_info)
     return found.withColumn(name, F.col("_find.text")).drop("_find")
 
 
@@ -52,7 +53,7 @@ def with_content_description(rows: DataFrame, name: str = _DESCRIPTION) -> DataF
     The tiers are 1, the top-level ``description``; 2, the product entries under ``data``; 3, the
     rest of ``data``; and 4, the rest of the payload.
     """
-    found = _with_find(rows, CONTENT, CONTENT_NAMES, {_DESCRIPTION: "1"}, _search_content)
+    found = _with_find(rows, CONTENT, CONTENT_NAMES, "1", _search_content)
     columns = {name: F.col("_find.text"), "tier": F.col("_find.label").cast("int")}
     return found.withColumns(columns).drop("_find")
 
@@ -94,33 +95,26 @@ def _content_tiers(document: Any) -> Iterator[tuple[str, Any]]:
 
 
 def _with_find(
-    rows: DataFrame, column: str, names: Sequence[str], on_top: dict[str, str], search: Search
+    rows: DataFrame, column: str, names: Sequence[str], top_label: str, search: Search
 ) -> DataFrame:
     """Add ``_find``, the ``label`` and ``text`` that ``search`` gives for the JSON in ``column``.
 
-    ``on_top`` maps the top-level members that settle the search by themselves to their labels.
+    Text under the first of ``names`` at the top level settles the search, with ``top_label``.
     """
-    # A name can be in the text only as it is or with some of its characters escaped.
-    mentions = reduce(Column.__or__, (F.contains(column, F.lit(sign)) for sign in (*names, "\\")))
-    candidate = F.when(mentions, F.col(column))
-
-    texts = [F.col(f"_text{index}") for index in range(len(on_top))]
-    read = {f"_text{i}": as_string("_find", member_path(name)) for i, name in enumerate(on_top)}
-    shallow = [
-        F.when(~is_blank(text), F.struct(F.lit(label).alias("label"), text.alias("text")))
-        for text, label in zip(texts, on_top.values(), strict=True)
-    ]
 
     @F.arrow_udf("label string, text string")
     def search_in_depth(payloads: pa.Array) -> pa.Array:
-        texts = payloads.to_pylist()
-        return pa.array([text and search(decode_or_none(text)) for text in texts], _FIND)
+        finds = [search(decode_or_none(text)) if text else None for text in payloads.to_pylist()]
+        return pa.array(finds, _FIND)
 
-    deep = search_in_depth(F.when(F.isnull("_find"), candidate))
+    # A name can be in the text only as it is or with some of its characters escaped.
+    mentions = reduce(operator.or_, (F.contains(column, F.lit(sign)) for sign in (*names, "\\")))
+    candidate = F.when(mentions, F.col(column))
+    on_top = F.struct(F.lit(top_label).alias("label"), F.col("_find").alias("text"))
+    below = search_in_depth(F.when(F.isnull("_find"), candidate))
     return (
-        with_json(rows, "_find", candidate)
-        .withColumns(read)
-        .withColumn("_find", F.coalesce(*shallow))
-        .withColumn("_find", F.coalesce("_find", deep))
-        .drop(*read)
+        with_members(rows, "_find", candidate, StructType().add(names[0], VariantType()))
+        .withColumn("_find", as_string(F.col("_find")[names[0]]))
+        .withColumn("_find", F.when(~is_blank("_find"), on_top))
+        .withColumn("_find", F.coalesce("_find", below))
     )

@@ -2,30 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardmill.errors import InputError
 from cardmill.functions import json_values as J
 from cardmill.functions.quality import DEFAULT_GATE, QualityGate
-from cardmill.functions.text import strip
 from cardmill.operators import cards
 from cardmill.operators.descriptions import with_description
 from cardmill.plans.evaluation import evaluate_once
 from cardmill.schemas import CARD, CONTENT, INFO, RAW_DATASET
-from cardmill.sources.feeds import feed_field, parse_feed
+from cardmill.sources.feeds import parse_feed
 
 MAX_EXTRA_COLUMNS = 1_000
 
-_DECLARED_MEMBERS = (*RAW_DATASET.names, "sources")
+_DECLARED_MEMBERS = [*RAW_DATASET.names, "sources"]
 
 
 def gate_feed(
-    lines: DataFrame, gate: QualityGate = DEFAULT_GATE, extras: T.StructType | None = None
+    lines: DataFrame, gate: QualityGate = DEFAULT_GATE, extras: Sequence[T.StructField] = ()
 ) -> DataFrame:
     """Parse feed lines and extend their ``fault`` by the checks of ``gate``; null means valid."""
-    return parse_feed(lines, extras).withColumn("fault", F.coalesce("fault", gate.fault()))
+    return parse_feed(lines, extras=extras).withColumn("fault", F.coalesce("fault", gate.fault()))
 
 
 def infer_extras(lines: DataFrame, gate: QualityGate = DEFAULT_GATE) -> T.StructType:
@@ -34,12 +33,12 @@ def infer_extras(lines: DataFrame, gate: QualityGate = DEFAULT_GATE) -> T.Struct
     A member whose values have no common Parquet type becomes a string of JSON text. Of names that
     differ only in case, which Spark cannot tell apart, the first is kept.
     """
-    unknown = F.map_filter(J.members("record"), lambda name, _: ~F.lower(name).isin(*_DECLARED_MEMBERS))
-    candidates = evaluate_once(J.with_json(lines, "record", "line"), "unknown", unknown)
+    unknown = F.array_except(F.json_object_keys(J.unpadded("line")), F.lit(_DECLARED_MEMBERS))
+    valid = gate_feed(lines.where(F.size(unknown) > 0), gate).where(F.isnull("fault"))
     found = (
-        gate_feed(candidates.where(F.size("unknown") > 0).select("line", "unknown"), gate)
-        .where(F.isnull("fault"))
-        .select(F.explode("unknown"))
+        J.with_json(valid, "record", "line")
+        .select(F.explode(J.members("record")))
+        .where(~F.lower("key").isin(_DECLARED_MEMBERS))
         .groupBy("key")
         .agg(F.schema_of_variant_agg("value"))
         .orderBy("key")
@@ -80,17 +79,18 @@ def repair_feed_records(lines: DataFrame, key: str) -> DataFrame:
     Gives ``key``, ``id``, both values after the repair, and a flag for each that tells whether it
     was filled. A value that is there, even 0 or empty, is never replaced.
     """
-    stated = F.struct(*[feed_field(name).alias(name) for name in ("id", "price", "description")])
-    parsed = evaluate_once(J.with_json(lines, "record", "line"), "stated", stated)
-    gaps = parsed.where(
-        J.is_object("record", "$.sources")
-        & (F.isnull("stated.price") | F.isnull("stated.description"))
+    fields = ("id", "price", "description")
+    gaps = (
+        parse_feed(lines, fields)
+        .where("fault IS NULL AND (price IS NULL OR description IS NULL)")
+        .select(key, "line", F.struct(*fields).alias("stated"))
+        .transform(J.with_json, "record", "line")
     )
 
     # A variant has lost the member order that the description search depends on, so these two
     # payloads are cut from the text instead.
     as_texts = f"sources struct<{INFO}:string,{CONTENT}:string>"
-    gaps = gaps.withColumn("texts", F.from_json(strip("line"), as_texts)["sources"])
+    gaps = gaps.withColumn("texts", F.from_json(J.unpadded("line"), as_texts)["sources"])
     payloads = [
         F.when(
             F.isnull("stated.description") & J.is_object("record", f"$.sources.{source}"),

@@ -10,6 +10,7 @@ from cardmill.errors import ConfigurationError
 from cardmill.functions import ids
 from cardmill.functions.numbers import parse_integer
 from cardmill.functions.text import is_blank
+from cardmill.plans.evaluation import evaluate_once
 
 
 def generate_ids(
@@ -49,7 +50,7 @@ def resolve_ids(rows: DataFrame, column: str = "line") -> DataFrame:
         resolved = F.when(F.col(column) > 0, F.col(column))
     else:
         resolved = F.lit(None)
-    return rows.withColumn("nm_id", resolved.cast("long"))
+    return evaluate_once(rows, "nm_id", resolved.cast("long"))
 
 
 def distinct_ids(rows: DataFrame, column: str = "line") -> DataFrame:

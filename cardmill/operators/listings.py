@@ -13,7 +13,7 @@ from cardmill.operators.categories import current_categories
 from cardmill.operators.curate import new_rows
 from cardmill.operators.responses import has_success_status
 from cardmill.plans.evaluation import evaluate_once
-from cardmill.session import shuffle_partitions
+from cardmill.plans.partitioning import spread
 from cardmill.sources.state import state_keys
 
 BASE_REGION = 0
@@ -124,7 +124,7 @@ def pending_catalog_requests(
     # Pages are unfolded in two steps, so that no task lists all those of a very large category.
     pages = (
         spans.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_PAGES_PER_STRETCH))))
-        .repartition(shuffle_partitions(responses.sparkSession), "cat_id", "first")
+        .transform(spread, "cat_id", "first")
         .withColumn("last", F.least("last", F.col("first") + (_PAGES_PER_STRETCH - 1)))
         .withColumn("page", F.explode(F.sequence("first", "last").cast("array<int>")))
     )

@@ -6,8 +6,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from cardmill.functions.json_walk import typed_paths
+from cardmill.functions.json_walk import typed_paths, well_formed
 from cardmill.schemas import SOURCES
 
 _PARTIAL = pa.schema(
@@ -20,10 +21,6 @@ _PARTIAL = pa.schema(
         "first_payload_id": pa.int64(),
     }
 )
-_PARTIAL_DDL = (
-    "source string, path string, json_type string, "
-    "occurrences long, payloads long, first_payload_id long"
-)
 
 
 def payload_path_profile(payloads: DataFrame) -> DataFrame:
@@ -33,7 +30,7 @@ def payload_path_profile(payloads: DataFrame) -> DataFrame:
     """
     return (
         payloads.select("payload_id", *SOURCES)
-        .mapInArrow(_profile_batches, _PARTIAL_DDL)
+        .mapInArrow(_profile_batches, from_arrow_schema(_PARTIAL))
         .groupBy("source", "path", "json_type")
         .agg(
             F.sum("occurrences").alias("occurrences"),
@@ -45,15 +42,20 @@ def payload_path_profile(payloads: DataFrame) -> DataFrame:
 
 def _profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        batch = batch.sort_by([("payload_id", "descending")])
+        newest_first = batch.sort_by([("payload_id", "descending")])
         for source in SOURCES:
-            occurrences, payloads, first = Counter(), Counter(), {}
-            for payload_id, text in zip(batch["payload_id"].to_pylist(), batch[source].to_pylist()):
-                if text is not None:
-                    values = list(typed_paths(text))
-                    distinct = dict.fromkeys(values, payload_id)
-                    occurrences.update(values)
-                    payloads.update(distinct.keys())
-                    first.update(distinct)
-            rows = [(source, *key, occurrences[key], payloads[key], first[key]) for key in first]
+            texts = newest_first.select(["payload_id", source]).drop_null().to_pydict()
+            rows = [(source, *row) for row in _profile(*texts.values())]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_PARTIAL)))
+
+
+def _profile(payload_ids: list[int], texts: list[str]) -> Iterator[tuple]:
+    occurrences, payloads, earliest = Counter(), Counter(), {}
+    for payload_id, text in zip(payload_ids, texts, strict=True):
+        values = typed_paths(text)
+        distinct = dict.fromkeys(values, payload_id)
+        occurrences.update(values)
+        payloads.update(distinct.keys())
+        earliest.update(distinct)
+    for (path, kind), payload_id in earliest.items():
+        yield well_formed(path), kind, occurrences[path, kind], payloads[path, kind], payload_id

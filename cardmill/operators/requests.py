@@ -10,6 +10,7 @@ from cardmill.functions.text import fill_template
 from cardmill.operators.descriptions import with_info_description
 from cardmill.operators.ids import route_ids
 from cardmill.operators.responses import earliest_ok, with_outcome
+from cardmill.plans.partitioning import spread
 from cardmill.schemas import CARD, CONTENT, INFO, SOURCES
 
 
@@ -53,14 +54,14 @@ def plan_requests(ids: DataFrame, endpoints: Endpoints = DEFAULT_ENDPOINTS) -> D
         F.struct(F.lit(source).alias("source"), limit.alias("attempts_left"))
         for source, limit in endpoints.attempt_limits().items()
     ]
-    routed = route_ids(ids.select("nm_id"), endpoints.host_bounds)
+    routed = route_ids(spread(ids.select("nm_id"), "nm_id"), endpoints.host_bounds)
     owed = routed.select("*", F.lit(1).alias("next_attempt"), F.inline(F.array(*sources)))
     return _expand(owed, endpoints)
 
 
 def plan_owed_requests(owed: DataFrame, endpoints: Endpoints = DEFAULT_ENDPOINTS) -> DataFrame:
     """The part of :func:`plan_requests` that a result of :func:`owed_requests` still calls for."""
-    return _expand(route_ids(owed, endpoints.host_bounds), endpoints)
+    return _expand(route_ids(spread(owed, "nm_id"), endpoints.host_bounds), endpoints)
 
 
 def _expand(routed: DataFrame, endpoints: Endpoints) -> DataFrame:
@@ -70,7 +71,7 @@ def _expand(routed: DataFrame, endpoints: Endpoints) -> DataFrame:
     ).withColumn("host", F.when(source == INFO, F.get("hosts", attempt - 1)))
 
     fields = {name: F.col(name) for name in ("nm_id", "vol", "part")}
-    fields["host"] = F.format_string("%02d", "host")
+    fields["host"] = F.expr("concat(IF(host < 10, '0', ''), host)")
     url = F.when(source == CARD, fill_template(endpoints.card_url, **fields))
     url = url.when(source == INFO, fill_template(endpoints.info_url, **fields))
     for turn, template in enumerate(endpoints.content_urls):

@@ -7,7 +7,7 @@ from cardmill.functions.text import terms, text_index
 from cardmill.plans.evaluation import checkpoint
 from cardmill.plans.grouping import top_per_group
 from cardmill.plans.joins import lookup_join, salted_join
-from cardmill.session import shuffle_partitions
+from cardmill.plans.partitioning import spread
 from cardmill.sources.tables import snapshot
 
 # No text has the empty term. Given to every product, its postings describe the whole collection.
@@ -17,8 +17,7 @@ _EVERY_PRODUCT = ""
 def _product_terms(products: DataFrame) -> DataFrame:
     """Each ``id`` with its ``terms``, partitioned so that counting per product needs no shuffle."""
     texts = products.select("id", text_index().alias("text"))
-    by_product = texts.repartition(shuffle_partitions(products.sparkSession), "id")
-    return by_product.select("id", terms("text").alias("terms"))
+    return spread(texts, "id").select("id", terms("text").alias("terms"))
 
 
 def term_postings(products: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardmill.plans.partitioning import in_few_tasks
 from cardmill.sources.state import state_keys
 from cardmill.sources.storage import Location, PathLike, replacing
 
@@ -22,7 +23,7 @@ def sketch_crawls(records: DataFrame) -> DataFrame:
     product = F.when(F.col("id") > 0, F.col("id"))
     # The sketch would skip the empty string, but not its hash.
     supplier = F.when(F.isnotnull("supplier"), F.xxhash64("supplier"))
-    return records.groupBy("crawl_id").agg(
+    return in_few_tasks(records).groupBy("crawl_id").agg(
         F.hll_sketch_agg(product, _HLL_LOG_REGISTERS).alias("products"),
         F.hll_sketch_agg(supplier, _HLL_LOG_REGISTERS).alias("suppliers"),
     )
@@ -49,7 +50,7 @@ def crawl_reach(sketches: DataFrame) -> DataFrame:
 def price_quantiles(products: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:
     """Per category, estimated quantiles of the positive prices, each a price that occurs."""
     sketched = (
-        products.where("price > 0")
+        in_few_tasks(products.where("price > 0"))
         .groupBy("category_id")
         .agg(F.count("*").alias("products"), F.kll_sketch_agg_bigint("price", _KLL_SIZE).alias("prices"))
     )
@@ -69,7 +70,8 @@ def most_requested_ids(responses: DataFrame, share: float = 0.01) -> DataFrame:
     candidates = round(2 / share)
     top = F.call_function("approx_top_k", F.col("nm_id"), F.lit(candidates), F.lit(16 * candidates))
     return (
-        responses.groupBy("source")
+        in_few_tasks(responses)
+        .groupBy("source")
         .agg(top.alias("top"), F.count("*").alias("source_rows"))
         .select("source", F.inline("top").alias("nm_id", "requests"), "source_rows")
         .where(F.col("requests") >= F.col("source_rows") * (0.75 * share))

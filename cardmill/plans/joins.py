@@ -7,35 +7,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmill.plans.evaluation import checkpoint_measuring
-from cardmill.session import shuffle_partitions
+from cardmill.plans.partitioning import in_few_tasks, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-MAX_HOT_KEYS = 2_000
+MAX_HOT_KEYS = 1_000
 
+# A hot key is cut into slices of this share of an average partition, so that they hash evenly.
+_SLICE = 1 / 8
 _SALT = "_salt"
 
 
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, *, spread_by: str, how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` to ``table``, spreading each hot key of ``rows`` over all partitions.
+    """Join ``rows`` to ``table``, cutting each hot key of ``rows`` into slices for many tasks.
 
-    A pass over the key column finds the frequent keys, ``MAX_HOT_KEYS`` at most. Only their rows
-    are salted and only their ``table`` rows copied. ``spread_by`` names a column that varies within
-    a key; the salt is its hash, so a rerun task sends every row where it went before. ``how`` is
-    an inner, left, semi or anti join.
+    A sketch of the key column finds the hot keys. Only their rows are salted, and only their
+    ``table`` rows copied. ``spread_by`` names a column that varies within a key; the salt is its
+    hash, so a rerun task sends every row where it went before. ``how`` is inner, left, semi or anti.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
     digest = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
-    least_share = 1 / min(2 * partitions, MAX_HOT_KEYS)
-    hot = rows.select(digest.alias(key)).stat.freqItems([key], least_share).first()[0]
-
-    salts = F.when(digest.isin(hot), partitions).otherwise(1)
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts).cast("int"))
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    hot = _slices_of_hot_keys(rows.select(digest.alias("digest")))
+    if not hot:
+        return rows.join(table, key, how)
+
+    of_hot_key = F.expr(f"map({', '.join(f'{k}L, {slices}' for k, slices in hot.items())})")[digest]
+    slices = F.when(digest.isin(list(hot)), of_hot_key).otherwise(1)
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), slices))
+    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(copied, [key, _SALT], how).drop(_SALT)
 
 
+def _slices_of_hot_keys(digests: DataFrame) -> dict[int, int]:
+    """The keys that would fill half a partition or more, each with the slices to cut it into."""
+    sketch = F.expr(f"approx_top_k(digest, {MAX_HOT_KEYS})")
+    frequent, total = in_few_tasks(digests).agg(sketch, F.count("*")).first()
+    slice_rows = max(1, total / shuffle_partitions(digests.sparkSession) * _SLICE)
+    slices = {key: round(count / slice_rows) for key, count in frequent}
+    return {key: count for key, count in slices.items() if count * _SLICE >= 0.5}
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, key: str, *, spread_by: str, how: str = "left"
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.plans.evaluation import checkpoint
+from cardmill.plans.partitioning import shuffle_partitions
 
 _BLOCK = "_block"
 _GROUP = "_group"
@@ -29,6 +30,11 @@ def _in_blocks(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str]
     return blocks.withColumns({_BLOCK: F.spark_partition_id(), _GROUP: group})
 
 
+def _block_per_task(blocks: DataFrame) -> DataFrame:
+    """Show the planner that blocks are partitions. A hash of the block would put several together."""
+    return blocks.repartitionById(shuffle_partitions(blocks.sparkSession), _BLOCK)
+
+
 def with_position(rows: DataFrame, order_by: Sequence[str], name: str = "position") -> DataFrame:
     """Add each row's zero-based rank in the whole table; the result is sorted by it.
 
@@ -72,7 +78,7 @@ def with_running_total(
 
     piece = Window.partitionBy(*_PIECE)
     so_far = piece.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    return blocks.join(F.broadcast(carried), _PIECE, "left").select(
+    return _block_per_task(blocks).join(F.broadcast(carried), _PIECE, "left").select(
         *rows.columns,
         (F.sum(weight).over(so_far) + F.coalesce("_before", F.lit(0))).alias("running"),
         F.coalesce("_overall", F.sum(weight).over(piece)).alias("total"),
@@ -91,7 +97,7 @@ def with_streak_number(
     piece = Window.partitionBy(*_PIECE).orderBy(*order_by)
     starts = ~value.eqNullSafe(F.lag(value).over(piece))
     blocks = checkpoint(
-        _in_blocks(rows, group_by, order_by)
+        _block_per_task(_in_blocks(rows, group_by, order_by))
         .withColumn(name, starts.cast("long"))
         .withColumn(name, F.sum(name).over(piece.rowsBetween(Window.unboundedPreceding, 0)))
     )

@@ -8,13 +8,31 @@ Where SQL can state a query's result, a ``.sql`` file of the same name lies besi
 it in DuckDB as an independent check.
 """
 
+import importlib
+import inspect
+import pkgutil
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
 _INNERMOST_USE = re.compile(r"\{\{(\w+)(\((?:(?!\{\{).)*?\))?\}\}", re.DOTALL)
 
 
+def all_queries() -> dict[str, Query]:
+    """The queries of all subjects by name."""
+    subjects = pkgutil.iter_modules(__path__, prefix=f"{__name__}.")
+    return {
+        name: query
+        for subject in (importlib.import_module(found.name) for found in subjects)
+        for name, query in inspect.getmembers(subject, inspect.isfunction)
+        if query.__module__ == subject.__name__ and not name.startswith("_")
+    }
+
+
 def check_sql(name: str, folders: Sequence[Path] = ()) -> str:
     """The DuckDB statement ``<name>.sql`` from this package or from below ``folders``.
 

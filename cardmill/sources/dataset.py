@@ -104,7 +104,11 @@ class ProductDataset:
             return None
         folders = reversed(unquote(rows.inputFiles()[0]).split("/")[:-1])
         below = takewhile(lambda name: "=" in name and name != self.folder.name, folders)
-        return Layout(rows.schema, tuple(name.partition("=")[0] for name in below)[::-1])
+        partition_by = tuple(name.partition("=")[0] for name in below)[::-1]
+        # Folder names carry no type, so the declared one is a better guess than Spark's.
+        declared = {field.name: field for field in RAW_DATASET if field.name in partition_by}
+        columns = [declared.get(field.name, field) for field in rows.schema]
+        return Layout(StructType(columns), partition_by)
 
     def read(self) -> DataFrame:
         """The rows, with the column order and types that they were written with."""

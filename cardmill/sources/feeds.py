@@ -4,18 +4,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, VariantType
 
 from cardmill.functions import json_values as J
-from cardmill.functions.text import is_blank, strip
-from cardmill.plans.evaluation import evaluate_once
+from cardmill.functions.numbers import parse_decimal, parse_whole_number
+from cardmill.functions.text import is_blank
 from cardmill.schemas import PRODUCT, PRODUCT_FIELDS, SOURCES
 from cardmill.sources.lines import UTF_8, read_lines, write_lines
 from cardmill.sources.storage import PathLike
 
 UNREADABLE_FAULTS = ("malformed", "not_object")
 
-_READERS = {LongType: J.as_whole_number, DoubleType: J.as_double, StringType: J.as_string}
+# For each declared type, the form in which a member is taken from the line and how it is then read.
+_READERS = {
+    LongType(): (StringType(), parse_whole_number),
+    DoubleType(): (StringType(), parse_decimal),
+    StringType(): (VariantType(), J.as_string),
+}
 # In a line, `sources` stands between the text fields and the numbers.
 _SOURCES_AT = PRODUCT_FIELDS.index("price")
 
@@ -25,30 +30,32 @@ def read_jsonl(spark: SparkSession, path: PathLike) -> DataFrame:
     return parse_feed(read_lines(spark, path))
 
 
-def parse_feed(lines: DataFrame, extras: StructType | None = None) -> DataFrame:
-    """Add the product fields of each ``line``, and the ``fault`` of one that is no JSON object.
+def parse_feed(
+    lines: DataFrame, fields: Sequence[str] = PRODUCT_FIELDS, extras: Sequence[StructField] = ()
+) -> DataFrame:
+    """Add the product ``fields`` of each ``line``, and the ``fault`` of one that is no JSON object.
 
     Quoted numbers count as numbers, and missing or mistyped members are null. The fault is blank,
-    malformed or not_object. The members of ``extras``, if any, are added as a struct of that name.
+    malformed or not_object. Any ``extras`` are further members, added as a struct of that name.
     """
-    parsed = J.with_json(lines, "record", "line")
-    fields = F.struct(*[feed_field(name).alias(name) for name in PRODUCT_FIELDS])
-    typed = evaluate_once(parsed, "_fields", fields).select("*", "_fields.*")
+    record = F.col("_record")
+    readers = {name: _READERS[PRODUCT[name].dataType] for name in fields}
+    wanted = [StructField(name, taken_as) for name, (taken_as, _) in readers.items()]
+    values = [read(record[name]).alias(name) for name, (_, read) in readers.items()]
     if extras:
-        as_struct = f"struct<{extras.toDDL()}>"
-        typed = typed.withColumn("extras", F.try_variant_get("record", "$", as_struct))
+        wanted += [StructField(extra.name, VariantType()) for extra in extras]
+        typed = [record[extra.name].try_cast(extra.dataType).alias(extra.name) for extra in extras]
+        values.append(F.struct(*typed).alias("extras"))
+
+    parsed = J.with_members(lines, "_record", "line", StructType(wanted))
+    parsed = J.with_json(parsed, "_other", F.when(F.isnull("_record"), F.col("line")))
     fault = (
-        F.when(J.is_object("record"), None)
-        .when(F.isnotnull("record"), "not_object")
+        F.when(F.isnotnull("_record"), None)
+        .when(F.isnotnull("_other"), "not_object")
         .when(is_blank("line"), "blank")
         .otherwise("malformed")
     )
-    return typed.withColumn("fault", fault).drop("record", "_fields")
-
-
-def feed_field(name: str) -> Column:
-    """One product field of the parsed line in the column ``record``, in its declared type."""
-    return _READERS[type(PRODUCT[name].dataType)]("record", f"$.{name}")
+    return parsed.select(*lines.columns, *values, fault.alias("fault"))
 
 
 def write_jsonl(records: DataFrame, path: PathLike, encoding: str = UTF_8) -> int:
@@ -62,12 +69,12 @@ def feed_line() -> Column:
     Null members and non-ASCII text are kept. The payloads, which must be JSON, are spliced in under
     ``sources`` as text, because the order of their members decides which description is found.
     """
-    payloads = [F.concat(F.lit(f'"{source}":'), _on_one_line(source)) for source in SOURCES]
+    payloads = F.zip_with(F.lit(list(SOURCES)), F.array(*SOURCES), _json_member)
     return F.concat(
         F.lit("{"),
         _json_members(PRODUCT_FIELDS[:_SOURCES_AT]),
         F.lit(',"sources":{'),
-        F.concat_ws(",", *payloads),
+        F.array_join(payloads, ","),
         F.lit("},"),
         _json_members(PRODUCT_FIELDS[_SOURCES_AT:]),
         F.lit("}"),
@@ -78,7 +85,7 @@ def _json_members(names: Sequence[str]) -> Column:
     return F.btrim(F.to_json(F.struct(*names), {"ignoreNullFields": "false"}), F.lit("{}"))
 
 
-def _on_one_line(payload: str) -> Column:
+def _json_member(name: Column, payload: Column) -> Column:
     # In JSON a raw line break can only be indentation.
-    text = F.coalesce(strip(payload), F.lit("{}"))
-    return F.replace(F.replace(text, F.lit("\n")), F.lit("\r"))
+    one_line = F.replace(F.replace(J.unpadded(payload), F.lit("\n")), F.lit("\r"))
+    return F.concat(F.lit('"'), name, F.lit('":'), F.coalesce(one_line, F.lit("{}")))

@@ -105,12 +105,13 @@ class Client:
                 for batch in batches:
                     for start in range(0, len(batch), _CHAINS_PER_BATCH):
                         some = batch["chain"].slice(start, _CHAINS_PER_BATCH).to_pylist()
-                        sent = chain.from_iterable(each(sender._send_chain, some))
+                        sent = chain.from_iterable(each(sender.try_in_turn, some))
                         yield pa.RecordBatch.from_pylist(list(sent), schema)
 
         return chains.select("chain").mapInArrow(send_chains, log)
 
-    def _send_chain(self, requests: list[Request]) -> list[dict]:
+    def try_in_turn(self, requests: Sequence[Request]) -> list[dict]:
+        """Send the requests of one chain until an answer is ok, and give a log entry for each."""
         sent = []
         for request in requests:
             fetched_at, started = datetime.now(UTC), time.monotonic()

@@ -1,9 +1,11 @@
 """Builders of small inputs, and comparisons of results."""
 
+import io
 import json
 import math
+import os
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -91,16 +93,29 @@ def lines_in(folder: Path, encoding: str = "utf-8") -> list[str]:
     return text.split("\n")[:-1]
 
 
+def files_in(folder: os.PathLike, pattern: str = "*") -> dict[Path, bytes]:
+    return {file: file.read_bytes() for file in Path(folder).rglob(pattern) if file.is_file()}
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_sql(sql: str, tables: Path) -> pa.Table:
