@@ -17,7 +17,7 @@ from cardmill.schemas import PRODUCT_RECORDS, TABLES
 from cardmill.session import build_session
 from cardmill.sources.dataset import CODECS, DEFAULT_CODEC
 from cardmill.sources.lines import UTF_8
-from cardmill.sources.tables import write_table
+from cardmill.sources.tables import read_parquet, small_table, write_table
 from cardmill.sources.transport import Client, http_get
 from cardmill.streaming.products import stream_products
 
@@ -131,7 +131,7 @@ def _discover(spark: SparkSession, arguments: Arguments) -> None:
     wanted = [(cat_id, None) for cat_id in arguments.id] + [(None, n) for n in arguments.name]
     selectors = [(number, *selector) for number, selector in enumerate(wanted or [(None, None)])]
     discover.discover_product_ids(
-        spark.createDataFrame(selectors, TABLES["category_selectors"]),
+        small_table(spark, selectors, TABLES["category_selectors"]),
         discover.load_categories(spark, arguments.categories),
         arguments.log,
         arguments.output,
@@ -171,7 +171,7 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
 
 def _upsert(spark: SparkSession, arguments: Arguments) -> None:
     """Merge a Parquet table of recrawled records into a dataset."""
-    records = spark.read.schema(PRODUCT_RECORDS).parquet(arguments.records)
+    records = read_parquet(spark, arguments.records, PRODUCT_RECORDS)
     maintain.upsert_products(records, arguments.dataset)
 
 

@@ -50,7 +50,9 @@ def with_members(rows: DataFrame, name: str, text: Column | str, wanted: StructT
     """
     rows.sparkSession.conf.set(_REPEATED_NAMES_SETTING, "true")
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"items":['), unpadded(text), F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    sealed = F.concat(
+        F.lit('{"items":['), unpadded(text), F.lit(',{"_seal":"'), seal, F.lit('"}]}')
+    )
     item = StructType(list(wanted)).add("_seal", "string")
     schema = StructType().add("items", ArrayType(item)).add("corrupt", "string")
     intact = F.expr(f"IF({name}.corrupt IS NULL, get({name}.items, 1)._seal, NULL)") == seal

@@ -14,7 +14,8 @@ from cardmill.plans.joins import lookup_join
 from cardmill.schemas import CATALOG_RESPONSES
 from cardmill.sources.category_files import read_category_files
 from cardmill.sources.id_files import export_ids
-from cardmill.sources.storage import PathLike
+from cardmill.sources.storage import PathLike, side_table
+from cardmill.sources.tables import read_parquet, write_counting, write_table
 from cardmill.sources.transport import Client
 
 log = logging.getLogger(__name__)
@@ -52,8 +53,10 @@ def load_categories(spark: SparkSession, path: PathLike) -> DataFrame:
     return entries.drop("file_id", "error")
 
 
-def select_categories(selectors: DataFrame, categories: DataFrame, *, strict: bool = False) -> DataFrame:
-    """The distinct categories that ``selectors`` ask for, after a report on the doubtful ones.
+def select_categories(
+    selectors: DataFrame, categories: DataFrame, report: PathLike, *, strict: bool = False
+) -> DataFrame:
+    """The distinct categories that ``selectors`` ask for. Doubtful selectors go to ``report``.
 
     With ``strict``, a selector that is empty or matches nothing is an error.
     """
@@ -63,16 +66,17 @@ def select_categories(selectors: DataFrame, categories: DataFrame, *, strict: bo
         category_lists.find_categories(selectors, categories),
         **{outcome: F.count_if(F.col("outcome") == outcome) for outcome in _SELECTOR_PROBLEMS},
     )
+    write_table(found.where("outcome != 'found'"), report)
     for outcome, count in problems.items():
         if count and strict and outcome != "ambiguous":
             raise InputError(f"{count} selectors {_SELECTOR_PROBLEMS[outcome]}")
         if count:
-            log.warning("%d selectors %s", count, _SELECTOR_PROBLEMS[outcome])
+            log.warning("%d selectors %s; see %s", count, _SELECTOR_PROBLEMS[outcome], report)
     return found.dropna(subset="id").select("pos", "id", "name", "shard").distinct()
 
 
 def read_listing_pages(responses: DataFrame) -> DataFrame:
-    """Each distinct listing response with its ``success`` and ``ids``, after a warning on odd ids."""
+    """Each distinct listing response with its ``success`` and ``ids``; warns of odd ids."""
     pages, seen = checkpoint_measuring(
         listings.with_page_ids(responses)
         .select("response_id", "cat_id", "page", "region_rank", "success", "ids", "unexpected_ids")
@@ -99,21 +103,23 @@ def discover_product_ids(
     """Export the distinct ids that the wanted categories list, and give each with its position.
 
     With a ``client``, the first ``pages`` pages of each category are fetched where ``response_log``
-    lacks them. Pages that failed are reported and left out.
+    lacks them. Doubtful selectors are listed in the table ``<output>.selectors``, and pages that
+    failed, which are left out, in ``<output>.failed_pages``.
     """
-    wanted = select_categories(selectors, categories, strict=strict).dropna(subset="shard")
+    selected = select_categories(
+        selectors, categories, side_table(output, "selectors"), strict=strict
+    )
+    wanted = selected.dropna(subset="shard")
     if client:
         responses = fetch_listing_pages(wanted, response_log, client, pages, endpoint)
     else:
-        responses = wanted.sparkSession.read.schema(CATALOG_RESPONSES).parquet(str(response_log))
+        responses = read_parquet(wanted.sparkSession, response_log, CATALOG_RESPONSES)
 
     wanted_ids = wanted.select(F.col("id").alias("cat_id"))
     relevant = lookup_join(responses, wanted_ids, "cat_id", spread_by="page", how="left_semi")
-    settled, seen = checkpoint_measuring(
-        listings.resolve_catalog_pages(relevant),
-        failed=F.count_if(~F.col("success")),
-        pages=F.count("*"),
-    )
-    if seen["failed"]:
-        log.warning("%d of %d listing pages failed and are left out", seen["failed"], seen["pages"])
+    settled = checkpoint(listings.resolve_catalog_pages(relevant))
+    report = side_table(output, "failed_pages")
+    _, failed = write_counting(settled.where("NOT success").select("cat_id", "page"), report)
+    if failed:
+        log.warning("%d listing pages failed and are left out; see %s", failed, report)
     return export_ids(settled.select(F.explode("ids").alias("id")), output, as_array=as_array)

@@ -18,7 +18,8 @@ from cardmill.plans.ordering import with_position
 from cardmill.schemas import PRODUCT_FIELDS, RESPONSES, SOURCES
 from cardmill.sources.feeds import write_jsonl
 from cardmill.sources.lines import UTF_8, canonical_encoding
-from cardmill.sources.storage import PathLike
+from cardmill.sources.storage import PathLike, side_table
+from cardmill.sources.tables import read_parquet
 from cardmill.sources.transport import Client, Transport
 
 log = logging.getLogger(__name__)
@@ -58,7 +59,7 @@ def extract_to_jsonl(
     """
     canonical_encoding(output_encoding)
     client = Client(transport, max_concurrent) if transport else None
-    lines = read_id_list(spark, id_file, f"{str(output).rstrip('/')}.rejected", input_encoding)
+    lines = read_id_list(spark, id_file, side_table(output, "rejected"), input_encoding)
     requested = lines.dropna().selectExpr(
         "line_no", "nm_id AS listed_id", "CASE WHEN nm_id > 0 THEN nm_id END AS nm_id"
     )
@@ -66,7 +67,9 @@ def extract_to_jsonl(
     records, errors = _records_of(requested, response_log, client, endpoints)
     attached = attach_records(requested, records, "line_no")
     good = attached.where(F.isnull("error"))
-    succeeded = write_jsonl(good.orderBy("line_no") if keep_order else good, output, output_encoding)
+    succeeded = write_jsonl(
+        good.orderBy("line_no") if keep_order else good, output, output_encoding
+    )
     failed = requested.count() - succeeded if errors else 0
 
     log.info("Wrote %d records to %s; %d lines failed", succeeded, output, failed)
@@ -116,10 +119,12 @@ def _records_of(
     if client:
         responses = fetch_responses(ids, response_log, client, endpoints)
     else:
-        responses = requested.sparkSession.read.schema(RESPONSES).parquet(str(response_log))
+        responses = read_parquet(ids.sparkSession, response_log, RESPONSES)
 
     records, seen = checkpoint_measuring(
-        extract_products(ids, responses, extras=extras).join(failed_ids(responses), "nm_id", "left"),
+        extract_products(ids, responses, extras=extras).join(
+            failed_ids(responses), "nm_id", "left"
+        ),
         cardless=F.count_if("lacks_product"),
         undescribed=F.count_if(F.isnull("description")),
         errors=F.count("error"),

@@ -11,7 +11,7 @@ of an id wins; across runs the first run does, because an append never updates.
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,17 +21,16 @@ from cardmill.errors import ConfigurationError, DatasetError
 from cardmill.functions.quality import DEFAULT_GATE, GATE_FAULTS, QualityGate
 from cardmill.operators import curate, feed
 from cardmill.plans.evaluation import observed
-from cardmill.schemas import LITE_DATASET, PRODUCT_FIELDS, RAW_DATASET
+from cardmill.schemas import LITE_DATASET, LOAD_RUN, RAW_DATASET
 from cardmill.sources.dataset import DEFAULT_CODEC, Layout, ProductDataset, require_codec
-from cardmill.sources.feeds import UNREADABLE_FAULTS
+from cardmill.sources.feeds import RUN, UNREADABLE_FAULTS, read_runs
 from cardmill.sources.lines import read_lines
 from cardmill.sources.state import write_state
 from cardmill.sources.storage import Location, PathLike, unique_name, working_folder
-from cardmill.sources.tables import snapshot, write_counting, write_table
+from cardmill.sources.tables import small_table, snapshot, write_counting, write_table
 
 log = logging.getLogger(__name__)
 
-RUN = "run_id"
 MODES = {"raw": RAW_DATASET, "lite": LITE_DATASET}
 
 
@@ -108,8 +107,29 @@ def load_products(
     return loader.append(lines) if append else loader.replace(lines)
 
 
+def load_runs(
+    spark: SparkSession,
+    landing: PathLike,
+    dataset_path: PathLike,
+    options: LoadOptions | None = None,
+) -> DataFrame:
+    """Append the runs in ``landing`` in rising order, and account for every line of each.
+
+    Gives a :class:`LoadSummary` row per run, with ``state_ids``, the size of the state after it.
+    """
+    dataset = ProductDataset(spark, dataset_path)
+    summaries = Loader(dataset, options or LoadOptions()).append_runs(read_runs(spark, landing))
+
+    rows = []
+    state_ids = dataset.loaded_ids().count() - sum(run.appended for run in summaries.values())
+    for run_id, summary in summaries.items():
+        state_ids += summary.appended
+        rows.append((run_id, *astuple(summary), summary.duplicates, state_ids))
+    return small_table(spark, rows, LOAD_RUN)
+
+
 def audit_feed(lines: DataFrame, order_by: str, quarantine: PathLike) -> DataFrame:
-    """A dry run of a full load: each line's verdict. Faulty lines go to the table ``quarantine``."""
+    """Each line's verdict in a full load. Faulty lines are written to ``quarantine``."""
     parsed = feed.gate_feed(lines)
     text = F.when(F.isnotnull("fault"), F.col("line")).alias("line")
     judged = snapshot(parsed.select(order_by, "id", "fault", text))
@@ -195,13 +215,11 @@ class Loader:
         self, lines: DataFrame, layout: Layout, work: Location, by_run: Sequence[str] = ()
     ) -> tuple[DataFrame, dict[str, int]]:
         """The one pass over the feed's text: a scratch table of its lines, and their counts."""
-        declared = [name for name in layout.schema.names if name in PRODUCT_FIELDS]
-        extras = [field for field in layout.schema if field.name not in (*declared, "shard", *by_run)]
-        extras = StructType(extras if self.options.keep_extras else [])
+        declared = {*RAW_DATASET.names, *by_run}
+        extras = [f for f in layout.schema if self.options.keep_extras and f.name not in declared]
         unreadable = F.when(F.col("fault").isin(*UNREADABLE_FAULTS), F.col("line"))
-        parsed = feed.gate_feed(lines, self.options.gate, extras).select(
-            "seq", *by_run, "fault", unreadable.alias("line"), *declared, *(["extras"] if extras else [])
-        )
+        gated = feed.gate_feed(lines.select("seq", *by_run, "line"), self.options.gate, extras)
+        parsed = gated.withColumn("line", unreadable)
         parsed, counts = observed(parsed, **_line_counts())
         return write_table(parsed, work / "parsed"), counts.get
 
@@ -209,10 +227,13 @@ class Loader:
         """The ``seq``, ``id`` and ``shard`` of the line that stands for each id."""
         valid = parsed.where(F.isnull("fault")).select("seq", "id", *by_run)
         sharded = curate.assign_shards(valid, ["seq"], self.options.shard_count, by_run)
+        # The complement reverses the order of runs, so that the last line is of the first run.
         earlier_run = [F.bitwise_not(name) for name in by_run]
-        return curate.dedup_keep_last(sharded, [*earlier_run, "seq"])
+        return curate.dedup_keep_last(curate.with_dedup_key(sharded), [*earlier_run, "seq"])
 
-    def _commit(self, parsed: DataFrame, picks: DataFrame, layout: Layout, summary: LoadSummary) -> LoadSummary:
+    def _commit(
+        self, parsed: DataFrame, picks: DataFrame, layout: Layout, summary: LoadSummary
+    ) -> LoadSummary:
         if summary.appended:
             self.dataset.append(_rows(parsed, picks), picks, layout, self.options.compression)
         elif not self.dataset.is_settled():
@@ -244,7 +265,9 @@ def _rows(parsed: DataFrame, picks: DataFrame) -> DataFrame:
     return rows.select(*["extras.*" if name == "extras" else name for name in kept])
 
 
-def _quarantine(parsed: DataFrame, counts: dict[str, int], dataset: ProductDataset, label: str) -> None:
+def _quarantine(
+    parsed: DataFrame, counts: dict[str, int], dataset: ProductDataset, label: str
+) -> None:
     if counts["malformed"]:
         folder = dataset.quarantine_folder / f"load={label}"
         write_table(parsed.dropna(subset="line").select("seq", "fault", "line"), folder)

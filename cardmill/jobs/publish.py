@@ -15,7 +15,9 @@ def publish_normalized_products(
     products: DataFrame, categories: DataFrame, output: PathLike, price_divisor: float = 1
 ) -> DataFrame:
     """Replace ``output`` with the normalized products, and report how many had to be dropped."""
-    table, written = write_counting(documents.to_normalized(products, categories, price_divisor), output)
+    table, written = write_counting(
+        documents.to_normalized(products, categories, price_divisor), output
+    )
     dropped = products.count() - written
     log.info("Wrote %d products to %s; %d had no title or description", written, output, dropped)
     return table

@@ -58,7 +58,9 @@ def learn_votes(labelled: DataFrame) -> DataFrame:
         .select("term", "candidate", F.ceil(lift * _FULL_VOTE).alias("vote"))
         .where(is_marker | (F.col("vote") >= MIN_LIFT * _FULL_VOTE))
     )
-    return top_per_group(votes, ["term"], [F.desc("vote"), "candidate"], CATEGORIES_PER_TERM).drop("place")
+    return top_per_group(
+        votes, ["term"], [F.desc("vote"), "candidate"], CATEGORIES_PER_TERM
+    ).drop("place")
 
 
 def apply_votes(products: DataFrame, votes: DataFrame) -> DataFrame:
@@ -70,7 +72,9 @@ def apply_votes(products: DataFrame, votes: DataFrame) -> DataFrame:
         .agg(F.sum("vote").alias("votes"))
         .groupBy("id")
         .agg(
-            F.min_by("candidate", F.struct(-F.col("votes"), "candidate")).alias("predicted_category_id"),
+            F.min_by(
+                "candidate", F.struct(-F.col("votes"), "candidate")
+            ).alias("predicted_category_id"),
             (F.max("votes") / (F.sum("votes") + _FULL_VOTE)).alias("confidence"),
         )
     )

@@ -43,7 +43,9 @@ class TextEmbedder:
     directions: np.ndarray
 
     @classmethod
-    def fit(cls, documents: DataFrame, text: str, dimensions: int = DIMENSIONS, seed: int = 0) -> TextEmbedder:
+    def fit(
+        cls, documents: DataFrame, text: str, dimensions: int = DIMENSIONS, seed: int = 0
+    ) -> TextEmbedder:
         """Learn from the column ``text``, keeping the commonest terms that are in two or more."""
         corpus, size = checkpoint_counting(documents.select(_term_keys(text).alias("keys")))
         vocabulary = (
@@ -56,8 +58,12 @@ class TextEmbedder:
             .toArrow()
             .sort_by("key")
         )
-        start = np.random.default_rng(seed).normal(size=(len(vocabulary), dimensions + _SPARE_DIRECTIONS))
-        model = cls(vocabulary["key"].to_numpy(), np.log1p(size / vocabulary["count"].to_numpy()), start)
+        start = np.random.default_rng(seed).normal(
+            size=(len(vocabulary), dimensions + _SPARE_DIRECTIONS)
+        )
+        model = cls(
+            vocabulary["key"].to_numpy(), np.log1p(size / vocabulary["count"].to_numpy()), start
+        )
         for _ in range(_PASSES if len(vocabulary) else 0):
             model = replace(model, directions=model._refined_directions(corpus))
 
@@ -77,7 +83,7 @@ class TextEmbedder:
         write_table(spark.createDataFrame(model), path)
 
     def with_embedding(self, documents: DataFrame, text: str) -> DataFrame:
-        """Add the ``embedding`` of the column ``text``: of length 1, or zero if no term is known."""
+        """Add the ``embedding`` of the column ``text``: of length 1, or zero for unknown text."""
         shared = documents.sparkSession.sparkContext.broadcast(self._arrays())
 
         @F.arrow_udf("array<float>")
@@ -122,7 +128,9 @@ class TextEmbedder:
         return np.pad(basis, ((0, 0), (0, width - basis.shape[1])))
 
 
-def _tf_idf(keys: pa.ListArray, vocabulary: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+def _tf_idf(
+    keys: pa.ListArray, vocabulary: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """The row, term and value of each entry of a batch's TF-IDF matrix, with rows of length 1."""
     flat = keys.flatten().to_numpy()
     term = np.searchsorted(vocabulary, flat)
@@ -133,6 +141,8 @@ def _tf_idf(keys: pa.ListArray, vocabulary: np.ndarray, weights: np.ndarray) ->
     return row, term, weights[term] / lengths[row]
 
 
-def _multiply(row: np.ndarray, column: np.ndarray, value: np.ndarray, vectors: np.ndarray, rows: int) -> np.ndarray:
+def _multiply(
+    row: np.ndarray, column: np.ndarray, value: np.ndarray, vectors: np.ndarray, rows: int
+) -> np.ndarray:
     """A sparse matrix times each row of ``vectors``, in memory that is linear in its entries."""
     return np.array([np.bincount(row, value * vector[column], rows) for vector in vectors], float)

@@ -37,7 +37,9 @@ def misfiled_products(
         points.dropna(subset="category_id")
         .groupBy("category_id")
         .agg(elementwise("avg", "unit", dimensions).alias("centre"), F.count("*").alias("members"))
-        .where((F.col("members") >= min_members) & F.exists("centre", lambda x: F.abs(x) > _ROUNDING))
+        .where(
+            (F.col("members") >= min_members) & F.exists("centre", lambda x: F.abs(x) > _ROUNDING)
+        )
     )
 
     scored = points.selectExpr(
@@ -75,16 +77,24 @@ def _compare(scored: DataFrame, centres: DataFrame, dimensions: int) -> DataFram
     stands = F.col("best_similarity") >= F.col("_match.best") - _ROUNDING
     updated = {
         "own_similarity": F.coalesce("own_similarity", "_match.own"),
-        "best_category_id": F.when(stands, F.col("best_category_id")).otherwise(F.col("_match.category")),
+        "best_category_id": F.when(stands, F.col("best_category_id")).otherwise(
+            F.col("_match.category")
+        ),
         "best_similarity": F.greatest("best_similarity", "_match.best"),
     }
-    return scored.withColumn("_match", match("category_id", "unit")).withColumns(updated).drop("_match")
+    return scored.withColumn(
+        "_match", match("category_id", "unit")
+    ).withColumns(updated).drop("_match")
 
 
-def _matches(units: np.ndarray, own: np.ndarray, ids: np.ndarray, directions: np.ndarray) -> Iterator[pa.StructArray]:
+def _matches(
+    units: np.ndarray, own: np.ndarray, ids: np.ndarray, directions: np.ndarray
+) -> Iterator[pa.StructArray]:
     for chunk in row_chunks(len(units), len(ids)):
         cosines = units[chunk] @ directions.T
         best = cosines.max(axis=1)
         lowest_best = (cosines >= best[:, None] - _ROUNDING).argmax(axis=1)
         with_own = pa.array(cosines[np.arange(len(cosines)), own[chunk]], mask=own[chunk] < 0)
-        yield pa.StructArray.from_arrays([with_own, ids[lowest_best], best], ["own", "category", "best"])
+        yield pa.StructArray.from_arrays(
+            [with_own, ids[lowest_best], best], ["own", "category", "best"]
+        )

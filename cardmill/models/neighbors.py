@@ -30,7 +30,7 @@ _POINTS_TO_FIT_A_CELL = 32
 _TRIAL_POINTS = 400
 # A neighbour this close to the true one in similarity is as good as it.
 _TOLERANCE = 5e-5
-# Unit vectors that agree on a grid of this many steps are copies; their cosines differ by 3e-5 at most.
+# Unit vectors that agree on a grid this fine count as copies, which moves a cosine by under 3e-5.
 _GRID_STEPS = 2**18
 
 
@@ -82,7 +82,9 @@ class _Search:
         cell_count = min(math.isqrt(size), MAX_CELLS)
         if cell_count <= self.keep:
             return points.withColumn("cells", F.array(F.lit(0)))
-        centres, probes = self._calibrate(points, size, _fit_centres(points, size, cell_count), recall)
+        centres, probes = self._calibrate(
+            points, size, _fit_centres(points, size, cell_count), recall
+        )
         shared = points.sparkSession.sparkContext.broadcast(centres)
 
         @F.arrow_udf("array<int>")
@@ -97,7 +99,9 @@ class _Search:
         # One row per cell, so MAX_CELLS at most.
         tilings = visits.groupBy("cell").agg(
             F.ceil(F.count("*") / TILE_SIDE).alias("rows"),
-            F.greatest(F.ceil(F.count_if(F.expr("probe = 0")) / TILE_SIDE), F.lit(1)).alias("columns"),
+            F.greatest(
+                F.ceil(F.count_if(F.expr("probe = 0")) / TILE_SIDE), F.lit(1)
+            ).alias("columns"),
         )
         visits = visits.join(F.broadcast(tilings), "cell")
         seekers = visits.selectExpr(
@@ -139,7 +143,9 @@ class _Search:
 
         best = _most_similar(queries, corpus, self.keep)
         similarities = np.einsum("qd,qkd->qk", queries, corpus[best], dtype=float).clip(-1, 1)
-        found = pa.StructArray.from_arrays([-similarities.ravel(), ids[best].ravel()], ["negated", "id"])
+        found = pa.StructArray.from_arrays(
+            [-similarities.ravel(), ids[best].ravel()], ["negated", "id"]
+        )
         return pa.table({"point": seekers["point"], "nearest": as_lists(found, best.shape[1])})
 
     def _calibrate(
@@ -178,24 +184,30 @@ class _Search:
             best = np.full((len(trials), self.keep), -1.0)
             for batch in batches:
                 units = self._matrix(batch["unit"])
-                found = np.einsum("qd,qkd->qk", trials, units[_most_similar(trials, units, self.keep)])
+                found = np.einsum(
+                    "qd,qkd->qk", trials, units[_most_similar(trials, units, self.keep)]
+                )
                 best = np.sort(np.hstack([best, found]))[:, -self.keep :]
             trial = np.repeat(np.arange(len(trials)), self.keep)
             yield pa.record_batch({"trial": trial, "similarity": best.ravel()})
 
         found = points.select("unit").mapInArrow(local_best, "trial long, similarity double")
         worst = top_per_group(found, ["trial"], [F.desc("similarity")], self.keep)
-        return worst.where(F.col("place") == self.keep).toArrow().sort_by("trial")["similarity"].to_numpy()
+        return worst.where(
+            F.col("place") == self.keep
+        ).toArrow().sort_by("trial")["similarity"].to_numpy()
 
 
 def _sample(points: DataFrame, size: int, wanted: int) -> DataFrame:
     """The ``unit`` of about ``wanted`` points, the same ones however the rows are partitioned."""
-    return points.where(F.pmod(F.xxhash64("point", F.lit(wanted)), F.lit(size)) < wanted).select("unit")
+    return points.where(
+        F.pmod(F.xxhash64("point", F.lit(wanted)), F.lit(size)) < wanted
+    ).select("unit")
 
 
 def _fit_centres(points: DataFrame, size: int, cell_count: int) -> np.ndarray:
     sample = _sample(points, size, cell_count * _POINTS_TO_FIT_A_CELL)
-    k_means = KMeans(k=cell_count, initMode="random", maxIter=3, seed=0)
+    k_means = KMeans(k=cell_count, initMode="random", maxIter=3, solver="row", seed=0)
     model = k_means.fit(sample.select(array_to_vector("unit").alias("features")))
     return np.array(model.clusterCenters(), np.float32)
 

@@ -18,15 +18,15 @@ def category_medians(products: DataFrame) -> DataFrame:
     return medians(priced, ["category_id"], "price")
 
 
-def _on_every_level(rows: DataFrame) -> DataFrame:
-    """Each row three times, with the ``node`` that stands for its category, parent and the total."""
+def _node(level: str, *kept: str) -> Column:
+    ids = [name if name in kept else F.lit(None).alias(name) for name in _CATEGORY]
+    return F.struct(F.lit(level).alias("level"), *ids)
 
-    def node(level: str, kept: int) -> Column:
-        ids = [F.col(n) if i < kept else F.lit(None).alias(n) for i, n in enumerate(_CATEGORY)]
-        return F.struct(F.lit(level).alias("level"), *ids)
 
-    nodes = F.array(node("category", 2), node("parent", 1), node("total", 0))
-    return rows.withColumn("node", F.explode(nodes))
+def _on_every_level(rows: DataFrame) -> DataFrame:
+    """Each row three times, under the ``node`` of its category, of its parent and of the total."""
+    nodes = [_node("category", *_CATEGORY), _node("parent", "category_parent_id"), _node("total")]
+    return rows.withColumn("node", F.explode(F.array(*nodes)))
 
 
 def category_rollup(products: DataFrame) -> DataFrame:
@@ -37,10 +37,14 @@ def category_rollup(products: DataFrame) -> DataFrame:
     priced = products.where("price > 0")
     discount = F.expr("CASE WHEN sale_price BETWEEN 1 AND price THEN 1 - sale_price / price END")
     sums = {"products": F.count("*"), "discounted": F.count(discount), "discount": F.sum(discount)}
+    empty_total = products.sparkSession.sql("SELECT 0 AS products").withColumn(
+        "node", _node("total")
+    )
     histogram = (
         priced.groupBy(*_CATEGORY, "price")
         .agg(*[total.alias(name) for name, total in sums.items()])
         .transform(_on_every_level)
+        .unionByName(empty_total, allowMissingColumns=True)
         .groupBy("node", "price")
         .agg(*[F.sum(name).alias(name) for name in sums])
     )
@@ -63,7 +67,9 @@ def category_rollup(products: DataFrame) -> DataFrame:
         .select("node", "role", "maker")
         .distinct()
         .groupBy("node")
-        .agg(*[F.count_if(F.col("role") == role).alias(f"{role}s") for role in ("brand", "supplier")])
+        .agg(
+            *[F.count_if(F.col("role") == role).alias(f"{role}s") for role in ("brand", "supplier")]
+        )
     )
     return (
         prices.join(makers, "node", "left")

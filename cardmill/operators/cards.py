@@ -40,7 +40,9 @@ def with_card(payloads: DataFrame) -> DataFrame:
     parsed = J.with_json(payloads, "_answer", CARD)
     has_members = F.coalesce(F.size(J.members("_answer")), F.lit(0)) > 0
     flags = {"has_card": F.isnotnull("card"), "lacks_product": F.isnull("card") & has_members}
-    return evaluate_once(parsed, "card", primary_product("_answer")).withColumns(flags).drop("_answer")
+    return evaluate_once(
+        parsed, "card", primary_product("_answer")
+    ).withColumns(flags).drop("_answer")
 
 
 def card_id() -> Column:
@@ -89,7 +91,9 @@ def backfill_prices(flattened: DataFrame) -> DataFrame:
     )
     incomplete = F.isnull("price") | F.isnull("sale_price")
     completed = {
-        name: F.when(incomplete, F.coalesce(F.nullifzero(name), f"_size.{name}")).otherwise(F.col(name))
+        name: F.when(
+            incomplete, F.coalesce(F.nullifzero(name), f"_size.{name}")
+        ).otherwise(F.col(name))
         for name in ("price", "sale_price")
     }
     return (
@@ -101,7 +105,9 @@ def backfill_prices(flattened: DataFrame) -> DataFrame:
 
 def size_prices(cards: DataFrame) -> DataFrame:
     """A row per size of each card: ``size_index``, ``size_name``, ``price`` and ``sale_price``."""
-    sizes = cards.select("*", F.posexplode(J.elements("card", "$.sizes")).alias("size_index", "_size"))
+    sizes = cards.select(
+        "*", F.posexplode(J.elements("card", "$.sizes")).alias("size_index", "_size")
+    )
     prices = _size_prices("_size")
     columns = {
         "size_name": _size_name("_size"),
@@ -128,7 +134,9 @@ def with_variant_names(cards: DataFrame) -> DataFrame:
 
 def with_image_urls(cards: DataFrame, template: str = IMAGE_URL) -> DataFrame:
     """Add ``id`` and ``image_urls``, one per photo. The info card's count beats the card's."""
-    photos = F.coalesce(J.as_integer("_info", "$.media.photo_count"), J.as_integer("card", "$.pics"))
+    photos = F.coalesce(
+        J.as_integer("_info", "$.media.photo_count"), J.as_integer("card", "$.pics")
+    )
     counted = J.with_json(cards, "_info", INFO).withColumns({"id": card_id(), "_photos": photos})
 
     product_id = F.col("id")

@@ -132,7 +132,9 @@ def crawl_health(responses: DataFrame, window: str = "10 minutes") -> DataFrame:
 def endpoint_outages(responses: DataFrame, min_failures: int = 3) -> DataFrame:
     """The unbroken runs in which a source or storage host was down or rate-limiting the crawl."""
     endpoint, order = ["source", "host"], ["fetched_at", "response_id"]
-    down = F.expr(f"error IS NOT NULL OR status IS NULL OR status = {RATE_LIMITED} OR status >= 500")
+    down = F.expr(
+        f"error IS NOT NULL OR status IS NULL OR status = {RATE_LIMITED} OR status >= 500"
+    )
     timeline = responses.select(*endpoint, *order, "nm_id", down.alias("down")).distinct()
     return (
         with_streak_number(timeline, endpoint, order, ["down"])
@@ -156,7 +158,9 @@ def _served_info_cards(responses: DataFrame) -> DataFrame:
     return ok_responses(hosted).select("response_id", "nm_id", vol.alias("vol"), "host")
 
 
-def host_routing_audit(responses: DataFrame, bounds: tuple[int, ...] = ids.HOST_BOUNDS) -> DataFrame:
+def host_routing_audit(
+    responses: DataFrame, bounds: tuple[int, ...] = ids.HOST_BOUNDS
+) -> DataFrame:
     """For each host that the routing table names, the hosts that really served its info cards."""
     # This window sees one row per host.
     of_primary = Window.partitionBy("primary_host")

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from cardmill.errors import InputError
 from cardmill.functions.quality import DEFAULT_GATE, QualityGate
-from cardmill.plans.grouping import last_per_key
+from cardmill.plans.grouping import Order, last_per_key
 from cardmill.plans.ordering import with_position, with_running_total
 from cardmill.schemas import LITE_DATASET
+from cardmill.sources.state import state_keys
 from cardmill.sources.tables import conform
 
 SHARD_COUNT = 10
+DEDUP_KEY = "dedup_key"
 
 
 def project_raw(records: DataFrame) -> DataFrame:
@@ -50,22 +52,27 @@ def assign_shards(
 
 
 def with_dedup_key(records: DataFrame) -> DataFrame:
-    """Add ``dedup_key``, the id as text, so that 7 and "7" are one. A null id fails the job."""
+    """Add ``dedup_key``, the id as text, so that 7 and "7" are one. A null id fails the job.
+
+    The two functions below add it themselves; add it beforehand to have them share one shuffle.
+    """
     if "id" not in records.columns:
         raise InputError("The records need an id column")
+    if DEDUP_KEY in records.columns:
+        return records
     null_id = F.raise_error("A record without an id cannot be deduplicated")
-    return records.withColumn("dedup_key", F.coalesce(F.col("id").cast("string"), null_id))
+    return records.withColumn(DEDUP_KEY, F.coalesce(F.col("id").cast("string"), null_id))
 
 
-def dedup_keep_last(records: DataFrame, order_by: Sequence[str]) -> DataFrame:
+def dedup_keep_last(records: DataFrame, order_by: Order) -> DataFrame:
     """The last record of each id."""
-    return last_per_key(with_dedup_key(records), ["dedup_key"], order_by).drop("dedup_key")
+    return last_per_key(with_dedup_key(records), [DEDUP_KEY], order_by).select(*records.columns)
 
 
 def new_rows(records: DataFrame, state: DataFrame) -> DataFrame:
     """The records whose id, as text, is exactly equal to no ``id`` of ``state``.
 
-    The state grows for ever, so there is no broadcast hint. Pass its distinct ids.
+    The state grows for ever, so there is no broadcast hint.
     """
-    known = state.select(F.col("id").alias("dedup_key"))
-    return with_dedup_key(records).join(known, "dedup_key", "left_anti").drop("dedup_key")
+    known = state_keys(state).distinct().toDF(DEDUP_KEY)
+    return with_dedup_key(records).join(known, DEDUP_KEY, "left_anti").select(*records.columns)

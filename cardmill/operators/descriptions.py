@@ -10,7 +10,7 @@ from functools import partial, reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VariantType
 
@@ -89,7 +89,9 @@ def _content_tiers(document: Any) -> Iterator[tuple[str, Any]]:
     payload = only(dict, document)
     data = only(dict, payload.get("data"))
     yield "1", {_DESCRIPTION: only(str, payload.get(_DESCRIPTION))}
-    yield "2", [only(dict, entry) for name in CONTENT_ARRAYS for entry in only(list, data.get(name))]
+    yield "2", [
+        only(dict, entry) for name in CONTENT_ARRAYS for entry in only(list, data.get(name))
+    ]
     yield "3", data
     yield "4", payload
 

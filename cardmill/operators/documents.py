@@ -13,9 +13,13 @@ from cardmill.sources.tables import conform
 _METADATA = ("brand", "category_id", "price", "rating", "feedbacks")
 
 
-def to_normalized(products: DataFrame, categories: DataFrame, price_divisor: float = 1) -> DataFrame:
+def to_normalized(
+    products: DataFrame, categories: DataFrame, price_divisor: float = 1
+) -> DataFrame:
     """Products with clean text and category names, less those left without title or description."""
-    cleaned = F.struct(clean_text("name").alias("title"), clean_text("description").alias("description"))
+    cleaned = F.struct(
+        clean_text("name").alias("title"), clean_text("description").alias("description")
+    )
     rows = (
         evaluate_once(products, "cleaned", cleaned)
         .select("id", "cleaned.*", *_METADATA)

@@ -14,7 +14,6 @@ from cardmill.operators.curate import new_rows
 from cardmill.operators.responses import has_success_status
 from cardmill.plans.evaluation import evaluate_once
 from cardmill.plans.partitioning import spread
-from cardmill.sources.state import state_keys
 
 BASE_REGION = 0
 FALLBACK_REGION = 1
@@ -123,7 +122,9 @@ def pending_catalog_requests(
     )
     # Pages are unfolded in two steps, so that no task lists all those of a very large category.
     pages = (
-        spans.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_PAGES_PER_STRETCH))))
+        spans.withColumn(
+            "first", F.explode(F.sequence(F.lit(1), "last", F.lit(_PAGES_PER_STRETCH)))
+        )
         .transform(spread, "cat_id", "first")
         .withColumn("last", F.least("last", F.col("first") + (_PAGES_PER_STRETCH - 1)))
         .withColumn("page", F.explode(F.sequence("first", "last").cast("array<int>")))
@@ -140,7 +141,7 @@ def pending_catalog_requests(
 
 
 def crawl_frontier(listings: DataFrame, state: DataFrame, responses: DataFrame) -> DataFrame:
-    """The listed products that were neither loaded nor ever requested, with where they were seen."""
+    """The listed products that were neither loaded nor ever requested, and their sightings."""
     seen = (
         listed_ids(listings)
         .where(F.col("id") > 0)
@@ -152,7 +153,7 @@ def crawl_frontier(listings: DataFrame, state: DataFrame, responses: DataFrame)
         )
     )
     requested = responses.select(F.col("nm_id").alias("id")).distinct()
-    return new_rows(seen.join(requested, "id", "left_anti"), state_keys(state).distinct())
+    return new_rows(seen.join(requested, "id", "left_anti"), state)
 
 
 def category_coverage(listings: DataFrame, products: DataFrame) -> DataFrame:
@@ -170,7 +171,9 @@ def category_coverage(listings: DataFrame, products: DataFrame) -> DataFrame:
             F.count_if(F.col("filed_in") == F.col("category_id")).alias("filed_here"),
         )
     )
-    own = products.dropna(subset="category_id").groupBy("category_id").agg(F.count("*").alias("own"))
+    own = products.dropna(subset="category_id").groupBy("category_id").agg(
+        F.count("*").alias("own")
+    )
     return (
         listed.join(own, "category_id", "full")
         .fillna(0)

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cardmill.functions.json_values import with_members
 from cardmill.functions.text import text_index
 from cardmill.operators import cards
 from cardmill.operators.descriptions import fall_back_to_content
-from cardmill.operators.responses import EMPTY_PAYLOAD, join_sources
+from cardmill.operators.responses import EMPTY_PAYLOAD, join_sources, settle_payloads
 from cardmill.plans.joins import salted_join
 from cardmill.schemas import SOURCES
 
@@ -14,7 +16,7 @@ EXTRA_FIELDS = ("colors", "sizes", "image_urls", "text_index")
 
 
 def build_records(settled: DataFrame, *, extras: bool = False) -> DataFrame:
-    """Add the product fields to the result of :func:`~cardmill.operators.responses.settle_payloads`.
+    """Add the product fields to the result of :func:`settle_payloads`.
 
     Also adds the flags of :func:`~cardmill.operators.cards.with_card`, and on request the columns
     ``EXTRA_FIELDS``.
@@ -39,10 +41,21 @@ def extract_products(ids: DataFrame, responses: DataFrame, *, extras: bool = Fal
     return build_records(join_sources(ids, responses), extras=extras)
 
 
+def extract_archived(payloads: DataFrame) -> DataFrame:
+    """One record for each row of a payload archive, in which broken JSON counts as ``{}``.
+
+    This applies a corrected extraction to old payloads without a new crawl.
+    """
+    for source in SOURCES:
+        checked = with_members(payloads, "_object", source, StructType())
+        payloads = checked.withColumn(source, F.when(F.isnotnull("_object"), F.col(source)))
+    return build_records(settle_payloads(payloads.drop("_object")))
+
+
 def attach_records(requested: DataFrame, records: DataFrame, order_by: str) -> DataFrame:
     """Each row of ``requested`` beside the record of its ``nm_id``, or an empty record if null.
 
-    An id that is asked for many times is thus extracted once, and its copies are made by many tasks.
+    An id that is asked for many times is thus extracted once, and many tasks make its copies.
     """
     attached = salted_join(requested, records, "nm_id", spread_by=order_by)
     return attached.fillna(EMPTY_PAYLOAD, list(SOURCES))

@@ -13,7 +13,6 @@ from cardmill.plans.grouping import last_per_key
 from cardmill.plans.joins import lookup_join
 from cardmill.plans.ordering import with_position, with_streak_number
 from cardmill.schemas import PRODUCT_ATTRIBUTES, PRODUCT_FIELDS
-from cardmill.sources.state import state_keys
 from cardmill.sources.tables import quoted
 
 RECORD_ORDER = ("fetched_at", "record_id")
@@ -102,7 +101,9 @@ def consolidate_records(records: DataFrame, gate: QualityGate = DEFAULT_GATE) ->
     return fields.join(sightings, "id")
 
 
-def refetch_queue(records: DataFrame, state: DataFrame, gate: QualityGate = DEFAULT_GATE) -> DataFrame:
+def refetch_queue(
+    records: DataFrame, state: DataFrame, gate: QualityGate = DEFAULT_GATE
+) -> DataFrame:
     """The ids that were crawled, never passed the quality gate and are not loaded."""
     tries = (
         records.where(F.col("id") > 0)
@@ -116,7 +117,7 @@ def refetch_queue(records: DataFrame, state: DataFrame, gate: QualityGate = DEFA
             F.bool_or(F.isnull("fault")).alias("passed"),
         )
     )
-    return new_rows(tries.where("NOT passed").drop("passed"), state_keys(state).distinct())
+    return new_rows(tries.where("NOT passed").drop("passed"), state)
 
 
 def field_completeness(records: DataFrame) -> DataFrame:
@@ -157,9 +158,71 @@ def price_history(records: DataFrame) -> DataFrame:
     )
 
 
+def inflated_discounts(records: DataFrame, min_gain: float = 0.05) -> DataFrame:
+    """The price changes at which the shown discount grew by ``min_gain`` though buyers pay no less.
+
+    That happens when a seller raises the full price only to cross it out.
+    """
+    offers = price_history(records).where("sale_price BETWEEN 1 AND price")
+    earlier = offers.selectExpr(
+        "id", "version + 1 AS version", "price AS old_price", "sale_price AS old_sale_price"
+    )
+    return (
+        offers.join(earlier, ["id", "version"])
+        .selectExpr(
+            "id",
+            "version",
+            "valid_from AS changed_at",
+            "old_price",
+            "old_sale_price",
+            "price",
+            "sale_price",
+            "old_sale_price / old_price - sale_price / price AS discount_gain",
+        )
+        .where(
+            (F.col("sale_price") >= F.col("old_sale_price")) & (F.col("discount_gain") >= min_gain)
+        )
+    )
+
+
+def _crawl_steps(records: DataFrame) -> DataFrame:
+    """Each ``crawl_id`` with its ``step``, which has no gaps."""
+    return with_position(records.select("crawl_id").distinct(), ["crawl_id"], "step")
+
+
+def assortment_churn(records: DataFrame) -> DataFrame:
+    """Per crawl, its ``products`` that are ``new``, ``kept`` or ``returned``, and those ``gone``.
+
+    Kept and gone refer to the crawl before. A product has returned if it was missing from that one.
+    """
+    steps = _crawl_steps(records)
+    present = records.where("id > 0").select("id", "crawl_id").distinct()
+    # This window sees at most one row per crawl.
+    gap = F.col("step") - F.lag("step").over(Window.partitionBy("id").orderBy("step"))
+    counts = (
+        lookup_join(present, steps, "crawl_id", spread_by="id")
+        .select("step", gap.alias("gap"))
+        .groupBy("step")
+        .agg(
+            F.count("*").alias("products"),
+            F.count_if(F.isnull("gap")).alias("new"),
+            F.count_if(F.col("gap") == 1).alias("kept"),
+            F.count_if(F.col("gap") > 1).alias("returned"),
+        )
+    )
+    before = counts.selectExpr("step + 1 AS step", "products AS products_before")
+    return (
+        steps.join(counts, "step", "left")
+        .join(before, "step", "left")
+        .fillna(0)
+        .selectExpr(
+            "crawl_id", "products", "new", "kept", "returned", "products_before - kept AS gone"
+        )
+    )
+
+
 def category_price_index(records: DataFrame) -> DataFrame:
     """Each category's chained price level, from 100, over the products in two adjacent crawls."""
-    steps = with_position(records.select("crawl_id").distinct(), ["crawl_id"], "step")
     priced = records.where("id > 0 AND price > 0")
     kept = last_per_key(
         priced.select("id", "crawl_id", *RECORD_ORDER, "price", "category_id"),
@@ -173,7 +236,7 @@ def category_price_index(records: DataFrame) -> DataFrame:
     adjacent = F.lag("step").over(of_product) == F.col("step") - 1
     change = F.when(adjacent, F.log(F.col("price") / F.lag("price").over(of_product)))
     return (
-        lookup_join(kept, steps, "crawl_id", spread_by="id")
+        lookup_join(kept, _crawl_steps(records), "crawl_id", spread_by="id")
         .select("category_id", "crawl_id", change.alias("change"))
         .dropna()
         .groupBy("category_id", "crawl_id")

@@ -1,6 +1,6 @@
 """The inverted index over the products' text, and keyword search with BM25."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.functions.text import terms, text_index
@@ -12,6 +12,8 @@ from cardmill.sources.tables import snapshot
 
 # No text has the empty term. Given to every product, its postings describe the whole collection.
 _EVERY_PRODUCT = ""
+# Scores that agree to this many decimals tie, so the order of adding cannot change a ranking.
+_DECIMALS = 6
 
 
 def _product_terms(products: DataFrame) -> DataFrame:
@@ -36,10 +38,10 @@ def term_postings(products: DataFrame) -> DataFrame:
 def keyword_search(
     products: DataFrame, queries: DataFrame, count: int = 10, k1: float = 1.2, b: float = 0.75
 ) -> DataFrame:
-    """The ``count`` best products by BM25 for each ``query_id`` and its ``text``.
+    """The exact ``count`` best products by BM25 for each ``query_id`` and its ``text``.
 
     The products are read once, and only the postings of the queries' terms are kept. Queries with
-    the same terms are scored once.
+    the same terms are one search, and a search scores only the products that could make its list.
     """
     asked = checkpoint(
         queries.select("query_id", F.sort_array(F.array_distinct(terms("text"))).alias("terms"))
@@ -47,22 +49,61 @@ def keyword_search(
     searches = asked.groupBy("terms").agg(F.min("query_id").alias("search"))
     wanted = searches.select("search", F.explode("terms").alias("term"))
 
-    hits = _postings_of(products, wanted.select("term"))
-    collection = hits.where(F.col("term") == _EVERY_PRODUCT).agg(F.count("*"), F.avg("length"))
+    postings = _postings_of(products, wanted.select("term"))
+    collection = postings.where(F.col("term") == _EVERY_PRODUCT).agg(F.count("*"), F.avg("length"))
     product_count, mean_length = collection.first()
-
-    having = F.count("*")
-    rarity = F.log1p((product_count - having + 0.5) / (having + 0.5)).alias("rarity")
-    weights = salted_join(wanted, hits.groupBy("term").agg(rarity), "term", spread_by="search")
     saturation = F.col("count") + k1 * (1 - b + b * F.col("length") / (mean_length or 1))
+    hits = postings.where(F.col("term") != _EVERY_PRODUCT).select(
+        "term", "id", (F.col("count") * (k1 + 1) / saturation).alias("weight")
+    )
+
+    statistics = _term_statistics(hits, product_count, count)
+    known = salted_join(wanted, statistics, "term", spread_by="search", how="inner")
     scores = (
-        lookup_join(hits, weights, "term", spread_by="id", how="inner")
+        lookup_join(hits, _entry_bars(known), "term", spread_by="id", how="inner")
+        .where("weight >= least_weight")
+        .select("search", "id", F.inline("rarities"))
+        .distinct()
+        .join(hits, ["term", "id"])
         .groupBy("search", "id")
-        .agg(F.sum(F.col("rarity") * F.col("count") * (k1 + 1) / saturation).alias("score"))
+        .agg(F.sum(F.col("rarity") * F.col("weight")).alias("score"))
     )
-    best = top_per_group(scores, ["search"], [F.round("score", 6).desc(), "id"], count)
-    answers = salted_join(asked, searches.join(best, "search"), "terms", spread_by="query_id", how="inner")
-    return answers.select("query_id", "place", "id", "score")
+    best = top_per_group(scores, ["search"], [F.round("score", _DECIMALS).desc(), "id"], count)
+    answers = searches.join(best, "search")
+    answered = salted_join(asked, answers, "terms", spread_by="query_id", how="inner")
+    return answered.select("query_id", "place", "id", "score")
+
+
+def _term_statistics(hits: DataFrame, product_count: int, count: int) -> DataFrame:
+    """Each term's ``rarity``, and the ``best`` and the ``count``-th best weight that it has."""
+    having = F.count("*")
+    rarity = F.log1p((product_count - having + 0.5) / (having + 0.5))
+    last_listed = F.max(F.when(F.col("place") == count, F.col("weight")).otherwise(0))
+    leaders = top_per_group(hits, ["term"], [F.desc("weight")], count).groupBy("term")
+    weights = leaders.agg(F.max("weight").alias("best"), last_listed.alias("last_listed"))
+    return hits.groupBy("term").agg(rarity.alias("rarity")).join(weights, "term")
+
+
+def _entry_bars(known: DataFrame) -> DataFrame:
+    """Per search and term, the ``least_weight`` at which the term makes a product worth scoring.
+
+    This is MaxScore pruning (Turtle and Flood, 1995). Any one term alone fills the list with some
+    score, which every listed product must reach. A product can do so only if its strongest term
+    supplies what all weaker terms together cannot. A common word thus mostly drops out.
+    """
+    search = Window.partitionBy("search")
+    most = F.col("rarity") * F.col("best")
+    weaker = search.orderBy(most, "term").rowsBetween(Window.unboundedPreceding, -1)
+    to_reach = F.max(F.col("rarity") * F.col("last_listed")).over(search) - 2 * 10**-_DECIMALS
+    return known.select(
+        "search",
+        "term",
+        "best",
+        (
+            (to_reach - F.zeroifnull(F.sum(most).over(weaker))) / F.col("rarity")
+        ).alias("least_weight"),
+        F.collect_list(F.struct("term", "rarity")).over(search).alias("rarities"),
+    ).where("least_weight <= best")
 
 
 def _postings_of(products: DataFrame, wanted: DataFrame) -> DataFrame:

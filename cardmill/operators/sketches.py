@@ -52,7 +52,10 @@ def price_quantiles(products: DataFrame, percents: Sequence[int] = (10, 50, 90,
     sketched = (
         in_few_tasks(products.where("price > 0"))
         .groupBy("category_id")
-        .agg(F.count("*").alias("products"), F.kll_sketch_agg_bigint("price", _KLL_SIZE).alias("prices"))
+        .agg(
+            F.count("*").alias("products"),
+            F.kll_sketch_agg_bigint("price", _KLL_SIZE).alias("prices"),
+        )
     )
     quantiles = [
         F.kll_sketch_get_quantile_bigint("prices", F.lit(percent / 100)).alias(f"p{percent}")

@@ -63,7 +63,11 @@ def list_ancestors(parents: DataFrame) -> DataFrame:
     repeat. Every pass doubles the length of the lists.
     """
     walks = parents.selectExpr(
-        "node", "array(node) AS path", "parent AS target", "false AS looped", "isnotnull(parent) AS open"
+        "node",
+        "array(node) AS path",
+        "parent AS target",
+        "false AS looped",
+        "parent IS NOT NULL AS open",
     )
     with working_folder(parents.sparkSession) as work:
         walks, still_open = _save(walks, work, "open")

@@ -1,17 +1,19 @@
 """Per-group picks and exact medians that shrink a group before it is shuffled."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.plans.ordering import with_running_total
 
+Order = Sequence[Column | str]
+
 
 def top_per_group(
     rows: DataFrame,
     group_by: Sequence[Column | str],
-    order_by: Sequence[Column | str],
+    order_by: Order,
     count: int,
     name: str = "place",
 ) -> DataFrame:
@@ -24,18 +26,23 @@ def top_per_group(
     return rows.withColumn(name, place).where(F.col(name) <= count)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Order) -> DataFrame:
     """The row of each key that comes first by ``order_by``; reduced before the shuffle."""
-    return _one_per_key(rows, keys, F.min_by(F.struct("*"), F.struct(*order_by)))
+    return _one_per_key(rows, keys, order_by, F.min_by)
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Order) -> DataFrame:
     """The row of each key that comes last by ``order_by``; reduced before the shuffle."""
-    return _one_per_key(rows, keys, F.max_by(F.struct("*"), F.struct(*order_by)))
+    return _one_per_key(rows, keys, order_by, F.max_by)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], pick: Column) -> DataFrame:
-    return rows.groupBy(*keys).agg(pick.alias("_row")).select("_row.*")
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order_by: Order, pick: Callable
+) -> DataFrame:
+    # The keys stay outside the struct, so that a join on them can reuse this shuffle.
+    others = F.struct(*[name for name in rows.columns if name not in keys])
+    picked = rows.groupBy(*keys).agg(pick(others, F.struct(*order_by)).alias("_row"))
+    return picked.select(*[name if name in keys else f"_row.{name}" for name in rows.columns])
 
 
 def median_of_histogram(value: str) -> Column:

@@ -24,7 +24,7 @@ def salted_join(
 
     A sketch of the key column finds the hot keys. Only their rows are salted, and only their
     ``table`` rows copied. ``spread_by`` names a column that varies within a key; the salt is its
-    hash, so a rerun task sends every row where it went before. ``how`` is inner, left, semi or anti.
+    hash, so a rerun task sends every row where it went before. Right and full joins do not work.
     """
     digest = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
     hot = _slices_of_hot_keys(rows.select(digest.alias("digest")))

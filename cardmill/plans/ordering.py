@@ -31,7 +31,7 @@ def _in_blocks(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str]
 
 
 def _block_per_task(blocks: DataFrame) -> DataFrame:
-    """Show the planner that blocks are partitions. A hash of the block would put several together."""
+    """Partition by block for a window. The hash that it would use puts several blocks together."""
     return blocks.repartitionById(shuffle_partitions(blocks.sparkSession), _BLOCK)
 
 

@@ -11,44 +11,19 @@ it in DuckDB as an independent check.
 import importlib
 import inspect
 import pkgutil
-import re
-from collections.abc import Callable, Sequence
-from pathlib import Path
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_INNERMOST_USE = re.compile(r"\{\{(\w+)(\((?:(?!\{\{).)*?\))?\}\}", re.DOTALL)
-
 
 def all_queries() -> dict[str, Query]:
     """The queries of all subjects by name."""
     subjects = pkgutil.iter_modules(__path__, prefix=f"{__name__}.")
     return {
         name: query
-        for subject in (importlib.import_module(found.name) for found in subjects)
+        for subject in (importlib.import_module(found.name) for found in subjects if found.ispkg)
         for name, query in inspect.getmembers(subject, inspect.isfunction)
         if query.__module__ == subject.__name__ and not name.startswith("_")
     }
-
-
-def check_sql(name: str, folders: Sequence[Path] = ()) -> str:
-    """The DuckDB statement ``<name>.sql`` from this package or from below ``folders``.
-
-    ``{{other}}`` in a file stands for the text of ``other.sql``, and ``{{other(x)}}`` for that text
-    with ``x`` in place of ``$1``.
-    """
-    roots = (Path(__file__).parent, *folders)
-    files = {file.stem: file for root in roots for file in root.rglob("*.sql")}
-
-    def read(stem: str) -> str:
-        return re.sub(r"(?m)^--.*\n", "", files[stem].read_text(encoding="utf-8")).strip()
-
-    def include(use: re.Match) -> str:
-        return "(" + read(use[1]).replace("$1", use[2] or "") + ")"
-
-    sql, uses = read(name), 1
-    while uses:
-        sql, uses = _INNERMOST_USE.subn(include, sql)
-    return sql

@@ -3,7 +3,8 @@ WITH RECURSIVE votes AS (
 ), nodes AS (
     SELECT category_id,
         nullif(
-            first(category_parent_id ORDER BY votes DESC, category_parent_id NULLS LAST), category_id
+            first(category_parent_id ORDER BY votes DESC, category_parent_id NULLS LAST),
+            category_id
         ) AS parent_id,
         coalesce(sum(votes), 0)::BIGINT AS own_products
     FROM (SELECT category_id FROM products UNION SELECT category_parent_id FROM products)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardmill.jobs import discover
 from cardmill.operators import categories, listings
 from cardmill.plans.evaluation import checkpoint
-from cardmill.sources.id_files import write_id_list
+from cardmill.sources import id_files
 from cardmill.sources.storage import scratch_folder
 from cardmill.sources.tables import read_table, table_path
 
@@ -47,12 +47,18 @@ def discover_product_ids(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def export_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Export every id that any listing page shows as one JSON array, in numeric order."""
+    listed = listings.listed_ids(read_table(spark, tables, "catalog_responses"))
+    return id_files.export_ids(listed, scratch_folder(spark, "listed_ids"), as_array=True)
+
+
 def crawl_frontier(spark: SparkSession, tables: str) -> DataFrame:
     """Write an id file of the listed products that were neither loaded nor ever requested."""
     names = ("catalog_responses", "loaded_ids", "responses")
     frontier = listings.crawl_frontier(*[read_table(spark, tables, name) for name in names])
     frontier = checkpoint(frontier)
-    write_id_list(frontier, scratch_folder(spark, "frontier_ids"), "id")
+    id_files.write_id_list(frontier, scratch_folder(spark, "frontier_ids"), "id")
     return frontier
 
 

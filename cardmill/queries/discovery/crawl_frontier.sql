@@ -1,4 +1,7 @@
-SELECT id, count(DISTINCT cat_id) AS categories, min(page) AS best_page, min(fetched_at) AS first_seen
+SELECT id,
+    count(DISTINCT cat_id) AS categories,
+    min(page) AS best_page,
+    min(fetched_at) AS first_seen
 FROM {{listed_ids}}
 JOIN catalog_responses USING (response_id, cat_id, page)
 WHERE id > 0

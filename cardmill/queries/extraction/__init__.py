@@ -1,7 +1,9 @@
 """From raw payloads to product fields and records."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cardmill.functions.json_values import members
 from cardmill.jobs import extract
 from cardmill.operators import (
     cards,
@@ -14,6 +16,7 @@ from cardmill.operators import (
 )
 from cardmill.operators.ids import distinct_ids
 from cardmill.schemas import CONTENT, INFO, PRODUCT_FIELDS, SOURCES
+from cardmill.sources import feeds
 from cardmill.sources.storage import scratch_folder
 from cardmill.sources.tables import read_table, table_path, write_table
 
@@ -42,6 +45,19 @@ def collect_product_records(spark: SparkSession, tables: str) -> DataFrame:
     return extract.collect_product_records(lines, table_path(tables, "responses"))
 
 
+def write_jsonl(spark: SparkSession, tables: str) -> DataFrame:
+    """Extract the payload archive anew into a JSONL feed, and give the records as read back."""
+    archive, feed = read_table(spark, tables, "payloads"), scratch_folder(spark, "feed")
+    feeds.write_jsonl(records.extract_archived(archive), feed)
+    return feeds.read_jsonl(spark, feed).select(*PRODUCT_FIELDS)
+
+
+def primary_product(spark: SparkSession, tables: str) -> DataFrame:
+    """The members of the card in each payload that has one, to see what the source offers."""
+    found = _cards(spark, tables).where("has_card")
+    return found.select("payload_id", F.sort_array(F.map_keys(members("card"))).alias("members"))
+
+
 def flatten_cards(spark: SparkSession, tables: str) -> DataFrame:
     """The loosely typed members of each payload's card as typed columns."""
     flattened = cards.flatten_cards(_cards(spark, tables))

@@ -1,5 +1,7 @@
 WITH wanted AS (
-    SELECT DISTINCT nm_id FROM (SELECT {{text_integer(line)}} AS nm_id FROM id_lines) WHERE nm_id > 0
+    SELECT DISTINCT nm_id
+    FROM (SELECT {{text_integer(line)}} AS nm_id FROM id_lines)
+    WHERE nm_id > 0
 ), staged AS (
     SELECT nm_id,
         CASE

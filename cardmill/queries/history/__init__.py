@@ -30,3 +30,13 @@ def price_history(spark: SparkSession, tables: str) -> DataFrame:
 def category_price_index(spark: SparkSession, tables: str) -> DataFrame:
     """Each category's like-for-like price level, which products that come or go do not move."""
     return recrawls.category_price_index(read_table(spark, tables, "product_records"))
+
+
+def assortment_churn(spark: SparkSession, tables: str) -> DataFrame:
+    """The products that come, stay, return and go with each crawl, to notice a crawl cut short."""
+    return recrawls.assortment_churn(read_table(spark, tables, "product_records"))
+
+
+def inflated_discounts(spark: SparkSession, tables: str) -> DataFrame:
+    """The discounts that grew only because the crossed-out price was raised."""
+    return recrawls.inflated_discounts(read_table(spark, tables, "product_records"))

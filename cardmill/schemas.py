@@ -83,6 +83,17 @@ CATALOG_RESPONSES = _schema(
 )
 PRODUCT_RECORDS = _schema(record_id=_LONG, crawl_id=_LONG, fetched_at=_TIMESTAMP, **_PRODUCT)
 
+LOAD_RUN = _schema(
+    run_id=_LONG,
+    lines=_LONG,
+    blank=_LONG,
+    malformed=_LONG,
+    rejected=_LONG,
+    valid=_LONG,
+    appended=_LONG,
+    duplicates=_LONG,
+    state_ids=_LONG,
+)
 EXTRACTED_PRODUCT = _schema(nm_id=_LONG, **_PRODUCT)
 DISCOVERED_ID = _schema(id=_LONG, response_id=_LONG)
 CRAWL_HEALTH = _schema(

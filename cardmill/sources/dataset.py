@@ -22,7 +22,7 @@ from itertools import takewhile
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -97,7 +97,7 @@ class ProductDataset:
 
     def _layout_of_files(self) -> Layout | None:
         try:
-            rows = self.spark.read.parquet(str(self.folder))
+            rows = self._reader().parquet(str(self.folder))
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
@@ -110,12 +110,18 @@ class ProductDataset:
         columns = [declared.get(field.name, field) for field in rows.schema]
         return Layout(StructType(columns), partition_by)
 
+    def _reader(self) -> DataFrameReader:
+        # A dataset taken over from another loader may have that loader's state among its parts.
+        if (self.folder / "state.parquet").exists():
+            return self.spark.read.option("pathGlobFilter", "part-*")
+        return self.spark.read
+
     def read(self) -> DataFrame:
         """The rows, with the column order and types that they were written with."""
         layout = self.layout()
         if layout is None:
             raise InputError(f"No dataset at {self.folder}")
-        rows = self.spark.read.schema(layout.schema).parquet(str(self.folder))
+        rows = self._reader().schema(layout.schema).parquet(str(self.folder))
         return conform(rows, layout.schema) if layout.partition_by else rows
 
     def loaded_ids(self) -> DataFrame:

@@ -2,19 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, VariantType
 
 from cardmill.functions import json_values as J
 from cardmill.functions.numbers import parse_decimal, parse_whole_number
 from cardmill.functions.text import is_blank
 from cardmill.schemas import PRODUCT, PRODUCT_FIELDS, SOURCES
-from cardmill.sources.lines import UTF_8, read_lines, write_lines
+from cardmill.sources.lines import UTF_8, read_lines, select_lines, with_line_order, write_lines
 from cardmill.sources.storage import PathLike
 
+RUN = "run_id"
 UNREADABLE_FAULTS = ("malformed", "not_object")
 
+_RUN_NAME = r"(?:.*/|^)run(?:_id)?[-_=](-?[0-9]+)"
 # For each declared type, the form in which a member is taken from the line and how it is then read.
 _READERS = {
     LongType(): (StringType(), parse_whole_number),
@@ -30,6 +33,22 @@ def read_jsonl(spark: SparkSession, path: PathLike) -> DataFrame:
     return parse_feed(read_lines(spark, path))
 
 
+def read_runs(spark: SparkSession, landing: PathLike) -> DataFrame:
+    """The lines of all runs in a folder, with their ``run_id`` and their order ``seq``.
+
+    A run is a file or a folder of files with a name such as ``run-7.jsonl`` or ``run_id=7``.
+    """
+    return with_line_order(scan_runs(spark.read, landing))
+
+
+def scan_runs(reader: DataFrameReader | DataStreamReader, landing: PathLike) -> DataFrame:
+    """The scan behind :func:`read_runs`, which a stream can use as well."""
+    lines = select_lines(reader.text(str(landing), lineSep="\n", recursiveFileLookup=True))
+    number = F.regexp_extract(F.substring_index("file", "/", -2), _RUN_NAME, 1).try_cast("long")
+    unnumbered = F.raise_error(F.concat(F.lit("No run number in the name of "), "file"))
+    return lines.withColumn(RUN, F.coalesce(number, unnumbered))
+
+
 def parse_feed(
     lines: DataFrame, fields: Sequence[str] = PRODUCT_FIELDS, extras: Sequence[StructField] = ()
 ) -> DataFrame:

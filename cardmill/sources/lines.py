@@ -21,8 +21,7 @@ _MARKED = ("utf-16", "utf-32")
 def read_lines(spark: SparkSession, path: PathLike, encoding: str = UTF_8) -> DataFrame:
     """The lines of a file, folder or glob, as ``line`` with an order column ``seq``.
 
-    Files count in path order. Lines end at a line feed; a carriage return before it stays. Folders
-    named ``column=value`` give further columns.
+    Files count in path order. Lines end at a line feed; a carriage return before it stays.
     """
     encoding = canonical_encoding(encoding)
     try:
@@ -40,7 +39,6 @@ def read_lines(spark: SparkSession, path: PathLike, encoding: str = UTF_8) -> Da
 def select_lines(text: DataFrame) -> DataFrame:
     """From a batch or streaming text scan, each line and the file split that it came from."""
     return text.select(
-        *[name for name in text.columns if name != "value"],
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("line"),

@@ -91,6 +91,11 @@ class Location(os.PathLike):
             raise OSError(f"Cannot move {self} to {target}")
 
 
+def side_table(output: PathLike, kind: str) -> str:
+    """The path of a report that belongs to ``output`` and lies beside it."""
+    return f"{os.fspath(output).rstrip('/')}.{kind}"
+
+
 def unique_name() -> str:
     """A name that no other call returns. Later calls sort after earlier ones."""
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"

@@ -2,14 +2,18 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardmill.plans.evaluation import observed
 from cardmill.schemas import TABLES
 from cardmill.sources.storage import Location, PathLike, replacing, scratch_folder
 
+_ONE_BUSY_TASK_BYTES = range(8 * 2**20, 256 * 2**20)
+
 
 def table_path(folder: PathLike, name: str) -> str:
     """Where a table lies in a folder of tables; a single file or a folder of parts."""
@@ -18,7 +22,19 @@ def table_path(folder: PathLike, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: PathLike, name: str) -> DataFrame:
     """One of the tables of :data:`cardmill.schemas.TABLES`, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    return read_parquet(spark, table_path(folder, name), TABLES[name])
+
+
+def read_parquet(spark: SparkSession, path: PathLike, schema: StructType) -> DataFrame:
+    """The table at ``path``, of which columns that the files lack are null.
+
+    A lone file of middling size is usually one row group, which one task would have to work through
+    alone, so it is spread over the cores by its first column.
+    """
+    rows, file = spark.read.schema(schema).parquet(str(path)), Location(spark, path)
+    if file.is_file() and file.size() in _ONE_BUSY_TASK_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism, schema.names[0])
+    return rows
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -26,11 +42,17 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return conform(spark.range(0).limit(0).select(), schema)
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
+    """A few rows as a table, sent as Arrow so that reading it starts no Python worker."""
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def read_or_empty(spark: SparkSession, path: PathLike, schema: StructType) -> DataFrame:
     """The table at ``path``, or no rows if nothing was written there yet."""
     if not Location(spark, path).exists():
         return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(str(path))
+    return read_parquet(spark, path, schema)
 
 
 def quoted(name: str) -> str:

@@ -48,7 +48,7 @@ Transport = Callable[[Request, float], Reply]
 
 
 def http_get(request: Request, timeout_s: float) -> Reply:
-    """A plain transport on the standard library. It has no connection pool and no proxy rotation."""
+    """A plain transport on the standard library, with a new connection for every request."""
     prepared = urllib.request.Request(request["url"], headers={"User-Agent": USER_AGENT})
     try:
         answer = urllib.request.urlopen(prepared, timeout=timeout_s)
@@ -116,7 +116,9 @@ class Client:
         for request in requests:
             fetched_at, started = datetime.now(UTC), time.monotonic()
             reply, fatal = self._ask(request)
-            timing = {"fetched_at": fetched_at, "elapsed_ms": int(1000 * (time.monotonic() - started))}
+            timing = {
+                "fetched_at": fetched_at, "elapsed_ms": int(1000 * (time.monotonic() - started))
+            }
             sent.append({**request, **reply._asdict(), **timing, "fatal": fatal})
             if fatal or reply.is_ok():
                 break

@@ -1,9 +1,9 @@
 """A Parquet table that micro-batches upsert into.
 
-A batch writes only the rows that it changed, as ``batch=<number>``, and a reader takes each key from
-the latest batch that has it. Now and then a batch writes the whole table instead, after which the
-folders before it are no longer read and may be expired. A replayed batch rewrites its own folder,
-so every batch takes effect exactly once.
+A batch writes only the rows that it changed, as ``batch=<number>``, and a reader takes each key
+from the latest batch that has it. Now and then a batch writes the whole table instead, after which
+the folders before it are no longer read and may be expired. A replayed batch rewrites its own
+folder, so every batch takes effect exactly once.
 """
 
 from collections.abc import Sequence

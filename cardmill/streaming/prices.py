@@ -34,7 +34,7 @@ def stream_price_watch(
         watched = table.read(before=batch, only=sightings.select("id").distinct())
         table.upsert(update_watch(watched, sightings), batch)
 
-    stream = pace.reader(spark, PRODUCT_RECORDS).parquet(str(records))
+    stream = pace.reader(spark).schema(PRODUCT_RECORDS).parquet(str(records))
     priced = stream.where("id > 0 AND price > 0").select("id", *_SIGHTING)
     return pace.start(priced.writeStream.foreachBatch(merge), table.progress_folder)
 

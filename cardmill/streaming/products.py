@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cardmill.jobs.load import RUN, Loader, LoadOptions
+from cardmill.jobs.load import Loader, LoadOptions
 from cardmill.sources.dataset import ProductDataset, require_codec
-from cardmill.sources.lines import select_lines, with_line_order
+from cardmill.sources.feeds import scan_runs
+from cardmill.sources.lines import with_line_order
 from cardmill.sources.storage import Location, PathLike
 from cardmill.streaming.running import Pace
 
@@ -18,11 +19,11 @@ def stream_products(
     options: LoadOptions | None = None,
     poll_every: str | None = None,
 ) -> StreamingQuery:
-    """Append each new ``run_id=<number>`` folder of JSONL files in ``landing`` as one load.
+    """Append each new run in ``landing``, a file or folder such as ``run-7``, as one load.
 
-    Move a run's folder into place whole, so that all its files come in one micro-batch. The ids
-    seen so far are the dataset's own state, which batch loads share, and which makes a replayed
-    run add nothing. ``progress`` lies outside the dataset so that it survives a compaction.
+    Move a run into place whole, so that all its lines come in one micro-batch. The ids seen so far
+    are the dataset's own state, which batch loads share, and which makes a replayed run add
+    nothing. ``progress`` lies outside the dataset so that it survives a compaction.
     """
     options = options or LoadOptions()
     require_codec(spark, options.compression)
@@ -32,5 +33,5 @@ def stream_products(
         loader.append_runs(with_line_order(batch), label=f"batch-{number}")
 
     pace = Pace(poll_every)
-    text = pace.reader(spark, f"value string, {RUN} long").text(str(landing), lineSep="\n")
-    return pace.start(select_lines(text).writeStream.foreachBatch(load), Location(spark, progress))
+    lines = scan_runs(pace.reader(spark), landing)
+    return pace.start(lines.writeStream.foreachBatch(load), Location(spark, progress))

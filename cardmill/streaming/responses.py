@@ -35,7 +35,7 @@ def stream_extract_products(
     def extract(bodies: DataFrame, batch: int) -> None:
         table.upsert(build_records(settle_payloads(bodies)), batch)
 
-    responses = pace.reader(spark, RESPONSES).parquet(str(response_log))
+    responses = pace.reader(spark).schema(RESPONSES).parquet(str(response_log))
     writer = first_bodies(with_outcome(responses)).writeStream.outputMode("update")
     return pace.start(writer.foreachBatch(extract), table.progress_folder)
 
@@ -45,6 +45,6 @@ def stream_crawl_health(
 ) -> StreamingQuery:
     """Keep a table of requests, failures and rate limiting per source and ten-minute window."""
     table = crawl_health_table(spark, output)
-    responses = pace.reader(spark, RESPONSES).parquet(str(response_log))
+    responses = pace.reader(spark).schema(RESPONSES).parquet(str(response_log))
     writer = crawl_health(responses).writeStream.outputMode("update")
     return pace.start(writer.foreachBatch(table.upsert), table.progress_folder)

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from cardmill.sources.storage import Location
 
@@ -19,13 +18,14 @@ _STATE_DEFAULTS = {
 
 @dataclass(frozen=True)
 class Pace:
-    """``poll_every`` is an interval such as "1 minute"; ``files_per_batch`` limits a micro-batch."""
+    """``poll_every`` is an interval such as "1 minute"; ``files_per_batch`` limits a batch."""
 
     poll_every: str | None = None
     files_per_batch: int | None = None
 
-    def reader(self, spark: SparkSession, schema: StructType | str) -> DataStreamReader:
-        reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    def reader(self, spark: SparkSession) -> DataStreamReader:
+        """A file stream reader that, unlike Spark's default, skips no file for being old."""
+        reader = spark.readStream.option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader

@@ -58,9 +58,13 @@ class Drawer:
     def payload(self, source: str) -> Any:
         if source == INFO:
             media = [self.some(photo_count=[0, 2, "1", "x", -1]), None]
-            return self.some(description=[self.nested(1), *TEXTS[:2]], a=[self.nested(4)], media=media)
+            return self.some(
+                description=[self.nested(1), *TEXTS[:2]], a=[self.nested(4)], media=media
+            )
         if source == CONTENT:
-            data = self.some(**{name: [[self.nested(2)], self.nested(1)] for name in ("list", "cards")})
+            data = self.some(
+                **{name: [[self.nested(2)], self.nested(1)] for name in ("list", "cards")}
+            )
             return self.pick([self.nested(4), self.some(text=TEXTS, data=[data])])
         price = self.some(basic=LOOSE_NUMBERS, product=LOOSE_NUMBERS, total=LOOSE_NUMBERS)
         size = self.some(name=[*BLANKS, "M", 42], origName=[" L", None], price=[price, price, 5])
@@ -71,9 +75,13 @@ class Drawer:
             sizes=[[size, 5, {"price": {"basic": 70}}], [size], size],
             colors=[[size, None], "red"],
             pics=[0, 1, "2", None],
-            **dict.fromkeys(["priceU", "salePriceU", "reviewRating", "rating", "root"], LOOSE_NUMBERS),
+            **dict.fromkeys(
+                ["priceU", "salePriceU", "reviewRating", "rating", "root"], LOOSE_NUMBERS
+            ),
         )
-        return {"data": {"products": self.pick([[card]] * 4 + [[None, card], [{}, card], [], card])}}
+        return {
+            "data": {"products": self.pick([[card]] * 4 + [[None, card], [{}, card], [], card])}
+        }
 
     def fields(self) -> dict:
         return self.some(
@@ -97,7 +105,11 @@ class Drawer:
 
     def id_lines(self, key: int) -> dict:
         forms = ["{}"] * 5 + [" 0{}\t", "+{}", "-{}", "item/{}?size=3", "{}.5", "{}" + "0" * 19]
-        return {"line": self.pick([*forms, "00", "item/0", "word", *BLANKS]).format(self.pick([*IDS, 3]))}
+        return {
+            "line": self.pick(
+                [*forms, "00", "item/0", "word", *BLANKS]
+            ).format(self.pick([*IDS, 3])),
+        }
 
     def responses(self, key: int) -> dict:
         source = self.pick(SOURCES)
@@ -118,7 +130,9 @@ class Drawer:
     def feed_lines(self, key: int) -> dict:
         sources = self.some(**{source: [self.payload(source)] for source in (CARD, INFO, CONTENT)})
         ids = [*IDS, *range(100, 130), "7", 0, -7, "x"]
-        spoiled = self.pick([{}] * 4 + [{"price": "100"}, {"price": None}, {"description": 1234567890}])
+        spoiled = self.pick(
+            [{}] * 4 + [{"price": "100"}, {"price": None}, {"description": 1234567890}]
+        )
         line = self.fields() | self.some(id=ids, sources=[sources], shard=[3]) | spoiled
         return {"run_id": self.pick([2, 10, 2**35]), "line": self.text_of(line)}
 
@@ -139,7 +153,9 @@ class Drawer:
         return {"id": self.pick([written] * 9 + [None])}
 
     def catalog_responses(self, key: int) -> dict:
-        entries = [{"id": self.pick([*IDS, *LOOSE_NUMBERS, "007"])} for _ in range(self.pick([0, 4]))]
+        entries = [
+            {"id": self.pick([*IDS, *LOOSE_NUMBERS, "007"])} for _ in range(self.pick([0, 4]))
+        ]
         return self.delivery() | {
             "cat_id": self.pick([1, 1, 2, 3, 9]),
             "page": self.chance.randint(1, 6),
@@ -151,7 +167,9 @@ class Drawer:
         return self.some(id=[*CATEGORIES, 6], name=[*NAMES, ""], shard=["pots", "a b"])
 
     def category_files(self, key: int) -> dict:
-        entries = [self.pick([self.categories(0), "x", {"id": 1.5}]) for _ in range(self.pick([0, 5]))]
+        entries = [
+            self.pick([self.categories(0), "x", {"id": 1.5}]) for _ in range(self.pick([0, 5]))
+        ]
         return {"file_name": f"{key}.json", **self.some(body=[self.text_of(entries)])}
 
     def category_selectors(self, key: int) -> dict:

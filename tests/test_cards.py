@@ -104,7 +104,9 @@ def test_backfill_prices(spark):
 def test_sizes_and_colours(spark):
     sizes = ["M", {"name": " ", "origName": 42, "price": {"basic": 5}}, {}, {"name": " L "}]
     odd = cards_of(spark, [card_payload({"sizes": sizes, "colors": {"name": "red"}}), None])
-    assert in_order(cards.with_variant_names(odd), "colors", "sizes") == [([], ["42", "L"]), ([], [])]
+    assert in_order(cards.with_variant_names(odd), "colors", "sizes") == [
+        ([], ["42", "L"]), ([], [])
+    ]
     assert in_order(cards.size_prices(odd), "size_index", "size_name", "price") == [
         (1, "42", 5),
         (2, None, None),

@@ -80,7 +80,7 @@ def test_the_lowest_attempt_wins_over_all_visits(spark):
 
 
 def market():
-    """Id 1 answers at once, id 2 on the third attempt, id 3 never, and id 4 breaks the transport."""
+    """Id 1 answers at once, id 2 on its third attempt and id 3 never; id 4 meets a bug."""
 
     def answer(request, timeout_s):
         if request["nm_id"] == 3:
@@ -129,7 +129,9 @@ def test_a_resumed_crawl_repeats_no_saved_request(spark, tmp_path):
 
     log = fetch_responses(wanted, tmp_path / "log", market())
 
-    assert attempts_in(log) == {(1, CARD): 2, (1, INFO): 1, (2, CARD): 3, (2, INFO): 1, (2, CONTENT): 3}
+    assert attempts_in(log) == {
+        (1, CARD): 2, (1, INFO): 1, (2, CARD): 3, (2, INFO): 1, (2, CONTENT): 3
+    }
     assert owed_requests(wanted, log).isEmpty()
     assert failed_ids(log).isEmpty()
 
@@ -162,7 +164,9 @@ def test_waits_add_jitter_and_can_be_turned_off(monkeypatch):
 def test_http_get_reports_an_error_status_as_a_reply(monkeypatch):
     def refuse(request, timeout):
         body = io.BytesIO(f"{request.get_header('User-agent')} {timeout}".encode())
-        raise urllib.error.HTTPError(request.full_url, 429, "", {"Content-Type": "text/plain"}, body)
+        raise urllib.error.HTTPError(
+            request.full_url, 429, "", {"Content-Type": "text/plain"}, body
+        )
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     reply = http_get({"url": "https://card.example.com/"}, 3)

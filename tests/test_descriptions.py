@@ -85,7 +85,9 @@ def test_repair_fills_only_nulls_and_keeps_member_order(spark):
 
 
 def test_path_profile(spark):
-    payloads = [(9, 1, '{"a.b":[1,2.5,null],"":true}', "{", None), (4, 1, '{"a":{"b":[3]}}', None, None)]
+    payloads = [
+        (9, 1, '{"a.b":[1,2.5,null],"":true}', "{", None), (4, 1, '{"a":{"b":[3]}}', None, None)
+    ]
     assert rows_of(payload_path_profile(frame(spark, "payloads", payloads))) == [
         ("card_api", "$", "object", 2, 2, 4),
         ("card_api", "$.", "boolean", 1, 1, 9),

@@ -80,7 +80,9 @@ def test_ids_and_success_of_a_page(spark, caplog):
         (listing(8, 1, 1, [1], content_type="text/html"), False, []),
         (listing(9, 1, 1, [1], status=None, content_type=None), False, []),
     ]
-    pages = discover.read_listing_pages(frame(spark, "catalog_responses", [c[0] for c in cases] * 2))
+    pages = discover.read_listing_pages(
+        frame(spark, "catalog_responses", [c[0] for c in cases] * 2)
+    )
     assert [row[-2:] for row in rows_of(pages)] == [case[1:] for case in cases]
     assert "Skipped 3 listed ids" in caplog.text
 
@@ -129,8 +131,11 @@ def test_discovery_reports_its_problems_and_goes_on(spark, tmp_path, caplog):
 
     assert rows_of(found) == [(2, 0), (7, 1), (10, 2)]
     assert lines_in(output) == ["2", "7", "10"]
-    for report in ("match no category", "match several categories", "1 of 4 listing pages failed"):
+    for report in ("match no category", "match several categories", "1 listing pages failed"):
         assert report in caplog.text
+    doubtful = spark.read.parquet(f"{output}.selectors")
+    assert rows_of(doubtful, "selector_id", "outcome") == [(1, "ambiguous"), (4, "not_found")]
+    assert rows_of(spark.read.parquet(f"{output}.failed_pages")) == [(1, 3)]
     with pytest.raises(InputError, match="match no category"):
         discover.discover_product_ids(selectors, categories, log, output, strict=True)
     with pytest.raises(InputError, match="no entry with an id and a name"):

@@ -60,7 +60,9 @@ def test_the_feed_holds_exactly_the_records(spark, tmp_path, log):
 
 
 def test_an_output_encoding_escapes_what_it_lacks(spark, tmp_path, log):
-    extract_to_jsonl(spark, id_file(tmp_path, "7"), tmp_path / "feed", log, output_encoding="cp1251")
+    extract_to_jsonl(
+        spark, id_file(tmp_path, "7"), tmp_path / "feed", log, output_encoding="cp1251"
+    )
     (line,) = lines_in(tmp_path / "feed", "cp1251")
     assert "Чайник" in line and json.loads(line)["name"] == KETTLE["name"]
 
@@ -102,7 +104,9 @@ def test_an_error_fails_the_whole_collection(spark, tmp_path):
 
 
 def test_ids_to_dataset(spark, tmp_path, log):
-    ids, dataset = id_file(tmp_path, "7", "9", "7", "8"), ProductDataset(spark, tmp_path / "dataset")
+    ids, dataset = id_file(tmp_path, "7", "9", "7", "8"), ProductDataset(
+        spark, tmp_path / "dataset"
+    )
     extraction, summary = ids_to_dataset(spark, ids, log, tmp_path / "feed", dataset.folder)
     assert (extraction.succeeded, summary.rejected, summary.duplicates) == (4, 1, 2)
     assert rows_of(dataset.read(), "id", "price", "shard") == [(7, 800, 2)]

@@ -57,7 +57,9 @@ def test_both_parsers_accept_exactly_standard_json(spark):
 
 def test_a_repeated_name_has_its_last_value(spark):
     rows = frame(spark, "text string", [('{"a":1,"A":3,"a":2}',)])
-    parsed = J.with_members(J.with_json(rows, "v", "text"), "m", "text", StructType().add("a", "string"))
+    parsed = J.with_members(
+        J.with_json(rows, "v", "text"), "m", "text", StructType().add("a", "string")
+    )
     assert rows_of(parsed.select(J.as_integer("v", "$.a"), "m.a")) == [(2, "2")]
 
 
@@ -79,13 +81,32 @@ def test_a_repeated_name_has_its_last_value(spark):
         (J.as_double, {"4": 4.0, '" 4.5"': 4.5, '".5"': 0.5, '"4,5"': None, '"NaN"': None}),
         (
             J.as_identifier,
-            {"100": 100, '"007"': 7, "-3": -3, '"-3"': None, '" 7"': None, '"7\\n"': None, "9.5": None},
+            {
+                "100": 100,
+                '"007"': 7,
+                "-3": -3,
+                '"-3"': None,
+                '" 7"': None,
+                '"7\\n"': None,
+                "9.5": None,
+            },
+        ),
+        (
+            J.as_label,
+            {'" M "': "M", "42": "42", '" "': None, "1.5": None, "true": None, "{}": None},
         ),
-        (J.as_label, {'" M "': "M", "42": "42", '" "': None, "1.5": None, "true": None, "{}": None}),
         (J.as_string, {'" x "': " x ", '""': "", "12": None, '["x"]': None}),
         (
             J.is_unset,
-            {"0": True, "0.0": True, '""': True, "[]": True, "false": True, '"0"': False, "1": False},
+            {
+                "0": True,
+                "0.0": True,
+                '""': True,
+                "[]": True,
+                "false": True,
+                '"0"': False,
+                "1": False,
+            },
         ),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
@@ -106,7 +127,9 @@ DOCUMENTS = st.recursive(
 def places(value, place=()):
     """Every value with its place, which is the position of each step on the way to it."""
     yield place, value
-    children = value.values() if isinstance(value, dict) else value if isinstance(value, list) else ()
+    children = value.values() if isinstance(value, dict) else value if isinstance(
+        value, list
+    ) else ()
     for step, child in enumerate(children):
         yield from places(child, (*place, step))
 

@@ -1,4 +1,4 @@
-"""The distributed plan shapes against plain Python, on rows of which one key holds a third or more."""
+"""The distributed plan shapes against plain Python, on rows with one very hot key."""
 
 import random
 import statistics
@@ -45,7 +45,9 @@ def test_positions(spark, rows):
 
 
 def test_running_totals(spark, rows):
-    totals = ordering.with_running_total(frame(spark, SCHEMA, rows), ["key"], ["step"], F.col("step"))
+    totals = ordering.with_running_total(
+        frame(spark, SCHEMA, rows), ["key"], ["step"], F.col("step")
+    )
     expected = {}
     for group in by_key(rows).values():
         steps = [step for _, step, _ in group]
@@ -56,7 +58,9 @@ def test_running_totals(spark, rows):
 
 @pytest.mark.parametrize("unchanged", ["value", "key"])
 def test_streaks_go_on_across_blocks(spark, rows, unchanged):
-    numbered = ordering.with_streak_number(frame(spark, SCHEMA, rows), ["key"], ["step"], [unchanged])
+    numbered = ordering.with_streak_number(
+        frame(spark, SCHEMA, rows), ["key"], ["step"], [unchanged]
+    )
     watched = {"key": 0, "value": 2}[unchanged]
     expected = {
         row[1]: number
@@ -96,7 +100,9 @@ def test_picks_per_key_are_reduced_before_the_shuffle(spark, rows):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, rows, how):
     left = frame(spark, SCHEMA, rows)
-    table = frame(spark, "key long, label int", [(key, n) for key in range(0, 300, 2) for n in (1, 2)])
+    table = frame(
+        spark, "key long, label int", [(key, n) for key in range(0, 300, 2) for n in (1, 2)]
+    )
     salted = joins.salted_join(left, table, "key", spread_by="step", how=how)
     assert rows_of(salted) == rows_of(left.join(table, "key", how))
     assert largest_share(salted) < 0.3 < largest_share(left.join(table, "key", how))
@@ -149,7 +155,9 @@ def test_connected_components_that_span_partitions(spark):
     chance = random.Random(3)
     nodes = chance.sample(range(-(2**62), 2**62, 2**20), 900)
     chain, star, pairs = nodes[:400], nodes[400:800], nodes[800:]
-    edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *zip(pairs[::2], pairs[1::2])]
+    edges = [
+        *zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *zip(pairs[::2], pairs[1::2])
+    ]
     chance.shuffle(edges)
 
     with settings(spark, {"spark.sql.files.maxRecordsPerFile": "100"}):

@@ -1,28 +1,42 @@
 """Every query that has a SQL statement beside it returns what DuckDB computes from that."""
 
-import importlib
-from pathlib import Path
-
 import pytest
 
-from cardmill import queries
-from tests.support import assert_same_rows, run_sql
+from cardmill.queries import all_queries
+from cardmill.queries.sql_files import read_sql, sql_files
+from tests.awkward_tables import write_awkward_tables, write_empty_tables
+from tests.support import assert_same_rows, plan_of, run_sql
+
+QUERIES = all_queries()
+STATED = sorted(QUERIES.keys() & sql_files().keys())
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def stated_queries() -> list:
-    packages = sorted(Path(queries.__file__).parent.glob("*/__init__.py"))
-    found = []
-    for package in (file.parent for file in packages):
-        module = importlib.import_module(f"{queries.__name__}.{package.name}")
-        names = sorted(file.stem for file in package.glob("*.sql") if hasattr(module, file.stem))
-        found.extend(pytest.param(getattr(module, name), id=name) for name in names)
-    return found
+@pytest.fixture(scope="module")
+def awkward_tables(tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-@pytest.mark.parametrize("query", stated_queries())
-def test_on_the_sample_tables(spark, data_folder, query):
+@pytest.mark.parametrize("name", STATED)
+def test_on_the_sample_tables(spark, data_folder, name):
     tables = data_folder / "sf0.01"
-    expected = run_sql(queries.check_sql(query.__name__), tables)
+    result, expected = QUERIES[name](spark, str(tables)), run_sql(read_sql(name), tables)
+    plan = plan_of(result)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
     assert len(expected) > 0
-    assert_same_rows(query(spark, str(tables)), expected)
+    assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_awkward_tables(spark, awkward_tables, name):
+    result = QUERIES[name](spark, str(awkward_tables))
+    assert_same_rows(result, run_sql(read_sql(name), awkward_tables))
+
+
+@pytest.mark.parametrize(
+    "name", ["category_rollup", "id_funnel", "warning_report", "keyword_search", "product_families"]
+)
+def test_on_empty_tables(spark, tmp_path, name):
+    tables = write_empty_tables(tmp_path)
+    assert_same_rows(QUERIES[name](spark, str(tables)), run_sql(read_sql(name), tables))

@@ -19,7 +19,9 @@ pytestmark = pytest.mark.usefixtures("like_a_cluster")
 def test_a_new_crawl_is_added_from_its_own_records(spark, tmp_path):
     def crawl(crawl_id, *rows):
         records = [record(0, key, 0, crawl_id=crawl_id, supplier=name) for key, name in rows]
-        return rows_of(record_crawl_reach(frame(spark, "product_records", records), tmp_path / "reach"))
+        return rows_of(
+            record_crawl_reach(frame(spark, "product_records", records), tmp_path / "reach")
+        )
 
     assert crawl(1, (None, None), (-5, None)) == [(1, 0, 0, 0)]
     crawl(2, (1, "A"), (1, "a"), (2, ""))
@@ -46,7 +48,9 @@ def assert_within_one_percent_of_rank(quantiles, rows):
     for category_id, price in rows:
         if price > 0:
             groups.setdefault(category_id, []).append(price)
-    assert {row[0]: row[1] for row in quantiles} == {key: len(group) for key, group in groups.items()}
+    assert {row[0]: row[1] for row in quantiles} == {
+        key: len(group) for key, group in groups.items()
+    }
     for category_id, size, *values in quantiles:
         prices, slack = sorted(groups[category_id]), 0.01 * size + 1
         assert values == sorted(values)

@@ -12,7 +12,9 @@ from tests.support import column_of
 
 def cluster_session(configuration):
     chosen = []
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(conf=configuration, sparkContext=context), chosen
 
 

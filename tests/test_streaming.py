@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
-from cardmill.queries import check_sql, streams
+from cardmill.queries import streams
+from cardmill.queries.sql_files import read_sql
 from cardmill.schemas import CONTENT, INFO, TABLES
 from cardmill.sources import dataset as dataset_module
 from cardmill.sources.dataset import ProductDataset
@@ -69,7 +70,7 @@ def test_runs_are_loaded_as_they_land_and_survive_a_stop(spark, tmp_path, monkey
 
     write_feed(landing / "run_id=9" / "a.jsonl", [product(1, price=1), product(2)])
     write_feed(landing / "run_id=9" / "b.jsonl", [product(1, price=2)])
-    write_feed(landing / "run_id=10" / "a.jsonl", [product(1, price=3), product(3)])
+    write_feed(landing / "run-10.jsonl", [product(1, price=3), product(3)])
     catch_up()
 
     # The cut line is made up for the test.
@@ -137,7 +138,9 @@ def test_price_watch_does_not_depend_on_arrival_order(spark, tmp_path):
     arrivals = chance.sample(records * 2, 2 * len(records))
     for part in range(3):
         land(tmp_path / "records", "product_records", arrivals[part::3])
-        prices.stream_price_watch(spark, tmp_path / "records", tmp_path / "watch").awaitTermination()
+        prices.stream_price_watch(
+            spark, tmp_path / "records", tmp_path / "watch"
+        ).awaitTermination()
 
     histories = {}
     for row in sorted(records, key=lambda row: (row["fetched_at"], row["record_id"])):
@@ -147,7 +150,9 @@ def test_price_watch_does_not_depend_on_arrival_order(spark, tmp_path):
     for product_id, history in sorted(histories.items()):
         *_, previous, price = seen = [None, *(row["price"] for row in history)]
         dropped = price < (previous or 0)
-        expected.append((product_id, price, previous, min(seen[1:]), history[-1]["fetched_at"], dropped))
+        expected.append(
+            (product_id, price, previous, min(seen[1:]), history[-1]["fetched_at"], dropped)
+        )
     watched = prices.price_watch_table(spark, tmp_path / "watch").read()
     assert rows_of(watched.drop("latest")) == expected
 
@@ -155,7 +160,9 @@ def test_price_watch_does_not_depend_on_arrival_order(spark, tmp_path):
 def test_a_discovered_id_is_handed_out_once(spark, tmp_path):
     log, state, output = tmp_path / "log", tmp_path / "state", tmp_path / "ids"
     land(state, "loaded_ids", zip(["2", "03", None]))
-    for page in (listing(1, 1, 1, [1, "1", 2, 3, 0, -4]), listing(2, 2, 1, [3, 5], fetched_at=at(-1e6))):
+    for page in (
+        listing(1, 1, 1, [1, "1", 2, 3, 0, -4]), listing(2, 2, 1, [3, 5], fetched_at=at(-1e6))
+    ):
         land(log, "catalog_responses", [page, page, listing(9, 1, 2, [6], status=429)])
         listings.stream_discovered_ids(spark, log, state, output).awaitTermination()
     assert rows_of(listings.read_discovered_ids(spark, output)) == [(1, 1), (3, 1), (5, 2)]
@@ -163,7 +170,7 @@ def test_a_discovered_id_is_handed_out_once(spark, tmp_path):
 
 def test_discovered_ids_on_the_sample_tables(spark, data_folder):
     tables = data_folder / "sf0.01"
-    sightings = set(rows_of(run_sql(check_sql("listed_ids"), tables), "id", "response_id"))
+    sightings = set(rows_of(run_sql(read_sql("listed_ids"), tables), "id", "response_id"))
     loaded = set(pq.read_table(tables / "loaded_ids.parquet")["id"].to_pylist())
     new_ids = {listed for listed, _ in sightings if listed > 0 and str(listed) not in loaded}
 

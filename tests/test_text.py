@@ -9,7 +9,9 @@ from tests.support import column_of, frame, rows_of
 
 
 def applied(spark, function, values):
-    return dict(rows_of(frame(spark, "value string", zip(values)).select("value", function("value"))))
+    return dict(
+        rows_of(frame(spark, "value string", zip(values)).select("value", function("value")))
+    )
 
 
 def test_stripping_and_blankness_agree_on_what_white_space_is(spark):
