@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +10,9 @@ from cardmill.plans.evaluation import evaluate_once
 
 DIMENSIONS = 32
 
+_CHUNK_CELLS = 2**18
+_MIN_CHUNK_ROWS = 16
+
 
 def length(vector: Column | str) -> Column:
     """The Euclidean length of a vector; null if an element is."""
@@ -37,11 +41,10 @@ def elementwise(aggregate: str, name: str, dimensions: int = DIMENSIONS) -> Colu
     return F.expr(f"array({', '.join(positions)})")
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, width_if_empty: int = DIMENSIONS) -> np.ndarray:
     """An Arrow column of equally long vectors as the rows of a matrix."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy().reshape(-1, dimensions)
+    width = len(vectors[0]) if len(vectors) else width_if_empty
+    return pc.list_flatten(vectors).to_numpy().reshape(-1, width)
 
 
 def as_lists(values: np.ndarray | pa.Array, length: int) -> pa.ListArray:
@@ -50,7 +53,20 @@ def as_lists(values: np.ndarray | pa.Array, length: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, length, dtype=np.int32), flat)
 
 
-def row_chunks(rows: int, columns: int, cells: int = 2**21) -> list[slice]:
-    """Slices of ``rows`` that keep a product with ``columns`` columns to about ``cells`` cells."""
-    step = max(1, cells // max(1, columns))
+def row_chunks(rows: int, columns: int) -> list[slice]:
+    """Slices of ``rows`` whose product with ``columns`` columns stays small."""
+    step = max(_MIN_CHUNK_ROWS, _CHUNK_CELLS // columns)
     return [slice(start, start + step) for start in range(0, rows, step)]
+
+
+def most_similar(queries: np.ndarray, corpus: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """For each query, its best ``count`` corpus rows and their dot products, ties in row order."""
+    best = np.empty((len(queries), min(count, len(corpus))), np.intp)
+    exact = np.empty(best.shape)
+    for chunk in row_chunks(len(queries), len(corpus)):
+        products = queries[chunk] @ corpus.T
+        for place in range(best.shape[1]):
+            best[chunk, place] = products.argmax(axis=1)
+            products[np.arange(len(products)), best[chunk, place]] = -np.inf
+        exact[chunk] = np.einsum("qd,qkd->qk", queries[chunk], corpus[best[chunk]], dtype=float)
+    return best, exact

@@ -219,17 +219,17 @@ class Loader:
         extras = [f for f in layout.schema if self.options.keep_extras and f.name not in declared]
         unreadable = F.when(F.col("fault").isin(*UNREADABLE_FAULTS), F.col("line"))
         gated = feed.gate_feed(lines.select("seq", *by_run, "line"), self.options.gate, extras)
-        parsed = gated.withColumn("line", unreadable)
+        parsed = gated.withColumns({"line": unreadable, "row": F.monotonically_increasing_id()})
         parsed, counts = observed(parsed, **_line_counts())
         return write_table(parsed, work / "parsed"), counts.get
 
     def _pick(self, parsed: DataFrame, by_run: Sequence[str] = ()) -> DataFrame:
-        """The ``seq``, ``id`` and ``shard`` of the line that stands for each id."""
-        valid = parsed.where(F.isnull("fault")).select("seq", "id", *by_run)
-        sharded = curate.assign_shards(valid, ["seq"], self.options.shard_count, by_run)
+        """The ``row``, ``id`` and ``shard`` of the line that stands for each id."""
+        valid = parsed.where(F.isnull("fault")).select("seq", "row", "id", *by_run)
+        sharded = curate.assign_shards(valid, ["seq"], self.options.shard_count, by_run).drop("seq")
         # The complement reverses the order of runs, so that the last line is of the first run.
         earlier_run = [F.bitwise_not(name) for name in by_run]
-        return curate.dedup_keep_last(curate.with_dedup_key(sharded), [*earlier_run, "seq"])
+        return curate.dedup_keep_last(curate.with_dedup_key(sharded), [*earlier_run, "position"])
 
     def _commit(
         self, parsed: DataFrame, picks: DataFrame, layout: Layout, summary: LoadSummary
@@ -259,10 +259,10 @@ def _line_counts() -> dict[str, Column]:
 
 
 def _rows(parsed: DataFrame, picks: DataFrame) -> DataFrame:
-    """The picked lines with all their fields. ``seq`` is unique, so this join has no hot key."""
-    rows = parsed.where(F.isnull("fault")).join(picks.select("seq", "shard"), "seq")
-    kept = [name for name in rows.columns if name not in ("seq", "fault", "line")]
-    return rows.select(*["extras.*" if name == "extras" else name for name in kept])
+    """The picked lines with all their fields. ``row`` is unique, so this join has no hot key."""
+    valid = parsed.where(F.isnull("fault")).drop("seq", "fault", "line")
+    rows = valid.join(picks.select("row", "shard"), "row").drop("row")
+    return rows.select(*["extras.*" if name == "extras" else name for name in rows.columns])
 
 
 def _quarantine(

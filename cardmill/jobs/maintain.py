@@ -137,9 +137,8 @@ def _into_files(rows: DataFrame, shards: list[Row], files: float) -> DataFrame:
     """``rows`` with a partition per file, and each shard's share of ``files`` rounded up."""
     total_weight = sum(shard["weight"] for shard in shards)
     counts = [max(1, math.ceil(files * shard["weight"] / total_weight)) for shard in shards]
-    place = F.array_position(
-        F.lit([shard["shard"] for shard in shards]), F.col("shard")
-    ).cast("int")
+    values = F.lit([shard["shard"] for shard in shards])
+    place = F.array_position(values, F.col("shard")).cast("int")
     first = F.element_at(F.lit([0, *accumulate(counts)]), place)
     file = first + F.pmod(F.hash("id"), F.element_at(F.lit(counts), place))
     return rows.repartitionById(sum(counts), file).sortWithinPartitions("shard", "id")

@@ -58,23 +58,21 @@ def learn_votes(labelled: DataFrame) -> DataFrame:
         .select("term", "candidate", F.ceil(lift * _FULL_VOTE).alias("vote"))
         .where(is_marker | (F.col("vote") >= MIN_LIFT * _FULL_VOTE))
     )
-    return top_per_group(
-        votes, ["term"], [F.desc("vote"), "candidate"], CATEGORIES_PER_TERM
-    ).drop("place")
+    strongest = [F.desc("vote"), "candidate"]
+    return top_per_group(votes, ["term"], strongest, CATEGORIES_PER_TERM).drop("place")
 
 
 def apply_votes(products: DataFrame, votes: DataFrame) -> DataFrame:
     """Each ``id`` with its ``predicted_category_id`` and, as ``confidence``, its share of votes."""
     features = _features(spread(products.select("id", "name", "description"), "id"))
+    most_votes = F.struct(-F.col("votes"), "candidate")
     return (
         lookup_join(features, votes, "term", spread_by="id", how="inner")
         .groupBy("id", "candidate")
         .agg(F.sum("vote").alias("votes"))
         .groupBy("id")
         .agg(
-            F.min_by(
-                "candidate", F.struct(-F.col("votes"), "candidate")
-            ).alias("predicted_category_id"),
+            F.min_by("candidate", most_votes).alias("predicted_category_id"),
             (F.max("votes") / (F.sum("votes") + _FULL_VOTE)).alias("confidence"),
         )
     )

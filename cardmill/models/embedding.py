@@ -73,8 +73,7 @@ class TextEmbedder:
     @classmethod
     def load(cls, spark: SparkSession, path: PathLike) -> TextEmbedder:
         saved = spark.read.parquet(str(path)).toArrow().sort_by("key")
-        dimensions = len(saved["direction"][0]) if len(saved) else DIMENSIONS
-        directions = as_matrix(saved["direction"], dimensions)
+        directions = as_matrix(saved["direction"])
         return cls(saved["key"].to_numpy(), saved["weight"].to_numpy(), directions)
 
     def save(self, spark: SparkSession, path: PathLike) -> None:

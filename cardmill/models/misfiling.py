@@ -52,18 +52,18 @@ def misfiled_products(
         ranked = with_position(centres, ["category_id"])
         for first in range(0, count, CENTRES_PER_PASS):
             page = ranked.where(F.col("position").between(first, first + CENTRES_PER_PASS - 1))
-            scored = checkpoint(_compare(scored, page, dimensions))
+            scored = checkpoint(_compare(scored, page))
     elif count:
-        scored = _compare(scored, centres, dimensions)
+        scored = _compare(scored, centres)
 
     lead = F.col("best_similarity") - F.col("own_similarity")
     return scored.drop("unit").withColumn("misfiled", F.coalesce(lead > margin, F.lit(False)))
 
 
-def _compare(scored: DataFrame, centres: DataFrame, dimensions: int) -> DataFrame:
+def _compare(scored: DataFrame, centres: DataFrame) -> DataFrame:
     """Update the three result columns with centres whose ids are above all compared so far."""
     page = centres.select("category_id", "centre").toArrow().sort_by("category_id")
-    matrix = as_matrix(page["centre"], dimensions)
+    matrix = as_matrix(page["centre"])
     shared = scored.sparkSession.sparkContext.broadcast(
         (page["category_id"].to_numpy(), matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
     )
@@ -72,7 +72,7 @@ def _compare(scored: DataFrame, centres: DataFrame, dimensions: int) -> DataFram
     def match(category_ids: pa.Array, units: pa.Array) -> pa.Array:
         ids, directions = shared.value
         own = pc.index_in(category_ids, pa.array(ids)).fill_null(-1).to_numpy()
-        return pa.concat_arrays(list(_matches(as_matrix(units, dimensions), own, ids, directions)))
+        return pa.concat_arrays(list(_matches(as_matrix(units), own, ids, directions)))
 
     stands = F.col("best_similarity") >= F.col("_match.best") - _ROUNDING
     updated = {
@@ -82,9 +82,8 @@ def _compare(scored: DataFrame, centres: DataFrame, dimensions: int) -> DataFram
         ),
         "best_similarity": F.greatest("best_similarity", "_match.best"),
     }
-    return scored.withColumn(
-        "_match", match("category_id", "unit")
-    ).withColumns(updated).drop("_match")
+    matched = scored.withColumn("_match", match("category_id", "unit"))
+    return matched.withColumns(updated).drop("_match")
 
 
 def _matches(

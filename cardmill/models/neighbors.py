@@ -1,37 +1,28 @@
-"""Approximate nearest neighbours of all products at once, with an inverted file of k-means cells.
+"""Approximate nearest neighbours of all products at once, through an inverted file.
 
-Every point lives in its nearest cell and looks for neighbours in its few nearest cells. How many
-is not fixed in advance: a sample of points is compared with all points, and the number is set to
-what that sample needs for the wanted recall. Copies of a vector are one point, and crowded cells
-are searched in tiles, so no task grows with the popularity of a vector or a region.
+Every vector lives in one of the cells of :mod:`cardmill.models.cells` and looks for neighbours in a
+few. Copies of a vector are searched for once, and a crowded cell is searched in tiles of bounded
+size, so no task grows with the popularity of a vector or a region. A tile emits only each seeker's
+best few, never all pairs.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.functions.vectors import DIMENSIONS, as_lists, as_matrix, row_chunks, unit_vectors
+from cardmill.functions.vectors import DIMENSIONS, as_lists, as_matrix, most_similar, unit_vectors
+from cardmill.models.cells import with_cells
 from cardmill.plans.evaluation import checkpoint, checkpoint_counting
 from cardmill.plans.grouping import top_per_group
 from cardmill.plans.joins import salted_join
 from cardmill.plans.partitioning import spread
 
-MAX_CELLS = 2**16
-TILE_SIDE = 8_192
+TILE_SIDE = 65_536
 
-_POINTS_TO_FIT_A_CELL = 32
-_TRIAL_POINTS = 400
-# A neighbour this close to the true one in similarity is as good as it.
-_TOLERANCE = 5e-5
-# Unit vectors that agree on a grid this fine count as copies, which moves a cosine by under 3e-5.
+# Unit vectors that agree on a grid this fine count as copies, which moves a cosine by under 5e-5.
 _GRID_STEPS = 2**18
+_TILE = ("cell", "row", "column")
 
 
 def similar_products(
@@ -42,13 +33,15 @@ def similar_products(
     dimensions: int = DIMENSIONS,
 ) -> DataFrame:
     """``count`` neighbours of each embedded product: ``place``, ``neighbor_id``, ``similarity``."""
-    embedded = unit_vectors(vectors.select("id", "embedding"), dimensions)
-    on_grid = F.transform("unit", lambda x: F.rint(x * _GRID_STEPS).cast("int"))
     members = checkpoint(
-        embedded.join(products.select("id"), "id", "left_semi").select(
+        vectors.select("id", "embedding")
+        .join(products.select("id"), "id", "left_semi")
+        .transform(unit_vectors, dimensions)
+        .withColumn("grid", F.transform("unit", lambda x: F.rint(x * _GRID_STEPS).cast("int")))
+        .selectExpr(
             "id",
-            F.unhex(F.md5(on_grid.cast("string"))).alias("point"),
-            F.col("unit").cast("array<float>"),
+            "concat(hex(xxhash64(grid)), ' ', hex(xxhash64('second half', grid))) AS point",
+            "CAST(unit AS ARRAY<FLOAT>) AS unit",
         )
     )
     # A product may meet itself among the candidates, so one more than `count` is carried along.
@@ -60,8 +53,7 @@ def similar_products(
         .agg(F.collect_list("id").alias("ids"), F.min_by("unit", "id").alias("unit"))
     )
 
-    search = _Search(dimensions, keep)
-    nearest = search.run(search.with_cells(points, size, recall))
+    nearest = _search_cells(with_cells(points, size, keep, recall), keep)
     others = F.slice(F.filter("nearest", lambda found: found["id"] != F.col("id")), 1, count)
     return (
         salted_join(members.drop("unit"), nearest, "point", spread_by="id")
@@ -70,165 +62,49 @@ def similar_products(
     )
 
 
-@dataclass(frozen=True)
-class _Search:
-    """The steps that find the ``keep`` most similar ids for every ``(point, ids, unit)`` row."""
-
-    dimensions: int
-    keep: int
-
-    def with_cells(self, points: DataFrame, size: int, recall: float) -> DataFrame:
-        """Add the ``cells`` that each point searches, its own first."""
-        cell_count = min(math.isqrt(size), MAX_CELLS)
-        if cell_count <= self.keep:
-            return points.withColumn("cells", F.array(F.lit(0)))
-        centres, probes = self._calibrate(
-            points, size, _fit_centres(points, size, cell_count), recall
-        )
-        shared = points.sparkSession.sparkContext.broadcast(centres)
-
-        @F.arrow_udf("array<int>")
-        def cells(units: pa.Array) -> pa.Array:
-            return as_lists(_nearest_cells(self._matrix(units), shared.value, probes), probes)
-
-        return checkpoint(points.withColumn("cells", cells("unit")))
-
-    def run(self, points: DataFrame) -> DataFrame:
-        """Each ``point`` with its ``nearest`` ids and their negated similarities, best first."""
-        visits = points.select("point", "ids", "unit", F.posexplode("cells").alias("probe", "cell"))
-        # One row per cell, so MAX_CELLS at most.
-        tilings = visits.groupBy("cell").agg(
-            F.ceil(F.count("*") / TILE_SIDE).alias("rows"),
-            F.greatest(
-                F.ceil(F.count_if(F.expr("probe = 0")) / TILE_SIDE), F.lit(1)
-            ).alias("columns"),
-        )
-        visits = visits.join(F.broadcast(tilings), "cell")
-        seekers = visits.selectExpr(
-            "cell",
-            "pmod(xxhash64(point), rows) AS row",
-            "explode(sequence(0, columns - 1)) AS column",
-            "point",
-            "unit",
-        )
-        # The aliases give this side columns of its own, as a cogroup with itself requires.
-        residents = visits.where("probe = 0").selectExpr(
-            "cell AS cell",
-            "explode(sequence(0, rows - 1)) AS row",
-            "pmod(xxhash64(point), columns) AS column",
-            "ids",
-            "unit AS unit",
-        )
-
-        tile = ("cell", "row", "column")
-        left, right = (spread(side, *tile).groupBy(*tile) for side in (seekers, residents))
-        found = left.cogroup(right).applyInArrow(
-            lambda seekers, residents: self._search_tile(seekers, residents),
-            "point binary, nearest array<struct<negated:double,id:long>>",
-        )
-        merged = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, self.keep)
-        return found.groupBy("point").agg(merged.alias("nearest"))
-
-    def _matrix(self, units: pa.Array) -> np.ndarray:
-        return as_matrix(units, self.dimensions)
-
-    def _search_tile(self, seekers: pa.Table, residents: pa.Table) -> pa.Table:
-        if not len(seekers) or not len(residents):
-            return pa.table({})
-        copies = residents["ids"].combine_chunks()
-        by_id = np.argsort(copies.flatten().to_numpy())
-        ids = copies.flatten().to_numpy()[by_id]
-        corpus = self._matrix(residents["unit"])[copies.value_parent_indices().to_numpy()[by_id]]
-        queries = self._matrix(seekers["unit"])
-
-        best = _most_similar(queries, corpus, self.keep)
-        similarities = np.einsum("qd,qkd->qk", queries, corpus[best], dtype=float).clip(-1, 1)
-        found = pa.StructArray.from_arrays(
-            [-similarities.ravel(), ids[best].ravel()], ["negated", "id"]
-        )
-        return pa.table({"point": seekers["point"], "nearest": as_lists(found, best.shape[1])})
-
-    def _calibrate(
-        self, points: DataFrame, size: int, centres: np.ndarray, recall: float
-    ) -> tuple[np.ndarray, int]:
-        """The centres of the inhabited cells, and how many of them a point has to search."""
-        trials = self._matrix(_sample(points, size, _TRIAL_POINTS).toArrow()["unit"])
-        bars = self._worst_true_similarity(points, trials) - _TOLERANCE
-        shared = points.sparkSession.sparkContext.broadcast(centres)
-
-        def count_good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                units = self._matrix(batch["unit"])
-                home = _nearest_cells(units, shared.value, 1)[:, 0].astype(np.int64)
-                trial, point = np.nonzero(trials @ units.T >= bars[:, None])
-                # Every inhabited cell is reported, under a trial number past the last.
-                pairs = np.r_[trial * MAX_CELLS + home[point], len(trials) * MAX_CELLS + home]
-                yield pa.record_batch(list(np.unique(pairs, return_counts=True)), ["pair", "good"])
-
-        tally = points.select("unit").mapInArrow(count_good, "pair long, good long")
-        tally = tally.groupBy("pair").agg(F.sum("good").alias("good")).toArrow()
-        good = np.zeros((len(trials) + 1, len(centres)), np.int32)
-        good[np.divmod(tally["pair"].to_numpy(), MAX_CELLS)] = np.minimum(tally["good"], self.keep)
-        centres, good = centres[good[-1] > 0], good[:-1, good[-1] > 0]
-
-        in_probe_order = np.take_along_axis(good, _nearest_cells(trials, centres, len(centres)), 1)
-        besides_itself = np.minimum(in_probe_order.cumsum(axis=1), self.keep) - 1
-        needed = np.searchsorted(besides_itself.mean(axis=0) / (self.keep - 1), recall) + 1
-        # Searching `keep` inhabited cells is sure to turn up `keep` ids.
-        return centres, int(min(max(needed, self.keep), len(centres)))
-
-    def _worst_true_similarity(self, points: DataFrame, trials: np.ndarray) -> np.ndarray:
-        """For each trial point, its similarity with the last of its true ``keep`` nearest."""
-
-        def local_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            best = np.full((len(trials), self.keep), -1.0)
-            for batch in batches:
-                units = self._matrix(batch["unit"])
-                found = np.einsum(
-                    "qd,qkd->qk", trials, units[_most_similar(trials, units, self.keep)]
-                )
-                best = np.sort(np.hstack([best, found]))[:, -self.keep :]
-            trial = np.repeat(np.arange(len(trials)), self.keep)
-            yield pa.record_batch({"trial": trial, "similarity": best.ravel()})
-
-        found = points.select("unit").mapInArrow(local_best, "trial long, similarity double")
-        worst = top_per_group(found, ["trial"], [F.desc("similarity")], self.keep)
-        return worst.where(
-            F.col("place") == self.keep
-        ).toArrow().sort_by("trial")["similarity"].to_numpy()
-
-
-def _sample(points: DataFrame, size: int, wanted: int) -> DataFrame:
-    """The ``unit`` of about ``wanted`` points, the same ones however the rows are partitioned."""
-    return points.where(
-        F.pmod(F.xxhash64("point", F.lit(wanted)), F.lit(size)) < wanted
-    ).select("unit")
-
-
-def _fit_centres(points: DataFrame, size: int, cell_count: int) -> np.ndarray:
-    sample = _sample(points, size, cell_count * _POINTS_TO_FIT_A_CELL)
-    k_means = KMeans(k=cell_count, initMode="random", maxIter=3, solver="row", seed=0)
-    model = k_means.fit(sample.select(array_to_vector("unit").alias("features")))
-    return np.array(model.clusterCenters(), np.float32)
-
-
-def _nearest_cells(units: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    """For each vector, the ``count`` centres at the least Euclidean distance, nearest first."""
-    nearest = np.empty((len(units), count), np.int32)
-    for chunk in row_chunks(len(units), len(centres)):
-        remoteness = (centres**2).sum(axis=1) / 2 - units[chunk] @ centres.T
-        unordered = np.argpartition(remoteness, count - 1)[:, :count]
-        order = np.take_along_axis(remoteness, unordered, 1).argsort()
-        nearest[chunk] = np.take_along_axis(unordered, order, 1)
-    return nearest
-
+def _search_cells(points: DataFrame, keep: int) -> DataFrame:
+    """Each ``point`` with its ``keep`` ``nearest`` ids and their negated cosines, best first."""
+    visits = points.select("point", "ids", "unit", F.posexplode("cells").alias("probe", "cell"))
+    # One row per cell, of which there is a fixed maximum.
+    tilings = visits.groupBy("cell").agg(
+        F.expr(f"1 + count(*) DIV {TILE_SIDE} AS rows"),
+        F.expr(f"1 + count_if(probe = 0) DIV {TILE_SIDE} AS columns"),
+    )
+    visits = visits.join(F.broadcast(tilings), "cell")
+    seekers = visits.selectExpr(
+        "cell",
+        "pmod(xxhash64(point), rows) AS row",
+        "explode(sequence(0, columns - 1)) AS column",
+        "point",
+        "unit",
+    )
+    # The aliases give this side columns of its own, as a cogroup with itself requires.
+    residents = visits.where("probe = 0").selectExpr(
+        "cell AS cell",
+        "explode(sequence(0, rows - 1)) AS row",
+        "pmod(xxhash64(point), columns) AS column",
+        "ids",
+        "unit AS unit",
+    )
 
-def _most_similar(queries: np.ndarray, corpus: np.ndarray, count: int) -> np.ndarray:
-    """For each query, up to ``count`` corpus rows by falling dot product; ties go to the first."""
-    best = np.empty((len(queries), min(count, len(corpus))), np.intp)
-    for chunk in row_chunks(len(queries), len(corpus), cells=2**18):
-        products = queries[chunk] @ corpus.T
-        for place in range(best.shape[1]):
-            best[chunk, place] = products.argmax(axis=1)
-            products[np.arange(len(products)), best[chunk, place]] = -np.inf
-    return best
+    left, right = (spread(side, *_TILE).groupBy(*_TILE) for side in (seekers, residents))
+    found = left.cogroup(right).applyInArrow(
+        lambda seekers, residents: _search_tile(seekers, residents, keep),
+        "point string, nearest array<struct<negated:double,id:long>>",
+    )
+    merged = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, keep)
+    return found.groupBy("point").agg(merged.alias("nearest"))
+
+
+def _search_tile(seekers: pa.Table, residents: pa.Table, keep: int) -> pa.Table:
+    if not len(seekers) or not len(residents):
+        return pa.table({})
+    copies = residents["ids"].combine_chunks()
+    ids, owners = copies.flatten().to_numpy(), copies.value_parent_indices().to_numpy()
+    by_id = np.argsort(ids)
+    corpus = as_matrix(residents["unit"])[owners[by_id]]
+
+    best, cosines = most_similar(as_matrix(seekers["unit"]), corpus, keep)
+    columns = [-cosines.clip(-1, 1).ravel(), ids[by_id][best].ravel()]
+    found = pa.StructArray.from_arrays(columns, ["negated", "id"])
+    return pa.table({"point": seekers["point"], "nearest": as_lists(found, best.shape[1])})

@@ -40,9 +40,8 @@ def with_card(payloads: DataFrame) -> DataFrame:
     parsed = J.with_json(payloads, "_answer", CARD)
     has_members = F.coalesce(F.size(J.members("_answer")), F.lit(0)) > 0
     flags = {"has_card": F.isnotnull("card"), "lacks_product": F.isnull("card") & has_members}
-    return evaluate_once(
-        parsed, "card", primary_product("_answer")
-    ).withColumns(flags).drop("_answer")
+    found = evaluate_once(parsed, "card", primary_product("_answer"))
+    return found.withColumns(flags).drop("_answer")
 
 
 def card_id() -> Column:
@@ -90,12 +89,10 @@ def backfill_prices(flattened: DataFrame) -> DataFrame:
         lambda found, size: F.when(is_priced(found), found).otherwise(_size_prices(size)),
     )
     incomplete = F.isnull("price") | F.isnull("sale_price")
-    completed = {
-        name: F.when(
-            incomplete, F.coalesce(F.nullifzero(name), f"_size.{name}")
-        ).otherwise(F.col(name))
-        for name in ("price", "sale_price")
-    }
+    completed = {}
+    for name in ("price", "sale_price"):
+        filled = F.coalesce(F.nullifzero(name), f"_size.{name}")
+        completed[name] = F.when(incomplete, filled).otherwise(F.col(name))
     return (
         flattened.withColumn("_size", F.when(incomplete, first_priced))
         .withColumns(completed)

@@ -38,17 +38,16 @@ def assign_shards(
     shard_count: int = SHARD_COUNT,
     restart_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Deal the rows out in order: ``shard`` is the zero-based position modulo ``shard_count``.
+    """Deal the rows out: add the zero-based ``position``, and that modulo the count as ``shard``.
 
     With ``restart_by``, each group of those columns is dealt out on its own.
     """
-    records = records.drop("shard")
     if restart_by:
         counted = with_running_total(records, restart_by, order_by, F.lit(1))
-        placed = counted.select(*records.columns, (F.col("running") - 1).alias("shard"))
+        placed = counted.select(*records.columns, (F.col("running") - 1).alias("position"))
     else:
-        placed = with_position(records, order_by, "shard")
-    return placed.withColumn("shard", F.col("shard") % shard_count)
+        placed = with_position(records, order_by)
+    return placed.withColumn("shard", F.col("position") % shard_count)
 
 
 def with_dedup_key(records: DataFrame) -> DataFrame:

@@ -66,9 +66,9 @@ def plan_owed_requests(owed: DataFrame, endpoints: Endpoints = DEFAULT_ENDPOINTS
 
 def _expand(routed: DataFrame, endpoints: Endpoints) -> DataFrame:
     source, attempt = F.col("source"), F.col("attempt")
-    attempts = routed.withColumn(
-        "attempt", F.explode(F.expr("sequence(next_attempt, next_attempt + attempts_left - 1)"))
-    ).withColumn("host", F.when(source == INFO, F.get("hosts", attempt - 1)))
+    left = F.expr("sequence(next_attempt, next_attempt + attempts_left - 1)")
+    host = F.when(source == INFO, F.get("hosts", attempt - 1))
+    attempts = routed.withColumn("attempt", F.explode(left)).withColumn("host", host)
 
     fields = {name: F.col(name) for name in ("nm_id", "vol", "part")}
     fields["host"] = F.expr("concat(IF(host < 10, '0', ''), host)")

@@ -95,13 +95,12 @@ def _entry_bars(known: DataFrame) -> DataFrame:
     most = F.col("rarity") * F.col("best")
     weaker = search.orderBy(most, "term").rowsBetween(Window.unboundedPreceding, -1)
     to_reach = F.max(F.col("rarity") * F.col("last_listed")).over(search) - 2 * 10**-_DECIMALS
+    lacking = to_reach - F.zeroifnull(F.sum(most).over(weaker))
     return known.select(
         "search",
         "term",
         "best",
-        (
-            (to_reach - F.zeroifnull(F.sum(most).over(weaker))) / F.col("rarity")
-        ).alias("least_weight"),
+        (lacking / F.col("rarity")).alias("least_weight"),
         F.collect_list(F.struct("term", "rarity")).over(search).alias("rarities"),
     ).where("least_weight <= best")
 

@@ -21,7 +21,6 @@ from dataclasses import dataclass
 from itertools import takewhile
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,7 +29,7 @@ from cardmill.errors import ConfigurationError, DatasetError, InputError
 from cardmill.schemas import RAW_DATASET
 from cardmill.sources.state import extend_state, read_state, write_state
 from cardmill.sources.storage import Location, PathLike, finish_swap, replacing, unique_name
-from cardmill.sources.tables import conform, quoted
+from cardmill.sources.tables import conform, quoted, read_if_written
 
 log = logging.getLogger(__name__)
 
@@ -93,14 +92,11 @@ class ProductDataset:
         if self._layout_file.exists() and (content := self._layout_file.read_bytes()):
             recorded = json.loads(content)
             return Layout(StructType.fromJson(recorded["schema"]), tuple(recorded["partition_by"]))
-        return self._layout_of_files() if self.folder.exists() else None
+        return self._layout_of_files()
 
     def _layout_of_files(self) -> Layout | None:
-        try:
-            rows = self._reader().parquet(str(self.folder))
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
+        rows = read_if_written(self._reader(), self.folder)
+        if rows is None:
             return None
         folders = reversed(unquote(rows.inputFiles()[0]).split("/")[:-1])
         below = takewhile(lambda name: "=" in name and name != self.folder.name, folders)

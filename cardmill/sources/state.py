@@ -1,12 +1,11 @@
 """The id state: a table of the ids that count as loaded, as text."""
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill.schemas import STATE
 from cardmill.sources.storage import Location, PathLike
-from cardmill.sources.tables import conform, empty_table, write_table
+from cardmill.sources.tables import conform, empty_table, read_if_written, write_table
 
 
 def state_keys(rows: DataFrame) -> DataFrame:
@@ -16,14 +15,8 @@ def state_keys(rows: DataFrame) -> DataFrame:
 
 def read_state(spark: SparkSession, path: PathLike) -> DataFrame:
     """The distinct non-null ids of a state; none if it is missing or has no ``id`` column."""
-    if not Location(spark, path).exists():
-        return empty_table(spark, STATE)
-    try:
-        return state_keys(spark.read.parquet(str(path))).distinct()
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return empty_table(spark, STATE)
+    stored = read_if_written(spark.read, Location(spark, path))
+    return empty_table(spark, STATE) if stored is None else state_keys(stored).distinct()
 
 
 def write_state(ids: DataFrame, path: PathLike) -> DataFrame:

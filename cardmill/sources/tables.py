@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardmill.plans.evaluation import observed
-from cardmill.schemas import TABLES
+from cardmill.schemas import STATE, TABLES
 from cardmill.sources.storage import Location, PathLike, replacing, scratch_folder
 
 _ONE_BUSY_TASK_BYTES = range(8 * 2**20, 256 * 2**20)
@@ -55,6 +55,13 @@ def read_or_empty(spark: SparkSession, path: PathLike, schema: StructType) -> Da
     return read_parquet(spark, path, schema)
 
 
+def read_if_written(reader: DataFrameReader, table: Location) -> DataFrame | None:
+    """A table with the schema of its files; None if it has no files to take one from."""
+    if not table.exists() or not read_parquet(table.spark, table, STATE).inputFiles():
+        return None
+    return reader.parquet(str(table))
+
+
 def quoted(name: str) -> str:
     """A column name from the data in a form that Spark takes literally, dots and all."""
     return "`" + name.replace("`", "``") + "`"

@@ -29,9 +29,8 @@ def stream_discovered_ids(
     The loader's state is read as it is when the query starts.
     """
     responses = pace.reader(spark).schema(CATALOG_RESPONSES).parquet(str(response_log))
-    first_seen = listed_ids(responses).where("id > 0").select(
-        *DISCOVERED_ID.names
-    ).dropDuplicates(["id"])
+    sightings = listed_ids(responses).where("id > 0").select(*DISCOVERED_ID.names)
+    first_seen = sightings.dropDuplicates(["id"])
     unloaded = new_rows(first_seen, read_state(spark, state_path))
     writer = unloaded.writeStream.format("parquet").option("path", str(output))
     return pace.start(writer, Location(spark, output) / "_progress")

@@ -105,11 +105,8 @@ class Drawer:
 
     def id_lines(self, key: int) -> dict:
         forms = ["{}"] * 5 + [" 0{}\t", "+{}", "-{}", "item/{}?size=3", "{}.5", "{}" + "0" * 19]
-        return {
-            "line": self.pick(
-                [*forms, "00", "item/0", "word", *BLANKS]
-            ).format(self.pick([*IDS, 3])),
-        }
+        form = self.pick([*forms, "00", "item/0", "word", *BLANKS])
+        return {"line": form.format(self.pick([*IDS, 3]))}
 
     def responses(self, key: int) -> dict:
         source = self.pick(SOURCES)

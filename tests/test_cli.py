@@ -53,9 +53,8 @@ def test_from_discovery_to_a_maintained_dataset(spark, tmp_path, run):
 
 
 def test_generate_ids(tmp_path, run):
-    assert run("generate-ids --count 5 --output @ids") == run(
-        "generate-ids --count 3 --output @ids"
-    ) == 0
+    for count in (5, 3):
+        assert run(f"generate-ids --count {count} --output @ids") == 0
     assert len(lines_in(tmp_path / "ids")) == 3
 
 

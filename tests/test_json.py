@@ -127,11 +127,9 @@ DOCUMENTS = st.recursive(
 def places(value, place=()):
     """Every value with its place, which is the position of each step on the way to it."""
     yield place, value
-    children = value.values() if isinstance(value, dict) else value if isinstance(
-        value, list
-    ) else ()
-    for step, child in enumerate(children):
-        yield from places(child, (*place, step))
+    if isinstance(value, dict | list):
+        for step, child in enumerate(value.values() if isinstance(value, dict) else value):
+            yield from places(child, (*place, step))
 
 
 @given(DOCUMENTS)

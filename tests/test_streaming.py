@@ -138,9 +138,8 @@ def test_price_watch_does_not_depend_on_arrival_order(spark, tmp_path):
     arrivals = chance.sample(records * 2, 2 * len(records))
     for part in range(3):
         land(tmp_path / "records", "product_records", arrivals[part::3])
-        prices.stream_price_watch(
-            spark, tmp_path / "records", tmp_path / "watch"
-        ).awaitTermination()
+        query = prices.stream_price_watch(spark, tmp_path / "records", tmp_path / "watch")
+        query.awaitTermination()
 
     histories = {}
     for row in sorted(records, key=lambda row: (row["fetched_at"], row["record_id"])):
