@@ -56,6 +56,11 @@ def spelling_key(text: Column | str) -> Column:
     return F.regexp_replace(F.lower(text), f"[^{_TERM_CHARACTERS}]+", "")
 
 
+def digest(text: Column | str) -> Column:
+    """The SHA-256 of a text, to shuffle in its place where it is only compared."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def text_index() -> Column:
     """A product's searchable text: its non-null text fields, one per line."""
     return F.concat_ws("\n", "name", "brand", "supplier", "description")

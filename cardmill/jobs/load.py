@@ -10,8 +10,10 @@ of an id wins; across runs the first run does, because an append never updates.
 """
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,7 @@ from cardmill.sources.tables import small_table, snapshot, write_counting, write
 log = logging.getLogger(__name__)
 
 MODES = {"raw": RAW_DATASET, "lite": LITE_DATASET}
+MAX_COMMITS = 16
 
 
 @dataclass(frozen=True)
@@ -171,14 +174,15 @@ class Loader:
             unknown = curate.new_rows(self._pick(parsed), self.dataset.loaded_ids())
             picks, appended = write_counting(unknown, work / "picks")
             _quarantine(parsed, counts, self.dataset, unique_name())
-            return self._commit(parsed, picks, layout, LoadSummary(**counts, appended=appended))
+            self._commit(parsed, picks, layout, appended)
+        return self._report(LoadSummary(**counts, appended=appended))
 
     def append_runs(self, lines: DataFrame, label: str | None = None) -> dict[int, LoadSummary]:
         """Append each ``run_id`` of ``lines`` as a load of its own, in rising order.
 
-        All runs are parsed and checked against the state together, and then committed one by one.
-        The rows keep their ``run_id``. A repeated call with the same ``label`` replaces the lines
-        that the earlier one quarantined.
+        All runs are parsed and checked against the state together, and then committed one by one;
+        a backlog of more than ``MAX_COMMITS`` runs, several at a time. The rows keep their
+        ``run_id``. A repeated call with the same ``label`` quarantines no line twice.
         """
         layout = self._prepare_append(self._layout_for(lines, StructField(RUN, LongType())))
         with working_folder(self.dataset.spark) as work:
@@ -187,16 +191,12 @@ class Loader:
             picks = write_table(unknown, work / "picks")
             _quarantine(parsed, counts, self.dataset, label or unique_name())
 
-            tallies = [count.alias(name) for name, count in _line_counts().items()]
-            appended = picks.groupBy(RUN).agg(F.count("*").alias("appended"))
-            runs = parsed.groupBy(RUN).agg(*tallies).join(appended, RUN, "left").fillna(0)
-            summaries = {}
-            for run_id, *numbers in sorted(runs.collect()):
-                in_run = F.col(RUN) == run_id
-                summaries[run_id] = self._commit(
-                    parsed.where(in_run), picks.where(in_run), layout, LoadSummary(*numbers)
-                )
-            return summaries
+            summaries = _summaries_by_run(parsed, picks)
+            for runs in batched(summaries, math.ceil(len(summaries) / MAX_COMMITS) or 1):
+                due = F.col(RUN).between(runs[0], runs[-1])
+                appended = sum(summaries[run_id].appended for run_id in runs)
+                self._commit(parsed.where(due), picks.where(due), layout, appended)
+        return {run_id: self._report(summary) for run_id, summary in summaries.items()}
 
     def _layout_for(self, lines: DataFrame, *further: StructField) -> Layout:
         extras = feed.infer_extras(lines, self.options.gate) if self.options.keep_extras else ()
@@ -231,16 +231,14 @@ class Loader:
         earlier_run = [F.bitwise_not(name) for name in by_run]
         return curate.dedup_keep_last(curate.with_dedup_key(sharded), [*earlier_run, "position"])
 
-    def _commit(
-        self, parsed: DataFrame, picks: DataFrame, layout: Layout, summary: LoadSummary
-    ) -> LoadSummary:
-        if summary.appended:
+    def _commit(self, parsed: DataFrame, picks: DataFrame, layout: Layout, appended: int) -> None:
+        """Append the picked lines. Without any, write only what a new dataset lacks."""
+        if appended:
             self.dataset.append(_rows(parsed, picks), picks, layout, self.options.compression)
         elif not self.dataset.is_settled():
             with self.dataset.loading():
                 self.dataset.record_layout(layout)
                 write_state(picks, self.dataset.state_folder)
-        return self._report(summary)
 
     def _report(self, summary: LoadSummary) -> LoadSummary:
         log.info("%s: %s", self.dataset.folder, summary)
@@ -258,6 +256,12 @@ def _line_counts() -> dict[str, Column]:
     }
 
 
+def _summaries_by_run(parsed: DataFrame, picks: DataFrame) -> dict[int, LoadSummary]:
+    counts = parsed.groupBy(RUN).agg(*[count.alias(n) for n, count in _line_counts().items()])
+    runs = counts.join(picks.groupBy(RUN).count(), RUN, "left").fillna(0)
+    return {run_id: LoadSummary(*numbers) for run_id, *numbers in sorted(runs.collect())}
+
+
 def _rows(parsed: DataFrame, picks: DataFrame) -> DataFrame:
     """The picked lines with all their fields. ``row`` is unique, so this join has no hot key."""
     valid = parsed.where(F.isnull("fault")).drop("seq", "fault", "line")

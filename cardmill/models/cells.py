@@ -9,18 +9,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.functions.vectors import as_lists, as_matrix, most_similar, row_chunks
+from cardmill.functions.vectors import as_lists, as_matrix, elementwise, most_similar, row_chunks
 from cardmill.plans.evaluation import checkpoint
 from cardmill.plans.grouping import top_per_group
+from cardmill.plans.partitioning import in_few_tasks
 
 MAX_CELLS = 2**18
 
 _POINTS_TO_FIT_A_CELL = 32
+_LLOYD_STEPS = 2
 _TRIAL_POINTS = 400
 # A neighbour this close to the true one in similarity is as good as it.
 _TOLERANCE = 5e-5
@@ -35,7 +35,7 @@ def with_cells(points: DataFrame, size: int, keep: int, recall: float) -> DataFr
     if cell_count <= keep:
         return points.withColumn("cells", F.array(F.lit(0)))
 
-    centres = _fit_centres(_sample(points, size, cell_count * _POINTS_TO_FIT_A_CELL), cell_count)
+    centres = _fit_centres(points, size, cell_count)
     trials = as_matrix(_sample(points, size, _TRIAL_POINTS).toArrow()["unit"])
     bars = _last_true_similarity(points, trials, keep) - _TOLERANCE
     inhabited, good = _count_by_cell(points, centres, trials, bars)
@@ -46,13 +46,17 @@ def with_cells(points: DataFrame, size: int, keep: int, recall: float) -> DataFr
     needed = np.searchsorted(found_besides_itself.mean(axis=0) / (keep - 1), recall) + 1
     # Looking in `keep` inhabited cells is sure to turn up `keep` points.
     probes = int(min(max(needed, keep), len(centres)))
+    return checkpoint(_with_nearest_cells(points, centres, probes))
+
+
+def _with_nearest_cells(points: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
     shared = points.sparkSession.sparkContext.broadcast(centres)
 
     @F.arrow_udf("array<int>")
-    def cells(units: pa.Array) -> pa.Array:
-        return as_lists(_nearest_cells(as_matrix(units), shared.value, probes), probes)
+    def nearest(units: pa.Array) -> pa.Array:
+        return as_lists(_nearest_cells(as_matrix(units), shared.value, count), count)
 
-    return checkpoint(points.withColumn("cells", cells("unit")))
+    return points.withColumn("cells", nearest("unit"))
 
 
 def _sample(points: DataFrame, size: int, wanted: int) -> DataFrame:
@@ -61,10 +65,15 @@ def _sample(points: DataFrame, size: int, wanted: int) -> DataFrame:
     return points.where(lot < wanted).select("unit")
 
 
-def _fit_centres(sample: DataFrame, cell_count: int) -> np.ndarray:
-    k_means = KMeans(k=cell_count, initMode="random", maxIter=3, solver="row", seed=0)
-    model = k_means.fit(sample.select(array_to_vector("unit").alias("features")))
-    return np.array(model.clusterCenters(), np.float32)
+def _fit_centres(points: DataFrame, size: int, cell_count: int) -> np.ndarray:
+    """Random points, moved by a few Lloyd steps. Cells need even sizes rather than an optimum."""
+    sample = _sample(points, size, cell_count * _POINTS_TO_FIT_A_CELL)
+    centres = as_matrix(sample.orderBy(F.xxhash64("unit")).limit(cell_count).toArrow()["unit"])
+    mean = elementwise("avg", "unit", centres.shape[1]).cast("array<float>").alias("unit")
+    for _ in range(_LLOYD_STEPS):
+        moved = _with_nearest_cells(sample, centres, 1).groupBy("cells").agg(mean)
+        centres = as_matrix(moved.toArrow()["unit"])
+    return centres
 
 
 def _last_true_similarity(points: DataFrame, trials: np.ndarray, keep: int) -> np.ndarray:
@@ -78,7 +87,8 @@ def _last_true_similarity(points: DataFrame, trials: np.ndarray, keep: int) -> n
         trial = np.repeat(np.arange(len(trials)), keep)
         yield pa.record_batch({"trial": trial, "similarity": best.ravel()})
 
-    found = points.select("unit").mapInArrow(best_of_task, "trial long, similarity double")
+    units = in_few_tasks(points.select("unit"))
+    found = units.mapInArrow(best_of_task, "trial long, similarity double")
     nearest = top_per_group(found, ["trial"], [F.desc("similarity")], keep)
     last = nearest.where(F.col("place") == keep).toArrow()
     return last.sort_by("trial")["similarity"].to_numpy()

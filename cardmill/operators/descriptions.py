@@ -41,10 +41,10 @@ def with_nested_text(rows: DataFrame, column: str, names: Sequence[str]) -> Data
     return found.withColumns(columns).drop("_find")
 
 
-def with_info_description(rows: DataFrame, name: str = _DESCRIPTION) -> DataFrame:
+def with_info_description(rows: DataFrame) -> DataFrame:
     """Add the ``description`` member of the info card, at the top level or nested."""
     found = _with_find(rows, INFO, [_DESCRIPTION], _DESCRIPTION, _search_info)
-    return found.withColumn(name, F.col("_find.text")).drop("_find")
+    return found.withColumn(_DESCRIPTION, F.col("_find.text")).drop("_find")
 
 
 def with_content_description(rows: DataFrame, name: str = _DESCRIPTION) -> DataFrame:
@@ -89,9 +89,8 @@ def _content_tiers(document: Any) -> Iterator[tuple[str, Any]]:
     payload = only(dict, document)
     data = only(dict, payload.get("data"))
     yield "1", {_DESCRIPTION: only(str, payload.get(_DESCRIPTION))}
-    yield "2", [
-        only(dict, entry) for name in CONTENT_ARRAYS for entry in only(list, data.get(name))
-    ]
+    for name in CONTENT_ARRAYS:
+        yield "2", [only(dict, entry) for entry in only(list, data.get(name))]
     yield "3", data
     yield "4", payload
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.functions.text import clean_text, text_index
+from cardmill.functions.text import clean_text, digest, text_index
 from cardmill.operators.categories import with_category_name
 from cardmill.operators.recrawls import latest_valid_records
 from cardmill.plans.evaluation import evaluate_once
@@ -47,17 +47,19 @@ def index_changes(products: DataFrame, records: DataFrame) -> DataFrame:
     metadata did.
     """
     indexed = products.select(
-        "id", text_index().alias("indexed_text"), F.struct(*_METADATA).alias("indexed_metadata")
+        "id",
+        digest(text_index()).alias("indexed_text"),
+        F.struct(*_METADATA).alias("indexed_metadata"),
     )
     fresh = latest_valid_records(records).select("id", text_index().alias("text_index"), *_METADATA)
     action = (
         F.when(F.isnull("indexed_text"), "insert")
-        .when(F.col("text_index") != F.col("indexed_text"), "reembed")
+        .when(digest("text_index") != F.col("indexed_text"), "reembed")
         .when(F.struct(*_METADATA) != F.col("indexed_metadata"), "patch")
     )
     return (
-        fresh.join(indexed, "id", "left")
-        .select("id", action.alias("action"), "text_index", *_METADATA)
+        evaluate_once(fresh.join(indexed, "id", "left"), "action", action)
+        .select("id", "action", "text_index", *_METADATA)
         .dropna(subset="action")
         .withColumn("price", F.col("price").cast("double"))
     )

@@ -80,27 +80,11 @@ def repair_feed_records(lines: DataFrame, key: str) -> DataFrame:
     was filled. A value that is there, even 0 or empty, is never replaced.
     """
     fields = ("id", "price", "description")
-    gaps = (
+    recovered = (
         parse_feed(lines, fields)
         .where("fault IS NULL AND (price IS NULL OR description IS NULL)")
-        .select(key, "line", F.struct(*fields).alias("stated"))
-        .transform(J.with_json, "record", "line")
-    )
-
-    # A variant has lost the member order that the description search depends on, so these two
-    # payloads are cut from the text instead.
-    as_texts = f"sources struct<{INFO}:string,{CONTENT}:string>"
-    gaps = gaps.withColumn("texts", F.from_json(J.unpadded("line"), as_texts)["sources"])
-    payloads = [
-        F.when(
-            F.isnull("stated.description") & J.is_object("record", f"$.sources.{source}"),
-            F.col(f"texts.{source}"),
-        ).alias(source)
-        for source in (INFO, CONTENT)
-    ]
-    card = cards.primary_product(J.member("record", f"$.sources.{CARD}"))
-    recovered = (
-        gaps.select(key, "stated", F.col("stated.id").alias("nm_id"), card.alias("card"), *payloads)
+        .select(key, "line", F.col("id").alias("nm_id"), F.struct(*fields).alias("stated"))
+        .transform(_with_stored_payloads)
         .transform(cards.flatten_cards)
         .transform(cards.backfill_prices)
         .transform(with_description)
@@ -119,3 +103,21 @@ def repair_feed_records(lines: DataFrame, key: str) -> DataFrame:
         .select(key, "stated.id", "repair.*")
         .where("price_repaired OR description_repaired")
     )
+
+
+def _with_stored_payloads(lines: DataFrame) -> DataFrame:
+    """Replace ``line`` with the ``card`` and the info and content payloads in its ``sources``."""
+    # A variant has lost the member order that the description search depends on, so these two
+    # payloads are cut from the text instead.
+    texts = F.from_json(J.unpadded("line"), f"sources struct<{INFO}:string,{CONTENT}:string>")
+    payloads = {
+        source: F.when(J.is_object("_record", f"$.sources.{source}"), F.col(f"_texts.{source}"))
+        for source in (INFO, CONTENT)
+    }
+    card = cards.primary_product(J.member("_record", f"$.sources.{CARD}"))
+    return (
+        J.with_json(lines, "_record", "line")
+        .withColumn("_texts", texts["sources"])
+        .withColumns({"card": card, **payloads})
+        .drop("line", "_record", "_texts")
+    )

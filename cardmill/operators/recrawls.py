@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.functions.quality import DEFAULT_GATE, QualityGate, has_length, is_non_zero
+from cardmill.functions.text import digest
 from cardmill.operators.curate import SHARD_COUNT, new_rows, quality_gate
 from cardmill.plans.grouping import last_per_key
 from cardmill.plans.joins import lookup_join
@@ -34,9 +35,13 @@ def _packed(rows: DataFrame, name: str) -> DataFrame:
 def stale_fields(products: DataFrame, records: DataFrame) -> DataFrame:
     """The loaded products that differ from their latest valid record, and in which fields."""
     changed = F.array(*[F.when(_differs(name), name) for name in PRODUCT_ATTRIBUTES])
+    loaded, valid = (
+        rows.withColumn("description", digest("description"))
+        for rows in (products, quality_gate(records))
+    )
     return (
-        _packed(latest_valid_records(records), "latest")
-        .join(_packed(products, "loaded"), "id")
+        _packed(last_per_key(valid, ["id"], RECORD_ORDER), "latest")
+        .join(_packed(loaded, "loaded"), "id")
         .select(
             "id",
             "latest.record_id",

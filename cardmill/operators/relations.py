@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardmill.functions.text import digest
 from cardmill.operators.cards import card_id, with_card
 from cardmill.plans.evaluation import checkpoint
 from cardmill.plans.graphs import connected_components, follow_pointers, list_ancestors
@@ -36,14 +37,14 @@ def product_families(products: DataFrame) -> DataFrame:
     """Each product's family: all that it reaches by a shared root or a relisted description.
 
     Products that share a link are each tied to the lowest id among them, so a group of n gives
-    n - 1 edges. Descriptions travel as their SHA-256.
+    n - 1 edges.
     """
-    relisting = F.concat(F.sha2("supplier", 256), "description")
+    relisting = F.concat(F.octet_length("supplier"), F.lit(" "), "supplier", "description")
     members = checkpoint(
         products.select(
             "id",
             F.when(F.col("root") > 0, F.col("root")).alias("root"),
-            F.unhex(F.sha2(relisting, 256)).alias("relisting"),
+            digest(relisting).alias("relisting"),
         )
     )
     keys = F.array(F.col("root").cast("string").cast("binary"), "relisting")

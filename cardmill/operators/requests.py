@@ -9,7 +9,7 @@ from cardmill.functions.ids import HOST_BOUNDS
 from cardmill.functions.text import fill_template
 from cardmill.operators.descriptions import with_info_description
 from cardmill.operators.ids import route_ids
-from cardmill.operators.responses import earliest_ok, with_outcome
+from cardmill.operators.responses import ANSWER_ORDER, with_outcome
 from cardmill.plans.partitioning import spread
 from cardmill.schemas import CARD, CONTENT, INFO, SOURCES
 
@@ -95,18 +95,11 @@ def owed_requests(
     succeeded nor run out of attempts. Content is owed only once the info card has been settled
     without a description.
     """
-    progress = [earliest_ok(F.col("source") == INFO)["body"].alias(INFO)]
-    for source in SOURCES:
-        is_source = F.col("source") == source
-        progress.append(F.max(F.when(is_source, F.col("attempt"))).alias(f"{source}_tried"))
-        progress.append(F.bool_or(is_source & F.col("ok")).alias(f"{source}_ok"))
-    saved = with_info_description(with_outcome(responses).groupBy("nm_id").agg(*progress))
-
-    known = ids.select("nm_id").join(saved.drop(INFO), "nm_id", "left").fillna(0).fillna(False)
+    known = ids.select("nm_id").join(_progress(responses), "nm_id", "left").fillna(0).fillna(False)
     limits = endpoints.attempt_limits()
     left = {source: limits[source] - F.col(f"{source}_tried") for source in SOURCES}
     is_owed = {source: ~F.col(f"{source}_ok") & (left[source] > 0) for source in SOURCES}
-    is_owed[CONTENT] &= ~is_owed[INFO] & F.isnull("description")
+    is_owed[CONTENT] &= ~is_owed[INFO] & ~F.col("described")
     sources = [
         F.struct(
             F.lit(source).alias("source"),
@@ -118,3 +111,20 @@ def owed_requests(
     ]
     routed = route_ids(known, endpoints.host_bounds)
     return routed.select("nm_id", F.inline(F.array(*sources))).where("owed").drop("owed")
+
+
+def _progress(responses: DataFrame) -> DataFrame:
+    """Per id, how far each source was ``tried``, whether it was ``ok``, and if it is ``described``.
+
+    Bodies are reduced to flags before the shuffle.
+    """
+    answers_info = F.col("ok") & (F.col("source") == INFO)
+    judged = with_outcome(responses).withColumn(INFO, F.when(answers_info, F.col("body")))
+    described = F.min_by(F.isnotnull("description"), F.when(answers_info, F.struct(*ANSWER_ORDER)))
+
+    columns = [described.alias("described")]
+    for source in SOURCES:
+        is_source = F.col("source") == source
+        columns.append(F.max(F.when(is_source, F.col("attempt"))).alias(f"{source}_tried"))
+        columns.append(F.bool_or(is_source & F.col("ok")).alias(f"{source}_ok"))
+    return with_info_description(judged).groupBy("nm_id").agg(*columns)

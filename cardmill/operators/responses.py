@@ -9,6 +9,8 @@ from cardmill.operators.descriptions import with_info_description
 from cardmill.schemas import CONTENT, SOURCES
 
 EMPTY_PAYLOAD = "{}"
+# Of several ok responses to one id and source, the one lowest in these columns counts.
+ANSWER_ORDER = ("attempt", "response_id")
 
 
 def has_success_status() -> Column:
@@ -45,9 +47,8 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     return with_outcome(responses).select(*columns).distinct()
 
 
-def earliest_ok(among: Column | bool = True) -> Column:
-    """Aggregate: ``attempt``, ``response_id`` and ``body`` of the ok response lowest in those."""
-    return F.min(F.when(F.col("ok") & among, F.struct("attempt", "response_id", "body")))
+def _earliest_ok(among: Column | bool = True) -> Column:
+    return F.min(F.when(F.col("ok") & among, F.struct(*ANSWER_ORDER, "body")))
 
 
 def first_success(responses: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def first_success(responses: DataFrame) -> DataFrame:
     return (
         with_outcome(responses)
         .groupBy("nm_id", "source")
-        .agg(earliest_ok().alias("first"))
+        .agg(_earliest_ok().alias("first"))
         .select("nm_id", "source", "first.*")
         .fillna({"body": EMPTY_PAYLOAD})
     )
@@ -66,7 +67,7 @@ def first_bodies(judged: DataFrame) -> DataFrame:
 
     This is one aggregation with a map-side combine, so it suits a hot id and works on a stream.
     """
-    bodies = [earliest_ok(F.col("source") == source)["body"].alias(source) for source in SOURCES]
+    bodies = [_earliest_ok(F.col("source") == source)["body"].alias(source) for source in SOURCES]
     return judged.groupBy("nm_id").agg(*bodies)
 
 

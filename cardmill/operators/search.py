@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.functions.text import terms, text_index
-from cardmill.plans.evaluation import checkpoint
+from cardmill.plans.evaluation import checkpoint, evaluate_once
 from cardmill.plans.grouping import top_per_group
 from cardmill.plans.joins import lookup_join, salted_join
-from cardmill.plans.partitioning import spread
 from cardmill.sources.tables import snapshot
 
 # No text has the empty term. Given to every product, its postings describe the whole collection.
@@ -17,19 +16,30 @@ _DECIMALS = 6
 
 
 def _product_terms(products: DataFrame) -> DataFrame:
-    """Each ``id`` with its ``terms``, partitioned so that counting per product needs no shuffle."""
-    texts = products.select("id", text_index().alias("text"))
-    return spread(texts, "id").select("id", terms("text").alias("terms"))
+    return evaluate_once(products, "terms", terms(text_index())).select("id", "terms")
 
 
 def term_postings(products: DataFrame) -> DataFrame:
-    """A row per term and product that has it: ``term_count``, ``first_position``, ``doc_count``."""
+    """A row per term and product that has it: ``term_count``, ``first_position``, ``doc_count``.
+
+    A product's terms are sorted and counted within its row, so only the vocabulary is shuffled.
+    """
+    sorted_terms = F.expr("sort_array(arrays_zip(terms, positions))")
+    first_of_each = F.expr("filter(positions, i -> NOT terms[i] <=> get(terms, i - 1))")
     postings = snapshot(
         _product_terms(products)
-        .select("id", F.posexplode_outer("terms").alias("position", "term"))
-        .dropna()
-        .groupBy("term", "id")
-        .agg(F.count("*").alias("term_count"), F.min("position").alias("first_position"))
+        .where(F.size("terms") > 0)
+        .withColumn("positions", F.expr("sequence(0, size(terms) - 1)"))
+        .transform(evaluate_once, "sorted", sorted_terms)
+        .selectExpr("id", "positions", "sorted.terms", "sorted.positions AS origins")
+        .transform(evaluate_once, "starts", first_of_each)
+        .select("*", F.posexplode("starts").alias("number", "start"))
+        .selectExpr(
+            "terms[start] AS term",
+            "id",
+            "bigint(coalesce(get(starts, number + 1), size(terms)) - start) AS term_count",
+            "origins[start] AS first_position",
+        )
     )
     doc_counts = postings.groupBy("term").agg(F.count("*").alias("doc_count"))
     return lookup_join(postings, doc_counts, "term", spread_by="id")
@@ -60,10 +70,7 @@ def keyword_search(
     statistics = _term_statistics(hits, product_count, count)
     known = salted_join(wanted, statistics, "term", spread_by="search", how="inner")
     scores = (
-        lookup_join(hits, _entry_bars(known), "term", spread_by="id", how="inner")
-        .where("weight >= least_weight")
-        .select("search", "id", F.inline("rarities"))
-        .distinct()
+        _candidates(hits, checkpoint(_entry_bars(known)))
         .join(hits, ["term", "id"])
         .groupBy("search", "id")
         .agg(F.sum(F.col("rarity") * F.col("weight")).alias("score"))
@@ -105,12 +112,25 @@ def _entry_bars(known: DataFrame) -> DataFrame:
     ).where("least_weight <= best")
 
 
+def _candidates(hits: DataFrame, bars: DataFrame) -> DataFrame:
+    """A row per search, product worth scoring for it, and ``term`` and ``rarity`` of the search."""
+
+    def passing(rows: DataFrame, table: DataFrame) -> DataFrame:
+        joined = lookup_join(rows, table, "term", spread_by="id", how="inner")
+        return joined.where("weight >= least_weight").drop("least_weight")
+
+    # Postings that no search wants are dropped first, before they meet every search of their term.
+    lowest = bars.groupBy("term").agg(F.min("least_weight").alias("least_weight"))
+    pairs = passing(passing(hits, lowest), bars)
+    return pairs.select("search", "id", F.inline("rarities")).distinct()
+
+
 def _postings_of(products: DataFrame, wanted: DataFrame) -> DataFrame:
     """The ``count`` of each wanted term, and of the empty one, per product, with its ``length``."""
     marker = products.sparkSession.range(1).select(F.lit(_EVERY_PRODUCT))
     occurrences = (
         _product_terms(products)
-        .select("id", F.size("terms").alias("length"), "terms")
+        .withColumn("length", F.size("terms"))
         .select("id", "length", F.explode(F.array_append("terms", _EVERY_PRODUCT)).alias("term"))
     )
     vocabulary = wanted.union(marker).distinct()

@@ -18,7 +18,7 @@ from cardmill.plans.joins import salted_join
 from cardmill.sources.storage import Location, unique_name, working_folder
 from cardmill.sources.tables import write_table
 
-_BATCHES_PER_CONTRACTION = 200
+_BATCHES_IN_MEMORY = 200
 
 
 def _save(rows: DataFrame, work: Location, counting: str = "true") -> tuple[DataFrame, int]:
@@ -95,9 +95,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges = []
         edges, remaining = _save(edges.select("a", "b"), work)
         while remaining or not merges:
-            contract = partial(_local_components, seed=len(merges))
+            label_locally = partial(_local_components, seed=len(merges))
             merge, _ = _save(
-                edges.mapInArrow(contract, "node long, label long, rank long")
+                edges.mapInArrow(label_locally, "node long, label long, rank long")
                 .groupBy("node")
                 .agg(F.min_by("label", "rank").alias("label")),
                 work,
@@ -126,7 +126,7 @@ def _edges_between(edges: DataFrame, merge: DataFrame) -> DataFrame:
 
 def _local_components(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
     """Label the nodes of a bounded stretch of edges with the lowest-ranked node they reach."""
-    while stretch := list(islice(batches, _BATCHES_PER_CONTRACTION)):
+    while stretch := list(islice(batches, _BATCHES_IN_MEMORY)):
         edges = pa.Table.from_batches(stretch)
         ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
         ranks, first, index = np.unique(_rank(ends, seed), return_index=True, return_inverse=True)

@@ -14,6 +14,8 @@ MAX_HOT_KEYS = 1_000
 
 # A hot key is cut into slices of this share of an average partition, so that they hash evenly.
 _SLICE = 1 / 8
+# Hot keys stand out in a part of the key column too. A miss would cost time, never rows.
+_SKETCHED_SHARE = 0.1
 _SALT = "_salt"
 
 
@@ -40,8 +42,9 @@ def salted_join(
 
 def _slices_of_hot_keys(digests: DataFrame) -> dict[int, int]:
     """The keys that would fill half a partition or more, each with the slices to cut it into."""
+    sample = digests.sample(_SKETCHED_SHARE, seed=0)
     sketch = F.expr(f"approx_top_k(digest, {MAX_HOT_KEYS})")
-    frequent, total = in_few_tasks(digests).agg(sketch, F.count("*")).first()
+    frequent, total = in_few_tasks(sample).agg(sketch, F.count("*")).first()
     slice_rows = max(1, total / shuffle_partitions(digests.sparkSession) * _SLICE)
     slices = {key: round(count / slice_rows) for key, count in frequent}
     return {key: count for key, count in slices.items() if count * _SLICE >= 0.5}

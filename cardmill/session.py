@@ -14,6 +14,8 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column triples the time taken to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job runs many different stages, and a stream runs them again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

@@ -1,12 +1,12 @@
 """A Parquet table that micro-batches upsert into.
 
-A batch writes only the rows that it changed, as ``batch=<number>``, and a reader takes each key
-from the latest batch that has it. Now and then a batch writes the whole table instead, after which
-the folders before it are no longer read and may be expired. A replayed batch rewrites its own
-folder, so every batch takes effect exactly once.
+A batch writes only its own rows, as ``batch=<number>``, so its cost does not grow with the table. A
+reader folds the batches into one row per key. Now and then a batch writes the folded table instead,
+after which the folders before it are no longer read and may be expired. A replayed batch rewrites
+its own folder, so every batch takes effect exactly once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,64 +16,69 @@ from cardmill.plans.grouping import last_per_key
 from cardmill.sources.storage import Location, PathLike, replacing
 from cardmill.sources.tables import conform, empty_table
 
+Fold = Callable[[DataFrame], DataFrame]
+
 _PREFIX = "batch="
 _COMMIT_FILE = "_COMMITTED"
 _WHOLE = b"whole"
 _CHANGES = b"changes"
 
 
+def latest_by(keys: Sequence[str]) -> Fold:
+    """The usual fold: a key's row is that of the latest batch that has one."""
+    return lambda rows: last_per_key(rows, keys, ["batch"])
+
+
 class KeyedTable:
-    """A table with one row per value of ``keys``."""
+    """A table of one row per key. ``fold`` makes one from rows that have a ``batch`` column."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: PathLike,
         schema: StructType,
-        keys: Sequence[str],
+        fold: Fold,
         rewrite_every: int = 32,
     ):
         self.spark = spark
         self.folder = Location(spark, path)
         self.progress_folder = self.folder / "_progress"
         self.schema = schema
-        self.keys = list(keys)
+        self.fold = fold
         self.rewrite_every = rewrite_every
 
-    def read(self, *, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those from ``before`` a batch; optionally ``only`` of some keys."""
-        batches = self._batches_in_force(before)
-        if not batches:
-            return empty_table(self.spark, self.schema)
-        stored = StructType(list(self.schema)).add("batch", "long")
-        reader = self.spark.read.schema(stored).option("basePath", str(self.folder))
-        rows = reader.parquet(*map(str, batches))
-        if only is not None:
-            rows = rows.join(only, self.keys, "left_semi")
-        if len(batches) > 1:
-            rows = last_per_key(rows, self.keys, ["batch"])
-        return rows.select(*self.schema.names)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        batches = self._batches_in_force()
+        rows = self._read_batches(batches)
+        return conform(self.fold(rows) if len(batches) > 1 else rows, self.schema)
 
-    def upsert(self, changed: DataFrame, batch: int) -> None:
-        """Insert or replace rows with distinct keys. Fits ``foreachBatch``."""
-        changed = conform(changed, self.schema)
+    def upsert(self, rows: DataFrame, batch: int) -> None:
+        """Merge in a batch of rows with distinct keys. Fits ``foreachBatch``."""
+        rows = conform(rows, self.schema)
         whole = batch % self.rewrite_every == 0
-        if whole and batch:
-            earlier = self.read(before=batch).withColumn("_new", F.lit(False))
-            both = earlier.union(changed.withColumn("_new", F.lit(True)))
-            changed = last_per_key(both, self.keys, ["_new"]).drop("_new")
+        if whole and (earlier := self._batches_in_force(before=batch)):
+            versions = rows.withColumn("batch", F.lit(batch)).union(self._read_batches(earlier))
+            rows = conform(self.fold(versions), self.schema)
         with replacing(self.folder / f"{_PREFIX}{batch}") as folder:
-            changed.write.parquet(str(folder))
+            rows.write.parquet(str(folder))
             (folder / _COMMIT_FILE).write_bytes(_WHOLE if whole else _CHANGES)
 
-    def _batches_in_force(self, before: int | None) -> list[Location]:
+    def _read_batches(self, folders: Sequence[Location]) -> DataFrame:
+        stored = StructType(list(self.schema)).add("batch", "long")
+        if not folders:
+            return empty_table(self.spark, stored)
+        reader = self.spark.read.schema(stored).option("basePath", str(self.folder))
+        return reader.parquet(*map(str, folders))
+
+    def _batches_in_force(self, before: float = float("inf")) -> list[Location]:
         """The committed folders from the latest back to the last whole one."""
         names = (child.name for child in self.folder.children())
         numbers = [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
         in_force = []
         for number in sorted(numbers, reverse=True):
             folder = self.folder / f"{_PREFIX}{number}"
-            if (before is None or number < before) and (folder / _COMMIT_FILE).exists():
+            if number < before and (folder / _COMMIT_FILE).exists():
                 in_force.append(folder)
                 if (folder / _COMMIT_FILE).read_bytes() == _WHOLE:
                     break

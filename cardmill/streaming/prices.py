@@ -16,7 +16,7 @@ _SIGHTING = (*RECORD_ORDER, "price")
 
 def price_watch_table(spark: SparkSession, path: PathLike) -> KeyedTable:
     """The output of :func:`stream_price_watch`."""
-    return KeyedTable(spark, path, PRICE_WATCH, ["id"])
+    return KeyedTable(spark, path, PRICE_WATCH, merge_watches)
 
 
 def stream_price_watch(
@@ -24,36 +24,34 @@ def stream_price_watch(
 ) -> StreamingQuery:
     """Keep each product's current, previous and lowest price, however late its records come.
 
-    A row carries its two latest sightings, which is all that a later batch needs to know. The table
-    is thus its own state, and unlike a stateful function per key, a batch is reduced before the
-    shuffle, however many of its records one product has.
+    A row carries its two latest sightings, which is all that a merge needs to know. The stream thus
+    has no state besides the table, and unlike a stateful function per key, it reduces a batch
+    before the shuffle, however many of its records one product has.
     """
     table = price_watch_table(spark, output)
 
-    def merge(sightings: DataFrame, batch: int) -> None:
-        watched = table.read(before=batch, only=sightings.select("id").distinct())
-        table.upsert(update_watch(watched, sightings), batch)
+    def merge(watches: DataFrame, batch: int) -> None:
+        table.upsert(merge_watches(watches), batch)
 
     stream = pace.reader(spark).schema(PRODUCT_RECORDS).parquet(str(records))
-    priced = stream.where("id > 0 AND price > 0").select("id", *_SIGHTING)
-    return pace.start(priced.writeStream.foreachBatch(merge), table.progress_folder)
+    watches = stream.where("id > 0 AND price > 0").select(
+        "id", F.col("price").alias("lowest_price"), F.array(F.struct(*_SIGHTING)).alias("latest")
+    )
+    return pace.start(watches.writeStream.foreachBatch(merge), table.progress_folder)
+
 
+def merge_watches(watches: DataFrame) -> DataFrame:
+    """One row per ``id`` from rows with its ``lowest_price`` and ``latest`` sightings so far.
 
-def update_watch(watched: DataFrame, sightings: DataFrame) -> DataFrame:
-    """The rows of ``watched`` with further sightings taken in; known ones change nothing."""
-    known = sightings.unionByName(watched.select("id", F.inline("latest"))).distinct()
-    newest_first = [F.desc(name) for name in RECORD_ORDER]
+    Neither the order of merging nor a repeated sighting changes the result.
+    """
+    sightings = watches.select("id", F.inline("latest")).distinct()
     latest = (
-        top_per_group(known, ["id"], newest_first, 2)
+        top_per_group(sightings, ["id"], [F.desc(name) for name in RECORD_ORDER], 2)
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct(*_SIGHTING)), asc=False).alias("latest"))
     )
-    lowest = (
-        sightings.select("id", "price")
-        .union(watched.select("id", "lowest_price"))
-        .groupBy("id")
-        .agg(F.min("price").alias("lowest_price"))
-    )
+    lowest = watches.groupBy("id").agg(F.min("lowest_price").alias("lowest_price"))
     return latest.join(lowest, "id").selectExpr(
         "id",
         "latest[0].price AS price",

@@ -8,18 +8,18 @@ from cardmill.operators.records import build_records
 from cardmill.operators.responses import first_bodies, settle_payloads, with_outcome
 from cardmill.schemas import CRAWL_HEALTH, EXTRACTED_PRODUCT, RESPONSES
 from cardmill.sources.storage import PathLike
-from cardmill.streaming.keyed_table import KeyedTable
+from cardmill.streaming.keyed_table import KeyedTable, latest_by
 from cardmill.streaming.running import AVAILABLE_NOW, Pace
 
 
 def extracted_products_table(spark: SparkSession, path: PathLike) -> KeyedTable:
     """The output of :func:`stream_extract_products`."""
-    return KeyedTable(spark, path, EXTRACTED_PRODUCT, ["nm_id"])
+    return KeyedTable(spark, path, EXTRACTED_PRODUCT, latest_by(["nm_id"]))
 
 
 def crawl_health_table(spark: SparkSession, path: PathLike) -> KeyedTable:
     """The output of :func:`stream_crawl_health`."""
-    return KeyedTable(spark, path, CRAWL_HEALTH, ["window_start", "source"])
+    return KeyedTable(spark, path, CRAWL_HEALTH, latest_by(["window_start", "source"]))
 
 
 def stream_extract_products(

@@ -15,7 +15,7 @@ from cardmill.schemas import CONTENT, INFO, TABLES
 from cardmill.sources import dataset as dataset_module
 from cardmill.sources.dataset import ProductDataset
 from cardmill.streaming import listings, prices, responses
-from cardmill.streaming.keyed_table import KeyedTable
+from cardmill.streaming.keyed_table import KeyedTable, latest_by
 from cardmill.streaming.products import stream_products
 from cardmill.streaming.running import Pace
 from tests.support import (
@@ -44,7 +44,8 @@ def land(folder: Path, table: str, rows) -> None:
 
 def test_keyed_table_takes_the_latest_batch_and_tolerates_replays(spark, tmp_path):
     schema = "key int, value string"
-    table = KeyedTable(spark, tmp_path / "t", StructType.fromDDL(schema), ["key"], rewrite_every=3)
+    columns, fold = StructType.fromDDL(schema), latest_by(["key"])
+    table = KeyedTable(spark, tmp_path / "t", columns, fold, rewrite_every=3)
     assert table.read().isEmpty()
 
     expected = {}
@@ -115,7 +116,9 @@ def test_crawl_health_counts_late_rows_and_copies_once(spark, tmp_path):
     log, output = tmp_path / "log", tmp_path / "health"
     first = response(1, 1, fetched_at=at(0), elapsed_ms=10)
     land(log, "responses", [first, first, response(2, 1, fetched_at=at(100_000), status=429)])
-    responses.stream_crawl_health(spark, log, output).awaitTermination()
+    query = responses.stream_crawl_health(spark, log, output)
+    query.awaitTermination()
+    assert "rocksdb" in query.lastProgress.json
 
     land(log, "responses", [first, response(3, 1, "null", fetched_at=at(9.99), elapsed_ms=30)])
     land(log, "responses", [response(4, 1, fetched_at=at(10), status=429, error="reset")])
