@@ -21,7 +21,7 @@ from cardmill.operators.requests import (
 )
 from cardmill.plans.evaluation import checkpoint_counting, observed
 from cardmill.schemas import CARD, CATALOG_RESPONSES, CONTENT, INFO, RESPONSES
-from cardmill.sources.storage import PathLike, working_folder
+from cardmill.sources.storage import Location, PathLike, set_aside_uncommitted, working_folder
 from cardmill.sources.tables import read_or_empty, write_table
 from cardmill.sources.transport import Client
 
@@ -107,6 +107,7 @@ def _log_answers(
     last_id = None
     for wave in waves:
         if last_id is None:
+            set_aside_uncommitted(Location(wave.sparkSession, response_log))
             saved = read_or_empty(wave.sparkSession, response_log, schema)
             last_id = saved.agg(F.max("response_id")).first()[0] or 0
         answers, written = observed(

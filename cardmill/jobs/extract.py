@@ -42,6 +42,7 @@ def extract_to_jsonl(
     *,
     transport: Transport | None = None,
     max_concurrent: int = Client.max_concurrent,
+    timeout_s: float = Client.timeout_s,
     endpoints: Endpoints = DEFAULT_ENDPOINTS,
     input_encoding: str = UTF_8,
     output_encoding: str = UTF_8,
@@ -57,8 +58,8 @@ def extract_to_jsonl(
     unexpected error is left out, and unless ``allow_errors`` is set, the job then ends with an
     :class:`ExtractionError` once the other records are written. ``keep_order`` costs a sort.
     """
-    canonical_encoding(output_encoding)
-    client = Client(transport, max_concurrent) if transport else None
+    output_encoding = canonical_encoding(output_encoding)
+    client = Client(transport, max_concurrent, timeout_s) if transport else None
     lines = read_id_list(spark, id_file, side_table(output, "rejected"), input_encoding)
     requested = lines.dropna().selectExpr(
         "line_no", "nm_id AS listed_id", "CASE WHEN nm_id > 0 THEN nm_id END AS nm_id"
@@ -67,9 +68,8 @@ def extract_to_jsonl(
     records, errors = _records_of(requested, response_log, client, endpoints)
     attached = attach_records(requested, records, "line_no")
     good = attached.where(F.isnull("error"))
-    succeeded = write_jsonl(
-        good.orderBy("line_no") if keep_order else good, output, output_encoding
-    )
+    arranged = good.orderBy("line_no") if keep_order else good
+    succeeded = write_jsonl(arranged, output, output_encoding)
     failed = requested.count() - succeeded if errors else 0
 
     log.info("Wrote %d records to %s; %d lines failed", succeeded, output, failed)
@@ -121,10 +121,9 @@ def _records_of(
     else:
         responses = read_parquet(ids.sparkSession, response_log, RESPONSES)
 
+    records = extract_products(ids, responses, extras=extras)
     records, seen = checkpoint_measuring(
-        extract_products(ids, responses, extras=extras).join(
-            failed_ids(responses), "nm_id", "left"
-        ),
+        records.join(failed_ids(responses), "nm_id", "left"),
         cardless=F.count_if("lacks_product"),
         undescribed=F.count_if(F.isnull("description")),
         errors=F.count("error"),

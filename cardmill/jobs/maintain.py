@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill.errors import DatasetError
-from cardmill.operators.recrawls import merge_records
+from cardmill.operators.recrawls import apply_changes, changed_records
 from cardmill.operators.state import merge_state
-from cardmill.plans.evaluation import checkpoint, checkpoint_measuring, observed
+from cardmill.plans.evaluation import checkpoint, checkpoint_measuring
 from cardmill.sources.dataset import DEFAULT_CODEC, Layout, ProductDataset, require_codec
 from cardmill.sources.state import read_state, state_keys, write_state
 from cardmill.sources.storage import Location, PathLike, finish_swap, working_folder
-from cardmill.sources.tables import quoted, write_table
+from cardmill.sources.tables import quoted, write_counting
 
 log = logging.getLogger(__name__)
 
@@ -50,21 +50,17 @@ def upsert_products(
     leaves one or the other whole. If nothing changes, nothing is written.
     """
     dataset = _open(records.sparkSession, dataset_path, compression)
-    action = F.col("action")
+    products = dataset.read()
     with working_folder(dataset.spark) as work:
-        merged, counts = observed(
-            merge_records(dataset.read(), records),
-            inserted=F.count_if(action == "inserted"),
-            updated=F.count_if(action == "updated"),
-        )
-        merged = write_table(merged, work / "merged")
-        if any(counts.get.values()):
-            inserted = state_keys(merged.where(action == "inserted"))
+        changes, count = write_counting(changed_records(products, records), work / "changes")
+        if count:
+            inserted = state_keys(changes.where("action = 'inserted'"))
             with dataset.replacement() as successor:
+                merged = apply_changes(products, changes)
                 successor.write_rows(merged, dataset.layout(), compression)
                 write_state(dataset.loaded_ids().union(inserted), successor.state_folder)
-        log.info("%s: inserted %d rows and updated %d", dataset.folder, *counts.get.values())
-        return checkpoint(merged.select("id", "action").where(action != "unchanged"))
+        log.info("%s: inserted or updated %d products", dataset.folder, count)
+        return checkpoint(changes.select("id", "action"))
 
 
 def compact_dataset(

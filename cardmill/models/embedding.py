@@ -58,12 +58,10 @@ class TextEmbedder:
             .toArrow()
             .sort_by("key")
         )
-        start = np.random.default_rng(seed).normal(
-            size=(len(vocabulary), dimensions + _SPARE_DIRECTIONS)
-        )
-        model = cls(
-            vocabulary["key"].to_numpy(), np.log1p(size / vocabulary["count"].to_numpy()), start
-        )
+        weights = np.log1p(size / vocabulary["count"].to_numpy())
+        shape = (len(vocabulary), dimensions + _SPARE_DIRECTIONS)
+        start = np.random.default_rng(seed).normal(size=shape)
+        model = cls(vocabulary["key"].to_numpy(), weights, start)
         for _ in range(_PASSES if len(vocabulary) else 0):
             model = replace(model, directions=model._refined_directions(corpus))
 

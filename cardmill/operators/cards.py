@@ -1,5 +1,7 @@
 """Reading the loosely typed product card of the card source."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -117,7 +119,7 @@ def size_prices(cards: DataFrame) -> DataFrame:
 def with_variant_names(cards: DataFrame) -> DataFrame:
     """Add the names of the card's ``colors`` and ``sizes``, in order; empty rather than null."""
 
-    def names(path, name_of) -> Column:
+    def names(path: str, name_of: Callable[[Column], Column]) -> Column:
         named = F.array_compact(F.transform(J.elements("card", path), name_of))
         return F.coalesce(named, F.array())
 

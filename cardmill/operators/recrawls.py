@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from cardmill.functions.quality import DEFAULT_GATE, QualityGate, has_length, is_non_zero
 from cardmill.functions.text import digest
 from cardmill.operators.curate import SHARD_COUNT, new_rows, quality_gate
+from cardmill.plans.evaluation import evaluate_once
 from cardmill.plans.grouping import last_per_key
 from cardmill.plans.joins import lookup_join
 from cardmill.plans.ordering import with_position, with_streak_number
 from cardmill.schemas import PRODUCT_ATTRIBUTES, PRODUCT_FIELDS
-from cardmill.sources.tables import quoted
+from cardmill.sources.tables import conform
 
 RECORD_ORDER = ("fetched_at", "record_id")
 
@@ -53,37 +54,38 @@ def stale_fields(products: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def merge_records(
-    products: DataFrame, records: DataFrame, shard_count: int = SHARD_COUNT
+def changed_records(products: DataFrame, records: DataFrame) -> DataFrame:
+    """The latest valid records that ``products`` lacks or differs from, with the ``action`` due.
+
+    The action is inserted or updated. Only the fields that ``products`` has are compared.
+    """
+    fields = [name for name in PRODUCT_FIELDS if name in products.columns]
+    content = F.struct(*[digest(n).alias(n) if n == "description" else n for n in fields])
+    latest = conform(latest_valid_records(records), products.select(*fields).schema)
+    loaded = products.select("id", content.alias("loaded"))
+    action = F.when(F.isnull("loaded"), "inserted").when(content != F.col("loaded"), "updated")
+    compared = evaluate_once(latest.join(loaded, "id", "left"), "action", action)
+    # A drifted state lets an id be loaded twice, and so match twice.
+    return compared.dropna(subset="action").select(*fields, "action").distinct()
+
+
+def apply_changes(
+    products: DataFrame, changes: DataFrame, shard_count: int = SHARD_COUNT
 ) -> DataFrame:
-    """``products`` with each id's latest valid record merged in, and the ``action`` that took.
+    """``products`` after the result of :func:`changed_records`.
 
-    The action is inserted, updated or unchanged. Columns that a record does not have, ``shard``
-    among them, stay as loaded. A new product gets its shard from its id.
+    Columns that a record does not have, ``shard`` among them, stay as loaded. A new product gets
+    its shard from its id, so that the order of arrival does not matter.
     """
-    merged = [name for name in PRODUCT_ATTRIBUTES if name in products.columns]
-    is_new, is_recrawled = F.isnull("loaded"), F.isnotnull("latest")
-
-    def value(name: str) -> Column:
-        loaded = F.col(f"loaded.{quoted(name)}")
-        if name == "id":
-            return F.col("id")
-        if name == "shard":
-            return F.when(is_new, F.pmod(F.xxhash64("id"), F.lit(shard_count))).otherwise(loaded)
-        if name in merged:
-            return F.when(is_recrawled, F.col(f"latest.{name}")).otherwise(loaded)
-        return loaded
-
-    any_differs = F.array_contains(F.array(*map(_differs, merged)), True)
-    action = F.when(is_new, "inserted").when(is_recrawled & any_differs, "updated")
-    return (
-        _packed(products, "loaded")
-        .join(_packed(latest_valid_records(records), "latest"), "id", "full")
-        .select(
-            *[value(name).alias(name) for name in products.columns],
-            action.otherwise("unchanged").alias("action"),
-        )
-    )
+    updates = _packed(changes.where("action = 'updated'"), "_update")
+    updated = {
+        name: F.when(F.isnull("_update"), F.col(name)).otherwise(F.col(f"_update.{name}"))
+        for name in changes.drop("id", "action").columns
+    }
+    kept = products.join(updates, "id", "left").withColumns(updated)
+    shard = F.pmod(F.xxhash64("id"), F.lit(shard_count))
+    inserted = changes.where("action = 'inserted'").drop("action").withColumn("shard", shard)
+    return conform(kept, products.schema).union(conform(inserted, products.schema))
 
 
 def consolidate_records(records: DataFrame, gate: QualityGate = DEFAULT_GATE) -> DataFrame:

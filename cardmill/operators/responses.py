@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.functions.json_values import is_present, with_json
-from cardmill.functions.text import WHITE_SPACE
+from cardmill.functions.json_values import is_present, unpadded, with_json
 from cardmill.operators.descriptions import with_info_description
 from cardmill.schemas import CONTENT, SOURCES
 
@@ -79,7 +78,7 @@ def settle_payloads(bodies: DataFrame) -> DataFrame:
     """
 
     def payload(source: str) -> Column:
-        is_object = F.ltrim(source, F.lit(WHITE_SPACE)).startswith("{")
+        is_object = unpadded(source).startswith("{")
         return F.when(is_object, F.col(source)).otherwise(EMPTY_PAYLOAD)
 
     payloads = with_info_description(bodies.withColumns({s: payload(s) for s in SOURCES}))

@@ -18,6 +18,8 @@ from cardmill.plans.joins import salted_join
 from cardmill.sources.storage import Location, unique_name, working_folder
 from cardmill.sources.tables import write_table
 
+ROWS_PER_TASK = 250_000
+
 _BATCHES_IN_MEMORY = 200
 
 
@@ -26,10 +28,17 @@ def _save(rows: DataFrame, work: Location, counting: str = "true") -> tuple[Data
     return write_table(rows, work / unique_name()), observation.get["rows"]
 
 
-def _with_row_ahead(walks: DataFrame) -> DataFrame:
+def _look_up(rows: DataFrame, size: int, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join of ``size`` rows. Too few of them to crowd a task need no search for hot keys."""
+    if size <= ROWS_PER_TASK:
+        return rows.join(table, key, "left")
+    return salted_join(rows, table, key, spread_by=spread_by)
+
+
+def _with_row_ahead(walks: DataFrame, still_open: int) -> DataFrame:
     """Each open walk beside ``ahead``, the walk that starts where it has got to."""
     ahead = walks.select(F.col("node").alias("target"), F.struct("*").alias("ahead"))
-    return salted_join(walks.where("open"), ahead, "target", spread_by="node")
+    return _look_up(walks.where("open"), still_open, ahead, "target", "node")
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -44,7 +53,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
         open_before = None
         # Were any open walk finite, the shortest one would end in the next pass.
         while still_open not in (0, open_before):
-            advanced = _with_row_ahead(walks).selectExpr(
+            advanced = _with_row_ahead(walks, still_open).selectExpr(
                 "node",
                 "coalesce(ahead.target, target) AS target",
                 "hops + coalesce(ahead.hops, 0) AS hops",
@@ -76,7 +85,7 @@ def list_ancestors(parents: DataFrame) -> DataFrame:
             joined = F.concat("path", "ahead.path")
             path = F.array_distinct(joined)
             looped = F.col("ahead.looped") | (F.size(path) < F.size(joined))
-            advanced = _with_row_ahead(walks).select(
+            advanced = _with_row_ahead(walks, still_open).select(
                 "node", path, "ahead.target", looped, F.col("ahead.open") & ~looped
             )
             walks, still_open = _save(walks.where("NOT open").union(advanced), work, "open")
@@ -95,28 +104,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges = []
         edges, remaining = _save(edges.select("a", "b"), work)
         while remaining or not merges:
-            label_locally = partial(_local_components, seed=len(merges))
-            merge, _ = _save(
-                edges.mapInArrow(label_locally, "node long, label long, rank long")
-                .groupBy("node")
-                .agg(F.min_by("label", "rank").alias("label")),
-                work,
-            )
-            merges.append(merge)
-            edges, remaining = _save(_edges_between(edges, merge), work)
-
-        labels = merges.pop()
-        for merge in reversed(merges):
-            later = labels.toDF("label", "later")
-            labels = salted_join(merge, later, "label", spread_by="node").select(
-                "node", F.coalesce("later", "label").alias("label")
-            )
+            merges.append(_save(_merge_nodes(edges, remaining, seed=len(merges)), work))
+            edges, remaining = _save(_edges_between(edges, remaining, merges[-1][0]), work)
+
+        labels, _ = merges.pop()
+        for merge, nodes in reversed(merges):
+            relabelled = _look_up(merge, nodes, labels.toDF("label", "later"), "label", "node")
+            labels = relabelled.select("node", F.coalesce("later", "label").alias("label"))
         return checkpoint(labels)
 
 
-def _edges_between(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    edges = salted_join(edges, merge.toDF("a", "a_label"), "a", spread_by="b")
-    edges = salted_join(edges, merge.toDF("b", "b_label"), "b", spread_by="a")
+def _merge_nodes(edges: DataFrame, size: int, seed: int) -> DataFrame:
+    return (
+        edges.coalesce(size // ROWS_PER_TASK + 1)
+        .mapInArrow(partial(_local_components, seed=seed), "node long, label long, rank long")
+        .groupBy("node")
+        .agg(F.min_by("label", "rank").alias("label"))
+    )
+
+
+def _edges_between(edges: DataFrame, size: int, merge: DataFrame) -> DataFrame:
+    edges = _look_up(edges, size, merge.toDF("a", "a_label"), "a", "b")
+    edges = _look_up(edges, size, merge.toDF("b", "b_label"), "b", "a")
     return (
         edges.where("a_label != b_label")
         .selectExpr("least(a_label, b_label) AS a", "greatest(a_label, b_label) AS b")

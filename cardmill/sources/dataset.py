@@ -28,7 +28,13 @@ from pyspark.sql.types import StructType
 from cardmill.errors import ConfigurationError, DatasetError, InputError
 from cardmill.schemas import RAW_DATASET
 from cardmill.sources.state import extend_state, read_state, write_state
-from cardmill.sources.storage import Location, PathLike, finish_swap, replacing, unique_name
+from cardmill.sources.storage import (
+    Location,
+    PathLike,
+    finish_swap,
+    replacing,
+    set_aside_uncommitted,
+)
 from cardmill.sources.tables import conform, quoted, read_if_written
 
 log = logging.getLogger(__name__)
@@ -134,11 +140,8 @@ class ProductDataset:
         if self.layout() is None or self.is_settled():
             return False
         log.warning("%s has an unfinished load or no state; rebuilding the state", self.folder)
-        # The next write would commit the task outputs that a killed job left here as its own.
-        uncommitted = self.folder / "_temporary"
         with self.loading():
-            if uncommitted.exists():
-                uncommitted.move_to(self.meta / f"uncommitted-{unique_name()}")
+            set_aside_uncommitted(self.folder)
             write_state(self.read(), self.state_folder)
         return True
 

@@ -63,6 +63,11 @@ class Location(os.PathLike):
         """The bytes in this file, or in all files below this folder; 0 if there is neither."""
         return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
 
+    def row_groups(self) -> int:
+        """The row groups of this Parquet file, which is the most tasks that can share it."""
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return reader.readFooter(self._files.getConf(), self._path).getBlocks().size()
+
     def children(self) -> list[Location]:
         """The entries of this folder in name order; none if it does not exist."""
         entries = self._files.listStatus(self._path) if self.exists() else []
@@ -146,5 +151,12 @@ def finish_swap(target: Location) -> None:
             (version / "new").move_to(target)
 
 
+def set_aside_uncommitted(folder: Location) -> None:
+    """Move the task outputs of a killed write out of the way. The next would commit them too."""
+    uncommitted = folder / "_temporary"
+    if uncommitted.exists():
+        uncommitted.move_to(folder / f"_uncommitted-{unique_name()}")
+
+
 def _versions(target: Location) -> Location:
     return target.parent / VERSIONS_FOLDER / target.name

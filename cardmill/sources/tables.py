@@ -3,16 +3,16 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from cardmill.plans.evaluation import observed
-from cardmill.schemas import STATE, TABLES
+from cardmill.schemas import TABLES
 from cardmill.sources.storage import Location, PathLike, replacing, scratch_folder
 
-_ONE_BUSY_TASK_BYTES = range(8 * 2**20, 256 * 2**20)
+MAX_BYTES_FOR_ONE_TASK = 8 * 1024 * 1024
 
 
 def table_path(folder: PathLike, name: str) -> str:
@@ -28,12 +28,13 @@ def read_table(spark: SparkSession, folder: PathLike, name: str) -> DataFrame:
 def read_parquet(spark: SparkSession, path: PathLike, schema: StructType) -> DataFrame:
     """The table at ``path``, of which columns that the files lack are null.
 
-    A lone file of middling size is usually one row group, which one task would have to work through
-    alone, so it is spread over the cores by its first column.
+    A sizeable table in one file of one row group cannot be split by the scan. It is spread over the
+    cores, so that one task does not have to parse or tokenize all of it.
     """
     rows, file = spark.read.schema(schema).parquet(str(path)), Location(spark, path)
-    if file.is_file() and file.size() in _ONE_BUSY_TASK_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, schema.names[0])
+    if file.is_file() and file.size() > MAX_BYTES_FOR_ONE_TASK and file.row_groups() == 1:
+        cores = spark.sparkContext.defaultParallelism
+        return rows.repartition(cores, F.col("_metadata.row_index"))
     return rows
 
 
@@ -57,9 +58,9 @@ def read_or_empty(spark: SparkSession, path: PathLike, schema: StructType) -> Da
 
 def read_if_written(reader: DataFrameReader, table: Location) -> DataFrame | None:
     """A table with the schema of its files; None if it has no files to take one from."""
-    if not table.exists() or not read_parquet(table.spark, table, STATE).inputFiles():
-        return None
-    return reader.parquet(str(table))
+    if read_or_empty(table.spark, table, StructType()).inputFiles():
+        return reader.parquet(str(table))
+    return None
 
 
 def quoted(name: str) -> str:
@@ -71,7 +72,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and types; missing ones are null."""
     types = {field.name: field.dataType for field in rows.schema}
 
-    def conformed(name, kind):
+    def conformed(name: str, kind: DataType) -> Column | str:
         if types.get(name) == kind:
             return quoted(name)
         return (F.col(quoted(name)) if name in types else F.lit(None)).cast(kind).alias(name)

@@ -99,6 +99,7 @@ class Client:
         sender, schema = replace(self, enrich=None), to_arrow_schema(log)
 
         def send_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # The allowed requests are dealt out to the tasks, so together they never exceed them.
             lanes = range(TaskContext.get().partitionId(), sender.max_concurrent, tasks)
             with ThreadPoolExecutor(len(lanes)) as pool:
                 each = pool.map if len(lanes) > 1 else map
@@ -116,10 +117,9 @@ class Client:
         for request in requests:
             fetched_at, started = datetime.now(UTC), time.monotonic()
             reply, fatal = self._ask(request)
-            timing = {
-                "fetched_at": fetched_at, "elapsed_ms": int(1000 * (time.monotonic() - started))
-            }
-            sent.append({**request, **reply._asdict(), **timing, "fatal": fatal})
+            elapsed_ms = int(1000 * (time.monotonic() - started))
+            facts = {"fetched_at": fetched_at, "elapsed_ms": elapsed_ms, "fatal": fatal}
+            sent.append({**request, **reply._asdict(), **facts})
             if fatal or reply.is_ok():
                 break
             self._pause(request, reply)

@@ -46,6 +46,14 @@ def test_upsert_updates_inserts_and_is_idempotent(dataset, recrawl):
     assert files_in(dataset.folder) == before
 
 
+def test_upsert_updates_every_row_of_an_id_that_was_loaded_twice(spark, tmp_path, recrawl):
+    rows = frame(spark, "products", [product(2, shard=1), product(2, shard=2, price=5)])
+    dataset = dataset_of(rows, tmp_path / "dataset")
+    changes = maintain.upsert_products(recrawl.where("id = 2"), dataset.folder)
+    assert rows_of(changes) == [(2, "updated")]
+    assert rows_of(dataset.read(), "price", "shard") == [(100, 1), (100, 2)]
+
+
 def test_an_upsert_that_stops_midway_leaves_the_old_dataset(dataset, recrawl, monkeypatch):
     def stop(*arguments):
         raise InterruptedError

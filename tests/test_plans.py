@@ -118,8 +118,13 @@ def test_lookup_join_broadcasts_only_a_small_table(spark, rows, monkeypatch):
     assert rows_of(small) == rows_of(large)
 
 
-@pytest.fixture(scope="module")
-def pointers():
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(graphs, "ROWS_PER_TASK", 30)
+
+
+@pytest.fixture
+def pointers(small_tasks):
     """A long chain, a star, loops of several lengths, and a tail that runs into a loop."""
     chain = {node: node + 1 for node in range(1, 41)}
     star = dict.fromkeys(range(100, 200), 20)
@@ -151,7 +156,7 @@ def test_list_ancestors(spark, pointers):
     assert rows_of(graphs.list_ancestors(parents)) == expected
 
 
-def test_connected_components_that_span_partitions(spark):
+def test_connected_components_that_span_partitions(spark, small_tasks):
     chance = random.Random(3)
     nodes = chance.sample(range(-(2**62), 2**62, 2**20), 900)
     chain, star, pairs = nodes[:400], nodes[400:800], nodes[800:]

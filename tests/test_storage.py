@@ -1,13 +1,16 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from cardmill.errors import ConfigurationError
 from cardmill.session import CHECKPOINT_SETTING, shared_folder
+from cardmill.sources import tables
 from cardmill.sources.storage import Location, finish_swap, replacing, working_folder
 from cardmill.sources.tables import write_table
-from tests.support import column_of
+from tests.support import column_of, plan_of, rows_of
 
 
 def cluster_session(configuration):
@@ -57,3 +60,15 @@ def test_a_swap_that_stops_between_its_renames_is_finished_later(spark, tmp_path
     assert not target.exists()
     finish_swap(target)
     assert Path(target).read_bytes() == b"new"
+
+
+@pytest.mark.parametrize(("row_group_size", "is_spread"), [(100, True), (10, False)])
+def test_only_an_unsplittable_file_is_spread(
+    spark, tmp_path, monkeypatch, row_group_size, is_spread
+):
+    monkeypatch.setattr(tables, "MAX_BYTES_FOR_ONE_TASK", 0)
+    file = tmp_path / "loaded_ids.parquet"
+    pq.write_table(pa.table({"id": ["7"] * 100}), file, row_group_size=row_group_size)
+    rows = tables.read_table(spark, tmp_path, "loaded_ids")
+    assert ("Exchange" in plan_of(rows)) == is_spread
+    assert rows_of(rows) == [("7",)] * 100
