@@ -10,7 +10,12 @@ from cardmill.errors import ExtractionError
 from cardmill.jobs.crawl import fetch_responses
 from cardmill.jobs.id_files import read_id_list
 from cardmill.operators.ids import resolve_ids
-from cardmill.operators.records import EXTRA_FIELDS, attach_records, extract_products
+from cardmill.operators.records import (
+    EXTRA_FIELDS,
+    collapse_repeats,
+    extract_products,
+    restore_repeats,
+)
 from cardmill.operators.requests import DEFAULT_ENDPOINTS, Endpoints
 from cardmill.operators.responses import failed_ids
 from cardmill.plans.evaluation import checkpoint_measuring
@@ -65,9 +70,8 @@ def extract_to_jsonl(
         "line_no", "nm_id AS listed_id", "CASE WHEN nm_id > 0 THEN nm_id END AS nm_id"
     )
 
-    records, errors = _records_of(requested, response_log, client, endpoints)
-    attached = attach_records(requested, records, "line_no")
-    good = attached.where(F.isnull("error"))
+    records, errors = _records_of(requested, "line_no", response_log, client, endpoints)
+    good = records.where(F.isnull("error"))
     arranged = good.orderBy("line_no") if keep_order else good
     succeeded = write_jsonl(arranged, output, output_encoding)
     failed = requested.count() - succeeded if errors else 0
@@ -100,24 +104,28 @@ def collect_product_records(
     if unresolvable := requested.where(F.isnull("nm_id")).count():
         log.warning("%d rows name no product id", unresolvable)
 
-    records, errors = _records_of(requested, response_log, client, endpoints, extras)
+    records, errors = _records_of(requested, order_by, response_log, client, endpoints, extras)
     if errors:
         raise ExtractionError(errors)
     columns = (order_by, "position", *PRODUCT_FIELDS, *SOURCES, *(EXTRA_FIELDS if extras else ()))
-    return attach_records(requested, records, order_by).select(*columns).orderBy("position")
+    return records.select(*columns).orderBy("position")
 
 
 def _records_of(
     requested: DataFrame,
+    order_by: str,
     response_log: PathLike,
     client: Client | None,
     endpoints: Endpoints,
     extras: bool = False,
 ) -> tuple[DataFrame, str | None]:
-    """The record and ``error`` of each distinct id, and a description of the errors if any."""
-    ids = requested.select("nm_id").dropna().distinct()
+    """Each requested row with its record and ``error``, and a description of any errors.
+
+    An id is fetched and extracted once, however often it is requested.
+    """
+    ids = collapse_repeats(requested, order_by)
     if client:
-        responses = fetch_responses(ids, response_log, client, endpoints)
+        responses = fetch_responses(ids.dropna(subset="nm_id"), response_log, client, endpoints)
     else:
         responses = read_parquet(ids.sparkSession, response_log, RESPONSES)
 
@@ -125,7 +133,7 @@ def _records_of(
     records, seen = checkpoint_measuring(
         records.join(failed_ids(responses), "nm_id", "left"),
         cardless=F.count_if("lacks_product"),
-        undescribed=F.count_if(F.isnull("description")),
+        undescribed=F.count_if(F.isnotnull("nm_id") & F.isnull("description")),
         errors=F.count("error"),
         example=F.min("error"),
     )
@@ -134,4 +142,4 @@ def _records_of(
     if seen["undescribed"]:
         log.warning("No source has a description for %d ids", seen["undescribed"])
     errors = f"{seen['errors']} ids raised an error such as {seen['example']}"
-    return records, errors if seen["errors"] else None
+    return restore_repeats(records, requested, order_by), errors if seen["errors"] else None

@@ -8,8 +8,9 @@ from cardmill.functions.json_values import with_members
 from cardmill.functions.text import text_index
 from cardmill.operators import cards
 from cardmill.operators.descriptions import fall_back_to_content
-from cardmill.operators.responses import EMPTY_PAYLOAD, join_sources, settle_payloads
-from cardmill.plans.joins import salted_join
+from cardmill.operators.responses import join_sources, settle_payloads
+from cardmill.plans.joins import lookup_join
+from cardmill.plans.partitioning import spread
 from cardmill.schemas import SOURCES
 
 EXTRA_FIELDS = ("colors", "sizes", "image_urls", "text_index")
@@ -36,7 +37,8 @@ def build_records(settled: DataFrame, *, extras: bool = False) -> DataFrame:
 def extract_products(ids: DataFrame, responses: DataFrame, *, extras: bool = False) -> DataFrame:
     """One record, with its payloads, for each of some distinct values of ``nm_id``.
 
-    An id whose requests all failed still gets a record, which holds nothing but the id.
+    An id whose requests all failed still gets a record, which holds nothing but the id. Other
+    columns of ``ids`` are carried along.
     """
     return build_records(join_sources(ids, responses), extras=extras)
 
@@ -52,10 +54,26 @@ def extract_archived(payloads: DataFrame) -> DataFrame:
     return build_records(settle_payloads(payloads.drop("_object")))
 
 
-def attach_records(requested: DataFrame, records: DataFrame, order_by: str) -> DataFrame:
-    """Each row of ``requested`` beside the record of its ``nm_id``, or an empty record if null.
+def collapse_repeats(requested: DataFrame, order_by: str) -> DataFrame:
+    """One row per ``nm_id``, null included, with its ``first_row`` and whether it ``repeats``."""
+    return requested.groupBy("nm_id").agg(
+        F.struct(*[F.min_by(n, order_by).alias(n) for n in requested.columns]).alias("first_row"),
+        (F.count("*") > 1).alias("repeats"),
+    )
+
 
-    An id that is asked for many times is thus extracted once, and many tasks make its copies.
+def restore_repeats(records: DataFrame, requested: DataFrame, order_by: str) -> DataFrame:
+    """Undo :func:`collapse_repeats` after extraction: each row of ``requested`` with its record.
+
+    First rows are taken from the records as they lie. Only the records that are asked for again
+    take part in a join, and the copies of a hot id are made by many tasks.
     """
-    attached = salted_join(requested, records, "nm_id", spread_by=order_by)
-    return attached.fillna(EMPTY_PAYLOAD, list(SOURCES))
+    added = records.drop("nm_id", "first_row", "repeats").columns
+    first_rows = requested.groupBy("nm_id").agg(F.min(order_by).alias(order_by))
+    later_rows = spread(requested.join(first_rows, order_by, "left_anti"), order_by)
+
+    # As a struct, the null id joins to itself like any other.
+    key = F.struct("nm_id").alias("key")
+    repeated = records.where("repeats").select(key, *added)
+    copies = lookup_join(later_rows.select("*", key), repeated, "key", spread_by=order_by)
+    return records.select("first_row.*", *added).unionByName(copies.drop("key"))

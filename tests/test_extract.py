@@ -77,10 +77,11 @@ def failing_for_id_2():
 
 
 def test_an_error_drops_one_id_and_then_fails_the_job(spark, tmp_path):
-    ids, feed, saved = id_file(tmp_path, "1", "2", "2", "3"), tmp_path / "feed", tmp_path / "log"
+    ids, feed, saved = id_file(tmp_path, "1", "2", "2", "0"), tmp_path / "feed", tmp_path / "log"
     with pytest.raises(ExtractionError, match="2 lines failed and 2 were written.*a bug"):
         extract_to_jsonl(spark, ids, feed, saved, transport=failing_for_id_2(), max_concurrent=2)
-    assert sorted(json.loads(line)["id"] for line in lines_in(feed)) == [1, 3]
+    assert {json.loads(line)["id"] for line in lines_in(feed)} == {1, None}
+    assert set(column_of(spark.read.parquet(str(saved)), "nm_id")) == {1, 2}
 
     tolerant = extract_to_jsonl(spark, ids, feed, saved, allow_errors=True)
     assert (tolerant.succeeded, tolerant.failed, len(lines_in(feed))) == (2, 2, 2)
