@@ -29,7 +29,7 @@ _STANDARD_JSON = {
 def unpadded(text: Column | str) -> Column:
     """A JSON text without white space around it. Most end in braces and need no scan."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.like("{%}"), text).otherwise(strip(text))
+    return F.when(text.startswith("{") & text.endswith("}"), text).otherwise(strip(text))
 
 
 def with_json(rows: DataFrame, name: str, text: Column | str) -> DataFrame:

@@ -1,61 +1,61 @@
 """The shape of the payloads, to notice when a source changes it."""
 
 from collections import Counter
-from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from cardmill.functions.json_walk import typed_paths, well_formed
 from cardmill.schemas import SOURCES
 
-_PARTIAL = pa.schema(
-    {
-        "source": pa.string(),
-        "path": pa.string(),
-        "json_type": pa.string(),
-        "occurrences": pa.int64(),
-        "payloads": pa.int64(),
-        "first_payload_id": pa.int64(),
-    }
-)
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NUMBER = r"(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?![0-9.eE])"
+# Each pattern starts where its last match ended and captures the text up to the next value. It thus
+# never looks inside a member name, and leaves a broken text as it is from the break onward.
+_TO_NEXT_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}(?=\s*+:))*+){_STRING}'
+_TO_NEXT_NUMBER = rf'\G((?:[^"0-9]++|{_STRING})*+){_NUMBER}'
+
+_PATH_COUNTS = pa.list_(pa.struct({"path": pa.string(), "json_type": pa.string(), "n": pa.int64()}))
 
 
 def payload_path_profile(payloads: DataFrame) -> DataFrame:
     """Per source, JSON path and type: how often it occurs, in how many payloads and since when.
 
-    Each Arrow batch is reduced to its own profile, so single values are never shuffled.
+    Payloads that differ only in their values are counted together first, so that only one of each
+    shape has to be walked.
     """
+    texts = ", ".join(f"'{source}', {source}" for source in SOURCES)
+    shapes = (
+        payloads.selectExpr("payload_id", f"stack({len(SOURCES)}, {texts}) AS (source, text)")
+        .dropna()
+        .groupBy("source", _without_values("text").alias("shape"))
+        .agg(F.count("*").alias("payloads"), F.min("payload_id").alias("payload_id"))
+    )
     return (
-        payloads.select("payload_id", *SOURCES)
-        .mapInArrow(_profile_batches, from_arrow_schema(_PARTIAL))
+        shapes.select("source", "payloads", "payload_id", F.inline_outer(_path_counts("shape")))
         .groupBy("source", "path", "json_type")
         .agg(
-            F.sum("occurrences").alias("occurrences"),
+            F.sum(F.col("n") * F.col("payloads")).alias("occurrences"),
             F.sum("payloads").alias("payloads"),
-            F.min("first_payload_id").alias("first_payload_id"),
+            F.min("payload_id").alias("first_payload_id"),
         )
     )
 
 
-def _profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        newest_first = batch.sort_by([("payload_id", "descending")])
-        for source in SOURCES:
-            texts = newest_first.select(["payload_id", source]).drop_null().to_pydict()
-            rows = [(source, *row) for row in _profile(*texts.values())]
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_PARTIAL)))
-
-
-def _profile(payload_ids: list[int], texts: list[str]) -> Iterator[tuple]:
-    occurrences, payloads, earliest = Counter(), Counter(), {}
-    for payload_id, text in zip(payload_ids, texts, strict=True):
-        values = typed_paths(text)
-        distinct = dict.fromkeys(values, payload_id)
-        occurrences.update(values)
-        payloads.update(distinct.keys())
-        earliest.update(distinct)
-    for (path, kind), payload_id in earliest.items():
-        yield well_formed(path), kind, occurrences[path, kind], payloads[path, kind], payload_id
+def _without_values(text: str) -> Column:
+    """A JSON text with every string value emptied and every number made 0."""
+    without_strings = F.regexp_replace(text, _TO_NEXT_STRING_VALUE, '$1""')
+    return F.regexp_replace(without_strings, _TO_NEXT_NUMBER, r"$1\0")
+
+
+def _path_counts(text: str) -> Column:
+    def count(document: str) -> list[tuple[str, str, int]]:
+        counts = Counter(typed_paths(document))
+        return [(well_formed(path), kind, n) for (path, kind), n in counts.items()]
+
+    @F.arrow_udf("array<struct<path:string,json_type:string,n:long>>")
+    def path_counts(documents: pa.Array) -> pa.Array:
+        return pa.array(map(count, documents.to_pylist()), _PATH_COUNTS, size=len(documents))
+
+    return path_counts(text)

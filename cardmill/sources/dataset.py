@@ -133,7 +133,7 @@ class ProductDataset:
     def is_settled(self) -> bool:
         """Whether there is a state and no load was left unfinished."""
         stopped = self._status_file.exists() and self._status_file.read_bytes() != _FINISHED
-        return self.state_folder.exists() and not stopped
+        return self.state_folder.size() > 0 and not stopped
 
     def recover(self) -> bool:
         """Rebuild the state from the rows if it cannot be trusted; tell whether it was rebuilt."""
@@ -155,7 +155,9 @@ class ProductDataset:
     def record_layout(self, layout: Layout) -> None:
         """Save ``layout``, which makes the dataset readable even with no data files."""
         recorded = {"partition_by": layout.partition_by, "schema": layout.schema.jsonValue()}
-        self._layout_file.write_bytes(json.dumps(recorded).encode())
+        content = json.dumps(recorded).encode()
+        if not self._layout_file.exists() or self._layout_file.read_bytes() != content:
+            self._layout_file.write_bytes(content)
 
     def write_rows(
         self, rows: DataFrame, layout: Layout, codec: str = DEFAULT_CODEC, *, arranged: bool = False

@@ -2,6 +2,7 @@
 
 import codecs
 import json
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -81,7 +82,7 @@ def canonical_encoding(encoding: str) -> str:
 
 def _byte_order(spark: SparkSession, path: PathLike) -> str:
     files = sorted(spark.read.text(str(path)).inputFiles())
-    start = Location(spark, files[0]).read_bytes(4) if files else b""
+    start = Location(spark, unquote(files[0])).read_bytes(4) if files else b""
     return "-be" if start.startswith((codecs.BOM_UTF16_BE, codecs.BOM_UTF32_BE)) else "-le"
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cardmill.operators.curate import new_rows
+from cardmill.operators.curate import DEDUP_KEY, new_rows, with_dedup_key
 from cardmill.operators.listings import listed_ids
 from cardmill.schemas import CATALOG_RESPONSES, DISCOVERED_ID
 from cardmill.sources.state import read_state
@@ -30,7 +30,7 @@ def stream_discovered_ids(
     """
     responses = pace.reader(spark).schema(CATALOG_RESPONSES).parquet(str(response_log))
     sightings = listed_ids(responses).where("id > 0").select(*DISCOVERED_ID.names)
-    first_seen = sightings.dropDuplicates(["id"])
-    unloaded = new_rows(first_seen, read_state(spark, state_path))
-    writer = unloaded.writeStream.format("parquet").option("path", str(output))
+    unloaded = new_rows(with_dedup_key(sightings), read_state(spark, state_path))
+    first_seen = unloaded.dropDuplicates([DEDUP_KEY]).drop(DEDUP_KEY)
+    writer = first_seen.writeStream.format("parquet").option("path", str(output))
     return pace.start(writer, Location(spark, output) / "_progress")

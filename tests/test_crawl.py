@@ -173,6 +173,11 @@ def test_http_get_reports_an_error_status_as_a_reply(monkeypatch):
     assert reply == Reply(429, f"{transport.USER_AGENT} 3", "text/plain")
 
 
+def test_http_get_reads_body_and_content_type():
+    reply = http_get({"url": "data:application/json,%22%D1%8F%22"}, 3)
+    assert (reply.body, reply.content_type) == ('"я"', "application/json")
+
+
 def test_listing_crawl_falls_back_only_for_empty_pages(spark, tmp_path):
     def answer(request, timeout_s):
         pages = {

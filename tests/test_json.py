@@ -1,6 +1,7 @@
 import json
 import random
 
+import pandas as pd
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 from cardmill.functions import json_values as J
 from cardmill.functions.json_walk import decode_or_none, first_text, typed_paths
 from cardmill.functions.text import WHITE_SPACE
+from cardmill.operators.profiling import payload_path_profile
 from tests.support import frame, rows_of
 
 NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
@@ -55,6 +57,17 @@ def test_both_parsers_accept_exactly_standard_json(spark):
     assert not any(map(decoded, BROKEN))
 
 
+def test_profiling_by_shape_equals_walking_every_payload(spark):
+    odd_names = ['{"a:12,":-1.50e+3,"7":"8\\":", "\\"" : [0, "x"]}', "[1.2.3]", "[1e5e5]", "[01]"]
+    texts = [*BROKEN, *WELL_FORMED, *odd_names, *mutations(2_000), json.dumps(["\n" * 100_000] * 2)]
+    values = [(key, *value) for key, text in enumerate(texts) for value in typed_paths(text)]
+    expected = pd.DataFrame(values).groupby([1, 2])[0].agg(["size", "nunique", "min"])
+
+    payloads = frame(spark, "payloads", [(key, 1, text) for key, text in enumerate(texts)])
+    profile = payload_path_profile(payloads).drop("source")
+    assert rows_of(profile) == list(expected.reset_index().itertuples(index=False))
+
+
 def test_a_repeated_name_has_its_last_value(spark):
     rows = frame(spark, "text string", [('{"a":1,"A":3,"a":2}',)])
     parsed = J.with_members(
