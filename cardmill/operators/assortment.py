@@ -37,9 +37,9 @@ def category_rollup(products: DataFrame) -> DataFrame:
     priced = products.where("price > 0")
     discount = F.expr("CASE WHEN sale_price BETWEEN 1 AND price THEN 1 - sale_price / price END")
     sums = {"products": F.count("*"), "discounted": F.count(discount), "discount": F.sum(discount)}
-    empty_total = products.sparkSession.sql("SELECT 0 AS products").withColumn(
-        "node", _node("total")
-    )
+    # This row of no weight keeps the total in the result when no product has a price.
+    empty_total = products.sparkSession.sql("SELECT 0 AS products")
+    empty_total = empty_total.withColumn("node", _node("total"))
     histogram = (
         priced.groupBy(*_CATEGORY, "price")
         .agg(*[total.alias(name) for name, total in sums.items()])

@@ -121,10 +121,9 @@ def pending_catalog_requests(
         .withColumn("last", F.greatest("last", F.lit(min_pages)).cast("long"))
     )
     # Pages are unfolded in two steps, so that no task lists all those of a very large category.
+    stretches = F.sequence(F.lit(1), "last", F.lit(_PAGES_PER_STRETCH))
     pages = (
-        spans.withColumn(
-            "first", F.explode(F.sequence(F.lit(1), "last", F.lit(_PAGES_PER_STRETCH)))
-        )
+        spans.withColumn("first", F.explode(stretches))
         .transform(spread, "cat_id", "first")
         .withColumn("last", F.least("last", F.col("first") + (_PAGES_PER_STRETCH - 1)))
         .withColumn("page", F.explode(F.sequence("first", "last").cast("array<int>")))
@@ -171,9 +170,7 @@ def category_coverage(listings: DataFrame, products: DataFrame) -> DataFrame:
             F.count_if(F.col("filed_in") == F.col("category_id")).alias("filed_here"),
         )
     )
-    own = products.dropna(subset="category_id").groupBy("category_id").agg(
-        F.count("*").alias("own")
-    )
+    own = products.groupBy("category_id").agg(F.count("*").alias("own")).dropna()
     return (
         listed.join(own, "category_id", "full")
         .fillna(0)

@@ -1,10 +1,10 @@
-"""What repeated crawls of the same products tell.
+"""A product's present state, from repeated crawls of it.
 
 The input is a table of product records with ``record_id``, ``crawl_id`` and ``fetched_at``. Rows
 with the same ``record_id`` are copies, and a late row counts where its ``fetched_at`` puts it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmill.functions.quality import DEFAULT_GATE, QualityGate, has_length, is_non_zero
@@ -12,8 +12,6 @@ from cardmill.functions.text import digest
 from cardmill.operators.curate import SHARD_COUNT, new_rows, quality_gate
 from cardmill.plans.evaluation import evaluate_once
 from cardmill.plans.grouping import last_per_key
-from cardmill.plans.joins import lookup_join
-from cardmill.plans.ordering import with_position, with_streak_number
 from cardmill.schemas import PRODUCT_ATTRIBUTES, PRODUCT_FIELDS
 from cardmill.sources.tables import conform
 
@@ -125,134 +123,3 @@ def refetch_queue(
         )
     )
     return new_rows(tries.where("NOT passed").drop("passed"), state)
-
-
-def field_completeness(records: DataFrame) -> DataFrame:
-    """Per crawl and field, the share of records in which it is filled, beside the crawl before."""
-    texts = {name for name, kind in records.dtypes if kind == "string"}
-    flags = [
-        (F.col(name) != "" if name in texts else F.isnotnull(name)).alias(name)
-        for name in PRODUCT_FIELDS
-    ]
-    per_crawl = (
-        records.select("record_id", "crawl_id", *flags)
-        .distinct()
-        .groupBy("crawl_id")
-        .agg(F.count("*").alias("records"), *[F.count_if(n).alias(n) for n in PRODUCT_FIELDS])
-    )
-    # This window sees one row per crawl.
-    over_crawls = Window.partitionBy("field").orderBy("crawl_id")
-    return (
-        per_crawl.unpivot(["crawl_id", "records"], list(PRODUCT_FIELDS), "field", "filled")
-        .selectExpr("crawl_id", "field", "records", "filled", "filled / records AS share")
-        .withColumn("previous_share", F.lag("share").over(over_crawls))
-    )
-
-
-def price_history(records: DataFrame) -> DataFrame:
-    """Each product's periods of unchanged prices, numbered from 1; the last has no end."""
-    prices = ("price", "sale_price")
-    sightings = records.where("id != 0 AND price != 0").select("id", *RECORD_ORDER, *prices)
-    periods = (
-        with_streak_number(sightings.distinct(), ["id"], RECORD_ORDER, prices, "version")
-        .groupBy("id", "version", *prices)
-        .agg(F.min("fetched_at").alias("valid_from"), F.count("*").alias("records"))
-    )
-    # A join on the version stands in for `lead`, whose window would hold a product's whole history.
-    successors = periods.selectExpr("id", "version - 1 AS version", "valid_from AS valid_to")
-    return periods.join(successors, ["id", "version"], "left").select(
-        "id", "version", *prices, "valid_from", "valid_to", "records"
-    )
-
-
-def inflated_discounts(records: DataFrame, min_gain: float = 0.05) -> DataFrame:
-    """The price changes at which the shown discount grew by ``min_gain`` though buyers pay no less.
-
-    That happens when a seller raises the full price only to cross it out.
-    """
-    offers = price_history(records).where("sale_price BETWEEN 1 AND price")
-    earlier = offers.selectExpr(
-        "id", "version + 1 AS version", "price AS old_price", "sale_price AS old_sale_price"
-    )
-    return (
-        offers.join(earlier, ["id", "version"])
-        .selectExpr(
-            "id",
-            "version",
-            "valid_from AS changed_at",
-            "old_price",
-            "old_sale_price",
-            "price",
-            "sale_price",
-            "old_sale_price / old_price - sale_price / price AS discount_gain",
-        )
-        .where(
-            (F.col("sale_price") >= F.col("old_sale_price")) & (F.col("discount_gain") >= min_gain)
-        )
-    )
-
-
-def _crawl_steps(records: DataFrame) -> DataFrame:
-    """Each ``crawl_id`` with its ``step``, which has no gaps."""
-    return with_position(records.select("crawl_id").distinct(), ["crawl_id"], "step")
-
-
-def assortment_churn(records: DataFrame) -> DataFrame:
-    """Per crawl, its ``products`` that are ``new``, ``kept`` or ``returned``, and those ``gone``.
-
-    Kept and gone refer to the crawl before. A product has returned if it was missing from that one.
-    """
-    steps = _crawl_steps(records)
-    present = records.where("id > 0").select("id", "crawl_id").distinct()
-    # This window sees at most one row per crawl.
-    gap = F.col("step") - F.lag("step").over(Window.partitionBy("id").orderBy("step"))
-    counts = (
-        lookup_join(present, steps, "crawl_id", spread_by="id")
-        .select("step", gap.alias("gap"))
-        .groupBy("step")
-        .agg(
-            F.count("*").alias("products"),
-            F.count_if(F.isnull("gap")).alias("new"),
-            F.count_if(F.col("gap") == 1).alias("kept"),
-            F.count_if(F.col("gap") > 1).alias("returned"),
-        )
-    )
-    before = counts.selectExpr("step + 1 AS step", "products AS products_before")
-    return (
-        steps.join(counts, "step", "left")
-        .join(before, "step", "left")
-        .fillna(0)
-        .selectExpr(
-            "crawl_id", "products", "new", "kept", "returned", "products_before - kept AS gone"
-        )
-    )
-
-
-def category_price_index(records: DataFrame) -> DataFrame:
-    """Each category's chained price level, from 100, over the products in two adjacent crawls."""
-    priced = records.where("id > 0 AND price > 0")
-    kept = last_per_key(
-        priced.select("id", "crawl_id", *RECORD_ORDER, "price", "category_id"),
-        ["id", "crawl_id"],
-        RECORD_ORDER,
-    )
-
-    # Both windows see at most one row per crawl.
-    of_product = Window.partitionBy("id").orderBy("step")
-    of_category = Window.partitionBy("category_id").orderBy("crawl_id")
-    adjacent = F.lag("step").over(of_product) == F.col("step") - 1
-    change = F.when(adjacent, F.log(F.col("price") / F.lag("price").over(of_product)))
-    return (
-        lookup_join(kept, _crawl_steps(records), "crawl_id", spread_by="id")
-        .select("category_id", "crawl_id", change.alias("change"))
-        .dropna()
-        .groupBy("category_id", "crawl_id")
-        .agg(F.count("*").alias("matched"), F.avg("change").alias("change"))
-        .select(
-            "category_id",
-            "crawl_id",
-            "matched",
-            F.exp("change").alias("link"),
-            (F.exp(F.sum("change").over(of_category)) * 100).alias("price_index"),
-        )
-    )

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardmill.operators import recrawls
+from cardmill.operators import recrawls, trends
 from cardmill.sources.tables import read_table
 
 
 def field_completeness(spark: SparkSession, tables: str) -> DataFrame:
     """How well each field is filled in each crawl, to catch a parser or source that broke."""
-    return recrawls.field_completeness(read_table(spark, tables, "product_records"))
+    return trends.field_completeness(read_table(spark, tables, "product_records"))
 
 
 def stale_fields(spark: SparkSession, tables: str) -> DataFrame:
@@ -24,19 +24,24 @@ def consolidate_records(spark: SparkSession, tables: str) -> DataFrame:
 
 def price_history(spark: SparkSession, tables: str) -> DataFrame:
     """Each product's periods of unchanged prices."""
-    return recrawls.price_history(read_table(spark, tables, "product_records"))
+    return trends.price_history(read_table(spark, tables, "product_records"))
 
 
 def category_price_index(spark: SparkSession, tables: str) -> DataFrame:
     """Each category's like-for-like price level, which products that come or go do not move."""
-    return recrawls.category_price_index(read_table(spark, tables, "product_records"))
+    return trends.category_price_index(read_table(spark, tables, "product_records"))
 
 
 def assortment_churn(spark: SparkSession, tables: str) -> DataFrame:
     """The products that come, stay, return and go with each crawl, to notice a crawl cut short."""
-    return recrawls.assortment_churn(read_table(spark, tables, "product_records"))
+    return trends.assortment_churn(read_table(spark, tables, "product_records"))
 
 
 def inflated_discounts(spark: SparkSession, tables: str) -> DataFrame:
     """The discounts that grew only because the crossed-out price was raised."""
-    return recrawls.inflated_discounts(read_table(spark, tables, "product_records"))
+    return trends.inflated_discounts(read_table(spark, tables, "product_records"))
+
+
+def recrawl_priority(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each product's known prices are out of date, to spend a crawl where it matters."""
+    return trends.recrawl_priority(read_table(spark, tables, "product_records"))
