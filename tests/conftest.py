@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cardmill.session import build_session
-from tests.support import settings
+from tests.support import CLUSTER_SETTINGS, settings
 
 # Thousands of tiny jobs never repay the optimizing compiler.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
@@ -34,14 +34,5 @@ def data_folder() -> Path:
 
 @pytest.fixture
 def like_a_cluster(spark: SparkSession) -> Iterator[None]:
-    """Plan small inputs as large ones would be: many partitions and no automatic broadcasts."""
-    with settings(
-        spark,
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.files.maxPartitionBytes": "65536",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
-        },
-    ):
+    with settings(spark, CLUSTER_SETTINGS):
         yield

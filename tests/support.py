@@ -1,11 +1,10 @@
 """Builders of small inputs, and comparisons of results."""
 
-import io
 import json
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -20,6 +19,14 @@ from cardmill.schemas import CARD, TABLES
 
 START = datetime(2025, 1, 1, tzinfo=UTC)
 
+# These plan small inputs as large ones would be: in many partitions, without automatic broadcasts.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.files.maxPartitionBytes": "65536",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
+}
+
 
 def at(minutes: float) -> datetime:
     return START + timedelta(minutes=minutes)
@@ -98,9 +105,9 @@ def files_in(folder: os.PathLike, pattern: str = "*") -> dict[Path, bytes]:
 
 
 def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    """What ``explain("formatted")`` prints."""
+    jvm = result.sparkSession._jvm
+    return jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
 @contextmanager

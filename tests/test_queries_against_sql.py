@@ -1,42 +1,62 @@
 """Every query that has a SQL statement beside it returns what DuckDB computes from that."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cardmill.queries import all_queries
 from cardmill.queries.sql_files import read_sql, sql_files
+from cardmill.session import shared_folder
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
-from tests.support import assert_same_rows, plan_of, run_sql
+from tests.support import CLUSTER_SETTINGS, assert_same_rows, plan_of, run_sql
 
 QUERIES = all_queries()
 STATED = sorted(QUERIES.keys() & sql_files().keys())
+ALSO_EMPTY = [
+    "category_rollup", "id_funnel", "keyword_search", "product_families", "warning_report"
+]
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+CASES = [
+    *[(name, "sample") for name in STATED],
+    *[(name, "awkward") for name in STATED],
+    *[(name, "empty") for name in ALSO_EMPTY],
+]
 
-@pytest.fixture(scope="module")
-def awkward_tables(tmp_path_factory):
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
+def compare(spark, name, kind, tables):
+    session = spark.newSession()
+    for setting in CLUSTER_SETTINGS.items() if kind == "sample" else ():
+        session.conf.set(*setting)
+
+    result, expected = QUERIES[name](session, str(tables)), run_sql(read_sql(name), tables)
 
-@pytest.mark.usefixtures("like_a_cluster")
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, data_folder, name):
-    tables = data_folder / "sf0.01"
-    result, expected = QUERIES[name](spark, str(tables)), run_sql(read_sql(name), tables)
     plan = plan_of(result)
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
-    assert len(expected) > 0
+    assert len(expected) > 0 or kind != "sample"
     assert_same_rows(result, expected)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_tables, name):
-    result = QUERIES[name](spark, str(awkward_tables))
-    assert_same_rows(result, run_sql(read_sql(name), awkward_tables))
-
-
-@pytest.mark.parametrize(
-    "name", ["category_rollup", "id_funnel", "warning_report", "keyword_search", "product_families"]
-)
-def test_on_empty_tables(spark, tmp_path, name):
-    tables = write_empty_tables(tmp_path)
-    assert_same_rows(QUERIES[name](spark, str(tables)), run_sql(read_sql(name), tables))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_folder, tmp_path_factory):
+    """The selected cases, running a few at a time since each leaves most cores idle."""
+    tables = {
+        "sample": data_folder / "sf0.01",
+        "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),
+        "empty": write_empty_tables(tmp_path_factory.mktemp("empty")),
+    }
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    shared_folder(spark)
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["kind"]): pool.submit(
+            compare, spark, tables=tables[case["kind"]], **case
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "kind"), CASES)
+def test_query_equals_its_sql(comparisons, name, kind):
+    comparisons[name, kind].result()
