@@ -49,6 +49,11 @@ class Location(os.PathLike):
     def name(self) -> str:
         return self._text.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The full address, with its scheme, for libraries other than Hadoop's."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     @property
     def parent(self) -> Location:
         return Location(self.spark, self._files.makeQualified(self._path).getParent().toString())
