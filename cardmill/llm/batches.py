@@ -27,11 +27,11 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]
 
 
 def row_slices(
-    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
+    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES, per_row: int = 0
 ) -> Iterator[pa.RecordBatch]:
-    """``batches`` in slices with about ``limit`` bytes in their column ``text``."""
+    """``batches`` in slices of about ``limit`` bytes: those of ``text``, and ``per_row`` more."""
     for batch in batches:
-        for start, end in cuts(pc.binary_length(batch["text"]).to_numpy(), limit):
+        for start, end in cuts(pc.binary_length(batch["text"]).to_numpy() + per_row, limit):
             yield batch.slice(start, end - start)
 
 

@@ -8,7 +8,18 @@ of the query's name lies beside this module, and the tests run it in DuckDB.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmill.llm import bpe, exact, licenses, quality, token_counts, token_files
+from cardmill.llm import (
+    bpe,
+    contamination,
+    exact,
+    licenses,
+    lines,
+    near_duplicates,
+    quality,
+    substrings,
+    token_counts,
+    token_files,
+)
 from cardmill.llm.corpus import read_corpus_table
 from cardmill.llm.vocabulary import tokenizer_path
 from cardmill.sources.storage import scratch_folder
@@ -34,6 +45,21 @@ def _n_tokens() -> Column:
     return (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
 
 
+def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's text without the lines that equal or resemble an earlier line anywhere."""
+    docs = read_corpus_table(spark, tables, "documents").select("doc_id", "text")
+    cut = lines.drop_lines(docs, lines.duplicate_lines(docs), report_as="removed_lines")
+    return cut.withColumn("n_removed", F.size("removed_lines").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document without the runs of 50 words that an earlier document has."""
+    docs = read_corpus_table(spark, tables, "documents")
+    return substrings.remove_repeated_passages(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "repeats"
+    )
+
+
 def count_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is longer than a model's context."""
     docs = read_corpus_table(spark, tables, "documents")
@@ -63,6 +89,12 @@ def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     return exact.exact_duplicates(read_corpus_table(spark, tables, "documents"))
 
 
+def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's class of near copies, named by its smallest id, which is the one to keep."""
+    docs = read_corpus_table(spark, tables, "documents")
+    return near_duplicates.near_duplicate_groups(docs).drop("key")
+
+
 def packed_token_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Write the corpus as bit-packed ids, and give each document's place and checksum as read."""
     docs, store = read_corpus_table(spark, tables, "documents"), scratch_folder(spark, "tokens")
@@ -82,6 +114,24 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     ).withColumn("predicted", (F.col("score") >= quality.ACCEPTED_SCORE).cast("int"))
 
 
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each document holds benchmark items, and if so which, how closely and where."""
+    docs = read_corpus_table(spark, tables, "documents")
+    matches = contamination.benchmark_matches(docs, read_corpus_table(spark, tables, "benchmark"))
+    match = F.struct("item_id", "similarity", "start_word", "end_word")
+    leaks = matches.groupBy("doc_id").agg(F.sort_array(F.collect_list(match)).alias("matches"))
+    return (
+        docs.select("doc_id")
+        .join(leaks.toDF("leaky_id", "matches"), F.expr("doc_id <=> leaky_id"), "left")
+        .selectExpr(
+            "doc_id",
+            "matches IS NOT NULL AS contaminated",
+            "coalesce(array_max(matches.similarity), 0D) AS similarity",
+            "coalesce(matches, array()) AS matches",
+        )
+    )
+
+
 def license_notices(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's licence notices with their spans, and the similarity of the best as score.
 
