@@ -51,6 +51,13 @@ def owners(sizes: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(sizes)), sizes)
 
 
+def byte_runs(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of non-null binary values, one after the other, and their offsets."""
+    _, offsets, data = (values := values.cast(pa.large_binary())).buffers()
+    bounds = np.frombuffer(offsets, np.int64)[values.offset :][: len(values) + 1]
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """The lists that ``offsets`` cut out of ``values``."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
@@ -112,3 +119,42 @@ def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
         padded = chain(padded[:-step], padded[step:])
         covered += step
     return padded
+
+
+class IntegerMap:
+    """A hash table from non-negative integers to integers that looks up whole arrays at once."""
+
+    def __init__(self) -> None:
+        self.size = 0
+        self._keys, self._values = np.full(2**10, -1), np.zeros(2**10, np.int64)
+
+    def get(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The value of each key, which is 0 if it is absent, and the places of the absent keys."""
+        slots, absent = self._find(keys)
+        return self._values[slots], absent
+
+    def add(self, keys: np.ndarray, values: np.ndarray) -> None:
+        """Store distinct keys that are all absent."""
+        self.size += len(keys)
+        if 3 * self.size > len(self._keys):
+            used, slots = self._keys >= 0, 2 ** (3 * self.size).bit_length()
+            keys, values = np.append(self._keys[used], keys), np.append(self._values[used], values)
+            self._keys, self._values = np.full(slots, -1), np.zeros(slots, np.int64)
+        while len(keys):
+            slots, _ = self._find(keys)
+            self._keys[slots] = keys
+            placed = self._keys[slots] == keys
+            self._values[slots[placed]] = values[placed]
+            keys, values = keys[~placed], values[~placed]
+
+    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By linear probing, each key's slot or else a free one; and which keys are absent."""
+        mask = len(self._keys) - 1
+        slots = (keys * 0x2545F4914F6CDD1D >> (64 - mask.bit_length())) & mask
+        found = self._keys[slots]
+        probing = np.flatnonzero((found != keys) & (found >= 0))
+        while len(probing):
+            slots[probing] = further = (slots[probing] + 1) & mask
+            found[probing] = there = self._keys[further]
+            probing = probing[(there != keys[probing]) & (there >= 0)]
+        return slots, np.flatnonzero(found < 0)

@@ -1,41 +1,34 @@
 """BPE encoding and decoding as streams, with results equal to the ``tokenizers`` library's.
 
-The encoder pushes the bytes of each pre-token through :meth:`MergeList.stream`, which emits a token
-as soon as the merge list's lookahead shows it to be stable. The library only normalises and splits.
-The decoder feeds blocks of ids to a state machine that carries an unfinished character over.
+The encoder pushes the bytes of each piece of a text through a bounded buffer, and emits a token as
+soon as the merge list's lookahead shows it to be stable; see :meth:`MergeList.stream`. The decoder
+feeds blocks of ids to a state machine that carries an unfinished character over.
 """
 
 import codecs
 import json
-import re
-from array import array
 from collections.abc import Iterator
-from functools import cached_property
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from cardmill.errors import ConfigurationError
 from cardmill.llm.batches import SLICE_BYTES, row_slices
 from cardmill.llm.corpus import texts_of
 from cardmill.llm.merges import MergeList
+from cardmill.llm.pieces import Splitter
 from cardmill.llm.vocabulary import (
     BYTE_LETTERS,
-    Memo,
     TokenIds,
     TokenizerFile,
     ids_type,
-    text_encoder,
+    letters_to_bytes,
 )
 from cardmill.sources.storage import PathLike
 
 _IDS_AT_A_TIME = 2**16
-_PIECE_MEMO_BYTES = 24 * 2**20
-_LETTER_BYTES = {ord(letter): byte for byte, letter in enumerate(BYTE_LETTERS)}
 
 
 def encode(docs: DataFrame, tokenizer: PathLike, *, as_bytes: bool = False) -> DataFrame:
@@ -46,12 +39,16 @@ def encode(docs: DataFrame, tokenizer: PathLike, *, as_bytes: bool = False) -> D
     and length, and nothing is shuffled. A null or empty text has no ids.
     """
     file = TokenizerFile.read(docs.sparkSession, tokenizer)
-    encoder = docs.sparkSession.sparkContext.broadcast(StreamEncoder(file))
+    if "ByteLevel" not in json.dumps(file.settings["pre_tokenizer"]):
+        raise ConfigurationError("The tokenizer must split texts into byte-level pieces")
+    merges = docs.sparkSession.sparkContext.broadcast(MergeList(file.model))
+    before_merges = TokenizerFile(file.settings | {"model": None})
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        splitter = Splitter(before_merges)
         for batch in row_slices(batches, 2 * SLICE_BYTES):
-            ids = encoder.value.encode_texts(batch["text"]).to_arrow(as_bytes)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+            ids = splitter.encode(batch["text"], merges.value.encode_pieces)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids.to_arrow(as_bytes)})
 
     return texts_of(docs).mapInArrow(encoded, f"doc_id long, ids {ids_type(as_bytes)}")
 
@@ -84,48 +81,6 @@ def decode(encoded: DataFrame, tokenizer: PathLike, *, readable: bool = False) -
     return rows.mapInArrow(decoded, f"doc_id long, ids {kind}, text string")
 
 
-class StreamEncoder:
-    """A tokenizer prepared for streaming. Its memos fill up in the worker that uses it."""
-
-    def __init__(self, file: TokenizerFile):
-        if "ByteLevel" not in json.dumps(file.settings["pre_tokenizer"]):
-            raise ConfigurationError("The tokenizer must split texts into byte-level pieces")
-        self.merges = MergeList(file.model)
-        self._special_ids = file.special_ids
-        longest_first = sorted(self._special_ids, key=len, reverse=True)
-        self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._by_word = file.ignores_white_space
-        no_model = {"type": "BPE", "vocab": {}, "merges": []}
-        self._splitter_json = file.as_json(model=no_model, added_tokens=[])
-        self._pieces = Memo(_PIECE_MEMO_BYTES)
-
-    @cached_property
-    def encode_texts(self):
-        """The function from a column of texts to their :class:`TokenIds`."""
-        splitter = Tokenizer.from_str(self._splitter_json)
-        normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
-        split = splitter.pre_tokenizer.pre_tokenize_str
-
-        def packed_ids(text: str) -> bytes:
-            packed = []
-            for place, part in enumerate(self._specials.split(text)):
-                if place % 2:
-                    packed.append(array("I", [self._special_ids[part]]).tobytes())
-                else:
-                    packed.extend(self._of_piece(piece) for piece, _ in split(normalize(part)))
-            return b"".join(packed)
-
-        return text_encoder(lambda texts: map(packed_ids, texts), self._by_word)
-
-    def _of_piece(self, piece: str) -> bytes:
-        if (ids := self._pieces.get(piece)) is None:
-            data, merges = piece.translate(_LETTER_BYTES).encode("latin-1"), self.merges
-            inner = map(merges.of_byte.__getitem__, data[:-1])
-            ids = array("I", merges.stream(chain(inner, [merges.of_last_byte[data[-1]]]))).tobytes()
-            self._pieces.learn(piece, ids)
-        return ids
-
-
 def token_spellings(file: TokenizerFile, readable: bool) -> tuple[pa.Array, int]:
     """The bytes of each id and, last, of an unknown id; and how many to drop at a text's start."""
     decoder = file.settings["decoder"]
@@ -138,8 +93,8 @@ def token_spellings(file: TokenizerFile, readable: bool) -> tuple[pa.Array, int]
             return f" {token}".encode()
         if readable and word_end and token.endswith(word_end):
             return spelled(token.removesuffix(word_end)) + b" "
-        if all(ord(letter) in _LETTER_BYTES for letter in token):
-            return token.translate(_LETTER_BYTES).encode("latin-1")
+        if all(letter in BYTE_LETTERS for letter in token):
+            return letters_to_bytes(token)
         return token.encode()
 
     by_id = {id_: spelled(token) for token, id_ in (file.model["vocab"] | file.special_ids).items()}

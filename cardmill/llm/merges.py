@@ -2,11 +2,20 @@
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from heapq import heapify, heappop, heappush
-from itertools import islice
+from itertools import chain, islice, pairwise
+
+import numpy as np
+import pyarrow as pa
 
 from cardmill.errors import ConfigurationError
-from cardmill.llm.vocabulary import BYTE_LETTERS
+from cardmill.llm.batches import IntegerMap, byte_runs, offsets_of, ranges
+from cardmill.llm.vocabulary import BYTE_LETTERS, TokenIds
+
+# Short pieces are merged side by side, in the narrowest of these buffers that holds them.
+_BUFFER_WIDTHS = (0, 7, 11, 15, 23, 63)
+_BUFFERS_AT_A_TIME = 8_192
 
 
 class MergeList:
@@ -102,3 +111,60 @@ class MergeList:
                 yield token
             buffer = buffer[emitted:] + more
         yield from self.apply(buffer)
+
+    def encode_pieces(self, pieces: pa.Array) -> TokenIds:
+        """The tokens of non-empty pieces of bytes.
+
+        A long piece is streamed. A short one ends within its first buffer, which makes all its
+        tokens stable at once, so the buffers of many are merged together.
+        """
+        data, offsets = byte_runs(pieces)
+        sizes = np.diff(offsets)
+        long = np.flatnonzero(sizes > _BUFFER_WIDTHS[-1])
+        streamed = [self._stream_piece(data[offsets[at] : offsets[at + 1]]) for at in long]
+        order, parts = [long], [TokenIds.from_arrow(pa.array(streamed, pa.list_(pa.int32())))]
+        for narrower, width in pairwise(_BUFFER_WIDTHS):
+            fitting = np.flatnonzero((sizes > narrower) & (sizes <= width))
+            for start in range(0, len(fitting), _BUFFERS_AT_A_TIME):
+                order.append(some := fitting[start : start + _BUFFERS_AT_A_TIME])
+                content = data[ranges(offsets[some], sizes[some])]
+                parts.append(self._apply_to_buffers(content, sizes[some], width + 1))
+        return TokenIds.concatenate(parts).take(np.argsort(np.concatenate(order), kind="stable"))
+
+    def _stream_piece(self, piece: np.ndarray) -> np.ndarray:
+        inner = map(self.of_byte.__getitem__, piece[:-1].data)
+        return np.fromiter(self.stream(chain(inner, [self.of_last_byte[piece[-1]]])), np.int32)
+
+    @cached_property
+    def _tables(self) -> tuple[IntegerMap, np.ndarray, np.ndarray]:
+        """The priority of each pair, from 1 for the last; the token it makes; and token lengths."""
+        left, right, merged = np.array(self.merges[::-1], np.int64).reshape(-1, 3).T
+        priorities, lengths = IntegerMap(), np.zeros(max(self.lengths) + 1, np.int64)
+        priorities.add(left << 32 | right, np.arange(len(merged)) + 1)
+        lengths[list(self.lengths)] = list(self.lengths.values())
+        return priorities, np.append(0, merged), lengths
+
+    def _apply_to_buffers(self, content: np.ndarray, sizes: np.ndarray, width: int) -> TokenIds:
+        """:meth:`apply` on many pieces, each in a row that a void token pads: a merge per step."""
+        priorities, made, lengths = self._tables
+        void, rows = len(lengths), np.arange(len(sizes))
+        cells, ends = ranges(rows * width, sizes), offsets_of(sizes)[1:] - 1
+        tokens = np.full(len(sizes) * width, void)
+        tokens[cells] = np.array(self.of_byte)[content]
+        tokens[cells[ends]] = np.array(self.of_last_byte)[content[ends]]
+
+        def priority(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            return priorities.get(left << 32 | right)[0]
+
+        best, before = np.zeros(len(tokens), np.int32), np.arange(-1, len(tokens) - 1)
+        best[cells] = priority(tokens[cells], tokens[cells + 1])
+        while len(rows):
+            at = rows * width + best.reshape(-1, width)[rows].argmax(axis=1)
+            rows, at = rows[best[at] > 0], at[best[at] > 0]
+            merged, second, previous = made[best[at]], at + lengths[tokens[at]], before[at]
+            after = at + lengths[merged]
+            tokens[at], tokens[second], best[second], before[after] = merged, void, 0, at
+            best[at] = priority(merged, tokens[after])
+            best[previous] = priority(tokens[previous], merged)
+        real = tokens != void
+        return TokenIds(tokens[real].astype("<u4"), offsets_of(real.reshape(-1, width).sum(axis=1)))

@@ -11,13 +11,13 @@ holds whole documents and starts on a byte. Id ``i`` of a document is therefore
 """
 
 import uuid
-from array import array
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from cardmill.llm.batches import SLICE_BYTES, offsets_of, row_slices
+from cardmill.llm.batches import SLICE_BYTES, byte_runs, cuts, offsets_of, row_slices
 from cardmill.llm.corpus import texts_of
-from cardmill.llm.vocabulary import TokenIds, TokenizerFile, ids_type, text_encoder
+from cardmill.llm.pieces import Splitter
+from cardmill.llm.vocabulary import BYTE_LETTERS, TokenIds, TokenizerFile, ids_type
 from cardmill.plans.partitioning import shuffle_partitions
 from cardmill.sources.storage import Location, PathLike, replacing, working_folder
 from cardmill.sources.tables import small_table, write_table
@@ -36,6 +37,10 @@ INDEX = (
     "doc_id long, start long, n_tokens long, shard long, block_offset long, position long, bits long"
 )
 
+# A worker remembers the ids of pieces up to this many bytes of them.
+_REMEMBERED_BYTES = 4 * 2**20
+_BYTES_PER_CALL = 2_000
+
 
 def pack_bits(ids: np.ndarray, bits: int) -> bytes:
     """``ids`` in ``bits`` bits each, padded with zeros to a whole byte."""
@@ -122,20 +127,64 @@ def read_token_ids(index: DataFrame, path: PathLike, *, as_bytes: bool = False)
 
 
 class _Encoder:
-    """The library's tokenizer, which is built and keeps its memo in the worker that uses it."""
+    """Encodes with the ``tokenizers`` library.
+
+    If the vocabulary drops white space and marks word ends, the library is given just the distinct
+    pieces that this worker does not remember, many to a call. Otherwise it gets the whole texts.
+    """
 
     def __init__(self, file: TokenizerFile):
-        self._json, self._by_word = file.as_json(), file.ignores_white_space
-        self.bits = max(1, max(Tokenizer.from_str(self._json).get_vocab().values()).bit_length())
+        ids = Tokenizer.from_str(file.as_json()).get_vocab()
+        self.bits = max(1, max(ids.values()).bit_length())
+        self._before_merges = TokenizerFile(file.settings | {"model": None})
+        word_end = file.ignores_white_space and file.model.get("end_of_word_suffix")
+        if word_end:
+            self._ends_piece = np.zeros(2**self.bits, bool)
+            self._ends_piece[[id_ for token, id_ in ids.items() if token.endswith(word_end)]] = True
+            spaced = {"type": "CharDelimiterSplit", "delimiter": " "}
+            self._json = file.as_json(normalizer=None, pre_tokenizer=spaced, added_tokens=[])
+        else:
+            self._ends_piece, self._json = None, file.as_json()
+        self._known = pa.table({"piece": pa.array([], pa.binary()), "ids": pa.array([], pa.binary())})
 
     @cached_property
-    def encode_texts(self):
-        tokenizer = Tokenizer.from_str(self._json)
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(self._json)
 
-        def packed_ids(text: str) -> bytes:
-            return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-        return text_encoder(lambda texts: map(packed_ids, texts), self._by_word)
+    @cached_property
+    def _splitter(self) -> Splitter:
+        return Splitter(self._before_merges)
+
+    def encode_texts(self, texts: pa.Array) -> TokenIds:
+        if self._ends_piece is not None:
+            return self._splitter.encode(texts, self._remembering)
+        return TokenIds.from_arrow(pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.int32())))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _remembering(self, pieces: pa.Array) -> TokenIds:
+        """Frequent pieces come early, so a full memory learns no more."""
+        places = pc.index_in(self._known["piece"], pieces)
+        recalled, places = self._known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(pieces)), places)
+        learned = self._of_pieces(pieces.take(new)).to_arrow(as_bytes=True)
+        if self._known["piece"].nbytes < _REMEMBERED_BYTES:
+            more = pa.table({"piece": pieces.take(new), "ids": learned})
+            self._known = pa.concat_tables([self._known, more])
+        found = pa.concat_arrays([*recalled.chunks, learned])
+        return TokenIds.from_arrow(found.take(np.argsort(np.append(places, new))))
+
+    def _of_pieces(self, pieces: pa.Array) -> TokenIds:
+        data, offsets = byte_runs(pieces)
+        letters = np.frombuffer(BYTE_LETTERS.encode("utf-16-le"), "<u2")[data]
+        spaced = np.insert(letters, offsets[1:], ord(" ")).tobytes().decode("utf-16-le")
+        calls = (
+            self._ids(spaced[offsets[start] + start : offsets[end] + end])
+            for start, end in cuts(np.diff(offsets), _BYTES_PER_CALL)
+        )
+        ids = np.fromiter(chain.from_iterable(calls), "<u4")
+        return TokenIds(ids, np.append(0, np.flatnonzero(self._ends_piece[ids]) + 1))
 
 
 def _shard_path(root: str, shard: int) -> str:
@@ -146,7 +195,7 @@ def _write_shard(
     batches: Iterator[pa.RecordBatch], uri: str, encoder: _Encoder, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     """Write this task's shard, and give its index rows with ``start`` counted within the shard."""
-    blocks = row_slices(batches, 2 * SLICE_BYTES)
+    blocks = row_slices(batches, 4 * SLICE_BYTES)
     if (first := next(blocks, None)) is None:
         return
     files, root = FileSystem.from_uri(uri)

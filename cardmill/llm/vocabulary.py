@@ -2,9 +2,8 @@
 
 import json
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from cardmill.errors import ConfigurationError
-from cardmill.llm.batches import Words, list_array, offsets_of
+from cardmill.llm.batches import byte_runs, list_array, offsets_of
 from cardmill.sources.storage import Location, PathLike
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -20,15 +19,13 @@ TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 # A tokenizer is broadcast, so its file may not be larger than this.
 MAX_TOKENIZER_BYTES = 64 * 2**20
 
-_MEMO_BYTES = 64 * 2**20
-_MEMO_ENTRY_BYTES = 140
-
 # Printable Latin-1 bytes stand for themselves; the others take the code points from 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
 BYTE_LETTERS = "".join(
     chr(byte if byte in _PRINTABLE else 256 + _UNPRINTABLE.index(byte)) for byte in range(256)
 )
+_LETTER_BYTES = {ord(letter): byte for byte, letter in enumerate(BYTE_LETTERS)}
 
 # The split pattern of vocabularies with word ends, which drops all white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -38,6 +35,7 @@ _WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
+_TO_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
 _WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -45,6 +43,11 @@ _WORDWISE_NORMALIZERS = [
 ]
 
 
+def letters_to_bytes(spelled: str) -> bytes:
+    """The bytes that a string of :data:`BYTE_LETTERS` stands for."""
+    return spelled.translate(_LETTER_BYTES).encode("latin-1")
+
+
 def tokenizer_path(name: str, folder: PathLike | None = None) -> str:
     """The file ``name`` in ``folder``, which defaults to the one in ``TOKENIZER_DIR``."""
     folder = folder or os.environ.get(TOKENIZER_FOLDER_VARIABLE)
@@ -87,7 +90,7 @@ class TokenizerFile:
         splitters = _steps(self.settings["pre_tokenizer"], "pretokenizers")
         added = [token["content"] for token in self.settings["added_tokens"]]
         return (
-            splitters[:1] == [_WORD_SPLIT]
+            splitters == [_WORD_SPLIT, _TO_BYTES]
             and all(step in _WORDWISE_NORMALIZERS for step in normalizers)
             and all(content.split() == [content] for content in added)
         )
@@ -113,11 +116,21 @@ class TokenIds:
         if pa.types.is_list(column.type):
             sizes = pc.list_value_length(column).fill_null(0).to_numpy()
             return cls(column.flatten().fill_null(-1).to_numpy().astype("<u4"), offsets_of(sizes))
-        column = column.fill_null(b"").cast(pa.large_binary())
-        _, offsets, data = column.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[column.offset :][: len(column) + 1]
-        ids = np.frombuffer(data[bounds[0] : bounds[-1]], "<u4")
-        return cls(ids, (bounds - bounds[0]) // 4)
+        data, offsets = byte_runs(column.fill_null(b""))
+        return cls(data.view("<u4"), offsets // 4)
+
+    @classmethod
+    def concatenate(cls, parts: Sequence["TokenIds"]) -> "TokenIds":
+        sizes = np.concatenate([np.diff(part.offsets) for part in parts])
+        return cls(np.concatenate([part.ids for part in parts]), offsets_of(sizes))
+
+    def take(self, texts: np.ndarray) -> "TokenIds":
+        """The texts with these numbers."""
+        return self.from_arrow(self.to_arrow(as_bytes=True).take(texts))
+
+    def joined(self, offsets: np.ndarray) -> "TokenIds":
+        """The runs of texts between these offsets, each as one text."""
+        return TokenIds(self.ids, self.offsets[offsets])
 
     def to_arrow(self, as_bytes: bool) -> pa.Array:
         """An array of integers for each text, or the bytes of little-endian 32-bit integers."""
@@ -134,47 +147,3 @@ class TokenIds:
 def ids_type(as_bytes: bool) -> str:
     """The Spark type of :meth:`TokenIds.to_arrow`."""
     return "binary" if as_bytes else "array<int>"
-
-
-class Memo(dict):
-    """Packed ids by string, within a fixed number of bytes.
-
-    Frequent strings come early, so a full memo forgets the later half of what it has learned.
-    """
-
-    def __init__(self, limit: int = _MEMO_BYTES):
-        super().__init__()
-        self._room = limit
-
-    def learn(self, text: str, ids: bytes) -> None:
-        self[text] = ids
-        self._room -= _MEMO_ENTRY_BYTES + len(text) + len(ids)
-        if self._room < 0:
-            for late in list(islice(reversed(self), len(self) // 2 + 1)):
-                self._room += _MEMO_ENTRY_BYTES + len(late) + len(self.pop(late))
-
-
-def text_encoder(
-    encode: Callable[[list[str]], Iterable[bytes]], by_word: bool
-) -> Callable[[pa.Array], TokenIds]:
-    """Apply ``encode``, which gives strings their packed ids, to columns of texts.
-
-    With ``by_word`` it sees only the distinct words that are not remembered from earlier texts.
-    """
-    memo = Memo()
-
-    def whole(texts: pa.Array) -> TokenIds:
-        return TokenIds.from_arrow(pa.array(encode(texts.to_pylist()), pa.large_binary()))
-
-    def word_by_word(texts: pa.Array) -> TokenIds:
-        words = Words.of(texts)
-        distinct = words.distinct.to_numpy(zero_copy_only=False)
-        known = list(map(memo.get, distinct))
-        new = [place for place, ids in enumerate(known) if ids is None]
-        for place, ids in zip(new, encode(distinct[new].tolist())):
-            known[place] = ids
-            memo.learn(distinct[place], ids)
-        of_words = TokenIds.from_arrow(pa.array(known, pa.large_binary()).take(words.codes))
-        return TokenIds(of_words.ids, of_words.offsets[words.offsets])
-
-    return word_by_word if by_word else whole

@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from itertools import accumulate, count, islice
+from itertools import accumulate, batched, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +13,11 @@ from hypothesis import strategies as st
 from cardmill.errors import ConfigurationError
 from cardmill.llm import bpe, token_files
 from cardmill.llm.merges import MergeList
+from cardmill.llm.pieces import Splitter
 from cardmill.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from cardmill.llm.token_counts import count_texts, count_tokens
 from cardmill.llm.transducer import CountingTransducer
-from cardmill.llm.vocabulary import BYTE_LETTERS, Memo, TokenizerFile, tokenizer_path
+from cardmill.llm.vocabulary import BYTE_LETTERS, TokenizerFile, tokenizer_path
 from tests.llm.support import ODD_TEXTS, TOKENIZERS, corpus, library_ids, library_tokenizer, prose
 from tests.support import frame, plan_of, rows_of
 
@@ -40,8 +41,8 @@ def machine(files):
 
 
 @pytest.fixture(scope="module")
-def encoders(files):
-    return {name: bpe.StreamEncoder(file) for name, file in files.items()}
+def merge_lists(files):
+    return {name: MergeList(file.model) for name, file in files.items()}
 
 
 def model_of(*merges: str) -> dict:
@@ -94,24 +95,39 @@ def test_the_lookahead_covers_a_chain_in_which_the_last_byte_decides_the_first_t
         assert list(merges.stream(symbols)) == merges.apply(symbols)
 
 
-def test_an_endless_word_gives_tokens_from_a_bounded_buffer(encoders):
-    merges, read = encoders[WORD_TOKENIZER].merges, count()
+def test_an_endless_word_gives_tokens_from_a_bounded_buffer(merge_lists):
+    merges, read = merge_lists[WORD_TOKENIZER], count()
     endless = (merges.of_byte[b"interesting"[place % 11]] for place in read)
     emitted = sum(merges.lengths[token] for token in islice(merges.stream(endless), 5_000))
     assert next(read) - emitted <= 10 * merges.lookahead
 
 
 @pytest.mark.parametrize("name", TOKENIZERS)
-def test_any_text_encodes_as_in_the_library(encoders, name):
+def test_any_text_encodes_as_in_the_library(files, merge_lists, name):
+    splitter, for_files = Splitter(files[name]), token_files._Encoder(files[name])
+
     @settings(max_examples=300, deadline=None)
     @given(TEXTS)
     def check(texts):
-        encoded = encoders[name].encode_texts(pa.array(texts))
-        assert [ids.tolist() for ids in encoded] == [library_ids(name, text) for text in texts]
+        column = pa.array(texts)
+        streamed = splitter.encode(column, merge_lists[name].encode_pieces)
+        for encoded in (streamed, for_files.encode_texts(column)):
+            assert [ids.tolist() for ids in encoded] == [library_ids(name, text) for text in texts]
 
     check()
 
 
+def test_characters_of_every_script_split_as_in_the_library(files, merge_lists, machine):
+    codes = [*range(0x3400), *range(0xA000, 0xAD00), *range(0xF900, 0x1FB00), 0x2F800, 0xE0001]
+    samples = [f"{chr(code)}a{chr(code)}{chr(code + 1)}'s" for code in codes]
+    texts = [" ".join(some) for some in batched(samples, 500)]
+    splitter, merges = Splitter(files[WORD_TOKENIZER]), merge_lists[WORD_TOKENIZER]
+    for text, ids in zip(texts, splitter.encode(pa.array(texts), merges.encode_pieces), strict=True):
+        assert ids.tolist() == library_ids(WORD_TOKENIZER, text)
+    counts = [len(library_ids(BYTE_TOKENIZER, text)) for text in texts[:30]]
+    assert count_texts(machine, texts[:30]).tolist() == counts
+
+
 @pytest.mark.parametrize("name", TOKENIZERS)
 def test_ids_fed_one_by_one_decode_as_in_the_library(files, name):
     decoder = bpe.StreamDecoder(*bpe.token_spellings(files[name], readable=False))
@@ -145,13 +161,6 @@ def test_readable_decoding_restores_bytes_and_skips_null_ids(spark):
     assert rows_of(decoded, "doc_id", "text") == [(1, "café 世界 "), (2, "")]
 
 
-def test_a_full_memo_keeps_what_it_learned_first():
-    memo = Memo(10_000)
-    for number in range(1_000):
-        memo.learn(str(number), b"1234")
-    assert "0" in memo and len(memo) < 100
-
-
 @given(st.integers(1, 32), st.lists(st.integers(0, 2**32 - 1)), st.integers(0, 20))
 def test_bits_unpack_from_any_position(bits, values, skipped):
     ids = np.array([value % 2**bits for value in values], "<u4")
