@@ -22,7 +22,7 @@ from cardmill.sources.storage import PathLike
 
 CHUNK_CHARACTERS = 64
 # A worker that has compiled this many transitions drops them, and compiles anew what it meets.
-KEPT_TRANSITIONS = 600_000
+KEPT_TRANSITIONS = 1_200_000
 
 _CHUNKS_AT_A_TIME = 20_000
 _UNUSED = -1
@@ -62,7 +62,7 @@ def count_texts(
 
     state, running = START, [np.zeros(1, np.int64)]
     for start in range(0, len(stream), _CHUNKS_AT_A_TIME * width):
-        if machine.transitions > kept_transitions:
+        if machine.transitions.size > kept_transitions:
             state = machine.forget(state)
         part = stream[start : start + _CHUNKS_AT_A_TIME * width]
         chunks = np.frombuffer(part.encode("utf-32-le", "surrogatepass"), "<u4").reshape(-1, width)
@@ -72,6 +72,33 @@ def count_texts(
     return np.diff(np.concatenate(running)[offsets_of(sizes)])
 
 
+class _Runs:
+    """A first run of every chunk, with the state and the count before each of its characters."""
+
+    def __init__(self, machine: CountingTransducer, chunks: np.ndarray, states: np.ndarray):
+        self._machine, self._characters = machine, np.ascontiguousarray(chunks.T)
+        self._states, self._counts = [states], [np.zeros(len(chunks), np.int64)]
+        for characters in self._characters:
+            states, emitted = machine.step(states, characters)
+            self._states.append(states)
+            self._counts.append(self._counts[-1] + emitted)
+
+    def outcome(self, chunks: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The last state and the count of these chunks when entered in these states."""
+        last, total = self._states[-1][chunks], np.zeros(len(chunks), np.int64)
+        apart = np.arange(len(chunks))
+        for characters, first_states, counted in zip(self._characters, self._states, self._counts):
+            met = states == first_states[chunks]
+            total[apart[met]] += self._counts[-1][chunks[met]] - counted[chunks[met]]
+            apart, chunks, states = apart[~met], chunks[~met], states[~met]
+            if not len(apart):
+                break
+            states, emitted = self._machine.step(states, characters[chunks])
+            total[apart] += emitted
+        last[apart] = states
+        return last, total
+
+
 @dataclass(frozen=True)
 class StateMaps:
     """Chunk ``i`` takes state ``entries[i, j]`` to ``entries[i + 1, exits[i, j]]``.
@@ -88,17 +115,16 @@ class StateMaps:
         """The maps of consecutive chunks, of which the first is entered in the state ``first``.
 
         Each chunk runs from the start state, and then from every further state in which the chunk
-        before it was left. The machine forgets its past at most word ends, so that soon stops.
+        before it was left. The machine forgets its past at most word ends, so that soon stops, and
+        a further run mostly falls in with the first after a few characters.
         """
         entries = np.full((len(chunks) + 1, 1), START)
         entries[0] = first
         exits, counts = np.zeros((2, len(chunks), 1), np.int64)
         chunk, column = np.arange(len(chunks)), np.zeros(len(chunks), np.int64)
+        runs = _Runs(machine, chunks, entries[:-1, 0])
         while len(chunk):
-            states, total = entries[chunk, column], 0
-            for characters in np.ascontiguousarray(chunks[chunk].T):
-                states, emitted = machine.step(states, characters)
-                total += emitted
+            states, total = runs.outcome(chunk, entries[chunk, column])
             if (entries[chunk + 1, -1] != _UNUSED).any():
                 entries = np.pad(entries, [(0, 0), (0, 1)], constant_values=_UNUSED)
                 exits, counts = np.pad([exits, counts], [(0, 0), (0, 0), (0, 1)])

@@ -20,6 +20,7 @@ import numpy as np
 from tokenizers.pre_tokenizers import ByteLevel
 
 from cardmill.errors import ConfigurationError
+from cardmill.llm.batches import IntegerMap
 from cardmill.llm.merges import MergeList
 from cardmill.llm.vocabulary import TokenizerFile
 
@@ -142,18 +143,18 @@ class CountingTransducer:
     def forget(self, state: int) -> int:
         """Drop all compiled transitions, to free their memory. Gives the new number of ``state``."""
         start, kept = self._states[START], self._states[state]
-        self._states, self._numbers, self.transitions = [start], {start: START}, 0
-        self._keys, self._values = np.full(2**10, -1), np.zeros(2**10, np.int64)
+        self._states, self._numbers, self.transitions = [start], {start: START}, IntegerMap()
         return self._number(kept)
 
     def step(self, states: np.ndarray, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The next state and the count emitted, for many states and code points at once."""
         keys = states << _CHARACTER_BITS | characters
-        slots, absent = self._find(keys)
+        values, absent = self.transitions.get(keys)
         if len(absent):
-            self._compile(np.unique(keys[absent]))
-            slots, _ = self._find(keys)
-        values = self._values[slots]
+            new, places = np.unique(keys[absent], return_inverse=True)
+            compiled = np.array([self._compile(key) for key in new.tolist()])
+            self.transitions.add(new, compiled)
+            values[absent] = compiled[places]
         return values & 0xFFFFFFFF, values >> 32
 
     def _number(self, state: bytes) -> int:
@@ -162,31 +163,8 @@ class CountingTransducer:
             self._states.append(state)
         return number
 
-    def _compile(self, keys: np.ndarray) -> None:
-        values = []
-        for state, code in zip(*[part.tolist() for part in divmod(keys, 2**_CHARACTER_BITS)]):
-            configuration = _Configuration(self, self._states[state])
-            configuration.read(chr(code))
-            values.append(configuration.emitted << 32 | self._number(configuration.state()))
-        values = np.array(values)
-        self.transitions += len(keys)
-        if 3 * self.transitions > len(self._keys):
-            used, size = self._keys >= 0, 2 ** (3 * self.transitions).bit_length()
-            keys, values = np.append(keys, self._keys[used]), np.append(values, self._values[used])
-            self._keys, self._values = np.full(size, -1), np.zeros(size, np.int64)
-        while len(keys):
-            slots, _ = self._find(keys)
-            self._keys[slots] = keys
-            placed = self._keys[slots] == keys
-            self._values[slots[placed]] = values[placed]
-            keys, values = keys[~placed], values[~placed]
-
-    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By linear probing, each key's slot or else a free one; and which keys are absent."""
-        mask = len(self._keys) - 1
-        slots = (keys * 0x2545F4914F6CDD1D >> (64 - mask.bit_length())) & mask
-        missed = probing = np.flatnonzero(self._keys[slots] != keys)
-        while len(probing := probing[self._keys[slots[probing]] >= 0]):
-            slots[probing] = (slots[probing] + 1) & mask
-            probing = probing[self._keys[slots[probing]] != keys[probing]]
-        return slots, missed[self._keys[slots[missed]] < 0]
+    def _compile(self, key: int) -> int:
+        state, code = divmod(key, 2**_CHARACTER_BITS)
+        configuration = _Configuration(self, self._states[state])
+        configuration.read(chr(code))
+        return configuration.emitted << 32 | self._number(configuration.state())
