@@ -31,15 +31,15 @@ def benchmark_matches(
 ) -> DataFrame:
     """The best window for each ``doc_id`` and ``item_id`` that match, with its ``similarity``.
 
-    ``benchmark`` has ``item_id`` and ``text``. Words are lower-cased runs of letters and digits, and
-    ``start_word`` and ``end_word`` count them from 0, the end excluded. A shingle weighs as often as
-    it occurs, and the similarity is the share of the item's weight that the window also has. Every
-    window within ``radius`` bits of an item is found. At the default, that takes in all verbatim
-    copies and over 99% of the windows at the very threshold.
-
-    An item shorter than a shingle is one shingle, and a document shorter than an item is one window.
-    Null and empty texts match nothing. Rows that share an id, a null one too, are searched one by
-    one and reported together; so are items.
+    ``benchmark`` has ``item_id`` and ``text``. Words are lower-cased runs of letters and digits,
+    and ``start_word`` and ``end_word`` count them from 0, the end excluded. A shingle weighs as
+    often as it occurs, and the similarity is the share of the item's weight that the window also
+    has. Every window within ``radius`` bits of an item is found. At the default, that takes in all
+    verbatim copies and over 99% of the windows at the very threshold.
+
+    An item shorter than a shingle is one shingle, and a document shorter than an item is one
+    window. Null and empty texts match nothing. Rows that share an id, a null one too, are searched
+    one by one and reported together; so are items.
     """
     items = snapshot(_items(benchmark, shingle_words))
     widths = [width for (width,) in items.select("width").distinct().collect()] or [shingle_words]
@@ -74,7 +74,7 @@ def benchmark_matches(
     candidates = lookup_join(keyed, near_items, "key", spread_by="doc_id", how="inner")
 
     share = _shared_weight("shingles", "wanted") / F.col("size")
-    best = F.max(F.struct("similarity", (-F.col("start_word")).alias("early"), "start_word", "end_word"))
+    best = F.expr("max(struct(similarity, -start_word AS early, start_word, end_word))")
     return (
         evaluate_once(candidates, "similarity", share)
         .where(F.col("similarity") >= similarity)
@@ -86,7 +86,8 @@ def benchmark_matches(
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
     """The rows of ``docs``, unchanged, whose id has none of the :func:`benchmark_matches`."""
-    return without_ids(docs, benchmark_matches(docs, benchmark, **options).select("doc_id").distinct())
+    matches = benchmark_matches(docs, benchmark, **options)
+    return without_ids(docs, matches.select("doc_id").distinct())
 
 
 def _shingle(start: Column, width: int) -> Column:
@@ -141,7 +142,7 @@ def _windows(hits: DataFrame, similarity: float) -> DataFrame:
         .agg(F.collect_set(F.struct("start", "shingle")).alias("hits"))
         .where(F.size("hits") >= enough)
     )
-    inside = F.filter("hits", lambda hit: (hit.start - F.col("start")).between(0, F.col("size") - 1))
+    inside = F.expr("filter(hits, hit -> hit.start >= start AND hit.start < start + size)")
     started = strips.withColumn("start", F.explode("hits.start")).where(own_strip == F.col("strip"))
     first = F.greatest(F.least("start", F.col("total") - F.col("size")), F.lit(0))
     return (

@@ -3,8 +3,8 @@
 See Christiani, "DartMinHash: Fast Sketching for Weighted Sets", 2020. Every element owns a plane of
 weight and rank, strewn with darts by a Poisson process that depends on the element alone. A set is
 hit by the darts below its weight for each element. Every dart falls on one coordinate of the
-signature, and a coordinate keeps its earliest dart. Two sets then agree on a coordinate with a chance
-of exactly their weighted Jaccard similarity, at a cost of elements *plus* coordinates.
+signature, and a coordinate keeps its earliest dart. Two sets then agree on a coordinate with a
+chance of exactly their weighted Jaccard similarity, at a cost of elements *plus* coordinates.
 """
 
 import math
@@ -91,7 +91,8 @@ def _darts(
     """All darts below each element's weight and rank limit: the element, the rank and a hash.
 
     Both axes are cut at 0, 1, 3, 7 and so on. Region ``(nu, rho)`` has an area of ``2**(nu + rho)``
-    and is cut into ``2**rho`` columns by ``2**nu`` rows, each cell with a Poisson(1) number of darts.
+    and is cut into ``2**rho`` columns by ``2**nu`` rows, each cell with a Poisson(1) number of
+    darts.
     """
     found = []
     heavy = np.arange(len(planes))

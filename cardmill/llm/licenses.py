@@ -114,7 +114,7 @@ class _Verifier:
             yield self.phrase[start:end], end
 
     def matches(self, line: str, origin: int) -> Iterator[tuple[int, int, int]]:
-        """``(edits, start, end)`` of the matches, given that a seed puts the start at ``origin``."""
+        """``(edits, start, end)`` of the matches that start near ``origin``, as a seed says."""
         slack = range(-self.notice.max_edits, self.notice.max_edits + 1)
 
         def spaces_near(place: int) -> list[int]:

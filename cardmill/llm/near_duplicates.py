@@ -38,6 +38,7 @@ TILE_SHINGLES = 100_000
 # A signature takes about as much working memory as this much text does.
 _SIGNATURE_BYTES = 2_000
 _BYTES_PER_SHINGLE = 8
+_SIGNED = "key struct<doc_id: long, variant: int>, digest binary, weight long, buckets array<long>"
 
 
 def near_duplicate_groups(
@@ -55,19 +56,23 @@ def near_duplicate_groups(
     pair at the threshold shares no band, and so is missed, once in 20,000 times.
 
     A text shorter than a shingle matches only the same words, so null and blank texts form one
-    group. Repeated rows all count, and exactly one row of a group is ``kept``. A null id ranks last.
-    ``key`` stands for a row's id and text, for :func:`keep_one_per_group`.
+    group. Repeated rows all count, and exactly one row of a group is ``kept``. A null id ranks
+    last. ``key`` stands for a row's id and text, for :func:`keep_one_per_group`.
     """
     sign = partial(_sign, width=shingle_words, bands=bands, rows_per_band=rows_per_band)
     link = partial(_link, width=shingle_words, similarity=similarity)
     texts = texts_of(docs).withColumn("key", _row_key())
     with working_folder(docs.sparkSession) as work:
-        schema = "key struct<doc_id: long, variant: int>, digest binary, weight long, buckets array<long>"
-        signed = texts.drop("doc_id").mapInArrow(sign, schema)
-        signed = write_table(signed.withColumn("node", F.monotonically_increasing_id()), work / "signed")
-
-        copied = signed.groupBy("digest").agg(F.min("node").alias("original"), F.count("*").alias("rows"))
-        copied = copied.where("rows > 1").drop("rows")
+        signed = texts.drop("doc_id").mapInArrow(sign, _SIGNED)
+        signed = signed.withColumn("node", F.monotonically_increasing_id())
+        signed = write_table(signed, work / "signed")
+
+        copied = (
+            signed.groupBy("digest")
+            .agg(F.min("node").alias("original"), F.count("*").alias("rows"))
+            .where("rows > 1")
+            .drop("rows")
+        )
         signed = lookup_join(signed, copied, "digest", spread_by="node").withColumn(
             "original", F.coalesce("original", "node")
         )
@@ -89,7 +94,8 @@ def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return kept
     one = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
-    return kept.union(beside(docs, _row_key(), repeated, "left_semi").groupBy("key").agg(one).select("row.*"))
+    copies = beside(docs, _row_key(), repeated, "left_semi")
+    return kept.union(copies.groupBy("key").agg(one).select("row.*"))
 
 
 def _row_key() -> Column:
@@ -141,7 +147,8 @@ def _components(texts: DataFrame, signed: DataFrame, link: partial, work: Locati
         )
 
     around_hubs = connected_components(links(_hub_tiles(seats, nodes)))
-    labelled = seats.join(around_hubs, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    labelled = seats.join(around_hubs, "node", "left")
+    labelled = labelled.withColumn("label", F.coalesce("label", "node"))
     bridges = links(_outsider_tiles(write_table(labelled, work / "labelled")))
     return connected_components(bridges.union(around_hubs))
 
@@ -202,7 +209,9 @@ def _outsider_tiles(seats: DataFrame) -> DataFrame:
     )
     members = lookup_join(seats, mixed, "bucket", spread_by="node", how="inner")
     probes = members.where("label != largest").select(
-        "*", _own("rows").alias("row"), F.explode(_every("columns")).alias("column"), F.lit(True).alias("probe")
+        "*", _own("rows").alias("row"), F.explode(
+            _every("columns")
+        ).alias("column"), F.lit(True).alias("probe")
     )
     targets = members.select("*", F.explode(_every("rows")), _own("columns"), F.lit(False))
     return (
@@ -212,7 +221,9 @@ def _outsider_tiles(seats: DataFrame) -> DataFrame:
     )
 
 
-def _link(batches: Iterator[pa.RecordBatch], width: int, similarity: float) -> Iterator[pa.RecordBatch]:
+def _link(
+    batches: Iterator[pa.RecordBatch], width: int, similarity: float
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, end in cuts(batch["weight"].to_numpy(), SLICE_BYTES // _BYTES_PER_SHINGLE):
             tiles = batch["members"][start:end]
@@ -224,7 +235,9 @@ def _link(batches: Iterator[pa.RecordBatch], width: int, similarity: float) -> I
             found = []
             for first, after in pairwise(bounds - bounds[0]):
                 tile = slice(first, after)
-                found += _spanning_links(sets[tile], labels[tile], probes[tile], targets[tile], similarity)
+                found += _spanning_links(
+                    sets[tile], labels[tile], probes[tile], targets[tile], similarity
+                )
             a, b = np.array(found, np.int64).reshape(-1, 2).T
             yield pa.record_batch({"a": a, "b": b})
 
@@ -250,7 +263,8 @@ def _spanning_links(
         possible = similar(np.minimum(shareable, shareable[probe]), probe, slice(None))
         others = np.flatnonzero(targets & possible & (labels != labels[probe]))
         if len(others):
-            own, theirs = slice(*sets.offsets[probe : probe + 2]), ranges(sets.offsets[others], sizes[others])
+            own = slice(*sets.offsets[probe : probe + 2])
+            theirs = ranges(sets.offsets[others], sizes[others])
             probe_weights[codes[own]] = sets.weights[own]
             overlap = np.minimum(probe_weights[codes[theirs]], sets.weights[theirs])
             probe_weights[codes[own]] = 0

@@ -112,7 +112,7 @@ class Splitter:
         return pieces, counts, np.flatnonzero(irregular)
 
     def _look_up(self, code: int) -> None:
-        """A character is regular if it normalises to one, and cannot combine with the one before."""
+        """A regular character normalises to one, and cannot combine with the one before."""
         character, normal = chr(code), self._normalize(chr(code))
         may_combine = any(
             unicodedata.category(each) in ("Mn", "Mc", "Me", "Cn") or ord(each) in _HANGUL_JAMO
@@ -122,5 +122,7 @@ class Splitter:
             self._kinds[code] = _IRREGULAR
             return
         samples = {"a": _LETTER, "!": _OTHER}
-        joined = (kind for sample, kind in samples.items() if len(self._split(sample + normal)) == 1)
+        joined = (
+            kind for sample, kind in samples.items() if len(self._split(sample + normal)) == 1
+        )
         self._kinds[code], self._normal_forms[code] = next(joined, _NUMBER), ord(normal)

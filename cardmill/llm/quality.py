@@ -8,7 +8,6 @@ scores, which ridge regression gives in closed form, so no labelled row is spent
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa

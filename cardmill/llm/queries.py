@@ -73,7 +73,7 @@ def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def round_trip_digests(docs: DataFrame) -> DataFrame:
-    """Encode and decode ``docs``: the count and digests, and ``ids`` as 32-bit integers in bytes."""
+    """Encode and decode ``docs``: the count, the digests and the packed 32-bit ``ids``."""
     tokenizer = tokenizer_path(WORD_TOKENIZER)
     return bpe.decode(bpe.encode(docs, tokenizer, as_bytes=True), tokenizer).select(
         "doc_id",

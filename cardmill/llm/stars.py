@@ -40,7 +40,8 @@ def _one_pass(edges: DataFrame, few: bool) -> DataFrame:
             return rows.join(F.broadcast(smallest), end, "left")
         return salted_join(rows, smallest, end, spread_by=other)
 
-    lifted = with_smallest_neighbour(edges.coalesce(1) if few else edges, "label", "node").selectExpr(
+    edges = edges.coalesce(1) if few else edges
+    lifted = with_smallest_neighbour(edges, "label", "node").selectExpr(
         "node", "coalesce(smallest, label) AS label", "smallest IS NOT NULL AS moved"
     )
     return (

@@ -1,10 +1,10 @@
 """Removing long passages that an earlier document already has, by seed and extend.
 
 A *window* is a run of as many words as the length threshold. Winnowing picks an *anchor* in each
-window, the short run of words with the least hash, so equal windows pick equal anchors and about one
-word in twenty starts one. Documents are joined on their anchors, as bare hashes. Where one is
-shared, the match is extended both ways, word by word, against the anchor's earliest occurrence. Thus
-a passage in a million documents costs a million comparisons, not one for each pair.
+window, the short run of words with the least hash, so equal windows pick equal anchors and about
+one word in twenty starts one. Documents are joined on their anchors, as bare hashes. Where one is
+shared, the match is extended both ways, word by word, against the anchor's earliest occurrence.
+Thus a passage in a million documents costs a million comparisons, not one for each pair.
 
 The windows that such a match does not reach may still repeat among the later occurrences. They
 become seeds of their own, by a 128-bit digest, which makes the result exact for any corpus.
@@ -24,7 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cardmill.llm.batches import Words, gram_hashes, list_array, offsets_of, owners, ranges, row_slices
+from cardmill.llm.batches import (
+    Words,
+    gram_hashes,
+    list_array,
+    offsets_of,
+    owners,
+    ranges,
+    row_slices,
+)
 from cardmill.llm.corpus import texts_of
 from cardmill.plans.grouping import first_per_key
 from cardmill.plans.joins import lookup_join, salted_join
@@ -120,14 +128,16 @@ def _shared_contexts(texts: DataFrame, winnow: partial, work: Location) -> DataF
     def anchors_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):
             found = winnow(Words.of(batch["text"]))
-            yield pa.record_batch({"anchor": found.hashes, "doc_id": batch["doc_id"].take(found.rows)})
+            doc_ids = batch["doc_id"].take(found.rows)
+            yield pa.record_batch({"anchor": found.hashes, "doc_id": doc_ids})
 
     def contexts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):
             words = Words.of(batch["text"])
             found = winnow(words)
             chosen = np.isin(found.hashes, batch["shared"].flatten().to_numpy())
-            rows, starts, sizes = found.rows[chosen], found.starts[chosen], (found.ends - found.starts)[chosen]
+            rows, starts = found.rows[chosen], found.starts[chosen]
+            sizes = found.ends[chosen] - starts
             keys = zip(
                 found.hashes[chosen].tolist(),
                 batch["doc_id"].take(rows).to_pylist(),
@@ -155,11 +165,11 @@ def _shared_contexts(texts: DataFrame, winnow: partial, work: Location) -> DataF
 
 def _repeats(contexts: DataFrame, window: int, work: Location) -> DataFrame:
     """The stretches to remove: ``size`` words at ``offset`` after each of ``starts``."""
-    earliest = first_per_key(contexts.drop("variant", "starts"), ["anchor"], ["doc_id", "text", "lead"])
+    order = ["doc_id", "text", "lead"]
+    earliest = first_per_key(contexts.select("anchor", *order), ["anchor"], order)
     earliest = earliest.toDF("anchor", "first_id", "first_text", "first_lead")
-    paired = salted_join(
-        contexts, write_table(earliest, work / "earliest"), "anchor", spread_by="doc_id", how="inner"
-    )
+    earliest = write_table(earliest, work / "earliest")
+    paired = salted_join(contexts, earliest, "anchor", spread_by="doc_id", how="inner")
     extended = paired.mapInArrow(partial(_extend, window=window), from_arrow_schema(_FINDING))
     findings = write_table(extended, work / "findings")
 

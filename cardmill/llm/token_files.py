@@ -34,7 +34,8 @@ from cardmill.sources.storage import Location, PathLike, replacing, working_fold
 from cardmill.sources.tables import small_table, write_table
 
 INDEX = (
-    "doc_id long, start long, n_tokens long, shard long, block_offset long, position long, bits long"
+    "doc_id long, start long, n_tokens long, "
+    "shard long, block_offset long, position long, bits long"
 )
 
 # A worker remembers the ids of pieces up to this many bytes of them.
@@ -93,7 +94,8 @@ def write_token_store(docs: DataFrame, path: PathLike, tokenizer: PathLike, end_
         sizes = dict(sorted(placed.groupBy("shard").sum("n_tokens").collect()))
         starts = list(zip(sizes, offsets_of(list(sizes.values())).tolist()))
         before = small_table(spark, starts, StructType.fromDDL("shard long, before long"))
-        index = placed.join(F.broadcast(before), "shard").withColumn("start", F.expr("start + before"))
+        index = placed.join(F.broadcast(before), "shard")
+        index = index.withColumn("start", F.expr("start + before"))
         index.select(*placed.columns).write.parquet(str(store / "index"))
 
 
@@ -145,7 +147,7 @@ class _Encoder:
             self._json = file.as_json(normalizer=None, pre_tokenizer=spaced, added_tokens=[])
         else:
             self._ends_piece, self._json = None, file.as_json()
-        self._known = pa.table({"piece": pa.array([], pa.binary()), "ids": pa.array([], pa.binary())})
+        self._known = pa.schema({"piece": pa.binary(), "ids": pa.binary()}).empty_table()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -158,7 +160,9 @@ class _Encoder:
     def encode_texts(self, texts: pa.Array) -> TokenIds:
         if self._ends_piece is not None:
             return self._splitter.encode(texts, self._remembering)
-        return TokenIds.from_arrow(pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.int32())))
+        return TokenIds.from_arrow(
+            pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.int32()))
+        )
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -166,7 +170,8 @@ class _Encoder:
     def _remembering(self, pieces: pa.Array) -> TokenIds:
         """Frequent pieces come early, so a full memory learns no more."""
         places = pc.index_in(self._known["piece"], pieces)
-        recalled, places = self._known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        recalled = self._known["ids"].filter(places.is_valid())
+        places = places.drop_null().to_numpy()
         new = np.delete(np.arange(len(pieces)), places)
         learned = self._of_pieces(pieces.take(new)).to_arrow(as_bytes=True)
         if self._known["piece"].nbytes < _REMEMBERED_BYTES:

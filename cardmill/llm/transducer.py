@@ -136,12 +136,14 @@ class CountingTransducer:
         if character not in self._kinds:
             split = ByteLevel(add_prefix_space=False).pre_tokenize_str
             samples = {"a": _LETTER, "1": _NUMBER, "!": _OTHER}
-            joined = (kind for sample, kind in samples.items() if len(split(sample + character)) < 2)
+            joined = (
+                kind for sample, kind in samples.items() if len(split(sample + character)) < 2
+            )
             self._kinds[character] = next(joined, _SPACE)
         return self._kinds[character]
 
     def forget(self, state: int) -> int:
-        """Drop all compiled transitions, to free their memory. Gives the new number of ``state``."""
+        """Drop all compiled transitions to free their memory. Gives ``state`` its new number."""
         start, kept = self._states[START], self._states[state]
         self._states, self._numbers, self.transitions = [start], {start: START}, IntegerMap()
         return self._number(kept)

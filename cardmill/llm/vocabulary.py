@@ -35,7 +35,9 @@ _WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
-_TO_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+_TO_BYTES = {
+    "type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False
+}
 _WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Lowercase"},

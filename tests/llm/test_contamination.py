@@ -47,7 +47,9 @@ def test_matches_equal_those_of_all_windows(spark, monkeypatch, at_scale):
     for number in range(120):
         planted = edited(chance.choice(items)[1], chance.randrange(3), number).split()
         planted = " ".join(planted[chance.randrange(4) :])
-        rows.append((number, f"{prose(number % 30, number)} {planted} {prose(number % 4, -number)}"))
+        rows.append(
+            (number, f"{prose(number % 30, number)} {planted} {prose(number % 4, -number)}")
+        )
 
     expected = sorted(brute_force(rows, items))
     assert 30 < len(expected) < 110
@@ -89,4 +91,6 @@ def test_the_index_holds_every_fingerprint_within_the_radius(spark):
     flips += [[block[: 1 if block is spared else 2] for block in cut] for spared in cut]
     pairs = frame(spark, "item long, near long", [(5, 5 ^ simhash.mask(*bits)) for bits in flips])
     probes = simhash.block_keys("near", [*map(simhash.mask, cut)])
-    assert pairs.where(~F.arrays_overlap(simhash.keys_within_one_bit("item", cut), probes)).isEmpty()
+    assert pairs.where(
+        ~F.arrays_overlap(simhash.keys_within_one_bit("item", cut), probes)
+    ).isEmpty()

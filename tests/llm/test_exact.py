@@ -43,5 +43,7 @@ def test_texts_with_one_hash_stay_apart_and_a_full_table_still_finds_its_own():
 
 def test_a_hot_text_is_merged_before_the_shuffle():
     copies = {"hash": [1] * 500, "text": [b"hot"] * 500, "ids": [[n] for n in range(500, 0, -1)]}
-    merged = pa.Table.from_batches(exact._merge_copies([pa.record_batch(copies)], exact.TABLE_BYTES))
+    merged = pa.Table.from_batches(
+        exact._merge_copies([pa.record_batch(copies)], exact.TABLE_BYTES)
+    )
     assert merged["ids"].to_pylist() == [list(range(1, 501))]

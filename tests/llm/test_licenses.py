@@ -12,13 +12,17 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
 def scanned(spark, texts, *notices):
-    return [found for *_, found in rows_of(scan_licenses(corpus(spark, enumerate(texts)), *notices))]
+    return [
+        found for *_, found in rows_of(scan_licenses(corpus(spark, enumerate(texts)), *notices))
+    ]
 
 
 def test_notices_are_reported_with_their_spans(spark):
     # The misspelt notices are made up for the test.
     cases = {
-        "é\U0001f600 Released UNDER\n the (MIT) License.": [("mit", 0, "UNDER\n the (MIT) License")],
+        "é\U0001f600 Released UNDER\n the (MIT) License.": [
+            ("mit", 0, "UNDER\n the (MIT) License")
+        ],
         "undr the mit licence": [("mit", 2, "undr the mit licence")],
         "a under themit license b": [("mit", 1, "under themit license")],
         "CC BY-NC, cc_by_nc": [("cc-by-nc", 0, "CC BY-NC"), ("cc-by-nc", 0, "cc_by_nc")],
@@ -26,7 +30,9 @@ def test_notices_are_reported_with_their_spans(spark):
         "Apache License, Version 1.1": [],
         "apache license version 20": [],
         "under the BSD license, acc by nc, cc by ncé": [],
-        f"{prose(200_000, 0)} all rights reserved": [("all-rights-reserved", 0, "all rights reserved")],
+        f"{prose(200_000, 0)} all rights reserved": [
+            ("all-rights-reserved", 0, "all rights reserved")
+        ],
     }
     for (text, expected), found in zip(cases.items(), scanned(spark, cases), strict=True):
         spans = [text[match["start_char"] : match["end_char"]] for match in found]
@@ -52,7 +58,9 @@ def test_the_seeds_miss_no_stretch_within_the_edits(spark):
 
     texts = [garbled() for _ in range(400)]
     found = scanned(spark, texts, [Notice("made-up", phrase, 3)])
-    assert [min([4, *(m["edits"] for m in matches)]) for matches in found] == [*map(fewest_edits, texts)]
+    assert [
+        min([4, *(m["edits"] for m in matches)]) for matches in found
+    ] == [*map(fewest_edits, texts)]
 
 
 def test_odd_rows_and_empty_inputs(spark):

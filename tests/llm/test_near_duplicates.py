@@ -33,7 +33,9 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, at_scale):
         monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 700)
         monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     chance = random.Random(1)
-    texts = [f"{prose(90, 'shared passage')} {prose(chance.randrange(5, 30), n)}" for n in range(40)]
+    texts = [
+        f"{prose(90, 'shared passage')} {prose(chance.randrange(5, 30), n)}" for n in range(40)
+    ]
     for family in range(4):
         members = [prose(120, ("family", family))]
         for number in range(35):

@@ -18,10 +18,14 @@ def sample_text(number):
     """Sentences for even numbers, and junk that is made up for the test for odd ones."""
     chance = random.Random(number)
     if number % 2 == 0:
-        sentences = [prose(chance.randrange(5, 15), (number, n)) for n in range(chance.randrange(2, 30))]
+        sentences = [
+            prose(chance.randrange(5, 15), (number, n)) for n in range(chance.randrange(2, 30))
+        ]
         return " ".join(f"{sentence.capitalize()}." for sentence in sentences)
     some = words(chance.randrange(20, 200), number)
-    return chance.choice([" | ".join(some), " ".join(some[:2] * len(some)), "!! ".join(some).upper()])
+    return chance.choice(
+        [" | ".join(some), " ".join(some[:2] * len(some)), "!! ".join(some).upper()]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +48,9 @@ def test_held_out_documents_are_told_apart(statistics, model):
 def test_equations_summed_over_tasks_give_the_ridge_solution(spark, statistics, monkeypatch):
     monkeypatch.setattr(quality, "_ROWS_PER_TASK", 10)
     y = np.array([number % 3 > 0 for number in range(300)], int)
-    fitted = quality.fit_quality_model(statistics, labels_of(spark, enumerate(y)), features=32, ridge=2)
+    fitted = quality.fit_quality_model(
+        statistics, labels_of(spark, enumerate(y)), features=32, ridge=2
+    )
     z = fitted.features(np.array([row for _, row in rows_of(statistics)]))
     assert z.T @ (y - y.mean() - z @ fitted.weights) == pytest.approx(2 * fitted.weights)
 
@@ -71,7 +77,9 @@ def test_too_few_labels_give_a_constant(spark, statistics, labels, score):
 
 def test_an_empty_table_keeps_nothing(spark):
     docs = corpus(spark, [])
-    fitted = quality.fit_quality_model(quality.document_statistics(docs), labels_of(spark, [(1, 1)]))
+    fitted = quality.fit_quality_model(
+        quality.document_statistics(docs), labels_of(spark, [(1, 1)])
+    )
     assert rows_of(quality.keep_good(docs, fitted)) == []
 
 

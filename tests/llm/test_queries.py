@@ -1,4 +1,4 @@
-"""The ready-made queries and the pipeline, on the sample tables and on corpora with planted cases."""
+"""The ready-made queries and the pipeline, on the sample tables and on planted cases."""
 
 import hashlib
 import re
@@ -51,9 +51,13 @@ def test_query_equals_its_sql(spark, tables, query):
 
 
 def test_token_counts_equal_the_library(spark, tables, texts):
-    counts = {doc_id: len(library_ids(queries.BYTE_TOKENIZER, text)) for doc_id, text in texts.items()}
+    counts = {
+        doc_id: len(library_ids(queries.BYTE_TOKENIZER, text)) for doc_id, text in texts.items()
+    }
     assert rows_of(queries.count_tokens(spark, tables)) == [
-        (doc_id, len(texts[doc_id].encode()), count, count > 1024) for doc_id, count in counts.items()
+        (
+            doc_id, len(texts[doc_id].encode()), count, count > 1024
+        ) for doc_id, count in counts.items()
     ]
 
 
@@ -97,13 +101,17 @@ def test_base_notices_equal_a_plain_search(spark, tables, texts):
 
 
 def test_quality_on_the_held_out_labels(spark, tables):
-    scored = queries.quality_scores(spark, tables).join(read_corpus_table(spark, tables, "labels"), "doc_id")
+    scored = queries.quality_scores(spark, tables).join(
+        read_corpus_table(spark, tables, "labels"), "doc_id"
+    )
     rows = rows_of(scored, "doc_id", "held_out", "predicted", "quality")
     assert all(held == (zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id, held, *_ in rows)
     assert np.mean([predicted == label for _, held, predicted, label in rows if held]) >= 0.97
 
 
-def test_lines_and_leaks_are_found_without_python_on_the_executors(spark, tables, texts, monkeypatch):
+def test_lines_and_leaks_are_found_without_python_on_the_executors(
+    spark, tables, texts, monkeypatch
+):
     plans, write, checkpoint = [], DataFrame.write.fget, DataFrame.checkpoint
 
     def noted(rows):
@@ -127,7 +135,9 @@ def test_lines_and_leaks_are_found_without_python_on_the_executors(spark, tables
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     def good(seed, sentences=12):
-        return " ".join(f"{prose(6 + (n + seed) % 7, (seed, n)).capitalize()}." for n in range(sentences))
+        return " ".join(
+            f"{prose(6 + (n + seed) % 7, (seed, n)).capitalize()}." for n in range(sentences)
+        )
 
     # The junk is made up for the test.
     junk = [" | ".join(words(30 + number, number)) for number in range(30)]
@@ -140,7 +150,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         103: clean[1].replace("\n", " "),
         104: f"{good(912)} {item}\n{good(913)}",
     }
-    documents = [*enumerate(clean + junk), *planted.items(), (2, clean[2]), *enumerate(ODD_TEXTS, 200)]
+    documents = [
+        *enumerate(clean + junk), *planted.items(), (2, clean[2]), *enumerate(ODD_TEXTS, 200)
+    ]
     labels = [(number, int(number < 60)) for number in range(90)]
     folder = write_tables(tmp_path, documents=documents, labels=labels, benchmark=[(0, item)])
 

@@ -71,7 +71,9 @@ def test_odd_rows_are_counted_without_a_shuffle(spark):
         (doc_id, len((text or "").encode()), len(library_ids(BYTE_TOKENIZER, text)))
         for doc_id, text in ROWS
     )
-    empty = count_tokens(frame(spark, "doc_id long, text string", []), tokenizer_path(BYTE_TOKENIZER))
+    empty = count_tokens(
+        frame(spark, "doc_id long, text string", []), tokenizer_path(BYTE_TOKENIZER)
+    )
     assert rows_of(empty) == [] and "Exchange" not in plan_of(empty)
 
 
@@ -122,7 +124,9 @@ def test_characters_of_every_script_split_as_in_the_library(files, merge_lists,
     samples = [f"{chr(code)}a{chr(code)}{chr(code + 1)}'s" for code in codes]
     texts = [" ".join(some) for some in batched(samples, 500)]
     splitter, merges = Splitter(files[WORD_TOKENIZER]), merge_lists[WORD_TOKENIZER]
-    for text, ids in zip(texts, splitter.encode(pa.array(texts), merges.encode_pieces), strict=True):
+    for text, ids in zip(
+        texts, splitter.encode(pa.array(texts), merges.encode_pieces), strict=True
+    ):
         assert ids.tolist() == library_ids(WORD_TOKENIZER, text)
     counts = [len(library_ids(BYTE_TOKENIZER, text)) for text in texts[:30]]
     assert count_texts(machine, texts[:30]).tolist() == counts
@@ -203,4 +207,6 @@ def test_a_small_vocabulary_takes_fewer_bits_and_a_cut_shard_is_noticed(spark, f
         token_files.write_token_store(corpus(spark, rows), store, small, 512)
 
     token_files.write_token_store(corpus(spark, []), store, small, 0)
-    assert rows_of(token_files.read_token_ids(token_files.read_token_index(spark, store), store)) == []
+    assert rows_of(
+        token_files.read_token_ids(token_files.read_token_index(spark, store), store)
+    ) == []
