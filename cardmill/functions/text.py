@@ -37,8 +37,11 @@ def stripped_or_null(text: Column | str) -> Column:
 
 def without_tags(text: Column | str) -> Column:
     """``text`` with a space in place of each HTML tag; a ``<`` that opens no tag stays."""
-    has_tags = F.contains(text, F.lit("<"))
-    return F.coalesce(F.when(has_tags, F.regexp_replace(text, _TAG, " ")), text)
+    # After the last `>` no tag can end, and every `<` there would be scanned to the end in vain.
+    tail = F.substring_index(text, ">", -1)
+    head = F.left(text, F.length(text) - F.length(tail))
+    cleaned = F.concat(F.regexp_replace(head, _TAG, " "), tail)
+    return F.coalesce(F.when(F.contains(text, F.lit("<")), cleaned), text)
 
 
 def clean_text(text: Column | str) -> Column:

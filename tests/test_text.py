@@ -1,4 +1,7 @@
+import random
+import re
 import sys
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,3 +60,16 @@ def test_fill_template(spark):
     assert rows_of(filled) == [("{7}/100%/7",)]
     with pytest.raises(ConfigurationError, match="known are"):
         text.fill_template("{typo}", id=F.col("id"))
+
+
+def test_tags_are_removed_as_the_plain_pattern_would(spark):
+    chance = random.Random(0)
+    values = ["".join(chance.choices("<<>a/! \N{GRINNING FACE}", k=n % 14)) for n in range(1_000)]
+    expected = {value: re.sub("<[A-Za-z/!][^>]*>", " ", value) for value in values}
+    assert applied(spark, text.without_tags, values) == expected
+
+
+def test_tags_that_never_close_take_linear_time(spark):
+    started, unclosed = time.monotonic(), "<a" * 500_000
+    assert [*applied(spark, text.without_tags, [f"<b>{unclosed}"]).values()] == [f" {unclosed}"]
+    assert time.monotonic() - started < 10
