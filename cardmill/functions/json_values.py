@@ -1,24 +1,24 @@
 """Strict JSON parsing, and typed reads of loosely typed members.
 
-All of it runs in the JVM. A reader takes a ``VARIANT`` and a JSON path, and gives null when the
-path is absent or its value does not fit.
+A reader takes a ``VARIANT`` and a JSON path, and gives null when the path is absent or its value
+does not fit.
 
 Spark's parsers stop after the first value and ignore what follows. A text is therefore parsed as
 the first element of an array, and accepted only if a *seal*, its own hash, comes out second.
 
-A repeated member name takes its last value. Spark offers that only as a session setting, which
-the two parsing functions turn on.
+A repeated member name takes its last value, and there is no limit on depth or length. The JVM does
+the parsing; only a text that it refuses is read again, by :mod:`cardmill.functions.json_rescue`.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from cardmill.functions.json_rescue import rescued
 from cardmill.functions.numbers import parse_decimal, parse_digits, parse_integer
 from cardmill.functions.text import strip, stripped_or_null
 from cardmill.plans.evaluation import evaluate_once
 
-_REPEATED_NAMES_SETTING = "spark.sql.variant.allowDuplicateKeys"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -34,12 +34,13 @@ def unpadded(text: Column | str) -> Column:
 
 def with_json(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
     """Add ``name``: ``text`` as a variant, or null unless it is exactly one JSON value."""
-    rows.sparkSession.conf.set(_REPEATED_NAMES_SETTING, "true")
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), unpadded(text), F.lit(","), seal, F.lit("]"))
     intact = F.try_variant_get(name, "$[1]", "long") == seal
     parsed = rows.withColumn(name, F.try_parse_json(sealed))
-    return evaluate_once(parsed, name, F.when(intact, member(name, "$[0]")))
+    parsed = evaluate_once(parsed, name, F.when(intact, member(name, "$[0]")))
+    second = rescued(rows.sparkSession, text, F.isnull(name))
+    return evaluate_once(parsed, name, F.coalesce(name, second))
 
 
 def with_members(rows: DataFrame, name: str, text: Column | str, wanted: StructType) -> DataFrame:
@@ -48,7 +49,16 @@ def with_members(rows: DataFrame, name: str, text: Column | str, wanted: StructT
     Other members are checked but not built, which makes this faster than :func:`with_json`. Each
     field of ``wanted`` is a variant, or a string that takes any other value as its JSON text.
     """
-    rows.sparkSession.conf.set(_REPEATED_NAMES_SETTING, "true")
+    parsed = with_members_within_limits(rows, name, text, wanted)
+    parsed = parsed.withColumn("_rescued", rescued(rows.sparkSession, text, F.isnull(name)))
+    second = F.col("_rescued").try_cast(parsed.schema[name].dataType)
+    return evaluate_once(parsed, name, F.coalesce(name, second)).drop("_rescued")
+
+
+def with_members_within_limits(
+    rows: DataFrame, name: str, text: Column | str, wanted: StructType
+) -> DataFrame:
+    """:func:`with_members` in the JVM alone, for a caller that has its own second reading."""
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(
         F.lit('{"items":['), unpadded(text), F.lit(',{"_seal":"'), seal, F.lit('"}]}')

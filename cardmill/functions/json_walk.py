@@ -6,13 +6,16 @@ any depth" cannot be said with built-in functions. These helpers run inside Arro
 
 import json
 import json.scanner
+import re
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from decimal import Decimal, InvalidOperation
 from itertools import repeat
 from typing import Any
 
 from cardmill.functions.text import WHITE_SPACE
 
+_BETWEEN_VALUES = re.compile(r"[\s:,]*")
 _TYPE_NAMES = {
     dict: "object",
     list: "array",
@@ -27,27 +30,54 @@ def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def _decode(text: str) -> Any:
-    """The value of a JSON text of any depth, with all numbers as floats; else ``ValueError``."""
-    decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse_constant)
-    text = text.strip(WHITE_SPACE)
+def _scan(decoder: json.JSONDecoder, text: str, start: int) -> tuple[Any, int]:
+    """The value, of any depth, that begins at ``start``, and where it ends."""
     try:
-        return decoder.decode(text)
+        return decoder.raw_decode(text, start)
     except RecursionError:
         # The C scanner is bound by the C stack; the Python one only by the recursion limit.
         decoder.scan_once = json.scanner.py_make_scanner(decoder)
         limit = sys.getrecursionlimit()
         sys.setrecursionlimit(limit + 2 * len(text))
         try:
-            return decoder.decode(text)
+            return decoder.raw_decode(text, start)
         finally:
             sys.setrecursionlimit(limit)
 
 
+def decode(text: str, parse_int: Callable[[str], Any] = float) -> Any:
+    """The value of a JSON text of any depth, by default with floats only; else ``ValueError``."""
+    text = text.strip(WHITE_SPACE)
+    decoder = json.JSONDecoder(parse_int=parse_int, parse_constant=_refuse_constant)
+    value, end = _scan(decoder, text, 0)
+    if end < len(text):
+        raise ValueError("Text follows the JSON value")
+    return value
+
+
+def written_members(text: str) -> dict[str, tuple[Any, str]]:
+    """The members of a valid JSON object: each value, with numbers as decimals, and its text."""
+    decoder, members = json.JSONDecoder(parse_int=_decimal, parse_float=_decimal), {}
+    place = _BETWEEN_VALUES.match(text, text.index("{") + 1).end()
+    while text[place] != "}":
+        name, place = _scan(decoder, text, place)
+        start = _BETWEEN_VALUES.match(text, place).end()
+        value, end = _scan(decoder, text, start)
+        members[name], place = (value, text[start:end]), _BETWEEN_VALUES.match(text, end).end()
+    return members
+
+
+def _decimal(number: str) -> Decimal:
+    try:
+        return Decimal(number)
+    except InvalidOperation:
+        return Decimal("Infinity")
+
+
 def decode_or_none(text: str | None) -> Any:
     """The value of a JSON text; None if the text is missing or not JSON."""
     try:
-        return None if text is None else _decode(text)
+        return None if text is None else decode(text)
     except ValueError:
         return None
 
@@ -79,7 +109,7 @@ def first_text(document: Any, names: Sequence[str]) -> tuple[str, str] | None:
 def typed_paths(text: str) -> list[tuple[str, str]]:
     """The path and type of every value in a JSON text, such as ``("$.sizes[]", "object")``."""
     try:
-        values = [("$", _decode(text))]
+        values = [("$", decode(text))]
     except ValueError:
         return [("$", "invalid")]
     # The list grows while it is walked, until it holds every value.

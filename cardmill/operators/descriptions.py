@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VariantType
 
-from cardmill.functions.json_values import as_string, with_members
+from cardmill.functions.json_values import as_string, with_members_within_limits
 from cardmill.functions.json_walk import decode_or_none, first_text
 from cardmill.functions.text import is_blank
 from cardmill.schemas import CONTENT, INFO
@@ -111,10 +111,11 @@ def _with_find(
     # A name can be in the text only as it is or with some of its characters escaped.
     mentions = reduce(operator.or_, (F.contains(column, F.lit(sign)) for sign in (*names, "\\")))
     candidate = F.when(mentions, F.col(column))
+    top_member = StructType().add(names[0], VariantType())
     on_top = F.struct(F.lit(top_label).alias("label"), F.col("_find").alias("text"))
     below = search_in_depth(F.when(F.isnull("_find"), candidate))
     return (
-        with_members(rows, "_find", candidate, StructType().add(names[0], VariantType()))
+        with_members_within_limits(rows, "_find", candidate, top_member)
         .withColumn("_find", as_string(F.col("_find")[names[0]]))
         .withColumn("_find", F.when(~is_blank("_find"), on_top))
         .withColumn("_find", F.coalesce("_find", below))

@@ -8,8 +8,11 @@ from pyspark.sql import SparkSession
 from cardmill.errors import ConfigurationError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+REPEATED_NAMES_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 _DEFAULTS = {
+    # Without it, JSON with a repeated member name takes a slower way to the same result.
+    REPEATED_NAMES_SETTING: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column triples the time taken to build a plan.

@@ -12,6 +12,7 @@ from cardmill.functions import json_values as J
 from cardmill.functions.json_walk import decode_or_none, first_text, typed_paths
 from cardmill.functions.text import WHITE_SPACE
 from cardmill.operators.profiling import payload_path_profile
+from cardmill.session import REPEATED_NAMES_SETTING
 from tests.support import frame, rows_of
 
 NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
@@ -68,12 +69,29 @@ def test_profiling_by_shape_equals_walking_every_payload(spark):
     assert rows_of(profile) == list(expected.reset_index().itertuples(index=False))
 
 
-def test_a_repeated_name_has_its_last_value(spark):
-    rows = frame(spark, "text string", [('{"a":1,"A":3,"a":2}',)])
+def test_texts_beyond_the_limits_of_the_jvm_parser_are_json_all_the_same(spark):
+    others = {f"name{number}": number for number in range(40)}
+    plain = {"a": 2**40, "b": [True, None, -1.5, 2**70, "\N{GRINNING FACE}"], **others}
+    beyond = ['"x":' + "[" * 1_200 + "]" * 1_200, '"x":' + "7" * 5_000, f'"{"n" * 60_000}":1']
+    texts = [f"{json.dumps(plain)[:-1]}, {member}}}" for member in beyond]
+    rows = frame(spark, "key int, text string", enumerate([*texts, texts[0] + "]"]))
+    parsed = J.with_json(rows, "v", "text")
+    parsed = J.with_members(parsed, "m", "text", StructType.fromDDL("a string, b variant"))
+    read = parsed.select("key", J.as_integer("v", "$.name7"), "m.a", F.to_json("m.b"))
+    expected = (7, str(2**40), json.dumps(plain["b"], ensure_ascii=False, separators=(",", ":")))
+    assert [row[1:] for row in rows_of(read)] == [expected] * 3 + [(None, None, None)]
+
+
+@pytest.mark.parametrize("allowed", ["true", "false"])
+def test_a_repeated_name_has_its_last_value_in_any_session(spark, allowed):
+    session = spark.newSession()
+    session.conf.set(REPEATED_NAMES_SETTING, allowed)
+    rows = frame(session, "text string", [('{"a":1,"A":3,"a":2}',)])
     parsed = J.with_members(
         J.with_json(rows, "v", "text"), "m", "text", StructType().add("a", "string")
     )
     assert rows_of(parsed.select(J.as_integer("v", "$.a"), "m.a")) == [(2, "2")]
+    assert session.conf.get(REPEATED_NAMES_SETTING) == allowed
 
 
 @pytest.mark.parametrize(
