@@ -1,27 +1,31 @@
 """Proposing a product's category from its text.
 
-Each term votes for the few categories that it makes most likely. The model is a table of those
-votes, built and applied with aggregations and joins, so neither the vocabulary nor the number of
+Each term votes for every category that it makes more likely. The model is a table of those votes,
+built and applied with aggregations and joins, so neither the vocabulary nor the number of
 categories has to fit on one machine.
+
+An everyday word has a small vote for many categories, so joining all votes would pair each product
+with each category. A product therefore reads only the strongest votes of its terms, and reads
+deeper only while the unread ones could still change the winner. The winner is that of all votes.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.functions.text import terms
 from cardmill.models.holdout import TRAIN, role
-from cardmill.plans.evaluation import checkpoint_measuring
-from cardmill.plans.grouping import top_per_group
+from cardmill.plans.evaluation import checkpoint, checkpoint_measuring
 from cardmill.plans.joins import lookup_join
 from cardmill.plans.partitioning import spread
 
-CATEGORIES_PER_TERM = 3
-# Everyday words favour no category by this much, and so stay out of the model.
-MIN_LIFT = 0.02
+_FIRST_DEPTH = 4
+_DEEPENING = 8
 
 # Votes are whole numbers, so that their sum does not depend on the order of adding.
 _FULL_VOTE = 1_000_000
-# Every product has the empty term. It counts the categories' sizes and breaks a tie at no votes.
+# Every product has the empty term. It counts the categories' sizes, and its tiny votes break ties.
 _EVERY_PRODUCT = ""
 
 
@@ -53,27 +57,58 @@ def learn_votes(labelled: DataFrame) -> DataFrame:
     # This window sees one row per category.
     share = F.col("count") / (F.sum("count").over(Window.partitionBy("term")) + 1)
     lift = F.when(is_marker, share / 1_000).otherwise(share - F.col("prior"))
-    votes = (
+    return (
         lookup_join(pairs, priors, "candidate", spread_by="term")
         .select("term", "candidate", F.ceil(lift * _FULL_VOTE).alias("vote"))
-        .where(is_marker | (F.col("vote") >= MIN_LIFT * _FULL_VOTE))
+        .where("vote > 0")
     )
-    strongest = [F.desc("vote"), "candidate"]
-    return top_per_group(votes, ["term"], strongest, CATEGORIES_PER_TERM).drop("place")
 
 
 def apply_votes(products: DataFrame, votes: DataFrame) -> DataFrame:
-    """Each ``id`` with its ``predicted_category_id`` and, as ``confidence``, its share of votes."""
-    features = _features(spread(products.select("id", "name", "description"), "id"))
-    most_votes = F.struct(-F.col("votes"), "candidate")
+    """Each ``id`` with the ``predicted_category_id`` that has most votes, ties to the lowest.
+
+    The ``confidence`` is its share of the votes that were read.
+    """
+    strongest = Window.partitionBy("term").orderBy(F.desc("vote"), "candidate")
+    ranked = checkpoint(votes.withColumn("place", F.row_number().over(strongest)))
+    undecided, depth, decided = products.select("id", "name", "description"), _FIRST_DEPTH, []
+    while True:
+        counted = _count_votes(_features(spread(undecided, "id")), ranked, depth)
+        counted, measured = checkpoint_measuring(counted, open=F.count_if(~F.col("sure")))
+        decided.append(counted.where("sure").drop("sure"))
+        if not measured["open"]:
+            return reduce(DataFrame.union, decided)
+        undecided = undecided.join(counted.where("NOT sure"), "id", "left_semi")
+        depth *= _DEEPENING
+
+
+def _count_votes(features: DataFrame, ranked: DataFrame, depth: int) -> DataFrame:
+    """The leader by the first ``depth`` votes of each term, and whether it is ``sure`` to win.
+
+    ``unread`` is the most that a term can still give a category that it has not voted for yet.
+    """
+    unread = F.max(F.when(F.col("place") > depth, F.col("vote")).otherwise(0))
+    read = (
+        ranked.where(F.col("place") <= depth + 1)
+        .withColumn("unread", unread.over(Window.partitionBy("term")))
+        .where(F.col("place") <= depth)
+    )
+    leader = F.min_by("candidate", F.struct(-F.col("votes"), "candidate"))
+    rival = F.expr("max(if(candidate = leader, 0, surplus)) + sum(unread)")
     return (
-        lookup_join(features, votes, "term", spread_by="id", how="inner")
+        lookup_join(features, read, "term", spread_by="id", how="inner")
         .groupBy("id", "candidate")
-        .agg(F.sum("vote").alias("votes"))
+        .agg(
+            F.sum("vote").alias("votes"),
+            F.expr("sum(vote - unread) AS surplus"),
+            F.expr("sum(if(place = 1, unread, 0)) AS unread"),
+        )
+        .withColumn("leader", leader.over(Window.partitionBy("id")))
         .groupBy("id")
         .agg(
-            F.min_by("candidate", most_votes).alias("predicted_category_id"),
+            F.min("leader").alias("predicted_category_id"),
             (F.max("votes") / (F.sum("votes") + _FULL_VOTE)).alias("confidence"),
+            ((F.sum("unread") == 0) | (F.max("votes") > rival)).alias("sure"),
         )
     )
 

@@ -1,135 +1,68 @@
-"""Dividing unit vectors into k-means cells, and choosing how many cells a search must look in.
+"""Dividing unit vectors into cells of one bounded size in which near vectors tend to meet.
 
-That number is not fixed in advance. A few trial points are compared with all points, and it is set
-to what the trials need for the wanted recall, so it adapts to how clustered the vectors are.
+A small k-means codebook places a vector roughly, a second places what is left of it, and so on. A
+few hundred centres thus tell any number of regions apart. Vectors are sorted by their codes and cut
+into equal cells, so no cell is crowded or nearly empty, whatever the distribution.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.functions.vectors import as_lists, as_matrix, elementwise, most_similar, row_chunks
-from cardmill.plans.evaluation import checkpoint
-from cardmill.plans.grouping import top_per_group
-from cardmill.plans.partitioning import in_few_tasks
-
-MAX_CELLS = 2**18
-
-_POINTS_TO_FIT_A_CELL = 32
-_LLOYD_STEPS = 2
-_TRIAL_POINTS = 400
-# A neighbour this close to the true one in similarity is as good as it.
-_TOLERANCE = 5e-5
-
-
-def with_cells(points: DataFrame, size: int, keep: int, recall: float) -> DataFrame:
-    """Add the ``cells`` in which to look for the ``keep`` nearest of each point, its own first.
-
-    ``points`` has ``size`` rows with a key ``point`` and distinct vectors ``unit``.
-    """
-    cell_count = min(math.isqrt(size), MAX_CELLS)
-    if cell_count <= keep:
-        return points.withColumn("cells", F.array(F.lit(0)))
-
-    centres = _fit_centres(points, size, cell_count)
-    trials = as_matrix(_sample(points, size, _TRIAL_POINTS).toArrow()["unit"])
-    bars = _last_true_similarity(points, trials, keep) - _TOLERANCE
-    inhabited, good = _count_by_cell(points, centres, trials, bars)
-    centres, good = centres[inhabited], good[:, inhabited]
-
-    in_probe_order = np.take_along_axis(good, _nearest_cells(trials, centres, len(centres)), 1)
-    found_besides_itself = np.minimum(in_probe_order.cumsum(axis=1), keep) - 1
-    needed = np.searchsorted(found_besides_itself.mean(axis=0) / (keep - 1), recall) + 1
-    # Looking in `keep` inhabited cells is sure to turn up `keep` points.
-    probes = int(min(max(needed, keep), len(centres)))
-    return checkpoint(_with_nearest_cells(points, centres, probes))
-
-
-def _with_nearest_cells(points: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
-    shared = points.sparkSession.sparkContext.broadcast(centres)
-
-    @F.arrow_udf("array<int>")
-    def nearest(units: pa.Array) -> pa.Array:
-        return as_lists(_nearest_cells(as_matrix(units), shared.value, count), count)
-
-    return points.withColumn("cells", nearest("unit"))
-
-
-def _sample(points: DataFrame, size: int, wanted: int) -> DataFrame:
-    """The vectors of about ``wanted`` points, the same ones however the rows are partitioned."""
-    lot = F.pmod(F.xxhash64("point", F.lit(wanted)), F.lit(size))
-    return points.where(lot < wanted).select("unit")
-
-
-def _fit_centres(points: DataFrame, size: int, cell_count: int) -> np.ndarray:
-    """Random points, moved by a few Lloyd steps. Cells need even sizes rather than an optimum."""
-    sample = _sample(points, size, cell_count * _POINTS_TO_FIT_A_CELL)
-    centres = as_matrix(sample.orderBy(F.xxhash64("unit")).limit(cell_count).toArrow()["unit"])
-    mean = elementwise("avg", "unit", centres.shape[1]).cast("array<float>").alias("unit")
-    for _ in range(_LLOYD_STEPS):
-        moved = _with_nearest_cells(sample, centres, 1).groupBy("cells").agg(mean)
-        centres = as_matrix(moved.toArrow()["unit"])
-    return centres
-
-
-def _last_true_similarity(points: DataFrame, trials: np.ndarray, keep: int) -> np.ndarray:
-    """Each trial's similarity with the last of its true ``keep`` nearest points."""
-
-    def best_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = np.full((len(trials), keep), -1.0)
-        for batch in batches:
-            _, similarities = most_similar(trials, as_matrix(batch["unit"]), keep)
-            best = np.sort(np.hstack([best, similarities]))[:, -keep:]
-        trial = np.repeat(np.arange(len(trials)), keep)
-        yield pa.record_batch({"trial": trial, "similarity": best.ravel()})
-
-    units = in_few_tasks(points.select("unit"))
-    found = units.mapInArrow(best_of_task, "trial long, similarity double")
-    nearest = top_per_group(found, ["trial"], [F.desc("similarity")], keep)
-    last = nearest.where(F.col("place") == keep).toArrow()
-    return last.sort_by("trial")["similarity"].to_numpy()
-
-
-def _count_by_cell(
-    points: DataFrame, centres: np.ndarray, trials: np.ndarray, bars: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The cells that have points, and per trial and cell the points that reach the trial's bar."""
-    shared = points.sparkSession.sparkContext.broadcast(centres)
-
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            units = as_matrix(batch["unit"])
-            home = _nearest_cells(units, shared.value, 1)[:, 0]
-            trial, point = np.nonzero(trials @ units.T >= bars[:, None])
-            # A null trial stands for every point, whatever its similarity.
-            for reached in ((trial, home[point]), (pa.nulls(len(home), pa.int64()), home)):
-                pairs = pa.table(list(reached), ["trial", "cell"]).group_by(["trial", "cell"])
-                yield from pairs.aggregate([([], "count_all")]).to_batches()
-
-    counts = (
-        points.select("unit")
-        .mapInArrow(count_batches, "trial long, cell int, count_all long")
-        .groupBy("trial", "cell")
-        .agg(F.sum("count_all"))
-        .toArrow()
-    )
-    trial, cell, count = (column.to_numpy() for column in counts.drop_null().columns)
-    good = np.zeros((len(trials), len(centres)), np.float32)
-    good[trial, cell] = count
-    return np.unique(counts["cell"]), good
-
-
-def _nearest_cells(units: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    """For each vector, the ``count`` centres at the least Euclidean distance, nearest first."""
-    half_squares = (centres**2).sum(axis=1) / 2
-    nearest = np.empty((len(units), count), np.int32)
-    for chunk in row_chunks(len(units), len(centres)):
-        remoteness = half_squares - units[chunk] @ centres.T
-        unordered = np.argpartition(remoteness, count - 1)[:, :count]
-        order = np.take_along_axis(remoteness, unordered, 1).argsort()
-        nearest[chunk] = np.take_along_axis(unordered, order, 1)
-    return nearest
+from cardmill.functions.vectors import as_matrix
+from cardmill.plans.ordering import with_position
+
+CELL_POINTS = 512
+
+_MOST_CENTRES = 128
+_REGIONS_PER_CELL = 4
+_POINTS_TO_FIT = 4_096
+_LLOYD_STEPS = 3
+
+
+def sample(points: DataFrame, size: int, wanted: int, seed: int = 0) -> DataFrame:
+    """About ``wanted`` of ``size`` points, the same ones however the rows are partitioned."""
+    return points.where(F.pmod(F.xxhash64("id", F.lit(wanted), F.lit(seed)), F.lit(size)) < wanted)
+
+
+def with_cell(points: DataFrame, size: int, seed: int, cell_points: int = CELL_POINTS) -> DataFrame:
+    """Add the ``cell`` of each of ``size`` points ``(id, unit)``. Each seed divides them anew."""
+    cells = math.ceil(size / cell_points)
+    if cells <= 1:
+        return points.withColumn("cell", F.lit(0).cast("long"))
+    fitted = sample(points, size, _POINTS_TO_FIT, seed).toArrow().sort_by("id")
+    codebooks = _fit_codebooks(as_matrix(fitted["unit"]), cells * _REGIONS_PER_CELL, seed)
+
+    @F.arrow_udf("long")
+    def region(units: pa.Array) -> pa.Array:
+        rest, code = as_matrix(units), 0
+        for centres in codebooks:
+            nearest = _nearest(rest, centres)
+            rest, code = rest - centres[nearest], code * len(centres) + nearest
+        return pa.array(code)
+
+    placed = points.withColumns({"region": region("unit"), "lot": F.xxhash64("id", F.lit(seed))})
+    cell = F.floor(F.col("position") * (cells / size)).alias("cell")
+    return with_position(placed, ["region", "lot"]).select(*points.columns, cell)
+
+
+def _fit_codebooks(rest: np.ndarray, regions: int, seed: int) -> list[np.ndarray]:
+    levels = max(2, math.ceil(math.log(regions, _MOST_CENTRES)))
+    chance, codebooks = np.random.default_rng(seed), []
+    for _ in range(levels):
+        centres = chance.choice(rest, math.ceil(regions ** (1 / levels)), replace=False)
+        for _ in range(_LLOYD_STEPS):
+            nearest = _nearest(rest, centres)
+            centres = np.array(
+                [rest[nearest == centre].mean(axis=0) for centre in np.unique(nearest)]
+            )
+        codebooks.append(centres)
+        rest = rest - centres[_nearest(rest, centres)]
+    return codebooks
+
+
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((centres**2).sum(axis=1) / 2 - vectors @ centres.T).argmin(axis=1)

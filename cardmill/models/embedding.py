@@ -1,8 +1,9 @@
 """Text embeddings by latent semantic analysis of the catalog's own text.
 
 The leading singular vectors of the TF-IDF matrix are found by randomized subspace iteration (Halko,
-Martinsson and Tropp, 2011). The matrix stays on the executors. Only arrays with a row per
-vocabulary term, of which there are ``MAX_TERMS`` at most, are collected and broadcast.
+Martinsson and Tropp, 2011). The matrix stays on the executors. Every term, however rare, is hashed
+to one of ``FEATURES`` columns, and only arrays with a row per column in use are collected and
+broadcast.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from cardmill.plans.partitioning import in_few_tasks
 from cardmill.sources.storage import PathLike
 from cardmill.sources.tables import write_table
 
-MAX_TERMS = 2**16
+FEATURES = 2**17
 
 _PASSES = 2
 _SPARE_DIRECTIONS = 16
@@ -31,12 +32,13 @@ _LEADING_WEIGHT = 0.25
 
 
 def _term_keys(text: Column | str) -> Column:
-    return F.array_distinct(F.transform(terms(text), lambda term: F.xxhash64(term)))
+    hashed = F.transform(terms(text), lambda term: F.pmod(F.xxhash64(term), F.lit(FEATURES)))
+    return F.array_distinct(hashed)
 
 
 @dataclass(frozen=True)
 class TextEmbedder:
-    """A vocabulary of sorted term hashes, with each term's IDF weight and direction."""
+    """The sorted term hashes that are in use, with the IDF weight and direction of each."""
 
     keys: np.ndarray
     weights: np.ndarray
@@ -46,15 +48,12 @@ class TextEmbedder:
     def fit(
         cls, documents: DataFrame, text: str, dimensions: int = DIMENSIONS, seed: int = 0
     ) -> TextEmbedder:
-        """Learn from the column ``text``, keeping the commonest terms that are in two or more."""
+        """Learn from all terms of the column ``text``."""
         corpus, size = checkpoint_counting(documents.select(_term_keys(text).alias("keys")))
         vocabulary = (
             corpus.select(F.explode("keys").alias("key"))
             .groupBy("key")
             .count()
-            .where("count > 1")
-            .orderBy(F.desc("count"), "key")
-            .limit(MAX_TERMS)
             .toArrow()
             .sort_by("key")
         )

@@ -1,28 +1,43 @@
-"""Approximate nearest neighbours of all products at once, through an inverted file.
+"""Approximate nearest neighbours of all products at once, by neighbour-of-neighbour refinement.
 
-Every vector lives in one of the cells of :mod:`cardmill.models.cells` and looks for neighbours in a
-few. Copies of a vector are searched for once, and a crowded cell is searched in tiles of bounded
-size, so no task grows with the popularity of a vector or a region. A tile emits only each seeker's
-best few, never all pairs.
+Every point keeps a short list of the nearest that it has met. In a pass it meets the points of its
+cell in a fresh division by :mod:`cardmill.models.cells`, and the other neighbours of its neighbours
+(Dong, Charikar and Li, 2011). Both kinds of group have a bounded size and emit only each member's
+best few, so a pass costs the same for each point however many there are.
+
+A few trial points are compared with all points, and passes go on until they show the wanted recall.
+When a pass gains little, the lists grow. Copies of a vector are searched for once.
 """
 
+import logging
+from collections.abc import Iterator
+from functools import partial
+from itertools import count as passes
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.functions.vectors import DIMENSIONS, as_lists, as_matrix, most_similar, unit_vectors
-from cardmill.models.cells import with_cells
-from cardmill.plans.evaluation import checkpoint, checkpoint_counting
+from cardmill.functions.vectors import DIMENSIONS, as_matrix, most_similar, unit_vectors
+from cardmill.models.cells import CELL_POINTS, sample, with_cell
+from cardmill.plans.evaluation import checkpoint, checkpoint_counting, checkpoint_measuring
 from cardmill.plans.grouping import top_per_group
 from cardmill.plans.joins import salted_join
-from cardmill.plans.partitioning import spread
+from cardmill.plans.partitioning import in_few_tasks, spread
 
-TILE_SIDE = 65_536
+log = logging.getLogger(__name__)
 
+_LIST_LENGTH = 24
+_TRIAL_POINTS = 400
+# A pass that closes less than this share of the gap to full recall lengthens the lists by half.
+_LEAST_GAIN = 0.15
+# A neighbour this close to the true one in similarity is as good as it.
+_TOLERANCE = 5e-5
 # Unit vectors that agree on a grid this fine count as copies, which moves a cosine by under 5e-5.
 _GRID_STEPS = 2**18
-_TILE = ("cell", "row", "column")
+_PAIRS_AT_A_TIME = 2**20
+_LISTS = "id long, others array<long>, cosines array<double>, compared long"
 
 
 def similar_products(
@@ -44,67 +59,146 @@ def similar_products(
             "CAST(unit AS ARRAY<FLOAT>) AS unit",
         )
     )
-    # A product may meet itself among the candidates, so one more than `count` is carried along.
+    # A product meets itself among the candidates, so one more than `count` is carried along.
     # Ties go to low ids, so no further copy of a point can be anybody's neighbour.
     keep = count + 1
-    points, size = checkpoint_counting(
-        top_per_group(members, ["point"], ["id"], keep)
-        .groupBy("point")
-        .agg(F.collect_list("id").alias("ids"), F.min_by("unit", "id").alias("unit"))
-    )
+    points, size = checkpoint_counting(top_per_group(members, ["point"], ["id"], keep))
+    lists = _nearest(points.select("id", "unit"), size, keep, recall)
 
-    nearest = _search_cells(with_cells(points, size, keep, recall), keep)
-    others = F.slice(F.filter("nearest", lambda found: found["id"] != F.col("id")), 1, count)
+    found = F.slice(F.arrays_zip("others", "cosines"), 1, keep).alias("found")
+    nearest = points.where("place = 1").join(lists, "id").select("point", found)
+    others = F.slice(F.filter("found", lambda found: found["others"] != F.col("id")), 1, count)
     return (
         salted_join(members.drop("unit"), nearest, "point", spread_by="id")
         .select("id", F.posexplode(others))
-        .selectExpr("id", "pos + 1 AS place", "col.id AS neighbor_id", "-col.negated AS similarity")
+        .selectExpr(
+            "id", "pos + 1 AS place", "col.others AS neighbor_id", "col.cosines AS similarity"
+        )
     )
 
 
-def _search_cells(points: DataFrame, keep: int) -> DataFrame:
-    """Each ``point`` with its ``keep`` ``nearest`` ids and their negated cosines, best first."""
-    visits = points.select("point", "ids", "unit", F.posexplode("cells").alias("probe", "cell"))
-    # One row per cell, of which there is a fixed maximum.
-    tilings = visits.groupBy("cell").agg(
-        F.expr(f"1 + count(*) DIV {TILE_SIDE} AS rows"),
-        F.expr(f"1 + count_if(probe = 0) DIV {TILE_SIDE} AS columns"),
-    )
-    visits = visits.join(F.broadcast(tilings), "cell")
-    seekers = visits.selectExpr(
-        "cell",
-        "pmod(xxhash64(point), rows) AS row",
-        "explode(sequence(0, columns - 1)) AS column",
-        "point",
-        "unit",
-    )
-    # The aliases give this side columns of its own, as a cogroup with itself requires.
-    residents = visits.where("probe = 0").selectExpr(
-        "cell AS cell",
-        "explode(sequence(0, rows - 1)) AS row",
-        "pmod(xxhash64(point), columns) AS column",
-        "ids",
-        "unit AS unit",
+def _nearest(points: DataFrame, size: int, keep: int, recall: float) -> DataFrame:
+    """Each ``id`` with at least ``keep`` ``others``, itself among them, and their ``cosines``."""
+    length, cell_points = max(_LIST_LENGTH, keep), max(CELL_POINTS, 2 * keep + 2)
+    trials = sample(points, size, _TRIAL_POINTS).toArrow().sort_by("id")
+    bars = _last_true_similarity(points, trials, keep) - _TOLERANCE if size > cell_points else None
+    lists, reached = None, 0.0
+    for number in passes(1):
+        met = _best_in_groups(with_cell(points, size, number, cell_points), "cell", length)
+        if lists is not None:
+            around = _neighbourhoods(lists, length, number).join(points, "id")
+            met = _merged(met.union(lists).union(_best_in_groups(around, "centre", keep)), length)
+        lists, work = checkpoint_measuring(met, compared=F.avg("compared"))
+        if bars is None:
+            return lists
+
+        listed = sample(lists, size, _TRIAL_POINTS).select("id", F.slice("cosines", 2, keep - 1))
+        cosines = as_matrix(listed.toArrow().sort_by("id")[1])
+        before, reached = reached, (cosines >= bars[:, None]).mean()
+        log.info("Pass %d: recall %.3f, %d comparisons a point", number, reached, work["compared"])
+        if reached >= recall:
+            return lists
+        if number > 1 and reached - before < _LEAST_GAIN * (1 - before):
+            length += length // 2
+
+
+def _neighbourhoods(lists: DataFrame, length: int, seed: int) -> DataFrame:
+    """Each ``centre`` with the ``id`` of itself, of points that it lists and that list it.
+
+    A point that very many list takes part through a different ``length`` of them in each pass.
+    """
+    edges = lists.select("id", F.explode("others").alias("centre"))
+    edges = top_per_group(edges, ["centre"], [F.xxhash64("id", "centre", F.lit(seed))], length)
+    both_ways = F.expr("inline(array(struct(centre, id), struct(id AS centre, centre AS id)))")
+    return edges.select(both_ways).union(lists.select("id", "id")).distinct()
+
+
+def _best_in_groups(members: DataFrame, group: str, best: int) -> DataFrame:
+    member = F.struct("id", "unit")
+    gathered = spread(members, group).groupBy(group).agg(F.collect_list(member).alias("members"))
+    return gathered.select("members").mapInArrow(partial(_compare_within, best=best), _LISTS)
+
+
+def _compare_within(batches: Iterator[pa.RecordBatch], best: int) -> Iterator[pa.RecordBatch]:
+    """Groups of one size are stacked, so that one product compares all their members."""
+    for batch in batches:
+        members, offsets = batch["members"].flatten(), batch["members"].offsets.to_numpy()
+        ids, units = members.field("id").to_numpy(), as_matrix(members.field("unit"))
+        for size in np.unique(np.diff(offsets)).tolist():
+            starts, kept = offsets[:-1][np.diff(offsets) == size] - offsets[0], min(best, size)
+            stacks = min(len(starts), len(starts) * size**2 // _PAIRS_AT_A_TIME + 1)
+            for some in np.array_split(starts, stacks):
+                rows = some[:, None] + np.arange(size)
+                stacked = units[rows].astype(float)
+                cosines = stacked @ stacked.transpose(0, 2, 1)
+                places = np.argpartition(-cosines, kept - 1)[:, :, :kept]
+                found = np.take_along_axis(cosines, places, 2).clip(-1, 1).round(9)
+                others, sizes = ids[some[:, None, None] + places], np.full(rows.size, kept)
+                yield _lists(
+                    ids[rows].ravel(),
+                    others.ravel(),
+                    found.ravel(),
+                    sizes,
+                    np.full(rows.size, size),
+                )
+
+
+def _merged(met: DataFrame, length: int) -> DataFrame:
+    """One list per point, of the ``length`` nearest that any of its rows names."""
+
+    def shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            others, cosines = (batch[name].flatten().to_numpy() for name in ("others", "cosines"))
+            sizes = batch["others"].value_lengths().to_numpy()
+            yield _lists(batch["id"], others, cosines, sizes, batch["compared"], length)
+
+    return (
+        spread(met, "id")
+        .groupBy("id")
+        .agg(
+            F.collect_list(F.struct("others", "cosines")).alias("met"),
+            F.sum("compared").alias("compared"),
+        )
+        .selectExpr(
+            "id", "flatten(met.others) AS others", "flatten(met.cosines) AS cosines", "compared"
+        )
+        .mapInArrow(shortened, _LISTS)
     )
 
-    left, right = (spread(side, *_TILE).groupBy(*_TILE) for side in (seekers, residents))
-    found = left.cogroup(right).applyInArrow(
-        lambda seekers, residents: _search_tile(seekers, residents, keep),
-        "point string, nearest array<struct<negated:double,id:long>>",
+
+def _lists(
+    ids: np.ndarray,
+    others: np.ndarray,
+    cosines: np.ndarray,
+    sizes: np.ndarray,
+    compared: np.ndarray,
+    length: float = np.inf,
+) -> pa.RecordBatch:
+    """Runs of ``sizes`` finds as lists without repeats, nearest first and ties to the lowest id."""
+    row = np.repeat(np.arange(len(ids)), sizes)
+    order = np.lexsort([others, -cosines, row])
+    order = order[(np.diff(others[order], prepend=0) != 0) | (np.diff(row, prepend=-1) != 0)]
+    order = order[np.arange(len(order)) - row[order].searchsorted(row[order]) < length]
+    offsets = row[order].searchsorted(np.arange(len(ids) + 1)).astype(np.int32)
+    others, cosines = (pa.ListArray.from_arrays(offsets, flat[order]) for flat in (others, cosines))
+    return pa.record_batch({"id": ids, "others": others, "cosines": cosines, "compared": compared})
+
+
+def _last_true_similarity(points: DataFrame, trials: pa.Table, keep: int) -> np.ndarray:
+    """Each trial's similarity with the last of its true ``keep`` nearest points."""
+    units = as_matrix(trials["unit"])
+
+    def best_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = np.full((len(units), keep), -1.0)
+        for batch in batches:
+            _, similarities = most_similar(units, as_matrix(batch["unit"]), keep)
+            best = np.sort(np.hstack([best, similarities]))[:, -keep:]
+        trial = np.repeat(np.arange(len(units)), keep)
+        yield pa.record_batch({"trial": trial, "similarity": best.ravel()})
+
+    found = in_few_tasks(points.select("unit")).mapInArrow(
+        best_of_task, "trial long, similarity double"
     )
-    merged = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, keep)
-    return found.groupBy("point").agg(merged.alias("nearest"))
-
-
-def _search_tile(seekers: pa.Table, residents: pa.Table, keep: int) -> pa.Table:
-    if not len(seekers) or not len(residents):
-        return pa.table({})
-    copies = residents["ids"].combine_chunks()
-    ids, owners = copies.flatten().to_numpy(), copies.value_parent_indices().to_numpy()
-    by_id = np.argsort(ids)
-    corpus = as_matrix(residents["unit"])[owners[by_id]]
-
-    best, cosines = most_similar(as_matrix(seekers["unit"]), corpus, keep)
-    columns = [-cosines.clip(-1, 1).ravel(), ids[by_id][best].ravel()]
-    found = pa.StructArray.from_arrays(columns, ["negated", "id"])
-    return pa.table({"point": seekers["point"], "nearest": as_lists(found, best.shape[1])})
+    nearest = top_per_group(found, ["trial"], [F.desc("similarity")], keep)
+    last = nearest.where(F.col("place") == keep).toArrow()
+    return last.sort_by("trial")["similarity"].to_numpy()

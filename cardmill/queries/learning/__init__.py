@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cardmill.functions.text import text_index
 from cardmill.models import category, clusters, liveness, misfiling, neighbors, price
 from cardmill.models.embedding import TextEmbedder
+from cardmill.models.semantic_search import SemanticIndex
 from cardmill.operators.crawl_reports import probed_ids
+from cardmill.operators.documents import to_index_docs
 from cardmill.operators.ids import distinct_ids
 from cardmill.sources.storage import scratch_folder
 from cardmill.sources.tables import read_table, write_table
@@ -19,6 +21,22 @@ def embed_index_docs(spark: SparkSession, tables: str) -> DataFrame:
     return model.with_embedding(documents, "text_index")
 
 
+def semantic_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten well-rated products nearest in meaning to each category name that a user typed."""
+    products, categories = (read_table(spark, tables, name) for name in ("products", "categories"))
+    index = SemanticIndex.build(to_index_docs(products, categories), scratch_folder(spark, "index"))
+    queries = read_table(spark, tables, "category_selectors").select("selector_id", "name")
+    return index.search(queries, "name", among="rating BETWEEN 4 AND 5").select(
+        "selector_id",
+        "place",
+        "document.id",
+        "document.category",
+        "similarity",
+        "query_embedding",
+        "document.embedding",
+    )
+
+
 def similar_products(spark: SparkSession, tables: str) -> DataFrame:
     """Five similar products for every product with a usable embedding."""
     products = read_table(spark, tables, "products")
