@@ -13,23 +13,33 @@ from cardmill.plans.joins import salted_join
 def variant_groups(products: DataFrame) -> DataFrame:
     """One row per known root, with its variants, price range and most reviewed variant.
 
-    The row lists the ids of its variants, at eight bytes each; no other column is gathered.
+    The row lists the ids of its variants, at eight bytes each, and only they are gathered. Where a
+    root may outgrow a row, use :func:`product_variants`.
     """
+    variants = products.where("root > 0")
+    ids = variants.groupBy("root").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    groups = _variant_summaries(variants)
+    return groups.join(ids, "root").select("root", "variants", "ids", *groups.columns[2:])
+
+
+def product_variants(products: DataFrame) -> DataFrame:
+    """The groups of :func:`variant_groups` as a row per variant, for roots of any size."""
+    variants = products.where("root > 0")
+    members = variants.select("id", "root")
+    return salted_join(members, _variant_summaries(variants), "root", spread_by="id", how="inner")
+
+
+def _variant_summaries(variants: DataFrame) -> DataFrame:
     positive_price = F.when(F.col("price") > 0, F.col("price"))
     # Structs sort nulls first, and the complement of an id reverses its order without overflow.
     lead = F.max_by(F.struct("id", "name"), F.struct("feedbacks", F.bitwise_not("id")))
-    return (
-        products.where("root > 0")
-        .groupBy("root")
-        .agg(
-            F.count("*").alias("variants"),
-            F.sort_array(F.collect_list("id")).alias("ids"),
-            F.min(positive_price).alias("min_price"),
-            F.max(positive_price).alias("max_price"),
-            lead["id"].alias("lead_id"),
-            lead["name"].alias("lead_name"),
-            F.count_distinct("category_id").alias("categories"),
-        )
+    return variants.groupBy("root").agg(
+        F.count("*").alias("variants"),
+        F.min(positive_price).alias("min_price"),
+        F.max(positive_price).alias("max_price"),
+        lead["id"].alias("lead_id"),
+        lead["name"].alias("lead_name"),
+        F.count_distinct("category_id").alias("categories"),
     )
 
 

@@ -36,6 +36,11 @@ def variant_groups(spark: SparkSession, tables: str) -> DataFrame:
     return relations.variant_groups(read_table(spark, tables, "products"))
 
 
+def product_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Each variant beside the facts of its group, for roots too large to list in one row."""
+    return relations.product_variants(read_table(spark, tables, "products"))
+
+
 def product_families(spark: SparkSession, tables: str) -> DataFrame:
     """Variants and relisted cards as families, so that a catalog can show each product once."""
     return relations.product_families(read_table(spark, tables, "products"))

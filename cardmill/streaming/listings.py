@@ -1,16 +1,23 @@
 """Handing newly listed products to extraction while listing pages stream in."""
 
+from collections.abc import Iterator
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardmill.operators.curate import DEDUP_KEY, new_rows, with_dedup_key
+from cardmill.functions.numbers import parse_digits
 from cardmill.operators.listings import listed_ids
 from cardmill.schemas import CATALOG_RESPONSES, DISCOVERED_ID
 from cardmill.sources.state import read_state
 from cardmill.sources.storage import Location, PathLike
-from cardmill.sources.tables import read_or_empty
+from cardmill.sources.tables import read_or_empty, snapshot
 from cardmill.streaming.running import AVAILABLE_NOW, Pace
 
+_BATCHES_IN_MEMORY = 200
+
 
 def read_discovered_ids(spark: SparkSession, path: PathLike) -> DataFrame:
     """The output of :func:`stream_discovered_ids`."""
@@ -26,11 +33,27 @@ def stream_discovered_ids(
 ) -> StreamingQuery:
     """Append each listed id that is not loaded to the Parquet folder ``output``, exactly once.
 
-    The loader's state is read as it is when the query starts.
+    The loader's state is read once, as it is when the query starts. Each task keeps one sighting
+    of an id before the shuffle, and only ids never seen before are looked up in the state.
     """
     responses = pace.reader(spark).schema(CATALOG_RESPONSES).parquet(str(response_log))
     sightings = listed_ids(responses).where("id > 0").select(*DISCOVERED_ID.names)
-    unloaded = new_rows(with_dedup_key(sightings), read_state(spark, state_path))
-    first_seen = unloaded.dropDuplicates([DEDUP_KEY]).drop(DEDUP_KEY)
+    reduced = sightings.mapInArrow(one_sighting_per_id, DISCOVERED_ID)
+    loaded = _loaded_ids(spark, state_path)
+    first_seen = reduced.dropDuplicates(["id"]).join(loaded, "id", "left_anti")
     writer = first_seen.writeStream.format("parquet").option("path", str(output))
     return pace.start(writer, Location(spark, output) / "_progress")
+
+
+def one_sighting_per_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The map-side step that a streaming ``dropDuplicates`` lacks, over bounded stretches."""
+    for stretch in batched(batches, _BATCHES_IN_MEMORY):
+        first = pa.Table.from_batches(stretch).group_by("id").aggregate([("response_id", "min")])
+        yield from first.rename_columns(DISCOVERED_ID.names).to_batches()
+
+
+def _loaded_ids(spark: SparkSession, state_path: PathLike) -> DataFrame:
+    """The state as integers. A value such as "0123" is the decimal text of no id, and drops out."""
+    number = parse_digits(F.col("id"))
+    state = read_state(spark, state_path)
+    return snapshot(state.where(number.cast("string") == F.col("id")).select(number.alias("id")))
