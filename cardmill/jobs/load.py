@@ -10,10 +10,8 @@ of an id wins; across runs the first run does, because an append never updates.
 """
 
 import logging
-import math
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +19,12 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cardmill.errors import ConfigurationError, DatasetError
 from cardmill.functions.quality import DEFAULT_GATE, GATE_FAULTS, QualityGate
-from cardmill.operators import curate, feed
+from cardmill.operators import curate, extras, feed
 from cardmill.plans.evaluation import observed
 from cardmill.schemas import LITE_DATASET, LOAD_RUN, RAW_DATASET
 from cardmill.sources.dataset import DEFAULT_CODEC, Layout, ProductDataset, require_codec
 from cardmill.sources.feeds import RUN, UNREADABLE_FAULTS, read_runs
-from cardmill.sources.lines import read_lines
+from cardmill.sources.lines import read_lines, with_line_number
 from cardmill.sources.state import write_state
 from cardmill.sources.storage import Location, PathLike, unique_name, working_folder
 from cardmill.sources.tables import small_table, snapshot, write_counting, write_table
@@ -34,15 +32,15 @@ from cardmill.sources.tables import small_table, snapshot, write_counting, write
 log = logging.getLogger(__name__)
 
 MODES = {"raw": RAW_DATASET, "lite": LITE_DATASET}
-MAX_COMMITS = 16
 
 
 @dataclass(frozen=True)
 class LoadOptions:
     """The shape of the dataset that a load writes.
 
-    In raw mode, ``keep_extras`` turns undeclared members of the feed into columns, at the cost of
-    a further pass to infer their types, and an unknown partition column is null in every row.
+    In raw mode, ``keep_extras`` keeps every undeclared member of the feed, at the cost of a further
+    pass; see :mod:`cardmill.operators.extras`. An unknown partition column is null in every row.
+    Without ``partition_by``, an append to an inherited dataset follows that dataset's folders.
     """
 
     mode: str = "raw"
@@ -61,12 +59,9 @@ class LoadOptions:
         if self.mode == "lite" and unknown:
             raise ConfigurationError(f"A lite dataset cannot be partitioned by {unknown}")
 
-    def layout(self, further: Sequence[StructField] = ()) -> Layout:
-        """The layout with ``further`` columns after the declared ones."""
-        columns = {field.name: field for field in (*MODES[self.mode], *further)}
-        for name in self.partition_by:
-            columns.setdefault(name, StructField(name, StringType()))
-        return Layout(StructType(list(columns.values())), tuple(self.partition_by))
+    def layout(self, *further: StructField) -> Layout:
+        """The layout of the declared columns and some ``further`` ones."""
+        return Layout(StructType([*MODES[self.mode], *further]), tuple(self.partition_by))
 
 
 @dataclass(frozen=True)
@@ -142,9 +137,10 @@ def audit_feed(lines: DataFrame, order_by: str, quarantine: PathLike) -> DataFra
 
 
 class Loader:
-    """Loads tables of ``line`` with an order column ``seq`` into one dataset.
+    """Loads tables of ``line`` with its ``file`` and an order column ``seq`` into one dataset.
 
-    Lines that are no JSON objects are kept under ``_meta/quarantine`` in the dataset.
+    Lines that are no JSON objects are kept under ``_meta/quarantine`` in the dataset, with their
+    ``file``, ``line_number`` and ``fault``.
     """
 
     def __init__(self, dataset: ProductDataset, options: LoadOptions):
@@ -154,7 +150,7 @@ class Loader:
 
     def replace(self, lines: DataFrame) -> LoadSummary:
         """Replace the dataset and its state, even if no line is valid."""
-        layout = self._layout_for(lines)
+        layout = self._completed(self.options.layout(), lines)
         with working_folder(self.dataset.spark) as work:
             parsed, counts = self._parse(lines, layout, work)
             picks, appended = write_counting(self._pick(parsed), work / "picks")
@@ -168,23 +164,26 @@ class Loader:
 
     def append(self, lines: DataFrame) -> LoadSummary:
         """Add the ids that the state does not know. Rows that are there are never touched."""
-        layout = self._prepare_append(self._layout_for(lines))
+        layout = self._completed(self.prepare_append(), lines)
         with working_folder(self.dataset.spark) as work:
             parsed, counts = self._parse(lines, layout, work)
             unknown = curate.new_rows(self._pick(parsed), self.dataset.loaded_ids())
             picks, appended = write_counting(unknown, work / "picks")
             _quarantine(parsed, counts, self.dataset, unique_name())
-            self._commit(parsed, picks, layout, appended)
+            if appended:
+                self.dataset.append(_rows(parsed, picks), picks, layout, self.options.compression)
+            self._create_if_new(picks, layout)
         return self._report(LoadSummary(**counts, appended=appended))
 
     def append_runs(self, lines: DataFrame, label: str | None = None) -> dict[int, LoadSummary]:
         """Append each ``run_id`` of ``lines`` as a load of its own, in rising order.
 
-        All runs are parsed and checked against the state together, and then committed one by one;
-        a backlog of more than ``MAX_COMMITS`` runs, several at a time. The rows keep their
-        ``run_id``. A repeated call with the same ``label`` quarantines no line twice.
+        All runs are parsed, checked against the state and written together, and then committed
+        one by one. The rows keep their ``run_id``. A repeated call with the same ``label``
+        quarantines no line twice.
         """
-        layout = self._prepare_append(self._layout_for(lines, StructField(RUN, LongType())))
+        layout = self._completed(self.prepare_append(StructField(RUN, LongType())), lines)
+        codec = self.options.compression
         with working_folder(self.dataset.spark) as work:
             parsed, counts = self._parse(lines, layout, work, [RUN])
             unknown = curate.new_rows(self._pick(parsed, [RUN]), self.dataset.loaded_ids())
@@ -192,34 +191,46 @@ class Loader:
             _quarantine(parsed, counts, self.dataset, label or unique_name())
 
             summaries = _summaries_by_run(parsed, picks)
-            for runs in batched(summaries, math.ceil(len(summaries) / MAX_COMMITS) or 1):
-                due = F.col(RUN).between(runs[0], runs[-1])
-                appended = sum(summaries[run_id].appended for run_id in runs)
-                self._commit(parsed.where(due), picks.where(due), layout, appended)
+            if any(summary.appended for summary in summaries.values()):
+                self.dataset.append_in_turn(_rows(parsed, picks), picks, RUN, layout, codec)
+            self._create_if_new(picks, layout)
         return {run_id: self._report(summary) for run_id, summary in summaries.items()}
 
-    def _layout_for(self, lines: DataFrame, *further: StructField) -> Layout:
-        extras = feed.infer_extras(lines, self.options.gate) if self.options.keep_extras else ()
-        return self.options.layout([*extras, *further])
-
-    def _prepare_append(self, wanted: Layout) -> Layout:
+    def prepare_append(self, *further: StructField) -> Layout:
         """Check that the dataset can take such rows, repair its state, and give its new layout."""
         if self.dataset.folder.is_file():
             raise DatasetError(f"Cannot append to {self.dataset.folder}, which is a file")
-        existing = self.dataset.layout()
-        layout = existing.extended_by(wanted) if existing else wanted
+        layout = self.options.layout(*further)
+        if existing := self.dataset.layout():
+            if self.dataset.is_inherited() and not layout.partition_by:
+                layout = Layout(layout.schema, existing.partition_by)
+            layout = existing.extended_by(layout)
         self.dataset.recover()
         return layout
 
+    def _completed(self, layout: Layout, lines: DataFrame) -> Layout:
+        """``layout`` with any extras of ``lines``, and a text column for an unknown partition."""
+        columns = layout.schema
+        if self.options.keep_extras:
+            valid = feed.gate_feed(lines.select("line"), self.options.gate).where(F.isnull("fault"))
+            columns = extras.with_columns_for_members(columns, valid, layout.partition_by)
+        unknown = [name for name in layout.partition_by if name not in columns.names]
+        added = [extras.extra_column(name, StringType()) for name in unknown]
+        return Layout(StructType([*columns, *added]), layout.partition_by)
+
     def _parse(
         self, lines: DataFrame, layout: Layout, work: Location, by_run: Sequence[str] = ()
     ) -> tuple[DataFrame, dict[str, int]]:
         """The one pass over the feed's text: a scratch table of its lines, and their counts."""
-        declared = {*RAW_DATASET.names, *by_run}
-        extras = [f for f in layout.schema if self.options.keep_extras and f.name not in declared]
-        unreadable = F.when(F.col("fault").isin(*UNREADABLE_FAULTS), F.col("line"))
-        gated = feed.gate_feed(lines.select("seq", *by_run, "line"), self.options.gate, extras)
-        parsed = gated.withColumns({"line": unreadable, "row": F.monotonically_increasing_id()})
+        gated = feed.gate_feed(lines.select("seq", "file", *by_run, "line"), self.options.gate)
+        if self.options.keep_extras:
+            valid_line = F.when(F.isnull("fault"), F.col("line"))
+            gated = gated.withColumn("extras", extras.project_raw(valid_line, layout.schema))
+        unreadable = F.col("fault").isin(*UNREADABLE_FAULTS)
+        parsed = gated.withColumns(
+            {name: F.when(unreadable, F.col(name)) for name in ("file", "line")}
+        )
+        parsed = parsed.withColumn("row", F.monotonically_increasing_id())
         parsed, counts = observed(parsed, **_line_counts())
         return write_table(parsed, work / "parsed"), counts.get
 
@@ -231,11 +242,9 @@ class Loader:
         earlier_run = [F.bitwise_not(name) for name in by_run]
         return curate.dedup_keep_last(curate.with_dedup_key(sharded), [*earlier_run, "position"])
 
-    def _commit(self, parsed: DataFrame, picks: DataFrame, layout: Layout, appended: int) -> None:
-        """Append the picked lines. Without any, write only what a new dataset lacks."""
-        if appended:
-            self.dataset.append(_rows(parsed, picks), picks, layout, self.options.compression)
-        elif not self.dataset.is_settled():
+    def _create_if_new(self, picks: DataFrame, layout: Layout) -> None:
+        """Give a dataset that has got no rows so far its layout and an empty state."""
+        if not self.dataset.is_settled():
             with self.dataset.loading():
                 self.dataset.record_layout(layout)
                 write_state(picks, self.dataset.state_folder)
@@ -264,7 +273,7 @@ def _summaries_by_run(parsed: DataFrame, picks: DataFrame) -> dict[int, LoadSumm
 
 def _rows(parsed: DataFrame, picks: DataFrame) -> DataFrame:
     """The picked lines with all their fields. ``row`` is unique, so this join has no hot key."""
-    valid = parsed.where(F.isnull("fault")).drop("seq", "fault", "line")
+    valid = parsed.where(F.isnull("fault")).drop("seq", "fault", "file", "line")
     rows = valid.join(picks.select("row", "shard"), "row").drop("row")
     return rows.select(*["extras.*" if name == "extras" else name for name in rows.columns])
 
@@ -274,5 +283,6 @@ def _quarantine(
 ) -> None:
     if counts["malformed"]:
         folder = dataset.quarantine_folder / f"load={label}"
-        write_table(parsed.dropna(subset="line").select("seq", "fault", "line"), folder)
+        numbered = with_line_number(parsed.dropna(subset="line"), parsed)
+        write_table(numbered.select("file", "line_number", "fault", "line"), folder)
         log.warning("Skipped %d malformed lines; see %s", counts["malformed"], folder)

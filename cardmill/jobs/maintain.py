@@ -1,20 +1,36 @@
-"""Upkeep of an existing dataset and its state."""
+"""Upkeep of an existing dataset and its state.
+
+Each job here patches the dataset: it writes the files that change, and these then take the place of
+the old ones together. All other files, the quarantine among them, stay as they are, and a stop at
+any step leaves the old or the new dataset whole.
+"""
 
 import logging
 import math
+from collections import defaultdict
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardmill.errors import DatasetError
-from cardmill.operators.recrawls import apply_changes, changed_records
+from cardmill.operators import recrawls
+from cardmill.operators.curate import new_rows
 from cardmill.operators.state import merge_state
 from cardmill.plans.evaluation import checkpoint, checkpoint_measuring
+from cardmill.schemas import STATE
 from cardmill.sources.dataset import DEFAULT_CODEC, Layout, ProductDataset, require_codec
-from cardmill.sources.state import read_state, state_keys, write_state
-from cardmill.sources.storage import Location, PathLike, finish_swap, working_folder
-from cardmill.sources.tables import quoted, write_counting
+from cardmill.sources.state import extend_state, read_state, state_keys, write_state
+from cardmill.sources.storage import (
+    Location,
+    PathLike,
+    finish_swap,
+    last_names,
+    unique_name,
+    working_folder,
+)
+from cardmill.sources.tables import quoted, small_table, snapshot, write_counting
 
 log = logging.getLogger(__name__)
 
@@ -46,50 +62,88 @@ def upsert_products(
 ) -> DataFrame:
     """Merge recrawled records into a dataset, and give the ``id`` and ``action`` of each change.
 
-    The merged dataset and its state are written beside the old ones and then swapped in, so a stop
-    leaves one or the other whole. If nothing changes, nothing is written.
+    Only the data files that hold an updated id are rewritten. Inserted rows and their ids are added
+    as new files. If nothing changes, nothing is written.
     """
     dataset = _open(records.sparkSession, dataset_path, compression)
-    products = dataset.read()
     with working_folder(dataset.spark) as work:
-        changes, count = write_counting(changed_records(products, records), work / "changes")
+        changed = recrawls.changed_records(dataset.read(), records)
+        changes, count = write_counting(changed, work / "changes")
         if count:
-            inserted = state_keys(changes.where("action = 'inserted'"))
-            with dataset.replacement() as successor:
-                merged = apply_changes(products, changes)
-                successor.write_rows(merged, dataset.layout(), compression)
-                write_state(dataset.loaded_ids().union(inserted), successor.state_folder)
+            files = dataset.files_holding(changes.where("action = 'updated'"))
+            with dataset.patch() as (added, retired):
+                retired += files
+                merged = recrawls.apply_changes(dataset.read(files), changes)
+                added.write_rows(merged, dataset.layout(), compression)
+                inserted = changes.where("action = 'inserted'").select("id")
+                extend_state(new_rows(inserted, dataset.loaded_ids()), added.state_folder)
         log.info("%s: inserted or updated %d products", dataset.folder, count)
         return checkpoint(changes.select("id", "action"))
 
 
+def retire_gone_products(
+    records: DataFrame,
+    dataset_path: PathLike,
+    recent_crawls: int = 3,
+    compression: str = DEFAULT_CODEC,
+) -> DataFrame:
+    """Move the products that earlier crawls found, but no recent one, into the dataset's archive.
+
+    Their ids leave the state, so a product that returns is loaded again. Gives the ``id`` of every
+    product that a crawl found, with its ``last_crawl_id`` and whether it is ``gone``.
+    """
+    dataset = _open(records.sparkSession, dataset_path, compression)
+    sightings = snapshot(recrawls.last_sightings(records, recent_crawls))
+    gone, count = sightings.where("gone").select("id"), 0
+    if files := dataset.files_holding(gone):
+        rows = dataset.read(files)
+        with dataset.patch() as (added, retired):
+            added.write_rows(rows.join(gone, "id", "left_anti"), dataset.layout(), compression)
+            moved, count = write_counting(rows.join(gone, "id", "left_semi"), added.archive_folder)
+            retired += [*files, *_remove_from_state(dataset, state_keys(moved), added)]
+    log.info("%s: kept %d and retired %d rows", dataset.folder, dataset.read().count(), count)
+    return sightings
+
+
+def _remove_from_state(dataset: ProductDataset, ids: DataFrame, added: ProductDataset) -> list[str]:
+    """Write what is left of the state files that hold ``ids`` to ``added``, and name them."""
+    state = dataset.spark.read.schema(STATE).parquet(str(dataset.state_folder))
+    holding = state.select("id", "_metadata.file_path").join(ids, "id", "left_semi")
+    files = [path for (path,) in holding.select("file_path").distinct().collect()]
+    rest = state.where(F.col("_metadata.file_path").isin(files)).join(ids, "id", "left_anti")
+    extend_state(rest, added.state_folder)
+    return [last_names(path, 3) for path in files]
+
+
 def compact_dataset(
     spark: SparkSession,
     dataset_path: PathLike,
     target_file_bytes: int = TARGET_FILE_BYTES,
     compression: str = DEFAULT_CODEC,
+    *,
+    keep_layout: bool = False,
 ) -> DataFrame:
-    """Rewrite a dataset into shard folders of few files, and give its :func:`shard_report`.
+    """Rewrite a dataset and its state into few files, and give its :func:`shard_report`.
 
-    The copy replaces the original, and takes over its state, only if every shard has the same
-    number of rows and the same sum of row hashes. Later appends must be partitioned by ``shard``.
+    The rows go into shard folders, after which an append may name no other partitioning; with
+    ``keep_layout`` they stay in the folders that they have. The copy replaces the original only if
+    every folder has the same number of rows and the same sum of row hashes.
     """
     dataset = _open(spark, dataset_path, compression)
-    rows = dataset.read()
-    shards = _fingerprints(rows)
-    layout = Layout(rows.schema, ("shard",))
-    with dataset.replacement() as successor:
-        successor.record_layout(layout)
-        if shards:
-            files = (dataset.folder.size() - dataset.meta.size()) / target_file_bytes
-            successor.write_rows(
-                _into_files(rows, shards, files), layout, compression, arranged=True
-            )
-        if _fingerprints(successor.read()) != shards:
-            raise DatasetError(
-                f"The compacted copy at {successor.folder} differs from the original"
-            )
-        write_state(dataset.loaded_ids(), successor.state_folder)
+    rows, layout = dataset.read(), dataset.layout()
+    layout = layout if keep_layout else Layout(layout.schema, ("shard",))
+    folders = _fingerprints(rows, layout)
+    files = (dataset.folder.size() - dataset.meta.size()) / target_file_bytes
+    weight = sum(folder["weight"] for folder in folders)
+    guess = {f["folder"]: max(1, math.ceil(files * f["weight"] / weight)) for f in folders}
+
+    with dataset.patch() as (copy, retired):
+        copy.record_layout(layout)
+        _write_in_few_files(rows, copy, guess, target_file_bytes, compression)
+        if _fingerprints(copy.read(), layout) != folders:
+            raise DatasetError(f"The compacted copy at {copy.folder} differs from the original")
+        write_state(dataset.loaded_ids(), copy.state_folder)
+        retired += dataset.rewritable_entries()
     return shard_report(dataset)
 
 
@@ -116,25 +170,55 @@ def _open(spark: SparkSession, path: PathLike, compression: str) -> ProductDatas
     return dataset
 
 
-def _fingerprints(rows: DataFrame) -> list[Row]:
-    """One small row per shard, equal for equal rows in any order."""
-    columns = [quoted(name) for name in rows.columns]
-    # The hash skips nulls, so it is told where they are.
-    row_hash = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(38,0)")
-    per_shard = rows.groupBy("shard").agg(
+def _folder(layout: Layout) -> Column:
+    """A text that stands for a row's partition folder."""
+    return F.to_json(F.struct(*map(quoted, layout.partition_by)))
+
+
+def _fingerprints(rows: DataFrame, layout: Layout) -> list[Row]:
+    """One small row per partition folder, equal for equal rows in any order."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)")
+    per_folder = rows.groupBy(_folder(layout).alias("folder")).agg(
         F.count("*").alias("rows"),
         F.sum(row_hash).alias("hashes"),
         F.sum(F.octet_length(F.concat_ws(" ", "id", "name", "description"))).alias("weight"),
     )
-    return sorted(per_shard.collect())
-
-
-def _into_files(rows: DataFrame, shards: list[Row], files: float) -> DataFrame:
-    """``rows`` with a partition per file, and each shard's share of ``files`` rounded up."""
-    total_weight = sum(shard["weight"] for shard in shards)
-    counts = [max(1, math.ceil(files * shard["weight"] / total_weight)) for shard in shards]
-    values = F.lit([shard["shard"] for shard in shards])
-    place = F.array_position(values, F.col("shard")).cast("int")
-    first = F.element_at(F.lit([0, *accumulate(counts)]), place)
-    file = first + F.pmod(F.hash("id"), F.element_at(F.lit(counts), place))
-    return rows.repartitionById(sum(counts), file).sortWithinPartitions("shard", "id")
+    return sorted(per_folder.collect())
+
+
+def _write_in_few_files(
+    rows: DataFrame, copy: ProductDataset, counts: dict[str, int], target_bytes: int, codec: str
+) -> None:
+    """Write each folder in ``counts`` files, and again while its measured size needs fewer.
+
+    Small files inflate a dataset, so its size beforehand is only an upper guess.
+    """
+    layout = copy.layout()
+    with working_folder(copy.spark, inside=copy.meta) as work:
+        while counts:
+            trial = ProductDataset(copy.spark, work / unique_name())
+            trial.write_rows(_into_files(rows, layout, counts), layout, codec, arranged=True)
+            sizes = defaultdict(dict)
+            for folder, file, size in trial.file_sizes(_folder(layout)):
+                sizes[folder][file] = size
+            needed = {
+                f: math.ceil(sum(files.values()) / target_bytes) for f, files in sizes.items()
+            }
+            counts = {
+                folder: count for folder, count in needed.items() if count < len(sizes[folder])
+            }
+            for file in (file for folder in sizes.keys() - counts.keys() for file in sizes[folder]):
+                (trial.folder / file).merge_into(copy.folder / file)
+            rows = trial.read()
+
+
+def _into_files(rows: DataFrame, layout: Layout, counts: dict[str, int]) -> DataFrame:
+    """``rows`` with a partition per file. ``counts`` has an entry per folder, as a listing has."""
+    plan = list(zip(counts, accumulate(counts.values(), initial=0), counts.values()))
+    schema = StructType.fromDDL("_folder string, _first int, _files int")
+    files = F.broadcast(small_table(rows.sparkSession, plan, schema))
+    return (
+        rows.join(files, _folder(layout) == F.col("_folder"))
+        .repartitionById(sum(counts.values()), F.col("_first") + F.pmod(F.hash("id"), "_files"))
+        .sortWithinPartitions(*map(quoted, layout.partition_by), "id")
+    )

@@ -17,11 +17,6 @@ SHARD_COUNT = 10
 DEDUP_KEY = "dedup_key"
 
 
-def project_raw(records: DataFrame) -> DataFrame:
-    """Every column but the payloads in ``sources``."""
-    return records.drop("sources")
-
-
 def project_lite(records: DataFrame) -> DataFrame:
     """The twelve columns of a lite dataset in their order; missing ones are null."""
     return conform(records, LITE_DATASET)

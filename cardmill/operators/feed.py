@@ -1,67 +1,20 @@
 """Checking, auditing and repairing the lines of a JSONL product feed."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cardmill.errors import InputError
 from cardmill.functions import json_values as J
 from cardmill.functions.quality import DEFAULT_GATE, QualityGate
 from cardmill.operators import cards
 from cardmill.operators.descriptions import with_description
 from cardmill.plans.evaluation import evaluate_once
-from cardmill.schemas import CARD, CONTENT, INFO, RAW_DATASET
+from cardmill.schemas import CARD, CONTENT, INFO
 from cardmill.sources.feeds import parse_feed
 
-MAX_EXTRA_COLUMNS = 1_000
-
-_DECLARED_MEMBERS = [*RAW_DATASET.names, "sources"]
-
 
-def gate_feed(
-    lines: DataFrame, gate: QualityGate = DEFAULT_GATE, extras: Sequence[T.StructField] = ()
-) -> DataFrame:
+def gate_feed(lines: DataFrame, gate: QualityGate = DEFAULT_GATE) -> DataFrame:
     """Parse feed lines and extend their ``fault`` by the checks of ``gate``; null means valid."""
-    return parse_feed(lines, extras=extras).withColumn("fault", F.coalesce("fault", gate.fault()))
-
-
-def infer_extras(lines: DataFrame, gate: QualityGate = DEFAULT_GATE) -> T.StructType:
-    """The undeclared members of the valid lines, in name order, typed over all their values.
-
-    A member whose values have no common Parquet type becomes a string of JSON text. Of names that
-    differ only in case, which Spark cannot tell apart, the first is kept.
-    """
-    unknown = F.array_except(F.json_object_keys(J.unpadded("line")), F.lit(_DECLARED_MEMBERS))
-    valid = gate_feed(lines.where(F.size(unknown) > 0), gate).where(F.isnull("fault"))
-    found = (
-        J.with_json(valid, "record", "line")
-        .select(F.explode(J.members("record")))
-        .where(~F.lower("key").isin(_DECLARED_MEMBERS))
-        .groupBy("key")
-        .agg(F.schema_of_variant_agg("value"))
-        .orderBy("key")
-        .take(MAX_EXTRA_COLUMNS + 1)
-    )
-    if len(found) > MAX_EXTRA_COLUMNS:
-        raise InputError(f"The feed has more than {MAX_EXTRA_COLUMNS} undeclared members")
-    columns = {}
-    for name, kind in found:
-        parsed = T.DataType.fromDDL(kind.replace("OBJECT<", "STRUCT<"))
-        columns.setdefault(name.lower(), T.StructField(name, _storable(parsed)))
-    return T.StructType([column for name, column in columns.items() if name])
-
-
-def _storable(kind: T.DataType) -> T.DataType:
-    """``kind`` with strings in place of whatever a plain Parquet column cannot hold."""
-    if isinstance(kind, T.ArrayType):
-        return T.ArrayType(_storable(kind.elementType))
-    if isinstance(kind, T.StructType) and 0 < len(kind) == len({n.lower() for n in kind.names}):
-        return T.StructType([T.StructField(f.name, _storable(f.dataType)) for f in kind])
-    if isinstance(kind, T.FractionalType):
-        return T.DoubleType()
-    return kind if isinstance(kind, T.LongType | T.BooleanType) else T.StringType()
+    return parse_feed(lines).withColumn("fault", F.coalesce("fault", gate.fault()))
 
 
 def judge_feed_lines(parsed: DataFrame, order_by: str) -> DataFrame:

@@ -7,6 +7,7 @@ with the same ``record_id`` are copies, and a late row counts where its ``fetche
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardmill.errors import ConfigurationError
 from cardmill.functions.quality import DEFAULT_GATE, QualityGate, has_length, is_non_zero
 from cardmill.functions.text import digest
 from cardmill.operators.curate import SHARD_COUNT, new_rows, quality_gate
@@ -86,6 +87,23 @@ def apply_changes(
     return conform(kept, products.schema).union(conform(inserted, products.schema))
 
 
+def last_sightings(records: DataFrame, recent_crawls: int) -> DataFrame:
+    """Each ``id`` that a crawl found, its ``last_crawl_id``, and whether it is ``gone`` since.
+
+    A record with a name or a price is a find. An id is gone if none of the ``recent_crawls`` found
+    it.
+    """
+    if recent_crawls < 1:
+        raise ConfigurationError("At least one crawl must count as recent")
+    recent = records.select("crawl_id").distinct().orderBy(F.desc("crawl_id")).limit(recent_crawls)
+    return (
+        records.where("id IS NOT NULL AND (name IS NOT NULL OR price IS NOT NULL)")
+        .groupBy("id")
+        .agg(F.max("crawl_id").alias("last_crawl_id"))
+        .withColumn("gone", F.col("last_crawl_id") < recent.agg(F.min("crawl_id")).scalar())
+    )
+
+
 def consolidate_records(records: DataFrame, gate: QualityGate = DEFAULT_GATE) -> DataFrame:
     """One record per product, each field from the last record in which that field is usable."""
     usable = {name: F.isnotnull(name) for name in PRODUCT_ATTRIBUTES} | {

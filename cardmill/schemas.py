@@ -81,6 +81,15 @@ CATALOG_RESPONSES = _schema(
     content_type=_STRING,
     body=_STRING,
 )
+# What a listing crawl saves: also the request, and whether a pause followed for status 429.
+LISTING_LOG = T.StructType(
+    [
+        *CATALOG_RESPONSES,
+        *_schema(
+            page_url=_STRING, regions=_STRING, error=_STRING, trace_id=_STRING, paused=_BOOLEAN
+        ),
+    ]
+)
 PRODUCT_RECORDS = _schema(record_id=_LONG, crawl_id=_LONG, fetched_at=_TIMESTAMP, **_PRODUCT)
 
 LOAD_RUN = _schema(
@@ -130,4 +139,5 @@ TABLES = {
     "categories": _schema(pos=_LONG, id=_LONG, name=_STRING, shard=_STRING),
     "category_files": _schema(file_id=_LONG, file_name=_STRING, body=_STRING),
     "category_selectors": _schema(selector_id=_LONG, cat_id=_LONG, name=_STRING),
+    "extended_feed_lines": _schema(line_id=_LONG, run_id=_LONG, line=_STRING),
 }

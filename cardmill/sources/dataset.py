@@ -3,39 +3,46 @@
     <dataset>/part-*.parquet     the rows, directly or in column=value folders
     <dataset>/_meta/state/       the ids that count as loaded
     <dataset>/_meta/quarantine/  the feed lines that could not be read
+    <dataset>/_meta/archive/     the rows of retired products
     <dataset>/_meta/layout.json  column order, types and partition columns
     <dataset>/_meta/status       whether the last load finished
 
 Parquet readers skip ``_meta``. Data and state are two writes with no transaction around them, so a
 load marks itself in ``status`` first. Whoever finds an unfinished mark, or no state, rebuilds the
 state from the data. There must be one writer at a time.
+
+A folder left by a single-machine loader has no ``_meta``, but its ids as ``state.parquet`` among
+the data files. That file becomes the first state, and is never read as rows.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import takewhile
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardmill.errors import ConfigurationError, DatasetError, InputError
 from cardmill.schemas import RAW_DATASET
-from cardmill.sources.state import extend_state, read_state, write_state
+from cardmill.sources.state import extend_state, read_state, state_keys, write_state
 from cardmill.sources.storage import (
     Location,
     PathLike,
     finish_swap,
+    last_names,
+    patching,
     replacing,
     set_aside_uncommitted,
+    working_folder,
 )
-from cardmill.sources.tables import conform, quoted, read_if_written
+from cardmill.sources.tables import conform, empty_table, quoted, read_if_written, read_or_empty
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +50,7 @@ DEFAULT_CODEC = "snappy"
 CODECS = ("snappy", "gzip", "brotli", "zstd")
 _BROTLI_CLASS = "org.apache.hadoop.io.compress.BrotliCodec"
 
+_TURN = "_turn"
 _LOADING = b"loading"
 _FINISHED = b"finished"
 
@@ -89,6 +97,8 @@ class ProductDataset:
         self.meta = self.folder / "_meta"
         self.state_folder = self.meta / "state"
         self.quarantine_folder = self.meta / "quarantine"
+        self.archive_folder = self.meta / "archive"
+        self._inherited_state = self.folder / "state.parquet"
         self._layout_file = self.meta / "layout.json"
         self._status_file = self.meta / "status"
 
@@ -113,19 +123,48 @@ class ProductDataset:
         return Layout(StructType(columns), partition_by)
 
     def _reader(self) -> DataFrameReader:
-        # A dataset taken over from another loader may have that loader's state among its parts.
-        if (self.folder / "state.parquet").exists():
+        if self.is_inherited():
             return self.spark.read.option("pathGlobFilter", "part-*")
         return self.spark.read
 
-    def read(self) -> DataFrame:
-        """The rows, with the column order and types that they were written with."""
+    def _scan(self, files: Sequence[str] | None = None) -> tuple[DataFrame, Layout]:
         layout = self.layout()
         if layout is None:
             raise InputError(f"No dataset at {self.folder}")
-        rows = self._reader().schema(layout.schema).parquet(str(self.folder))
+        reader = self._reader().schema(layout.schema).option("basePath", str(self.folder))
+        paths = [self.folder] if files is None else [self.folder / file for file in files]
+        rows = reader.parquet(*map(str, paths)) if paths else empty_table(self.spark, layout.schema)
+        return rows, layout
+
+    def read(self, files: Sequence[str] | None = None) -> DataFrame:
+        """The rows, or those of some ``files``, in the column order and types as written."""
+        rows, layout = self._scan(files)
         return conform(rows, layout.schema) if layout.partition_by else rows
 
+    def read_archive(self) -> DataFrame:
+        """The rows of retired products."""
+        return read_or_empty(self.spark, self.archive_folder, self.read().schema)
+
+    def files_holding(self, ids: DataFrame) -> list[str]:
+        """The relative paths of the data files that have a row with an ``id`` of ``ids``."""
+        rows, layout = self._scan()
+        holding = rows.select("id", "_metadata.file_path").join(ids, "id", "left_semi")
+        paths = holding.select("file_path").distinct().collect()
+        return sorted(last_names(path, len(layout.partition_by) + 1) for (path,) in paths)
+
+    def file_sizes(self, group: Column) -> list[tuple[str, str, int]]:
+        """For each data file with rows: its value of ``group``, its relative path and its bytes."""
+        rows, layout = self._scan()
+        files = rows.select(group, "_metadata.file_path", "_metadata.file_size").distinct()
+        depth = len(layout.partition_by) + 1
+        return [(value, last_names(path, depth), size) for value, path, size in files.collect()]
+
+    def rewritable_entries(self) -> list[str]:
+        """The relative paths of all that holds the rows and the state."""
+        spared = (self.meta.name, self._inherited_state.name)
+        data = [entry.name for entry in self.folder.children() if entry.name not in spared]
+        return [*data, f"{self.meta.name}/{self.state_folder.name}"]
+
     def loaded_ids(self) -> DataFrame:
         """The state. Call :meth:`recover` first where a load may have been stopped."""
         return read_state(self.spark, self.state_folder)
@@ -135,16 +174,38 @@ class ProductDataset:
         stopped = self._status_file.exists() and self._status_file.read_bytes() != _FINISHED
         return self.state_folder.size() > 0 and not stopped
 
+    def is_inherited(self) -> bool:
+        """Whether a single-machine loader has left its state among the data files."""
+        return self._inherited_state.is_file()
+
+    def _is_untouched(self) -> bool:
+        return not self.state_folder.exists() and not self._status_file.exists()
+
     def recover(self) -> bool:
-        """Rebuild the state from the rows if it cannot be trusted; tell whether it was rebuilt."""
-        if self.layout() is None or self.is_settled():
+        """Rebuild the state from the rows if it cannot be trusted; tell whether it was rebuilt.
+
+        An inherited state is trusted as it is, and its ids outlast a rebuild unless retired.
+        """
+        layout = self.layout()
+        if self.is_inherited() and self._is_untouched():
+            self._adopt_inherited_state()
+        if layout is None or self.is_settled():
             return False
         log.warning("%s has an unfinished load or no state; rebuilding the state", self.folder)
         with self.loading():
             set_aside_uncommitted(self.folder)
-            write_state(self.read(), self.state_folder)
+            inherited = read_state(self.spark, self._inherited_state)
+            unretired = inherited.join(state_keys(self.read_archive()), "id", "left_anti")
+            write_state(state_keys(self.read()).union(unretired), self.state_folder)
         return True
 
+    def _adopt_inherited_state(self) -> None:
+        set_aside_uncommitted(self.folder)
+        with working_folder(self.spark, inside=self.meta) as work:
+            ids = write_state(read_state(self.spark, self._inherited_state), work / "state").count()
+            (work / "state").move_to(self.state_folder)
+        log.info("%s: inherited %d ids from %s", self.folder, ids, self._inherited_state.name)
+
     @contextmanager
     def loading(self) -> Iterator[None]:
         """Mark the dataset as being loaded, and as finished only if the block succeeds."""
@@ -168,14 +229,8 @@ class ProductDataset:
         columns. A small partition then becomes one file, and a large one is split over many tasks.
         """
         self.record_layout(layout)
-        rows = conform(rows, layout.schema)
-        if layout.partition_by and not arranged:
-            rows = rows.hint("rebalance", *[F.col(quoted(name)) for name in layout.partition_by])
-        rows.write.parquet(
-            str(self.folder),
-            mode="append",
-            partitionBy=list(layout.partition_by) or None,
-            compression=codec,
+        _write_parts(
+            conform(rows, layout.schema), self.folder, layout.partition_by, codec, arranged
         )
 
     def append(self, rows: DataFrame, ids: DataFrame, layout: Layout, codec: str) -> None:
@@ -184,6 +239,41 @@ class ProductDataset:
             self.write_rows(rows, layout, codec)
             extend_state(ids, self.state_folder)
 
+    def append_in_turn(
+        self, rows: DataFrame, ids: DataFrame, turn: str, layout: Layout, codec: str
+    ) -> None:
+        """One :meth:`append` for each value of the integer column ``turn``, in rising order.
+
+        All files are written beforehand in two passes, so that a turn only has to rename its own.
+        """
+        turns = [_TURN, *layout.partition_by]
+        with working_folder(self.spark, inside=self.meta) as work:
+            rows = conform(rows, layout.schema).withColumn(_TURN, F.col(turn))
+            _write_parts(rows, work / "rows", turns, codec, arranged=not layout.partition_by)
+            keys = ids.select(F.col(turn).alias(_TURN), F.col("id").cast("string"))
+            keys = keys.sortWithinPartitions(_TURN, "id")
+            _write_parts(keys, work / "ids", [_TURN], DEFAULT_CODEC, arranged=True)
+
+            numbers = [entry.name.partition("=")[2] for entry in (work / "ids").children()]
+            for number in sorted(filter(None, numbers), key=int):
+                name, tag = f"{_TURN}={number}", f"{turn}{number}-"
+                with self.loading():
+                    self.record_layout(layout)
+                    (work / "rows" / name).merge_into(self.folder, tag)
+                    (work / "ids" / name).merge_into(self.state_folder, tag)
+
+    @contextmanager
+    def patch(self) -> Iterator[tuple[ProductDataset, list[str]]]:
+        """An empty dataset for the files to add, and a list for the relative paths to retire.
+
+        Both changes take effect together if the block succeeds; all other files stay as they are.
+        """
+        with patching(self.folder) as patch:
+            added = ProductDataset(self.spark, patch.added)
+            added.record_layout(self.layout())
+            patch.retired.append(f"{self.meta.name}/{self._layout_file.name}")
+            yield added, patch.retired
+
     @contextmanager
     def replacement(self) -> Iterator[ProductDataset]:
         """An empty dataset to fill, which takes the place of this one if the block succeeds."""
@@ -191,3 +281,13 @@ class ProductDataset:
             successor = ProductDataset(self.spark, folder)
             with successor.loading():
                 yield successor
+
+
+def _write_parts(
+    rows: DataFrame, folder: Location, partition_by: Sequence[str], codec: str, arranged: bool
+) -> None:
+    if partition_by and not arranged:
+        rows = rows.hint("rebalance", *[F.col(quoted(name)) for name in partition_by])
+    rows.write.parquet(
+        str(folder), mode="append", partitionBy=list(partition_by) or None, compression=codec
+    )

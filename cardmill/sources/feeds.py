@@ -38,7 +38,8 @@ def read_runs(spark: SparkSession, landing: PathLike) -> DataFrame:
 
     A run is a file or a folder of files with a name such as ``run-7.jsonl`` or ``run_id=7``.
     """
-    return with_line_order(scan_runs(spark.read, landing))
+    lines = scan_runs(spark.read, landing)
+    return with_line_order(lines, lines.inputFiles())
 
 
 def scan_runs(reader: DataFrameReader | DataStreamReader, landing: PathLike) -> DataFrame:
@@ -49,22 +50,16 @@ def scan_runs(reader: DataFrameReader | DataStreamReader, landing: PathLike) ->
     return lines.withColumn(RUN, F.coalesce(number, unnumbered))
 
 
-def parse_feed(
-    lines: DataFrame, fields: Sequence[str] = PRODUCT_FIELDS, extras: Sequence[StructField] = ()
-) -> DataFrame:
+def parse_feed(lines: DataFrame, fields: Sequence[str] = PRODUCT_FIELDS) -> DataFrame:
     """Add the product ``fields`` of each ``line``, and the ``fault`` of one that is no JSON object.
 
     Quoted numbers count as numbers, and missing or mistyped members are null. The fault is blank,
-    malformed or not_object. Any ``extras`` are further members, added as a struct of that name.
+    malformed or not_object.
     """
     record = F.col("_record")
     readers = {name: _READERS[PRODUCT[name].dataType] for name in fields}
     wanted = [StructField(name, taken_as) for name, (taken_as, _) in readers.items()]
     values = [read(record[name]).alias(name) for name, (_, read) in readers.items()]
-    if extras:
-        wanted += [StructField(extra.name, VariantType()) for extra in extras]
-        typed = [record[extra.name].try_cast(extra.dataType).alias(extra.name) for extra in extras]
-        values.append(F.struct(*typed).alias("extras"))
 
     parsed = J.with_members(lines, "_record", "line", StructType(wanted))
     parsed = J.with_json(parsed, "_other", F.when(F.isnull("_record"), F.col("line")))

@@ -2,16 +2,20 @@
 
 import codecs
 import json
+import re
+from collections.abc import Iterable
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardmill.errors import ConfigurationError, InputError
 from cardmill.plans.evaluation import observed
 from cardmill.sources.storage import Location, PathLike, replacing
+from cardmill.sources.tables import small_table
 
 UTF_8 = "utf-8"
 
@@ -20,9 +24,10 @@ _MARKED = ("utf-16", "utf-32")
 
 
 def read_lines(spark: SparkSession, path: PathLike, encoding: str = UTF_8) -> DataFrame:
-    """The lines of a file, folder or glob, as ``line`` with an order column ``seq``.
+    """The lines of a file, folder or glob, as ``line`` with its ``file`` and its order ``seq``.
 
-    Files count in path order. Lines end at a line feed; a carriage return before it stays.
+    Files count in path order, in which numbers compare by value: ``part-9`` precedes ``part-10``.
+    Lines end at a line feed; a carriage return before it stays.
     """
     encoding = canonical_encoding(encoding)
     try:
@@ -33,7 +38,7 @@ def read_lines(spark: SparkSession, path: PathLike, encoding: str = UTF_8) -> Da
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise InputError(f"Input not found: {path}") from None
-    lines = with_line_order(select_lines(text))
+    lines = with_line_order(select_lines(text), text.inputFiles())
     return lines if encoding == UTF_8 else lines.withColumn("line", _decoded("line", encoding))
 
 
@@ -46,14 +51,45 @@ def select_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def with_line_order(lines: DataFrame) -> DataFrame:
+def with_line_order(lines: DataFrame, files: Iterable[str]) -> DataFrame:
     """Turn the result of :func:`select_lines` into lines with a ``seq`` that sorts in file order.
 
-    One task reads a split from start to end, so its row counter orders the lines within the split.
-    This must come before any shuffle.
+    ``files`` is the listing that the scan was planned from, and so small enough to broadcast. One
+    task reads a split from start to end, so its row counter orders the lines within the split. This
+    must come before any shuffle.
     """
-    seq = F.struct("file", "split", F.monotonically_increasing_id().alias("counter"))
-    return lines.withColumn("seq", seq).drop("file", "split")
+
+    def by_numbers(path: str) -> tuple[list, str]:
+        parts = re.split(r"([0-9]+)", path)
+        return [int(part) if place % 2 else part for place, part in enumerate(parts)], path
+
+    # A listing spells an empty authority out, and a scan may not.
+    paths = sorted({path.replace(":///", ":/") for path in files}, key=by_numbers)
+    schema = StructType.fromDDL("_rank int, _path string")
+    ranks = F.broadcast(small_table(lines.sparkSession, list(enumerate(paths)), schema))
+    rank = F.coalesce("_rank", F.raise_error(F.concat(F.lit("Not in the listing: "), "file")))
+    return (
+        lines.withColumn("counter", F.monotonically_increasing_id())
+        .join(ranks, F.replace("file", F.lit(":///"), F.lit(":/")) == F.col("_path"), "left")
+        .withColumn("seq", F.struct(rank.alias("file"), "split", "counter"))
+        .drop("_rank", "_path", "split", "counter")
+    )
+
+
+def with_line_number(some: DataFrame, every: DataFrame) -> DataFrame:
+    """Add the ``line_number`` in its file, from 1, to ``some`` of the lines. Both need ``seq``.
+
+    Only a count for each split of ``every`` line is shuffled.
+    """
+    split = F.struct("seq.file", "seq.split").alias("_split")
+    earlier = F.sum("lines").over(Window.partitionBy("_split.file").orderBy("_split.split"))
+    shifts = (
+        every.groupBy(split)
+        .agg(F.min("seq.counter").alias("first"), F.count("*").alias("lines"))
+        .select("_split", (earlier - F.col("lines") - F.col("first") + 1).alias("_shift"))
+    )
+    numbered = some.select("*", split).join(shifts, "_split")
+    return numbered.select(*some.columns, F.expr("seq.counter + _shift AS line_number"))
 
 
 def write_lines(lines: DataFrame, path: PathLike, encoding: str = UTF_8) -> int:

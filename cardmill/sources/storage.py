@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -100,6 +104,25 @@ class Location(os.PathLike):
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"Cannot move {self} to {target}")
 
+    def merge_into(self, target: Location, tag: str = "") -> None:
+        """Move this file or folder to ``target``, or if that is a folder, its files into it.
+
+        Success markers stay behind, and any other file that ``target`` already has is an error. A
+        ``tag`` goes into the name of each part file, for parts that one task named alike.
+        """
+        if self.is_file() or not (tag or target.exists()):
+            target.parent.make_folder()
+            self.move_to(target)
+            return
+        for child in self.children():
+            if child.name != "_SUCCESS":
+                child.merge_into(target / re.sub("^part-", f"part-{tag}", child.name), tag)
+
+
+def last_names(uri: str, count: int) -> str:
+    """The last ``count`` names of a file's address, as a relative path."""
+    return "/".join(map(unquote, uri.split("/")[-count:]))
+
 
 def side_table(output: PathLike, kind: str) -> str:
     """The path of a report that belongs to ``output`` and lies beside it."""
@@ -118,9 +141,12 @@ def scratch_folder(spark: SparkSession, label: str) -> Location:
 
 
 @contextmanager
-def working_folder(spark: SparkSession) -> Iterator[Location]:
-    """A new scratch folder for the intermediate tables of one job, removed when the job ends."""
-    folder = scratch_folder(spark, "work")
+def working_folder(spark: SparkSession, inside: Location | None = None) -> Iterator[Location]:
+    """A new scratch folder for the intermediate tables of one job, removed when the job ends.
+
+    It lies in the shared folder, or ``inside`` an output into which its files are to be renamed.
+    """
+    folder = inside / f"work-{unique_name()}" if inside else scratch_folder(spark, "work")
     folder.make_folder()
     try:
         yield folder
@@ -147,12 +173,47 @@ def replacing(target: Location) -> Iterator[Location]:
     log.info("Replaced %s; its earlier content is now at %s", target, version / "old")
 
 
+@dataclass
+class Patch:
+    """A folder of files to be ``added``, and the relative paths to be ``retired``."""
+
+    added: Location
+    retired: list[str] = field(default_factory=list)
+
+
+@contextmanager
+def patching(target: Location) -> Iterator[Patch]:
+    """Exchange some files of the folder ``target`` together, once the block has succeeded.
+
+    The folder is renamed away while its files move, so no reader ever sees a part of the change,
+    and :func:`finish_swap` completes moves that were stopped. No other file is copied. The retired
+    ones are kept as ``_versions/<name>/<time>/old`` for their owner to expire.
+    """
+    version = _versions(target) / unique_name()
+    patch = Patch(version / "added")
+    patch.added.make_folder()
+    yield patch
+    (version / "retired.json").write_bytes(json.dumps(patch.retired).encode())
+    target.move_to(version / "patched")
+    _finish_patch(version, target)
+
+
+def _finish_patch(version: Location, target: Location) -> None:
+    for entry in json.loads((version / "retired.json").read_bytes(limit=2**31 - 1)):
+        if (version / "patched" / entry).exists() and not (version / "old" / entry).exists():
+            (version / "patched" / entry).merge_into(version / "old" / entry)
+    (version / "added").merge_into(version / "patched")
+    (version / "patched").move_to(target)
+
+
 def finish_swap(target: Location) -> None:
-    """Complete a replacement of ``target`` that stopped between its two renames."""
+    """Complete a replacement or a patch of ``target`` that stopped between its renames."""
     if target.exists():
         return
     for version in _versions(target).children()[-1:]:
-        if (version / "old").exists() and (version / "new").exists():
+        if (version / "patched").exists():
+            _finish_patch(version, target)
+        elif (version / "old").exists() and (version / "new").exists():
             (version / "new").move_to(target)
 
 

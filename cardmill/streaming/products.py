@@ -30,7 +30,8 @@ def stream_products(
 
     def load(batch: DataFrame, number: int) -> None:
         loader = Loader(ProductDataset(spark, dataset_path), options)
-        loader.append_runs(with_line_order(batch), label=f"batch-{number}")
+        files = [path for (path,) in batch.select("file").distinct().collect()]
+        loader.append_runs(with_line_order(batch, files), label=f"batch-{number}")
 
     pace = Pace(poll_every)
     lines = scan_runs(pace.reader(spark), landing)

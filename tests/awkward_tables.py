@@ -163,6 +163,9 @@ class Drawer:
     def categories(self, key: int) -> dict:
         return self.some(id=[*CATEGORIES, 6], name=[*NAMES, ""], shard=["pots", "a b"])
 
+    def extended_feed_lines(self, key: int) -> dict:
+        return self.feed_lines(key)
+
     def category_files(self, key: int) -> dict:
         entries = [
             self.pick([self.categories(0), "x", {"id": 1.5}]) for _ in range(self.pick([0, 5]))

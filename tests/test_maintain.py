@@ -1,11 +1,17 @@
+from contextlib import suppress
+from itertools import count
+
+import pyarrow.parquet as pq
 import pytest
 
 from cardmill.errors import DatasetError
 from cardmill.jobs import maintain
+from cardmill.jobs.load import load_products
 from cardmill.schemas import RAW_DATASET
 from cardmill.sources.dataset import Layout, ProductDataset
 from cardmill.sources.state import read_state
-from tests.support import column_of, files_in, frame, product, record, rows_of
+from cardmill.sources.storage import Location, finish_swap, patching
+from tests.support import column_of, files_in, frame, product, record, rows_of, write_feed
 
 
 def dataset_of(rows, path):
@@ -59,12 +65,113 @@ def test_an_upsert_that_stops_midway_leaves_the_old_dataset(dataset, recrawl, mo
         raise InterruptedError
 
     before = files_in(dataset.folder)
-    monkeypatch.setattr(maintain, "write_state", stop)
+    monkeypatch.setattr(maintain, "extend_state", stop)
     with pytest.raises(InterruptedError):
         maintain.upsert_products(recrawl, dataset.folder)
     assert files_in(dataset.folder) == before
 
 
+def loaded_in_turn(spark, tmp_path, feeds, **options):
+    for lines in feeds:
+        feed = write_feed(tmp_path / "feed.jsonl", lines)
+        load_products(spark, feed, tmp_path / "loaded", append=True, **options)
+    return ProductDataset(spark, tmp_path / "loaded")
+
+
+def test_a_one_row_change_rewrites_no_other_file(spark, tmp_path):
+    feeds = [[product(1, brand="a/b"), product(2, brand="a/b")], [product(3), "{made up and cut"]]
+    dataset = loaded_in_turn(spark, tmp_path, feeds, partition_by=["brand"])
+    before = files_in(dataset.folder, "part-*")
+
+    change = frame(spark, "product_records", [record(1, 1, minute=1, brand="New")])
+    maintain.upsert_products(change, dataset.folder)
+
+    (rewritten,) = before.items() - files_in(dataset.folder, "part-*").items()
+    assert rewritten[0].parent.name == "brand=a%2Fb"
+    assert rows_of(dataset.read(), "id", "brand") == [(1, "New"), (2, "a/b"), (3, None)]
+    assert spark.read.parquet(str(dataset.quarantine_folder)).count() == 1
+
+
+def test_a_patch_that_stops_at_any_move_shows_the_old_or_the_new_files(
+    spark, tmp_path, monkeypatch
+):
+    old = {"same": "1", "gone": "2", "meta/state/a": "3", "meta/notes": "4"}
+    new = {"same": "1", "meta/state/a": "5", "meta/notes": "4", "deep/er/b": "6"}
+    move = Location.move_to
+
+    def write(folder, files):
+        for name, text in files.items():
+            (Location(spark, folder) / name).write_bytes(text.encode())
+
+    def content(folder):
+        files = files_in(folder, "[!.]*")
+        return {str(file.relative_to(folder)): data.decode() for file, data in files.items()}
+
+    for allowed in range(7):
+        folder, moves = tmp_path / f"folder{allowed}", count()
+        write(folder, old)
+
+        def move_or_stop(source, target):
+            if next(moves) == allowed:
+                raise InterruptedError
+            move(source, target)
+
+        monkeypatch.setattr(Location, "move_to", move_or_stop)
+        with suppress(InterruptedError), patching(Location(spark, folder)) as patch:
+            write(patch.added, dict(new.items() - old.items()))
+            patch.retired += ["gone", "meta/state"]
+        assert content(folder) in (old, new, {})
+        monkeypatch.undo()
+        finish_swap(Location(spark, folder))
+        assert content(folder) == (new if allowed else old)
+
+
+def test_gone_products_move_to_the_archive_and_may_return(spark, tmp_path):
+    dataset = loaded_in_turn(spark, tmp_path, [[product(1), product(2)], [product(3), product(4)]])
+    untouched = dataset.files_holding(frame(spark, "id long", [(3,)]))
+    records = [
+        record(1, 1, minute=0, crawl_id=1),
+        record(2, 1, minute=0, crawl_id=9, name=None, price=None),
+        record(3, 2, minute=0, crawl_id=5, price=0),
+        record(4, 3, minute=0, crawl_id=9),
+        record(5, 99, minute=0, crawl_id=1),
+    ]
+    for _ in range(2):
+        crawls = frame(spark, "product_records", records * 2)
+        sightings = maintain.retire_gone_products(crawls, dataset.folder, recent_crawls=2)
+        assert rows_of(sightings) == [(1, 1, True), (2, 5, False), (3, 9, False), (99, 1, True)]
+        assert column_of(dataset.read(), "id") == [2, 3, 4]
+        assert column_of(dataset.read_archive(), "id") == [1]
+        assert column_of(dataset.loaded_ids(), "id") == ["2", "3", "4"]
+    assert column_of(dataset.read(untouched), "id") == [3, 4]
+    assert loaded_in_turn(spark, tmp_path, [[product(1)]]).read().count() == 4
+
+
+def test_a_shard_below_the_target_gets_one_file_however_small_its_inputs(
+    spark, tmp_path, data_folder
+):
+    products = spark.read.parquet(str(data_folder / "sf0.01" / "products.parquet"))
+    dataset = dataset_of(products.repartition(150), tmp_path / "dataset")
+    report = maintain.compact_dataset(spark, dataset.folder, target_file_bytes=100_000)
+    assert column_of(report, "files") == [1] * 10
+    assert pq.read_table(dataset.folder).num_rows == products.count()
+
+
+@pytest.mark.parametrize("partition_by", [(), ("brand",)])
+def test_compaction_can_keep_the_layout_and_always_keeps_the_quarantine(
+    spark, tmp_path, partition_by
+):
+    feeds = [[product(1, brand="A"), "{made up and cut"], [product(2, brand="A")]]
+    dataset = loaded_in_turn(spark, tmp_path, feeds, partition_by=partition_by)
+
+    maintain.compact_dataset(spark, dataset.folder, keep_layout=True)
+
+    assert len(dataset.read().inputFiles()) == 1
+    assert spark.read.parquet(str(dataset.quarantine_folder)).count() == 1
+    loaded_in_turn(spark, tmp_path, [[product(2), product(3)]], partition_by=partition_by)
+    assert rows_of(dataset.read(), "id", "brand") == [(1, "A"), (2, "A"), (3, None)]
+
+
 def test_compaction_keeps_every_row_and_splits_only_large_shards(spark, tmp_path):
     rows = spark.range(3_000).selectExpr(
         "id",

@@ -4,6 +4,7 @@ import json
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,8 +13,8 @@ from pyspark.sql.types import StructType
 from cardmill.queries import streams
 from cardmill.queries.sql_files import read_sql
 from cardmill.schemas import CONTENT, INFO, TABLES
-from cardmill.sources import dataset as dataset_module
 from cardmill.sources.dataset import ProductDataset
+from cardmill.sources.storage import Location
 from cardmill.streaming import listings, prices, responses
 from cardmill.streaming.keyed_table import KeyedTable, latest_by
 from cardmill.streaming.products import stream_products
@@ -66,8 +67,10 @@ def test_runs_are_loaded_as_they_land_and_survive_a_stop(spark, tmp_path, monkey
     def catch_up():
         stream_products(spark, landing, dataset.folder, tmp_path / "progress").awaitTermination()
 
-    def stop(*arguments):
-        raise InterruptedError
+    def stop_before_the_state(source, target, tag, merge=Location.merge_into):
+        if target.name == dataset.state_folder.name:
+            raise InterruptedError
+        merge(source, target, tag)
 
     write_feed(landing / "run_id=9" / "a.jsonl", [product(1, price=1), product(2)])
     write_feed(landing / "run_id=9" / "b.jsonl", [product(1, price=2)])
@@ -77,7 +80,7 @@ def test_runs_are_loaded_as_they_land_and_survive_a_stop(spark, tmp_path, monkey
     # The cut line is made up for the test.
     write_feed(landing / "run_id=11" / "a.jsonl", ['{"id": 5', product(2, price=4), product(4)])
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(dataset_module, "extend_state", stop)
+        patched.setattr(Location, "merge_into", stop_before_the_state)
         catch_up()
     catch_up()
 
@@ -180,3 +183,9 @@ def test_discovered_ids_on_the_sample_tables(spark, data_folder):
 
     assert [listed for listed, _ in found] == sorted(new_ids)
     assert set(found) <= sightings
+
+
+def test_a_hot_id_leaves_a_task_once():
+    sightings = [pa.record_batch({"id": [7, 7, n], "response_id": [n] * 3}) for n in range(1, 9)]
+    reduced = pa.Table.from_batches(listings.one_sighting_per_id(iter(sightings)))
+    assert rows_of(reduced) == [(n, 1 if n == 7 else n) for n in range(1, 9)]
