@@ -17,6 +17,7 @@ from cardmill.schemas import PRODUCT_RECORDS, TABLES
 from cardmill.session import build_session
 from cardmill.sources.dataset import CODECS, DEFAULT_CODEC
 from cardmill.sources.lines import UTF_8
+from cardmill.sources.storage import side_table
 from cardmill.sources.tables import read_parquet, small_table, write_table
 from cardmill.sources.transport import Client, http_get
 from cardmill.streaming.products import stream_products
@@ -81,8 +82,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("upsert", _upsert, "records", "dataset")
 
+    retiring = command("retire", _retire, "records", "dataset")
+    retiring.add_argument("--recent-crawls", type=int, default=3)
+
     compacting = command("compact", _compact, "dataset")
     compacting.add_argument("--file-bytes", type=int, default=maintain.TARGET_FILE_BYTES)
+    compacting.add_argument("--keep-layout", action="store_true", help="keep the partition folders")
 
     querying = command("query", _query, "tables")
     querying.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
@@ -130,9 +135,10 @@ def _discover(spark: SparkSession, arguments: Arguments) -> None:
     """Export the product ids that some categories list."""
     wanted = [(cat_id, None) for cat_id in arguments.id] + [(None, n) for n in arguments.name]
     selectors = [(number, *selector) for number, selector in enumerate(wanted or [(None, None)])]
+    skipped = side_table(arguments.output, "skipped_categories")
     discover.discover_product_ids(
         small_table(spark, selectors, TABLES["category_selectors"]),
-        discover.load_categories(spark, arguments.categories),
+        discover.load_categories(spark, arguments.categories, skipped),
         arguments.log,
         arguments.output,
         as_array=arguments.array,
@@ -175,9 +181,17 @@ def _upsert(spark: SparkSession, arguments: Arguments) -> None:
     maintain.upsert_products(records, arguments.dataset)
 
 
+def _retire(spark: SparkSession, arguments: Arguments) -> None:
+    """Archive the products that the recent crawls in a Parquet table of records did not find."""
+    records = read_parquet(spark, arguments.records, PRODUCT_RECORDS)
+    maintain.retire_gone_products(records, arguments.dataset, arguments.recent_crawls)
+
+
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
     """Rewrite a dataset into few files per shard."""
-    maintain.compact_dataset(spark, arguments.dataset, arguments.file_bytes).show()
+    maintain.compact_dataset(
+        spark, arguments.dataset, arguments.file_bytes, keep_layout=arguments.keep_layout
+    ).show()
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:

@@ -8,7 +8,7 @@ import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,11 +16,13 @@ from cardmill.operators import listings
 from cardmill.operators.requests import (
     DEFAULT_ENDPOINTS,
     Endpoints,
-    owed_requests,
+    crawl_progress,
+    further_progress,
+    owed_after,
     plan_owed_requests,
 )
-from cardmill.plans.evaluation import checkpoint_counting, observed
-from cardmill.schemas import CARD, CATALOG_RESPONSES, CONTENT, INFO, RESPONSES
+from cardmill.plans.evaluation import checkpoint, checkpoint_counting, observed
+from cardmill.schemas import CARD, CONTENT, INFO, LISTING_LOG, RESPONSES
 from cardmill.sources.storage import Location, PathLike, set_aside_uncommitted, working_folder
 from cardmill.sources.tables import read_or_empty, write_table
 from cardmill.sources.transport import Client
@@ -39,7 +41,8 @@ def fetch_responses(
 ) -> DataFrame:
     """Fetch the three sources of each distinct ``nm_id``, and give the whole saved log.
 
-    Content is asked for last, and only for the ids whose info card brought no description.
+    Content is asked for last, and only for the ids whose info card brought no description. The
+    log is read once; after that only the new info cards are looked at.
     """
     spark = ids.sparkSession
     chain_by = ["nm_id", "source"]
@@ -47,10 +50,16 @@ def fetch_responses(
     def send(owed: DataFrame) -> DataFrame:
         return client.send(plan_owed_requests(owed, endpoints), chain_by, RESPONSES)
 
-    for sources in ([CARD, INFO], [CONTENT]):
-        owed = owed_requests(ids, read_or_empty(spark, response_log, RESPONSES), endpoints)
-        waves = _waves(owed.where(F.col("source").isin(sources)), chain_by, wave_size)
-        _log_answers(waves, send, response_log, RESPONSES)
+    def fetch(progress: DataFrame, sources: list[str], last_id: int) -> int:
+        owed = owed_after(ids, progress, endpoints).where(F.col("source").isin(sources))
+        return _log_answers(_waves(owed, chain_by, wave_size), send, response_log, last_id)
+
+    saved, saved_id = _open_log(spark, response_log, RESPONSES)
+    progress = checkpoint(crawl_progress(saved)) if saved_id else crawl_progress(saved)
+    last_id = fetch(progress, [CARD, INFO], saved_id)
+    new_info = (F.col("response_id") > saved_id) & (F.col("source") == INFO)
+    answers = read_or_empty(spark, response_log, RESPONSES).where(new_info)
+    fetch(further_progress(progress, answers), [CONTENT], last_id)
     return read_or_empty(spark, response_log, RESPONSES)
 
 
@@ -62,25 +71,35 @@ def fetch_listing_pages(
     endpoint: listings.ListingEndpoint = listings.DEFAULT_LISTING_ENDPOINT,
     rate_limit_wait_s: float = 5.0,
     wave_size: int = WAVE_SIZE,
+    known_pages: DataFrame | None = None,
 ) -> DataFrame:
     """Ask once for each unsettled listing page of ``categories``, and give the whole saved log.
 
     A page that is empty in the base region is then asked for in the fallback region. Pages that
-    fail stay owed, for the next call.
+    fail stay owed, for the next call. A category has ``pages`` pages, or as many as the log or the
+    ``(cat_id, page)`` rows of ``known_pages`` show.
     """
     spark = categories.sparkSession
     chain_by = ["cat_id", "page"]
 
     def send(owed: DataFrame) -> DataFrame:
         once = {"attempt": F.lit(1), "wait_if_limited_s": F.lit(rate_limit_wait_s)}
-        return client.send(owed.withColumns(once), chain_by, CATALOG_RESPONSES)
+        return client.send(owed.withColumns(once), chain_by, LISTING_LOG)
 
+    saved, last_id = _open_log(spark, response_log, LISTING_LOG)
     for region in (listings.BASE_REGION, listings.FALLBACK_REGION):
-        saved = read_or_empty(spark, response_log, CATALOG_RESPONSES)
-        owed = listings.pending_catalog_requests(categories, saved, endpoint, pages)
+        owed = listings.pending_catalog_requests(categories, saved, endpoint, pages, known_pages)
         waves = _waves(owed.where(F.col("region_rank") == region), chain_by, wave_size)
-        _log_answers(waves, send, response_log, CATALOG_RESPONSES)
-    return read_or_empty(spark, response_log, CATALOG_RESPONSES)
+        last_id = _log_answers(waves, send, response_log, last_id)
+        saved = read_or_empty(spark, response_log, LISTING_LOG)
+    return saved
+
+
+def _open_log(spark: SparkSession, path: PathLike, schema: StructType) -> tuple[DataFrame, int]:
+    """The answers saved so far, and the greatest of their numbers."""
+    set_aside_uncommitted(Location(spark, path))
+    saved = read_or_empty(spark, path, schema)
+    return saved, (saved.agg(F.max("response_id")).first()[0] or 0) if saved.inputFiles() else 0
 
 
 def _waves(owed: DataFrame, keys: Sequence[str], wave_size: int) -> Iterator[DataFrame]:
@@ -101,15 +120,10 @@ def _log_answers(
     waves: Iterator[DataFrame],
     send: Callable[[DataFrame], DataFrame],
     response_log: PathLike,
-    schema: StructType,
-) -> None:
-    """Send each wave and append its answers, numbered above all earlier ones."""
-    last_id = None
+    last_id: int,
+) -> int:
+    """Send each wave and append its answers, numbered above ``last_id``. Gives the last number."""
     for wave in waves:
-        if last_id is None:
-            set_aside_uncommitted(Location(wave.sparkSession, response_log))
-            saved = read_or_empty(wave.sparkSession, response_log, schema)
-            last_id = saved.agg(F.max("response_id")).first()[0] or 0
         answers, written = observed(
             send(wave).withColumn("response_id", F.monotonically_increasing_id() + (last_id + 1)),
             answers=F.count("*"),
@@ -118,3 +132,4 @@ def _log_answers(
         answers.write.parquet(str(response_log), mode="append")
         last_id = written.get["last_id"] or last_id
         log.info("Saved %d answers to %s", written.get["answers"], response_log)
+    return last_id

@@ -9,7 +9,7 @@ from cardmill.errors import InputError
 from cardmill.jobs.crawl import fetch_listing_pages
 from cardmill.operators import categories as category_lists
 from cardmill.operators import listings
-from cardmill.plans.evaluation import checkpoint, checkpoint_measuring
+from cardmill.plans.evaluation import checkpoint, checkpoint_measuring, observed
 from cardmill.plans.joins import lookup_join
 from cardmill.schemas import CATALOG_RESPONSES
 from cardmill.sources.category_files import read_category_files
@@ -33,21 +33,26 @@ _SELECTOR_PROBLEMS = {
 }
 
 
-def parse_category_lists(files: DataFrame) -> DataFrame:
-    """The valid entries of some category files, after a warning for each skipped entry.
+def parse_category_lists(files: DataFrame, report: PathLike) -> DataFrame:
+    """The valid entries of some category files. Each skipped one goes to the table ``report``.
 
     An unusable file gives a single row with its ``error``.
     """
     parsed = checkpoint(category_lists.parse_category_files(files))
-    skipped = category_lists.skipped_entries(parsed).groupBy("file_name", "reason")
-    for name, reason, entries in skipped.agg(F.sort_array(F.collect_list("pos"))).toLocalIterator():
-        log.warning("Skipping entries %s of %s: %s", entries, name, reason)
+    counts = {
+        reason: F.count_if(F.col("reason") == reason) for reason in category_lists.SKIP_REASONS
+    }
+    skipped, by_reason = observed(category_lists.skipped_entries(parsed), **counts)
+    write_table(skipped, report)
+    for reason, count in by_reason.get.items():
+        if count:
+            log.warning("Skipped %d category entries as %s; see %s", count, reason, report)
     return category_lists.valid_entries(parsed)
 
 
-def load_categories(spark: SparkSession, path: PathLike) -> DataFrame:
+def load_categories(spark: SparkSession, path: PathLike, report: PathLike) -> DataFrame:
     """The valid entries of one category file, in file order by ``pos``. None at all is an error."""
-    entries = parse_category_lists(read_category_files(spark, [path]))
+    entries = parse_category_lists(read_category_files(spark, [path]), report)
     if error := entries.first()["error"]:
         raise InputError(f"The category file {path} {_FILE_ERRORS[error]}")
     return entries.drop("file_id", "error")

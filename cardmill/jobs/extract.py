@@ -14,29 +14,38 @@ from cardmill.operators.records import (
     EXTRA_FIELDS,
     collapse_repeats,
     extract_products,
+    record_warnings,
     restore_repeats,
 )
 from cardmill.operators.requests import DEFAULT_ENDPOINTS, Endpoints
 from cardmill.operators.responses import failed_ids
-from cardmill.plans.evaluation import checkpoint_measuring
+from cardmill.plans.evaluation import checkpoint_counting, checkpoint_measuring
 from cardmill.plans.ordering import with_position
 from cardmill.schemas import PRODUCT_FIELDS, RESPONSES, SOURCES
 from cardmill.sources.feeds import write_jsonl
+from cardmill.sources.id_files import write_id_list
 from cardmill.sources.lines import UTF_8, canonical_encoding
 from cardmill.sources.storage import PathLike, side_table
-from cardmill.sources.tables import read_parquet
+from cardmill.sources.tables import read_parquet, write_table
 from cardmill.sources.transport import Client, Transport
 
 log = logging.getLogger(__name__)
 
+# Up to this many wanted ids are broadcast, to drop the other ids' answers before they are parsed.
+MAX_BROADCAST_IDS = 2_000_000
+
 
 @dataclass(frozen=True)
 class Extraction:
-    """The written ``records`` by ``line_no``, their number, and the lines lost to an error."""
+    """The written ``records`` by ``line_no``, their number, and the lines lost to an error.
+
+    ``warnings`` has a row for each ``nm_id`` and ``kind`` of warning, with the id's first line.
+    """
 
     records: DataFrame
     succeeded: int
     failed: int
+    warnings: DataFrame
 
 
 def extract_to_jsonl(
@@ -57,7 +66,9 @@ def extract_to_jsonl(
     """Replace the JSONL folder ``output`` with one record for each integer line of ``id_file``.
 
     With a ``transport``, whatever ``response_log`` lacks is fetched first; without one, the log is
-    all there is. Lines that are no integers go to the table ``<output>.rejected``.
+    all there is. Lines that are no integers go to the table ``<output>.rejected``, the warnings to
+    the table ``<output>.warnings``, and the ids worth another try to the id file
+    ``<output>.retry``.
 
     An id whose requests all failed still gives a record. An id for which the transport raised an
     unexpected error is left out, and unless ``allow_errors`` is set, the job then ends with an
@@ -71,16 +82,29 @@ def extract_to_jsonl(
     )
 
     records, errors = _records_of(requested, "line_no", response_log, client, endpoints)
-    good = records.where(F.isnull("error"))
+    good = restore_repeats(records, requested, "line_no").where(F.isnull("error"))
     arranged = good.orderBy("line_no") if keep_order else good
     succeeded = write_jsonl(arranged, output, output_encoding)
     failed = requested.count() - succeeded if errors else 0
+    warnings = _write_warnings(records, requested, output)
 
     log.info("Wrote %d records to %s; %d lines failed", succeeded, output, failed)
     if failed and not allow_errors:
         raise ExtractionError(f"{failed} lines failed and {succeeded} were written: {errors}")
     written = good.select("line_no", F.col("listed_id").alias("nm_id"), *PRODUCT_FIELDS)
-    return Extraction(written, succeeded, failed)
+    return Extraction(written, succeeded, failed, warnings)
+
+
+def _write_warnings(records: DataFrame, requested: DataFrame, output: PathLike) -> DataFrame:
+    unresolvable = (
+        requested.where(F.isnull("nm_id"))
+        .groupBy("listed_id")
+        .agg(F.min("line_no"), F.lit("unresolvable_id"), F.lit(False), F.lit(None))
+    )
+    of_records = record_warnings(records.dropna(subset="nm_id"), "nm_id", "first_row.line_no")
+    warnings = write_table(of_records.union(unresolvable), side_table(output, "warnings"))
+    write_id_list(warnings.where("retry").select("nm_id").distinct(), side_table(output, "retry"))
+    return warnings
 
 
 def collect_product_records(
@@ -108,7 +132,7 @@ def collect_product_records(
     if errors:
         raise ExtractionError(errors)
     columns = (order_by, "position", *PRODUCT_FIELDS, *SOURCES, *(EXTRA_FIELDS if extras else ()))
-    return records.select(*columns).orderBy("position")
+    return restore_repeats(records, requested, order_by).select(*columns).orderBy("position")
 
 
 def _records_of(
@@ -119,17 +143,20 @@ def _records_of(
     endpoints: Endpoints,
     extras: bool = False,
 ) -> tuple[DataFrame, str | None]:
-    """Each requested row with its record and ``error``, and a description of any errors.
+    """Each distinct requested id with its record and ``error``, and a description of any errors.
 
     An id is fetched and extracted once, however often it is requested.
     """
-    ids = collapse_repeats(requested, order_by)
+    ids, count = checkpoint_counting(collapse_repeats(requested, order_by))
     if client:
         responses = fetch_responses(ids.dropna(subset="nm_id"), response_log, client, endpoints)
     else:
         responses = read_parquet(ids.sparkSession, response_log, RESPONSES)
 
-    records = extract_products(ids, responses, extras=extras)
+    relevant = responses
+    if count <= MAX_BROADCAST_IDS:
+        relevant = responses.join(F.broadcast(ids.select("nm_id")), "nm_id", "left_semi")
+    records = extract_products(ids, relevant, extras=extras)
     records, seen = checkpoint_measuring(
         records.join(failed_ids(responses), "nm_id", "left"),
         cardless=F.count_if("lacks_product"),
@@ -142,4 +169,4 @@ def _records_of(
     if seen["undescribed"]:
         log.warning("No source has a description for %d ids", seen["undescribed"])
     errors = f"{seen['errors']} ids raised an error such as {seen['example']}"
-    return restore_repeats(records, requested, order_by), errors if seen["errors"] else None
+    return records, errors if seen["errors"] else None

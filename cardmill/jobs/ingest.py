@@ -1,14 +1,35 @@
-"""The whole chain from an id file to a clean dataset."""
+"""The whole chains: from an id file, or from wanted categories, to a clean dataset."""
 
+import logging
+from collections.abc import Mapping
+from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from cardmill.jobs.discover import discover_product_ids
 from cardmill.jobs.extract import Extraction, extract_to_jsonl
 from cardmill.jobs.load import Loader, LoadOptions, LoadSummary
+from cardmill.operators.curate import new_rows
 from cardmill.sources.dataset import ProductDataset
-from cardmill.sources.lines import read_lines
-from cardmill.sources.storage import PathLike
+from cardmill.sources.id_files import write_id_list
+from cardmill.sources.lines import UTF_8, read_lines
+from cardmill.sources.storage import Location, PathLike
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Increment:
+    """What an incremental crawl did. There is no ``extraction`` if no listed id was new."""
+
+    discovered: int
+    skipped: int
+    extraction: Extraction | None = None
+    load: LoadSummary = LoadSummary(0, 0, 0, 0, 0, 0)
+
+    def __str__(self) -> str:
+        return f"discovered {self.discovered} ids and skipped {self.skipped}; {self.load}"
 
 
 def ids_to_dataset(
@@ -18,9 +39,11 @@ def ids_to_dataset(
     feed_path: PathLike,
     dataset_path: PathLike,
     options: LoadOptions | None = None,
+    *,
+    append: bool = False,
     **extract_options: Any,
 ) -> tuple[Extraction, LoadSummary]:
-    """Extract ``id_file`` to a JSONL feed in line order, then replace the dataset with that feed.
+    """Extract ``id_file`` to a JSONL feed in line order, then load that feed into the dataset.
 
     ``extract_options`` go to :func:`~cardmill.jobs.extract.extract_to_jsonl`. The load options are
     checked first, so that a mistake in them does not show only after a long crawl.
@@ -29,4 +52,37 @@ def ids_to_dataset(
     extraction = extract_to_jsonl(
         spark, id_file, feed_path, response_log, keep_order=True, **extract_options
     )
-    return extraction, loader.replace(read_lines(spark, feed_path))
+    lines = read_lines(spark, feed_path, extract_options.get("output_encoding", UTF_8))
+    return extraction, loader.append(lines) if append else loader.replace(lines)
+
+
+def categories_to_dataset(
+    selectors: DataFrame,
+    categories: DataFrame,
+    listing_log: PathLike,
+    response_log: PathLike,
+    handover: PathLike,
+    dataset_path: PathLike,
+    options: LoadOptions | None = None,
+    discover_options: Mapping[str, Any] | None = None,
+    **extract_options: Any,
+) -> Increment:
+    """Discover the wanted categories' products, extract those not yet loaded, and append them.
+
+    The steps hand over through the folder ``handover``: ``listed_ids``, ``new_ids`` in rising order
+    and ``feed``. Running the job again adds nothing, and having nothing new is no error.
+    """
+    spark = selectors.sparkSession
+    dataset, folder = ProductDataset(spark, dataset_path), Location(spark, handover)
+    Loader(dataset, options or LoadOptions()).prepare_append()
+    listed = discover_product_ids(
+        selectors, categories, listing_log, folder / "listed_ids", **discover_options or {}
+    )
+    unknown = new_rows(listed.where("id > 0"), dataset.loaded_ids()).orderBy("id")
+    discovered, new = listed.count(), write_id_list(unknown, folder / "new_ids", "id")
+
+    paths = (folder / "new_ids", response_log, folder / "feed", dataset_path)
+    done = ids_to_dataset(spark, *paths, options, append=True, **extract_options) if new else ()
+    increment = Increment(discovered, discovered - new, *done)
+    log.info("%s: %s", dataset.folder, increment)
+    return increment

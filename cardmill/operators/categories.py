@@ -7,6 +7,8 @@ from cardmill.functions import json_values as J
 from cardmill.plans.grouping import first_per_key
 from cardmill.plans.joins import lookup_join
 
+SKIP_REASONS = ("not_object", "no_numeric_id", "no_name")
+
 _FIELDS = ("pos", "id", "name", "shard")
 
 

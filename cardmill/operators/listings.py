@@ -1,6 +1,6 @@
 """Category listing pages, through which product ids are discovered."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from urllib.parse import urlencode
 
@@ -29,17 +29,24 @@ class ListingEndpoint:
     base_params: Mapping[str, str] = field(default_factory=dict)
     fallback_params: Mapping[str, str] = field(default_factory=dict)
 
-    def page_url(self) -> Column:
-        """The URL for a row's ``shard``, ``cat_id``, ``page`` and ``region_rank``.
+    def request_columns(self) -> dict[str, Column]:
+        """For a row's ``shard``, ``cat_id``, ``page`` and ``region_rank``, what to ask for.
 
+        That is the ``page_url``, the ``regions`` parameter, and the ``url`` with all parameters.
         The fallback parameters are laid over the base ones.
         """
-        base, fallback = (
-            ("&" if "?" in self.url else "?") + urlencode(params) if params else ""
-            for params in (self.base_params, {**self.base_params, **self.fallback_params})
-        )
+
+        def by_region(value_of: Callable[[Mapping[str, str]], str | None]) -> Column:
+            base = value_of(self.base_params)
+            fallback = value_of({**self.base_params, **self.fallback_params})
+            in_base = F.col("region_rank") == BASE_REGION
+            return F.when(in_base, base).otherwise(fallback).cast("string")
+
         page = fill_template(self.url, **{n: F.col(n) for n in ("shard", "cat_id", "page")})
-        return F.concat(page, F.when(F.col("region_rank") == BASE_REGION, base).otherwise(fallback))
+        separator = "&" if "?" in self.url else "?"
+        query = by_region(lambda params: separator + urlencode(params) if params else "")
+        regions = by_region(lambda params: params.get("regions"))
+        return {"url": F.concat(page, query), "page_url": page, "regions": regions}
 
 
 DEFAULT_LISTING_ENDPOINT = ListingEndpoint()
@@ -106,13 +113,17 @@ def pending_catalog_requests(
     responses: DataFrame,
     endpoint: ListingEndpoint = DEFAULT_LISTING_ENDPOINT,
     min_pages: int = 1,
+    known_pages: DataFrame | None = None,
 ) -> DataFrame:
-    """The listing requests still owed: ``cat_id``, ``page``, ``region_rank`` and ``url``.
+    """The listing requests still owed: ``cat_id``, ``page``, ``region_rank`` and what to ask for.
 
-    A category with a shard has pages from 1 to the greatest logged, ``min_pages`` at least. A page
-    owes its base request until that succeeds, and then, if it was empty, its fallback request.
+    A category with a shard has pages from 1 to the greatest that is logged or in ``known_pages``,
+    ``min_pages`` at least. A page owes its base request until that succeeds, and then, if it was
+    empty, its fallback request.
     """
-    logged = responses.groupBy("cat_id").agg(F.max("page").alias("last"))
+    seen = responses.select("cat_id", "page")
+    seen = seen if known_pages is None else seen.union(known_pages.select(*seen.columns))
+    logged = seen.groupBy("cat_id").agg(F.max("page").alias("last"))
     spans = (
         current_categories(categories)
         .select(F.col("id").alias("cat_id"), "shard")
@@ -135,7 +146,8 @@ def pending_catalog_requests(
         pages.join(_latest_per_region(responses), ["cat_id", "page"], "left")
         .withColumn("region_rank", owed)
         .dropna(subset="region_rank")
-        .select("cat_id", "page", "region_rank", endpoint.page_url().alias("url"))
+        .withColumns(endpoint.request_columns())
+        .select("cat_id", "page", "region_rank", "url", "page_url", "regions")
     )
 
 

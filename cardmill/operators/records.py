@@ -11,7 +11,7 @@ from cardmill.operators.descriptions import fall_back_to_content
 from cardmill.operators.responses import join_sources, settle_payloads
 from cardmill.plans.joins import lookup_join
 from cardmill.plans.partitioning import spread
-from cardmill.schemas import SOURCES
+from cardmill.schemas import CARD, CONTENT, INFO, SOURCES
 
 EXTRA_FIELDS = ("colors", "sizes", "image_urls", "text_index")
 
@@ -19,11 +19,11 @@ EXTRA_FIELDS = ("colors", "sizes", "image_urls", "text_index")
 def build_records(settled: DataFrame, *, extras: bool = False) -> DataFrame:
     """Add the product fields to the result of :func:`settle_payloads`.
 
-    Also adds the flags of :func:`~cardmill.operators.cards.with_card`, and on request the columns
-    ``EXTRA_FIELDS``.
+    Also adds ``needs_content``, the flags of :func:`~cardmill.operators.cards.with_card`, and on
+    request the columns ``EXTRA_FIELDS``.
     """
     records = (
-        fall_back_to_content(settled)
+        fall_back_to_content(settled.withColumn("needs_content", F.isnull("description")))
         .transform(cards.with_card)
         .transform(cards.flatten_cards)
         .transform(cards.backfill_prices)
@@ -43,6 +43,27 @@ def extract_products(ids: DataFrame, responses: DataFrame, *, extras: bool = Fal
     return build_records(join_sources(ids, responses), extras=extras)
 
 
+def record_warnings(records: DataFrame, *keys: str) -> DataFrame:
+    """A row for each ``kind`` of warning about an extracted record or its ``error``.
+
+    ``retry`` is set on all rows of a record that another crawl may improve: one whose card failed,
+    whose description is missing after a source failed, or whose transport raised an error.
+    """
+    card, info, content = (F.col("failed")[source] for source in (CARD, INFO, CONTENT))
+    undescribed, raised = F.isnull("description"), F.isnotnull("error")
+    applies = {
+        "card_failed": card,
+        "info_failed": info,
+        "content_failed": content & F.col("needs_content"),
+        "card_without_product": F.col("lacks_product"),
+        "missing_description": undescribed,
+        "raised_error": raised,
+    }
+    kinds = F.array_compact(F.array(*[F.when(test, kind) for kind, test in applies.items()]))
+    retry = card | raised | undescribed & (info | content)
+    return records.select(*keys, F.explode(kinds).alias("kind"), retry.alias("retry"), "error")
+
+
 def extract_archived(payloads: DataFrame) -> DataFrame:
     """One record for each row of a payload archive, in which broken JSON counts as ``{}``.
 

@@ -95,7 +95,12 @@ def owed_requests(
     succeeded nor run out of attempts. Content is owed only once the info card has been settled
     without a description.
     """
-    known = ids.select("nm_id").join(_progress(responses), "nm_id", "left").fillna(0).fillna(False)
+    return owed_after(ids, crawl_progress(responses), endpoints)
+
+
+def owed_after(ids: DataFrame, progress: DataFrame, endpoints: Endpoints) -> DataFrame:
+    """:func:`owed_requests`, given the :func:`crawl_progress` instead of the responses."""
+    known = ids.select("nm_id").join(progress, "nm_id", "left").fillna(0).fillna(False)
     limits = endpoints.attempt_limits()
     left = {source: limits[source] - F.col(f"{source}_tried") for source in SOURCES}
     is_owed = {source: ~F.col(f"{source}_ok") & (left[source] > 0) for source in SOURCES}
@@ -113,7 +118,13 @@ def owed_requests(
     return routed.select("nm_id", F.inline(F.array(*sources))).where("owed").drop("owed")
 
 
-def _progress(responses: DataFrame) -> DataFrame:
+def further_progress(progress: DataFrame, answers: DataFrame) -> DataFrame:
+    """``progress`` after the ``answers`` to requests that it left owed."""
+    both = progress.union(crawl_progress(answers))
+    return both.groupBy("nm_id").agg(*[F.max(name).alias(name) for name in both.columns[1:]])
+
+
+def crawl_progress(responses: DataFrame) -> DataFrame:
     """Per id, how far each source was ``tried``, whether it was ``ok``, and if it is ``described``.
 
     Bodies are reduced to flags before the shuffle.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cardmill.functions.json_values import is_present, unpadded, with_json
 from cardmill.operators.descriptions import with_info_description
+from cardmill.plans.joins import lookup_join
 from cardmill.schemas import CONTENT, SOURCES
 
 EMPTY_PAYLOAD = "{}"
@@ -87,14 +88,24 @@ def settle_payloads(bodies: DataFrame) -> DataFrame:
 
 
 def join_sources(ids: DataFrame, responses: DataFrame) -> DataFrame:
-    """Each of some distinct ids beside its three payloads; see :func:`settle_payloads`."""
-    return settle_payloads(ids.join(first_bodies(ok_responses(responses)), "nm_id", "left"))
+    """Each of some distinct ids beside its three payloads; see :func:`settle_payloads`.
+
+    The struct ``failed`` tells for each source whether none of its responses was ok.
+    """
+    bodies = ids.join(first_bodies(ok_responses(responses)), "nm_id", "left")
+    failed = F.struct(*[F.isnull(source).alias(source) for source in SOURCES])
+    return settle_payloads(bodies.withColumn("failed", failed))
 
 
 def failed_ids(responses: DataFrame) -> DataFrame:
     """The ids, each with an ``error``, for which the last request to some source was fatal."""
     if "fatal" not in responses.columns:
         responses = responses.withColumn("fatal", F.lit(False))
-    last = responses.groupBy("nm_id", "source").agg(F.max("response_id").alias("response_id"))
-    standing = responses.where("fatal").join(last, "response_id", "left_semi")
+    fatal = responses.where("fatal").select("nm_id", "response_id", "error")
+    if fatal.isEmpty():
+        return fatal.select("nm_id", "error").limit(0)
+    troubled = fatal.select("nm_id").distinct()
+    theirs = lookup_join(responses, troubled, "nm_id", spread_by="response_id", how="left_semi")
+    last = theirs.groupBy("nm_id", "source").agg(F.max("response_id").alias("response_id"))
+    standing = fatal.join(last, "response_id", "left_semi")
     return standing.groupBy("nm_id").agg(F.min("error").alias("error"))

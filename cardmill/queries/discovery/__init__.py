@@ -12,7 +12,8 @@ from cardmill.sources.tables import read_table, table_path
 
 def load_categories(spark: SparkSession, tables: str) -> DataFrame:
     """The valid entries of each category file, or the reason why the whole file is unusable."""
-    return discover.parse_category_lists(read_table(spark, tables, "category_files"))
+    files = read_table(spark, tables, "category_files")
+    return discover.parse_category_lists(files, scratch_folder(spark, "skipped_categories"))
 
 
 def find_categories(spark: SparkSession, tables: str) -> DataFrame:
@@ -34,7 +35,8 @@ def resolve_catalog_pages(spark: SparkSession, tables: str) -> DataFrame:
 def pending_catalog_requests(spark: SparkSession, tables: str) -> DataFrame:
     """The listing requests still owed: unseen and failed pages, and fallbacks for empty ones."""
     names = ("categories", "catalog_responses")
-    return listings.pending_catalog_requests(*[read_table(spark, tables, name) for name in names])
+    owed = listings.pending_catalog_requests(*[read_table(spark, tables, name) for name in names])
+    return owed.drop("page_url", "regions")
 
 
 def discover_product_ids(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Files of product ids."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +9,6 @@ from cardmill.plans.ordering import with_position
 from cardmill.sources.lines import UTF_8, read_lines, write_lines
 from cardmill.sources.storage import PathLike
 
-IDS_PER_ARRAY_FILE = 10_000_000
-
 
 def read_id_lines(spark: SparkSession, path: PathLike, encoding: str = UTF_8) -> DataFrame:
     """The lines of an id file that are not blank, as ``line`` and ``line_no``, counted from 1.
@@ -37,8 +33,8 @@ def write_id_list(ids: DataFrame, path: PathLike, column: str = "nm_id") -> int:
 def export_ids(ids: DataFrame, path: PathLike, *, as_array: bool = False) -> DataFrame:
     """Write the distinct values of ``id`` in numeric order, and give them with their ``position``.
 
-    The default is JSONL. With ``as_array`` the folder holds one JSON array: a single file for up
-    to ``IDS_PER_ARRAY_FILE`` ids, and beyond that, parts that form the array when concatenated.
+    The default is JSONL. With ``as_array`` it is one JSON array. Either way the tasks write side by
+    side, and the document is the folder's parts in order, as ``cat part-*`` gives them.
     """
     ranked = with_position(ids.select("id").dropna().distinct(), ["id"])
     if as_array:
@@ -54,8 +50,4 @@ def _array_lines(ranked: DataFrame) -> DataFrame:
         return ranked.sparkSession.range(1, numPartitions=1).select(F.lit("[]"))
     before = F.when(F.col("position") == 0, "[").otherwise(" ")
     after = F.when(F.col("position") == count - 1, "]").otherwise(",")
-    return (
-        ranked.repartitionByRange(math.ceil(count / IDS_PER_ARRAY_FILE), "position")
-        .sortWithinPartitions("position")
-        .select(F.concat(before, F.col("id").cast("string"), after))
-    )
+    return ranked.select(F.concat(before, F.col("id").cast("string"), after))

@@ -47,11 +47,16 @@ Request = Mapping[str, Any]
 Transport = Callable[[Request, float], Reply]
 
 
+class _NoRedirects(urllib.request.HTTPRedirectHandler):
+    def redirect_request(self, *answer: Any) -> None:
+        return None
+
+
 def http_get(request: Request, timeout_s: float) -> Reply:
-    """A plain transport on the standard library, with a new connection for every request."""
+    """A plain transport with a new connection for every request. A redirect is an answer."""
     prepared = urllib.request.Request(request["url"], headers={"User-Agent": USER_AGENT})
     try:
-        answer = urllib.request.urlopen(prepared, timeout=timeout_s)
+        answer = urllib.request.build_opener(_NoRedirects).open(prepared, timeout=timeout_s)
     except urllib.error.HTTPError as refusal:
         answer = refusal
     with answer:
@@ -118,11 +123,12 @@ class Client:
             fetched_at, started = datetime.now(UTC), time.monotonic()
             reply, fatal = self._ask(request)
             elapsed_ms = int(1000 * (time.monotonic() - started))
+            limited = reply.status == HTTPStatus.TOO_MANY_REQUESTS
             facts = {"fetched_at": fetched_at, "elapsed_ms": elapsed_ms, "fatal": fatal}
-            sent.append({**request, **reply._asdict(), **facts})
+            sent.append({**request, **reply._asdict(), **facts, "paused": limited})
             if fatal or reply.is_ok():
                 break
-            self._pause(request, reply)
+            self._pause(request, limited)
         return sent
 
     def _ask(self, request: Request) -> tuple[Reply, bool]:
@@ -132,9 +138,9 @@ class Client:
             fatal = not isinstance(error, OSError | HTTPException)
             return Reply(error=f"{type(error).__name__}: {error}"), fatal
 
-    def _pause(self, request: Request, reply: Reply) -> None:
+    def _pause(self, request: Request, limited: bool) -> None:
         seconds = request.get("wait_after_s", 0)
-        if reply.status == HTTPStatus.TOO_MANY_REQUESTS:
+        if limited:
             seconds = max(seconds, request.get("wait_if_limited_s", 0))
         if self.wait and seconds:
             time.sleep(seconds + random.uniform(0, self.jitter_s))

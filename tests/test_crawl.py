@@ -5,6 +5,7 @@ import json
 import time
 import urllib.error
 import urllib.request
+import urllib.response
 from itertools import accumulate
 
 import pytest
@@ -162,17 +163,29 @@ def test_waits_add_jitter_and_can_be_turned_off(monkeypatch):
 
 
 def test_http_get_reports_an_error_status_as_a_reply(monkeypatch):
-    def refuse(request, timeout):
+    def refuse(opener, request, timeout):
         body = io.BytesIO(f"{request.get_header('User-agent')} {timeout}".encode())
         raise urllib.error.HTTPError(
             request.full_url, 429, "", {"Content-Type": "text/plain"}, body
         )
 
-    monkeypatch.setattr(urllib.request, "urlopen", refuse)
+    monkeypatch.setattr(urllib.request.OpenerDirector, "open", refuse)
     reply = http_get({"url": "https://card.example.com/"}, 3)
     assert reply == Reply(429, f"{transport.USER_AGENT} 3", "text/plain")
 
 
+def test_http_get_does_not_follow_a_redirect(monkeypatch):
+    def answer(handler, request):
+        status = 200 if request.full_url.endswith("moved") else 302
+        headers = {"location": "http://card.example.com/moved"}
+        reply = urllib.response.addinfourl(io.BytesIO(b"{}"), headers, request.full_url, status)
+        reply.msg = ""
+        return reply
+
+    monkeypatch.setattr(urllib.request.HTTPHandler, "http_open", answer)
+    assert http_get({"url": "http://card.example.com/"}, 3).status == 302
+
+
 def test_http_get_reads_body_and_content_type():
     reply = http_get({"url": "data:application/json,%22%D1%8F%22"}, 3)
     assert (reply.body, reply.content_type) == ('"я"', "application/json")
@@ -190,5 +203,9 @@ def test_listing_crawl_falls_back_only_for_empty_pages(spark, tmp_path):
     endpoint = ListingEndpoint("{shard}/{page}", {"lang": "ru", "regions": "1"}, {"regions": "2"})
     categories = frame(spark, "categories", [(0, 10, "Boots", "boots"), (1, 11, "Hidden", None)])
     log = fetch_listing_pages(categories, tmp_path / "log", Client(answer, wait=False), 3, endpoint)
-    asked = rows_of(log, "page", "region_rank", "status")
-    assert asked == [(1, 0, 200), (2, 0, 200), (2, 1, 200), (3, 0, 429)]
+    assert rows_of(log, "page_url", "region_rank", "regions", "status", "paused") == [
+        ("boots/1", 0, "1", 200, False),
+        ("boots/2", 0, "1", 200, False),
+        ("boots/2", 1, "2", 200, False),
+        ("boots/3", 0, "1", 429, True),
+    ]

@@ -30,10 +30,14 @@ def test_load_categories_skips_invalid_entries(spark, tmp_path, caplog):
         {"id": 13, "name": " Sneakers", "shard": 5},
     ]
     (tmp_path / "menu.json").write_text(json.dumps(entries, indent=2))
-    loaded = discover.load_categories(spark, tmp_path / "menu.json")
+    loaded = discover.load_categories(spark, tmp_path / "menu.json", tmp_path / "skipped")
     assert rows_of(loaded) == [(0, 10, "Boots", "boots"), (6, 13, " Sneakers", None)]
-    for positions, reason in (([1, 5], "no_numeric_id"), ([2, 3], "no_name"), ([4], "not_object")):
-        assert f"{positions} of {tmp_path / 'menu.json'}: {reason}" in caplog.text
+    assert rows_of(spark.read.parquet(str(tmp_path / "skipped")), "pos", "reason") == [
+        (1, "no_numeric_id"), (2, "no_name"), (3, "no_name"), (4, "not_object"), (
+            5, "no_numeric_id"
+        )
+    ]
+    assert "Skipped 2 category entries as no_name" in caplog.text
 
 
 @pytest.mark.parametrize(
@@ -49,7 +53,7 @@ def test_unusable_category_files(spark, tmp_path, body, message):
     if body is not None:
         (tmp_path / "menu.json").write_text(body)
     with pytest.raises(InputError, match=message):
-        discover.load_categories(spark, tmp_path / "menu.json")
+        discover.load_categories(spark, tmp_path / "menu.json", tmp_path / "skipped")
 
 
 def test_find_categories(spark):
@@ -114,7 +118,7 @@ def test_the_fallback_stands_in_for_empty_pages_only(spark):
 def test_pending_requests(spark):
     log = frame(spark, "catalog_responses", [*PAGES, listing(11, 3, 2_500, [1])])
     owed = listings.pending_catalog_requests(frame(spark, "categories", CATEGORIES), log)
-    assert rows_of(owed.drop("url")) == [
+    assert rows_of(owed, "cat_id", "page", "region_rank") == [
         *[(1, 3, 0), (1, 4, 0), (1, 5, 1), (2, 1, 0)],
         *[(3, page, 0) for page in range(1, 2_500)],
     ]
@@ -142,9 +146,9 @@ def test_discovery_reports_its_problems_and_goes_on(spark, tmp_path, caplog):
         discover.discover_product_ids(selectors, categories.where("pos IN (0, 3)"), log, output)
 
 
-@pytest.mark.parametrize(("ids", "files"), [([], 1), ([5], 1), ([10, 2, 9, 2], 1), (range(12), 3)])
-def test_ids_as_one_json_array(spark, tmp_path, monkeypatch, ids, files):
-    monkeypatch.setattr(id_files, "IDS_PER_ARRAY_FILE", 4)
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("ids", [[], [5], [10, 2, 9, 2], range(120)])
+def test_many_tasks_write_the_ids_as_one_json_array(spark, tmp_path, ids):
     id_files.export_ids(frame(spark, "id long", zip(ids)), tmp_path / "ids", as_array=True)
     assert json.loads("".join(lines_in(tmp_path / "ids"))) == sorted(set(ids))
-    assert len(list((tmp_path / "ids").glob("part-*"))) == files
+    assert len(list((tmp_path / "ids").glob("part-*"))) >= min(len(set(ids)), 8)

@@ -6,12 +6,12 @@ import pytest
 
 from cardmill.errors import ExtractionError
 from cardmill.jobs.extract import collect_product_records, extract_to_jsonl
-from cardmill.jobs.ingest import ids_to_dataset
+from cardmill.jobs.ingest import categories_to_dataset, ids_to_dataset
 from cardmill.schemas import CARD, CONTENT, INFO, PRODUCT_FIELDS
 from cardmill.sources.dataset import ProductDataset
 from cardmill.sources.feeds import read_jsonl
 from cardmill.sources.transport import Client, Reply
-from tests.support import card_payload, column_of, frame, lines_in, response, rows_of
+from tests.support import card_payload, column_of, frame, lines_in, listing, response, rows_of
 
 KETTLE = {"id": 7, "name": "Чайник \N{HOT BEVERAGE}", "priceU": 900}
 CONTENT_PAYLOAD = {"z": {"text": 'Two\nlines with "quotes" and {braces}'}, "a": {"text": "Later"}}
@@ -85,6 +85,10 @@ def test_an_error_drops_one_id_and_then_fails_the_job(spark, tmp_path):
 
     tolerant = extract_to_jsonl(spark, ids, feed, saved, allow_errors=True)
     assert (tolerant.succeeded, tolerant.failed, len(lines_in(feed))) == (2, 2, 2)
+    raised = tolerant.warnings.where("kind = 'raised_error'")
+    assert rows_of(
+        raised, "nm_id", "line_no", "retry", "error"
+    ) == [(2, 2, True, "ValueError: a bug")]
 
 
 def test_collected_records_come_in_input_order(spark, log, caplog):
@@ -112,3 +116,73 @@ def test_ids_to_dataset(spark, tmp_path, log):
     assert (extraction.succeeded, summary.rejected, summary.duplicates) == (4, 1, 2)
     assert rows_of(dataset.read(), "id", "price", "shard") == [(7, 800, 2)]
     assert column_of(dataset.loaded_ids(), "id") == ["7"]
+
+
+def test_a_feed_in_another_encoding_is_loaded_in_that_encoding(spark, tmp_path, log):
+    paths = (id_file(tmp_path, "7"), log, tmp_path / "feed", tmp_path / "dataset")
+    ids_to_dataset(spark, *paths, output_encoding="cp1251")
+    assert column_of(ProductDataset(spark, paths[-1]).read(), "name") == [KETTLE["name"]]
+
+
+def test_warnings_name_their_ids_and_the_ids_to_retry(spark, tmp_path):
+    answers = [
+        response(1, 1, card_payload(KETTLE)),
+        response(2, 1, '{"description": "Complete"}', source=INFO),
+        response(3, 2, card_payload()),
+        response(4, 2, '{"text": "From the content"}', source=CONTENT),
+        *[
+            response(5 + n, 3, "[]", source=source)
+            for n, source in enumerate((CARD, INFO, CONTENT))
+        ],
+        *[response(8 + n, 4, "{}", source=source) for n, source in enumerate((CARD, INFO))],
+        response(10, 5, "null"),
+        response(11, 5, '{"description": "No card"}', source=INFO),
+    ]
+    frame(spark, "responses", answers * 2).write.parquet(str(tmp_path / "log"))
+    ids, feed = id_file(tmp_path, "1", "2", "3", "4", "5", "0", "-6", "4", "0"), tmp_path / "feed"
+    extract_to_jsonl(spark, ids, feed, tmp_path / "log")
+
+    assert rows_of(spark.read.parquet(f"{feed}.warnings"), "nm_id", "line_no", "kind", "retry") == [
+        (-6, 7, "unresolvable_id", False),
+        (0, 6, "unresolvable_id", False),
+        (2, 2, "card_without_product", False),
+        (2, 2, "info_failed", False),
+        (3, 3, "missing_description", False),
+        (4, 4, "content_failed", True),
+        (4, 4, "missing_description", True),
+        (5, 5, "card_failed", True),
+    ]
+    assert sorted(lines_in(tmp_path / "feed.retry")) == ["4", "5"]
+
+
+def test_a_very_deep_body_is_ok_and_its_product_loads(spark, tmp_path):
+    deep = "[" * 1_200 + "]" * 1_200
+    answers = [
+        response(1, 7, f'{card_payload(KETTLE)[:-1]}, "tree": {deep}}}'),
+        response(2, 7, f'{{"tree": {deep}, "description": "Beside a deep tree"}}', source=INFO),
+    ]
+    frame(spark, "responses", answers).write.parquet(str(tmp_path / "log"))
+    paths = (id_file(tmp_path, "7"), tmp_path / "log", tmp_path / "feed", tmp_path / "dataset")
+    extraction, _ = ids_to_dataset(spark, *paths)
+    assert extraction.warnings.isEmpty()
+    loaded = ProductDataset(spark, paths[-1]).read()
+    assert rows_of(loaded, "id", "price", "description") == [(7, 900, "Beside a deep tree")]
+
+
+def test_an_incremental_crawl_extracts_only_what_the_state_lacks(spark, tmp_path, log):
+    dataset = ProductDataset(spark, tmp_path / "dataset")
+
+    def crawl(page, listed):
+        pages = frame(spark, "catalog_responses", [listing(page, 1, page, listed)])
+        pages.write.parquet(str(tmp_path / "pages"), mode="append")
+        selectors = frame(spark, "category_selectors", [(1, 1, None)])
+        categories = frame(spark, "categories", [(0, 1, "Kettles", "kettles")])
+        paths = (tmp_path / "pages", log, tmp_path / "handover", dataset.folder)
+        done = categories_to_dataset(selectors, categories, *paths)
+        return done.discovered, done.skipped, done.load.rejected, done.load.duplicates, done.load.appended
+
+    assert crawl(1, [7, 0]) == (2, 1, 0, 0, 1)
+    assert crawl(2, [7]) == (2, 2, 0, 0, 0)
+    assert crawl(3, [9, 8]) == (4, 2, 1, 1, 0)
+    assert lines_in(tmp_path / "handover" / "new_ids") == ["8", "9"]
+    assert rows_of(dataset.read(), "id", "price") == [(7, 900)]
