@@ -139,7 +139,10 @@ def assert_same_rows(result: DataFrame, expected: pa.Table | DataFrame) -> None:
     """Equal columns and rows, in any order and up to floating-point rounding."""
     expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
     assert result.columns == expected.column_names
-    got, wanted = rows_of(result), rows_of(expected)
+    assert_close_rows(rows_of(result), rows_of(expected))
+
+
+def assert_close_rows(got: list[tuple], wanted: list[tuple]) -> None:
     for got_row, wanted_row in zip(got, wanted):
         assert _close(got_row, wanted_row), f"{got_row!r:.600} != {wanted_row!r:.600}"
     assert len(got) == len(wanted)

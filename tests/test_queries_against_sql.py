@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from cardmill.queries import all_queries
 from cardmill.queries.sql_files import read_sql, sql_files
@@ -24,6 +25,12 @@ CASES = [
 ]
 
 
+def scalable(rows):
+    plan = plan_of(rows)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    return rows
+
+
 def compare(spark, name, kind, tables):
     session = spark.newSession()
     for setting in CLUSTER_SETTINGS.items() if kind == "sample" else ():
@@ -31,15 +38,19 @@ def compare(spark, name, kind, tables):
 
     result, expected = QUERIES[name](session, str(tables)), run_sql(read_sql(name), tables)
 
-    plan = plan_of(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
     assert len(expected) > 0 or kind != "sample"
-    assert_same_rows(result, expected)
+    assert_same_rows(scalable(result), expected)
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, data_folder, tmp_path_factory):
-    """The selected cases, running a few at a time since each leaves most cores idle."""
+    """The selected cases, running a few at a time since each leaves most cores idle.
+
+    A checkpoint or a write hides the steps before it, so their plans are examined on the way.
+    """
+    patched, write, checkpoint = pytest.MonkeyPatch(), DataFrame.write.fget, DataFrame.checkpoint
+    patched.setattr(DataFrame, "write", property(lambda rows: write(scalable(rows))))
+    patched.setattr(DataFrame, "checkpoint", lambda rows: checkpoint(scalable(rows)))
     tables = {
         "sample": data_folder / "sf0.01",
         "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),
@@ -55,6 +66,7 @@ def comparisons(request, spark, data_folder, tmp_path_factory):
         for case in selected
     }
     pool.shutdown(cancel_futures=True)
+    patched.undo()
 
 
 @pytest.mark.parametrize(("name", "kind"), CASES)
