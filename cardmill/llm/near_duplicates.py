@@ -243,7 +243,11 @@ def _link(
 
 
 def _spanning_links(
-    sets: WeightedSets, labels: np.ndarray, probes: np.ndarray, targets: np.ndarray, similarity: float
+    sets: WeightedSets,
+    labels: np.ndarray,
+    probes: np.ndarray,
+    targets: np.ndarray,
+    similarity: float,
 ) -> Iterator[tuple[int, int]]:
     """Compare each probe with the targets not yet in its group, and give the labels so joined."""
     coded = pa.array(sets.elements).dictionary_encode()

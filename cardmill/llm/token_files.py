@@ -10,6 +10,7 @@ holds whole documents and starts on a byte. Id ``i`` of a document is therefore
 ``8 * block_offset + (position + i) * bits`` of its shard.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from functools import cached_property
@@ -113,7 +114,7 @@ def read_token_ids(index: DataFrame, path: PathLike, *, as_bytes: bool = False)
     uri = Location(index.sparkSession, path).uri
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(uri)
+        files, root = _file_system(uri)
         for run in chain.from_iterable(map(_adjacent_runs, batches)):
             first, offsets = run[:1].to_pylist()[0], offsets_of(run["n_tokens"].to_numpy())
             bits, count = first["bits"], int(offsets[-1])
@@ -192,6 +193,10 @@ class _Encoder:
         return TokenIds(ids, np.append(0, np.flatnonzero(self._ends_piece[ids]) + 1))
 
 
+def _file_system(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def _shard_path(root: str, shard: int) -> str:
     return f"{root}/shards/part-{shard:010d}.bin"
 
@@ -203,7 +208,7 @@ def _write_shard(
     blocks = row_slices(batches, 4 * SLICE_BYTES)
     if (first := next(blocks, None)) is None:
         return
-    files, root = FileSystem.from_uri(uri)
+    files, root = _file_system(uri)
     shard, draft, written = TaskContext.get().partitionId(), f"{root}/shards/_{uuid.uuid4()}", 0
     with files.open_output_stream(draft) as output:
         for block in chain([first], blocks):

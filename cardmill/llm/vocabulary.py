@@ -66,8 +66,9 @@ class TokenizerFile:
 
     @classmethod
     def read(cls, spark: SparkSession, path: PathLike) -> "TokenizerFile":
-        """Read from any file system that Spark reaches. Executors need no copy of the file."""
-        content = Location(spark, path).read_bytes(MAX_TOKENIZER_BYTES + 1)
+        """Read a local file, or one that Spark reaches. Executors need no copy of it."""
+        address = f"file:{os.path.abspath(path)}" if os.path.isfile(path) else path
+        content = Location(spark, address).read_bytes(MAX_TOKENIZER_BYTES + 1)
         if len(content) > MAX_TOKENIZER_BYTES:
             raise ConfigurationError(f"{path} is too large for a tokenizer")
         return cls(json.loads(content) | {"truncation": None, "padding": None})

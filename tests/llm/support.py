@@ -17,8 +17,8 @@ TOKENIZERS = (BYTE_TOKENIZER, WORD_TOKENIZER)
 # Names that the operators use for their own columns.
 CLASHING = (
     "key row rest words lines line_numbers fingerprint digest place variant ids hash kind size "
-    "slot label node bucket weight start starts shingle item_id similarity score quality statistics y "
-    "n_words n_tokens notices kept class_id a.b"
+    "slot label node bucket weight start starts shingle item_id similarity score quality "
+    "statistics y n_words n_tokens notices kept class_id a.b"
 ).split()
 
 ODD_TEXTS = [
