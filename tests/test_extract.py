@@ -179,7 +179,8 @@ def test_an_incremental_crawl_extracts_only_what_the_state_lacks(spark, tmp_path
         categories = frame(spark, "categories", [(0, 1, "Kettles", "kettles")])
         paths = (tmp_path / "pages", log, tmp_path / "handover", dataset.folder)
         done = categories_to_dataset(selectors, categories, *paths)
-        return done.discovered, done.skipped, done.load.rejected, done.load.duplicates, done.load.appended
+        load = done.load
+        return done.discovered, done.skipped, load.rejected, load.duplicates, load.appended
 
     assert crawl(1, [7, 0]) == (2, 1, 0, 0, 1)
     assert crawl(2, [7]) == (2, 2, 0, 0, 0)
