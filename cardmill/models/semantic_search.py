@@ -82,17 +82,20 @@ def _best(candidates: DataFrame, queries: pa.Table, hits: int) -> DataFrame:
 
     def best_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, vectors = shared.value
-        cosines, ids = np.zeros((len(names), 0)), np.zeros((len(names), 0), np.int64)
+        cosines, ids = np.full((len(names), hits), -np.inf), np.zeros((len(names), hits), np.int64)
         for batch in batches:
-            documents = as_matrix(batch["embedding"]).astype(float)
+            documents, their_ids = as_matrix(batch["embedding"]), batch["id"].to_numpy()
             for chunk in row_chunks(len(batch), len(names)) if len(names) else ():
-                further = (vectors @ documents[chunk].T).round(_DECIMALS)
-                their_ids = np.broadcast_to(batch["id"][chunk].to_numpy(), further.shape)
-                cosines, ids = np.hstack([cosines, further]), np.hstack([ids, their_ids])
-                order = np.lexsort([ids, -cosines])[:, :hits]
-                cosines, ids = (np.take_along_axis(each, order, 1) for each in (cosines, ids))
-        query = names.take(np.repeat(np.arange(len(names)), ids.shape[1]))
-        yield pa.record_batch({"query": query, "id": ids.ravel(), "similarity": cosines.ravel()})
+                further = (vectors @ documents[chunk].T.astype(float)).round(_DECIMALS)
+                bettered = np.flatnonzero(further.max(axis=1) >= cosines[:, -1])
+                met = np.hstack([cosines[bettered], further[bettered]])
+                met_ids = np.hstack([ids[bettered], np.tile(their_ids[chunk], (len(bettered), 1))])
+                order = np.lexsort([met_ids, -met])[:, :hits]
+                cosines[bettered] = np.take_along_axis(met, order, 1)
+                ids[bettered] = np.take_along_axis(met_ids, order, 1)
+        found = np.isfinite(cosines)
+        query = names.take(found.nonzero()[0])
+        yield pa.record_batch({"query": query, "id": ids[found], "similarity": cosines[found]})
 
     vectors = in_few_tasks(candidates.select("id", "embedding"))
     found = vectors.mapInArrow(best_of_task, "query string, id long, similarity double")
