@@ -16,6 +16,7 @@ from cardmill.operators.records import (
     extract_products,
     record_warnings,
     restore_repeats,
+    worth_retrying,
 )
 from cardmill.operators.requests import DEFAULT_ENDPOINTS, Endpoints
 from cardmill.operators.responses import failed_ids
@@ -101,10 +102,10 @@ def _write_warnings(records: DataFrame, requested: DataFrame, output: PathLike)
         .groupBy("listed_id")
         .agg(F.min("line_no"), F.lit("unresolvable_id"), F.lit(False), F.lit(None))
     )
-    of_records = record_warnings(records.dropna(subset="nm_id"), "nm_id", "first_row.line_no")
-    warnings = write_table(of_records.union(unresolvable), side_table(output, "warnings"))
-    write_id_list(warnings.where("retry").select("nm_id").distinct(), side_table(output, "retry"))
-    return warnings
+    resolved = records.dropna(subset="nm_id")
+    write_id_list(resolved.where(worth_retrying()), side_table(output, "retry"))
+    warnings = record_warnings(resolved, "nm_id", "first_row.line_no").union(unresolvable)
+    return write_table(warnings, side_table(output, "warnings"))
 
 
 def collect_product_records(

@@ -2,7 +2,8 @@
 
 The feed is parsed once, into a scratch table without the payloads. Sharding, deduplication and the
 check against the state then work on ids and line positions alone, and only the lines that survive
-them are joined back to their text.
+them are joined back to their text. Positions come from a count for each file split, not from a
+sort.
 
 The order of the steps decides the result. The quality gate comes first, so an invalid line never
 displaces a valid one. Shards are dealt out before repeats are dropped. Within a run the last line
@@ -10,21 +11,21 @@ of an id wins; across runs the first run does, because an append never updates.
 """
 
 import logging
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cardmill.errors import ConfigurationError, DatasetError
 from cardmill.functions.quality import DEFAULT_GATE, GATE_FAULTS, QualityGate
 from cardmill.operators import curate, extras, feed
-from cardmill.plans.evaluation import observed
 from cardmill.schemas import LITE_DATASET, LOAD_RUN, RAW_DATASET
 from cardmill.sources.dataset import DEFAULT_CODEC, Layout, ProductDataset, require_codec
 from cardmill.sources.feeds import RUN, UNREADABLE_FAULTS, read_runs
-from cardmill.sources.lines import read_lines, with_line_number
+from cardmill.sources.lines import read_lines
 from cardmill.sources.state import write_state
 from cardmill.sources.storage import Location, PathLike, unique_name, working_folder
 from cardmill.sources.tables import small_table, snapshot, write_counting, write_table
@@ -152,28 +153,28 @@ class Loader:
         """Replace the dataset and its state, even if no line is valid."""
         layout = self._completed(self.options.layout(), lines)
         with working_folder(self.dataset.spark) as work:
-            parsed, counts = self._parse(lines, layout, work)
+            parsed = self._parse(lines, layout, work)
             picks, appended = write_counting(self._pick(parsed), work / "picks")
             with self.dataset.replacement() as successor:
                 successor.record_layout(layout)
                 if appended:
-                    successor.write_rows(_rows(parsed, picks), layout, self.options.compression)
+                    successor.write_rows(parsed.rows(picks), layout, self.options.compression)
                 write_state(picks, successor.state_folder)
-                _quarantine(parsed, counts, successor, unique_name())
-        return self._report(LoadSummary(**counts, appended=appended))
+                parsed.quarantine(successor, unique_name())
+        return self._report(parsed.summary(appended))
 
     def append(self, lines: DataFrame) -> LoadSummary:
         """Add the ids that the state does not know. Rows that are there are never touched."""
         layout = self._completed(self.prepare_append(), lines)
         with working_folder(self.dataset.spark) as work:
-            parsed, counts = self._parse(lines, layout, work)
+            parsed = self._parse(lines, layout, work)
             unknown = curate.new_rows(self._pick(parsed), self.dataset.loaded_ids())
             picks, appended = write_counting(unknown, work / "picks")
-            _quarantine(parsed, counts, self.dataset, unique_name())
+            parsed.quarantine(self.dataset, unique_name())
             if appended:
-                self.dataset.append(_rows(parsed, picks), picks, layout, self.options.compression)
+                self.dataset.append(parsed.rows(picks), picks, layout, self.options.compression)
             self._create_if_new(picks, layout)
-        return self._report(LoadSummary(**counts, appended=appended))
+        return self._report(parsed.summary(appended))
 
     def append_runs(self, lines: DataFrame, label: str | None = None) -> dict[int, LoadSummary]:
         """Append each ``run_id`` of ``lines`` as a load of its own, in rising order.
@@ -185,16 +186,16 @@ class Loader:
         layout = self._completed(self.prepare_append(StructField(RUN, LongType())), lines)
         codec = self.options.compression
         with working_folder(self.dataset.spark) as work:
-            parsed, counts = self._parse(lines, layout, work, [RUN])
-            unknown = curate.new_rows(self._pick(parsed, [RUN]), self.dataset.loaded_ids())
+            parsed = self._parse(lines, layout, work, F.col(RUN))
+            unknown = curate.new_rows(self._pick(parsed), self.dataset.loaded_ids())
             picks = write_table(unknown, work / "picks")
-            _quarantine(parsed, counts, self.dataset, label or unique_name())
-
-            summaries = _summaries_by_run(parsed, picks)
-            if any(summary.appended for summary in summaries.values()):
-                self.dataset.append_in_turn(_rows(parsed, picks), picks, RUN, layout, codec)
+            appended = dict(picks.groupBy(RUN).count().collect())
+            parsed.quarantine(self.dataset, label or unique_name())
+            if appended:
+                self.dataset.append_in_turn(parsed.rows(picks, RUN), picks, RUN, layout, codec)
             self._create_if_new(picks, layout)
-        return {run_id: self._report(summary) for run_id, summary in summaries.items()}
+        runs = sorted(parsed.counts)
+        return {run: self._report(parsed.summary(appended.get(run, 0), run)) for run in runs}
 
     def prepare_append(self, *further: StructField) -> Layout:
         """Check that the dataset can take such rows, repair its state, and give its new layout."""
@@ -219,10 +220,11 @@ class Loader:
         return Layout(StructType([*columns, *added]), layout.partition_by)
 
     def _parse(
-        self, lines: DataFrame, layout: Layout, work: Location, by_run: Sequence[str] = ()
-    ) -> tuple[DataFrame, dict[str, int]]:
-        """The one pass over the feed's text: a scratch table of its lines, and their counts."""
-        gated = feed.gate_feed(lines.select("seq", "file", *by_run, "line"), self.options.gate)
+        self, lines: DataFrame, layout: Layout, work: Location, run: Column | int = 0
+    ) -> "_ParsedFeed":
+        """The one pass over the feed's text, into a scratch table of its lines."""
+        numbered = lines.select("seq", "file", F.lit(run).cast("long").alias(RUN), "line")
+        gated = feed.gate_feed(numbered, self.options.gate)
         if self.options.keep_extras:
             valid_line = F.when(F.isnull("fault"), F.col("line"))
             gated = gated.withColumn("extras", extras.project_raw(valid_line, layout.schema))
@@ -231,16 +233,15 @@ class Loader:
             {name: F.when(unreadable, F.col(name)) for name in ("file", "line")}
         )
         parsed = parsed.withColumn("row", F.monotonically_increasing_id())
-        parsed, counts = observed(parsed, **_line_counts())
-        return write_table(parsed, work / "parsed"), counts.get
+        return _ParsedFeed(write_table(parsed, work / "parsed"))
 
-    def _pick(self, parsed: DataFrame, by_run: Sequence[str] = ()) -> DataFrame:
-        """The ``row``, ``id`` and ``shard`` of the line that stands for each id."""
-        valid = parsed.where(F.isnull("fault")).select("seq", "row", "id", *by_run)
-        sharded = curate.assign_shards(valid, ["seq"], self.options.shard_count, by_run).drop("seq")
+    def _pick(self, parsed: "_ParsedFeed") -> DataFrame:
+        """The ``row``, ``id``, ``run_id`` and ``shard`` of the line that stands for each id."""
+        shard = F.col("position") % self.options.shard_count
+        sharded = parsed.positions().withColumn("shard", shard)
         # The complement reverses the order of runs, so that the last line is of the first run.
-        earlier_run = [F.bitwise_not(name) for name in by_run]
-        return curate.dedup_keep_last(curate.with_dedup_key(sharded), [*earlier_run, "position"])
+        order = [F.bitwise_not(RUN), "position"]
+        return curate.dedup_keep_last(curate.with_dedup_key(sharded), order)
 
     def _create_if_new(self, picks: DataFrame, layout: Layout) -> None:
         """Give a dataset that has got no rows so far its layout and an empty state."""
@@ -265,24 +266,48 @@ def _line_counts() -> dict[str, Column]:
     }
 
 
-def _summaries_by_run(parsed: DataFrame, picks: DataFrame) -> dict[int, LoadSummary]:
-    counts = parsed.groupBy(RUN).agg(*[count.alias(n) for n, count in _line_counts().items()])
-    runs = counts.join(picks.groupBy(RUN).count(), RUN, "left").fillna(0)
-    return {run_id: LoadSummary(*numbers) for run_id, *numbers in sorted(runs.collect())}
-
-
-def _rows(parsed: DataFrame, picks: DataFrame) -> DataFrame:
-    """The picked lines with all their fields. ``row`` is unique, so this join has no hot key."""
-    valid = parsed.where(F.isnull("fault")).drop("seq", "fault", "file", "line")
-    rows = valid.join(picks.select("row", "shard"), "row").drop("row")
-    return rows.select(*["extras.*" if name == "extras" else name for name in rows.columns])
+class _ParsedFeed:
+    """The scratch table of a feed's lines, and their counts for each file split.
 
+    Spark has listed the splits in order to plan the scan, so a row for each fits a broadcast.
+    """
 
-def _quarantine(
-    parsed: DataFrame, counts: dict[str, int], dataset: ProductDataset, label: str
-) -> None:
-    if counts["malformed"]:
-        folder = dataset.quarantine_folder / f"load={label}"
-        numbered = with_line_number(parsed.dropna(subset="line"), parsed)
-        write_table(numbered.select("file", "line_number", "fault", "line"), folder)
-        log.warning("Skipped %d malformed lines; see %s", counts["malformed"], folder)
+    def __init__(self, lines: DataFrame):
+        counts = F.struct(*[count.alias(name) for name, count in _line_counts().items()])
+        splits = lines.groupBy("seq.file", "seq.split", RUN).agg(F.min("seq.counter"), counts)
+        self._lines = lines
+        self.counts: dict[int, Counter] = defaultdict(Counter)
+
+        starts, lines_before = [], Counter()
+        for file, split, run, first, counted in sorted(splits.collect()):
+            starts.append((file, split, self.counts[run]["valid"], lines_before[file] + 1 - first))
+            lines_before[file] += counted["lines"]
+            self.counts[run].update(counted.asDict())
+        schema = StructType.fromDDL("_file int, _split long, _valid_before long, _shift long")
+        self._starts = F.broadcast(small_table(lines.sparkSession, starts, schema))
+
+    def _with_starts(self, lines: DataFrame) -> DataFrame:
+        return lines.join(self._starts, F.expr("seq.file = _file AND seq.split = _split"))
+
+    def summary(self, appended: int, run: int = 0) -> LoadSummary:
+        return LoadSummary(*[self.counts[run][name] for name in _line_counts()], appended)
+
+    def positions(self) -> DataFrame:
+        """The ``row``, ``id`` and ``run_id`` of each valid line, and its ``position`` there."""
+        rank = F.row_number().over(Window.partitionBy("_file", "_split").orderBy("seq.counter"))
+        valid = self._with_starts(self._lines.where(F.isnull("fault")))
+        return valid.select("row", "id", RUN, (F.col("_valid_before") + rank - 1).alias("position"))
+
+    def rows(self, picks: DataFrame, *carried: str) -> DataFrame:
+        """The picked lines with all fields. ``row`` is unique, so this join has no hot key."""
+        valid = self._lines.where(F.isnull("fault")).drop("seq", "fault", "file", "line", RUN)
+        rows = valid.join(picks.select("row", "shard", *carried), "row").drop("row")
+        return rows.select(*["extras.*" if name == "extras" else name for name in rows.columns])
+
+    def quarantine(self, dataset: ProductDataset, label: str) -> None:
+        if malformed := sum(counts["malformed"] for counts in self.counts.values()):
+            folder = dataset.quarantine_folder / f"load={label}"
+            unreadable = self._with_starts(self._lines.dropna(subset="line"))
+            columns = ("file", "seq.counter + _shift AS line_number", "fault", "line")
+            write_table(unreadable.selectExpr(*columns), folder)
+            log.warning("Skipped %d malformed lines; see %s", malformed, folder)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardmill.errors import InputError
 from cardmill.functions.quality import DEFAULT_GATE, QualityGate
 from cardmill.plans.grouping import Order, last_per_key
-from cardmill.plans.ordering import with_position, with_running_total
+from cardmill.plans.ordering import with_position
 from cardmill.schemas import LITE_DATASET
 from cardmill.sources.state import state_keys
 from cardmill.sources.tables import conform
@@ -28,21 +28,10 @@ def quality_gate(records: DataFrame, gate: QualityGate = DEFAULT_GATE) -> DataFr
 
 
 def assign_shards(
-    records: DataFrame,
-    order_by: Sequence[str],
-    shard_count: int = SHARD_COUNT,
-    restart_by: Sequence[str] = (),
+    records: DataFrame, order_by: Sequence[str], shard_count: int = SHARD_COUNT
 ) -> DataFrame:
-    """Deal the rows out: add the zero-based ``position``, and that modulo the count as ``shard``.
-
-    With ``restart_by``, each group of those columns is dealt out on its own.
-    """
-    if restart_by:
-        counted = with_running_total(records, restart_by, order_by, F.lit(1))
-        placed = counted.select(*records.columns, (F.col("running") - 1).alias("position"))
-    else:
-        placed = with_position(records, order_by)
-    return placed.withColumn("shard", F.col("position") % shard_count)
+    """Deal rows out: add the zero-based ``position``, and that modulo the count as ``shard``."""
+    return with_position(records, order_by).withColumn("shard", F.col("position") % shard_count)
 
 
 def with_dedup_key(records: DataFrame) -> DataFrame:

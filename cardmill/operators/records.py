@@ -1,6 +1,6 @@
 """Assembling product records from the payloads of the three sources."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,22 +46,26 @@ def extract_products(ids: DataFrame, responses: DataFrame, *, extras: bool = Fal
 def record_warnings(records: DataFrame, *keys: str) -> DataFrame:
     """A row for each ``kind`` of warning about an extracted record or its ``error``.
 
-    ``retry`` is set on all rows of a record that another crawl may improve: one whose card failed,
-    whose description is missing after a source failed, or whose transport raised an error.
+    ``retry`` is set on all rows of a record that is :func:`worth_retrying`.
     """
     card, info, content = (F.col("failed")[source] for source in (CARD, INFO, CONTENT))
-    undescribed, raised = F.isnull("description"), F.isnotnull("error")
     applies = {
         "card_failed": card,
         "info_failed": info,
         "content_failed": content & F.col("needs_content"),
         "card_without_product": F.col("lacks_product"),
-        "missing_description": undescribed,
-        "raised_error": raised,
+        "missing_description": F.isnull("description"),
+        "raised_error": F.isnotnull("error"),
     }
     kinds = F.array_compact(F.array(*[F.when(test, kind) for kind, test in applies.items()]))
-    retry = card | raised | undescribed & (info | content)
-    return records.select(*keys, F.explode(kinds).alias("kind"), retry.alias("retry"), "error")
+    retry = worth_retrying().alias("retry")
+    return records.select(*keys, F.explode(kinds).alias("kind"), retry, "error")
+
+
+def worth_retrying() -> Column:
+    """Whether the card failed, the transport raised, or a failed source may describe it."""
+    card, info, content = (F.col("failed")[source] for source in (CARD, INFO, CONTENT))
+    return card | F.isnotnull("error") | F.isnull("description") & (info | content)
 
 
 def extract_archived(payloads: DataFrame) -> DataFrame:
@@ -90,7 +94,7 @@ def restore_repeats(records: DataFrame, requested: DataFrame, order_by: str) ->
     take part in a join, and the copies of a hot id are made by many tasks.
     """
     added = records.drop("nm_id", "first_row", "repeats").columns
-    first_rows = requested.groupBy("nm_id").agg(F.min(order_by).alias(order_by))
+    first_rows = records.select(f"first_row.{order_by}")
     later_rows = spread(requested.join(first_rows, order_by, "left_anti"), order_by)
 
     # As a struct, the null id joins to itself like any other.

@@ -8,7 +8,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -65,31 +65,14 @@ def with_line_order(lines: DataFrame, files: Iterable[str]) -> DataFrame:
 
     # A listing spells an empty authority out, and a scan may not.
     paths = sorted({path.replace(":///", ":/") for path in files}, key=by_numbers)
-    schema = StructType.fromDDL("_rank int, _path string")
-    ranks = F.broadcast(small_table(lines.sparkSession, list(enumerate(paths)), schema))
-    rank = F.coalesce("_rank", F.raise_error(F.concat(F.lit("Not in the listing: "), "file")))
-    return (
-        lines.withColumn("counter", F.monotonically_increasing_id())
-        .join(ranks, F.replace("file", F.lit(":///"), F.lit(":/")) == F.col("_path"), "left")
-        .withColumn("seq", F.struct(rank.alias("file"), "split", "counter"))
-        .drop("_rank", "_path", "split", "counter")
-    )
-
-
-def with_line_number(some: DataFrame, every: DataFrame) -> DataFrame:
-    """Add the ``line_number`` in its file, from 1, to ``some`` of the lines. Both need ``seq``.
-
-    Only a count for each split of ``every`` line is shuffled.
-    """
-    split = F.struct("seq.file", "seq.split").alias("_split")
-    earlier = F.sum("lines").over(Window.partitionBy("_split.file").orderBy("_split.split"))
-    shifts = (
-        every.groupBy(split)
-        .agg(F.min("seq.counter").alias("first"), F.count("*").alias("lines"))
-        .select("_split", (earlier - F.col("lines") - F.col("first") + 1).alias("_shift"))
-    )
-    numbered = some.select("*", split).join(shifts, "_split")
-    return numbered.select(*some.columns, F.expr("seq.counter + _shift AS line_number"))
+    counted, rank = lines.withColumn("counter", F.monotonically_increasing_id()), F.lit(0)
+    if len(paths) > 1:
+        schema = StructType.fromDDL("_rank int, _path string")
+        ranks = F.broadcast(small_table(lines.sparkSession, list(enumerate(paths)), schema))
+        counted = counted.join(ranks, F.expr("replace(file, ':///', ':/') = _path"), "left")
+        rank = F.coalesce("_rank", F.raise_error(F.concat(F.lit("Not in the listing: "), "file")))
+    seq = F.struct(rank.alias("file"), "split", "counter")
+    return counted.withColumn("seq", seq).drop("_rank", "_path", "split", "counter")
 
 
 def write_lines(lines: DataFrame, path: PathLike, encoding: str = UTF_8) -> int:

@@ -56,3 +56,10 @@ def test_filters_reach_the_scan(plan):
 def test_only_the_needed_payload_is_read(plan):
     (read,) = re.findall(r"ReadSchema: (.*)", plan("backfill_prices"))
     assert read == "struct<payload_id:bigint,card_api:string>"
+
+
+def test_the_id_lists_of_variants_cross_one_shuffle_and_a_row_per_variant_needs_none(plan):
+    assert [
+        columns for columns in shuffled_columns(plan("variant_groups")) if "buf" in columns
+    ] == [{"root", "buf"}]
+    assert "collect_list" not in plan("product_variants")

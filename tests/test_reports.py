@@ -4,6 +4,7 @@ The broken payloads and lines here are made up for the tests.
 """
 
 import json
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
@@ -206,6 +207,14 @@ case(
     product_records=PRICED,
 )
 case("inflated_discounts", [(1, 2, at(2), 100, 90, 200, 90, 0.45)], product_records=PRICED)
+DAY = 24 * 60
+case(
+    "recrawl_priority",
+    [(1, 1, 10.0, 20.0, 1 - math.exp(-1)), (2, 0, 0.0, 0.0, 0.0)],
+    product_records=[
+        record(1, 1, 0), *[record(2, 1, 10 * DAY, price=5)] * 2, record(3, 2, 30 * DAY)
+    ],
+)
 CRAWLS = [
     record(n, product_id, n, crawl_id=crawl, price=price, category_id=3)
     for n, (crawl, product_id, price) in enumerate(
