@@ -16,7 +16,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.llm.corpus import beside, folded_words, whole_text
-from cardmill.llm.simhash import BITS, agreeing_masks, block_keys, hamming, simhash
+from cardmill.llm.simhash import (
+    BITS,
+    TALLY_HASHES,
+    agreeing_masks,
+    block_keys,
+    hamming,
+    simhash_of_tallies,
+    simhash_of_tally,
+    tally,
+)
 from cardmill.llm.stars import star_components
 from cardmill.plans.evaluation import evaluate_once, let
 from cardmill.plans.joins import lookup_join
@@ -25,7 +34,9 @@ from cardmill.sources.storage import Location, working_folder
 from cardmill.sources.tables import snapshot, write_counting, write_table
 
 # A bucket with more lines than this is cut into slices of this size, which go to different tasks.
-SLICE_LINES = 2_000
+SLICE_LINES = 250
+# The lines of a bucket larger than this are all taken as candidates, without comparing them first.
+CROWDED_LINES = 2_000
 
 _MEAN_BUCKET_LINES = 64
 _PIECE_WORDS = 1_000
@@ -43,7 +54,7 @@ def duplicate_lines(docs: DataFrame, *, radius: int = 3, similarity: float = 0.8
     are different documents. Lines of any length are compared whole.
     """
     with working_folder(docs.sparkSession) as work:
-        occurrences = write_table(_occurrences(docs), work / "occurrences")
+        occurrences = _occurrences(docs, work)
         firsts = occurrences.groupBy("digest", "fingerprint").agg(
             F.min("place").alias("first"), F.count("*").alias("copies")
         )
@@ -98,22 +109,35 @@ def _document_key() -> Column:
     )
 
 
-def _occurrences(docs: DataFrame) -> DataFrame:
-    """The ``place``, ``digest`` and ``fingerprint`` of each line that has words."""
+def _occurrences(docs: DataFrame, work: Location) -> DataFrame:
+    """The ``place``, ``digest`` and ``fingerprint`` of each line that has words.
+
+    Most lines fit one tally. The tallies of a longer line are added up in a second step.
+    """
     lines = docs.select(
         _document_key().alias("key"), F.split(whole_text(), "\n").alias("lines")
     ).select("key.*", F.posexplode_outer("lines").alias("line_number", "line"))
-    return (
+    is_whole = F.col("part") < 0
+    part = F.expr(f"if(size <= {TALLY_HASHES}, -1, int(rank DIV {TALLY_HASHES}))").alias("part")
+    tallies = write_table(
         lines.withColumn("words", folded_words("line"))
-        .withColumn("digest", F.xxhash64("words"))
-        .withColumn("word", F.explode(F.array_distinct("words")))
+        .withColumns({"digest": F.xxhash64("words"), "words": F.array_distinct("words")})
+        .withColumn("size", F.size("words"))
+        .select("*", F.posexplode(F.when(F.col("size") > 0, F.col("words"))).alias("rank", "word"))
         .withColumn("feature", F.xxhash64("word"))
-        .groupBy("doc_id", "variant", "line_number", "digest")
-        .agg(simhash("feature").alias("fingerprint"))
-        .selectExpr(
-            "struct(struct(doc_id, variant) AS key, line_number) AS place", "digest", "fingerprint"
-        )
+        .groupBy("doc_id", "variant", "line_number", "digest", part)
+        .agg(tally("feature").alias("tally"))
+        .select(
+            F.expr("struct(struct(doc_id, variant) AS key, line_number) AS place"),
+            "digest",
+            F.when(is_whole, simhash_of_tally("tally")).alias("fingerprint"),
+            F.when(~is_whole, F.col("tally")).alias("tally"),
+        ),
+        work / "tallies",
     )
+    long = tallies.where("fingerprint IS NULL").groupBy("place", "digest")
+    long = write_table(long.agg(simhash_of_tallies("tally").alias("fingerprint")), work / "long")
+    return tallies.where("fingerprint IS NOT NULL").drop("tally").union(long)
 
 
 def _agreeing_blocks(radius: int, lines: int) -> int:
@@ -128,18 +152,19 @@ def _in_buckets(lines: DataFrame, masks: list[int]) -> DataFrame:
     return lines.withColumn("bucket", F.explode(block_keys("fingerprint", masks)))
 
 
-def _with_slices(bucketed: DataFrame, spread_by: str) -> DataFrame:
-    """Add the number of ``slices`` that each row's bucket needs."""
-    sizes = bucketed.groupBy("bucket").agg(F.ceil(F.count("*") / SLICE_LINES).alias("slices"))
+def _with_slices(bucketed: DataFrame, lines: int, spread_by: str) -> DataFrame:
+    """Add the number of ``slices`` of so many ``lines`` that each row's bucket needs."""
+    sizes = bucketed.groupBy("bucket").agg(F.ceil(F.count("*") / lines).alias("slices"))
     sliced = lookup_join(bucketed, sizes.where("slices > 1"), "bucket", spread_by=spread_by)
     return sliced.fillna({"slices": 1})
 
 
 def _having_neighbours(firsts: DataFrame, masks: list[int], radius: int) -> DataFrame:
     """The lines with another one within ``radius``, and untested, all lines of crowded buckets."""
-    bucketed = _with_slices(_in_buckets(firsts.select("digest", "fingerprint"), masks), "digest")
+    bucketed = _in_buckets(firsts.select("digest", "fingerprint"), masks)
+    bucketed = _with_slices(bucketed, CROWDED_LINES, "digest")
     roomy = bucketed.where("slices = 1").select("bucket", "fingerprint")
-    near = (F.col("bucket") == F.col("its_bucket")) & hamming("fingerprint", "its").between(1, radius)
+    near = F.expr("bucket = its_bucket") & hamming("fingerprint", "its").between(1, radius)
     fingerprints = (
         roomy.join(roomy.toDF("its_bucket", "its"), near, "left_semi")
         .select("fingerprint")
@@ -207,7 +232,7 @@ def _bucket_neighbours(shapes: DataFrame, masks: list[int]) -> DataFrame:
     """Each line beside the ``other`` that precedes it in its slice of a bucket."""
     piece = Window.partitionBy("bucket", F.pmod(F.xxhash64("node"), "slices"))
     other = F.lag(F.struct(*shapes.columns)).over(piece.orderBy("fingerprint", "length", "node"))
-    return _with_slices(_in_buckets(shapes, masks), "node").withColumn("other", other)
+    return _with_slices(_in_buckets(shapes, masks), SLICE_LINES, "node").withColumn("other", other)
 
 
 def _outsider_pairs(labelled: DataFrame, masks: list[int]) -> DataFrame:
@@ -238,15 +263,21 @@ def _outsider_pairs(labelled: DataFrame, masks: list[int]) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, plausible: Column, similarity: float) -> DataFrame:
+def _verified(
+    pairs: DataFrame, nodes: DataFrame, plausible: Column, similarity: float
+) -> DataFrame:
     """The pairs of a ``node`` and an ``other`` that are similar, as edges ``(a, b)``."""
-    distinct = pairs.where(plausible).selectExpr(
-        "least(node, other.node) AS a", "greatest(node, other.node) AS b"
-    ).distinct()
     words = nodes.select("node", "words")
-    worded = distinct.join(words.toDF("a", "first"), "a").join(words.toDF("b", "second"), "b")
+    worded = (
+        pairs.where(plausible)
+        .selectExpr("least(node, other.node) AS a", "greatest(node, other.node) AS b")
+        .distinct()
+        .join(words.toDF("a", "first"), "a")
+        .join(words.toDF("b", "second"), "b")
+        .transform(spread, "a", "b")
+    )
     similar = _within_edits(F.col("first"), F.col("second"), similarity)
-    return evaluate_once(spread(worded, "a", "b"), "similar", similar).where("similar").select("a", "b")
+    return evaluate_once(worded, "similar", similar).where("similar").select("a", "b")
 
 
 def _allowed_edits(length: Column, similarity: float) -> Column:

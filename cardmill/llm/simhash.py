@@ -1,30 +1,62 @@
 """64-bit SimHash fingerprints and pigeonhole blocks over them, as built-in column expressions."""
 
+from collections.abc import Callable
 from itertools import combinations, pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BITS = 64
+# A tally counts the ones of each bit over this many hashes at most: eight longs of eight counters.
+TALLY_HASHES = 127
 
 _HALF = BITS // 2
-_LOW_HALF = 2**_HALF - 1
-_TWO_COUNTERS = 2**_HALF + 1
+_EVERY_BYTE = 0x0101010101010101
 
 
 def simhash(feature: str) -> Column:
-    """An aggregate over a column of 64-bit hashes: each bit as the majority of the rows has it.
+    """An aggregate over a column of 64-bit hashes: each bit as the majority of the rows has it."""
+    return _majority(lambda bit: f"({feature} >> {bit}) & {2**_HALF + 1}L", "count(1)")
 
-    One sum counts two bits, in its two halves. All of it stays within generated code, which makes
-    it many times faster than folding an array of hashes with a lambda.
+
+def tally(feature: str) -> Column:
+    """An aggregate over up to :data:`TALLY_HASHES` hashes, at a quarter of the cost of a SimHash.
+
+    Sums stay within generated code, which is many times faster than folding an array by a lambda.
     """
+    sums = (F.expr(f"sum(({feature} >> {bit}) & {_EVERY_BYTE}L) AS ones_{bit}") for bit in range(8))
+    return F.struct(F.count("*").alias("hashes"), *sums)
+
+
+def simhash_of_tally(name: str) -> Column:
+    """The SimHash of the hashes in one :func:`tally`. A bias lifts just the majorities to 64."""
+    bias = f"(63 - ({name}.hashes >> 1)) * {_EVERY_BYTE}L"
+    majorities = [f"((({name}.ones_{bit} + {bias}) >> 6) & {_EVERY_BYTE}L)" for bit in range(8)]
+    return _any_of([f"({of_bit} << {bit})" for bit, of_bit in enumerate(majorities)])
+
+
+def simhash_of_tallies(name: str) -> Column:
+    """An aggregate: the SimHash of all hashes in a column of tallies."""
+    counters = 0xFF * (2**_HALF + 1)
+    return _majority(
+        lambda bit: f"({name}.ones_{bit % 8} >> {bit - bit % 8}) & {counters}L",
+        f"sum({name}.hashes)",
+    )
+
+
+def _majority(two_counters: Callable[[int], str], total: str) -> Column:
+    """``two_counters(bit)`` counts that bit in its low half and ``bit + 32`` in its high half."""
     terms = []
     for bit in range(_HALF):
-        ones = f"sum(shiftright({feature}, {bit}) & {_TWO_COUNTERS}L)"
-        for place, count in ((bit, f"({ones} & {_LOW_HALF}L)"), (bit + _HALF, f"({ones} >> {_HALF})")):
-            terms.append(f"if({count} * 2 > count(1), {_signed(1 << place)}L, 0L)")
+        ones = f"sum({two_counters(bit)})"
+        halves = {bit: f"({ones} & {2**_HALF - 1}L)", bit + _HALF: f"({ones} >> {_HALF})"}
+        terms += [f"if({n} * 2 > {total}, {_signed(1 << at)}L, 0L)" for at, n in halves.items()]
+    return _any_of(terms)
+
+
+def _any_of(terms: list[str]) -> Column:
     while len(terms) > 1:
-        terms = [f"({left} | {right})" for left, right in zip(terms[::2], terms[1::2])]
+        terms = [f"({left} | {right})" for left, right in zip(terms[::2], terms[1::2], strict=True)]
     return F.expr(terms[0])
 
 
