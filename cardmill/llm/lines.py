@@ -1,6 +1,7 @@
 """Fuzzy line deduplication across a corpus, with built-in DataFrame functions only.
 
-1. A line is normalised to its lower-cased words and gets the SimHash of its distinct words.
+1. A line is normalised to its lower-cased words and gets the SimHash of its distinct words. A few
+   numbers, such as a date or a counter, are left out of that, so that they cannot hide a copy.
 2. Equal lines are reduced to their first occurrence, so boilerplate enters the search once.
 3. A join on pigeonhole blocks keeps the few lines that have another within the Hamming radius.
    Only their words are fetched; all other lines travel as a few integers.
@@ -54,7 +55,7 @@ def duplicate_lines(docs: DataFrame, *, radius: int = 3, similarity: float = 0.8
     are different documents. Lines of any length are compared whole.
     """
     with working_folder(docs.sparkSession) as work:
-        occurrences = _occurrences(docs, work)
+        occurrences = _occurrences(docs, similarity, work)
         firsts = occurrences.groupBy("digest", "fingerprint").agg(
             F.min("place").alias("first"), F.count("*").alias("copies")
         )
@@ -109,7 +110,7 @@ def _document_key() -> Column:
     )
 
 
-def _occurrences(docs: DataFrame, work: Location) -> DataFrame:
+def _occurrences(docs: DataFrame, similarity: float, work: Location) -> DataFrame:
     """The ``place``, ``digest`` and ``fingerprint`` of each line that has words.
 
     Most lines fit one tally. The tallies of a longer line are added up in a second step.
@@ -121,7 +122,7 @@ def _occurrences(docs: DataFrame, work: Location) -> DataFrame:
     part = F.expr(f"if(size <= {TALLY_HASHES}, -1, int(rank DIV {TALLY_HASHES}))").alias("part")
     tallies = write_table(
         lines.withColumn("words", folded_words("line"))
-        .withColumns({"digest": F.xxhash64("words"), "words": F.array_distinct("words")})
+        .withColumns({"digest": F.xxhash64("words"), "words": _features("words", similarity)})
         .withColumn("size", F.size("words"))
         .select("*", F.posexplode(F.when(F.col("size") > 0, F.col("words"))).alias("rank", "word"))
         .withColumn("feature", F.xxhash64("word"))
@@ -140,6 +141,19 @@ def _occurrences(docs: DataFrame, work: Location) -> DataFrame:
     return tallies.where("fingerprint IS NOT NULL").drop("tally").union(long)
 
 
+def _features(words: str, similarity: float) -> Column:
+    """The distinct words, less the numbers if all of them could change within ``similarity``."""
+    past_digits = chr(ord("9") + 1)
+
+    def unless_too_few(others: Column) -> Column:
+        few_numbers = F.size(words) - F.size(others) <= _allowed_edits(F.size(words), similarity)
+        return F.when(few_numbers & (F.size(others) > 0), others).otherwise(F.col(words))
+
+    numberless = let(F.filter(words, lambda word: word >= past_digits), unless_too_few)
+    has_numbers = F.array_min(words) < past_digits
+    return F.array_distinct(F.when(has_numbers, numberless).otherwise(F.col(words)))
+
+
 def _agreeing_blocks(radius: int, lines: int) -> int:
     """Enough blocks in a key to keep buckets small. This changes the work, never the result."""
     agreeing = 1
