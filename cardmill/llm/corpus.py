@@ -1,11 +1,14 @@
 """The tables of a corpus, and the column expressions that several operators share."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardmill.plans.joins import lookup_join
-from cardmill.sources.storage import PathLike
+from cardmill.sources.storage import Location, PathLike, working_folder
 from cardmill.sources.tables import read_parquet, table_path
 
 TABLES = {
@@ -14,12 +17,30 @@ TABLES = {
     "labels": "doc_id long, quality long",
 }
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_corpus_table(spark: SparkSession, folder: PathLike, name: str) -> DataFrame:
     """One of :data:`TABLES` from a folder that holds it as ``<name>.parquet``."""
     return read_parquet(spark, table_path(folder, name), StructType.fromDDL(TABLES[name]))
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Location]:
+    """A scratch folder for an operator of many saved steps.
+
+    Within the block, Spark drops a step's shuffle files once the step is saved, and not only when
+    garbage happens to be collected. Local disks then hold one step at a time.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with working_folder(spark) as work:
+            yield work
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def whole_text() -> Column:
     """The text, empty if null, with U+FFFD in place of bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))

@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardmill.llm.corpus import beside, folded_words, whole_text
+from cardmill.llm.corpus import beside, folded_words, whole_text, workspace
 from cardmill.llm.simhash import (
     BITS,
     TALLY_HASHES,
@@ -31,7 +31,7 @@ from cardmill.llm.stars import star_components
 from cardmill.plans.evaluation import evaluate_once, let
 from cardmill.plans.joins import lookup_join
 from cardmill.plans.partitioning import spread
-from cardmill.sources.storage import Location, working_folder
+from cardmill.sources.storage import Location
 from cardmill.sources.tables import snapshot, write_counting, write_table
 
 # A bucket with more lines than this is cut into slices of this size, which go to different tasks.
@@ -54,7 +54,7 @@ def duplicate_lines(docs: DataFrame, *, radius: int = 3, similarity: float = 0.8
     equal in id and text count as one document and lose the same lines; rows that share only an id
     are different documents. Lines of any length are compared whole.
     """
-    with working_folder(docs.sparkSession) as work:
+    with workspace(docs.sparkSession) as work:
         occurrences = _occurrences(docs, similarity, work)
         firsts = occurrences.groupBy("digest", "fingerprint").agg(
             F.min("place").alias("first"), F.count("*").alias("copies")
