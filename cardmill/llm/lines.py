@@ -199,15 +199,16 @@ def _with_words(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     def code_point(word: Column) -> Column:
         return F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(2**20)) + 2**16), 8, "0")
 
+    def with_text(split: Column) -> Column:
+        return F.transform("wanted", lambda one: one.withField("line", split[one.line_number]))
+
     wanted = firsts.groupBy(F.col("first.key").alias("key")).agg(
         F.collect_list(F.struct("first.line_number", "fingerprint")).alias("wanted")
     )
-    line = F.col("lines")[F.col("line_number")]
-    words = F.unhex(F.array_join(F.transform(folded_words(line), code_point), ""))
+    words = F.unhex(F.array_join(F.transform(folded_words("line"), code_point), ""))
     return (
         beside(docs.select("doc_id", whole_text().alias("text")), _document_key(), wanted, "inner")
-        .select("key", "wanted", F.split("row.text", "\n").alias("lines"))
-        .select("key", "lines", F.inline("wanted"))
+        .select("key", F.inline(let(F.split("row.text", "\n"), with_text)))
         .select(
             F.struct("key", "line_number").alias("place"),
             "fingerprint",
@@ -243,10 +244,17 @@ def _later_in_group(
 
 
 def _bucket_neighbours(shapes: DataFrame, masks: list[int]) -> DataFrame:
-    """Each line beside the ``other`` that precedes it in its slice of a bucket."""
-    piece = Window.partitionBy("bucket", F.pmod(F.xxhash64("node"), "slices"))
+    """Each line beside the ``other`` that precedes it in its slice of a bucket.
+
+    A bucket of several slices is dealt out twice, so that the chains of one deal tie those of the
+    other together.
+    """
+    deals = F.expr("explode(if(slices > 1, array(0, 1), array(0))) AS deal")
+    own_slice = F.pmod(F.xxhash64("node", "bucket", "deal"), "slices")
+    piece = Window.partitionBy("bucket", "deal", own_slice)
     other = F.lag(F.struct(*shapes.columns)).over(piece.orderBy("fingerprint", "length", "node"))
-    return _with_slices(_in_buckets(shapes, masks), SLICE_LINES, "node").withColumn("other", other)
+    sliced = _with_slices(_in_buckets(shapes, masks), SLICE_LINES, "node")
+    return sliced.select("*", deals).withColumn("other", other)
 
 
 def _outsider_pairs(labelled: DataFrame, masks: list[int]) -> DataFrame:

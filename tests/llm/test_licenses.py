@@ -4,8 +4,7 @@ import re
 import pytest
 
 from cardmill.llm.licenses import Notice, scan_licenses
-from tests.llm.support import ODD_TEXTS, corpus, prose
-from tests.llm.test_lines import edit_distance
+from tests.llm.support import ODD_TEXTS, corpus, edit_distance, prose
 from tests.support import rows_of
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
