@@ -24,6 +24,7 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]
     """``texts`` in slices of about ``limit`` bytes. No text is cut."""
     for start, end in cuts(pc.binary_length(texts).to_numpy(), limit):
         yield texts[start:end]
+    _release_memory()
 
 
 def row_slices(
@@ -33,6 +34,12 @@ def row_slices(
     for batch in batches:
         for start, end in cuts(pc.binary_length(batch["text"]).to_numpy() + per_row, limit):
             yield batch.slice(start, end - start)
+        _release_memory()
+
+
+def _release_memory() -> None:
+    """A worker outlives its task, and Arrow would keep its peak while other stages need it."""
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

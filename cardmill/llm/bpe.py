@@ -7,11 +7,11 @@ feeds blocks of ids to a state machine that carries an unfinished character over
 
 import codecs
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill.errors import ConfigurationError
@@ -30,6 +30,8 @@ from cardmill.sources.storage import PathLike
 
 _IDS_AT_A_TIME = 2**16
 
+BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def encode(docs: DataFrame, tokenizer: PathLike, *, as_bytes: bool = False) -> DataFrame:
     """``doc_id`` and the token ``ids`` of every row's whole text, without added special tokens.
@@ -38,10 +40,36 @@ def encode(docs: DataFrame, tokenizer: PathLike, *, as_bytes: bool = False) -> D
     token's string inside a text becomes that token. Rows are encoded one by one, whatever their id
     and length, and nothing is shuffled. A null or empty text has no ids.
     """
-    file = TokenizerFile.read(docs.sparkSession, tokenizer)
+    step = _encoding(docs.sparkSession, tokenizer, as_bytes)
+    return texts_of(docs).mapInArrow(step, f"doc_id long, ids {ids_type(as_bytes)}")
+
+
+def decode(encoded: DataFrame, tokenizer: PathLike, *, readable: bool = False) -> DataFrame:
+    """``doc_id``, ``ids`` and the ``text`` that they spell, for rows as :func:`encode` gives them.
+
+    Special tokens are kept, unknown and null ids are skipped, and bytes that are not UTF-8 become
+    U+FFFD. If the tokenizer's file names no decoder, the text is the tokens' vocabulary entries
+    with spaces between, as in the library; ``readable`` gives their bytes and word ends instead.
+    """
+    kind = ids_type(dict(encoded.dtypes)["ids"] == "binary")
+    rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast(kind))
+    step = _decoding(encoded.sparkSession, tokenizer, readable)
+    return rows.mapInArrow(step, f"doc_id long, ids {kind}, text string")
+
+
+def round_trip(docs: DataFrame, tokenizer: PathLike, *, as_bytes: bool = False) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker for each task instead of two."""
+    encoding = _encoding(docs.sparkSession, tokenizer, as_bytes)
+    decoding = _decoding(docs.sparkSession, tokenizer, readable=False)
+    schema = f"doc_id long, ids {ids_type(as_bytes)}, text string"
+    return texts_of(docs).mapInArrow(lambda batches: decoding(encoding(batches)), schema)
+
+
+def _encoding(spark: SparkSession, tokenizer: PathLike, as_bytes: bool) -> BatchStep:
+    file = TokenizerFile.read(spark, tokenizer)
     if "ByteLevel" not in json.dumps(file.settings["pre_tokenizer"]):
         raise ConfigurationError("The tokenizer must split texts into byte-level pieces")
-    merges = docs.sparkSession.sparkContext.broadcast(MergeList(file.model))
+    merges = spark.sparkContext.broadcast(MergeList(file.model))
     before_merges = TokenizerFile(file.settings | {"model": None})
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,19 +78,12 @@ def encode(docs: DataFrame, tokenizer: PathLike, *, as_bytes: bool = False) -> D
             ids = splitter.encode(batch["text"], merges.value.encode_pieces)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids.to_arrow(as_bytes)})
 
-    return texts_of(docs).mapInArrow(encoded, f"doc_id long, ids {ids_type(as_bytes)}")
+    return encoded
 
 
-def decode(encoded: DataFrame, tokenizer: PathLike, *, readable: bool = False) -> DataFrame:
-    """``doc_id``, ``ids`` and the ``text`` that they spell, for rows as :func:`encode` gives them.
-
-    Special tokens are kept, unknown and null ids are skipped, and bytes that are not UTF-8 become
-    U+FFFD. If the tokenizer's file names no decoder, the text is the tokens' vocabulary entries
-    with spaces between, as in the library; ``readable`` gives their bytes and word ends instead.
-    """
-    file = TokenizerFile.read(encoded.sparkSession, tokenizer)
-    spellings = encoded.sparkSession.sparkContext.broadcast(token_spellings(file, readable))
-    kind = ids_type(dict(encoded.dtypes)["ids"] == "binary")
+def _decoding(spark: SparkSession, tokenizer: PathLike, readable: bool) -> BatchStep:
+    file = TokenizerFile.read(spark, tokenizer)
+    spellings = spark.sparkContext.broadcast(token_spellings(file, readable))
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = StreamDecoder(*spellings.value)
@@ -77,8 +98,7 @@ def decode(encoded: DataFrame, tokenizer: PathLike, *, readable: bool = False) -
                     yield batch[done:row].append_column("text", pa.array(texts, pa.string()))
                     texts, done, size = [], row, 0
 
-    rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast(kind))
-    return rows.mapInArrow(decoded, f"doc_id long, ids {kind}, text string")
+    return decoded
 
 
 def token_spellings(file: TokenizerFile, readable: bool) -> tuple[pa.Array, int]:

@@ -74,8 +74,7 @@ def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
 
 def round_trip_digests(docs: DataFrame) -> DataFrame:
     """Encode and decode ``docs``: the count, the digests and the packed 32-bit ``ids``."""
-    tokenizer = tokenizer_path(WORD_TOKENIZER)
-    return bpe.decode(bpe.encode(docs, tokenizer, as_bytes=True), tokenizer).select(
+    return bpe.round_trip(docs, tokenizer_path(WORD_TOKENIZER), as_bytes=True).select(
         "doc_id",
         _n_tokens(),
         F.sha2("ids", 256).alias("ids_sha256"),
