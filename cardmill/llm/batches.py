@@ -1,5 +1,6 @@
 """Arrow and NumPy helpers for the work that operators do inside a task."""
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -24,7 +25,6 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]
     """``texts`` in slices of about ``limit`` bytes. No text is cut."""
     for start, end in cuts(pc.binary_length(texts).to_numpy(), limit):
         yield texts[start:end]
-    _release_memory()
 
 
 def row_slices(
@@ -34,12 +34,14 @@ def row_slices(
     for batch in batches:
         for start, end in cuts(pc.binary_length(batch["text"]).to_numpy() + per_row, limit):
             yield batch.slice(start, end - start)
-        _release_memory()
+    _release_memory()
 
 
 def _release_memory() -> None:
-    """A worker outlives its task, and Arrow would keep its peak while other stages need it."""
+    """A worker outlives its task, and its allocators would keep what other stages need."""
     pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
