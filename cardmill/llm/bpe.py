@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardmill.errors import ConfigurationError
 from cardmill.llm.batches import SLICE_BYTES, row_slices
-from cardmill.llm.corpus import texts_of
+from cardmill.llm.corpus import broadcast_object, texts_of
 from cardmill.llm.merges import MergeList
 from cardmill.llm.pieces import Splitter
 from cardmill.llm.vocabulary import (
@@ -69,7 +69,7 @@ def _encoding(spark: SparkSession, tokenizer: PathLike, as_bytes: bool) -> Batch
     file = TokenizerFile.read(spark, tokenizer)
     if "ByteLevel" not in json.dumps(file.settings["pre_tokenizer"]):
         raise ConfigurationError("The tokenizer must split texts into byte-level pieces")
-    merges = spark.sparkContext.broadcast(MergeList(file.model))
+    merges = broadcast_object(spark, MergeList(file.model))
     before_merges = TokenizerFile(file.settings | {"model": None})
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,10 @@
 """The tables of a corpus, and the column expressions that several operators share."""
 
+import pickle
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -41,6 +43,19 @@ def workspace(spark: SparkSession) -> Iterator[Location]:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
+class _WithItsCode:
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size with its class, which executors may not have."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
 def whole_text() -> Column:
     """The text, empty if null, with U+FFFD in place of bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cardmill.llm.batches import offsets_of, row_slices
-from cardmill.llm.corpus import texts_of
+from cardmill.llm.corpus import broadcast_object, texts_of
 from cardmill.llm.transducer import END, SPECIAL, START, CountingTransducer
 from cardmill.llm.vocabulary import TokenizerFile
 from cardmill.sources.storage import PathLike
@@ -36,7 +36,7 @@ def count_tokens(docs: DataFrame, tokenizer: PathLike) -> DataFrame:
     nothing is shuffled. A null or empty text has no bytes and no tokens.
     """
     file = TokenizerFile.read(docs.sparkSession, tokenizer)
-    machine = docs.sparkSession.sparkContext.broadcast(CountingTransducer(file))
+    machine = broadcast_object(docs.sparkSession, CountingTransducer(file))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):

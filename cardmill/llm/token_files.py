@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from cardmill.llm.batches import SLICE_BYTES, byte_runs, cuts, offsets_of, row_slices
-from cardmill.llm.corpus import texts_of
+from cardmill.llm.corpus import broadcast_object, texts_of
 from cardmill.llm.pieces import Splitter
 from cardmill.llm.vocabulary import BYTE_LETTERS, TokenIds, TokenizerFile, ids_type
 from cardmill.plans.partitioning import shuffle_partitions
@@ -78,7 +78,7 @@ def write_token_store(docs: DataFrame, path: PathLike, tokenizer: PathLike, end_
     encoder = _Encoder(TokenizerFile.read(spark, tokenizer))
     if not 0 <= end_id < 2**encoder.bits:
         raise ValueError(f"The end id {end_id} does not fit the {encoder.bits} bits of an id")
-    shared = spark.sparkContext.broadcast(encoder)
+    shared = broadcast_object(spark, encoder)
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
 
     with replacing(Location(spark, path)) as store, working_folder(spark) as work:

@@ -1,6 +1,8 @@
 """Counting, encoding, decoding and packing, against the ``tokenizers`` library."""
 
 import random
+import subprocess
+import sys
 import zlib
 from itertools import accumulate, batched, count, islice
 
@@ -12,6 +14,7 @@ from hypothesis import strategies as st
 
 from cardmill.errors import ConfigurationError
 from cardmill.llm import bpe, token_files
+from cardmill.llm.corpus import broadcast_object
 from cardmill.llm.merges import MergeList
 from cardmill.llm.pieces import Splitter
 from cardmill.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
@@ -97,6 +100,16 @@ def test_the_lookahead_covers_a_chain_in_which_the_last_byte_decides_the_first_t
         assert list(merges.stream(symbols)) == merges.apply(symbols)
 
 
+def test_a_broadcast_merge_list_loads_where_the_library_is_not_installed(spark, tmp_path):
+    shared = broadcast_object(spark, MergeList(model_of("a b")))
+    script = (
+        "import pickle, sys; sys.modules['cardmill'] = None; "
+        "print(pickle.load(open(sys.argv[1], 'rb')).apply([97, 98]))"
+    )
+    printed = subprocess.check_output([sys.executable, "-c", script, shared._path], cwd=tmp_path)
+    assert printed.strip() == b"[256]"
+
+
 def test_an_endless_word_gives_tokens_from_a_bounded_buffer(merge_lists):
     merges, read = merge_lists[WORD_TOKENIZER], count()
     endless = (merges.of_byte[b"interesting"[place % 11]] for place in read)
