@@ -33,10 +33,10 @@ from cardmill.llm.batches import (
     ranges,
     row_slices,
 )
-from cardmill.llm.corpus import texts_of
+from cardmill.llm.corpus import texts_of, workspace
 from cardmill.plans.grouping import first_per_key
 from cardmill.plans.joins import lookup_join, salted_join
-from cardmill.sources.storage import Location, working_folder
+from cardmill.sources.storage import Location
 from cardmill.sources.tables import snapshot, write_table
 
 _PLACES = {"doc_id": pa.int64(), "variant": pa.int32(), "starts": pa.list_(pa.int32())}
@@ -73,7 +73,7 @@ def remove_repeated_passages(
         raise ValueError("A passage and an anchor need at least one word")
     winnow = partial(Anchors.of, window=min_words, width=min(anchor_words, min_words))
     texts = texts_of(docs).withColumn("variant", F.hash("text"))
-    with working_folder(docs.sparkSession) as work:
+    with workspace(docs.sparkSession) as work:
         contexts = _shared_contexts(texts.where("doc_id IS NOT NULL"), winnow, work)
         spans = snapshot(
             _repeats(contexts, min_words, work)
