@@ -10,6 +10,8 @@ A repeated member name takes its last value, and there is no limit on depth or l
 the parsing; only a text that it refuses is read again, by :mod:`cardmill.functions.json_rescue`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -43,16 +45,39 @@ def with_json(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
     return evaluate_once(parsed, name, F.coalesce(name, second))
 
 
-def with_members(rows: DataFrame, name: str, text: Column | str, wanted: StructType) -> DataFrame:
+def with_members(
+    rows: DataFrame, name: str, text: str, wanted: StructType, *, otherwise: str | None = None
+) -> DataFrame:
     """Add ``name``: some members of ``text``, or null unless it is exactly one JSON object.
 
     Other members are checked but not built, which makes this faster than :func:`with_json`. Each
     field of ``wanted`` is a variant, or a string that takes any other value as its JSON text.
+    ``otherwise`` names a further column, which has the text as a variant wherever ``name`` is null.
     """
+    whole = otherwise or "_whole"
     parsed = with_members_within_limits(rows, name, text, wanted)
-    parsed = parsed.withColumn("_rescued", rescued(rows.sparkSession, text, F.isnull(name)))
-    second = F.col("_rescued").try_cast(parsed.schema[name].dataType)
-    return evaluate_once(parsed, name, F.coalesce(name, second)).drop("_rescued")
+    second = F.col(whole).try_cast(parsed.schema[name].dataType)
+    parsed = with_json(parsed, whole, F.when(F.isnull(name), F.col(text)))
+    parsed = evaluate_once(parsed, name, F.coalesce(name, second))
+    return parsed if otherwise else parsed.drop(whole)
+
+
+def objects_only(rows: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """Set each of the columns ``texts`` to null unless it is exactly one JSON object.
+
+    The second readings of all columns stand in one projection, so that they share a Python worker.
+    """
+    checks = {text: f"_{text}_checked" for text in texts}
+    for text, check in checks.items():
+        rows = with_members_within_limits(rows, check, text, StructType())
+
+    def holds_object(text: str, check: str) -> Column:
+        second = rescued(rows.sparkSession, text, F.isnull(check))
+        return (F.isnotnull(check) | is_object(second)).alias(text)
+
+    judged = evaluate_once(rows, "_objects", F.struct(*map(holds_object, checks, checks.values())))
+    kept = {text: F.when(F.col("_objects")[text], F.col(text)) for text in texts}
+    return judged.withColumns(kept).drop("_objects", *checks.values())
 
 
 def with_members_within_limits(

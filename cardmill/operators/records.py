@@ -2,9 +2,8 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from cardmill.functions.json_values import with_members
+from cardmill.functions.json_values import objects_only
 from cardmill.functions.text import text_index
 from cardmill.operators import cards
 from cardmill.operators.descriptions import fall_back_to_content
@@ -73,10 +72,7 @@ def extract_archived(payloads: DataFrame) -> DataFrame:
 
     This applies a corrected extraction to old payloads without a new crawl.
     """
-    for source in SOURCES:
-        checked = with_members(payloads, "_object", source, StructType())
-        payloads = checked.withColumn(source, F.when(F.isnotnull("_object"), F.col(source)))
-    return build_records(settle_payloads(payloads.drop("_object")))
+    return build_records(settle_payloads(objects_only(payloads, SOURCES)))
 
 
 def collapse_repeats(requested: DataFrame, order_by: str) -> DataFrame:

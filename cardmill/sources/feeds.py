@@ -61,8 +61,7 @@ def parse_feed(lines: DataFrame, fields: Sequence[str] = PRODUCT_FIELDS) -> Data
     wanted = [StructField(name, taken_as) for name, (taken_as, _) in readers.items()]
     values = [read(record[name]).alias(name) for name, (_, read) in readers.items()]
 
-    parsed = J.with_members(lines, "_record", "line", StructType(wanted))
-    parsed = J.with_json(parsed, "_other", F.when(F.isnull("_record"), F.col("line")))
+    parsed = J.with_members(lines, "_record", "line", StructType(wanted), otherwise="_other")
     fault = (
         F.when(F.isnotnull("_record"), None)
         .when(F.isnotnull("_other"), "not_object")

@@ -184,3 +184,14 @@ def test_typed_paths_visit_every_value_once(document):
 def test_walks_have_no_depth_limit():
     text = '{"a":[' * 30_000 + '{"text":"deep"}' + "]}" * 30_000
     assert first_text(decode_or_none(text), ["text"]) == ("text", "deep")
+
+
+def test_only_objects_stay_in_each_column_however_deep(spark):
+    deep = "[" * 1_200 + "]" * 1_200
+    objects = ["{}", ' {"a": 1, "a": 2} ', f'{{"a": {deep}}}']
+    texts = [*objects, None, "", "null", "[]", "{} {}", deep, f'{{"a": {deep}']
+    rows = list(zip(range(len(texts)), texts, reversed(texts)))
+    kept = J.objects_only(frame(spark, "n long, a string, b string", rows), ["a", "b"])
+    assert sorted(map(tuple, kept.collect())) == [
+        (n, *[text if text in objects else None for text in pair]) for n, *pair in rows
+    ]

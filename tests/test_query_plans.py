@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from cardmill.functions.json_values import objects_only
 from cardmill.queries import all_queries
+from cardmill.schemas import SOURCES
+from cardmill.sources.feeds import parse_feed
+from cardmill.sources.tables import read_table
 from tests.support import plan_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -47,6 +51,13 @@ def test_bodies_are_parsed_once_in_the_jvm_and_never_shuffled(plan, name):
     assert not any("body" in columns for columns in shuffled_columns(text))
 
 
+def test_a_task_has_one_python_worker_for_all_that_it_reads_again(spark, data_folder):
+    lines = read_table(spark, data_folder / "sf0.001", "feed_lines")
+    payloads = read_table(spark, data_folder / "sf0.001", "payloads")
+    for parsed in (parse_feed(lines), objects_only(payloads, SOURCES)):
+        assert plan_of(parsed).count(") ArrowEvalPython") == 1
+
+
 def test_filters_reach_the_scan(plan):
     (pushed,) = re.findall(r"PushedFilters: (.*)", plan("host_routing_audit"))
     for condition in ("EqualTo(source,info_card_json)", "IsNull(error)", "(status,200)"):
