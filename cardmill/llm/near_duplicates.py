@@ -209,9 +209,10 @@ def _outsider_tiles(seats: DataFrame) -> DataFrame:
     )
     members = lookup_join(seats, mixed, "bucket", spread_by="node", how="inner")
     probes = members.where("label != largest").select(
-        "*", _own("rows").alias("row"), F.explode(
-            _every("columns")
-        ).alias("column"), F.lit(True).alias("probe")
+        "*",
+        _own("rows").alias("row"),
+        F.explode(_every("columns")).alias("column"),
+        F.lit(True).alias("probe"),
     )
     targets = members.select("*", F.explode(_every("rows")), _own("columns"), F.lit(False))
     return (

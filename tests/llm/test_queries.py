@@ -55,9 +55,8 @@ def test_token_counts_equal_the_library(spark, tables, texts):
         doc_id: len(library_ids(queries.BYTE_TOKENIZER, text)) for doc_id, text in texts.items()
     }
     assert rows_of(queries.count_tokens(spark, tables)) == [
-        (
-            doc_id, len(texts[doc_id].encode()), count, count > 1024
-        ) for doc_id, count in counts.items()
+        (doc_id, len(texts[doc_id].encode()), count, count > 1024)
+        for doc_id, count in counts.items()
     ]
 
 
