@@ -1,80 +1,73 @@
 """Fuzzy line deduplication across a corpus, with built-in DataFrame functions only.
 
-1. A line is normalised to its lower-cased words and gets the SimHash of its distinct words. A few
-   numbers, such as a date or a counter, are left out of that, so that they cannot hide a copy.
+No step can lose a similar pair, so the groups are those that comparing all pairs would give.
+
+1. A line is normalised to its lower-cased words.
 2. Equal lines are reduced to their first occurrence, so boilerplate enters the search once.
-3. A join on pigeonhole blocks keeps the few lines that have another within the Hamming radius.
-   Only their words are fetched; all other lines travel as a few integers.
+3. A line that allows ``k`` edits *owns* more than ``k`` runs of its words that do not overlap. An
+   edit spoils one at most, so every similar line that is no longer holds one of them unchanged. The
+   lines that hold an owned run, at any place, form its *bucket*.
 4. Such lines are linked if their edit similarity is high enough. Groups need only a spanning set of
    links, so each line is first tried against its neighbour in a bucket. Then just the lines outside
    a bucket's largest group meet the rest of it, which gives the same groups as trying every pair.
 5. Of each connected group, the first occurrence stays.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardmill.errors import ConfigurationError
 from cardmill.llm.corpus import beside, folded_words, whole_text, workspace
-from cardmill.llm.simhash import (
-    BITS,
-    TALLY_HASHES,
-    agreeing_masks,
-    block_keys,
-    hamming,
-    simhash_of_tallies,
-    simhash_of_tally,
-    tally,
-)
+from cardmill.llm.simhash import BITS, hamming
 from cardmill.llm.stars import star_components
-from cardmill.plans.evaluation import evaluate_once, let
+from cardmill.plans.evaluation import checkpoint, evaluate_once, let
 from cardmill.plans.joins import lookup_join
 from cardmill.plans.partitioning import spread
 from cardmill.sources.storage import Location
-from cardmill.sources.tables import snapshot, write_counting, write_table
+from cardmill.sources.tables import snapshot, write_table
 
 # A bucket with more lines than this is cut into slices of this size, which go to different tasks.
 SLICE_LINES = 250
-# The lines of a bucket larger than this are all taken as candidates, without comparing them first.
-CROWDED_LINES = 2_000
 
-_MEAN_BUCKET_LINES = 64
+_RUN_WORDS = 4
+# A run starts at every word. Each pass shuffles its share of them, so that disks never hold all.
+_RUN_PASSES = 3
+_PARITIES = [f"parity_{number}" for number in range(4)]
 _PIECE_WORDS = 1_000
 
 
-def duplicate_lines(docs: DataFrame, *, radius: int = 3, similarity: float = 0.8) -> DataFrame:
+def duplicate_lines(docs: DataFrame, *, similarity: float = 0.8) -> DataFrame:
     """The lines to drop: a ``key`` for each document that has some, and their ``line_numbers``.
 
-    Lines end at a line feed and count from 0. Two lines are linked if their fingerprints differ in
-    at most ``radius`` bits and ``1 - word edits / words of the longer`` is at least ``similarity``.
+    Lines end at a line feed and count from 0. Two lines are linked whenever
+    ``1 - word edits / words of the longer`` is at least ``similarity``.
     The first occurrence is that in the smallest ``doc_id``, a null one last, and then the earliest.
 
     A line without letters or digits is never dropped, so null and empty texts lose nothing. Rows
     equal in id and text count as one document and lose the same lines; rows that share only an id
     are different documents. Lines of any length are compared whole.
     """
+    if not 0 < similarity <= 1:
+        raise ConfigurationError(f"Similarity must be above 0 and at most 1, not {similarity}")
     with workspace(docs.sparkSession) as work:
-        occurrences = _occurrences(docs, similarity, work)
-        firsts = occurrences.groupBy("digest", "fingerprint").agg(
-            F.min("place").alias("first"), F.count("*").alias("copies")
+        occurrences = write_table(_occurrences(docs, similarity), work / "occurrences")
+        repeated = (
+            occurrences.groupBy("digest")
+            .agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+            .where("copies > 1")
+            .drop("copies")
         )
-        firsts, count = write_counting(firsts, work / "firsts")
-
-        line = F.struct("digest", "fingerprint").alias("line")
-        repeated = firsts.where("copies > 1").select(line, "first")
-        equal = lookup_join(
-            occurrences.select(line, "place"), repeated, "line", spread_by="place", how="inner"
-        ).where("place != first")
-
-        masks = agreeing_masks(radius, _agreeing_blocks(radius, count))
-        candidates = _with_words(docs, _having_neighbours(firsts, masks, radius))
-        similar = _later_in_group(candidates, masks, radius, similarity, work)
+        occurrences = lookup_join(occurrences, repeated, "digest", spread_by="node")
+        firsts = occurrences.where("first IS NULL OR place = first")
+        similar = _later_in_group(firsts, _seats(firsts, similarity, work), similarity, work)
         return snapshot(
-            equal.select("place")
+            occurrences.where("place != first")
+            .select("place")
             .union(similar)
             .groupBy(F.col("place.key").alias("key"))
-            .agg(F.sort_array(F.collect_list("place.line_number")).alias("line_numbers"))
+            .agg(F.sort_array(F.collect_set("place.line_number")).alias("line_numbers"))
         )
 
 
@@ -110,198 +103,211 @@ def _document_key() -> Column:
     )
 
 
-def _occurrences(docs: DataFrame, similarity: float, work: Location) -> DataFrame:
-    """The ``place``, ``digest`` and ``fingerprint`` of each line that has words.
+def _occurrences(docs: DataFrame, similarity: float) -> DataFrame:
+    """Each line that has words: a ``node`` number, its ``place``, ``digest`` and hashed ``words``.
 
-    Most lines fit one tally. The tallies of a longer line are added up in a second step.
+    ``owned`` tells for each of its consecutive runs whether the line owns it.
     """
     lines = docs.select(
         _document_key().alias("key"), F.split(whole_text(), "\n").alias("lines")
-    ).select("key.*", F.posexplode_outer("lines").alias("line_number", "line"))
-    is_whole = F.col("part") < 0
-    part = F.expr(f"if(size <= {TALLY_HASHES}, -1, int(rank DIV {TALLY_HASHES}))").alias("part")
-    tallies = write_table(
-        lines.withColumn("words", folded_words("line"))
-        .withColumns({"digest": F.xxhash64("words"), "words": _features("words", similarity)})
-        .withColumn("size", F.size("words"))
-        .select("*", F.posexplode(F.when(F.col("size") > 0, F.col("words"))).alias("rank", "word"))
-        .withColumn("feature", F.xxhash64("word"))
-        .groupBy("doc_id", "variant", "line_number", "digest", part)
-        .agg(tally("feature").alias("tally"))
+    ).select("key", F.posexplode_outer("lines").alias("line_number", "line"))
+    return (
+        evaluate_once(lines, "words", folded_words("line"))
+        .withColumn("length", F.size("words"))
+        .where("length > 0")
+        .transform(evaluate_once, "width", _run_width(F.col("length"), similarity))
         .select(
-            F.expr("struct(struct(doc_id, variant) AS key, line_number) AS place"),
-            "digest",
-            F.when(is_whole, simhash_of_tally("tally")).alias("fingerprint"),
-            F.when(~is_whole, F.col("tally")).alias("tally"),
-        ),
-        work / "tallies",
+            F.monotonically_increasing_id().alias("node"),
+            F.struct("key", "line_number").alias("place"),
+            F.struct(F.xxhash64("words").alias("a"), F.hash("words").alias("b")).alias("digest"),
+            "length",
+            _owned_runs(similarity).alias("owned"),
+            F.transform("words", lambda word: F.hash(word)).alias("words"),
+        )
     )
-    long = tallies.where("fingerprint IS NULL").groupBy("place", "digest")
-    long = write_table(long.agg(simhash_of_tallies("tally").alias("fingerprint")), work / "long")
-    return tallies.where("fingerprint IS NOT NULL").drop("tally").union(long)
 
 
-def _features(words: str, similarity: float) -> Column:
-    """The distinct words, less the numbers if all of them could change within ``similarity``."""
-    past_digits = chr(ord("9") + 1)
+def _run_width(length: Column, similarity: float) -> Column:
+    """So few words that a line has more runs than allowed edits. It never falls as lines grow."""
+    fitting = F.floor(length / (length * (1 - similarity) + 1))
+    return F.greatest(F.lit(1), F.least(F.lit(_RUN_WORDS), fitting)).cast("int")
 
-    def unless_too_few(others: Column) -> Column:
-        few_numbers = F.size(words) - F.size(others) <= _allowed_edits(F.size(words), similarity)
-        return F.when(few_numbers & (F.size(others) > 0), others).otherwise(F.col(words))
 
-    numberless = let(F.filter(words, lambda word: word >= past_digits), unless_too_few)
-    has_numbers = F.array_min(words) < past_digits
-    return F.array_distinct(F.when(has_numbers, numberless).otherwise(F.col(words)))
+def _owned_runs(similarity: float) -> Column:
+    """Any choice gives the same groups. Runs of long words are rare, and keep buckets small."""
+    words, width = F.col("words"), F.col("width")
 
+    def size(start: Column) -> Column:
+        return sum(
+            F.when(width > step, F.octet_length(words[start + step])).otherwise(0)
+            for step in range(_RUN_WORDS)
+        )
 
-def _agreeing_blocks(radius: int, lines: int) -> int:
-    """Enough blocks in a key to keep buckets small. This changes the work, never the result."""
-    agreeing = 1
-    while radius and 2 ** (BITS * agreeing / (radius + agreeing)) * _MEAN_BUCKET_LINES < lines:
-        agreeing += 1
-    return agreeing
-
-
-def _in_buckets(lines: DataFrame, masks: list[int]) -> DataFrame:
-    return lines.withColumn("bucket", F.explode(block_keys("fingerprint", masks)))
-
+    def largest(sizes: Column) -> Column:
+        last = F.sort_array(sizes, asc=False)[_allowed_edits(F.col("length"), similarity)]
+        return let(last, lambda least: F.transform(sizes, lambda each: each >= least))
 
-def _with_slices(bucketed: DataFrame, lines: int, spread_by: str) -> DataFrame:
-    """Add the number of ``slices`` of so many ``lines`` that each row's bucket needs."""
-    sizes = bucketed.groupBy("bucket").agg(F.ceil(F.count("*") / lines).alias("slices"))
-    sliced = lookup_join(bucketed, sizes.where("slices > 1"), "bucket", spread_by=spread_by)
-    return sliced.fillna({"slices": 1})
+    return let(F.transform(F.sequence(F.lit(0), F.col("length") - width, width), size), largest)
 
 
-def _having_neighbours(firsts: DataFrame, masks: list[int], radius: int) -> DataFrame:
-    """The lines with another one within ``radius``, and untested, all lines of crowded buckets."""
-    bucketed = _in_buckets(firsts.select("digest", "fingerprint"), masks)
-    bucketed = _with_slices(bucketed, CROWDED_LINES, "digest")
-    roomy = bucketed.where("slices = 1").select("bucket", "fingerprint")
-    near = F.expr("bucket = its_bucket") & hamming("fingerprint", "its").between(1, radius)
-    fingerprints = (
-        roomy.join(roomy.toDF("its_bucket", "its"), near, "left_semi")
-        .select("fingerprint")
-        .union(bucketed.where("slices > 1").select("fingerprint"))
-        .union(firsts.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
-        .distinct()
+def _seats(lines: DataFrame, similarity: float, work: Location) -> DataFrame:
+    """Each ``node`` of each ``bucket`` of several lines, and whether it is an ``owner`` there."""
+    length = F.col("length")
+    longest_match = F.floor((length + 1e-6) / similarity)
+    widths = F.sequence("own_width", _run_width(longest_match, similarity))
+    runs = (
+        lines.where(_allowed_edits(longest_match, similarity) > 0)
+        .withColumn("own_width", _run_width(length, similarity))
+        .withColumn("width", F.explode(widths))
+        .where("width <= length")
+        .withColumn("start", F.explode(F.sequence(F.lit(0), length - F.col("width"))))
     )
-    return lookup_join(firsts, fingerprints, "fingerprint", spread_by="digest", how="left_semi")
-
+    itself = F.struct("node", "owner")
+    only_owner = F.struct(F.col("low").alias("node"), F.lit(True).alias("owner"))
+    seated = F.when(F.expr("low = high"), F.array(itself, only_owner)).otherwise(F.array(itself))
+
+    def of_pass(number: int) -> DataFrame:
+        held = runs.where(f"pmod(words[start], {_RUN_PASSES}) = {number}").selectExpr(
+            "xxhash64(slice(words, start + 1, width)) AS bucket",
+            "node",
+            "if(width = own_width AND start % width = 0, owned[start DIV width], false) AS owner",
+        )
+        owners = held.where("owner").groupBy("bucket")
+        owners = owners.agg(F.min("node").alias("low"), F.max("node").alias("high"))
+        seats = (
+            held.join(owners.hint("shuffle_hash"), "bucket")
+            .where("node != low OR node != high")
+            .select("bucket", F.inline(seated))
+            .groupBy("bucket", "node")
+            .agg(F.bool_or("owner").alias("owner"))
+        )
+        return write_table(seats, work / f"seats-{number}")
 
-def _with_words(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The ``place``, ``fingerprint`` and ``words`` of these lines, a character for each word.
+    return reduce(DataFrame.union, map(of_pass, range(_RUN_PASSES)))
 
-    A word's character is its hash among the 2**20 supplementary code points, so that the built-in
-    edit distance counts word edits. One pair of words in a million is thus taken for equal.
-    """
 
-    def code_point(word: Column) -> Column:
-        return F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(2**20)) + 2**16), 8, "0")
+def _shapes(lines: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``length`` and parity bits, of which each of its words flips one."""
+    bit = f"pmod(word, {BITS * len(_PARITIES)})"
+    parities = (
+        F.expr(f"bit_xor(if({bit} DIV {BITS} = {number}, 1L << ({bit} % {BITS}), 0L)) AS {name}")
+        for number, name in enumerate(_PARITIES)
+    )
+    words = lines.select("node", "length", F.explode("words").alias("word"))
+    return words.groupBy("node", "length").agg(*parities)
 
-    def with_text(split: Column) -> Column:
-        return F.transform("wanted", lambda one: one.withField("line", split[one.line_number]))
 
-    wanted = firsts.groupBy(F.col("first.key").alias("key")).agg(
-        F.collect_list(F.struct("first.line_number", "fingerprint")).alias("wanted")
-    )
-    words = F.unhex(F.array_join(F.transform(folded_words("line"), code_point), ""))
-    return (
-        beside(docs.select("doc_id", whole_text().alias("text")), _document_key(), wanted, "inner")
-        .select("key", F.inline(let(F.split("row.text", "\n"), with_text)))
-        .select(
-            F.struct("key", "line_number").alias("place"),
-            "fingerprint",
-            F.decode(words, "UTF-32").alias("words"),
-        )
-        .distinct()
-    )
+def _plausible(similarity: float) -> Column:
+    """True of all similar pairs: a replaced word flips two bits at most, and an added word one."""
+    allowed = _allowed_edits(F.greatest("length", "other.length"), similarity)
+    added = F.abs(F.col("length") - F.col("other.length"))
+    flipped = sum(hamming(name, f"other.{name}") for name in _PARITIES)
+    return (added <= allowed) & (flipped + added <= 2 * allowed)
 
 
 def _later_in_group(
-    candidates: DataFrame, masks: list[int], radius: int, similarity: float, work: Location
+    lines: DataFrame, seats: DataFrame, similarity: float, work: Location
 ) -> DataFrame:
-    """The ``place`` of each candidate line that is connected to an earlier one."""
-    numbered = candidates.withColumns(
-        {"node": F.monotonically_increasing_id(), "length": F.length("words")}
-    )
-    nodes = write_table(numbered, work / "nodes")
-    shapes = nodes.select("node", "fingerprint", "length")
-    plausible = (hamming("fingerprint", "other.fingerprint") <= radius) & (
-        F.abs(F.col("length") - F.col("other.length"))
-        <= _allowed_edits(F.greatest("length", "other.length"), similarity)
-    )
-    verified = partial(_verified, nodes=nodes, plausible=plausible, similarity=similarity)
-
-    chained = star_components(verified(_bucket_neighbours(shapes, masks)))
-    labelled = shapes.join(chained, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    bridges = verified(_outsider_pairs(write_table(labelled, work / "labelled"), masks))
+    """The ``place`` of each line that is connected to an earlier one."""
+    seated = seats.select("node").distinct()
+    nodes = lookup_join(lines, seated, "node", spread_by="node", how="left_semi")
+    seats = write_table(seats.join(_shapes(nodes), "node"), work / "seats")
+    verified = partial(_verified, nodes=nodes, similarity=similarity)
+
+    chained = star_components(verified(_bucket_neighbours(seats)))
+    labelled = lookup_join(seats, chained, "node", spread_by="bucket")
+    bridges = verified(_outsider_pairs(labelled.withColumn("label", F.coalesce("label", "node"))))
     groups = star_components(bridges.union(chained))
 
     members = nodes.join(groups, "node", "left").selectExpr("place", "nvl(label, node) AS label")
+    members = members.join(groups.select("label").distinct(), "label", "left_semi")
     earliest = members.groupBy("label").agg(F.min("place").alias("place"))
-    return nodes.select("place").join(earliest, "place", "left_anti")
+    return members.select("place").join(earliest, "place", "left_anti")
 
 
-def _bucket_neighbours(shapes: DataFrame, masks: list[int]) -> DataFrame:
+def _bucket_neighbours(seats: DataFrame) -> DataFrame:
     """Each line beside the ``other`` that precedes it in its slice of a bucket.
 
     A bucket of several slices is dealt out twice, so that the chains of one deal tie those of the
     other together.
     """
+    sizes = seats.groupBy("bucket").agg(F.ceil(F.count("*") / SLICE_LINES).alias("slices"))
+    sliced = lookup_join(seats, sizes.where("slices > 1"), "bucket", spread_by="node")
     deals = F.expr("explode(if(slices > 1, array(0, 1), array(0))) AS deal")
     own_slice = F.pmod(F.xxhash64("node", "bucket", "deal"), "slices")
-    piece = Window.partitionBy("bucket", "deal", own_slice)
-    other = F.lag(F.struct(*shapes.columns)).over(piece.orderBy("fingerprint", "length", "node"))
-    sliced = _with_slices(_in_buckets(shapes, masks), SLICE_LINES, "node")
-    return sliced.select("*", deals).withColumn("other", other)
+    piece = Window.partitionBy("bucket", "deal", own_slice).orderBy("length", "node")
+    other = F.lag(F.struct("node", "length", *_PARITIES)).over(piece)
+    return sliced.fillna({"slices": 1}).select("*", deals).withColumn("other", other)
+
 
+def _outsider_pairs(seats: DataFrame) -> DataFrame:
+    """Each owner of a bucket beside each ``other`` of a different group that is no longer.
 
-def _outsider_pairs(labelled: DataFrame, masks: list[int]) -> DataFrame:
-    """Each line outside its bucket's largest group beside each ``other`` of a different group."""
-    bucketed = _in_buckets(labelled, masks)
+    The lines of the bucket's largest group are sliced apart, so that they never meet each other.
+    """
     mixed = (
-        bucketed.groupBy("bucket", "label")
+        seats.groupBy("bucket", "label")
         .count()
         .groupBy("bucket")
         .agg(
             F.max(F.struct("count", "label"))["label"].alias("largest"),
-            F.ceil(F.sum("count") / SLICE_LINES).alias("slices"),
-            F.count("*").alias("groups"),
+            F.ceil(F.max("count") / SLICE_LINES).alias("inner"),
+            F.ceil((F.sum("count") - F.max("count")) / SLICE_LINES).alias("outer"),
         )
-        .where("groups > 1")
-    )
-    members = lookup_join(bucketed, mixed, "bucket", spread_by="node", how="inner")
-    others = members.select(
-        "bucket",
-        F.pmod(F.xxhash64("node"), "slices").alias("slice"),
-        F.struct(*labelled.columns).alias("other"),
+        .where(F.col("outer") > 0)
     )
+    members = lookup_join(seats, mixed, "bucket", spread_by="node", how="inner")
+    inside, dealt = F.expr("label = largest"), F.xxhash64("node")
+    # The slices of the largest group have the negative numbers.
+    own_slice = F.when(inside, -1 - F.pmod(dealt, "inner")).otherwise(F.pmod(dealt, "outer"))
+    to_meet = F.sequence(F.when(inside, 0).otherwise(-F.col("inner")), F.col("outer") - 1)
+    other = F.struct("node", "label", "length", *_PARITIES)
+    others = members.select("bucket", own_slice.alias("slice"), other.alias("other"))
     return (
-        members.where("label != largest")
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        members.where("owner")
+        .withColumn("slice", F.explode(to_meet))
         .join(others, ["bucket", "slice"])
-        .where("other.label = largest OR other.label < label")
+        .where("other.label != label AND other.length <= length")
     )
 
 
-def _verified(
-    pairs: DataFrame, nodes: DataFrame, plausible: Column, similarity: float
-) -> DataFrame:
+def _verified(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
     """The pairs of a ``node`` and an ``other`` that are similar, as edges ``(a, b)``."""
-    words = nodes.select("node", "words")
-    worded = (
-        pairs.where(plausible)
+    pairs = checkpoint(
+        pairs.where(_plausible(similarity))
         .selectExpr("least(node, other.node) AS a", "greatest(node, other.node) AS b")
         .distinct()
-        .join(words.toDF("a", "first"), "a")
-        .join(words.toDF("b", "second"), "b")
+    )
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    words = nodes.select("node", "words")
+    words = lookup_join(words, paired, "node", spread_by="node", how="left_semi")
+    worded = (
+        pairs.join(words.toDF("a", "first").hint("merge"), "a")
+        .join(words.toDF("b", "second").hint("merge"), "b")
         .transform(spread, "a", "b")
     )
-    similar = _within_edits(F.col("first"), F.col("second"), similarity)
+    # Each word that the other line lacks takes an edit, which rules out strangers in linear time.
+    allowed = _allowed_edits(F.greatest(F.size("first"), F.size("second")), similarity)
+    similar = (F.size(F.array_except("first", "second")) <= allowed) & let(
+        F.array(_as_characters("first"), _as_characters("second")),
+        lambda both: _within_edits(both[0], both[1], similarity),
+    )
     return evaluate_once(worded, "similar", similar).where("similar").select("a", "b")
 
 
+def _as_characters(words: str) -> Column:
+    """A character for each word, so that the built-in edit distance counts word edits.
+
+    It is the word's hash among the 2**20 supplementary code points. One pair of words in a million
+    is thus taken for equal.
+    """
+
+    def code_point(word: Column) -> Column:
+        return F.lpad(F.hex(F.pmod(word, F.lit(2**20)) + 2**16), 8, "0")
+
+    return F.decode(F.unhex(F.array_join(F.transform(words, code_point), "")), "UTF-32")
+
+
 def _allowed_edits(length: Column, similarity: float) -> Column:
     return F.floor(length * (1 - similarity) + 1e-9).cast("int")
 

@@ -7,11 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BITS = 64
-# A tally counts the ones of each bit over this many hashes at most: eight longs of eight counters.
-TALLY_HASHES = 127
 
 _HALF = BITS // 2
-_EVERY_BYTE = 0x0101010101010101
 
 
 def simhash(feature: str) -> Column:
@@ -19,31 +16,6 @@ def simhash(feature: str) -> Column:
     return _majority(lambda bit: f"({feature} >> {bit}) & {2**_HALF + 1}L", "count(1)")
 
 
-def tally(feature: str) -> Column:
-    """An aggregate over up to :data:`TALLY_HASHES` hashes, at a quarter of the cost of a SimHash.
-
-    Sums stay within generated code, which is many times faster than folding an array by a lambda.
-    """
-    sums = (F.expr(f"sum(({feature} >> {bit}) & {_EVERY_BYTE}L) AS ones_{bit}") for bit in range(8))
-    return F.struct(F.count("*").alias("hashes"), *sums)
-
-
-def simhash_of_tally(name: str) -> Column:
-    """The SimHash of the hashes in one :func:`tally`. A bias lifts just the majorities to 64."""
-    bias = f"(63 - ({name}.hashes >> 1)) * {_EVERY_BYTE}L"
-    majorities = [f"((({name}.ones_{bit} + {bias}) >> 6) & {_EVERY_BYTE}L)" for bit in range(8)]
-    return _any_of([f"({of_bit} << {bit})" for bit, of_bit in enumerate(majorities)])
-
-
-def simhash_of_tallies(name: str) -> Column:
-    """An aggregate: the SimHash of all hashes in a column of tallies."""
-    counters = 0xFF * (2**_HALF + 1)
-    return _majority(
-        lambda bit: f"({name}.ones_{bit % 8} >> {bit - bit % 8}) & {counters}L",
-        f"sum({name}.hashes)",
-    )
-
-
 def _majority(two_counters: Callable[[int], str], total: str) -> Column:
     """``two_counters(bit)`` counts that bit in its low half and ``bit + 32`` in its high half."""
     terms = []
