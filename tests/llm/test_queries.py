@@ -17,7 +17,7 @@ import corpus_pipeline
 from cardmill.llm import queries
 from cardmill.llm.corpus import TABLES, read_corpus_table
 from cardmill.sources.tables import snapshot
-from tests.llm.support import ODD_TEXTS, library_ids, library_tokenizer, prose, words
+from tests.llm.support import ODD_TEXTS, edited, library_ids, library_tokenizer, prose, words
 from tests.support import arrow_table, assert_same_rows, column_of, plan_of, rows_of
 
 
@@ -170,5 +170,17 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     ]
 
 
+def test_a_copy_with_a_word_changed_in_several_lines_is_not_encoded(spark, tmp_path):
+    original = [prose(40, ("line", number)) for number in range(12)]
+    copy = [edited(line, 1, number) if number < 8 else line for number, line in enumerate(original)]
+    documents = [(1, "\n".join(original)), (2, "\n".join(copy)), (3, prose(40, "other"))]
+    encoded = corpus_pipeline.run(spark, write_tables(tmp_path, documents=documents))
+    assert rows_of(encoded, "doc_id", "ids") == [
+        (doc_id, packed(library_ids(queries.WORD_TOKENIZER, text)))
+        for doc_id, text in documents
+        if doc_id != 2
+    ]
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_tables(tmp_path))) == []
