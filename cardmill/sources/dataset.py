@@ -12,7 +12,7 @@ load marks itself in ``status`` first. Whoever finds an unfinished mark, or no s
 state from the data. There must be one writer at a time.
 
 A folder left by a single-machine loader has no ``_meta``, but its ids as ``state.parquet`` among
-the data files. That file becomes the first state, and is never read as rows.
+the data files. That file, or folder of parts, becomes the first state, and is never read as rows.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ from cardmill.sources.storage import (
     set_aside_uncommitted,
     working_folder,
 )
-from cardmill.sources.tables import conform, empty_table, quoted, read_if_written, read_or_empty
+from cardmill.sources.tables import conform, empty_table, quoted, read_or_empty
 
 log = logging.getLogger(__name__)
 
@@ -111,9 +111,10 @@ class ProductDataset:
         return self._layout_of_files()
 
     def _layout_of_files(self) -> Layout | None:
-        rows = read_if_written(self._reader(), self.folder)
-        if rows is None:
+        paths = [str(path) for path in self._row_paths()]
+        if not paths or not self._reader().schema(StructType()).parquet(*paths).inputFiles():
             return None
+        rows = self._reader().parquet(*paths)
         folders = reversed(unquote(rows.inputFiles()[0]).split("/")[:-1])
         below = takewhile(lambda name: "=" in name and name != self.folder.name, folders)
         partition_by = tuple(name.partition("=")[0] for name in below)[::-1]
@@ -123,16 +124,22 @@ class ProductDataset:
         return Layout(StructType(columns), partition_by)
 
     def _reader(self) -> DataFrameReader:
-        if self.is_inherited():
-            return self.spark.read.option("pathGlobFilter", "part-*")
-        return self.spark.read
+        reader = self.spark.read.option("basePath", str(self.folder))
+        return reader.option("pathGlobFilter", "part-*") if self.is_inherited() else reader
+
+    def _row_paths(self) -> list[Location]:
+        """Where the rows lie. No filter on file names tells the parts of a state from theirs."""
+        if not self.is_inherited() or self._inherited_state.is_file():
+            return [self.folder] if self.folder.exists() else []
+        entries = self.folder.children()
+        return [entry for entry in entries if entry.name.startswith("part-") or "=" in entry.name]
 
     def _scan(self, files: Sequence[str] | None = None) -> tuple[DataFrame, Layout]:
         layout = self.layout()
         if layout is None:
             raise InputError(f"No dataset at {self.folder}")
-        reader = self._reader().schema(layout.schema).option("basePath", str(self.folder))
-        paths = [self.folder] if files is None else [self.folder / file for file in files]
+        reader = self._reader().schema(layout.schema)
+        paths = self._row_paths() if files is None else [self.folder / file for file in files]
         rows = reader.parquet(*map(str, paths)) if paths else empty_table(self.spark, layout.schema)
         return rows, layout
 
@@ -176,7 +183,7 @@ class ProductDataset:
 
     def is_inherited(self) -> bool:
         """Whether a single-machine loader has left its state among the data files."""
-        return self._inherited_state.is_file()
+        return self._inherited_state.exists()
 
     def _is_untouched(self) -> bool:
         return not self.state_folder.exists() and not self._status_file.exists()
