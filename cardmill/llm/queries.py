@@ -1,4 +1,4 @@
-"""Ready-made queries over a folder that holds ``documents``, ``labels`` and ``benchmark``.
+"""Ready-made queries over a folder with ``documents``, ``labels``, ``benchmark``, ``embeddings``.
 
 Each is a function of ``(spark, tables)`` that applies one operator to the whole corpus. Tokenizer
 files are taken from the folder in ``TOKENIZER_DIR``. Where SQL can state a result, a ``.sql`` file
@@ -11,18 +11,22 @@ from pyspark.sql import functions as F
 from cardmill.llm import (
     bpe,
     contamination,
+    divergence,
     exact,
     licenses,
     lines,
     near_duplicates,
+    packing,
     quality,
     substrings,
     token_counts,
     token_files,
+    vector_codes,
 )
 from cardmill.llm.corpus import read_corpus_table
 from cardmill.llm.vocabulary import tokenizer_path
 from cardmill.sources.storage import scratch_folder
+from cardmill.sources.tables import table_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -153,3 +157,36 @@ def license_notices(spark: SparkSession, tables: str) -> DataFrame:
         F.coalesce(F.array_max("notices.similarity"), F.lit(0.0)).alias("score"),
         "notices",
     )
+
+
+def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each piece of each document lies among tightly filled sequences, and its checksum."""
+    docs = read_corpus_table(spark, tables, "documents")
+    pieces = packing.pack_documents(docs, tokenizer_path(WORD_TOKENIZER), END_ID)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """For each source of a language: how far it is from each other one, and its telling terms."""
+    terms = divergence.count_terms(read_corpus_table(spark, tables, "documents"))
+
+    def part(name: str, found: DataFrame, item: str) -> DataFrame:
+        columns = f"'{name}' AS part", f"{item} AS item", "divergence AS value"
+        return found.selectExpr("lang", "source", *columns, "rank")
+
+    pairs = part("pair", divergence.source_divergences(terms), "other_source")
+    return pairs.union(part("term", divergence.distinctive_terms(terms), "term"))
+
+
+def compressed_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Each embedding's code of eight entries in hex, what it loses, and what its label loses."""
+    vectors = vector_codes.integer_vectors(spark.read.parquet(table_path(tables, "embeddings")))
+    codebooks = vector_codes.fit_codebooks(vectors)
+    digits = F.transform("codes", lambda entry: F.lpad(F.hex(entry), 2, "0"))
+    return vector_codes.with_label_error(vector_codes.encode_vectors(vectors, codebooks)).select(
+        "vec_id",
+        F.lower(F.array_join(digits, "")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256).alias("codebooks_sha256"),
+    )

@@ -42,7 +42,9 @@ def write_tables(folder, **rows):
     return str(folder)
 
 
-@pytest.mark.parametrize("query", [queries.exact_duplicates, queries.repeated_passages])
+@pytest.mark.parametrize(
+    "query", [queries.exact_duplicates, queries.repeated_passages, queries.source_divergence]
+)
 def test_query_equals_its_sql(spark, tables, query):
     sql = Path(queries.__file__).with_name(f"{query.__name__}.sql").read_text()
     with duckdb.connect() as connection:
@@ -79,6 +81,18 @@ def test_digests_and_checksums_equal_the_library(spark, tables, texts):
     ]
 
 
+def test_packed_pieces_hold_the_ids_of_the_library_with_little_padding(spark, tables, texts):
+    encoded = {doc: [*library_ids(queries.WORD_TOKENIZER, text), 1] for doc, text in texts.items()}
+    pieces, done = rows_of(queries.packed_pieces(spark, tables)), dict.fromkeys(texts, 0)
+    for doc_id, start, length, checksum, doc_tokens, _, offset in pieces:
+        ids = encoded[doc_id]
+        assert (start, doc_tokens) == (done[doc_id], len(ids)) and offset + length <= 2048
+        assert checksum == zlib.crc32(packed(ids[start : start + length]))
+        done[doc_id] += length
+    assert done == {doc_id: len(ids) for doc_id, ids in encoded.items()}
+    assert len({row[5] for row in pieces}) <= sum(done.values()) / 2048 + 2
+
+
 def test_base_notices_equal_a_plain_search(spark, tables, texts):
     labels = dict(zip(queries.BASE_PHRASES, ("mit", "apache-2", "cc-by-nc")))
 
