@@ -2,85 +2,113 @@
 
 That parser gives up at 1,000 levels, 1,000 digits, names of 50,000 and strings of 20 million
 characters, and at a repeated name unless the session allows it. Such a text is decoded in Python
-and handed back in the binary encoding of the Parquet Variant specification.
+and handed back as a typed *outline*: the names and items of its upper levels, with strings as they
+are and all else as JSON without repeated names. Spark's own functions make a variant of that.
 """
 
-import struct
-from collections.abc import Sequence
-from itertools import accumulate
+import json
+from collections.abc import Iterator
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import VariantType
+from pyspark.sql.pandas.types import from_arrow_type
 
 from cardmill.functions.json_walk import decode, well_formed
 from cardmill.session import REPEATED_NAMES_SETTING
 
 # No shorter text can reach a limit of the parser.
 _LEAST_LIMIT = 1_000
-# Spark walks variants recursively and no path of ours is this long, so deeper values are left out.
-# Whatever searches a payload in depth reads its text.
-_VARIANT_LEVELS = 100
 
-_NULL, _TRUE, _FALSE, _LONG, _DOUBLE, _DECIMAL, _STRING = (n << 2 for n in (0, 1, 2, 6, 7, 10, 16))
-# Headers of an object, an array and the list of names, with four bytes for every size.
-_OBJECT, _ARRAY, _NAMES = 0b1111110, 0b11111, 0b11000001
 
+def outline(spark: SparkSession, text: Column | str, refused: Column, levels: int) -> Column:
+    """The outline of ``text`` where it was ``refused`` and yet is JSON. Other rows send a null.
 
-def rescued(spark: SparkSession, text: Column | str, refused: Column) -> Column:
-    """``text`` as a variant where it was ``refused`` and yet is JSON. Other rows send a null."""
+    An outline has a ``string``, or the ``items`` of an array, or the ``names`` and ``items`` of an
+    object, or any value but a string as ``json``. Items are outlines, down to ``levels`` levels.
+    """
+    whole = {"string": pa.string(), "json": pa.string()}
+    kind = pa.struct(whole)
+    for _ in range(levels):
+        kind = pa.struct(whole | {"names": pa.list_(pa.string()), "items": pa.list_(kind)})
 
-    @F.arrow_udf(VariantType())
+    @F.arrow_udf(from_arrow_type(kind))
     def read_again(texts: pa.Array) -> pa.Array:
-        return pa.array(map(_variant_or_none, texts.to_pylist()), to_arrow_type(VariantType()))
+        if texts.null_count == len(texts):
+            return pa.nulls(len(texts), kind)
+        return pa.array([_outline_or_none(text, levels) for text in texts.to_pylist()], kind)
 
     if spark.conf.get(REPEATED_NAMES_SETTING) == "true":
         refused &= F.octet_length(text) >= _LEAST_LIMIT
     return read_again(F.when(refused, F.col(text) if isinstance(text, str) else text))
 
 
-def _variant_or_none(text: str | None) -> dict[str, bytes] | None:
-    if text is None:
-        return None
-    names: dict[str, int] = {}
+def variant_of(outline_column: str, levels: int) -> Column:
+    """The variant that an :func:`outline` of ``levels`` levels stands for.
+
+    Nothing is left out. An array or object below those levels that is by itself beyond the parser's
+    limits becomes an array of one string, its JSON text.
+    """
+
+    def built(node: str, levels: int) -> str:
+        choices = [
+            f"try_parse_json({node}.json)",
+            f"CAST({node}.string AS variant)",
+            f"if({node}.json IS NULL, NULL, to_variant_object(array({node}.json)))",
+        ]
+        if levels:
+            items = f"transform({node}.items, item{levels} -> {built(f'item{levels}', levels - 1)})"
+            as_object = f"to_variant_object(map_from_arrays({node}.names, items))"
+            container = f"if({node}.names IS NULL, to_variant_object(items), {as_object})"
+            choices.append(f"transform(array({items}), items -> {container})[0]")
+        return f"coalesce({', '.join(choices)})"
+
+    return F.when(F.isnotnull(outline_column), F.expr(built(outline_column, levels)))
+
+
+class _Written(str):
+    """A piece of JSON text, as opposed to the value of a string."""
+
+
+def _number(written: str) -> _Written:
+    """A number as written, or if that is too long, as the double that Spark would make of it."""
+    if len(written) < _LEAST_LIMIT:
+        return _Written(written)
+    return _Written(f"{float(written):.17e}".replace("inf", "1e999"))
+
+
+def _outline_or_none(text: str | None, levels: int) -> dict | None:
     try:
-        value = _encoded(decode(text, parse_int=_integer), names, _VARIANT_LEVELS)
+        return None if text is None else _outline(decode(text, parse_number=_number), levels)
     except ValueError:
         return None
-    return {"value": value, "metadata": _sequence(_NAMES, [name.encode() for name in names])}
-
-
-def _integer(digits: str) -> int | float:
-    return int(digits) if len(digits) <= 38 else float(digits)
-
-
-def _sequence(header: int, items: list[bytes], name_ids: Sequence[int] = ()) -> bytes:
-    numbers = [len(items), *name_ids, *accumulate(map(len, items), initial=0)]
-    return b"".join([struct.pack(f"<B{len(numbers)}I", header, *numbers), *items])
-
-
-def _encoded(value: Any, names: dict[str, int], levels: int) -> bytes:
-    match value:
-        case dict():
-            members = {well_formed(name): child for name, child in value.items() if levels}
-            order = sorted(members, key=lambda name: name.encode("utf-16-be"))
-            items = [_encoded(members[name], names, levels - 1) for name in order]
-            return _sequence(_OBJECT, items, [names.setdefault(name, len(names)) for name in order])
-        case list():
-            items = [_encoded(item, names, levels - 1) for item in value if levels]
-            return _sequence(_ARRAY, items)
-        case str():
-            data = value.encode("utf-8", "replace")
-            return struct.pack("<BI", _STRING, len(data)) + data
-        case bool():
-            return bytes([_TRUE if value else _FALSE])
-        case int() if -(2**63) <= value < 2**63:
-            return struct.pack("<Bq", _LONG, value)
-        case int():
-            return bytes([_DECIMAL, 0]) + value.to_bytes(16, "little", signed=True)
-        case float():
-            return struct.pack("<Bd", _DOUBLE, value)
-    return bytes([_NULL])
+
+
+def _outline(value: Any, levels: int) -> dict:
+    if type(value) is str:
+        return {"string": well_formed(value)}
+    if levels and type(value) is dict:
+        members = {well_formed(name): _outline(item, levels - 1) for name, item in value.items()}
+        return {"names": list(members), "items": list(members.values())}
+    if levels and type(value) is list:
+        return {"items": [_outline(item, levels - 1) for item in value]}
+    return {"json": "".join(_pieces(value))}
+
+
+def _pieces(value: Any) -> Iterator[str]:
+    """The JSON text of a value of any depth, which ``json.dumps`` cannot give."""
+    unwritten = [value]
+    while unwritten:
+        match unwritten.pop():
+            case _Written() as piece:
+                yield piece
+            case list() | dict() as container if container:
+                named = type(container) is dict
+                unwritten.append(_Written("}" if named else "]"))
+                for place, item in reversed(list(enumerate(container))):
+                    lead = "," if place else "{" if named else "["
+                    lead += f"{json.dumps(item)}:" if named else ""
+                    unwritten += [container[item] if named else item, _Written(lead)]
+            case other:
+                yield json.dumps(other)

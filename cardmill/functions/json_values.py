@@ -6,8 +6,8 @@ does not fit.
 Spark's parsers stop after the first value and ignore what follows. A text is therefore parsed as
 the first element of an array, and accepted only if a *seal*, its own hash, comes out second.
 
-A repeated member name takes its last value, and there is no limit on depth or length. The JVM does
-the parsing; only a text that it refuses is read again, by :mod:`cardmill.functions.json_rescue`.
+A repeated member name takes its last value, and no text is too deep or too long. The JVM does the
+parsing; only a text that it refuses is read again, by :mod:`cardmill.functions.json_rescue`.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from cardmill.functions.json_rescue import rescued
+from cardmill.functions.json_rescue import outline, variant_of
 from cardmill.functions.numbers import parse_decimal, parse_digits, parse_integer
 from cardmill.functions.text import strip, stripped_or_null
 from cardmill.plans.evaluation import evaluate_once
@@ -34,15 +34,21 @@ def unpadded(text: Column | str) -> Column:
     return F.when(text.startswith("{") & text.endswith("}"), text).otherwise(strip(text))
 
 
-def with_json(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
-    """Add ``name``: ``text`` as a variant, or null unless it is exactly one JSON value."""
+def with_json(rows: DataFrame, name: str, text: Column | str, levels: int = 1) -> DataFrame:
+    """Add ``name``: ``text`` as a variant, or null unless it is exactly one JSON value.
+
+    ``levels`` is the number of arrays and objects that the caller's longest path leads through.
+    Those stay readable whatever lies beside or below them. Deeper ones do too, unless they are by
+    themselves beyond the limits of the JVM's parser; these are kept as text.
+    """
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), unpadded(text), F.lit(","), seal, F.lit("]"))
     intact = F.try_variant_get(name, "$[1]", "long") == seal
     parsed = rows.withColumn(name, F.try_parse_json(sealed))
     parsed = evaluate_once(parsed, name, F.when(intact, member(name, "$[0]")))
-    second = rescued(rows.sparkSession, text, F.isnull(name))
-    return evaluate_once(parsed, name, F.coalesce(name, second))
+    parsed = parsed.withColumn("_outline", outline(rows.sparkSession, text, F.isnull(name), levels))
+    either = F.coalesce(name, variant_of("_outline", levels))
+    return evaluate_once(parsed, name, either).drop("_outline")
 
 
 def with_members(
@@ -72,8 +78,8 @@ def objects_only(rows: DataFrame, texts: Sequence[str]) -> DataFrame:
         rows = with_members_within_limits(rows, check, text, StructType())
 
     def holds_object(text: str, check: str) -> Column:
-        second = rescued(rows.sparkSession, text, F.isnull(check))
-        return (F.isnotnull(check) | is_object(second)).alias(text)
+        second = outline(rows.sparkSession, text, F.isnull(check), levels=0)
+        return (F.isnotnull(check) | second["json"].startswith("{")).alias(text)
 
     judged = evaluate_once(rows, "_objects", F.struct(*map(holds_object, checks, checks.values())))
     kept = {text: F.when(F.col("_objects")[text], F.col(text)) for text in texts}

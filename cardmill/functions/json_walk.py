@@ -45,10 +45,12 @@ def _scan(decoder: json.JSONDecoder, text: str, start: int) -> tuple[Any, int]:
             sys.setrecursionlimit(limit)
 
 
-def decode(text: str, parse_int: Callable[[str], Any] = float) -> Any:
+def decode(text: str, parse_number: Callable[[str], Any] = float) -> Any:
     """The value of a JSON text of any depth, by default with floats only; else ``ValueError``."""
     text = text.strip(WHITE_SPACE)
-    decoder = json.JSONDecoder(parse_int=parse_int, parse_constant=_refuse_constant)
+    decoder = json.JSONDecoder(
+        parse_int=parse_number, parse_float=parse_number, parse_constant=_refuse_constant
+    )
     value, end = _scan(decoder, text, 0)
     if end < len(text):
         raise ValueError("Text follows the JSON value")

@@ -14,6 +14,8 @@ from cardmill.schemas import CARD, INFO, PRODUCT_FIELDS
 IMAGE_URL = "https://images.example.com/big/new/{vol}/{part}/{id}-{k}.jpg"
 
 CARD_FIELDS = tuple(name for name in PRODUCT_FIELDS if name != "description")
+# The deepest values that are read lie at ``data.products[].sizes[].price``.
+ANSWER_LEVELS = 7
 
 # The card member behind each product field that is read as it stands.
 _TEXT_MEMBERS = ("name", "brand", "supplier")
@@ -39,7 +41,7 @@ def with_card(payloads: DataFrame) -> DataFrame:
 
     Also adds ``has_card``, and ``lacks_product`` for an answer that has members but no card.
     """
-    parsed = J.with_json(payloads, "_answer", CARD)
+    parsed = J.with_json(payloads, "_answer", CARD, ANSWER_LEVELS)
     has_members = F.coalesce(F.size(J.members("_answer")), F.lit(0)) > 0
     flags = {"has_card": F.isnotnull("card"), "lacks_product": F.isnull("card") & has_members}
     found = evaluate_once(parsed, "card", primary_product("_answer"))
@@ -136,7 +138,8 @@ def with_image_urls(cards: DataFrame, template: str = IMAGE_URL) -> DataFrame:
     photos = F.coalesce(
         J.as_integer("_info", "$.media.photo_count"), J.as_integer("card", "$.pics")
     )
-    counted = J.with_json(cards, "_info", INFO).withColumns({"id": card_id(), "_photos": photos})
+    parsed = J.with_json(cards, "_info", INFO, levels=2)
+    counted = parsed.withColumns({"id": card_id(), "_photos": photos})
 
     product_id = F.col("id")
     place = {"id": product_id, "vol": ids.volume(product_id), "part": ids.part(product_id)}

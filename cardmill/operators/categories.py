@@ -34,7 +34,7 @@ def parse_category_files(files: DataFrame) -> DataFrame:
     The error is missing, bad_json, not_list, no_valid_entries or null. An entry that is not valid
     has the reason in its field ``skipped``.
     """
-    parsed = J.with_json(files, "_list", "body")
+    parsed = J.with_json(files, "_list", "body", levels=2)
     error = (
         F.when(F.isnull("body"), "missing")
         .when(F.isnull("_list"), "bad_json")

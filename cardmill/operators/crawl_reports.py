@@ -198,7 +198,7 @@ def observed_host_ranges(responses: DataFrame) -> DataFrame:
 def probed_ids(responses: DataFrame) -> DataFrame:
     """The ids that the card source ever answered, and whether a product is ``live`` behind them."""
     return (
-        ok_responses(responses.where(F.col("source") == CARD))
+        ok_responses(responses.where(F.col("source") == CARD), levels=4)
         .select("nm_id", F.isnotnull(primary_product("answer")).alias("live"))
         .groupBy("nm_id")
         .agg(F.bool_or("live").alias("live"))

@@ -69,7 +69,7 @@ def _with_stored_payloads(lines: DataFrame) -> DataFrame:
     }
     card = cards.primary_product(J.member("_record", f"$.sources.{CARD}"))
     return (
-        J.with_json(lines, "_record", "line")
+        J.with_json(lines, "_record", "line", levels=2 + cards.ANSWER_LEVELS)
         .withColumn("_texts", texts["sources"])
         .withColumns({"card": card, **payloads})
         .drop("line", "_record", "_texts")

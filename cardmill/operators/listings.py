@@ -59,7 +59,7 @@ def with_page_ids(responses: DataFrame) -> DataFrame:
     Ids are integers or digit strings; ``unexpected_ids`` counts the non-null ones that are not.
     """
     sent_as_json = has_success_status() & F.col("content_type").rlike("(?i)json")
-    parsed = J.with_json(responses, "_page", F.when(sent_as_json, F.col("body")))
+    parsed = J.with_json(responses, "_page", F.when(sent_as_json, F.col("body")), levels=4)
 
     entries = F.try_variant_get("_page", "$.data.products", "array<struct<id:variant>>")
     stated = F.filter(entries["id"], J.is_present)

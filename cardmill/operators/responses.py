@@ -18,8 +18,8 @@ def has_success_status() -> Column:
     return F.col("status").between(200, 299)
 
 
-def with_outcome(responses: DataFrame) -> DataFrame:
-    """Add ``outcome``, the flag ``ok`` and ``answer``, which is the parsed body.
+def with_outcome(responses: DataFrame, levels: int = 0) -> DataFrame:
+    """Add ``outcome``, the flag ``ok`` and ``answer``: the body, parsed to be read ``levels`` deep.
 
     The outcome is transport_error, http_error, bad_json or ok. Any JSON but ``null`` is ok, so
     ``{}`` and ``[]`` end the retries too. The bodies of failed requests are not parsed.
@@ -32,13 +32,14 @@ def with_outcome(responses: DataFrame) -> DataFrame:
         .when(is_present("answer"), "ok")
         .otherwise("bad_json")
     )
-    parsed = with_json(responses, "answer", delivered)
+    parsed = with_json(responses, "answer", delivered, levels)
     return parsed.withColumns({"outcome": outcome, "ok": is_present("answer")})
 
 
-def ok_responses(responses: DataFrame) -> DataFrame:
+def ok_responses(responses: DataFrame, levels: int = 0) -> DataFrame:
     """The ok rows of :func:`with_outcome`, with the cheap conditions pushed down to the scan."""
-    return with_outcome(responses.where(F.isnull("error") & has_success_status())).where("ok")
+    delivered = responses.where(F.isnull("error") & has_success_status())
+    return with_outcome(delivered, levels).where("ok")
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from cardmill.functions import json_values as J
 from cardmill.functions.json_walk import decode_or_none, first_text, typed_paths
 from cardmill.functions.text import WHITE_SPACE
+from cardmill.operators import cards
 from cardmill.operators.profiling import payload_path_profile
 from cardmill.session import REPEATED_NAMES_SETTING
 from tests.support import frame, rows_of
@@ -82,6 +83,30 @@ def test_texts_beyond_the_limits_of_the_jvm_parser_are_json_all_the_same(spark):
     assert [row[1:] for row in rows_of(read)] == [expected] * 3 + [(None, None, None)]
 
 
+def test_a_text_that_is_read_again_loses_nothing_at_any_depth(spark):
+    session = spark.newSession()
+    session.conf.set(REPEATED_NAMES_SETTING, "false")
+    values = '[7,1.50,1e2,12345678901234567890123,"\\u00e9",null,{},[],{"":[true]}]'
+    plain = '{"a":' * 150 + values + "}" * 150
+    rows = frame(session, "text string", [(plain,), (plain.replace('{"a":', '{"a":0,"a":'),)])
+    read = J.as_integer("v", "$" + ".a" * 150 + "[0]"), F.to_json("v")
+    for levels in (0, 3):
+        first, second = rows_of(J.with_json(rows, "v", "text", levels).select(*read))
+        assert first == second and first[0] == 7
+
+
+def test_what_is_beyond_the_limits_spoils_no_level_that_is_read(spark):
+    deep, long = "[" * 1_200 + "]" * 1_200, "x" * 20_000_001
+    size = f'{{"tree":{deep},"price":{{"basic":5,"digits":{"7" * 5_000}}}}}'
+    text = f'{{"data":{{"products":[{{"name":"{long}","sizes":[{size}]}}]}}}}'
+    card = cards.flatten_cards(cards.with_card(frame(spark, "payloads", [(1, 1, text)])))
+    priced = cards.backfill_prices(card)
+    assert rows_of(priced.selectExpr("length(name)", "price")) == [(len(long), 5)]
+
+    parsed = J.with_json(frame(spark, "text string", [(f'{{"tree":{deep}}}',)]), "v", "text")
+    assert rows_of(parsed.select(J.as_string("v", "$.tree[0]"))) == [(deep,)]
+
+
 @pytest.mark.parametrize("allowed", ["true", "false"])
 def test_a_repeated_name_has_its_last_value_in_any_session(spark, allowed):
     session = spark.newSession()

@@ -45,7 +45,7 @@ def test_number_of_shuffles(plan, name, shuffles):
 @pytest.mark.parametrize("name", ["classify_responses", "id_space_yield", "category_coverage"])
 def test_bodies_are_parsed_once_in_the_jvm_and_never_shuffled(plan, name):
     text = plan(name)
-    assert text.count("parseJson(") == 1
+    assert text.count("parseJson(concat(") == 1
     (sent_to_python,) = re.findall(r"\) ArrowEvalPython\n.*\nArguments: (.*)", text)
     assert re.match(r"\[read_again\(CASE WHEN \(isnull\(.* >= 1000\)", sent_to_python)
     assert not any("body" in columns for columns in shuffled_columns(text))
