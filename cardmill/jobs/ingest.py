@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cardmill.jobs.discover import discover_product_ids
 from cardmill.jobs.extract import Extraction, extract_to_jsonl
 from cardmill.jobs.load import Loader, LoadOptions, LoadSummary
-from cardmill.operators.curate import new_rows
 from cardmill.sources.dataset import ProductDataset
 from cardmill.sources.id_files import write_id_list
 from cardmill.sources.lines import UTF_8, read_lines
@@ -78,8 +77,9 @@ def categories_to_dataset(
     listed = discover_product_ids(
         selectors, categories, listing_log, folder / "listed_ids", **discover_options or {}
     )
-    unknown = new_rows(listed.where("id > 0"), dataset.loaded_ids()).orderBy("id")
-    discovered, new = listed.count(), write_id_list(unknown, folder / "new_ids", "id")
+    discovered = listed.count()
+    unknown = dataset.state.unknown(listed.where("id > 0"), discovered).orderBy("id")
+    new = write_id_list(unknown, folder / "new_ids", "id")
 
     paths = (folder / "new_ids", response_log, folder / "feed", dataset_path)
     done = ids_to_dataset(spark, *paths, options, append=True, **extract_options) if new else ()

@@ -13,20 +13,20 @@ of an id wins; across runs the first run does, because an append never updates.
 import logging
 from collections import Counter, defaultdict
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cardmill.errors import ConfigurationError, DatasetError
 from cardmill.functions.quality import DEFAULT_GATE, GATE_FAULTS, QualityGate
 from cardmill.operators import curate, extras, feed
 from cardmill.schemas import LITE_DATASET, LOAD_RUN, RAW_DATASET
-from cardmill.sources.dataset import DEFAULT_CODEC, Layout, ProductDataset, require_codec
+from cardmill.sources.dataset import DEFAULT_CODEC, ProductDataset, require_codec
 from cardmill.sources.feeds import RUN, UNREADABLE_FAULTS, read_runs
+from cardmill.sources.layout import RUN_COLUMN, Layout, extra_column, member_of
 from cardmill.sources.lines import read_lines
-from cardmill.sources.state import write_state
 from cardmill.sources.storage import Location, PathLike, unique_name, working_folder
 from cardmill.sources.tables import small_table, snapshot, write_counting, write_table
 
@@ -40,14 +40,17 @@ class LoadOptions:
     """The shape of the dataset that a load writes.
 
     In raw mode, ``keep_extras`` keeps every undeclared member of the feed, at the cost of a further
-    pass; see :mod:`cardmill.operators.extras`. An unknown partition column is null in every row.
-    Without ``partition_by``, an append to an inherited dataset follows that dataset's folders.
+    pass; see :mod:`cardmill.operators.extras`. An undeclared member in ``partition_by`` is kept in
+    any case, and a line without it is filed under null. If ``partition_by`` is None, an append
+    follows the dataset's folders. With ``exact_folders`` every text reads back from its folder, the
+    empty one too; see :mod:`cardmill.functions.folder_names`.
     """
 
     mode: str = "raw"
     compression: str = DEFAULT_CODEC
-    partition_by: Sequence[str] = ()
+    partition_by: Sequence[str] | None = None
     keep_extras: bool = False
+    exact_folders: bool = False
     shard_count: int = curate.SHARD_COUNT
     gate: QualityGate = DEFAULT_GATE
 
@@ -56,13 +59,14 @@ class LoadOptions:
             raise ConfigurationError(f"Mode must be raw or lite, not {self.mode!r}")
         if self.mode == "lite" and self.keep_extras:
             raise ConfigurationError("A lite dataset has no room for extra columns")
-        unknown = [name for name in self.partition_by if name not in LITE_DATASET.names]
+        unknown = [name for name in self.partition_by or () if name not in LITE_DATASET.names]
         if self.mode == "lite" and unknown:
             raise ConfigurationError(f"A lite dataset cannot be partitioned by {unknown}")
 
     def layout(self, *further: StructField) -> Layout:
         """The layout of the declared columns and some ``further`` ones."""
-        return Layout(StructType([*MODES[self.mode], *further]), tuple(self.partition_by))
+        columns = StructType([*MODES[self.mode], *further])
+        return Layout(columns, tuple(self.partition_by or ()), self.exact_folders)
 
 
 @dataclass(frozen=True)
@@ -95,12 +99,13 @@ def load_products(
     *,
     mode: str = "raw",
     compression: str = DEFAULT_CODEC,
-    partition_by: Sequence[str] = (),
+    partition_by: Sequence[str] | None = None,
     append: bool = False,
     keep_extras: bool = False,
+    exact_folders: bool = False,
 ) -> LoadSummary:
     """Load a UTF-8 JSONL file or folder as one run, replacing the dataset or appending to it."""
-    options = LoadOptions(mode, compression, partition_by, keep_extras)
+    options = LoadOptions(mode, compression, partition_by, keep_extras, exact_folders)
     loader = Loader(ProductDataset(spark, dataset_path), options)
     lines = read_lines(spark, feed_path)
     return loader.append(lines) if append else loader.replace(lines)
@@ -159,7 +164,7 @@ class Loader:
                 successor.record_layout(layout)
                 if appended:
                     successor.write_rows(parsed.rows(picks), layout, self.options.compression)
-                write_state(picks, successor.state_folder)
+                successor.state.replace(picks, appended)
                 parsed.quarantine(successor, unique_name())
         return self._report(parsed.summary(appended))
 
@@ -168,7 +173,7 @@ class Loader:
         layout = self._completed(self.prepare_append(), lines)
         with working_folder(self.dataset.spark) as work:
             parsed = self._parse(lines, layout, work)
-            unknown = curate.new_rows(self._pick(parsed), self.dataset.loaded_ids())
+            unknown = self.dataset.state.unknown(self._pick(parsed), parsed.total("valid"))
             picks, appended = write_counting(unknown, work / "picks")
             parsed.quarantine(self.dataset, unique_name())
             if appended:
@@ -183,11 +188,11 @@ class Loader:
         one by one. The rows keep their ``run_id``. A repeated call with the same ``label``
         quarantines no line twice.
         """
-        layout = self._completed(self.prepare_append(StructField(RUN, LongType())), lines)
+        layout = self._completed(self.prepare_append(RUN_COLUMN), lines)
         codec = self.options.compression
         with working_folder(self.dataset.spark) as work:
             parsed = self._parse(lines, layout, work, F.col(RUN))
-            unknown = curate.new_rows(self._pick(parsed), self.dataset.loaded_ids())
+            unknown = self.dataset.state.unknown(self._pick(parsed), parsed.total("valid"))
             picks = write_table(unknown, work / "picks")
             appended = dict(picks.groupBy(RUN).count().collect())
             parsed.quarantine(self.dataset, label or unique_name())
@@ -197,27 +202,42 @@ class Loader:
         runs = sorted(parsed.counts)
         return {run: self._report(parsed.summary(appended.get(run, 0), run)) for run in runs}
 
+    def rows_for(self, ids: DataFrame, lines: DataFrame, work: Location) -> DataFrame:
+        """The rows that :meth:`append_runs` would add for ``ids`` if the state lacked them.
+
+        The result reads scratch tables in ``work``. The dataset is not changed.
+        """
+        parsed = self._parse(lines, self.dataset.require_layout(), work, F.col(RUN))
+        return parsed.rows(self._pick(parsed, ids), RUN)
+
     def prepare_append(self, *further: StructField) -> Layout:
         """Check that the dataset can take such rows, repair its state, and give its new layout."""
         if self.dataset.folder.is_file():
             raise DatasetError(f"Cannot append to {self.dataset.folder}, which is a file")
         layout = self.options.layout(*further)
         if existing := self.dataset.layout():
-            if self.dataset.is_inherited() and not layout.partition_by:
-                layout = Layout(layout.schema, existing.partition_by)
+            if self.options.partition_by is None:
+                layout = replace(layout, partition_by=existing.partition_by)
             layout = existing.extended_by(layout)
         self.dataset.recover()
         return layout
 
     def _completed(self, layout: Layout, lines: DataFrame) -> Layout:
-        """``layout`` with any extras of ``lines``, and a text column for an unknown partition."""
-        columns = layout.schema
-        if self.options.keep_extras:
+        """``layout`` with any extras of ``lines``, and a text column for a partition they lack."""
+
+        def unknown() -> list[str]:
+            return [name for name in layout.partition_by if not layout.column_for(name)]
+
+        if self.options.keep_extras or unknown():
             valid = feed.gate_feed(lines.select("line"), self.options.gate).where(F.isnull("fault"))
-            columns = extras.with_columns_for_members(columns, valid, layout.partition_by)
-        unknown = [name for name in layout.partition_by if name not in columns.names]
-        added = [extras.extra_column(name, StringType()) for name in unknown]
-        return Layout(StructType([*columns, *added]), layout.partition_by)
+            columns = extras.with_columns_for_members(
+                layout.schema, valid, unknown(), others=self.options.keep_extras
+            )
+            layout = replace(layout, schema=columns)
+        for name in unknown():
+            added = extra_column(name, StringType(), layout.schema.names)
+            layout = replace(layout, schema=StructType([*layout.schema, added]))
+        return layout.partitioned(layout.partition_by)
 
     def _parse(
         self, lines: DataFrame, layout: Layout, work: Location, run: Column | int = 0
@@ -225,30 +245,37 @@ class Loader:
         """The one pass over the feed's text, into a scratch table of its lines."""
         numbered = lines.select("seq", "file", F.lit(run).cast("long").alias(RUN), "line")
         gated = feed.gate_feed(numbered, self.options.gate)
-        if self.options.keep_extras:
+        folders = [layout.schema[name] for name in layout.partition_by]
+        undeclared = StructType([column for column in folders if member_of(column) is not None])
+        if kept := layout.schema if self.options.keep_extras else undeclared:
             valid_line = F.when(F.isnull("fault"), F.col("line"))
-            gated = gated.withColumn("extras", extras.project_raw(valid_line, layout.schema))
+            gated = gated.withColumn("extras", extras.project_raw(valid_line, kept))
         unreadable = F.col("fault").isin(*UNREADABLE_FAULTS)
         parsed = gated.withColumns(
             {name: F.when(unreadable, F.col(name)) for name in ("file", "line")}
         )
         parsed = parsed.withColumn("row", F.monotonically_increasing_id())
-        return _ParsedFeed(write_table(parsed, work / "parsed"))
+        saved = _ParsedFeed(write_table(parsed, work / "parsed"))
+        for name in undeclared.names:
+            if lacking := saved.lines_without(name):
+                log.warning("%d valid lines have no usable %r; they go under null", lacking, name)
+        return saved
 
-    def _pick(self, parsed: "_ParsedFeed") -> DataFrame:
+    def _pick(self, parsed: "_ParsedFeed", ids: DataFrame | None = None) -> DataFrame:
         """The ``row``, ``id``, ``run_id`` and ``shard`` of the line that stands for each id."""
         shard = F.col("position") % self.options.shard_count
         sharded = parsed.positions().withColumn("shard", shard)
         # The complement reverses the order of runs, so that the last line is of the first run.
         order = [F.bitwise_not(RUN), "position"]
-        return curate.dedup_keep_last(curate.with_dedup_key(sharded), order)
+        picks = curate.dedup_keep_last(sharded, order)
+        return picks if ids is None else picks.join(ids, "id", "left_semi")
 
     def _create_if_new(self, picks: DataFrame, layout: Layout) -> None:
         """Give a dataset that has got no rows so far its layout and an empty state."""
         if not self.dataset.is_settled():
             with self.dataset.loading():
                 self.dataset.record_layout(layout)
-                write_state(picks, self.dataset.state_folder)
+                self.dataset.state.replace(picks, 0)
 
     def _report(self, summary: LoadSummary) -> LoadSummary:
         log.info("%s: %s", self.dataset.folder, summary)
@@ -289,6 +316,14 @@ class _ParsedFeed:
     def _with_starts(self, lines: DataFrame) -> DataFrame:
         return lines.join(self._starts, F.expr("seq.file = _file AND seq.split = _split"))
 
+    def total(self, kind: str) -> int:
+        """The lines of this kind in all runs."""
+        return sum(counts[kind] for counts in self.counts.values())
+
+    def lines_without(self, extra: str) -> int:
+        """The valid lines that leave an extra column null."""
+        return self._lines.where(F.isnull("fault") & F.col("extras")[extra].isNull()).count()
+
     def summary(self, appended: int, run: int = 0) -> LoadSummary:
         return LoadSummary(*[self.counts[run][name] for name in _line_counts()], appended)
 
@@ -305,7 +340,7 @@ class _ParsedFeed:
         return rows.select(*["extras.*" if name == "extras" else name for name in rows.columns])
 
     def quarantine(self, dataset: ProductDataset, label: str) -> None:
-        if malformed := sum(counts["malformed"] for counts in self.counts.values()):
+        if malformed := self.total("malformed"):
             folder = dataset.quarantine_folder / f"load={label}"
             unreadable = self._with_starts(self._lines.dropna(subset="line"))
             columns = ("file", "seq.counter + _shift AS line_number", "fault", "line")

@@ -8,6 +8,7 @@ any step leaves the old or the new dataset whole.
 import logging
 import math
 from collections import defaultdict
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -15,22 +16,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardmill.errors import DatasetError
+from cardmill.jobs.load import Loader, LoadOptions
 from cardmill.operators import recrawls
-from cardmill.operators.curate import new_rows
 from cardmill.operators.state import merge_state
 from cardmill.plans.evaluation import checkpoint, checkpoint_measuring
-from cardmill.schemas import STATE
-from cardmill.sources.dataset import DEFAULT_CODEC, Layout, ProductDataset, require_codec
-from cardmill.sources.state import extend_state, read_state, state_keys, write_state
-from cardmill.sources.storage import (
-    Location,
-    PathLike,
-    finish_swap,
-    last_names,
-    unique_name,
-    working_folder,
+from cardmill.sources.dataset import DEFAULT_CODEC, ProductDataset, require_codec
+from cardmill.sources.feeds import RUN, landed_runs, read_runs
+from cardmill.sources.footers import FILE
+from cardmill.sources.layout import OVERFLOW, RUN_COLUMN, Layout
+from cardmill.sources.state import read_state, write_state
+from cardmill.sources.storage import Location, PathLike, finish_swap, unique_name, working_folder
+from cardmill.sources.tables import (
+    conform,
+    empty_table,
+    quoted,
+    read_or_empty,
+    small_table,
+    snapshot,
+    write_counting,
 )
-from cardmill.sources.tables import quoted, small_table, snapshot, write_counting
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +80,7 @@ def upsert_products(
                 merged = recrawls.apply_changes(dataset.read(files), changes)
                 added.write_rows(merged, dataset.layout(), compression)
                 inserted = changes.where("action = 'inserted'").select("id")
-                extend_state(new_rows(inserted, dataset.loaded_ids()), added.state_folder)
+                dataset.state.extend(dataset.state.unknown(inserted, count), added.state_folder)
         log.info("%s: inserted or updated %d products", dataset.folder, count)
         return checkpoint(changes.select("id", "action"))
 
@@ -100,19 +104,80 @@ def retire_gone_products(
         with dataset.patch() as (added, retired):
             added.write_rows(rows.join(gone, "id", "left_anti"), dataset.layout(), compression)
             moved, count = write_counting(rows.join(gone, "id", "left_semi"), added.archive_folder)
-            retired += [*files, *_remove_from_state(dataset, state_keys(moved), added)]
+            retired += [*files, *_remove_from_state(dataset, moved, added)]
     log.info("%s: kept %d and retired %d rows", dataset.folder, dataset.read().count(), count)
     return sightings
 
 
 def _remove_from_state(dataset: ProductDataset, ids: DataFrame, added: ProductDataset) -> list[str]:
     """Write what is left of the state files that hold ``ids`` to ``added``, and name them."""
-    state = dataset.spark.read.schema(STATE).parquet(str(dataset.state_folder))
-    holding = state.select("id", "_metadata.file_path").join(ids, "id", "left_semi")
-    files = [path for (path,) in holding.select("file_path").distinct().collect()]
-    rest = state.where(F.col("_metadata.file_path").isin(files)).join(ids, "id", "left_anti")
-    extend_state(rest, added.state_folder)
-    return [last_names(path, 3) for path in files]
+    return [*map(dataset.state_entry, dataset.state.remove(ids, into=added.state_folder))]
+
+
+@dataclass(frozen=True)
+class Rollback:
+    """How many rows stayed, gave way to a later run's, or went; and the ``withdrawn`` ones."""
+
+    kept: int
+    replaced: int
+    removed: int
+    withdrawn: DataFrame
+
+    def __str__(self) -> str:
+        return f"kept {self.kept}, replaced {self.replaced} and removed {self.removed} rows"
+
+
+def rollback_load_run(
+    spark: SparkSession,
+    dataset_path: PathLike,
+    run_id: int,
+    landing: PathLike,
+    options: LoadOptions | None = None,
+) -> Rollback:
+    """Leave dataset and state as if one of the runs in ``landing`` had never been appended.
+
+    An id that the run added gets its row from the first later run that has a valid line for it. If
+    there is none it leaves the state, so that a mended feed can load it. Only the later runs are
+    read, and none that was withdrawn before. Give the ``options`` that they were loaded with, if
+    those changed the gate or the shards. Only files with rows of the run are rewritten, and these
+    rows are kept under ``_meta/withdrawn``. A second call changes nothing.
+    """
+    options = options or LoadOptions()
+    dataset = _open(spark, dataset_path, options.compression)
+    layout, of_run = dataset.require_layout(), F.col(RUN).eqNullSafe(run_id)
+    if RUN_COLUMN not in layout.schema:
+        raise DatasetError(f"The rows of {dataset.folder} do not tell which run added them")
+
+    archive, replaced, count = f"{RUN}={run_id}/at={unique_name()}", 0, 0
+    if files := dataset.files_where(of_run):
+        rows, later = dataset.read(files), _later_runs(dataset, run_id, Location(spark, landing))
+        loader = Loader(dataset, replace(options, keep_extras=OVERFLOW in layout.schema))
+        with working_folder(spark) as work, dataset.patch() as (added, retired):
+            withdrawn, count = write_counting(rows.where(of_run), added.withdrawn_folder / archive)
+            successors = empty_table(spark, layout.schema)
+            if later:
+                found = loader.rows_for(withdrawn.select("id"), read_runs(spark, *later), work)
+                successors, replaced = write_counting(conform(found, layout.schema), work / "later")
+            added.write_rows(rows.where(~of_run).union(successors), layout, options.compression)
+            removed = withdrawn.join(successors, "id", "left_anti")
+            retired += [*files, *_remove_from_state(dataset, removed, added)]
+    else:
+        (dataset.withdrawn_folder / f"{RUN}={run_id}").make_folder()
+
+    withdrawn = read_or_empty(spark, dataset.withdrawn_folder / archive, layout.schema)
+    rollback = Rollback(dataset.read().count() - replaced, replaced, count - replaced, withdrawn)
+    log.info("%s: withdrew run %d and %s", dataset.folder, run_id, rollback)
+    return rollback
+
+
+def _later_runs(dataset: ProductDataset, run_id: int, landing: Location) -> list[Location]:
+    """The files and folders of the later runs, but for those withdrawn and not loaded again."""
+    later = {number: entries for number, entries in landed_runs(landing).items() if number > run_id}
+    for entry in dataset.withdrawn_folder.children():
+        number = int(entry.name.partition("=")[2])
+        if number in later and dataset.read().where(F.col(RUN) == number).isEmpty():
+            del later[number]
+    return [entry for entries in later.values() for entry in entries]
 
 
 def compact_dataset(
@@ -131,38 +196,42 @@ def compact_dataset(
     """
     dataset = _open(spark, dataset_path, compression)
     rows, layout = dataset.read(), dataset.layout()
-    layout = layout if keep_layout else Layout(layout.schema, ("shard",))
+    layout = replace(layout, foreign=()) if keep_layout else Layout(layout.schema, ("shard",))
     folders = _fingerprints(rows, layout)
     files = (dataset.folder.size() - dataset.meta.size()) / target_file_bytes
     weight = sum(folder["weight"] for folder in folders)
     guess = {f["folder"]: max(1, math.ceil(files * f["weight"] / weight)) for f in folders}
 
-    with dataset.patch() as (copy, retired):
-        copy.record_layout(layout)
+    with dataset.patch(layout) as (copy, retired):
         _write_in_few_files(rows, copy, guess, target_file_bytes, compression)
         if _fingerprints(copy.read(), layout) != folders:
             raise DatasetError(f"The compacted copy at {copy.folder} differs from the original")
-        write_state(dataset.loaded_ids(), copy.state_folder)
-        retired += dataset.rewritable_entries()
+        copy.state.replace(dataset.loaded_ids())
+        retired += [*dataset.data_entries(), dataset.state_entry()]
     return shard_report(dataset)
 
 
 def shard_report(dataset: ProductDataset) -> DataFrame:
     """Per shard: its rows, their id range, the length of their descriptions and their files."""
     return (
-        dataset.read()
-        .withColumn("_file", F.input_file_name())
+        dataset.read_with_file()
         .groupBy("shard")
         .agg(
             F.count("*").alias("products"),
             F.min("id").alias("min_id"),
             F.max("id").alias("max_id"),
             F.sum(F.length("description")).alias("description_chars"),
-            F.count_distinct("_file").alias("files"),
+            F.count_distinct(FILE).alias("files"),
         )
     )
 
 
+def sum_of_row_hashes(layout: Layout) -> Column:
+    """An aggregate that is equal for equal rows in any order."""
+    row = F.to_json(F.struct(*map(quoted, layout.schema.names)))
+    return F.sum(F.xxhash64(row).cast("decimal(38,0)"))
+
+
 def _open(spark: SparkSession, path: PathLike, compression: str) -> ProductDataset:
     require_codec(spark, compression)
     dataset = ProductDataset(spark, path)
@@ -177,10 +246,9 @@ def _folder(layout: Layout) -> Column:
 
 def _fingerprints(rows: DataFrame, layout: Layout) -> list[Row]:
     """One small row per partition folder, equal for equal rows in any order."""
-    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)")
     per_folder = rows.groupBy(_folder(layout).alias("folder")).agg(
         F.count("*").alias("rows"),
-        F.sum(row_hash).alias("hashes"),
+        sum_of_row_hashes(layout).alias("hashes"),
         F.sum(F.octet_length(F.concat_ws(" ", "id", "name", "description"))).alias("weight"),
     )
     return sorted(per_folder.collect())

@@ -1,13 +1,18 @@
 """Keeping the undeclared members of a feed, without losing a value.
 
-The commonest members get typed columns. Every value that has no column, or that its column could
-not hold exactly, goes into the map ``overflow`` as the JSON text that the line had. A column's
-field metadata names its member, because Spark cannot tell apart names that differ only in case.
+The commonest members get typed columns; :func:`cardmill.sources.layout.extra_column` names them.
+The map ``overflow`` holds, as the JSON text that the line had, every member that its column alone
+would not give back:
+
+* one without a column, or whose value the column could not hold exactly;
+* an explicit null, which a column cannot tell from a missing member;
+* an object that lacks some of its column's fields. The column has it too, with nulls for those.
+
+A member was therefore on the line exactly if the overflow has it or its column is not null.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from decimal import Decimal
-from itertools import count
 from typing import Any
 
 import pyarrow as pa
@@ -19,74 +24,70 @@ from pyspark.sql.pandas.types import to_arrow_type
 from cardmill.functions import json_values as J
 from cardmill.functions.json_walk import well_formed, written_members
 from cardmill.schemas import RAW_DATASET
+from cardmill.sources.layout import OVERFLOW, extra_column, member_of
 from cardmill.sources.tables import quoted
 
-OVERFLOW = T.StructField("overflow", T.MapType(T.StringType(), T.StringType()))
 # Parquet slows down with the number of columns. Members beyond these are kept in the overflow.
 TYPED_COLUMNS = 200
 
 _DECLARED_MEMBERS = (*RAW_DATASET.names, "sources")
-_MEMBER = "member"
-
-
-def member_of(column: T.StructField) -> str | None:
-    """The member of the feed that an extra column holds; None for any other column."""
-    return column.metadata.get(_MEMBER)
-
-
-def extra_column(member: str, kind: T.DataType, taken: Iterable[str] = ()) -> T.StructField:
-    """A column for ``member``, numbered if its name is ``taken`` in any case: ``Color_2``."""
-    taken = {name.lower() for name in (*taken, OVERFLOW.name)}
-    names = (f"{member}_{number}" if number > 1 else member for number in count(1))
-    name = next(name for name in names if name.lower() not in taken)
-    return T.StructField(name, kind, metadata={_MEMBER: member})
 
 
 def with_columns_for_members(
-    schema: T.StructType, lines: DataFrame, needed: Sequence[str] = ()
+    schema: T.StructType, lines: DataFrame, needed: Sequence[str] = (), *, others: bool = True
 ) -> T.StructType:
     """``schema`` extended by columns for the undeclared members of ``lines``, and the overflow.
 
     A column is typed over the values of its member's commonest kind. The ``needed`` members have
-    the first claim to a column and to their name, and then the more frequent ones.
+    the first claim to a column and to their name, and then the more frequent ones. Without
+    ``others`` only the needed ones get a column, and no overflow is added.
     """
     known = [member for member in map(member_of, schema) if member is not None]
     kind = F.regexp_replace(F.schema_of_variant("value"), r"(?s)<.*|BIGINT|DOUBLE|DECIMAL.*", "")
     weight = F.count_if(~F.is_variant_null("value")).alias("values")
+    is_needed = F.col("key").isin(*needed)
     found = (
         J.with_json(lines.select("line"), "record", "line")
         .select(F.explode(J.members("record")))
-        .where(~F.col("key").isin("", *_DECLARED_MEMBERS, *known))
+        .where(~F.col("key").isin("", *_DECLARED_MEMBERS, *known) & (is_needed | others))
         .groupBy("key", kind.alias("kind"))
         .agg(weight, F.schema_of_variant_agg("value").alias("type"))
         .groupBy("key")
         .agg(F.max_by("type", F.struct("values", "kind")), F.sum("values").alias("values"))
-        .orderBy(~F.col("key").isin(*needed), F.desc("values"), F.desc("key"))
+        .orderBy(~is_needed, F.desc("values"), F.desc("key"))
         .take(max(TYPED_COLUMNS - len(known), len(needed)))
     )
     added: list[T.StructField] = []
     for member, written, _ in found:
         parsed = T.DataType.fromDDL(written.replace("OBJECT<", "STRUCT<"))
-        taken = [column.name for column in (*schema, *added)]
-        added.append(extra_column(member, _storable(parsed), taken))
-    overflow = [] if OVERFLOW.name in schema.names else [OVERFLOW]
+        # Needed members name folders, which lists and objects cannot do.
+        stored = _storable(parsed, levels=0) if member in needed else _storable(parsed)
+        added.append(extra_column(member, stored, [column.name for column in (*schema, *added)]))
+    overflow = [OVERFLOW] if others and OVERFLOW.name not in schema.names else []
     return T.StructType([*schema, *sorted(added, key=member_of), *overflow])
 
 
 def project_raw(line: Column, schema: T.StructType) -> Column:
-    """All undeclared members of a JSON object but ``sources``, as the extras of ``schema``."""
+    """The extra columns of ``schema``, its overflow among them, for a JSON object.
+
+    Together they hold all undeclared members but ``sources``.
+    """
     columns = {member_of(column): column for column in schema if member_of(column) is not None}
     typed = [T.StructField(column.name, column.dataType) for column in columns.values()]
-    extras = T.StructType([*typed, OVERFLOW])
+    extras = T.StructType([*typed, *(column for column in schema if column == OVERFLOW)])
 
     def sort_out(text: str) -> dict:
         row, overflow = {}, {}
         for member, (value, written) in written_members(text).items():
-            if member not in _DECLARED_MEMBERS:
-                try:
-                    row[columns[member].name] = _exactly(value, columns[member].dataType)
-                except (KeyError, TypeError):
-                    overflow[member.encode("utf-8", "backslashreplace").decode()] = written
+            if member in _DECLARED_MEMBERS:
+                continue
+            try:
+                row[columns[member].name] = _exactly(value, columns[member].dataType)
+                told = value is not None and _has_all_fields(value, columns[member].dataType)
+            except (KeyError, TypeError):
+                told = False
+            if not told:
+                overflow[member.encode("utf-8", "backslashreplace").decode()] = written
         return row | {OVERFLOW.name: list(overflow.items()) or None}
 
     @F.arrow_udf(extras)
@@ -98,13 +99,32 @@ def project_raw(line: Column, schema: T.StructType) -> Column:
 
 
 def member_json(schema: T.StructType, member: str) -> Column:
-    """An undeclared member of a dataset's rows as JSON text, from its column or the overflow."""
-    spilled = F.col(OVERFLOW.name)[member]
-    for column in (F.col(quoted(each.name)) for each in schema if member_of(each) == member):
-        listed = F.to_json(F.array(column))
-        written = listed.substr(F.lit(2), F.length(listed) - 2)
-        return F.when(F.isnull(column), spilled).otherwise(written)
-    return spilled
+    """An undeclared member of a dataset's rows as JSON text; null where the line lacked it."""
+    typed = [_as_json(column) for column in schema if member_of(column) == member]
+    return F.coalesce(_overflow(schema)[member], *typed)
+
+
+def all_members_json(schema: T.StructType) -> Column:
+    """A map of just the undeclared members that each row's line had, to their JSON text."""
+    columns = [column for column in schema if member_of(column) is not None]
+    typed = F.create_map(*[part for c in columns for part in (F.lit(member_of(c)), _as_json(c))])
+    spilled = _overflow(schema)
+
+    def is_own(member: Column, text: Column) -> Column:
+        return text.isNotNull() & spilled[member].isNull()
+
+    return F.map_concat(F.map_filter(typed.cast(OVERFLOW.dataType), is_own), spilled)
+
+
+def _overflow(schema: T.StructType) -> Column:
+    nothing = F.create_map().cast(OVERFLOW.dataType)
+    return F.coalesce(OVERFLOW.name, nothing) if OVERFLOW.name in schema.names else nothing
+
+
+def _as_json(column: T.StructField) -> Column:
+    value = F.col(quoted(column.name))
+    listed = F.to_json(F.array(value), {"ignoreNullFields": "false"})
+    return F.when(value.isNotNull(), listed.substr(F.lit(2), F.length(listed) - 2))
 
 
 def _storable(kind: T.DataType, levels: int = 8) -> T.DataType:
@@ -140,3 +160,13 @@ def _exactly(value: Any, kind: T.DataType) -> Any:
         case dict(), T.StructType() if value.keys() <= set(kind.names):
             return {name: _exactly(item, kind[name].dataType) for name, item in value.items()}
     raise TypeError
+
+
+def _has_all_fields(value: Any, kind: T.DataType) -> bool:
+    """Whether every object within a value that fits ``kind`` names all fields of its struct."""
+    match value:
+        case list():
+            return all(_has_all_fields(item, kind.elementType) for item in value)
+        case dict():
+            return all(f.name in value and _has_all_fields(value[f.name], f.dataType) for f in kind)
+    return True

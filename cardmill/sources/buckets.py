@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from cardmill.sources.storage import Location
 from cardmill.sources.tables import quoted
 
-_FILE_NAME = re.compile(r"part-(.*-)?[0-9]+-(?P<write>[0-9a-f]{8}(-[0-9a-f]+){4})_[0-9]+\..*")
+_FILE_NAME = re.compile(r"part-.*_([0-9]+)\.c[0-9]+\..*")
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,7 @@ class Buckets:
             folder.spark.sql(f"DROP TABLE {table}")
 
 
-def write_of(file_name: str) -> str | None:
-    """What the files of one :meth:`Buckets.write` have in common; None for any other file."""
+def bucket_of(file_name: str) -> int | None:
+    """The bucket of a file that :meth:`Buckets.write` made; None for any other file."""
     match = _FILE_NAME.fullmatch(file_name)
-    return match and (match[1] or "") + match["write"]
+    return match and int(match[1])

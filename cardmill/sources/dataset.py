@@ -4,7 +4,8 @@
     <dataset>/_meta/state/       the ids that count as loaded
     <dataset>/_meta/quarantine/  the feed lines that could not be read
     <dataset>/_meta/archive/     the rows of retired products
-    <dataset>/_meta/layout.json  column order, types and partition columns
+    <dataset>/_meta/withdrawn/   the rows of withdrawn runs
+    <dataset>/_meta/layout.json  columns, types, partition columns, and the files that differ
     <dataset>/_meta/status       whether the last load finished
 
 Parquet readers skip ``_meta``. Data and state are two writes with no transaction around them, so a
@@ -13,36 +14,38 @@ state from the data. There must be one writer at a time.
 
 A folder left by a single-machine loader has no ``_meta``, but its ids as ``state.parquet`` among
 the data files. That file, or folder of parts, becomes the first state, and is never read as rows.
+The layout of such a folder comes from a census of its files, taken once. Those that were stored
+with other types stay as they are, and are converted whenever they are read.
 """
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from itertools import takewhile
-from urllib.parse import unquote
+from functools import reduce
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NullType, StructType
 
-from cardmill.errors import ConfigurationError, DatasetError, InputError
-from cardmill.schemas import RAW_DATASET
-from cardmill.sources.state import extend_state, read_state, state_keys, write_state
+from cardmill.errors import ConfigurationError, InputError
+from cardmill.functions.conversions import converted
+from cardmill.sources.footers import FILE, StoredForm, file_of, literal_paths, take_census
+from cardmill.sources.layout import Layout
+from cardmill.sources.state import IdState, read_state, state_keys
 from cardmill.sources.storage import (
     Location,
     PathLike,
     finish_swap,
-    last_names,
     patching,
     replacing,
+    scratch_folder,
     set_aside_uncommitted,
     working_folder,
 )
-from cardmill.sources.tables import conform, empty_table, quoted, read_or_empty
+from cardmill.sources.tables import empty_table, quoted, read_or_empty, write_table
 
 log = logging.getLogger(__name__)
 
@@ -64,30 +67,6 @@ def require_codec(spark: SparkSession, codec: str) -> None:
         raise ConfigurationError(f"brotli compression needs {_BROTLI_CLASS} on the class path")
 
 
-@dataclass(frozen=True)
-class Layout:
-    """The columns of a dataset, and those of them that name its folders."""
-
-    schema: StructType
-    partition_by: tuple[str, ...] = ()
-
-    @property
-    def mode(self) -> str:
-        return "raw" if set(RAW_DATASET.names) <= set(self.schema.names) else "lite"
-
-    def extended_by(self, other: Layout) -> Layout:
-        """The layout after rows of ``other`` are appended; an error if they do not fit."""
-        if other.mode != self.mode:
-            raise DatasetError(f"Cannot append {other.mode} rows to a {self.mode} dataset")
-        if other.partition_by != self.partition_by:
-            raise DatasetError(
-                f"Cannot append rows partitioned by {list(other.partition_by)} "
-                f"to a dataset partitioned by {list(self.partition_by)}"
-            )
-        added = [field for field in other.schema if field.name not in self.schema.names]
-        return Layout(StructType([*self.schema, *added]), self.partition_by)
-
-
 class ProductDataset:
     """Reads and writes one dataset folder, keeping its state in step with its rows."""
 
@@ -96,81 +75,138 @@ class ProductDataset:
         self.folder = Location(spark, path)
         self.meta = self.folder / "_meta"
         self.state_folder = self.meta / "state"
+        self.state = IdState(self.state_folder)
         self.quarantine_folder = self.meta / "quarantine"
         self.archive_folder = self.meta / "archive"
+        self.withdrawn_folder = self.meta / "withdrawn"
         self._inherited_state = self.folder / "state.parquet"
         self._layout_file = self.meta / "layout.json"
         self._status_file = self.meta / "status"
+        self._forms: list[StoredForm] = []
 
     def layout(self) -> Layout | None:
         """The recorded layout, else the one that the files show; None if there is no dataset."""
         finish_swap(self.folder)
-        if self._layout_file.exists() and (content := self._layout_file.read_bytes()):
-            recorded = json.loads(content)
-            return Layout(StructType.fromJson(recorded["schema"]), tuple(recorded["partition_by"]))
-        return self._layout_of_files()
-
-    def _layout_of_files(self) -> Layout | None:
-        paths = [str(path) for path in self._row_paths()]
-        if not paths or not self._reader().schema(StructType()).parquet(*paths).inputFiles():
-            return None
-        rows = self._reader().parquet(*paths)
-        folders = reversed(unquote(rows.inputFiles()[0]).split("/")[:-1])
-        below = takewhile(lambda name: "=" in name and name != self.folder.name, folders)
-        partition_by = tuple(name.partition("=")[0] for name in below)[::-1]
-        # Folder names carry no type, so the declared one is a better guess than Spark's.
-        declared = {field.name: field for field in RAW_DATASET if field.name in partition_by}
-        columns = [declared.get(field.name, field) for field in rows.schema]
-        return Layout(StructType(columns), partition_by)
-
-    def _reader(self) -> DataFrameReader:
-        reader = self.spark.read.option("basePath", str(self.folder))
-        return reader.option("pathGlobFilter", "part-*") if self.is_inherited() else reader
-
-    def _row_paths(self) -> list[Location]:
-        """Where the rows lie. No filter on file names tells the parts of a state from theirs."""
-        if not self.is_inherited() or self._inherited_state.is_file():
-            return [self.folder] if self.folder.exists() else []
-        entries = self.folder.children()
-        return [entry for entry in entries if entry.name.startswith("part-") or "=" in entry.name]
-
-    def _scan(self, files: Sequence[str] | None = None) -> tuple[DataFrame, Layout]:
-        layout = self.layout()
-        if layout is None:
+        if recorded := self._recorded_layout():
+            return Layout.from_json(recorded)
+        return Layout.of_forms(forms) if (forms := self.census()) else None
+
+    def require_layout(self) -> Layout:
+        """The :meth:`layout` of a dataset that has to exist."""
+        if (layout := self.layout()) is None:
             raise InputError(f"No dataset at {self.folder}")
-        reader = self._reader().schema(layout.schema)
-        paths = self._row_paths() if files is None else [self.folder / file for file in files]
-        rows = reader.parquet(*map(str, paths)) if paths else empty_table(self.spark, layout.schema)
-        return rows, layout
+        return layout
 
-    def read(self, files: Sequence[str] | None = None) -> DataFrame:
-        """The rows, or those of some ``files``, in the column order and types as written."""
-        rows, layout = self._scan(files)
-        return conform(rows, layout.schema) if layout.partition_by else rows
+    def record_layout(self, layout: Layout) -> None:
+        """Save ``layout``, which makes the dataset readable even with no data files."""
+        if self._recorded_layout() != (content := layout.to_json()):
+            self._layout_file.write_bytes(content)
+
+    def _recorded_layout(self) -> bytes:
+        return self._layout_file.read_bytes(limit=2**31 - 1) if self._layout_file.exists() else b""
+
+    def census(self) -> list[StoredForm]:
+        """The forms in which the data files are stored, as their footers tell."""
+        files = self.data_files()
+        if files != sorted(file for form in self._forms for file in form.files):
+            self._forms = take_census(self.folder, files)
+        return self._forms
+
+    def data_files(self) -> list[str]:
+        """The relative paths of all data files."""
+        if not self.folder.exists():
+            return []
+        reader = self.spark.read.schema(StructType()).option("recursiveFileLookup", True)
+        files = self._relative(reader.parquet(str(self.folder)).inputFiles())
+        return sorted(file for file in files if file.split("/")[0] != self._inherited_state.name)
+
+    def _relative(self, addresses: Sequence[str]) -> list[str]:
+        depth = urlsplit(self.folder.uri).path.count("/") + 1
+        return [unquote(urlsplit(address).path.split("/", depth)[-1]) for address in addresses]
+
+    def read(self, files: Sequence[str] | None = None, layout: Layout | None = None) -> DataFrame:
+        """The rows, or those of some ``files``, in the columns and types of the layout."""
+        return self.read_with_file(files, layout).drop(FILE)
+
+    def read_partition(self, **values: object) -> DataFrame:
+        """The rows with these values of partition columns. No other folder is opened."""
+        return self.read_with_file(values=values).drop(FILE)
+
+    def read_with_file(
+        self,
+        files: Sequence[str] | None = None,
+        layout: Layout | None = None,
+        values: dict[str, object] | None = None,
+    ) -> DataFrame:
+        """Like :meth:`read`, with the struct ``_file`` of ``file_path`` and ``file_size``."""
+        layout = layout or self.require_layout()
+        if files is None and (layout.foreign or self.is_inherited()):
+            files = self.data_files()
+            files = files if layout.foreign else {file.split("/")[0] for file in files}
+        left, foreign = set(files or ()), []
+        for form in layout.foreign:
+            if present := left.intersection(form.files):
+                foreign.append(self._read_converting(form, sorted(present), layout))
+                left -= present
+
+        reader = self.spark.read.schema(layout.scan_schema).option("basePath", str(self.folder))
+        paths = [str(self.folder)] if files is None else literal_paths(self.folder, sorted(left))
+        if paths:
+            own = reader.parquet(*paths)
+            file = file_of(own)
+        else:
+            own = empty_table(self.spark, layout.scan_schema)
+            file = F.lit(None).cast("struct<file_path:string,file_size:long>").alias(FILE)
+        for name, value in (values or {}).items():
+            column, value = F.col(quoted(name)), F.lit(value).cast(layout.schema[name].dataType)
+            own = own.where(column.eqNullSafe(layout.spelt(name, value)))
+            foreign = [rows.where(column.eqNullSafe(value)) for rows in foreign]
+        return reduce(DataFrame.union, foreign, own.select(*layout.from_stored(), file))
+
+    def _read_converting(self, form: StoredForm, files: Sequence[str], layout: Layout) -> DataFrame:
+        rows, stored = form.scan(self.folder, files)
+        found = {layout.column_for(name).name: column for name, column in stored.items()}
+        absent = F.lit(None), NullType()
+        columns = [
+            converted(*found.get(column.name, absent), column.dataType).alias(column.name)
+            for column in layout.schema
+        ]
+        rows = rows.select(*columns, file_of(rows))
+        if rows.sparkSession is self.spark:
+            return rows
+        write_table(rows, copy := scratch_folder(self.spark, "converted"))
+        return self.spark.read.schema(rows.schema).parquet(str(copy))
 
     def read_archive(self) -> DataFrame:
         """The rows of retired products."""
-        return read_or_empty(self.spark, self.archive_folder, self.read().schema)
+        return read_or_empty(self.spark, self.archive_folder, self.require_layout().schema)
 
     def files_holding(self, ids: DataFrame) -> list[str]:
         """The relative paths of the data files that have a row with an ``id`` of ``ids``."""
-        rows, layout = self._scan()
-        holding = rows.select("id", "_metadata.file_path").join(ids, "id", "left_semi")
-        paths = holding.select("file_path").distinct().collect()
-        return sorted(last_names(path, len(layout.partition_by) + 1) for (path,) in paths)
+        return self._files_of(self.read_with_file().join(ids, "id", "left_semi"))
+
+    def files_where(self, condition: Column) -> list[str]:
+        """The relative paths of the data files that have a row for which ``condition`` holds."""
+        return self._files_of(self.read_with_file().where(condition))
+
+    def _files_of(self, rows: DataFrame) -> list[str]:
+        paths = rows.select(f"{FILE}.file_path").distinct().collect()
+        return sorted(self._relative([path for (path,) in paths]))
 
     def file_sizes(self, group: Column) -> list[tuple[str, str, int]]:
         """For each data file with rows: its value of ``group``, its relative path and its bytes."""
-        rows, layout = self._scan()
-        files = rows.select(group, "_metadata.file_path", "_metadata.file_size").distinct()
-        depth = len(layout.partition_by) + 1
-        return [(value, last_names(path, depth), size) for value, path, size in files.collect()]
+        files = self.read_with_file().select(group, f"{FILE}.*").distinct().collect()
+        paths = self._relative([path for _, path, _ in files])
+        return [(value, path, size) for (value, _, size), path in zip(files, paths)]
+
+    def data_entries(self) -> list[str]:
+        """The names of the files and folders that hold the rows."""
+        spared = (self.meta.name, self._inherited_state.name, "_SUCCESS")
+        return [entry.name for entry in self.folder.children() if entry.name not in spared]
 
-    def rewritable_entries(self) -> list[str]:
-        """The relative paths of all that holds the rows and the state."""
-        spared = (self.meta.name, self._inherited_state.name)
-        data = [entry.name for entry in self.folder.children() if entry.name not in spared]
-        return [*data, f"{self.meta.name}/{self.state_folder.name}"]
+    def state_entry(self, file: str = "") -> str:
+        """The relative path of the state, or of one of its files."""
+        return f"{self.meta.name}/{self.state_folder.name}/{file}".rstrip("/")
 
     def loaded_ids(self) -> DataFrame:
         """The state. Call :meth:`recover` first where a load may have been stopped."""
@@ -193,7 +229,9 @@ class ProductDataset:
 
         An inherited state is trusted as it is, and its ids outlast a rebuild unless retired.
         """
-        layout = self.layout()
+        if layout := self.layout():
+            self.record_layout(layout)
+        finish_swap(self.state_folder)
         if self.is_inherited() and self._is_untouched():
             self._adopt_inherited_state()
         if layout is None or self.is_settled():
@@ -203,15 +241,16 @@ class ProductDataset:
             set_aside_uncommitted(self.folder)
             inherited = read_state(self.spark, self._inherited_state)
             unretired = inherited.join(state_keys(self.read_archive()), "id", "left_anti")
-            write_state(state_keys(self.read()).union(unretired), self.state_folder)
+            self.state.replace(state_keys(self.read()).union(unretired))
         return True
 
     def _adopt_inherited_state(self) -> None:
         set_aside_uncommitted(self.folder)
+        ids = read_state(self.spark, self._inherited_state)
         with working_folder(self.spark, inside=self.meta) as work:
-            ids = write_state(read_state(self.spark, self._inherited_state), work / "state").count()
+            IdState(work / "state").replace(ids, count := ids.count())
             (work / "state").move_to(self.state_folder)
-        log.info("%s: inherited %d ids from %s", self.folder, ids, self._inherited_state.name)
+        log.info("%s: inherited %d ids from %s", self.folder, count, self._inherited_state.name)
 
     @contextmanager
     def loading(self) -> Iterator[None]:
@@ -220,13 +259,6 @@ class ProductDataset:
         yield
         self._status_file.write_bytes(_FINISHED)
 
-    def record_layout(self, layout: Layout) -> None:
-        """Save ``layout``, which makes the dataset readable even with no data files."""
-        recorded = {"partition_by": layout.partition_by, "schema": layout.schema.jsonValue()}
-        content = json.dumps(recorded).encode()
-        if not self._layout_file.exists() or self._layout_file.read_bytes() != content:
-            self._layout_file.write_bytes(content)
-
     def write_rows(
         self, rows: DataFrame, layout: Layout, codec: str = DEFAULT_CODEC, *, arranged: bool = False
     ) -> None:
@@ -236,15 +268,14 @@ class ProductDataset:
         columns. A small partition then becomes one file, and a large one is split over many tasks.
         """
         self.record_layout(layout)
-        _write_parts(
-            conform(rows, layout.schema), self.folder, layout.partition_by, codec, arranged
-        )
+        _write_parts(layout.to_stored(rows), self.folder, layout.partition_by, codec, arranged)
 
     def append(self, rows: DataFrame, ids: DataFrame, layout: Layout, codec: str) -> None:
         """Add new ``rows`` to the data and then their ``ids`` to the state."""
         with self.loading():
             self.write_rows(rows, layout, codec)
-            extend_state(ids, self.state_folder)
+            self.state.extend(ids)
+        self.state.merge_tiers()
 
     def append_in_turn(
         self, rows: DataFrame, ids: DataFrame, turn: str, layout: Layout, codec: str
@@ -255,11 +286,9 @@ class ProductDataset:
         """
         turns = [_TURN, *layout.partition_by]
         with working_folder(self.spark, inside=self.meta) as work:
-            rows = conform(rows, layout.schema).withColumn(_TURN, F.col(turn))
+            rows = layout.to_stored(rows).withColumn(_TURN, F.col(turn))
             _write_parts(rows, work / "rows", turns, codec, arranged=not layout.partition_by)
-            keys = ids.select(F.col(turn).alias(_TURN), F.col("id").cast("string"))
-            keys = keys.sortWithinPartitions(_TURN, "id")
-            _write_parts(keys, work / "ids", [_TURN], DEFAULT_CODEC, arranged=True)
+            self.state.extend(ids.withColumn(_TURN, F.col(turn)), into=work / "ids", by=_TURN)
 
             numbers = [entry.name.partition("=")[2] for entry in (work / "ids").children()]
             for number in sorted(filter(None, numbers), key=int):
@@ -268,16 +297,18 @@ class ProductDataset:
                     self.record_layout(layout)
                     (work / "rows" / name).merge_into(self.folder, tag)
                     (work / "ids" / name).merge_into(self.state_folder, tag)
+        self.state.merge_tiers()
 
     @contextmanager
-    def patch(self) -> Iterator[tuple[ProductDataset, list[str]]]:
+    def patch(self, layout: Layout | None = None) -> Iterator[tuple[ProductDataset, list[str]]]:
         """An empty dataset for the files to add, and a list for the relative paths to retire.
 
-        Both changes take effect together if the block succeeds; all other files stay as they are.
+        Both changes, and any new ``layout``, take effect together if the block succeeds. All other
+        files stay as they are.
         """
         with patching(self.folder) as patch:
             added = ProductDataset(self.spark, patch.added)
-            added.record_layout(self.layout())
+            added.record_layout(layout or self.require_layout())
             patch.retired.append(f"{self.meta.name}/{self._layout_file.name}")
             yield added, patch.retired
 

@@ -1,5 +1,7 @@
 """The JSONL feed that extraction hands to loading: one product record per line."""
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -7,14 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, VariantType
 
+from cardmill.errors import InputError
 from cardmill.functions import json_values as J
 from cardmill.functions.numbers import parse_decimal, parse_whole_number
 from cardmill.functions.text import is_blank
 from cardmill.schemas import PRODUCT, PRODUCT_FIELDS, SOURCES
 from cardmill.sources.lines import UTF_8, read_lines, select_lines, with_line_order, write_lines
-from cardmill.sources.storage import PathLike
+from cardmill.sources.storage import Location, PathLike
 
 RUN = "run_id"
+DONE_SUFFIX = ".done"
 UNREADABLE_FAULTS = ("malformed", "not_object")
 
 _RUN_NAME = r"(?:.*/|^)run(?:_id)?[-_=](-?[0-9]+)"
@@ -33,18 +37,37 @@ def read_jsonl(spark: SparkSession, path: PathLike) -> DataFrame:
     return parse_feed(read_lines(spark, path))
 
 
-def read_runs(spark: SparkSession, landing: PathLike) -> DataFrame:
-    """The lines of all runs in a folder, with their ``run_id`` and their order ``seq``.
+def read_runs(spark: SparkSession, *landing: PathLike) -> DataFrame:
+    """The lines of all runs in a folder, or of some runs, with ``run_id`` and their order ``seq``.
 
     A run is a file or a folder of files with a name such as ``run-7.jsonl`` or ``run_id=7``.
     """
-    lines = scan_runs(spark.read, landing)
+    lines = scan_runs(spark.read, [str(path) for path in landing])
     return with_line_order(lines, lines.inputFiles())
 
 
-def scan_runs(reader: DataFrameReader | DataStreamReader, landing: PathLike) -> DataFrame:
+def landed_runs(landing: Location, *, only_done: bool = False) -> dict[int, list[Location]]:
+    """The files and folders of each run in a folder, by its number.
+
+    With ``only_done``, a run counts once a marker such as ``run-7.done`` lies beside it.
+    """
+    if not landing.exists():
+        raise InputError(f"Input not found: {landing}")
+    runs, done = defaultdict(list), set()
+    for entry in landing.children():
+        if named := re.match(_RUN_NAME, entry.name):
+            if entry.name.endswith(DONE_SUFFIX):
+                done.add(int(named[1]))
+            else:
+                runs[int(named[1])].append(entry)
+        elif not entry.name.startswith(("_", ".")):
+            raise InputError(f"No run number in the name of {entry}")
+    return {number: entries for number, entries in runs.items() if number in done or not only_done}
+
+
+def scan_runs(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
     """The scan behind :func:`read_runs`, which a stream can use as well."""
-    lines = select_lines(reader.text(str(landing), lineSep="\n", recursiveFileLookup=True))
+    lines = select_lines(reader.text(paths, lineSep="\n", recursiveFileLookup=True))
     number = F.regexp_extract(F.substring_index("file", "/", -2), _RUN_NAME, 1).try_cast("long")
     unnumbered = F.raise_error(F.concat(F.lit("No run number in the name of "), "file"))
     return lines.withColumn(RUN, F.coalesce(number, unnumbered))

@@ -1,12 +1,28 @@
 """The id state: a table of the ids that count as loaded, as text."""
 
+import logging
+import math
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill.schemas import STATE
-from cardmill.sources.storage import Location, PathLike
+from cardmill.sources.buckets import Buckets, bucket_of
+from cardmill.sources.storage import Location, PathLike, patching, replacing
 from cardmill.sources.tables import conform, empty_table, read_if_written, write_table
 
+log = logging.getLogger(__name__)
+
+# A state is dealt anew, into twice the buckets that it needs, when they outgrow this size.
+BUCKET_BYTES = 16 * 1024 * 1024
+# So many files of like size in a bucket are merged into one, which is of the next tier.
+FILES_PER_TIER = 8
+LOWEST_TIER_BYTES = 64 * 1024
+
+_BYTES_PER_ID = 8
+_FILE_NAME = "_metadata.file_name"
+
 
 def state_keys(rows: DataFrame) -> DataFrame:
     """The non-null values of ``id`` in the form that the state holds them, repeats included."""
@@ -15,8 +31,7 @@ def state_keys(rows: DataFrame) -> DataFrame:
 
 def read_state(spark: SparkSession, path: PathLike) -> DataFrame:
     """The distinct non-null ids of a state; none if it is missing or has no ``id`` column."""
-    stored = read_if_written(spark.read, Location(spark, path))
-    return empty_table(spark, STATE) if stored is None else state_keys(stored).distinct()
+    return _stored_keys(Location(spark, path)).distinct()
 
 
 def write_state(ids: DataFrame, path: PathLike) -> DataFrame:
@@ -26,6 +41,94 @@ def write_state(ids: DataFrame, path: PathLike) -> DataFrame:
     return write_table(ordered, path)
 
 
-def extend_state(new_ids: DataFrame, path: PathLike) -> None:
-    """Add ids that a state lacks as further sorted files, at a cost that ignores its size."""
-    state_keys(new_ids).sortWithinPartitions("id").write.parquet(str(path), mode="append")
+class IdState:
+    """A state that grows by appends, kept so that none of them has to shuffle it.
+
+    The ids are dealt into hash buckets, whose number stands in the file ``_buckets``. A look-up
+    sends its own rows to those buckets. An append adds one file, in text order, to each bucket that
+    it has ids for, and files of like size are merged in tiers. A bucket thus has few files, and an
+    id is rewritten only a logarithmic number of times. To any other reader this is a plain Parquet
+    folder. A state without buckets gets them when it is first looked up or changed.
+    """
+
+    def __init__(self, folder: Location):
+        self.folder = folder
+        self._count_file = folder / "_buckets"
+
+    def unknown(self, rows: DataFrame, at_most: int) -> DataFrame:
+        """Those of ``at_most`` rows whose ``id``, as text, equals none in the state exactly."""
+        if not self.folder.exists():
+            return rows
+        buckets = self._with_room_for(at_most)
+        keyed = rows.select(F.col("id").cast("string").alias("id"), F.struct("*").alias("row"))
+        return buckets.absent(keyed, buckets.read(self.folder, STATE)).select("row.*")
+
+    def replace(self, ids: DataFrame, at_most: int | None = None) -> None:
+        """Make the distinct values of ``id`` the whole state. ``at_most`` spares counting them."""
+        self._write_anew(ids, (ids.count() if at_most is None else at_most) * _BYTES_PER_ID)
+
+    def extend(self, ids: DataFrame, into: Location | None = None, by: str | None = None) -> None:
+        """Add ids that the state lacks, at a cost that ignores its size.
+
+        The files can be written ``into`` another folder, there in a folder for each value of the
+        column ``by``, and take effect when the caller moves them to the state.
+        """
+        if not self.folder.exists():
+            self._count_file.write_bytes(b"%d" % _bucket_count(ids.count() * _BYTES_PER_ID))
+        buckets, folders = self._with_room_for(0), [by] if by else []
+        keys = ids.select(F.col("id").cast("string"), *folders).dropna(subset="id")
+        buckets.write(buckets.deal(keys), into or self.folder, folders)
+
+    def remove(self, ids: DataFrame, into: Location) -> list[str]:
+        """Name the files that hold ``ids``, and write what is left of them ``into`` a folder."""
+        buckets = self._with_room_for(0)
+        gone = buckets.deal(state_keys(ids)).hint("shuffle_hash")
+        stored = buckets.read(self.folder, STATE)
+        holding = stored.select("id", _FILE_NAME).join(gone, "id", "left_semi")
+        files = [name for (name,) in holding.select("file_name").distinct().collect()]
+        buckets.write(stored.where(F.col(_FILE_NAME).isin(files)).join(gone, "id", "anti"), into)
+        return files
+
+    def merge_tiers(self) -> None:
+        """Merge the files of every full tier, without a shuffle. A stop midway loses no id."""
+        while files := self._files_of_full_tiers():
+            buckets = self._buckets()
+            with patching(self.folder) as patch:
+                ids = buckets.read(self.folder, STATE).where(F.col(_FILE_NAME).isin(files))
+                buckets.write(ids.distinct(), patch.added)
+                patch.retired += files
+            log.info("%s: merged %d files", self.folder, len(files))
+
+    def _files_of_full_tiers(self) -> list[str]:
+        tiers = defaultdict(list)
+        for name, size in self.folder.file_sizes().items():
+            if (bucket := bucket_of(name)) is not None:
+                tier = math.ceil(math.log(max(size / LOWEST_TIER_BYTES, 1), FILES_PER_TIER))
+                tiers[bucket, tier].append(name)
+        return [name for names in tiers.values() if len(names) >= FILES_PER_TIER for name in names]
+
+    def _buckets(self) -> Buckets | None:
+        written = self._count_file.exists() and self._count_file.read_bytes()
+        return Buckets(["id"], int(written)) if written else None
+
+    def _with_room_for(self, further_ids: int) -> Buckets:
+        size, buckets = self.folder.size() + further_ids * _BYTES_PER_ID, self._buckets()
+        if buckets and size <= buckets.count * BUCKET_BYTES:
+            return buckets
+        return self._write_anew(_stored_keys(self.folder), size)
+
+    def _write_anew(self, ids: DataFrame, size: int) -> Buckets:
+        buckets = Buckets(["id"], _bucket_count(size))
+        with replacing(self.folder) as folder:
+            buckets.write(buckets.deal(state_keys(ids)).distinct(), folder)
+            (folder / self._count_file.name).write_bytes(b"%d" % buckets.count)
+        return buckets
+
+
+def _bucket_count(size: int) -> int:
+    return max(1, math.ceil(2 * size / BUCKET_BYTES))
+
+
+def _stored_keys(state: Location) -> DataFrame:
+    stored = read_if_written(state.spark.read, state)
+    return empty_table(state.spark, STATE) if stored is None else state_keys(stored)

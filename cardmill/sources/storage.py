@@ -7,13 +7,13 @@ import logging
 import os
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cached_property
-from urllib.parse import unquote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 from cardmill.session import shared_folder
@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 PathLike = str | os.PathLike
 
 VERSIONS_FOLDER = "_versions"
+# The file systems that a Python task can reach by itself.
+ARROW_SCHEMES = ("file", "hdfs", "viewfs", "s3", "s3a", "s3n", "gs")
 
 
 class Location(os.PathLike):
@@ -82,6 +84,11 @@ class Location(os.PathLike):
         entries = self._files.listStatus(self._path) if self.exists() else []
         return [self / name for name in sorted(entry.getPath().getName() for entry in entries)]
 
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each entry of this folder, by name."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        return {entry.getPath().getName(): entry.getLen() for entry in entries}
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -104,6 +111,27 @@ class Location(os.PathLike):
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"Cannot move {self} to {target}")
 
+    def join_files(self, parts: Sequence[Location]) -> None:
+        """Make this file out of one or more ``parts`` of one folder, which it uses up.
+
+        A file system that can, as HDFS does, joins them without moving a byte. On any other they
+        are copied through a small buffer.
+        """
+        first, *rest = parts
+        if rest and self._files.hasPathCapability(first._path, "fs.capability.paths.concat"):
+            path_type = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+            paths = self.spark.sparkContext._gateway.new_array(path_type, len(rest))
+            paths[:] = [part._path for part in rest]
+            self._files.concat(first._path, paths)
+        elif rest:
+            streams = getattr(self.spark._jvm, "org.apache.hadoop.io.IOUtils")
+            with closing(self._files.create(self._path, False)) as joined:
+                for part in parts:
+                    with closing(self._files.open(part._path)) as content:
+                        streams.copyBytes(content, joined, self._files.getConf(), False)
+            return
+        first.move_to(self)
+
     def merge_into(self, target: Location, tag: str = "") -> None:
         """Move this file or folder to ``target``, or if that is a folder, its files into it.
 
@@ -119,9 +147,9 @@ class Location(os.PathLike):
                 child.merge_into(target / re.sub("^part-", f"part-{tag}", child.name), tag)
 
 
-def last_names(uri: str, count: int) -> str:
-    """The last ``count`` names of a file's address, as a relative path."""
-    return "/".join(map(unquote, uri.split("/")[-count:]))
+def arrow_file_system(uri: str) -> tuple[FileSystem, str]:
+    """For use inside a task: the file system and the path of a :attr:`Location.uri`."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
 def side_table(output: PathLike, kind: str) -> str:
@@ -193,7 +221,8 @@ def patching(target: Location) -> Iterator[Patch]:
     patch = Patch(version / "added")
     patch.added.make_folder()
     yield patch
-    (version / "retired.json").write_bytes(json.dumps(patch.retired).encode())
+    present = [entry for entry in patch.retired if (target / entry).exists()]
+    (version / "retired.json").write_bytes(json.dumps(present).encode())
     target.move_to(version / "patched")
     _finish_patch(version, target)
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructField, StructType
 
 from cardmill.plans.evaluation import observed
 from cardmill.schemas import TABLES
@@ -72,12 +72,13 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and types; missing ones are null."""
     types = {field.name: field.dataType for field in rows.schema}
 
-    def conformed(name: str, kind: DataType) -> Column | str:
-        if types.get(name) == kind:
-            return quoted(name)
-        return (F.col(quoted(name)) if name in types else F.lit(None)).cast(kind).alias(name)
+    def conformed(field: StructField) -> Column | str:
+        if types.get(field.name) == field.dataType:
+            return quoted(field.name)
+        value = F.col(quoted(field.name)) if field.name in types else F.lit(None)
+        return value.cast(field.dataType).alias(field.name, metadata=field.metadata)
 
-    return rows.select(*[conformed(field.name, field.dataType) for field in schema])
+    return rows.select(*map(conformed, schema))
 
 
 def write_table(rows: DataFrame, path: PathLike, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -10,10 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardmill.functions.numbers import parse_digits
 from cardmill.operators.listings import listed_ids
+from cardmill.plans.partitioning import shuffle_partitions
 from cardmill.schemas import CATALOG_RESPONSES, DISCOVERED_ID
+from cardmill.sources.buckets import Buckets
 from cardmill.sources.state import read_state
-from cardmill.sources.storage import Location, PathLike
-from cardmill.sources.tables import read_or_empty, snapshot
+from cardmill.sources.storage import Location, PathLike, scratch_folder
+from cardmill.sources.tables import read_or_empty
 from cardmill.streaming.running import AVAILABLE_NOW, Pace
 
 _BATCHES_IN_MEMORY = 200
@@ -33,14 +35,16 @@ def stream_discovered_ids(
 ) -> StreamingQuery:
     """Append each listed id that is not loaded to the Parquet folder ``output``, exactly once.
 
-    The loader's state is read once, as it is when the query starts. Each task keeps one sighting
-    of an id before the shuffle, and only ids never seen before are looked up in the state.
+    The loader's state is copied once into buckets, as it is when the query starts. Each task keeps
+    one sighting of an id before the shuffle, and only ids never seen before go to their bucket to
+    be looked up. No batch shuffles or broadcasts the state.
     """
     responses = pace.reader(spark).schema(CATALOG_RESPONSES).parquet(str(response_log))
     sightings = listed_ids(responses).where("id > 0").select(*DISCOVERED_ID.names)
     reduced = sightings.mapInArrow(one_sighting_per_id, DISCOVERED_ID)
-    loaded = _loaded_ids(spark, state_path)
-    first_seen = reduced.dropDuplicates(["id"]).join(loaded, "id", "left_anti")
+    buckets = Buckets(["id"], shuffle_partitions(spark))
+    loaded = _loaded_ids(spark, state_path, buckets)
+    first_seen = buckets.absent(reduced.dropDuplicates(["id"]), loaded)
     writer = first_seen.writeStream.format("parquet").option("path", str(output))
     return pace.start(writer, Location(spark, output) / "_progress")
 
@@ -52,8 +56,10 @@ def one_sighting_per_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield from first.rename_columns(DISCOVERED_ID.names).to_batches()
 
 
-def _loaded_ids(spark: SparkSession, state_path: PathLike) -> DataFrame:
+def _loaded_ids(spark: SparkSession, state_path: PathLike, buckets: Buckets) -> DataFrame:
     """The state as integers. A value such as "0123" is the decimal text of no id, and drops out."""
     number = parse_digits(F.col("id"))
-    state = read_state(spark, state_path)
-    return snapshot(state.where(number.cast("string") == F.col("id")).select(number.alias("id")))
+    state, copy = read_state(spark, state_path), scratch_folder(spark, "loaded")
+    ids = state.where(number.cast("string") == F.col("id")).select(number.alias("id"))
+    buckets.write(buckets.deal(ids), copy)
+    return buckets.read(copy, ids.schema)

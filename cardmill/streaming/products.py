@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardmill.jobs.load import Loader, LoadOptions
 from cardmill.sources.dataset import ProductDataset, require_codec
-from cardmill.sources.feeds import scan_runs
+from cardmill.sources.feeds import DONE_SUFFIX, landed_runs, read_runs, scan_runs
 from cardmill.sources.lines import with_line_order
 from cardmill.sources.storage import Location, PathLike
 from cardmill.streaming.running import Pace
@@ -18,21 +18,48 @@ def stream_products(
     progress: PathLike,
     options: LoadOptions | None = None,
     poll_every: str | None = None,
+    *,
+    wait_for_marker: bool = False,
 ) -> StreamingQuery:
     """Append each new run in ``landing``, a file or folder such as ``run-7``, as one load.
 
-    Move a run into place whole, so that all its lines come in one micro-batch. The ids seen so far
-    are the dataset's own state, which batch loads share, and which makes a replayed run add
-    nothing. ``progress`` lies outside the dataset so that it survives a compaction.
+    With ``wait_for_marker``, a run's parts may land at any pace. It is loaded, whole and once, when
+    its writer has put an empty file such as ``run-7.done`` beside it, and does not hold up later
+    runs until then. Otherwise a run has to be moved into place whole.
+
+    The ids seen so far are the dataset's own state, which batch loads share, and which makes a
+    replayed run add nothing. ``progress`` lies outside the dataset, to survive a compaction.
     """
     options = options or LoadOptions()
     require_codec(spark, options.compression)
+    pace, progress = Pace(poll_every), Location(spark, progress)
+
+    def append(lines: DataFrame, batch: int) -> None:
+        Loader(ProductDataset(spark, dataset_path), options).append_runs(lines, f"batch-{batch}")
+
+    def load_lines(lines: DataFrame, batch: int) -> None:
+        files = [path for (path,) in lines.select("file").distinct().collect()]
+        append(with_line_order(lines, files), batch)
+
+    def load_marked_runs(markers: DataFrame, batch: int) -> None:
+        # An empty marker starts a batch but has no row in it, so the folder itself is asked.
+        done = landed_runs(Location(spark, landing), only_done=True)
+        if claimed := _claim(set(done), batch, progress / "runs"):
+            append(read_runs(spark, *[entry for run in claimed for entry in done[run]]), batch)
+
+    if wait_for_marker:
+        markers = pace.reader(spark).text(
+            str(landing), pathGlobFilter=f"*{DONE_SUFFIX}", recursiveFileLookup=True
+        )
+        return pace.start(markers.writeStream.foreachBatch(load_marked_runs), progress)
+    lines = scan_runs(pace.reader(spark), str(landing))
+    return pace.start(lines.writeStream.foreachBatch(load_lines), progress)
 
-    def load(batch: DataFrame, number: int) -> None:
-        loader = Loader(ProductDataset(spark, dataset_path), options)
-        files = [path for (path,) in batch.select("file").distinct().collect()]
-        loader.append_runs(with_line_order(batch, files), label=f"batch-{number}")
 
-    pace = Pace(poll_every)
-    lines = scan_runs(pace.reader(spark), landing)
-    return pace.start(lines.writeStream.foreachBatch(load), Location(spark, progress))
+def _claim(runs: set[int], batch: int, receipts: Location) -> set[int]:
+    """The ``runs`` that no earlier batch has taken. A batch that is replayed gets its own again."""
+    taken = (map(int, receipt.name.split("@")) for receipt in receipts.children())
+    claimed = runs - {run for run, taker in taken if taker != batch}
+    for run in claimed:
+        (receipts / f"{run}@{batch}").write_bytes(b"")
+    return claimed

@@ -3,6 +3,7 @@
 import json
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -110,6 +111,37 @@ def plan_of(result: DataFrame) -> str:
     return jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that gets, when the block ends, the plan of every query that ran within it."""
+
+    def executions() -> dict:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        listed = store.executionsList(max(0, store.executionsCount() - 100), 100)
+        return {each.executionId(): each for each in map(listed.apply, range(listed.size()))}
+
+    plans, last = [], max(executions(), default=-1)
+    with settings(spark, {"spark.sql.ui.explainMode": "simple"}):
+        yield plans
+    plans += [run.physicalPlanDescription() for key, run in executions().items() if key > last]
+
+
+def steps_up_to_join(plans: Iterable[str], scan: str) -> list[list[str]]:
+    """For each scan whose line has the text ``scan``: the steps above it, up to the first join."""
+    found = []
+    for plan in plans:
+        above = {}
+        for indent, step, rest in re.findall(r"(?m)^([ :+-]*)(?:\*\(\d+\) )?(\w+)(.*)", plan):
+            above = {depth: name for depth, name in above.items() if depth < len(indent)}
+            if step == "FileScan" and scan in rest:
+                names = list(reversed(above.values()))
+                joins = [place for place, name in enumerate(names) if name.endswith("Join")]
+                found += [names[: place + 1] for place in joins[:1]]
+            above[len(indent)] = step
+    return found
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

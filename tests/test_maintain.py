@@ -8,8 +8,9 @@ from cardmill.errors import DatasetError
 from cardmill.jobs import maintain
 from cardmill.jobs.load import load_products
 from cardmill.schemas import RAW_DATASET
-from cardmill.sources.dataset import Layout, ProductDataset
-from cardmill.sources.state import read_state
+from cardmill.sources.dataset import ProductDataset
+from cardmill.sources.layout import Layout
+from cardmill.sources.state import IdState, read_state
 from cardmill.sources.storage import Location, finish_swap, patching
 from tests.support import column_of, files_in, frame, product, record, rows_of, write_feed
 
@@ -65,7 +66,7 @@ def test_an_upsert_that_stops_midway_leaves_the_old_dataset(dataset, recrawl, mo
         raise InterruptedError
 
     before = files_in(dataset.folder)
-    monkeypatch.setattr(maintain, "extend_state", stop)
+    monkeypatch.setattr(IdState, "extend", stop)
     with pytest.raises(InterruptedError):
         maintain.upsert_products(recrawl, dataset.folder)
     assert files_in(dataset.folder) == before

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
+from cardmill.jobs.load import load_runs
 from cardmill.queries import streams
 from cardmill.queries.sql_files import read_sql
 from cardmill.schemas import CONTENT, INFO, TABLES
@@ -24,6 +25,7 @@ from tests.support import (
     at,
     card_payload,
     column_of,
+    executed_plans,
     frame,
     listing,
     product,
@@ -31,6 +33,7 @@ from tests.support import (
     response,
     rows_of,
     run_sql,
+    steps_up_to_join,
     write_feed,
 )
 
@@ -43,6 +46,46 @@ def land(folder: Path, table: str, rows) -> None:
     pq.write_table(arrow_table(TABLES[table], rows), folder / name)
 
 
+def assert_joined_in_place(plans) -> None:
+    """The one bucketed table is a state; it reaches its join without a shuffle or a broadcast."""
+    ways = steps_up_to_join(plans, "Bucketed: true")
+    assert ways and not any("Exchange" in step for steps in ways for step in steps)
+
+
+def test_a_run_that_lands_in_parts_waits_for_its_marker_and_equals_one_append(
+    spark, tmp_path, monkeypatch
+):
+    landing, dataset = tmp_path / "landing", ProductDataset(spark, tmp_path / "dataset")
+
+    def catch_up():
+        paths = landing, dataset.folder, tmp_path / "progress"
+        stream_products(spark, *paths, wait_for_marker=True).awaitTermination()
+
+    def stop(*arguments):
+        raise InterruptedError
+
+    write_feed(landing / "run-1.jsonl", [product(1)])
+    write_feed(landing / "run-2" / "a.jsonl", [product(1, price=2), product(2, price=2)])
+    (landing / "run-1.done").touch()
+    catch_up()
+    assert column_of(dataset.read(), "id") == [1]
+
+    # The cut line is made up for the test.
+    write_feed(landing / "run-2" / "b.jsonl", ["{cut", product(3), product(2, price=3)])
+    (landing / "run-2.done").touch()
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(ProductDataset, "append_in_turn", stop)
+        catch_up()
+    with executed_plans(spark) as plans:
+        catch_up()
+    assert_joined_in_place(plans)
+
+    load_runs(spark, landing, tmp_path / "at once")
+    assert rows_of(dataset.read()) == rows_of(ProductDataset(spark, tmp_path / "at once").read())
+    assert rows_of(dataset.read(), "id", "price", "shard") == [(1, 100, 0), (2, 3, 3), (3, 100, 2)]
+    assert spark.read.parquet(str(dataset.quarantine_folder)).count() == 1
+
+
 def test_keyed_table_takes_the_latest_batch_and_tolerates_replays(spark, tmp_path):
     schema = "key int, value string"
     columns, fold = StructType.fromDDL(schema), latest_by(["key"])
@@ -169,7 +212,9 @@ def test_a_discovered_id_is_handed_out_once(spark, tmp_path):
         listing(1, 1, 1, [1, "1", 2, 3, 0, -4]), listing(2, 2, 1, [3, 5], fetched_at=at(-1e6))
     ):
         land(log, "catalog_responses", [page, page, listing(9, 1, 2, [6], status=429)])
-        listings.stream_discovered_ids(spark, log, state, output).awaitTermination()
+        with executed_plans(spark) as plans:
+            listings.stream_discovered_ids(spark, log, state, output).awaitTermination()
+        assert_joined_in_place(plans)
     assert rows_of(listings.read_discovered_ids(spark, output)) == [(1, 1), (3, 1), (5, 2)]
 
 
