@@ -1,12 +1,14 @@
 """Crawls: ask for whatever a request log still lacks, and add the answers to it.
 
-Starting and resuming are the same call. Answers are committed in waves, so a stopped crawl repeats
-at most the requests of one wave.
+Starting and resuming are the same call. Requests go out in waves, within which every task commits
+its answers batch by batch. A lost task or a stopped crawl thus repeats at most the batches under
+way. Only on a file system that Python tasks cannot reach is a wave committed as a whole.
 """
 
 import logging
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,13 @@ from cardmill.operators.requests import (
 )
 from cardmill.plans.evaluation import checkpoint, checkpoint_counting, observed
 from cardmill.schemas import CARD, CONTENT, INFO, LISTING_LOG, RESPONSES
-from cardmill.sources.storage import Location, PathLike, set_aside_uncommitted, working_folder
+from cardmill.sources.storage import (
+    ARROW_SCHEMES,
+    Location,
+    PathLike,
+    set_aside_uncommitted,
+    working_folder,
+)
 from cardmill.sources.tables import read_or_empty, write_table
 from cardmill.sources.transport import Client
 
@@ -47,12 +55,10 @@ def fetch_responses(
     spark = ids.sparkSession
     chain_by = ["nm_id", "source"]
 
-    def send(owed: DataFrame) -> DataFrame:
-        return client.send(plan_owed_requests(owed, endpoints), chain_by, RESPONSES)
-
     def fetch(progress: DataFrame, sources: list[str], last_id: int) -> int:
         owed = owed_after(ids, progress, endpoints).where(F.col("source").isin(sources))
-        return _log_answers(_waves(owed, chain_by, wave_size), send, response_log, last_id)
+        waves = (plan_owed_requests(wave, endpoints) for wave in _waves(owed, chain_by, wave_size))
+        return _log_answers(client, waves, chain_by, RESPONSES, response_log, last_id)
 
     saved, saved_id = _open_log(spark, response_log, RESPONSES)
     progress = checkpoint(crawl_progress(saved)) if saved_id else crawl_progress(saved)
@@ -81,16 +87,14 @@ def fetch_listing_pages(
     """
     spark = categories.sparkSession
     chain_by = ["cat_id", "page"]
-
-    def send(owed: DataFrame) -> DataFrame:
-        once = {"attempt": F.lit(1), "wait_if_limited_s": F.lit(rate_limit_wait_s)}
-        return client.send(owed.withColumns(once), chain_by, LISTING_LOG)
+    once = {"attempt": F.lit(1), "wait_if_limited_s": F.lit(rate_limit_wait_s)}
 
     saved, last_id = _open_log(spark, response_log, LISTING_LOG)
     for region in (listings.BASE_REGION, listings.FALLBACK_REGION):
         owed = listings.pending_catalog_requests(categories, saved, endpoint, pages, known_pages)
-        waves = _waves(owed.where(F.col("region_rank") == region), chain_by, wave_size)
-        last_id = _log_answers(waves, send, response_log, last_id)
+        owed = owed.where(F.col("region_rank") == region).withColumns(once)
+        waves = _waves(owed, chain_by, wave_size)
+        last_id = _log_answers(client, waves, chain_by, LISTING_LOG, response_log, last_id)
         saved = read_or_empty(spark, response_log, LISTING_LOG)
     return saved
 
@@ -117,19 +121,24 @@ def _waves(owed: DataFrame, keys: Sequence[str], wave_size: int) -> Iterator[Dat
 
 
 def _log_answers(
+    client: Client,
     waves: Iterator[DataFrame],
-    send: Callable[[DataFrame], DataFrame],
+    chain_by: Sequence[str],
+    schema: StructType,
     response_log: PathLike,
     last_id: int,
 ) -> int:
     """Send each wave and append its answers, numbered above ``last_id``. Gives the last number."""
     for wave in waves:
-        answers, written = observed(
-            send(wave).withColumn("response_id", F.monotonically_increasing_id() + (last_id + 1)),
-            answers=F.count("*"),
-            last_id=F.max("response_id"),
-        )
-        answers.write.parquet(str(response_log), mode="append")
-        last_id = written.get["last_id"] or last_id
-        log.info("Saved %d answers to %s", written.get["answers"], response_log)
+        folder = Location(wave.sparkSession, response_log)
+        if urlsplit(folder.uri).scheme in ARROW_SCHEMES:
+            files = client.send_saving(wave, chain_by, schema, folder, last_id + 1)
+            count, last = files.agg(F.sum("answers"), F.max("last_id")).first()
+        else:
+            answers = client.send(wave, chain_by, schema, last_id + 1)
+            answers, written = observed(answers, count=F.count("*"), last=F.max("response_id"))
+            answers.write.parquet(str(folder), mode="append")
+            count, last = written.get["count"], written.get["last"]
+        last_id = last or last_id
+        log.info("Saved %d answers to %s", count or 0, folder)
     return last_id

@@ -4,16 +4,18 @@ import random
 import time
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from http import HTTPStatus
 from http.client import HTTPException
-from itertools import chain
+from itertools import batched, chain
 from typing import Any, NamedTuple
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +24,11 @@ from pyspark.sql.types import StructType
 
 from cardmill.errors import ConfigurationError
 from cardmill.functions.json_walk import decode_or_none
+from cardmill.sources.storage import Location, arrow_file_system
 
 USER_AGENT = "Mozilla/5.0 (compatible; cardmill)"
 
-# A task hands its answers to Spark after this many chains, which bounds the bodies that it holds.
-_CHAINS_PER_BATCH = 1_000
+_IDS_PER_TASK = 2**33
 
 
 class Reply(NamedTuple):
@@ -71,7 +73,8 @@ class Client:
     ``transport`` is called with a request's row and the timeout, from several threads. It reports
     a network failure by raising ``OSError`` or in ``Reply.error``; anything else that it raises is
     logged as ``fatal`` and ends that chain only. ``enrich`` may add columns to the requests for the
-    transport to read, such as a proxy per host. A rerun task sends its requests again.
+    transport to read, such as a proxy per host. A task holds the answers of ``chains_per_batch``
+    chains at a time.
     """
 
     transport: Transport = http_get
@@ -80,19 +83,65 @@ class Client:
     jitter_s: float = 0.5
     wait: bool = True
     enrich: Callable[[DataFrame], DataFrame] | None = None
+    chains_per_batch: int = 1_000
 
     def __post_init__(self) -> None:
-        if self.max_concurrent < 1:
-            raise ConfigurationError("max_concurrent must be at least 1")
+        if min(self.max_concurrent, self.chains_per_batch) < 1:
+            raise ConfigurationError("max_concurrent and chains_per_batch must be at least 1")
 
-    def send(self, requests: DataFrame, chain_by: Sequence[str], log: StructType) -> DataFrame:
+    def send(
+        self, requests: DataFrame, chain_by: Sequence[str], log: StructType, first_id: int = 1
+    ) -> DataFrame:
         """A row with the columns of ``log`` for each request that is sent. Save it before use.
 
         Requests with equal ``chain_by`` columns form a chain, which is tried in ``attempt`` order
         until an answer is ok. After a failure it pauses for ``wait_after_s``, or after status 429
         for ``wait_if_limited_s`` if that is more. ``max_concurrent`` chains run at a time over the
-        whole cluster.
+        whole cluster. Each answer has a ``response_id`` of ``first_id`` or more.
         """
+        chains, tasks = self._chains(requests, chain_by)
+        sender, schema = replace(self, enrich=None), to_arrow_schema(log)
+
+        def send_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for ids, some in sender._numbered(batches, first_id):
+                yield sender._answers(some, ids, tasks, schema)
+
+        return chains.mapInArrow(send_chains, log)
+
+    def send_saving(
+        self,
+        requests: DataFrame,
+        chain_by: Sequence[str],
+        log: StructType,
+        folder: Location,
+        first_id: int = 1,
+    ) -> DataFrame:
+        """Like :meth:`send`, but each task commits each batch of answers as a file in ``folder``.
+
+        A batch and the name of its file depend on the requests alone. A task that is run again
+        skips the files that are there, and so repeats one batch at most. The result has the number
+        of ``answers`` and the ``last_id`` of each file. Executors reach the folder through Arrow's
+        file systems.
+        """
+        chains, tasks = self._chains(requests, chain_by)
+        sender, schema, uri = replace(self, enrich=None), to_arrow_schema(log), folder.uri
+        folder.make_folder()
+
+        def save_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, root = arrow_file_system(uri)
+            for ids, some in sender._numbered(batches, first_id):
+                path, draft = f"{root}/part-{ids.start:019d}.parquet", f"{root}/_{uuid.uuid4()}"
+                if not files.get_file_info(path).is_file:
+                    answers = pa.table(sender._answers(some, ids, tasks, schema))
+                    pq.write_table(answers, draft, filesystem=files)
+                    files.move(draft, path)
+                saved = pq.read_metadata(path, filesystem=files).num_rows
+                yield pa.record_batch({"answers": [saved], "last_id": [ids[-1]]})
+
+        return chains.mapInArrow(save_chains, "answers long, last_id long")
+
+    def _chains(self, requests: DataFrame, chain_by: Sequence[str]) -> tuple[DataFrame, int]:
+        """A row for each ``chain``, in a fixed order, and the number of tasks that share them."""
         requests = self.enrich(requests) if self.enrich else requests
         tasks = min(self.max_concurrent, requests.sparkSession.sparkContext.defaultParallelism)
         request = F.struct("attempt", *[name for name in requests.columns if name != "attempt"])
@@ -100,21 +149,30 @@ class Client:
             requests.repartition(tasks, *chain_by)
             .groupBy(*chain_by)
             .agg(F.sort_array(F.collect_list(request)).alias("chain"))
+            .sortWithinPartitions(*chain_by)
         )
-        sender, schema = replace(self, enrich=None), to_arrow_schema(log)
-
-        def send_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # The allowed requests are dealt out to the tasks, so together they never exceed them.
-            lanes = range(TaskContext.get().partitionId(), sender.max_concurrent, tasks)
-            with ThreadPoolExecutor(len(lanes)) as pool:
-                each = pool.map if len(lanes) > 1 else map
-                for batch in batches:
-                    for start in range(0, len(batch), _CHAINS_PER_BATCH):
-                        some = batch["chain"].slice(start, _CHAINS_PER_BATCH).to_pylist()
-                        sent = chain.from_iterable(each(sender.try_in_turn, some))
-                        yield pa.RecordBatch.from_pylist(list(sent), schema)
-
-        return chains.select("chain").mapInArrow(send_chains, log)
+        return chains.select("chain"), tasks
+
+    def _numbered(
+        self, batches: Iterator[pa.RecordBatch], first_id: int
+    ) -> Iterator[tuple[range, Sequence[Sequence[Request]]]]:
+        """This task's chains in batches, each with a number for every request that it may send."""
+        start = first_id + TaskContext.get().partitionId() * _IDS_PER_TASK
+        chains = chain.from_iterable(batch["chain"].to_pylist() for batch in batches)
+        for some in batched(chains, self.chains_per_batch):
+            ids = range(start, start := start + sum(map(len, some)))
+            yield ids, some
+
+    def _answers(
+        self, chains: Sequence[Sequence[Request]], ids: range, tasks: int, schema: pa.Schema
+    ) -> pa.RecordBatch:
+        # The allowed requests are dealt out to the tasks, so together they never exceed them.
+        lanes = range(TaskContext.get().partitionId(), self.max_concurrent, tasks)
+        with ThreadPoolExecutor(len(lanes)) as pool:
+            each = pool.map if len(lanes) > 1 else map
+            sent = chain.from_iterable(each(self.try_in_turn, chains))
+            entries = [entry | {"response_id": number} for entry, number in zip(sent, ids)]
+        return pa.RecordBatch.from_pylist(entries, schema)
 
     def try_in_turn(self, requests: Sequence[Request]) -> list[dict]:
         """Send the requests of one chain until an answer is ok, and give a log entry for each."""

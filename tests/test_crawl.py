@@ -9,13 +9,16 @@ import urllib.response
 from itertools import accumulate
 
 import pytest
+from pyspark.errors import PythonException
 
+from cardmill.jobs import crawl
 from cardmill.jobs.crawl import fetch_listing_pages, fetch_responses
 from cardmill.operators.listings import ListingEndpoint
 from cardmill.operators.requests import Endpoints, owed_requests, plan_requests
 from cardmill.operators.responses import classify_responses, failed_ids, first_success
 from cardmill.schemas import CARD, CONTENT, INFO, RESPONSES
 from cardmill.sources import transport
+from cardmill.sources.storage import Location
 from cardmill.sources.transport import Client, Reply, http_get
 from tests.support import card_payload, column_of, frame, response, rows_of
 
@@ -137,6 +140,50 @@ def test_a_resumed_crawl_repeats_no_saved_request(spark, tmp_path):
     assert failed_ids(log).isEmpty()
 
 
+def dying_client(asked, fatal_id):
+    """Notes each id in the file ``asked``, and ends its task when first asked for ``fatal_id``."""
+
+    def answer(request, timeout_s):
+        earlier = asked.read_text() if asked.exists() else ""
+        asked.write_text(f"{earlier}{request['nm_id']} ")
+        if request["nm_id"] == fatal_id and str(fatal_id) not in earlier.split():
+            raise SystemExit("the executor is lost")
+        return Reply(200, DESCRIBED)
+
+    return Client(answer, max_concurrent=1, chains_per_batch=4)
+
+
+def test_a_task_that_is_run_again_repeats_one_batch_at_most(spark, tmp_path):
+    requests, log = spark.range(14).selectExpr("id AS nm_id", "1 AS attempt"), tmp_path / "log"
+    client = dying_client(tmp_path / "asked", 9)
+
+    def run_task():
+        return rows_of(client.send_saving(requests, ["nm_id"], RESPONSES, Location(spark, log)))
+
+    with pytest.raises(PythonException):
+        run_task()
+    assert run_task() == [(2, 14), (4, 4), (4, 8), (4, 12)]
+    assert (tmp_path / "asked").read_text().split() == [*map(str, [*range(10), *range(8, 14)])]
+    saved = rows_of(spark.read.parquet(str(log)), "response_id", "nm_id")
+    assert saved == list(enumerate(range(14), 1))
+
+
+def test_a_crawl_that_stops_within_a_wave_keeps_its_finished_batches(spark, tmp_path):
+    ids, client = ids_of(spark, *range(1, 8)), dying_client(tmp_path / "asked", 6)
+    with pytest.raises(PythonException):
+        fetch_responses(ids, tmp_path / "log", client)
+    log = fetch_responses(ids, tmp_path / "log", client)
+    assert attempts_in(log) == {(n, source): 1 for n in range(1, 8) for source in (CARD, INFO)}
+    assert (tmp_path / "asked").read_text().replace(" ", "") == "11223344556" + "556677"
+
+
+def test_a_log_that_tasks_cannot_reach_is_written_by_spark(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(crawl, "ARROW_SCHEMES", ())
+    log = fetch_responses(ids_of(spark, 2), tmp_path / "log", market())
+    assert attempts_in(log) == {(2, CARD): 3, (2, INFO): 3, (2, CONTENT): 3}
+    assert len(set(column_of(log, "response_id"))) == 9
+
+
 @pytest.mark.parametrize("limit", [3, 20])
 def test_concurrency_is_capped_over_all_tasks(spark, limit):
     def slow(request, timeout_s):
