@@ -100,6 +100,7 @@ def discover_product_ids(
     output: PathLike,
     *,
     as_array: bool = False,
+    one_file: bool = False,
     strict: bool = False,
     client: Client | None = None,
     pages: int = 1,
@@ -127,4 +128,5 @@ def discover_product_ids(
     _, failed = write_counting(settled.where("NOT success").select("cat_id", "page"), report)
     if failed:
         log.warning("%d listing pages failed and are left out; see %s", failed, report)
-    return export_ids(settled.select(F.explode("ids").alias("id")), output, as_array=as_array)
+    listed = settled.select(F.explode("ids").alias("id"))
+    return export_ids(listed, output, as_array=as_array, one_file=one_file)

@@ -7,7 +7,7 @@ from cardmill.errors import InputError
 from cardmill.functions.text import is_blank
 from cardmill.plans.ordering import with_position
 from cardmill.sources.lines import UTF_8, read_lines, write_lines
-from cardmill.sources.storage import PathLike
+from cardmill.sources.storage import Location, PathLike, replacing, working_folder
 
 
 def read_id_lines(spark: SparkSession, path: PathLike, encoding: str = UTF_8) -> DataFrame:
@@ -30,17 +30,26 @@ def write_id_list(ids: DataFrame, path: PathLike, column: str = "nm_id") -> int:
     return write_lines(ids.select(F.col(column).cast("string")), path)
 
 
-def export_ids(ids: DataFrame, path: PathLike, *, as_array: bool = False) -> DataFrame:
+def export_ids(
+    ids: DataFrame, path: PathLike, *, as_array: bool = False, one_file: bool = False
+) -> DataFrame:
     """Write the distinct values of ``id`` in numeric order, and give them with their ``position``.
 
     The default is JSONL. With ``as_array`` it is one JSON array. Either way the tasks write side by
-    side, and the document is the folder's parts in order, as ``cat part-*`` gives them.
+    side, and the document is the folder's parts in order, as ``cat part-*`` gives them. With
+    ``one_file`` the parts are then joined into the file ``path``; see :meth:`Location.join_files`.
     """
     ranked = with_position(ids.select("id").dropna().distinct(), ["id"])
-    if as_array:
-        write_lines(_array_lines(ranked), path)
-    else:
-        write_id_list(ranked, path, "id")
+    lines = _array_lines(ranked) if as_array else ranked.select(F.col("id").cast("string"))
+    if not one_file:
+        write_lines(lines, path)
+        return ranked
+    target = Location(ids.sparkSession, path)
+    with replacing(target) as file, working_folder(target.spark, inside=file.parent) as work:
+        write_lines(lines, work / "parts")
+        parts = [part for part in (work / "parts").children() if part.name.startswith("part-")]
+        (work / "joined").join_files(sorted(parts, key=lambda part: (len(part.name), part.name)))
+        (work / "joined").move_to(file)
     return ranked
 
 

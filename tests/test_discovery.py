@@ -152,3 +152,15 @@ def test_many_tasks_write_the_ids_as_one_json_array(spark, tmp_path, ids):
     id_files.export_ids(frame(spark, "id long", zip(ids)), tmp_path / "ids", as_array=True)
     assert json.loads("".join(lines_in(tmp_path / "ids"))) == sorted(set(ids))
     assert len(list((tmp_path / "ids").glob("part-*"))) >= min(len(set(ids)), 8)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_the_parts_of_an_export_can_be_joined_into_one_file(spark, tmp_path):
+    file = tmp_path / "export" / "ids.json"
+    for count in (5_000, 0, 1):
+        id_files.export_ids(spark.range(count), file, as_array=True, one_file=True)
+        assert json.loads(file.read_text()) == list(range(count))
+    for count in (0, 50):
+        id_files.export_ids(spark.range(count), file, one_file=True)
+        assert file.read_text().split() == [*map(str, range(count))]
+    assert {entry.name for entry in file.parent.glob("[!.]*")} == {"ids.json", "_versions"}
