@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from cardmill.operators import documents, sketches
+from cardmill.operators import attributes, documents, sketches
 from cardmill.sources.storage import PathLike
 from cardmill.sources.tables import write_counting
 
@@ -32,6 +32,13 @@ def publish_index_docs(
     return table
 
 
+def publish_attributes(payloads: DataFrame, products: DataFrame, output: PathLike) -> DataFrame:
+    """Replace ``output`` with the products' attributes, and give the search filters they make."""
+    table, written = write_counting(attributes.product_attributes(payloads, products), output)
+    log.info("Wrote %d product attributes to %s", written, output)
+    return attributes.attribute_facets(table)
+
+
 def record_crawl_reach(records: DataFrame, summaries: PathLike) -> DataFrame:
     """Add the sketches of some crawls to ``summaries``, and estimate the reach of all saved there.
 

@@ -46,3 +46,12 @@ def keyword_search(spark: SparkSession, tables: str) -> DataFrame:
     queries = typed.selectExpr("selector_id AS query_id", "name AS text")
     found = search.keyword_search(read_table(spark, tables, "products"), queries)
     return found.withColumnRenamed("query_id", "selector_id")
+
+
+def attribute_facets(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the attributes in archived info cards, and count their values in each category."""
+    return publish.publish_attributes(
+        read_table(spark, tables, "payloads"),
+        read_table(spark, tables, "products"),
+        scratch_folder(spark, "attributes"),
+    )
