@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from cardmill.errors import CardmillError
-from cardmill.jobs import discover, extract, id_files, ingest, load, maintain
+from cardmill.jobs import discover, extract, id_files, ingest, load, maintain, reshape
 from cardmill.operators.listings import ListingEndpoint
 from cardmill.operators.requests import Endpoints
 from cardmill.queries import all_queries
@@ -60,6 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
     discovering.add_argument("--name", action="append", default=[], help="a category name")
     discovering.add_argument("--pages", type=int, default=1, help="pages to fetch per category")
     discovering.add_argument("--array", action="store_true", help="write one JSON array")
+    discovering.add_argument("--one-file", action="store_true", help="join the parts at the end")
     _add_fetch_options(discovering)
 
     extracting = command("extract", _extract, "ids", "log", "feed")
@@ -78,8 +79,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     streaming = command("stream", _stream, "landing", "dataset", "progress")
     streaming.add_argument("--poll-every", help='keep running, and look this often: "1 minute"')
+    streaming.add_argument(
+        "--wait-for-marker", action="store_true", help="load run-7 only once run-7.done is there"
+    )
     _add_load_options(streaming)
 
+    withdrawing = command("rollback", _rollback, "landing", "dataset")
+    withdrawing.add_argument("--run-id", type=int, required=True)
+
     command("upsert", _upsert, "records", "dataset")
 
     retiring = command("retire", _retire, "records", "dataset")
@@ -89,6 +96,13 @@ def build_parser() -> argparse.ArgumentParser:
     compacting.add_argument("--file-bytes", type=int, default=maintain.TARGET_FILE_BYTES)
     compacting.add_argument("--keep-layout", action="store_true", help="keep the partition folders")
 
+    unifying = command("unify-types", _unify_types, "dataset")
+    unifying.add_argument("--mode", choices=list(load.MODES), default="raw")
+
+    moving = command("repartition", _repartition, "dataset")
+    moving.add_argument("--partition-by", nargs="*", required=True, metavar="COLUMN")
+    moving.add_argument("--plain-folders", action="store_true", help="keep Spark's folder names")
+
     querying = command("query", _query, "tables")
     querying.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
     querying.add_argument("--output", metavar="PATH", help="write Parquet instead of a preview")
@@ -108,7 +122,8 @@ def _add_fetch_options(parser: argparse.ArgumentParser) -> None:
 def _add_load_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--mode", choices=list(load.MODES), default="raw")
     parser.add_argument("--compression", choices=CODECS, default=DEFAULT_CODEC)
-    parser.add_argument("--partition-by", nargs="+", default=(), metavar="COLUMN")
+    parser.add_argument("--partition-by", nargs="+", metavar="COLUMN")
+    parser.add_argument("--exact-folders", action="store_true", help="escape texts in folder names")
     parser.add_argument("--keep-extras", action="store_true", help="keep undeclared members")
 
 
@@ -122,7 +137,7 @@ def _extract_options(arguments: Arguments) -> dict:
 
 
 def _load_options(arguments: Arguments) -> dict:
-    names = ("mode", "compression", "partition_by", "keep_extras")
+    names = ("mode", "compression", "partition_by", "keep_extras", "exact_folders")
     return {name: getattr(arguments, name) for name in names}
 
 
@@ -142,6 +157,7 @@ def _discover(spark: SparkSession, arguments: Arguments) -> None:
         arguments.log,
         arguments.output,
         as_array=arguments.array,
+        one_file=arguments.one_file,
         strict=True,
         client=Client(max_concurrent=arguments.max_concurrent) if arguments.endpoints else None,
         pages=arguments.pages,
@@ -172,7 +188,14 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     """Append the feed runs that have landed since the last call."""
     paths = (arguments.landing, arguments.dataset, arguments.progress)
     options = load.LoadOptions(**_load_options(arguments))
-    stream_products(spark, *paths, options, arguments.poll_every).awaitTermination()
+    stream_products(
+        spark, *paths, options, arguments.poll_every, wait_for_marker=arguments.wait_for_marker
+    ).awaitTermination()
+
+
+def _rollback(spark: SparkSession, arguments: Arguments) -> None:
+    """Withdraw one appended run, and let in the later lines that it blocked."""
+    maintain.rollback_load_run(spark, arguments.dataset, arguments.run_id, arguments.landing)
 
 
 def _upsert(spark: SparkSession, arguments: Arguments) -> None:
@@ -194,6 +217,18 @@ def _compact(spark: SparkSession, arguments: Arguments) -> None:
     ).show()
 
 
+def _unify_types(spark: SparkSession, arguments: Arguments) -> None:
+    """Bring the files of a dataset that disagree on columns or types to one schema."""
+    reshape.unify_dataset_types(spark, arguments.dataset, arguments.mode).show(truncate=False)
+
+
+def _repartition(spark: SparkSession, arguments: Arguments) -> None:
+    """Move a dataset into the folders of other columns, or of none."""
+    reshape.repartition_dataset(
+        spark, arguments.dataset, arguments.partition_by, exact_folders=not arguments.plain_folders
+    )
+
+
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a ready-made query over a folder of tables."""
     result = all_queries()[arguments.name](spark, arguments.tables)

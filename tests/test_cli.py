@@ -52,6 +52,21 @@ def test_from_discovery_to_a_maintained_dataset(spark, tmp_path, run):
     assert rows_of(dataset.read(), "id", "price") == [(7, 800), (9, 100)]
 
 
+def test_from_marked_runs_to_a_reshaped_dataset(spark, tmp_path, run):
+    for run_id in (1, 2):
+        write_feed(tmp_path / "runs" / f"run-{run_id}", [product(7, price=run_id, brand="")])
+        (tmp_path / "runs" / f"run-{run_id}.done").touch()
+    for line in (
+        "stream --landing @runs --dataset @dataset --progress @progress --wait-for-marker",
+        "repartition --dataset @dataset --partition-by brand",
+        "rollback --dataset @dataset --landing @runs --run-id 1",
+        "unify-types --dataset @dataset",
+    ):
+        assert run(line) == 0
+    dataset = ProductDataset(spark, tmp_path / "dataset")
+    assert rows_of(dataset.read(), "id", "price", "brand") == [(7, 2, "")]
+
+
 def test_generate_ids(tmp_path, run):
     for count in (5, 3):
         assert run(f"generate-ids --count {count} --output @ids") == 0
