@@ -4,22 +4,30 @@ A document is compared with an item through *windows* that have as many word shi
 Each window gets a SimHash, a multi-index join finds every item of its size within the Hamming
 radius, and the exact weighted-shingle similarity decides.
 
-A shingle that no item of the window's size has cannot add to any similarity, so it has weight zero
-in the fingerprint. That brings true matches closer, and lets one pass over the corpus set aside,
-without loss, every window whose remaining shingles are too few. No text is ever shuffled.
+A *feature* is a shingle together with the number of its occurrence, so repeats vote independently,
+and two texts share as many features as they share weight. A shingle that no item of the window's
+size has cannot add to any similarity and has no vote. That lets one pass over the corpus set aside,
+without loss, every *strip* of windows whose remaining shingles are too few.
+
+Windows are never built. As one slides along a strip, features enter and leave it in *steps*, and
+its fingerprint and similarity are running sums over those. No text is ever shuffled.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cardmill.llm import simhash
 from cardmill.llm.corpus import folded_words, whole_text, without_ids
-from cardmill.llm.simhash import block_keys, blocks, hamming, keys_within_one_bit, mask, simhash
-from cardmill.plans.evaluation import evaluate_once
 from cardmill.plans.joins import lookup_join
 from cardmill.sources.tables import snapshot
 
+# With more shingles than this a benchmark may be too large to broadcast. The corpus then first
+# passes a Bloom filter of at most so many 64-bit words, so that only likely hits are shuffled.
+UNSCREENED_SHINGLES = 1_000_000
+_FILTER_WORDS = 2**22
+
 
 def benchmark_matches(
     docs: DataFrame,
@@ -27,61 +35,40 @@ def benchmark_matches(
     *,
     shingle_words: int = 5,
     similarity: float = 0.8,
-    radius: int = 17,
+    radius: int = 21,
 ) -> DataFrame:
     """The best window for each ``doc_id`` and ``item_id`` that match, with its ``similarity``.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are lower-cased runs of letters and digits,
     and ``start_word`` and ``end_word`` count them from 0, the end excluded. A shingle weighs as
     often as it occurs, and the similarity is the share of the item's weight that the window also
-    has. Every window within ``radius`` bits of an item is found. At the default, that takes in all
-    verbatim copies and over 99% of the windows at the very threshold.
+    has. Of equally good windows the earliest wins.
+
+    Every window within ``radius`` bits of an item is found, and with it all others of its strip. At
+    the default that takes in all verbatim copies. A lone window at the very threshold lies outside
+    once in 10,000 times, or once in 100 if the rest of it is all shingles of items of its size.
 
     An item shorter than a shingle is one shingle, and a document shorter than an item is one
-    window. Null and empty texts match nothing. Rows that share an id, a null one too, are searched
-    one by one and reported together; so are items.
+    window. The work for a copy is linear in its length. Null and empty texts, and empty tables,
+    match nothing. Rows that share an id, a null one too, are searched one by one and reported
+    together; so are items. Other columns are ignored, whatever their names.
     """
-    items = snapshot(_items(benchmark, shingle_words))
-    widths = [width for (width,) in items.select("width").distinct().collect()] or [shingle_words]
-    known = items.select(F.explode("shingles").alias("shingle"), "size").distinct()
-    shingles = reduce(DataFrame.union, [_shingles(docs, width) for width in widths])
+    features = snapshot(_item_features(benchmark, shingle_words))
+    widths = dict(features.groupBy("width").count().collect()) or {shingle_words: 0}
+    shingles = reduce(DataFrame.union, [_shingles(docs, width) for width in sorted(widths)])
+    if sum(widths.values()) > UNSCREENED_SHINGLES:
+        shingles = _screened(shingles, features)
+    known = features.select("shingle", "size").distinct()
     hits = lookup_join(shingles, known, "shingle", spread_by="doc_id", how="inner")
+    steps = snapshot(_steps(hits, similarity))
 
-    # Within the radius, some block differs by one bit at most. Items are indexed under all those.
-    cut = blocks(radius // 2 + 1)
-    index = (
-        items.select("size", F.col("fingerprint").alias("near"))
-        .distinct()
-        .select("size", "near", F.explode(keys_within_one_bit("near", cut)).alias("block"))
-        .select(F.xxhash64("size", "block").alias("key"), "near")
-    )
-    windows = snapshot(_windows(hits, similarity))
-    probes = (
-        windows.select("size", "fingerprint")
-        .distinct()
-        .withColumn("block", F.explode(block_keys("fingerprint", [*map(mask, cut)])))
-        .withColumn("key", F.xxhash64("size", "block"))
-    )
-    near_items = (
-        lookup_join(probes, index, "key", spread_by="fingerprint", how="inner")
-        .where(hamming("fingerprint", "near") <= radius)
-        .select("size", "fingerprint", "near")
-        .distinct()
-        .join(items.withColumnRenamed("fingerprint", "near"), ["size", "near"])
-        .selectExpr("struct(size, fingerprint) AS key", "item_id", "shingles AS wanted")
-    )
-    keyed = windows.withColumn("key", F.struct("size", "fingerprint"))
-    candidates = lookup_join(keyed, near_items, "key", spread_by="doc_id", how="inner")
-
-    share = _shared_weight("shingles", "wanted") / F.col("size")
-    best = F.expr("max(struct(similarity, -start_word AS early, start_word, end_word))")
-    return (
-        evaluate_once(candidates, "similarity", share)
-        .where(F.col("similarity") >= similarity)
-        .groupBy("doc_id", "item_id")
-        .agg(best.alias("best"))
-        .select("doc_id", "item_id", "best.similarity", "best.start_word", "best.end_word")
+    windows = steps.where("fingerprint IS NOT NULL").selectExpr(
+        "strip", "struct(strip.size, fingerprint) AS probe"
     )
+    near = _items_near(windows.select("probe").distinct(), features, radius)
+    candidates = lookup_join(windows, near, "probe", spread_by="strip", how="inner")
+    compared = steps.join(candidates.drop("probe").distinct().hint("merge"), "strip")
+    return _best_windows(compared, features, similarity)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
@@ -95,19 +82,24 @@ def _shingle(start: Column, width: int) -> Column:
     return F.xxhash64(*[F.get("words", start + place) for place in range(width)])
 
 
-def _items(benchmark: DataFrame, width: int) -> DataFrame:
-    """Each item's ``shingles``, their ``width`` in words, their number as ``size``, and SimHash."""
+def _feature(occurrence: Column) -> Column:
+    return F.xxhash64("shingle", occurrence.cast("long")).alias("feature")
+
+
+def _item_features(benchmark: DataFrame, width: int) -> DataFrame:
+    """Each ``shingle`` and ``feature`` of each ``item``, which has ``size`` of ``width`` words."""
     count = F.size("words")
+    occurrence = F.row_number().over(Window.partitionBy("item", "shingle").orderBy("start"))
     return (
         benchmark.select("item_id", folded_words(whole_text()).alias("words"))
         .where(count > 0)
         .distinct()
-        .withColumns({"variant": F.xxhash64("words"), "width": F.least(count, F.lit(width))})
-        .withColumn("start", F.explode(F.sequence(F.lit(0), count - F.col("width"))))
+        .withColumn("item", F.xxhash64("item_id", "words"))
+        .withColumn("width", F.least(count, F.lit(width)))
+        .withColumn("size", count - F.col("width") + 1)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
         .withColumn("shingle", _shingle(F.col("start"), width))
-        .groupBy("item_id", "variant", "width")
-        .agg(F.collect_list("shingle").alias("shingles"), simhash("shingle").alias("fingerprint"))
-        .select("item_id", "width", F.size("shingles").alias("size"), "shingles", "fingerprint")
+        .select("item_id", "item", "width", "size", "shingle", _feature(occurrence))
     )
 
 
@@ -127,53 +119,100 @@ def _shingles(docs: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _windows(hits: DataFrame, similarity: float) -> DataFrame:
-    """The windows that hold enough hits, with their ``shingles`` and ``fingerprint``.
+def _screened(shingles: DataFrame, features: DataFrame) -> DataFrame:
+    """All ``shingles`` that an item has, and few others. Each sets four bits of one word."""
+    word = F.expr(f"shingle & {_FILTER_WORDS - 1}").alias("word")
+    bits = " | ".join(f"(1L << int((shingle >> {shift}) & 63))" for shift in (32, 38, 44, 50))
+    words = features.groupBy(word).agg(F.expr(f"bit_or({bits}) AS marked"))
+    passed = shingles.select("*", word).join(F.broadcast(words), "word")
+    return passed.where(f"(({bits}) & ~marked) = 0").select(*shingles.columns)
+
+
+def _steps(hits: DataFrame, similarity: float) -> DataFrame:
+    """Each ``feature`` that enters (``sign`` 1) or leaves (-1) the window of a ``strip``, in order.
 
     Moving a window's start up to its first hit loses none, so only windows that start on one count.
+    These are the windows just before a hit leaves. Where such a window has enough hits, that
+    ``step`` has its ``fingerprint``.
     """
-    scan = ["doc_id", "variant", "width", "size", "total"]
-    enough = F.greatest(F.ceil(F.col("size") * similarity - 1e-9), F.lit(1))
-    # A window lies within two strips of its size, which bounds the hits that are gathered in a row.
-    own_strip = F.floor(F.col("start") / F.col("size"))
-    strips = (
-        hits.withColumn("strip", F.explode(F.array(own_strip, own_strip - 1)))
-        .groupBy(*scan, "strip")
+    enough = F.greatest(F.ceil(F.col("strip.size") * similarity - 1e-9), F.lit(1))
+    # The windows that start within one stretch of their size end within the next.
+    own_number = F.floor(F.col("start") / F.col("size"))
+    strip = F.struct("doc_id", "variant", "width", "size", "total", "number").alias("strip")
+    signs = F.expr("if(start DIV strip.size = strip.number, array(1, -1), array(1))")
+    order = F.expr("if(sign > 0, 2L * (start - strip.size + 1), 2L * start + 1)")
+
+    of_shingle = Window.partitionBy("strip", "shingle").orderBy("step")
+    occurrence = F.sum("sign").over(of_shingle) + (F.col("sign") < 0).cast("int")
+    counters = simhash.vote_counters("feature", "sign")
+    counts = (F.col("sign") < 0) & (F.col("votes") >= enough)
+    return (
+        hits.withColumn("number", F.explode(F.array(own_number, own_number - 1)))
+        .where("number >= 0")
+        .groupBy(strip)
         .agg(F.collect_set(F.struct("start", "shingle")).alias("hits"))
         .where(F.size("hits") >= enough)
+        .select("strip", F.inline("hits"))
+        .withColumn("sign", F.explode(signs))
+        .withColumn("step", order)
+        .withColumn("feature", _feature(occurrence))
+        .withColumns({name: total.over(_before_step()) for name, total in counters.items()})
+        .withColumn("fingerprint", F.when(counts, simhash.majority()))
+        .select("strip", "step", "sign", "start", "feature", "fingerprint")
+    )
+
+
+def _before_step(*further: str) -> WindowSpec:
+    steps = Window.partitionBy("strip", *further).orderBy("step")
+    return steps.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _items_near(probes: DataFrame, features: DataFrame, radius: int) -> DataFrame:
+    """Each ``probe`` with every ``item`` of its size whose fingerprint is within the radius.
+
+    Within the radius, some block differs by one bit at most. Items are indexed under all those.
+    """
+    cut = simhash.blocks(radius // 2 + 1)
+    counters = [total.alias(name) for name, total in simhash.vote_counters("feature").items()]
+    items = snapshot(
+        features.groupBy("item", "item_id", "size")
+        .agg(*counters)
+        .select("item", "item_id", "size", simhash.majority().alias("near"))
+    )
+    index = (
+        items.select("size", "near")
+        .distinct()
+        .withColumn("block", F.explode(simhash.keys_within_one_bit("near", cut)))
+        .select(F.xxhash64("size", "block").alias("key"), "near")
+    )
+    own_keys = simhash.block_keys("probe.fingerprint", [*map(simhash.mask, cut)])
+    keyed = probes.withColumn("block", F.explode(own_keys)).select(
+        "probe", F.xxhash64("probe.size", "block").alias("key")
     )
-    inside = F.expr("filter(hits, hit -> hit.start >= start AND hit.start < start + size)")
-    started = strips.withColumn("start", F.explode("hits.start")).where(own_strip == F.col("strip"))
-    first = F.greatest(F.least("start", F.col("total") - F.col("size")), F.lit(0))
     return (
-        evaluate_once(started, "shingles", inside["shingle"])
-        .where(F.size("shingles") >= enough)
-        .withColumn("shingle", F.explode("shingles"))
-        .groupBy(*scan, "strip", "start")
-        .agg(F.collect_list("shingle").alias("shingles"), simhash("shingle").alias("fingerprint"))
-        .select(
-            "doc_id",
-            "size",
-            "shingles",
-            "fingerprint",
-            first.alias("start_word"),
-            (first + F.least("size", "total") + F.col("width") - 1).alias("end_word"),
-        )
+        lookup_join(keyed, index, "key", spread_by="probe", how="inner")
+        .where(simhash.hamming("probe.fingerprint", "near") <= radius)
+        .select("probe", "probe.size", "near")
+        .distinct()
+        .join(items, ["size", "near"])
+        .select("probe", "item", "item_id")
     )
 
 
-def _shared_weight(first: str, second: str) -> Column:
-    """The size of the multiset intersection of two arrays, by one walk along both in order."""
-    return F.expr(
-        f"""aggregate(
-          sort_array(concat(
-            transform({first}, shingle -> named_struct('shingle', shingle, 'side', -1)),
-            transform({second}, shingle -> named_struct('shingle', shingle, 'side', 1)))),
-          named_struct('shingle', 0L, 'balance', 0, 'shared', 0),
-          (seen, next) -> named_struct(
-            'shingle', next.shingle,
-            'balance', if(next.shingle = seen.shingle, seen.balance, 0) + next.side,
-            'shared', seen.shared
-              + int(next.shingle = seen.shingle AND next.side = 1 AND seen.balance < 0)),
-          seen -> seen.shared)"""
+def _best_windows(steps: DataFrame, features: DataFrame, similarity: float) -> DataFrame:
+    """For the steps of strips beside their candidate items, the exact best window of each match."""
+    key = F.struct("item", "feature").alias("key")
+    wanted = features.select(key, F.lit(1).alias("wanted"))
+    shared = F.sum(F.col("sign") * F.col("wanted")).over(_before_step("item"))
+    first = F.expr("greatest(least(start, strip.total - strip.size), 0)")
+    end = first + F.expr("least(strip.size, strip.total) + strip.width - 1")
+    best = F.expr("max(struct(similarity, -start_word AS early, start_word, end_word))")
+    return (
+        lookup_join(steps.select("*", key), wanted, "key", spread_by="strip")
+        .withColumn("similarity", shared / F.col("strip.size"))
+        .where((F.col("sign") < 0) & (F.col("similarity") >= similarity))
+        .withColumns({"start_word": first, "end_word": end})
+        .groupBy("strip.doc_id", "item_id")
+        .agg(best.alias("best"))
+        .select("doc_id", "item_id", "best.similarity", "best.start_word", "best.end_word")
     )

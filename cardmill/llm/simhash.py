@@ -1,7 +1,6 @@
 """64-bit SimHash fingerprints and pigeonhole blocks over them, as built-in column expressions."""
 
-from collections.abc import Callable
-from itertools import combinations, pairwise
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,18 +10,23 @@ BITS = 64
 _HALF = BITS // 2
 
 
-def simhash(feature: str) -> Column:
-    """An aggregate over a column of 64-bit hashes: each bit as the majority of the rows has it."""
-    return _majority(lambda bit: f"({feature} >> {bit}) & {2**_HALF + 1}L", "count(1)")
+def vote_counters(feature: str, weight: str = "1") -> dict[str, Column]:
+    """Aggregates, by name, that count the votes of a column of 64-bit hashes for each bit.
+
+    A ``weight`` of -1 takes a vote back, so they also serve as running sums. Each counts one bit in
+    its low half, and the bit 32 places higher in its high half.
+    """
+    counted = {bit: f"{weight} * (({feature} >> {bit}) & {2**_HALF + 1}L)" for bit in range(_HALF)}
+    counters = {f"ones_{bit}": F.sum(F.expr(votes)) for bit, votes in counted.items()}
+    return counters | {"votes": F.sum(F.expr(weight))}
 
 
-def _majority(two_counters: Callable[[int], str], total: str) -> Column:
-    """``two_counters(bit)`` counts that bit in its low half and ``bit + 32`` in its high half."""
+def majority() -> Column:
+    """The fingerprint for the columns of :func:`vote_counters`: each bit as most votes have it."""
     terms = []
     for bit in range(_HALF):
-        ones = f"sum({two_counters(bit)})"
-        halves = {bit: f"({ones} & {2**_HALF - 1}L)", bit + _HALF: f"({ones} >> {_HALF})"}
-        terms += [f"if({n} * 2 > {total}, {_signed(1 << at)}L, 0L)" for at, n in halves.items()]
+        halves = {bit: f"(ones_{bit} & {2**_HALF - 1}L)", bit + _HALF: f"(ones_{bit} >> {_HALF})"}
+        terms += [f"if({n} * 2 > votes, {_signed(1 << at)}L, 0L)" for at, n in halves.items()]
     return _any_of(terms)
 
 
@@ -47,15 +51,6 @@ def mask(*positions: range) -> int:
     return _signed(sum(1 << bit for block in positions for bit in block))
 
 
-def agreeing_masks(radius: int, agreeing: int) -> list[int]:
-    """Masks such that two fingerprints within ``radius`` are equal under at least one.
-
-    Of ``radius + agreeing`` blocks, ``agreeing`` hold no difference; each choice of them is a mask.
-    More agreeing blocks make more masks, but longer ones, under which fewer strangers meet.
-    """
-    return [mask(*chosen) for chosen in combinations(blocks(radius + agreeing), agreeing)]
-
-
 def block_keys(fingerprint: str, masks: list[int]) -> Column:
     """An array with a join key for the fingerprint under each mask."""
     keys = (f"xxhash64({fingerprint} & {each}L, {each}L)" for each in masks)

@@ -5,7 +5,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from cardmill.llm import simhash
+from cardmill.llm import contamination, simhash
 from cardmill.llm.contamination import benchmark_matches, decontaminate
 from cardmill.plans import joins
 from tests.llm.support import CLASHING, ODD_TEXTS, corpus, edited, prose
@@ -39,6 +39,7 @@ def brute_force(rows, items):
 def test_matches_equal_those_of_all_windows(spark, monkeypatch, at_scale):
     if at_scale:
         monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+        monkeypatch.setattr(contamination, "UNSCREENED_SHINGLES", 0)
     chance = random.Random(0)
     template = "which of the following is true about"
     items = [(n, f"{template} {prose(chance.randrange(10, 60), ('item', n))}") for n in range(15)]
@@ -57,6 +58,29 @@ def test_matches_equal_those_of_all_windows(spark, monkeypatch, at_scale):
     assert rows_of(found, "doc_id", "item_id", "similarity") == expected
 
 
+def test_a_repeated_shingle_does_not_outvote_the_others(spark):
+    items = [(n, prose(90, ("item", n)) + " 0" * 20) for n in range(100)]
+    rows = [(n, f"{prose(30, n)} {prose(90, ('item', n))} {prose(30, -n)}") for n in range(100)]
+    for n in range(100, 200):
+        items.append((n, prose(20, ("item", n)) + f" {n}" * 90))
+        rows.append((n, prose(30, n) + f" {n}" * (90 + n % 2 * 200)))
+    expected = sorted(brute_force(rows, items))
+    assert len(expected) == 200
+    found = benchmark_matches(corpus(spark, rows), items_of(spark, items))
+    assert rows_of(found, "doc_id", "item_id", "similarity") == expected
+
+
+def test_the_rows_for_a_copy_grow_with_its_length_and_not_with_the_square(spark, monkeypatch):
+    made, steps = [], contamination._steps
+    monkeypatch.setattr(contamination, "_steps", lambda *of: made.append(steps(*of)) or made[0])
+    items = [(size, prose(size, size)) for size in (1_000, 2_000, 20_000)]
+    rows = [(size, f"{prose(50, 'before')} {item}") for size, item in items]
+    found = benchmark_matches(corpus(spark, rows), items_of(spark, items))
+    assert rows_of(found) == [(size, size, 1.0, 50, 50 + size) for size, _ in items]
+    counts = rows_of(made[0].groupBy("strip.doc_id").count())
+    assert all(count <= 2 * size for size, count in counts)
+
+
 def test_spans_and_odd_rows(spark):
     item = prose(30, "item")
     items = items_of(spark, [(1, item), (1, item), (None, prose(20, 0)), (2, None), (3, "?!")])
