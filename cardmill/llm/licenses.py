@@ -24,16 +24,35 @@ from cardmill.llm.corpus import texts_of
 
 @dataclass(frozen=True)
 class Notice:
-    """A ``phrase`` that marks the licence ``label``, and how many characters of it may be wrong."""
+    """A ``phrase`` that marks the licence ``label``, and how many characters of it may be wrong.
+
+    ``name`` is a word of the phrase that has to be right, because an edit or two would turn it into
+    the name of another licence.
+    """
 
     label: str
     phrase: str
     max_edits: int = 0
+    name: str | None = None
+
+
+# How the SPDX identifiers of each label begin.
+_SPDX_STARTS = {
+    "agpl": ["agpl"],
+    "apache-2": ["apache 2"],
+    "bsd": ["bsd", "0bsd"],
+    "epl": ["epl"],
+    "gpl": ["gpl"],
+    "isc": ["isc"],
+    "lgpl": ["lgpl"],
+    "mit": ["mit"],
+    "mpl": ["mpl"],
+    "public-domain": ["cc0", "unlicense"],
+}
 
-
-# Short names allow no edits, because one edit turns them into the name of another licence.
 NOTICES = (
-    Notice("mit", "under the mit license", 2),
+    Notice("mit", "under the mit license", 2, "mit"),
+    Notice("mit", "mit license", 1, "mit"),
     Notice("mit", "permission is hereby granted free of charge", 4),
     Notice("apache-2", "apache license version 2", 2),
     Notice("bsd", "redistribution and use in source and binary forms", 4),
@@ -41,12 +60,18 @@ NOTICES = (
     Notice("lgpl", "gnu lesser general public license", 2),
     Notice("agpl", "gnu affero general public license", 2),
     Notice("mpl", "mozilla public license", 2),
+    *(Notice(name, f"{name} license", 1, name) for name in ("gpl", "lgpl", "agpl", "mpl")),
     Notice("cc-by-nc", "cc by nc"),
     Notice("cc-by-nc", "creative commons attribution noncommercial", 4),
     Notice("cc-by-nd", "cc by nd"),
     Notice("cc-by-sa", "cc by sa"),
     Notice("public-domain", "released into the public domain", 3),
     Notice("all-rights-reserved", "all rights reserved", 1),
+    *(
+        Notice(label, f"spdx license identifier {start}", 2, start.split()[0])
+        for label, starts in _SPDX_STARTS.items()
+        for start in starts
+    ),
 )
 
 _MATCH = pa.struct(
@@ -72,12 +97,14 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
 
     Words are runs of ASCII letters and digits and of all characters beyond ASCII, with A-Z
     lower-cased. A match is a stretch of whole words within ``max_edits`` character edits of a
-    phrase and with the same digits, since those name a version. Every exact match is reported; an
-    inexact one gives way to a better match of its phrase that overlaps it. Spans count words and
-    characters of the original text from 0 and exclude their end.
+    phrase, with its ``name`` unchanged and with the same digits, since those name a version. An
+    inexact match gives way to a better match of its phrase that overlaps it, and any match to one
+    of its label that contains it. Spans count words and characters of the original text from 0 and
+    exclude their end.
 
     Rows are scanned one by one, whatever their id and length, and nothing is shuffled. A null or
-    empty text has no words and no notices.
+    empty text has no words and no notices. Other columns are ignored, whatever their names, and an
+    empty table gives no rows.
     """
     for notice in notices:
         if not 0 <= notice.max_edits < len(_in_one_line(_folded(notice.phrase).split()).strip(" ")):
@@ -102,6 +129,12 @@ class _Verifier:
         self.notice = notice
         self.phrase = _in_one_line(_folded(notice.phrase).split())[1:-1]
         self._digits = regex.findall("[0-9]", self.phrase)
+        self._name = regex.compile("")
+        if notice.name:
+            # A lost space may join the name to the words around it, but no other letter may.
+            words = ["", *map(regex.escape, self.phrase.split(" ")), ""]
+            before, name, after = words[words.index(regex.escape(notice.name)) - 1 :][:3]
+            self._name = regex.compile(f"(?:^| )(?:{before})?{name}(?:{after})?(?: |$)")
         self._patterns = [
             regex.compile(f"(?:{regex.escape(self.phrase)}){{e<={edits}}}")
             for edits in range(notice.max_edits + 1)
@@ -122,7 +155,8 @@ class _Verifier:
 
         for space, end in product(spaces_near(origin - 1), spaces_near(origin + len(self.phrase))):
             stretch = line[space + 1 : end]
-            if stretch and regex.findall("[0-9]", stretch) == self._digits:
+            same_digits = regex.findall("[0-9]", stretch) == self._digits
+            if stretch and same_digits and self._name.search(stretch):
                 for edits, pattern in enumerate(self._patterns):
                     if pattern.fullmatch(stretch):
                         yield edits, space + 1, end
@@ -163,8 +197,11 @@ def _notices_in(folded: bytes, line: str, seeds: ahocorasick.Automaton) -> list[
 
     starts_in_line, _ = _word_bounds(line)
     starts, ends = _word_bounds(folded.decode())
-    reports = []
-    for start, end, edits, verifier in sorted(chosen, key=lambda match: match[:3]):
+    reports, reached = [], defaultdict(int)
+    for start, end, edits, verifier in sorted(chosen, key=lambda m: (m[0], -m[1], m[2])):
+        if end <= reached[verifier.notice.label]:
+            continue
+        reached[verifier.notice.label] = end
         first, after = starts_in_line.searchsorted([start, end])
         reports.append(
             {

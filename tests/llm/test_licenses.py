@@ -40,6 +40,22 @@ def test_notices_are_reported_with_their_spans(spark):
             assert WORD.findall(text)[match["start_word"] : match["end_word"]] == WORD.findall(span)
 
 
+def test_an_edit_never_turns_one_licence_into_another(spark):
+    # The misspelt notices are made up for the test.
+    cases = {
+        "Released under the MPL license": ["mpl"],
+        "under the MITRE license, the Smith license or under the MTI license": [],
+        "The MIT License (MIT)": ["mit"],
+        "distributed undre the MIT licnse": ["mit"],
+        "// SPDX-License-Identifier: GPL-3.0-only": ["gpl"],
+        "SPDX-Licence-Identifer: LGPL-2.1": ["lgpl"],
+        "SPDX-License-Identifier: Apache-2.0\nSPDX-License-Identifier: MIT": ["apache-2", "mit"],
+        "SPDX-License-Identifier: Apache-1.1 and SPDX-License-Identifier: NPL-1.0": [],
+    }
+    labels = [[match["label"] for match in found] for found in scanned(spark, cases)]
+    assert labels == list(cases.values())
+
+
 def test_the_seeds_miss_no_stretch_within_the_edits(spark):
     phrase, chance = "use it for any good", random.Random(0)
 
