@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from cardmill.llm.batches import offsets_of, row_slices
+from cardmill.llm.batches import IntegerMap, offsets_of, ranges, row_slices
 from cardmill.llm.corpus import broadcast_object, texts_of
 from cardmill.llm.transducer import END, SPECIAL, START, CountingTransducer
 from cardmill.llm.vocabulary import TokenizerFile
@@ -25,7 +25,7 @@ CHUNK_CHARACTERS = 64
 KEPT_TRANSITIONS = 1_200_000
 
 _CHUNKS_AT_A_TIME = 20_000
-_UNUSED = -1
+_LOW_HALF = 2**32 - 1
 
 
 def count_tokens(docs: DataFrame, tokenizer: PathLike) -> DataFrame:
@@ -33,7 +33,8 @@ def count_tokens(docs: DataFrame, tokenizer: PathLike) -> DataFrame:
 
     Counts equal those of the ``tokenizers`` library without added special tokens; a special token's
     string inside a text counts as one. Rows are counted whole, whatever their id and length, and
-    nothing is shuffled. A null or empty text has no bytes and no tokens.
+    nothing is shuffled. A null or empty text has no bytes and no tokens. Other columns are ignored,
+    whatever their names, and an empty table gives no rows.
     """
     file = TokenizerFile.read(docs.sparkSession, tokenizer)
     machine = broadcast_object(docs.sparkSession, CountingTransducer(file))
@@ -114,27 +115,39 @@ class StateMaps:
     def of_chunks(cls, machine: CountingTransducer, chunks: np.ndarray, first: int) -> "StateMaps":
         """The maps of consecutive chunks, of which the first is entered in the state ``first``.
 
-        Each chunk runs from the start state, and then from every further state in which the chunk
-        before it was left. The machine forgets its past at most word ends, so that soon stops, and
-        a further run mostly falls in with the first after a few characters.
+        Equal chunks that follow equal chunks are of one *kind*, and share a map. Each kind runs
+        from the start state, and then from every further state in which a kind before it was left.
+        The machine forgets its past at most word ends, so that soon stops, and a further run mostly
+        falls in with the first after a few characters. A long repetition, in which it never does,
+        has few kinds and few states.
         """
-        entries = np.full((len(chunks) + 1, 1), START)
-        entries[0] = first
-        exits, counts = np.zeros((2, len(chunks), 1), np.int64)
-        chunk, column = np.arange(len(chunks)), np.zeros(len(chunks), np.int64)
-        runs = _Runs(machine, chunks, entries[:-1, 0])
-        while len(chunk):
-            states, total = runs.outcome(chunk, entries[chunk, column])
-            if (entries[chunk + 1, -1] != _UNUSED).any():
-                entries = np.pad(entries, [(0, 0), (0, 1)], constant_values=_UNUSED)
-                exits, counts = np.pad([exits, counts], [(0, 0), (0, 0), (0, 1)])
-            known = entries[chunk + 1]
-            target = ((known == states[:, None]) | (known == _UNUSED)).argmax(axis=1)
-            exits[chunk, column], counts[chunk, column] = target, total
-            to_run = (entries[chunk + 1, target] == _UNUSED) & (chunk + 1 < len(chunks))
-            entries[chunk + 1, target] = states
-            chunk, column = chunk[to_run] + 1, target[to_run]
-        return cls(entries, exits, counts)
+        kinds, samples = _kinds(chunks)
+        links = np.unique(kinds[:-1] << 32 | kinds[1:])
+        link_starts = (links >> 32).searchsorted(np.arange(len(samples) + 1))
+
+        states = np.where(samples == 0, first, START)
+        runs, known, outcomes = _Runs(machine, chunks[samples], states), IntegerMap(), []
+        pending = np.arange(len(samples)) << 32 | states
+        while len(pending):
+            known.add(pending, known.size + np.arange(len(pending)))
+            kind, states = pending >> 32, pending & _LOW_HALF
+            left, total = runs.outcome(kind, states)
+            outcomes.append([kind, states, left, total])
+            followers = np.diff(link_starts)[kind]
+            following = links[ranges(link_starts[kind], followers)] & _LOW_HALF
+            offered = np.unique(following << 32 | np.repeat(left, followers))
+            pending = offered[known.get(offered)[1]]
+
+        kind, states, left, total = np.hstack(outcomes)
+        columns = np.empty(len(kind), np.int64)
+        columns[kind.argsort(kind="stable")] = ranges(0, np.bincount(kind))
+        # Each kind's outcomes by number. Its first, which has its own number, fills the row up.
+        table = np.repeat(np.arange(len(samples))[:, None], columns.max() + 1, axis=1)
+        table[kind, columns] = np.arange(len(kind))
+        own = table[kinds]
+        onward, _ = known.get((kinds[1:, None] << 32 | left[own[:-1]]).ravel())
+        exits = np.append(columns[onward], np.arange(own.shape[1])).reshape(own.shape)
+        return cls(np.vstack([states[own], left[own[-1]]]), exits, total[own])
 
     def prefix_scan(self) -> "StateMaps":
         """Each map composed with all before it, in steps that double the chunks covered."""
@@ -145,3 +158,13 @@ class StateMaps:
             exits[covered:] = np.take_along_axis(exits[covered:], through, 1)
             covered *= 2
         return StateMaps(self.entries, exits, counts)
+
+
+def _kinds(chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each chunk's kind, and a chunk of each kind. The first chunk is of a kind of its own."""
+    buffers = [None, pa.py_buffer(chunks)]
+    rows = pa.Array.from_buffers(pa.binary(chunks[0].nbytes), len(chunks), buffers)
+    contents = rows.dictionary_encode().indices.to_numpy().astype(np.int64)
+    with_previous = np.append(-1, contents[:-1]) << 32 | contents
+    _, samples, kinds = np.unique(with_previous, return_index=True, return_inverse=True)
+    return kinds, samples

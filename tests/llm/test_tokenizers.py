@@ -68,6 +68,22 @@ def test_a_state_is_carried_through_a_run_that_never_synchronises(machine):
     assert count_texts(machine, [text], 1, 0).tolist() == [len(library_ids(BYTE_TOKENIZER, text))]
 
 
+@pytest.mark.parametrize("repeated", ["0", "-", " ", "a", "abc", "世"])
+def test_a_long_repetition_takes_no_more_steps_than_a_short_one(machine, monkeypatch, repeated):
+    steps, step = [], machine.step
+
+    def counted(states, characters):
+        steps[-1] += 1
+        return step(states, characters)
+
+    monkeypatch.setattr(machine, "step", counted)
+    for size in (6_400, 192_000):
+        steps.append(0)
+        text = f"Some: {repeated * size}."
+        assert count_texts(machine, [text]).tolist() == [len(library_ids(BYTE_TOKENIZER, text))]
+    assert steps[0] == steps[1]
+
+
 def test_odd_rows_are_counted_without_a_shuffle(spark):
     counted = count_tokens(corpus(spark, ROWS), tokenizer_path(BYTE_TOKENIZER))
     assert rows_of(counted) == in_order(
