@@ -1,8 +1,8 @@
-"""Preparing a text corpus for language-model training: filter, deduplicate, scan and tokenize.
+"""Preparing a text corpus for language-model training: filter, deduplicate, audit, encode, pack.
 
-Every operator takes a table with an integer ``doc_id`` and a string ``text``. Other columns may
-have any name and never affect a result. A null text counts as empty, and an empty table gives an
-empty result. Each operator says what it does with null and repeated ids.
+Every operator on texts takes a table with an integer ``doc_id`` and a string ``text``. Columns that
+it does not name may have any name and never affect a result. A null text counts as empty, and an
+empty table gives an empty result. Each operator says what it does with null and repeated ids.
 
 Nothing else in the library imports this package.
 """

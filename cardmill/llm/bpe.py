@@ -38,7 +38,8 @@ def encode(docs: DataFrame, tokenizer: PathLike, *, as_bytes: bool = False) -> D
 
     ``ids`` is an array or, with ``as_bytes``, the bytes of little-endian 32-bit integers. A special
     token's string inside a text becomes that token. Rows are encoded one by one, whatever their id
-    and length, and nothing is shuffled. A null or empty text has no ids.
+    and length, and nothing is shuffled. A null or empty text has no ids. Other columns are ignored,
+    whatever their names, and an empty table gives no rows.
     """
     step = _encoding(docs.sparkSession, tokenizer, as_bytes)
     return texts_of(docs).mapInArrow(step, f"doc_id long, ids {ids_type(as_bytes)}")

@@ -53,7 +53,8 @@ def exact_duplicates(docs: DataFrame, *, table_bytes: int = TABLE_BYTES) -> Data
 
     Null and empty texts form one group. Repeated rows all count, and exactly one row of a group is
     ``kept`` even if its id repeats. A null id ranks last. A task holds ``table_bytes`` of text at
-    most, or a single text that is longer.
+    most, or a single text that is longer. Other columns are ignored, whatever their names, and an
+    empty table gives no rows.
     """
     text = F.regexp_replace("text", r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " ")
     records = (

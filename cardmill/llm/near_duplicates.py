@@ -57,7 +57,9 @@ def near_duplicate_groups(
 
     A text shorter than a shingle matches only the same words, so null and blank texts form one
     group. Repeated rows all count, and exactly one row of a group is ``kept``. A null id ranks
-    last. ``key`` stands for a row's id and text, for :func:`keep_one_per_group`.
+    last. ``key`` stands for a row's id and text, for :func:`keep_one_per_group`. Texts of any
+    length are compared whole, each within one task. Other columns are ignored, whatever their
+    names, and an empty table gives no rows.
     """
     sign = partial(_sign, width=shingle_words, bands=bands, rows_per_band=rows_per_band)
     link = partial(_link, width=shingle_words, similarity=similarity)

@@ -74,7 +74,8 @@ class QualityModel:
 def document_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``statistics`` of every row, saved so that fitting never moves a text.
 
-    Every row is measured whole and on its own, whatever its id. Null and empty texts measure zero.
+    Every row is measured whole and on its own, whatever its id and length. Null and empty texts
+    measure zero. Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     return snapshot(texts_of(docs).select("doc_id", text_statistics("text").alias("statistics")))
 

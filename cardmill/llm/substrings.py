@@ -67,7 +67,9 @@ def remove_repeated_passages(
     work, never the result.
 
     Null and empty texts have no words. Repeats within a document, or between rows that share an id,
-    stay. A row with a null id neither loses words nor costs another row any.
+    stay. A row with a null id neither loses words nor costs another row any. Texts of any length
+    are searched whole, each within one task. Other columns are ignored, whatever their names, and
+    an empty table gives no rows.
     """
     if min_words < 1 or anchor_words < 1:
         raise ValueError("A passage and an anchor need at least one word")

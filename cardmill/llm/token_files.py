@@ -72,7 +72,8 @@ def write_token_store(docs: DataFrame, path: PathLike, tokenizer: PathLike, end_
     A null or empty text is just the end id. Every row is written, however long: null ids come last,
     and rows that share an id are ordered by their text. A shard is written under a name of its own
     and then renamed, so a task that is run again changes nothing. Executors reach ``path`` through
-    Arrow's file systems: a shared mount, HDFS, S3 or GCS.
+    Arrow's file systems: a shared mount, HDFS, S3 or GCS. Other columns are ignored, whatever their
+    names, and an empty table gives a store without shards.
     """
     spark = docs.sparkSession
     encoder = _Encoder(TokenizerFile.read(spark, tokenizer))

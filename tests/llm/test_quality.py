@@ -1,4 +1,5 @@
 import random
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -118,3 +119,36 @@ def test_statistics_of_a_small_text():
             "lines_ending_sentences": 1 / 3,
         }
     )
+
+
+def test_scores_equal_refitting_without_each_row_and_a_plain_isotonic_fit(spark, statistics):
+    chance = random.Random(9)
+    y = np.array([(number + (chance.random() < 0.8)) % 2 for number in range(120)])
+    model = quality.fit_quality_model(statistics, labels_of(spark, enumerate(y.tolist())))
+    scored = rows_of(statistics.select("doc_id", "statistics", model.score("statistics")))
+    measured = np.array([row[1] for row in scored], float)
+    spread = measured[: len(y)].std(axis=0)
+    widths = 5 * np.where(spread > 1e-6, spread, 1)
+    z = quality.FourierFeatures.draw(measured[: len(y)].mean(axis=0), widths, 512, 0)(measured)
+
+    def kernel_ridge(known):
+        kernel = z[known] @ z[known].T + 0.3 * np.eye(len(known))
+        return y.mean() + z @ z[known].T @ np.linalg.lstsq(kernel, y[known] - y.mean())[0]
+
+    rows = np.arange(len(y))
+    left_out = np.array([kernel_ridge(np.delete(rows, row))[row] for row in rows]).round(3)
+    points = np.unique(left_out)
+    means = {
+        (low, high): y[(left_out >= low) & (left_out <= high)].mean()
+        for low, high in combinations_with_replacement(points, 2)
+    }
+
+    def isotonic(score):
+        lows, highs = points[points <= score], points[points >= score]
+        return max(min(means[low, high] for high in highs) for low in lows)
+
+    fitted = np.array([isotonic(score) for score in left_out])
+    chances = np.unique(fitted)
+    knots = [left_out[fitted == each].mean() for each in chances]
+    expected = np.interp(kernel_ridge(rows), knots, chances)
+    assert len(chances) > 2 and [row[2] for row in scored] == pytest.approx(expected)

@@ -17,7 +17,16 @@ import corpus_pipeline
 from cardmill.llm import queries
 from cardmill.llm.corpus import TABLES, read_corpus_table
 from cardmill.sources.tables import snapshot
-from tests.llm.support import ODD_TEXTS, edited, library_ids, library_tokenizer, prose, words
+from tests.llm.support import (
+    CLASHING,
+    ODD_TEXTS,
+    corpus,
+    edited,
+    library_ids,
+    library_tokenizer,
+    prose,
+    words,
+)
 from tests.support import arrow_table, assert_same_rows, column_of, plan_of, rows_of
 
 
@@ -196,5 +205,20 @@ def test_a_copy_with_a_word_changed_in_several_lines_is_not_encoded(spark, tmp_p
     ]
 
 
+def test_every_stage_takes_odd_rows_with_clashing_columns(spark, tmp_path):
+    long, item = prose(30_000, "long"), prose(30, "item")
+    rows = [(None, "no id"), (1, None), (2, ""), (3, long), (3, long), (4, f"{item} and more")]
+    folder = write_tables(tmp_path, labels=[(3, 1), (None, None)], benchmark=[(0, item), (1, None)])
+    docs = given = corpus(spark, rows)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = snapshot(stage(spark, docs, folder))
+        assert docs.dtypes == given.dtypes
+    assert rows_of(docs) == [(*rows[kept], *CLASHING) for kept in (0, 1, 3)]
+    assert rows_of(corpus_pipeline.tokenize(spark, docs, folder), "doc_id", "n_tokens") == [
+        (doc_id, len(library_ids(queries.WORD_TOKENIZER, text)))
+        for doc_id, text in rows_of(docs, "doc_id", "text")
+    ]
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_tables(tmp_path))) == []
