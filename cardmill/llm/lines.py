@@ -1,58 +1,64 @@
 """Fuzzy line deduplication across a corpus, with built-in DataFrame functions only.
 
-No step can lose a similar pair, so the groups are those that comparing all pairs would give.
-
 1. A line is normalised to its lower-cased words.
 2. Equal lines are reduced to their first occurrence, so boilerplate enters the search once.
-3. A line that allows ``k`` edits *owns* more than ``k`` runs of its words that do not overlap. An
-   edit spoils one at most, so every similar line that is no longer holds one of them unchanged. The
-   lines that hold an owned run, at any place, form its *bucket*.
+3. Each of the rest gets a SimHash, and meets the lines that agree with it on a pigeonhole block;
+   see :mod:`cardmill.llm.line_blocks`.
 4. Such lines are linked if their edit similarity is high enough. Groups need only a spanning set of
-   links, so each line is first tried against its neighbour in a bucket. Then just the lines outside
-   a bucket's largest group meet the rest of it, which gives the same groups as trying every pair.
+   links, so each line is first tried against two of its neighbours. Then just the lines outside a
+   bucket's largest group meet the rest of it, which gives the same groups as trying every pair.
 5. Of each connected group, the first occurrence stays.
 """
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.errors import ConfigurationError
 from cardmill.llm.corpus import beside, folded_words, whole_text, workspace
-from cardmill.llm.simhash import BITS, hamming
+from cardmill.llm.line_blocks import (
+    SHAPE,
+    WORD_BITS,
+    Blocks,
+    allowed_edits,
+    fingerprints,
+    plausible,
+    seats_with_company,
+)
 from cardmill.llm.stars import star_components
-from cardmill.plans.evaluation import checkpoint, evaluate_once, let
+from cardmill.plans.evaluation import evaluate_once, let
 from cardmill.plans.joins import lookup_join
 from cardmill.plans.partitioning import spread
 from cardmill.sources.storage import Location
-from cardmill.sources.tables import snapshot, write_table
+from cardmill.sources.tables import snapshot, write_counting, write_table
 
 # A bucket with more lines than this is cut into slices of this size, which go to different tasks.
 SLICE_LINES = 250
 
-_RUN_WORDS = 4
-# A run starts at every word. Each pass shuffles its share of them, so that disks never hold all.
-_RUN_PASSES = 3
-_PARITIES = [f"parity_{number}" for number in range(4)]
 _PIECE_WORDS = 1_000
 
 
-def duplicate_lines(docs: DataFrame, *, similarity: float = 0.8) -> DataFrame:
+def duplicate_lines(docs: DataFrame, *, similarity: float = 0.8, blocks: int = 16) -> DataFrame:
     """The lines to drop: a ``key`` for each document that has some, and their ``line_numbers``.
 
-    Lines end at a line feed and count from 0. Two lines are linked whenever
-    ``1 - word edits / words of the longer`` is at least ``similarity``.
+    Lines end at a line feed and count from 0. Two lines are linked only if
+    ``1 - word edits / words of the longer`` is at least ``similarity``, so no link is false.
     The first occurrence is that in the smallest ``doc_id``, a null one last, and then the earliest.
 
+    Equal lines are always linked. Others have to share a block: at the default, over 99% of the
+    pairs do that differ in one word of 50, 95% at one of 20, 75% at one of 10 and a third at one of
+    5. Twice the ``blocks`` square the share that is missed, for twice the search.
+
     A line without letters or digits is never dropped, so null and empty texts lose nothing. Rows
     equal in id and text count as one document and lose the same lines; rows that share only an id
-    are different documents. Lines of any length are compared whole.
+    are different documents. Lines of any length are compared whole. Other columns are ignored,
+    whatever their names, and an empty table has no lines.
     """
-    if not 0 < similarity <= 1:
-        raise ConfigurationError(f"Similarity must be above 0 and at most 1, not {similarity}")
+    if not 0 < similarity <= 1 or blocks < 1:
+        raise ConfigurationError("Similarity must be above 0 and at most 1, with a block or more")
     with workspace(docs.sparkSession) as work:
-        occurrences = write_table(_occurrences(docs, similarity), work / "occurrences")
+        occurrences = write_table(_occurrences(docs), work / "occurrences")
         repeated = (
             occurrences.groupBy("digest")
             .agg(F.min("place").alias("first"), F.count("*").alias("copies"))
@@ -61,11 +67,16 @@ def duplicate_lines(docs: DataFrame, *, similarity: float = 0.8) -> DataFrame:
         )
         occurrences = lookup_join(occurrences, repeated, "digest", spread_by="node")
         firsts = occurrences.where("first IS NULL OR place = first")
-        similar = _later_in_group(firsts, _seats(firsts, similarity, work), similarity, work)
+
+        longest_match = F.floor((F.col("length") + 1e-6) / similarity)
+        editable = firsts.where(allowed_edits(longest_match, similarity) > 0)
+        shapes, count = write_counting(fingerprints(editable), work / "shapes")
+        cut = Blocks.for_lines(count, blocks, similarity)
+        seats = seats_with_company(shapes, cut, similarity, work)
         return snapshot(
             occurrences.where("place != first")
             .select("place")
-            .union(similar)
+            .union(_later_in_group(firsts, seats, similarity, work))
             .groupBy(F.col("place.key").alias("key"))
             .agg(F.sort_array(F.collect_set("place.line_number")).alias("line_numbers"))
         )
@@ -103,106 +114,22 @@ def _document_key() -> Column:
     )
 
 
-def _occurrences(docs: DataFrame, similarity: float) -> DataFrame:
-    """Each line that has words: a ``node`` number, its ``place``, ``digest`` and hashed ``words``.
-
-    ``owned`` tells for each of its consecutive runs whether the line owns it.
-    """
+def _occurrences(docs: DataFrame) -> DataFrame:
+    """Each line with words: a ``node`` number, its ``place``, ``digest`` and hashed ``words``."""
     lines = docs.select(
         _document_key().alias("key"), F.split(whole_text(), "\n").alias("lines")
     ).select("key", F.posexplode_outer("lines").alias("line_number", "line"))
     return (
         evaluate_once(lines, "words", folded_words("line"))
-        .withColumn("length", F.size("words"))
-        .where("length > 0")
-        .transform(evaluate_once, "width", _run_width(F.col("length"), similarity))
+        .where("size(words) > 0")
         .select(
             F.monotonically_increasing_id().alias("node"),
             F.struct("key", "line_number").alias("place"),
             F.struct(F.xxhash64("words").alias("a"), F.hash("words").alias("b")).alias("digest"),
-            "length",
-            _owned_runs(similarity).alias("owned"),
-            F.transform("words", lambda word: F.hash(word)).alias("words"),
-        )
-    )
-
-
-def _run_width(length: Column, similarity: float) -> Column:
-    """So few words that a line has more runs than allowed edits. It never falls as lines grow."""
-    fitting = F.floor(length / (length * (1 - similarity) + 1))
-    return F.greatest(F.lit(1), F.least(F.lit(_RUN_WORDS), fitting)).cast("int")
-
-
-def _owned_runs(similarity: float) -> Column:
-    """Any choice gives the same groups. Runs of long words are rare, and keep buckets small."""
-    words, width = F.col("words"), F.col("width")
-
-    def size(start: Column) -> Column:
-        return sum(
-            F.when(width > step, F.octet_length(words[start + step])).otherwise(0)
-            for step in range(_RUN_WORDS)
-        )
-
-    def largest(sizes: Column) -> Column:
-        last = F.sort_array(sizes, asc=False)[_allowed_edits(F.col("length"), similarity)]
-        return let(last, lambda least: F.transform(sizes, lambda each: each >= least))
-
-    return let(F.transform(F.sequence(F.lit(0), F.col("length") - width, width), size), largest)
-
-
-def _seats(lines: DataFrame, similarity: float, work: Location) -> DataFrame:
-    """Each ``node`` of each ``bucket`` of several lines, and whether it is an ``owner`` there."""
-    length = F.col("length")
-    longest_match = F.floor((length + 1e-6) / similarity)
-    widths = F.sequence("own_width", _run_width(longest_match, similarity))
-    runs = (
-        lines.where(_allowed_edits(longest_match, similarity) > 0)
-        .withColumn("own_width", _run_width(length, similarity))
-        .withColumn("width", F.explode(widths))
-        .where("width <= length")
-        .withColumn("start", F.explode(F.sequence(F.lit(0), length - F.col("width"))))
-    )
-    itself = F.struct("node", "owner")
-    only_owner = F.struct(F.col("low").alias("node"), F.lit(True).alias("owner"))
-    seated = F.when(F.expr("low = high"), F.array(itself, only_owner)).otherwise(F.array(itself))
-
-    def of_pass(number: int) -> DataFrame:
-        held = runs.where(f"pmod(words[start], {_RUN_PASSES}) = {number}").selectExpr(
-            "xxhash64(slice(words, start + 1, width)) AS bucket",
-            "node",
-            "if(width = own_width AND start % width = 0, owned[start DIV width], false) AS owner",
+            F.size("words").alias("length"),
+            F.expr(f"transform(words, word -> hash(word) & {2**WORD_BITS - 1}) AS words"),
         )
-        owners = held.where("owner").groupBy("bucket")
-        owners = owners.agg(F.min("node").alias("low"), F.max("node").alias("high"))
-        seats = (
-            held.join(owners.hint("shuffle_hash"), "bucket")
-            .where("node != low OR node != high")
-            .select("bucket", F.inline(seated))
-            .groupBy("bucket", "node")
-            .agg(F.bool_or("owner").alias("owner"))
-        )
-        return write_table(seats, work / f"seats-{number}")
-
-    return reduce(DataFrame.union, map(of_pass, range(_RUN_PASSES)))
-
-
-def _shapes(lines: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``length`` and parity bits, of which each of its words flips one."""
-    bit = f"pmod(word, {BITS * len(_PARITIES)})"
-    parities = (
-        F.expr(f"bit_xor(if({bit} DIV {BITS} = {number}, 1L << ({bit} % {BITS}), 0L)) AS {name}")
-        for number, name in enumerate(_PARITIES)
     )
-    words = lines.select("node", "length", F.explode("words").alias("word"))
-    return words.groupBy("node", "length").agg(*parities)
-
-
-def _plausible(similarity: float) -> Column:
-    """True of all similar pairs: a replaced word flips two bits at most, and an added word one."""
-    allowed = _allowed_edits(F.greatest("length", "other.length"), similarity)
-    added = F.abs(F.col("length") - F.col("other.length"))
-    flipped = sum(hamming(name, f"other.{name}") for name in _PARITIES)
-    return (added <= allowed) & (flipped + added <= 2 * allowed)
 
 
 def _later_in_group(
@@ -211,37 +138,48 @@ def _later_in_group(
     """The ``place`` of each line that is connected to an earlier one."""
     seated = seats.select("node").distinct()
     nodes = lookup_join(lines, seated, "node", spread_by="node", how="left_semi")
-    seats = write_table(seats.join(_shapes(nodes), "node"), work / "seats")
+    nodes = nodes.select("node", "place", _as_characters("words").alias("spelling"))
+    nodes = write_table(nodes, work / "nodes")
     verified = partial(_verified, nodes=nodes, similarity=similarity)
 
-    chained = star_components(verified(_bucket_neighbours(seats)))
+    chained = star_components(verified(_neighbour_pairs(seats, similarity)))
     labelled = lookup_join(seats, chained, "node", spread_by="bucket")
-    bridges = verified(_outsider_pairs(labelled.withColumn("label", F.coalesce("label", "node"))))
-    groups = star_components(bridges.union(chained))
+    labelled = labelled.withColumn("label", F.coalesce("label", "node"))
+    bridges = verified(_outsider_pairs(labelled, similarity))
+    bridges, count = write_counting(bridges, work / "bridges")
+    groups = star_components(bridges.union(chained)) if count else chained
 
-    members = nodes.join(groups, "node", "left").selectExpr("place", "nvl(label, node) AS label")
-    members = members.join(groups.select("label").distinct(), "label", "left_semi")
+    roots = groups.select(F.col("label").alias("node"), "label").distinct()
+    members = nodes.join(groups.union(roots).hint("merge"), "node").select("place", "label")
     earliest = members.groupBy("label").agg(F.min("place").alias("place"))
-    return members.select("place").join(earliest, "place", "left_anti")
+    return members.select("place").join(earliest.hint("merge"), "place", "left_anti")
 
 
-def _bucket_neighbours(seats: DataFrame) -> DataFrame:
-    """Each line beside the ``other`` that precedes it in its slice of a bucket.
+def _neighbour_pairs(seats: DataFrame, similarity: float) -> DataFrame:
+    """Each ``node`` with two ``partner``s at most, out of those that precede it in some bucket.
 
-    A bucket of several slices is dealt out twice, so that the chains of one deal tie those of the
-    other together.
+    Taking the least and the greatest makes two shallow forests, which tie each other together.
     """
     sizes = seats.groupBy("bucket").agg(F.ceil(F.count("*") / SLICE_LINES).alias("slices"))
     sliced = lookup_join(seats, sizes.where("slices > 1"), "bucket", spread_by="node")
+    # A bucket of several slices is dealt out twice, so that one deal joins the slices of the other.
     deals = F.expr("explode(if(slices > 1, array(0, 1), array(0))) AS deal")
     own_slice = F.pmod(F.xxhash64("node", "bucket", "deal"), "slices")
-    piece = Window.partitionBy("bucket", "deal", own_slice).orderBy("length", "node")
-    other = F.lag(F.struct("node", "length", *_PARITIES)).over(piece)
-    return sliced.fillna({"slices": 1}).select("*", deals).withColumn("other", other)
+    piece = Window.partitionBy("bucket", "deal", own_slice)
+    other = F.lag(F.struct(*SHAPE)).over(piece.orderBy("length", F.xxhash64("node", "bucket")))
+    return (
+        sliced.fillna({"slices": 1})
+        .select("*", deals)
+        .withColumn("other", other)
+        .where(plausible("", "other.", similarity))
+        .groupBy("node")
+        .agg(F.array(F.min("other.node"), F.max("other.node")).alias("partners"))
+        .select("node", F.explode("partners").alias("partner"))
+    )
 
 
-def _outsider_pairs(seats: DataFrame) -> DataFrame:
-    """Each owner of a bucket beside each ``other`` of a different group that is no longer.
+def _outsider_pairs(seats: DataFrame, similarity: float) -> DataFrame:
+    """Each ``node`` with each plausible ``partner`` of a different group in one of its buckets.
 
     The lines of the bucket's largest group are sliced apart, so that they never meet each other.
     """
@@ -250,7 +188,7 @@ def _outsider_pairs(seats: DataFrame) -> DataFrame:
         .count()
         .groupBy("bucket")
         .agg(
-            F.max(F.struct("count", "label"))["label"].alias("largest"),
+            F.max_by("label", F.struct("count", "label")).alias("largest"),
             F.ceil(F.max("count") / SLICE_LINES).alias("inner"),
             F.ceil((F.sum("count") - F.max("count")) / SLICE_LINES).alias("outer"),
         )
@@ -260,39 +198,29 @@ def _outsider_pairs(seats: DataFrame) -> DataFrame:
     inside, dealt = F.expr("label = largest"), F.xxhash64("node")
     # The slices of the largest group have the negative numbers.
     own_slice = F.when(inside, -1 - F.pmod(dealt, "inner")).otherwise(F.pmod(dealt, "outer"))
-    to_meet = F.sequence(F.when(inside, 0).otherwise(-F.col("inner")), F.col("outer") - 1)
-    other = F.struct("node", "label", "length", *_PARITIES)
-    others = members.select("bucket", own_slice.alias("slice"), other.alias("other"))
+    other = F.struct("label", *SHAPE).alias("other")
+    others = members.select("bucket", own_slice.alias("slice"), other).hint("merge")
     return (
-        members.where("owner")
-        .withColumn("slice", F.explode(to_meet))
+        members.where(~inside)
+        .withColumn("slice", F.explode(F.sequence(-F.col("inner"), F.col("outer") - 1)))
         .join(others, ["bucket", "slice"])
-        .where("other.label != label AND other.length <= length")
+        .where(F.expr("slice < 0 OR other.label < label") & plausible("", "other.", similarity))
+        .select("node", F.col("other.node").alias("partner"))
     )
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
-    """The pairs of a ``node`` and an ``other`` that are similar, as edges ``(a, b)``."""
-    pairs = checkpoint(
-        pairs.where(_plausible(similarity))
-        .selectExpr("least(node, other.node) AS a", "greatest(node, other.node) AS b")
+    """The pairs of a ``node`` and a ``partner`` that are similar, as edges ``(a, b)``."""
+    spellings = nodes.select("node", "spelling")
+    spelt = (
+        pairs.selectExpr("least(node, partner) AS a", "greatest(node, partner) AS b")
         .distinct()
+        .join(spellings.toDF("a", "first").hint("merge"), "a")
+        .transform(spread, "b")
+        .join(spellings.toDF("b", "second").hint("merge"), "b")
     )
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    words = nodes.select("node", "words")
-    words = lookup_join(words, paired, "node", spread_by="node", how="left_semi")
-    worded = (
-        pairs.join(words.toDF("a", "first").hint("merge"), "a")
-        .join(words.toDF("b", "second").hint("merge"), "b")
-        .transform(spread, "a", "b")
-    )
-    # Each word that the other line lacks takes an edit, which rules out strangers in linear time.
-    allowed = _allowed_edits(F.greatest(F.size("first"), F.size("second")), similarity)
-    similar = (F.size(F.array_except("first", "second")) <= allowed) & let(
-        F.array(_as_characters("first"), _as_characters("second")),
-        lambda both: _within_edits(both[0], both[1], similarity),
-    )
-    return evaluate_once(worded, "similar", similar).where("similar").select("a", "b")
+    similar = _within_edits(F.col("first"), F.col("second"), similarity)
+    return evaluate_once(spelt, "similar", similar).where("similar").select("a", "b")
 
 
 def _as_characters(words: str) -> Column:
@@ -301,21 +229,14 @@ def _as_characters(words: str) -> Column:
     It is the word's hash among the 2**20 supplementary code points. One pair of words in a million
     is thus taken for equal.
     """
-
-    def code_point(word: Column) -> Column:
-        return F.lpad(F.hex(F.pmod(word, F.lit(2**20)) + 2**16), 8, "0")
-
-    return F.decode(F.unhex(F.array_join(F.transform(words, code_point), "")), "UTF-32")
-
-
-def _allowed_edits(length: Column, similarity: float) -> Column:
-    return F.floor(length * (1 - similarity) + 1e-9).cast("int")
+    code_points = F.transform(words, lambda word: F.lpad(F.hex(word + 2**16), 8, "0"))
+    return F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
 
 
 def _within_edits(first: Column, second: Column, similarity: float) -> Column:
     """Comparing piece by piece gives an upper bound, which settles long lines in linear time."""
     length = F.greatest(F.length(first), F.length(second))
-    allowed = _allowed_edits(length, similarity)
+    allowed = allowed_edits(length, similarity)
 
     def add_piece(edits: Column, start: Column) -> Column:
         pieces = [F.substring(line, start, _PIECE_WORDS) for line in (first, second)]
