@@ -19,12 +19,12 @@ from cardmill.errors import ConfigurationError
 from cardmill.llm.corpus import beside, folded_words, whole_text, workspace
 from cardmill.llm.line_blocks import (
     SHAPE,
-    WORD_BITS,
     Blocks,
     allowed_edits,
     fingerprints,
     plausible,
     seats_with_company,
+    word_codes,
 )
 from cardmill.llm.stars import star_components
 from cardmill.plans.evaluation import evaluate_once, let
@@ -34,12 +34,12 @@ from cardmill.sources.storage import Location
 from cardmill.sources.tables import snapshot, write_counting, write_table
 
 # A bucket with more lines than this is cut into slices of this size, which go to different tasks.
-SLICE_LINES = 250
+SLICE_LINES = 256
 
 _PIECE_WORDS = 1_000
 
 
-def duplicate_lines(docs: DataFrame, *, similarity: float = 0.8, blocks: int = 16) -> DataFrame:
+def duplicate_lines(docs: DataFrame, *, similarity: float = 0.8, blocks: int = 20) -> DataFrame:
     """The lines to drop: a ``key`` for each document that has some, and their ``line_numbers``.
 
     Lines end at a line feed and count from 0. Two lines are linked only if
@@ -47,8 +47,9 @@ def duplicate_lines(docs: DataFrame, *, similarity: float = 0.8, blocks: int = 1
     The first occurrence is that in the smallest ``doc_id``, a null one last, and then the earliest.
 
     Equal lines are always linked. Others have to share a block: at the default, over 99% of the
-    pairs do that differ in one word of 50, 95% at one of 20, 75% at one of 10 and a third at one of
-    5. Twice the ``blocks`` square the share that is missed, for twice the search.
+    pairs do that differ in one word of 50, about 97% at one of 20, 80% at one of 10 and 40% at one
+    of 5. Twice the ``blocks`` square the share that is missed, for twice the search. Lines with
+    only a few distinct words fare worse.
 
     A line without letters or digits is never dropped, so null and empty texts lose nothing. Rows
     equal in id and text count as one document and lose the same lines; rows that share only an id
@@ -127,7 +128,7 @@ def _occurrences(docs: DataFrame) -> DataFrame:
             F.struct("key", "line_number").alias("place"),
             F.struct(F.xxhash64("words").alias("a"), F.hash("words").alias("b")).alias("digest"),
             F.size("words").alias("length"),
-            F.expr(f"transform(words, word -> hash(word) & {2**WORD_BITS - 1}) AS words"),
+            word_codes("words").alias("words"),
         )
     )
 
@@ -226,8 +227,8 @@ def _verified(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFram
 def _as_characters(words: str) -> Column:
     """A character for each word, so that the built-in edit distance counts word edits.
 
-    It is the word's hash among the 2**20 supplementary code points. One pair of words in a million
-    is thus taken for equal.
+    It is the word's code among the 2**20 supplementary code points. One pair of words in half a
+    million is thus taken for equal.
     """
     code_points = F.transform(words, lambda word: F.lpad(F.hex(word + 2**16), 8, "0"))
     return F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
