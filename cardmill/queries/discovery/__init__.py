@@ -55,6 +55,13 @@ def export_ids(spark: SparkSession, tables: str) -> DataFrame:
     return id_files.export_ids(listed, scratch_folder(spark, "listed_ids"), as_array=True)
 
 
+def export_id_array(spark: SparkSession, tables: str) -> DataFrame:
+    """Export the catalog's ids as a single file of one JSON array, and read that file back."""
+    file = scratch_folder(spark, "catalog_ids") / "ids.json"
+    id_files.export_ids(read_table(spark, tables, "products"), file, as_array=True, one_file=True)
+    return id_files.read_exported_ids(spark, file)
+
+
 def crawl_frontier(spark: SparkSession, tables: str) -> DataFrame:
     """Write an id file of the listed products that were neither loaded nor ever requested."""
     names = ("catalog_responses", "loaded_ids", "responses")

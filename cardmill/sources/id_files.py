@@ -7,7 +7,7 @@ from cardmill.errors import InputError
 from cardmill.functions.text import is_blank
 from cardmill.plans.ordering import with_position
 from cardmill.sources.lines import UTF_8, read_lines, write_lines
-from cardmill.sources.storage import Location, PathLike, replacing, working_folder
+from cardmill.sources.storage import PathLike
 
 
 def read_id_lines(spark: SparkSession, path: PathLike, encoding: str = UTF_8) -> DataFrame:
@@ -37,22 +37,31 @@ def export_ids(
 
     The default is JSONL. With ``as_array`` it is one JSON array. Either way the tasks write side by
     side, and the document is the folder's parts in order, as ``cat part-*`` gives them. With
-    ``one_file`` the parts are then joined into the file ``path``; see :meth:`Location.join_files`.
+    ``one_file`` the parts are then joined into the file ``path``.
     """
     ranked = with_position(ids.select("id").dropna().distinct(), ["id"])
     lines = _array_lines(ranked) if as_array else ranked.select(F.col("id").cast("string"))
-    if not one_file:
-        write_lines(lines, path)
-        return ranked
-    target = Location(ids.sparkSession, path)
-    with replacing(target) as file, working_folder(target.spark, inside=file.parent) as work:
-        write_lines(lines, work / "parts")
-        parts = [part for part in (work / "parts").children() if part.name.startswith("part-")]
-        (work / "joined").join_files(sorted(parts, key=lambda part: (len(part.name), part.name)))
-        (work / "joined").move_to(file)
+    write_lines(lines, path, one_file=one_file)
     return ranked
 
 
+def read_exported_ids(spark: SparkSession, path: PathLike) -> DataFrame:
+    """Each ``id`` of an export, as JSONL or as a JSON array, with its ``position`` there.
+
+    Unlike a JSON reader, this splits one large array among many tasks, at its line breaks. An
+    element that is no 64-bit integer fails the job.
+    """
+    element, number = F.col("element"), F.col("element").try_cast("long")
+    unfit = F.raise_error(F.format_string("Not an id in %s: %s", "file", element))
+    elements = F.regexp_extract_all("line", F.lit(r"[^\[\],\s]+"), 0)
+    ids = (
+        read_lines(spark, path)
+        .select("seq", "file", F.posexplode(elements).alias("place", "element"))
+        .select("seq", "place", F.coalesce(number, unfit).alias("id"))
+    )
+    return with_position(ids, ["seq", "place"]).select("id", "position")
+
+
 def _array_lines(ranked: DataFrame) -> DataFrame:
     count = ranked.count()
     if not count:

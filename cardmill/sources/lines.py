@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 
 from cardmill.errors import ConfigurationError, InputError
 from cardmill.plans.evaluation import observed
-from cardmill.sources.storage import Location, PathLike, replacing
+from cardmill.sources.one_file import join_parts
+from cardmill.sources.storage import Location, PathLike, replacing, working_folder
 from cardmill.sources.tables import small_table
 
 UTF_8 = "utf-8"
@@ -75,10 +76,13 @@ def with_line_order(lines: DataFrame, files: Iterable[str]) -> DataFrame:
     return counted.withColumn("seq", seq).drop("_rank", "_path", "split", "counter")
 
 
-def write_lines(lines: DataFrame, path: PathLike, encoding: str = UTF_8) -> int:
+def write_lines(
+    lines: DataFrame, path: PathLike, encoding: str = UTF_8, *, one_file: bool = False
+) -> int:
     """Replace the folder at ``path`` with the text of a one-column table, and count the lines.
 
     The files keep the order of the rows. Characters that the encoding lacks become JSON escapes.
+    With ``one_file`` they are joined into the file ``path``; see :mod:`cardmill.sources.one_file`.
     """
     encoding = canonical_encoding(encoding)
     if encoding in _MARKED:
@@ -86,8 +90,14 @@ def write_lines(lines: DataFrame, path: PathLike, encoding: str = UTF_8) -> int:
     if encoding != UTF_8:
         lines = lines.select(_encoded(lines.columns[0], encoding))
     lines, written = observed(lines, lines=F.count("*"))
-    with replacing(Location(lines.sparkSession, path)) as folder:
-        lines.write.text(str(folder), lineSep=_line_feed(encoding))
+    with replacing(Location(lines.sparkSession, path)) as target:
+        if one_file:
+            with working_folder(target.spark, inside=target.parent) as work:
+                lines.write.text(str(work / "parts"), lineSep=_line_feed(encoding))
+                join_parts(work / "parts", work / "joined")
+                (work / "joined").move_to(target)
+        else:
+            lines.write.text(str(target), lineSep=_line_feed(encoding))
     return written.get["lines"]
 
 
