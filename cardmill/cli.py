@@ -10,14 +10,16 @@ from pyspark.sql import SparkSession
 
 from cardmill.errors import CardmillError
 from cardmill.jobs import discover, extract, id_files, ingest, load, maintain, reshape
+from cardmill.operators.extras import member_profile
 from cardmill.operators.listings import ListingEndpoint
 from cardmill.operators.requests import Endpoints
 from cardmill.queries import all_queries
 from cardmill.schemas import PRODUCT_RECORDS, TABLES
 from cardmill.session import build_session
-from cardmill.sources.dataset import CODECS, DEFAULT_CODEC
+from cardmill.sources.dataset import CODECS, DEFAULT_CODEC, ProductDataset
 from cardmill.sources.lines import UTF_8
-from cardmill.sources.storage import side_table
+from cardmill.sources.markers import mark_run
+from cardmill.sources.storage import Location, side_table
 from cardmill.sources.tables import read_parquet, small_table, write_table
 from cardmill.sources.transport import Client, http_get
 from cardmill.streaming.products import stream_products
@@ -84,6 +86,9 @@ def build_parser() -> argparse.ArgumentParser:
     )
     _add_load_options(streaming)
 
+    marking = command("mark-run", _mark_run, "landing")
+    marking.add_argument("--run-id", type=int, required=True)
+
     withdrawing = command("rollback", _rollback, "landing", "dataset")
     withdrawing.add_argument("--run-id", type=int, required=True)
 
@@ -99,6 +104,10 @@ def build_parser() -> argparse.ArgumentParser:
     unifying = command("unify-types", _unify_types, "dataset")
     unifying.add_argument("--mode", choices=list(load.MODES), default="raw")
 
+    command("members", _members, "dataset")
+
+    command("retype-extras", _retype_extras, "dataset")
+
     moving = command("repartition", _repartition, "dataset")
     moving.add_argument("--partition-by", nargs="*", required=True, metavar="COLUMN")
     moving.add_argument("--plain-folders", action="store_true", help="keep Spark's folder names")
@@ -193,6 +202,11 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     ).awaitTermination()
 
 
+def _mark_run(spark: SparkSession, arguments: Arguments) -> None:
+    """Put a marker beside a finished run, which lists its files and their sizes."""
+    mark_run(Location(spark, arguments.landing), arguments.run_id)
+
+
 def _rollback(spark: SparkSession, arguments: Arguments) -> None:
     """Withdraw one appended run, and let in the later lines that it blocked."""
     maintain.rollback_load_run(spark, arguments.dataset, arguments.run_id, arguments.landing)
@@ -222,6 +236,17 @@ def _unify_types(spark: SparkSession, arguments: Arguments) -> None:
     reshape.unify_dataset_types(spark, arguments.dataset, arguments.mode).show(truncate=False)
 
 
+def _members(spark: SparkSession, arguments: Arguments) -> None:
+    """Show the undeclared members of a dataset that lie in its overflow most often."""
+    profile = member_profile(ProductDataset(spark, arguments.dataset).read())
+    profile.orderBy(["spilled", "products", "member"], ascending=[False, False, True]).show()
+
+
+def _retype_extras(spark: SparkSession, arguments: Arguments) -> None:
+    """Choose the extra columns of a dataset and their types anew."""
+    reshape.retype_extras(spark, arguments.dataset).show(truncate=False)
+
+
 def _repartition(spark: SparkSession, arguments: Arguments) -> None:
     """Move a dataset into the folders of other columns, or of none."""
     reshape.repartition_dataset(

@@ -16,15 +16,17 @@ from pyspark.sql.types import AtomicType, StructType
 from cardmill.errors import ConfigurationError, DatasetError
 from cardmill.jobs.load import LoadOptions
 from cardmill.jobs.maintain import sum_of_row_hashes
+from cardmill.operators import extras
 from cardmill.plans.evaluation import observed
 from cardmill.sources.dataset import DEFAULT_CODEC, ProductDataset, require_codec
-from cardmill.sources.layout import Layout
+from cardmill.sources.layout import OVERFLOW, Layout, member_of
 from cardmill.sources.storage import PathLike
-from cardmill.sources.tables import small_table
+from cardmill.sources.tables import small_table, write_table
 
 log = logging.getLogger(__name__)
 
 _FORM_REPORT = "schema string, partition_by array<string>, files long, rows long, rewritten boolean"
+_TYPE_REPORT = "member string, type_before string, type_after string"
 
 
 def unify_dataset_types(
@@ -87,6 +89,50 @@ def repartition_dataset(
     log.info("%s is partitioned by %s", dataset.folder, list(layout.partition_by))
 
 
+def retype_extras(
+    spark: SparkSession, dataset_path: PathLike, compression: str = DEFAULT_CODEC
+) -> DataFrame:
+    """Choose a dataset's extra columns and their types anew, from all members that it now holds.
+
+    An append never changes a column. A member whose type has drifted, or that came when all columns
+    were taken, thus lies in the overflow, where no filter is pushed down. This gives the commonest
+    members columns of their commonest kind, and moves rare ones out. Every member keeps its value,
+    in the archive too, and partition columns stay. If no column changes, nothing is written.
+
+    Gives each ``member`` whose column changed, with its ``type_before`` and ``type_after``. Null
+    stands for no column.
+    """
+    require_codec(spark, compression)
+    dataset = ProductDataset(spark, dataset_path)
+    layout = dataset.require_layout()
+    before = after = layout.schema
+    if OVERFLOW in before:
+        after = extras.retyped_schema(dataset.read(), before, layout.partition_by)
+
+    def refitted(rows: DataFrame) -> DataFrame:
+        return extras.refitted(rows, before, after, layout.partition_by)
+
+    if after != before:
+        retyped = replace(layout, schema=after, foreign=())
+        with dataset.patch(retyped) as (added, retired):
+            _copy(refitted(dataset.read()), added, retyped, compression)
+            retired += dataset.data_entries()
+            if dataset.archive_folder.exists():
+                write_table(refitted(dataset.read_archive()), added.archive_folder)
+                retired.append(f"{dataset.meta.name}/{dataset.archive_folder.name}")
+
+    old, new = _types_of_members(before), _types_of_members(after)
+    changed = sorted({member for member, _ in old.items() ^ new.items()})
+    log.info("%s: the columns of %d members changed", dataset.folder, len(changed))
+    report = [(member, old.get(member), new.get(member)) for member in changed]
+    return small_table(spark, report, StructType.fromDDL(_TYPE_REPORT))
+
+
+def _types_of_members(schema: StructType) -> dict[str, str]:
+    columns = (column for column in schema if member_of(column) is not None)
+    return {member_of(column): column.dataType.simpleString() for column in columns}
+
+
 def _check_partitioning(layout: Layout) -> None:
     plain = {column.name for column in layout.schema if isinstance(column.dataType, AtomicType)}
     if unfit := [name for name in layout.partition_by if name not in plain]:

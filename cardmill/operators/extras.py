@@ -25,12 +25,14 @@ from cardmill.functions import json_values as J
 from cardmill.functions.json_walk import well_formed, written_members
 from cardmill.schemas import RAW_DATASET
 from cardmill.sources.layout import OVERFLOW, extra_column, member_of
-from cardmill.sources.tables import quoted
+from cardmill.sources.tables import conform, quoted
 
 # Parquet slows down with the number of columns. Members beyond these are kept in the overflow.
 TYPED_COLUMNS = 200
 
 _DECLARED_MEMBERS = (*RAW_DATASET.names, "sources")
+# The kinds of JSON value by their first character. Any other begins a number.
+_KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 
 def with_columns_for_members(
@@ -43,6 +45,18 @@ def with_columns_for_members(
     ``others`` only the needed ones get a column, and no overflow is added.
     """
     known = [member for member in map(member_of, schema) if member is not None]
+    room = max(TYPED_COLUMNS - len(known), len(needed))
+    added: list[T.StructField] = []
+    for member, stored in _commonest_members(lines, known, room, needed, others).items():
+        added.append(extra_column(member, stored, [column.name for column in (*schema, *added)]))
+    overflow = [OVERFLOW] if others and OVERFLOW.name not in schema.names else []
+    return T.StructType([*schema, *sorted(added, key=member_of), *overflow])
+
+
+def _commonest_members(
+    lines: DataFrame, known: Sequence[str], count: int, needed: Sequence[str], others: bool
+) -> dict[str, T.DataType]:
+    """A column type for each of ``count`` members at most that are not ``known`` yet."""
     kind = F.regexp_replace(F.schema_of_variant("value"), r"(?s)<.*|BIGINT|DOUBLE|DECIMAL.*", "")
     weight = F.count_if(~F.is_variant_null("value")).alias("values")
     is_needed = F.col("key").isin(*needed)
@@ -55,16 +69,69 @@ def with_columns_for_members(
         .groupBy("key")
         .agg(F.max_by("type", F.struct("values", "kind")), F.sum("values").alias("values"))
         .orderBy(~is_needed, F.desc("values"), F.desc("key"))
-        .take(max(TYPED_COLUMNS - len(known), len(needed)))
+        .take(count)
     )
-    added: list[T.StructField] = []
+    types = {}
     for member, written, _ in found:
         parsed = T.DataType.fromDDL(written.replace("OBJECT<", "STRUCT<"))
         # Needed members name folders, which lists and objects cannot do.
-        stored = _storable(parsed, levels=0) if member in needed else _storable(parsed)
-        added.append(extra_column(member, stored, [column.name for column in (*schema, *added)]))
-    overflow = [OVERFLOW] if others and OVERFLOW.name not in schema.names else []
-    return T.StructType([*schema, *sorted(added, key=member_of), *overflow])
+        types[member] = _storable(parsed, levels=0) if member in needed else _storable(parsed)
+    return types
+
+
+def retyped_schema(rows: DataFrame, schema: T.StructType, fixed: Sequence[str]) -> T.StructType:
+    """The ``schema`` of ``rows`` with the extra columns that suit the members they hold now.
+
+    A member that stays among the commonest keeps the name and place of its column. Columns that are
+    ``fixed``, or that another writer gave a type which JSON does not have, are left as they are.
+    """
+    loose = {member_of(column): column for column in _loose_columns(schema, fixed)}
+    known = [member for member in map(member_of, schema) if member not in (None, *loose)]
+    lines = rows.select(_members_as_object(list(loose.values())).alias("line"))
+    types = _commonest_members(lines, known, max(TYPED_COLUMNS - len(known), 0), (), others=True)
+
+    columns = [
+        T.StructField(column.name, types[member], metadata=column.metadata)
+        if member in types
+        else column
+        for member, column in zip(map(member_of, schema), schema)
+        if member in types or member not in loose
+    ]
+    for member in sorted(types.keys() - loose.keys()):
+        taken = [column.name for column in (*schema, *columns)]
+        columns.append(extra_column(member, types[member], taken))
+    return T.StructType(columns)
+
+
+def refitted(
+    rows: DataFrame, before: T.StructType, after: T.StructType, fixed: Sequence[str]
+) -> DataFrame:
+    """Deal the members of ``rows`` anew between the overflow and the columns of ``after``."""
+    loose = _loose_columns(before, fixed)
+    target = T.StructType([*_loose_columns(after, fixed), OVERFLOW])
+    kept = [quoted(column.name) for column in before if column not in (*loose, OVERFLOW)]
+    dealt = rows.select(*kept, project_raw(_members_as_object(loose), target).alias("_extras"))
+    return conform(dealt.select(*kept, "_extras.*"), after)
+
+
+def _loose_columns(schema: T.StructType, fixed: Sequence[str]) -> list[T.StructField]:
+    return [
+        column
+        for column in schema
+        if member_of(column) not in (None, *_DECLARED_MEMBERS)
+        and column.name not in fixed
+        and _storable(column.dataType) == column.dataType
+    ]
+
+
+def _members_as_object(columns: Sequence[T.StructField]) -> Column:
+    """The members in some columns and in the overflow, as the text of one JSON object."""
+
+    def written(member: Column) -> Column:
+        return F.concat(_json_text(member["key"]), F.lit(":"), member["value"])
+
+    members = F.map_entries(all_members_json(T.StructType([*columns, OVERFLOW])))
+    return F.concat(F.lit("{"), F.array_join(F.transform(members, written), ","), F.lit("}"))
 
 
 def project_raw(line: Column, schema: T.StructType) -> Column:
@@ -116,6 +183,46 @@ def all_members_json(schema: T.StructType) -> Column:
     return F.map_concat(F.map_filter(typed.cast(OVERFLOW.dataType), is_own), spilled)
 
 
+def member_values(rows: DataFrame) -> DataFrame:
+    """A row for each undeclared ``member`` of each ``id``, wherever the dataset keeps it.
+
+    It has the JSON ``kind``, the ``json`` text, and whether that lies in the overflow
+    (``spilled``). By kind, the value is also given as ``text``, ``number`` or ``flag``, or by the
+    ``items`` of an array or object.
+    """
+    members, spilled = all_members_json(rows.schema), _overflow(rows.schema)
+    start = F.substring("json", 1, 1)
+    kind = F.coalesce(*[F.when(start == c, name) for c, name in _KINDS.items()], F.lit("number"))
+    names = F.size(F.array_distinct(F.json_object_keys("json")))
+    items = F.when(start == "[", F.json_array_length("json")).when(start == "{", names)
+    # The members in the overflow come last, so they come first in the reversed entries.
+    entries = F.posexplode(F.reverse(F.map_entries(members))).alias("place", "entry")
+    return (
+        rows.withColumn("_spilled", F.size(spilled))
+        .select("id", "_spilled", entries)
+        .selectExpr("id", "entry.key AS member", "entry.value AS json", "place < _spilled")
+        .toDF("id", "member", "json", "spilled")
+        .withColumns(
+            {
+                "kind": kind,
+                "text": F.when(start == '"', J.as_text(F.try_parse_json("json"), "$")),
+                "number": F.when(kind == "number", F.col("json").try_cast("double")),
+                "flag": F.when(kind == "boolean", start == "t"),
+                "items": items.cast("long"),
+            }
+        )
+    )
+
+
+def member_profile(rows: DataFrame) -> DataFrame:
+    """For each undeclared ``member`` and ``kind``: its ``products``, and how many ``spilled``.
+
+    A common member that mostly spills has changed its type, or came too late for a column.
+    """
+    counts = F.count("*").alias("products"), F.count_if("spilled").alias("spilled")
+    return member_values(rows).groupBy("member", "kind").agg(*counts)
+
+
 def _overflow(schema: T.StructType) -> Column:
     nothing = F.create_map().cast(OVERFLOW.dataType)
     return F.coalesce(OVERFLOW.name, nothing) if OVERFLOW.name in schema.names else nothing
@@ -123,8 +230,12 @@ def _overflow(schema: T.StructType) -> Column:
 
 def _as_json(column: T.StructField) -> Column:
     value = F.col(quoted(column.name))
+    return F.when(value.isNotNull(), _json_text(value))
+
+
+def _json_text(value: Column) -> Column:
     listed = F.to_json(F.array(value), {"ignoreNullFields": "false"})
-    return F.when(value.isNotNull(), listed.substr(F.lit(2), F.length(listed) - 2))
+    return listed.substr(F.lit(2), F.length(listed) - 2)
 
 
 def _storable(kind: T.DataType, levels: int = 8) -> T.DataType:

@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -46,23 +46,29 @@ def read_runs(spark: SparkSession, *landing: PathLike) -> DataFrame:
     return with_line_order(lines, lines.inputFiles())
 
 
-def landed_runs(landing: Location, *, only_done: bool = False) -> dict[int, list[Location]]:
-    """The files and folders of each run in a folder, by its number.
+def landed_runs(landing: Location) -> dict[int, list[Location]]:
+    """The files and folders of each run in a folder, by its number."""
+    runs = defaultdict(list)
+    for number, entry in _numbered_entries(landing):
+        if not entry.name.endswith(DONE_SUFFIX):
+            runs[number].append(entry)
+    return dict(runs)
 
-    With ``only_done``, a run counts once a marker such as ``run-7.done`` lies beside it.
-    """
+
+def landed_markers(landing: Location) -> dict[int, Location]:
+    """The markers in a folder, such as ``run-7.done``, by the number of their run."""
+    entries = _numbered_entries(landing)
+    return {number: entry for number, entry in entries if entry.name.endswith(DONE_SUFFIX)}
+
+
+def _numbered_entries(landing: Location) -> Iterator[tuple[int, Location]]:
     if not landing.exists():
         raise InputError(f"Input not found: {landing}")
-    runs, done = defaultdict(list), set()
     for entry in landing.children():
         if named := re.match(_RUN_NAME, entry.name):
-            if entry.name.endswith(DONE_SUFFIX):
-                done.add(int(named[1]))
-            else:
-                runs[int(named[1])].append(entry)
+            yield int(named[1]), entry
         elif not entry.name.startswith(("_", ".")):
             raise InputError(f"No run number in the name of {entry}")
-    return {number: entries for number, entries in runs.items() if number in done or not only_done}
 
 
 def scan_runs(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardmill.jobs.load import Loader, LoadOptions
 from cardmill.sources.dataset import ProductDataset, require_codec
-from cardmill.sources.feeds import DONE_SUFFIX, landed_runs, read_runs, scan_runs
+from cardmill.sources.feeds import read_runs, scan_runs
 from cardmill.sources.lines import with_line_order
+from cardmill.sources.markers import whole_runs
 from cardmill.sources.storage import Location, PathLike
 from cardmill.streaming.running import Pace
 
@@ -24,8 +25,8 @@ def stream_products(
     """Append each new run in ``landing``, a file or folder such as ``run-7``, as one load.
 
     With ``wait_for_marker``, a run's parts may land at any pace. It is loaded, whole and once, when
-    its writer has put an empty file such as ``run-7.done`` beside it, and does not hold up later
-    runs until then. Otherwise a run has to be moved into place whole.
+    a marker such as ``run-7.done`` vouches for it, and does not hold up later runs until then; see
+    :mod:`cardmill.sources.markers`. Otherwise a run has to be moved into place whole.
 
     The ids seen so far are the dataset's own state, which batch loads share, and which makes a
     replayed run add nothing. ``progress`` lies outside the dataset, to survive a compaction.
@@ -41,25 +42,23 @@ def stream_products(
         files = [path for (path,) in lines.select("file").distinct().collect()]
         append(with_line_order(lines, files), batch)
 
-    def load_marked_runs(markers: DataFrame, batch: int) -> None:
-        # An empty marker starts a batch but has no row in it, so the folder itself is asked.
-        done = landed_runs(Location(spark, landing), only_done=True)
-        if claimed := _claim(set(done), batch, progress / "runs"):
-            append(read_runs(spark, *[entry for run in claimed for entry in done[run]]), batch)
+    def load_marked_runs(arrivals: DataFrame, batch: int) -> None:
+        # Any new file starts a batch. It is not read: the folder itself tells which runs are whole.
+        receipts = progress / "runs"
+        runs = whole_runs(Location(spark, landing), skip=_taken_before(batch, receipts))
+        for run in runs:
+            (receipts / f"{run}@{batch}").write_bytes(b"")
+        if runs:
+            append(read_runs(spark, *[file for files in runs.values() for file in files]), batch)
 
     if wait_for_marker:
-        markers = pace.reader(spark).text(
-            str(landing), pathGlobFilter=f"*{DONE_SUFFIX}", recursiveFileLookup=True
-        )
-        return pace.start(markers.writeStream.foreachBatch(load_marked_runs), progress)
+        arrivals = pace.reader(spark).text(str(landing), recursiveFileLookup=True)
+        return pace.start(arrivals.writeStream.foreachBatch(load_marked_runs), progress)
     lines = scan_runs(pace.reader(spark), str(landing))
     return pace.start(lines.writeStream.foreachBatch(load_lines), progress)
 
 
-def _claim(runs: set[int], batch: int, receipts: Location) -> set[int]:
-    """The ``runs`` that no earlier batch has taken. A batch that is replayed gets its own again."""
+def _taken_before(batch: int, receipts: Location) -> set[int]:
+    """The runs that earlier batches have taken. A batch that is replayed gets its own again."""
     taken = (map(int, receipt.name.split("@")) for receipt in receipts.children())
-    claimed = runs - {run for run, taker in taken if taker != batch}
-    for run in claimed:
-        (receipts / f"{run}@{batch}").write_bytes(b"")
-    return claimed
+    return {run for run, taker in taken if taker != batch}
