@@ -62,7 +62,6 @@ def build_parser() -> argparse.ArgumentParser:
     discovering.add_argument("--name", action="append", default=[], help="a category name")
     discovering.add_argument("--pages", type=int, default=1, help="pages to fetch per category")
     discovering.add_argument("--array", action="store_true", help="write one JSON array")
-    discovering.add_argument("--one-file", action="store_true", help="join the parts at the end")
     _add_fetch_options(discovering)
 
     extracting = command("extract", _extract, "ids", "log", "feed")
@@ -70,6 +69,9 @@ def build_parser() -> argparse.ArgumentParser:
     extracting.add_argument("--output-encoding", default=UTF_8)
     _add_fetch_options(extracting)
 
+    for writing in (generating, discovering, extracting):
+        writing.add_argument("--one-file", action="store_true", help="join the parts at the end")
+
     loading = command("load", _load, "feed", "dataset")
     loading.add_argument("--append", action="store_true", help="add new ids instead of replacing")
     _add_load_options(loading)
@@ -152,7 +154,9 @@ def _load_options(arguments: Arguments) -> dict:
 
 def _generate_ids(spark: SparkSession, arguments: Arguments) -> None:
     """Write a file of random candidate ids."""
-    id_files.generate_id_file(spark, arguments.count, arguments.output, arguments.seed)
+    id_files.generate_id_file(
+        spark, arguments.count, arguments.output, arguments.seed, one_file=arguments.one_file
+    )
 
 
 def _discover(spark: SparkSession, arguments: Arguments) -> None:
@@ -176,7 +180,8 @@ def _discover(spark: SparkSession, arguments: Arguments) -> None:
 
 def _extract(spark: SparkSession, arguments: Arguments) -> None:
     """Turn an id file into a JSONL feed of product records."""
-    options = _extract_options(arguments) | {"output_encoding": arguments.output_encoding}
+    output = {"output_encoding": arguments.output_encoding, "one_file": arguments.one_file}
+    options = _extract_options(arguments) | output
     extract.extract_to_jsonl(spark, arguments.ids, arguments.feed, arguments.log, **options)
 
 

@@ -62,6 +62,7 @@ def extract_to_jsonl(
     input_encoding: str = UTF_8,
     output_encoding: str = UTF_8,
     keep_order: bool = False,
+    one_file: bool = False,
     allow_errors: bool = False,
 ) -> Extraction:
     """Replace the JSONL folder ``output`` with one record for each integer line of ``id_file``.
@@ -73,7 +74,8 @@ def extract_to_jsonl(
 
     An id whose requests all failed still gives a record. An id for which the transport raised an
     unexpected error is left out, and unless ``allow_errors`` is set, the job then ends with an
-    :class:`ExtractionError` once the other records are written. ``keep_order`` costs a sort.
+    :class:`ExtractionError` once the other records are written. ``keep_order`` costs a sort, and
+    ``one_file``, which makes ``output`` a single file, a copy.
     """
     output_encoding = canonical_encoding(output_encoding)
     client = Client(transport, max_concurrent, timeout_s) if transport else None
@@ -85,7 +87,7 @@ def extract_to_jsonl(
     records, errors = _records_of(requested, "line_no", response_log, client, endpoints)
     good = restore_repeats(records, requested, "line_no").where(F.isnull("error"))
     arranged = good.orderBy("line_no") if keep_order else good
-    succeeded = write_jsonl(arranged, output, output_encoding)
+    succeeded = write_jsonl(arranged, output, output_encoding, one_file=one_file)
     failed = requested.count() - succeeded if errors else 0
     warnings = _write_warnings(records, requested, output)
 

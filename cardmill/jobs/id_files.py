@@ -14,10 +14,12 @@ from cardmill.sources.tables import write_counting
 log = logging.getLogger(__name__)
 
 
-def generate_id_file(spark: SparkSession, count: int, output: PathLike, seed: int = 0) -> DataFrame:
+def generate_id_file(
+    spark: SparkSession, count: int, output: PathLike, seed: int = 0, *, one_file: bool = False
+) -> DataFrame:
     """Replace ``output`` with ``count`` random ids to probe, and give the draws."""
     draws = generate_ids(spark, count, seed)
-    log.info("Wrote %d ids to %s", write_id_list(draws, output), output)
+    log.info("Wrote %d ids to %s", write_id_list(draws, output, one_file=one_file), output)
     return draws
 
 

@@ -100,9 +100,11 @@ def parse_feed(lines: DataFrame, fields: Sequence[str] = PRODUCT_FIELDS) -> Data
     return parsed.select(*lines.columns, *values, fault.alias("fault"))
 
 
-def write_jsonl(records: DataFrame, path: PathLike, encoding: str = UTF_8) -> int:
-    """Replace the folder at ``path`` with each record's :func:`feed_line`, and count the lines."""
-    return write_lines(records.select(feed_line().alias("line")), path, encoding)
+def write_jsonl(
+    records: DataFrame, path: PathLike, encoding: str = UTF_8, *, one_file: bool = False
+) -> int:
+    """Replace the folder or ``one_file`` at ``path`` with each :func:`feed_line`; count them."""
+    return write_lines(records.select(feed_line().alias("line")), path, encoding, one_file=one_file)
 
 
 def feed_line() -> Column:

@@ -25,9 +25,11 @@ def read_id_lines(spark: SparkSession, path: PathLike, encoding: str = UTF_8) ->
     return lines
 
 
-def write_id_list(ids: DataFrame, path: PathLike, column: str = "nm_id") -> int:
-    """Replace the text folder at ``path`` with one id per line, and count the lines written."""
-    return write_lines(ids.select(F.col(column).cast("string")), path)
+def write_id_list(
+    ids: DataFrame, path: PathLike, column: str = "nm_id", *, one_file: bool = False
+) -> int:
+    """Replace the folder or ``one_file`` at ``path`` with one id per line, and count the lines."""
+    return write_lines(ids.select(F.col(column).cast("string")), path, one_file=one_file)
 
 
 def export_ids(

@@ -164,7 +164,11 @@ class Drawer:
         return self.some(id=[*CATEGORIES, 6], name=[*NAMES, ""], shard=["pots", "a b"])
 
     def extended_feed_lines(self, key: int) -> dict:
-        return self.feed_lines(key)
+        row, chance = self.feed_lines(key), random.Random(key)
+        names = chance.sample(["color", "Color", "ID", "_turn", "overflow", "a.b `c`", "вес"], 3)
+        values = [None, True, 7, 2**53 + 1, 0.5, "", "7", 'é"', [], [1, None], {}, {"a": [1]}]
+        extras = json.dumps({name: chance.choice(values) for name in names})
+        return row | {"line": row["line"].replace('{"', f'{extras[:-1]}, "', 1)}
 
     def category_files(self, key: int) -> dict:
         entries = [

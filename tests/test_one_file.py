@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from cardmill import cli
 from cardmill.sources import id_files, one_file
 from cardmill.sources.lines import write_lines
 from cardmill.sources.storage import Location
@@ -57,6 +58,18 @@ def test_an_array_of_many_parts_parses_and_reads_back_in_order(spark, tmp_path):
     assert rows_of(id_files.read_exported_ids(spark, file)) == list(zip(ids, range(len(ids))))
 
 
+def test_an_id_list_and_its_feed_can_each_be_one_file(spark, tmp_path):
+    ids, log, feed = (tmp_path / name for name in ("ids.txt", "log", "feed.jsonl"))
+    frame(spark, "responses", []).write.parquet(str(log))
+    for command in (
+        ["generate-ids", "--count=40", f"--output={ids}"],
+        ["extract", f"--ids={ids}", f"--log={log}", f"--feed={feed}"],
+    ):
+        assert cli.main([*command, "--one-file"]) == 0
+    written = [json.loads(line)["id"] for line in feed.read_text().splitlines()]
+    assert len(written) == 40 and sorted(written) == sorted(map(int, ids.read_text().split()))
+
+
 def test_one_file_keeps_its_encoding(spark, tmp_path):
     lines = frame(spark, "line string", [("чай",)]).union(frame(spark, "line string", [("é",)]))
     assert write_lines(lines, tmp_path / "lines", "utf-16", one_file=True) == 2
