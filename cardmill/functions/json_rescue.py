@@ -20,6 +20,24 @@ from cardmill.session import REPEATED_NAMES_SETTING
 
 # No shorter text can reach a limit of the parser.
 _LEAST_LIMIT = 1_000
+# A string may lack its end, so that the search never starts again inside one that was cut.
+_ALL_BUT_BRACKETS = r'(?s)"(?:[^"\\]++|\\.)*+"?|[^\[\]{}"]++'
+
+
+def may_be_json(spark: SparkSession, refused_text: Column | str) -> Column:
+    """Whether a second reading could accept a text that the JVM refused. The JVM decides this.
+
+    It rules out texts too short to be beyond the parser, and all that were cut off midway.
+    """
+    brackets = F.regexp_replace(refused_text, _ALL_BUT_BRACKETS, "")
+    balanced = F.length(F.translate(brackets, "]}", "")) * 2 == F.length(brackets)
+    return _may_pass_a_limit(spark, refused_text) & balanced
+
+
+def _may_pass_a_limit(spark: SparkSession, text: Column | str) -> Column:
+    """Any text may, if the session refuses repeated names."""
+    lenient = spark.conf.get(REPEATED_NAMES_SETTING) == "true"
+    return F.octet_length(text) >= _LEAST_LIMIT if lenient else F.lit(True)
 
 
 def outline(spark: SparkSession, text: Column | str, refused: Column, levels: int) -> Column:
@@ -39,8 +57,7 @@ def outline(spark: SparkSession, text: Column | str, refused: Column, levels: in
             return pa.nulls(len(texts), kind)
         return pa.array([_outline_or_none(text, levels) for text in texts.to_pylist()], kind)
 
-    if spark.conf.get(REPEATED_NAMES_SETTING) == "true":
-        refused &= F.octet_length(text) >= _LEAST_LIMIT
+    refused &= _may_pass_a_limit(spark, text)
     return read_again(F.when(refused, F.col(text) if isinstance(text, str) else text))
 
 

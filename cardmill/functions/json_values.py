@@ -41,29 +41,42 @@ def with_json(rows: DataFrame, name: str, text: Column | str, levels: int = 1) -
     Those stay readable whatever lies beside or below them. Deeper ones do too, unless they are by
     themselves beyond the limits of the JVM's parser; these are kept as text.
     """
+    parsed = with_json_within_limits(rows, name, text)
+    parsed = parsed.withColumn("_outline", outline(rows.sparkSession, text, F.isnull(name), levels))
+    either = F.coalesce(name, variant_of("_outline", levels))
+    return evaluate_once(parsed, name, either).drop("_outline")
+
+
+def with_json_within_limits(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
+    """:func:`with_json` in the JVM alone, for a caller that has its own second reading."""
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), unpadded(text), F.lit(","), seal, F.lit("]"))
     intact = F.try_variant_get(name, "$[1]", "long") == seal
     parsed = rows.withColumn(name, F.try_parse_json(sealed))
-    parsed = evaluate_once(parsed, name, F.when(intact, member(name, "$[0]")))
-    parsed = parsed.withColumn("_outline", outline(rows.sparkSession, text, F.isnull(name), levels))
-    either = F.coalesce(name, variant_of("_outline", levels))
-    return evaluate_once(parsed, name, either).drop("_outline")
+    return evaluate_once(parsed, name, F.when(intact, member(name, "$[0]")))
 
 
 def with_members(
-    rows: DataFrame, name: str, text: str, wanted: StructType, *, otherwise: str | None = None
+    rows: DataFrame,
+    name: str,
+    text: str,
+    wanted: StructType,
+    *,
+    otherwise: str | None = None,
+    second_reading: bool = True,
 ) -> DataFrame:
     """Add ``name``: some members of ``text``, or null unless it is exactly one JSON object.
 
     Other members are checked but not built, which makes this faster than :func:`with_json`. Each
     field of ``wanted`` is a variant, or a string that takes any other value as its JSON text.
     ``otherwise`` names a further column, which has the text as a variant wherever ``name`` is null.
+    Without a ``second_reading`` no Python runs, and a text that the JVM refuses counts as no JSON.
     """
     whole = otherwise or "_whole"
     parsed = with_members_within_limits(rows, name, text, wanted)
     second = F.col(whole).try_cast(parsed.schema[name].dataType)
-    parsed = with_json(parsed, whole, F.when(F.isnull(name), F.col(text)))
+    with_whole = with_json if second_reading else with_json_within_limits
+    parsed = with_whole(parsed, whole, F.when(F.isnull(name), F.col(text)))
     parsed = evaluate_once(parsed, name, F.coalesce(name, second))
     return parsed if otherwise else parsed.drop(whole)
 

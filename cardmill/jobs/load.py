@@ -22,13 +22,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 from cardmill.errors import ConfigurationError, DatasetError
 from cardmill.functions.quality import DEFAULT_GATE, GATE_FAULTS, QualityGate
 from cardmill.operators import curate, extras, feed
-from cardmill.schemas import LITE_DATASET, LOAD_RUN, RAW_DATASET
+from cardmill.schemas import LITE_DATASET, LOAD_RUN, PRODUCT_FIELDS, RAW_DATASET
 from cardmill.sources.dataset import DEFAULT_CODEC, ProductDataset, require_codec
 from cardmill.sources.feeds import RUN, UNREADABLE_FAULTS, read_runs
 from cardmill.sources.layout import RUN_COLUMN, Layout, extra_column, member_of
 from cardmill.sources.lines import read_lines
-from cardmill.sources.storage import Location, PathLike, unique_name, working_folder
-from cardmill.sources.tables import small_table, snapshot, write_counting, write_table
+from cardmill.sources.storage import Location, PathLike, scratch_folder, unique_name, working_folder
+from cardmill.sources.tables import small_table, write_counting, write_table
 
 log = logging.getLogger(__name__)
 
@@ -134,9 +134,14 @@ def load_runs(
 
 def audit_feed(lines: DataFrame, order_by: str, quarantine: PathLike) -> DataFrame:
     """Each line's verdict in a full load. Faulty lines are written to ``quarantine``."""
-    parsed = feed.gate_feed(lines)
-    text = F.when(F.isnotnull("fault"), F.col("line")).alias("line")
-    judged = snapshot(parsed.select(order_by, "id", "fault", text))
+
+    def trimmed(gated: DataFrame) -> DataFrame:
+        text = F.when(F.isnotnull("fault"), F.col("line"))
+        return gated.withColumn("line", text).drop(*set(PRODUCT_FIELDS) - {"id"})
+
+    folder = scratch_folder(lines.sparkSession, "audit")
+    saved = feed.save_gated_feed(lines.select(order_by, "line"), folder, trimmed)
+    judged = saved.select(order_by, "id", "fault", "line")
     faulty = judged.where("fault != 'blank'").withColumnRenamed("fault", "verdict")
     write_table(faulty, quarantine)
     return feed.judge_feed_lines(judged, order_by)
@@ -244,18 +249,21 @@ class Loader:
     ) -> "_ParsedFeed":
         """The one pass over the feed's text, into a scratch table of its lines."""
         numbered = lines.select("seq", "file", F.lit(run).cast("long").alias(RUN), "line")
-        gated = feed.gate_feed(numbered, self.options.gate)
+        numbered = numbered.withColumn("row", F.monotonically_increasing_id())
         folders = [layout.schema[name] for name in layout.partition_by]
         undeclared = StructType([column for column in folders if member_of(column) is not None])
-        if kept := layout.schema if self.options.keep_extras else undeclared:
-            valid_line = F.when(F.isnull("fault"), F.col("line"))
-            gated = gated.withColumn("extras", extras.project_raw(valid_line, kept))
-        unreadable = F.col("fault").isin(*UNREADABLE_FAULTS)
-        parsed = gated.withColumns(
-            {name: F.when(unreadable, F.col(name)) for name in ("file", "line")}
-        )
-        parsed = parsed.withColumn("row", F.monotonically_increasing_id())
-        saved = _ParsedFeed(write_table(parsed, work / "parsed"))
+
+        def trimmed(gated: DataFrame) -> DataFrame:
+            if kept := layout.schema if self.options.keep_extras else undeclared:
+                valid_line = F.when(F.isnull("fault"), F.col("line"))
+                gated = gated.withColumn("extras", extras.project_raw(valid_line, kept))
+            unreadable = F.col("fault").isin(*UNREADABLE_FAULTS)
+            return gated.withColumns(
+                {name: F.when(unreadable, F.col(name)) for name in ("file", "line")}
+            )
+
+        parsed = feed.save_gated_feed(numbered, work / "parsed", trimmed, self.options.gate)
+        saved = _ParsedFeed(parsed)
         for name in undeclared.names:
             if lacking := saved.lines_without(name):
                 log.warning("%d valid lines have no usable %r; they go under null", lacking, name)

@@ -1,20 +1,54 @@
 """Checking, auditing and repairing the lines of a JSONL product feed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmill.functions import json_values as J
+from cardmill.functions.json_rescue import may_be_json
 from cardmill.functions.quality import DEFAULT_GATE, QualityGate
 from cardmill.operators import cards
 from cardmill.operators.descriptions import with_description
-from cardmill.plans.evaluation import evaluate_once
+from cardmill.plans.evaluation import evaluate_once, observed
 from cardmill.schemas import CARD, CONTENT, INFO
 from cardmill.sources.feeds import parse_feed
+from cardmill.sources.storage import Location
+from cardmill.sources.tables import write_table
+
+_DOUBTED = "_doubted"
 
 
-def gate_feed(lines: DataFrame, gate: QualityGate = DEFAULT_GATE) -> DataFrame:
+def gate_feed(
+    lines: DataFrame, gate: QualityGate = DEFAULT_GATE, *, second_reading: bool = True
+) -> DataFrame:
     """Parse feed lines and extend their ``fault`` by the checks of ``gate``; null means valid."""
-    return parse_feed(lines).withColumn("fault", F.coalesce("fault", gate.fault()))
+    parsed = parse_feed(lines, second_reading=second_reading)
+    return parsed.withColumn("fault", F.coalesce("fault", gate.fault()))
+
+
+def save_gated_feed(
+    lines: DataFrame,
+    folder: Location,
+    trimmed: Callable[[DataFrame], DataFrame],
+    gate: QualityGate = DEFAULT_GATE,
+) -> DataFrame:
+    """``trimmed(gate_feed(lines))``, saved in ``folder``, with the feed parsed in the JVM alone.
+
+    A line that the JVM refuses although it may be JSON is set aside within the saved table. Only
+    such lines are read again in Python, and from there, so the feed is read once and an ordinary
+    one starts no Python worker. ``trimmed`` works row by row and leaves unknown columns in place.
+    """
+    doubted = (F.col("fault") == "malformed") & may_be_json(lines.sparkSession, "line")
+    gated = gate_feed(lines, gate, second_reading=False)
+    gated = gated.withColumn(_DOUBTED, F.when(doubted, F.struct(*lines.columns)))
+    gated, seen = observed(trimmed(gated), doubted=F.count(_DOUBTED))
+    saved = write_table(gated, folder / "first")
+    if not seen.get["doubted"]:
+        return saved.drop(_DOUBTED)
+    aside = saved.where(F.isnotnull(_DOUBTED)).select(f"{_DOUBTED}.*")
+    settled = write_table(trimmed(gate_feed(aside, gate)), folder / "second")
+    return saved.where(F.isnull(_DOUBTED)).drop(_DOUBTED).unionByName(settled)
 
 
 def judge_feed_lines(parsed: DataFrame, order_by: str) -> DataFrame:

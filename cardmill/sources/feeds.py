@@ -79,18 +79,28 @@ def scan_runs(reader: DataFrameReader | DataStreamReader, paths: str | list[str]
     return lines.withColumn(RUN, F.coalesce(number, unnumbered))
 
 
-def parse_feed(lines: DataFrame, fields: Sequence[str] = PRODUCT_FIELDS) -> DataFrame:
+def parse_feed(
+    lines: DataFrame, fields: Sequence[str] = PRODUCT_FIELDS, *, second_reading: bool = True
+) -> DataFrame:
     """Add the product ``fields`` of each ``line``, and the ``fault`` of one that is no JSON object.
 
     Quoted numbers count as numbers, and missing or mistyped members are null. The fault is blank,
-    malformed or not_object.
+    malformed or not_object. Without a ``second_reading``, any line that the JVM refuses is
+    malformed.
     """
     record = F.col("_record")
     readers = {name: _READERS[PRODUCT[name].dataType] for name in fields}
     wanted = [StructField(name, taken_as) for name, (taken_as, _) in readers.items()]
     values = [read(record[name]).alias(name) for name, (_, read) in readers.items()]
 
-    parsed = J.with_members(lines, "_record", "line", StructType(wanted), otherwise="_other")
+    parsed = J.with_members(
+        lines,
+        "_record",
+        "line",
+        StructType(wanted),
+        otherwise="_other",
+        second_reading=second_reading,
+    )
     fault = (
         F.when(F.isnotnull("_record"), None)
         .when(F.isnotnull("_other"), "not_object")
