@@ -7,6 +7,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardmill.plans.evaluation import checkpoint
 from cardmill.schemas import STATE
 from cardmill.sources.buckets import Buckets, bucket_of
 from cardmill.sources.storage import Location, PathLike, patching, replacing
@@ -19,6 +20,8 @@ BUCKET_BYTES = 16 * 1024 * 1024
 # So many files of like size in a bucket are merged into one, which is of the next tier.
 FILES_PER_TIER = 8
 LOWEST_TIER_BYTES = 64 * 1024
+# A look-up of up to this many ids may name them to the scan, which then skips all other buckets.
+MAX_NAMED_IDS = 4_096
 
 _BYTES_PER_ID = 8
 _FILE_NAME = "_metadata.file_name"
@@ -56,12 +59,21 @@ class IdState:
         self._count_file = folder / "_buckets"
 
     def unknown(self, rows: DataFrame, at_most: int) -> DataFrame:
-        """Those of ``at_most`` rows whose ``id``, as text, equals none in the state exactly."""
+        """Those of ``at_most`` rows whose ``id``, as text, equals none in the state exactly.
+
+        Rows too few to touch nearly every bucket open only their own, so a small append or
+        micro-batch costs the same however large the state has grown.
+        """
         if not self.folder.exists():
             return rows
         buckets = self._with_room_for(at_most)
         keyed = rows.select(F.col("id").cast("string").alias("id"), F.struct("*").alias("row"))
-        return buckets.absent(keyed, buckets.read(self.folder, STATE)).select("row.*")
+        stored = buckets.read(self.folder, STATE)
+        if at_most <= min(MAX_NAMED_IDS, 2 * (buckets.count - 1)):
+            keyed = checkpoint(keyed)
+            ids = keyed.select("id").dropna().distinct().collect()
+            stored = stored.where(F.col("id").isin([each for (each,) in ids]))
+        return buckets.absent(keyed, stored).select("row.*")
 
     def replace(self, ids: DataFrame, at_most: int | None = None) -> None:
         """Make the distinct values of ``id`` the whole state. ``at_most`` spares counting them."""

@@ -18,6 +18,7 @@ from tests.support import (
     executed_plans,
     files_in,
     frame,
+    plan_of,
     product,
     rows_of,
     steps_up_to_join,
@@ -66,6 +67,22 @@ def test_a_plain_state_gets_buckets_and_more_of_them_as_it_grows(spark, state, m
     assert column_of(state.unknown(spark.range(10_002), 10_002), "id") == [10_000, 10_001]
 
 
+def test_a_small_look_up_opens_only_its_own_buckets(spark, state, monkeypatch):
+    monkeypatch.setattr(state_module, "BUCKET_BYTES", 10_000)
+    state.replace(spark.range(10_000), 10_000)
+    rows = frame(spark, "id long, row string", [(5, "a"), (-1, "b"), (-1, "c"), (None, "d")])
+    asked = frame(spark, "id string", zip(["5", "-1"])).selectExpr("pmod(hash(id), 16) AS bucket")
+    own = set(column_of(asked, "bucket"))
+    for file in files_in(state.folder, "part-*"):
+        if bucket_of(file.name) not in own:
+            file.write_bytes(b"spoilt for the test")
+
+    unknown = state.unknown(rows, 4)
+    assert f"SelectedBucketsCount: {len(own)} out of 16" in plan_of(unknown)
+    assert rows_of(unknown) == [(None, "d"), (-1, "b"), (-1, "c")]
+    assert rows_of(state.unknown(rows.where("id IS NULL"), 1)) == [(None, "d")]
+
+
 def test_two_hundred_appends_leave_few_sorted_state_files_and_every_data_file(spark, tmp_path):
     dataset = ProductDataset(spark, tmp_path / "dataset")
     for run_id in range(1, 201):
