@@ -6,6 +6,11 @@ from pyspark.sql import types as T
 
 from cardmill.functions.numbers import parse_decimal, parse_integer, parse_whole_number
 
+# The faults of a conversion. Their alphabetical order is that of rising harm.
+CONVERSION_FAULTS = ("imprecise", "rounded", "unfit")
+
+_EXACT_BITS = {T.FloatType(): 24, T.DoubleType(): 53}
+
 
 def common_type(first: T.DataType, second: T.DataType) -> T.DataType:
     """A type for the values of both: the wider number, the union of fields, or else text."""
@@ -77,3 +82,35 @@ def converted(value: Column, stored: T.DataType, wanted: T.DataType) -> Column:
             )
             return F.when(value.isNotNull(), F.struct(*fields))
     return F.lit(None).cast(wanted)
+
+
+def conversion_fault(value: Column, stored: T.DataType, wanted: T.DataType) -> Column:
+    """Why the :func:`converted` value cannot be trusted; null if it can.
+
+    A value is *unfit* if it turns into null, and *rounded* if it is an integer that turns into
+    another number. It is *imprecise* if it stands for an integer in a float so large that its
+    writer may have rounded it. A list or a struct has the worst fault of its parts.
+    """
+    none = F.lit(None).cast("string")
+    match stored, wanted:
+        case _ if stored in (wanted, T.NullType()):
+            return none
+        case T.ArrayType(), T.ArrayType():
+            elements = stored.elementType, wanted.elementType
+            return F.array_max(F.transform(value, lambda item: conversion_fault(item, *elements)))
+        case T.StructType(), T.StructType():
+            types = {field.name: field.dataType for field in wanted}
+            faults = (
+                conversion_fault(value[f.name], f.dataType, types.get(f.name, T.NullType()))
+                for f in stored
+            )
+            return F.array_max(F.array(none, *faults))
+
+    result = converted(value, stored, wanted)
+    fault = F.when(value.isNotNull() & result.isNull(), "unfit")
+    match stored, wanted:
+        case T.IntegralType(), T.DoubleType():
+            return fault.when(~converted(result, wanted, T.LongType()).eqNullSafe(value), "rounded")
+        case T.FloatType() | T.DoubleType(), T.LongType():
+            return fault.when(F.abs(value) >= 2.0 ** _EXACT_BITS[stored], "imprecise")
+    return fault

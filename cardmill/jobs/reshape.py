@@ -8,6 +8,7 @@ state is not touched.
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +20,10 @@ from cardmill.jobs.maintain import sum_of_row_hashes
 from cardmill.operators import extras
 from cardmill.plans.evaluation import observed
 from cardmill.sources.dataset import DEFAULT_CODEC, ProductDataset, require_codec
+from cardmill.sources.foreign import TYPE_PROFILE, ConvertingScan
 from cardmill.sources.layout import OVERFLOW, Layout, member_of
 from cardmill.sources.storage import PathLike
-from cardmill.sources.tables import small_table, write_table
+from cardmill.sources.tables import empty_table, small_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +31,23 @@ _FORM_REPORT = "schema string, partition_by array<string>, files long, rows long
 _TYPE_REPORT = "member string, type_before string, type_after string"
 
 
+def audit_stored_types(spark: SparkSession, dataset_path: PathLike) -> DataFrame:
+    """What :func:`unify_dataset_types` would meet, without changing a file.
+
+    Gives a row for each ``column`` and ``stored_type``, with the ``read_type``, its ``files`` and
+    ``rows``, the values that are ``filled``, and those that are ``imprecise``, ``rounded`` or
+    ``unfit``. :meth:`ProductDataset.unconverted_values` lists the last three one by one.
+    """
+    dataset, schema = ProductDataset(spark, dataset_path), StructType.fromDDL(TYPE_PROFILE)
+    layout = dataset.require_layout().covering(forms := dataset.census())
+    scans = (ConvertingScan(dataset.folder, form, form.files, layout) for form in forms)
+    return (
+        reduce(DataFrame.union, (scan.profile() for scan in scans), empty_table(spark, schema))
+        .groupBy(*schema.names[:3])
+        .agg(*[F.sum(name).alias(name) for name in schema.names[3:]])
+    )
+
+
 def unify_dataset_types(
     spark: SparkSession, dataset_path: PathLike, mode: str = "raw", compression: str = DEFAULT_CODEC
 ) -> DataFrame:
@@ -36,8 +55,9 @@ def unify_dataset_types(
 
     That schema has the declared columns of ``mode`` with their declared types, and any further
     column of a file with a type that fits all files. Absent and untyped columns become null, and so
-    does a value of an integer column that is no 64-bit integer. Files that have the schema already
-    are left alone, so a second call changes nothing.
+    does a value of an integer column that is no 64-bit integer; its text stays among the
+    :meth:`ProductDataset.unconverted_values`. Files that have the schema already are left alone,
+    so a second call changes nothing.
 
     Gives each stored ``schema`` and ``partition_by`` that was found, with its ``files`` and
     ``rows`` and whether some of them were ``rewritten``.
@@ -50,7 +70,7 @@ def unify_dataset_types(
     stale = {file for form in differing for file in form.files}
 
     if stale or layout != recorded:
-        with dataset.patch(unified := replace(layout, foreign=())) as (added, retired):
+        with dataset.patch(unified := replace(layout, foreign=()), layout) as (added, retired):
             retired += sorted(stale)
             if stale:
                 _copy(dataset.read(sorted(stale), layout), added, unified, compression)

@@ -1,12 +1,13 @@
 """The product dataset: a plain Parquet folder with its id state beside the data.
 
-    <dataset>/part-*.parquet     the rows, directly or in column=value folders
-    <dataset>/_meta/state/       the ids that count as loaded
-    <dataset>/_meta/quarantine/  the feed lines that could not be read
-    <dataset>/_meta/archive/     the rows of retired products
-    <dataset>/_meta/withdrawn/   the rows of withdrawn runs
-    <dataset>/_meta/layout.json  columns, types, partition columns, and the files that differ
-    <dataset>/_meta/status       whether the last load finished
+    <dataset>/part-*.parquet      the rows, directly or in column=value folders
+    <dataset>/_meta/state/        the ids that count as loaded
+    <dataset>/_meta/quarantine/   the feed lines that could not be read
+    <dataset>/_meta/archive/      the rows of retired products
+    <dataset>/_meta/withdrawn/    the rows of withdrawn runs
+    <dataset>/_meta/unconverted/  the values of rewritten files that did not fit their column
+    <dataset>/_meta/layout.json   columns, types, partition columns, and the files that differ
+    <dataset>/_meta/status        whether the last load finished
 
 Parquet readers skip ``_meta``. Data and state are two writes with no transaction around them, so a
 load marks itself in ``status`` first. Whoever finds an unfinished mark, or no state, rebuilds the
@@ -21,18 +22,18 @@ with other types stay as they are, and are converted whenever they are read.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NullType, StructType
+from pyspark.sql.types import StructType
 
 from cardmill.errors import ConfigurationError, InputError
-from cardmill.functions.conversions import converted
 from cardmill.sources.footers import FILE, StoredForm, file_of, literal_paths, take_census
+from cardmill.sources.foreign import UNCONVERTED, ConvertingScan
 from cardmill.sources.layout import Layout
 from cardmill.sources.state import IdState, read_state, state_keys
 from cardmill.sources.storage import (
@@ -41,11 +42,10 @@ from cardmill.sources.storage import (
     finish_swap,
     patching,
     replacing,
-    scratch_folder,
     set_aside_uncommitted,
     working_folder,
 )
-from cardmill.sources.tables import empty_table, quoted, read_or_empty, write_table
+from cardmill.sources.tables import empty_table, quoted, read_or_empty, write_counting
 
 log = logging.getLogger(__name__)
 
@@ -79,6 +79,7 @@ class ProductDataset:
         self.quarantine_folder = self.meta / "quarantine"
         self.archive_folder = self.meta / "archive"
         self.withdrawn_folder = self.meta / "withdrawn"
+        self.unconverted_folder = self.meta / "unconverted"
         self._inherited_state = self.folder / "state.parquet"
         self._layout_file = self.meta / "layout.json"
         self._status_file = self.meta / "status"
@@ -143,11 +144,8 @@ class ProductDataset:
         if files is None and (layout.foreign or self.is_inherited()):
             files = self.data_files()
             files = files if layout.foreign else {file.split("/")[0] for file in files}
-        left, foreign = set(files or ()), []
-        for form in layout.foreign:
-            if present := left.intersection(form.files):
-                foreign.append(self._read_converting(form, sorted(present), layout))
-                left -= present
+        foreign = [scan.rows() for scan in self._foreign_scans(files or (), layout)]
+        left = set(files or ()).difference(*(form.files for form in layout.foreign))
 
         reader = self.spark.read.schema(layout.scan_schema).option("basePath", str(self.folder))
         paths = [str(self.folder)] if files is None else literal_paths(self.folder, sorted(left))
@@ -163,19 +161,31 @@ class ProductDataset:
             foreign = [rows.where(column.eqNullSafe(value)) for rows in foreign]
         return reduce(DataFrame.union, foreign, own.select(*layout.from_stored(), file))
 
-    def _read_converting(self, form: StoredForm, files: Sequence[str], layout: Layout) -> DataFrame:
-        rows, stored = form.scan(self.folder, files)
-        found = {layout.column_for(name).name: column for name, column in stored.items()}
-        absent = F.lit(None), NullType()
-        columns = [
-            converted(*found.get(column.name, absent), column.dataType).alias(column.name)
-            for column in layout.schema
-        ]
-        rows = rows.select(*columns, file_of(rows))
-        if rows.sparkSession is self.spark:
-            return rows
-        write_table(rows, copy := scratch_folder(self.spark, "converted"))
-        return self.spark.read.schema(rows.schema).parquet(str(copy))
+    def _foreign_scans(self, files: Iterable[str], layout: Layout) -> list[ConvertingScan]:
+        files = set(files)
+        present = ((form, sorted(files.intersection(form.files))) for form in layout.foreign)
+        return [ConvertingScan(self.folder, form, some, layout) for form, some in present if some]
+
+    def unconverted_values(self) -> DataFrame:
+        """Each value of another writer that may not read as it was meant, with its stored text.
+
+        Gives ``id``, ``column``, ``stored_type``, ``value``, ``file`` and the ``fault`` of
+        :func:`~cardmill.functions.conversions.conversion_fault`. The result stays the same when a
+        job rewrites those files, because the job keeps such values under ``_meta``.
+        """
+        layout = self.require_layout()
+        kept = read_or_empty(self.spark, self.unconverted_folder, StructType.fromDDL(UNCONVERTED))
+        scans = self._foreign_scans(self.data_files() if layout.foreign else (), layout)
+        return reduce(DataFrame.union, (scan.unconverted() for scan in scans), kept)
+
+    def _keep_unconverted(self, retired: set[str], layout: Layout, into: Location) -> None:
+        """Save the unconverted values of the ``retired`` files, and of those in such folders."""
+        files = self.data_files() if layout.foreign else ()
+        leaving = (file for file in files if retired & {file, file.split("/")[0]})
+        if found := [scan.unconverted() for scan in self._foreign_scans(leaving, layout)]:
+            _, count = write_counting(reduce(DataFrame.union, found), into)
+            if count:
+                log.warning("%d values did not convert; see %s", count, self.unconverted_folder)
 
     def read_archive(self) -> DataFrame:
         """The rows of retired products."""
@@ -300,17 +310,22 @@ class ProductDataset:
         self.state.merge_tiers()
 
     @contextmanager
-    def patch(self, layout: Layout | None = None) -> Iterator[tuple[ProductDataset, list[str]]]:
+    def patch(
+        self, layout: Layout | None = None, read_as: Layout | None = None
+    ) -> Iterator[tuple[ProductDataset, list[str]]]:
         """An empty dataset for the files to add, and a list for the relative paths to retire.
 
         Both changes, and any new ``layout``, take effect together if the block succeeds. All other
-        files stay as they are.
+        files stay as they are. The :meth:`unconverted_values` of the retired files are kept; they
+        are judged by the layout ``read_as``, if the caller reads with another than the dataset's.
         """
+        read_as = read_as or self.require_layout()
         with patching(self.folder) as patch:
             added = ProductDataset(self.spark, patch.added)
-            added.record_layout(layout or self.require_layout())
+            added.record_layout(layout or read_as)
             patch.retired.append(f"{self.meta.name}/{self._layout_file.name}")
             yield added, patch.retired
+            self._keep_unconverted(set(patch.retired), read_as, added.unconverted_folder)
 
     @contextmanager
     def replacement(self) -> Iterator[ProductDataset]:
