@@ -29,6 +29,7 @@ from cardmill.sources.storage import (
     ARROW_SCHEMES,
     Location,
     PathLike,
+    finish_swap,
     set_aside_uncommitted,
     working_folder,
 )
@@ -101,7 +102,8 @@ def fetch_listing_pages(
 
 def _open_log(spark: SparkSession, path: PathLike, schema: StructType) -> tuple[DataFrame, int]:
     """The answers saved so far, and the greatest of their numbers."""
-    set_aside_uncommitted(Location(spark, path))
+    finish_swap(folder := Location(spark, path))
+    set_aside_uncommitted(folder)
     saved = read_or_empty(spark, path, schema)
     return saved, (saved.agg(F.max("response_id")).first()[0] or 0) if saved.inputFiles() else 0
 
