@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from cardmill.errors import CardmillError
-from cardmill.jobs import discover, extract, id_files, ingest, load, maintain, reshape
+from cardmill.jobs import discover, extract, id_files, ingest, load, logs, maintain, reshape
 from cardmill.operators.extras import member_profile
 from cardmill.operators.listings import ListingEndpoint
 from cardmill.operators.requests import Endpoints
@@ -103,6 +103,12 @@ def build_parser() -> argparse.ArgumentParser:
     compacting.add_argument("--file-bytes", type=int, default=maintain.TARGET_FILE_BYTES)
     compacting.add_argument("--keep-layout", action="store_true", help="keep the partition folders")
 
+    merging = command("compact-log", _compact_log, "log")
+    merging.add_argument("--file-bytes", type=int, default=maintain.TARGET_FILE_BYTES)
+
+    auditing = command("audit-types", _audit_types, "dataset")
+    auditing.add_argument("--output", metavar="PATH", help="write each value that does not convert")
+
     unifying = command("unify-types", _unify_types, "dataset")
     unifying.add_argument("--mode", choices=list(load.MODES), default="raw")
 
@@ -236,6 +242,19 @@ def _compact(spark: SparkSession, arguments: Arguments) -> None:
     ).show()
 
 
+def _compact_log(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge the small files of a request log, between two crawls."""
+    logs.compact_log(spark, arguments.log, arguments.file_bytes)
+
+
+def _audit_types(spark: SparkSession, arguments: Arguments) -> None:
+    """Show the columns that some files store with another type, and what converting them loses."""
+    profile = reshape.audit_stored_types(spark, arguments.dataset).where("stored_type != read_type")
+    profile.orderBy(["unfit", "column"], ascending=[False, True]).show(truncate=False)
+    if arguments.output:
+        write_table(ProductDataset(spark, arguments.dataset).unconverted_values(), arguments.output)
+
+
 def _unify_types(spark: SparkSession, arguments: Arguments) -> None:
     """Bring the files of a dataset that disagree on columns or types to one schema."""
     reshape.unify_dataset_types(spark, arguments.dataset, arguments.mode).show(truncate=False)
