@@ -113,9 +113,10 @@ def test_packed_counters_give_each_bit_its_majority(spark):
 @pytest.mark.parametrize("count", [0, 10**5, 10**8, 10**11])
 def test_blocks_widen_with_the_corpus_and_keep_their_recall(count):
     blocks = line_blocks.Blocks.for_lines(count, 16, 0.8)
-    first, *_, last = blocks.levels()
-    deal = first[: 252 // blocks.width]
-    assert sum(deal).bit_count() == len(deal) * blocks.width and set(last) == {2**252 - 1}
+    masks = blocks.masks()
+    deal = masks[: 252 // blocks.width]
+    assert sum(deal).bit_count() == len(deal) * blocks.width
+    assert [mask.bit_count() for mask in masks] == [blocks.width] * blocks.count
     assert count <= 32 * 2**blocks.width
     assert (1 - 0.9**blocks.width) ** blocks.count < 0.055
 
@@ -127,6 +128,15 @@ def test_the_lines_of_a_template_are_not_compared_with_each_other(spark, tried):
     assert sum(tried) < 8_000
 
 
+def test_a_crowded_bucket_loses_no_similar_lines(spark, monkeypatch):
+    originals = [prose(10 + number % 30, number) for number in range(150)]
+    copies = [edited(line, len(line.split()) // 5, line) for line in originals]
+    docs = corpus(spark, list(enumerate(originals + copies)))
+    roomy = dropped(lines.duplicate_lines(docs))
+    monkeypatch.setattr(line_blocks, "BUCKET_LINES", 1)
+    assert dropped(lines.duplicate_lines(docs)) == roomy and len(roomy) > 50
+
+
 @pytest.mark.parametrize("seed, at_scale", [(3, False), (3, True), (8, False)])
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, thorough, seed, at_scale):
     if at_scale:
