@@ -14,7 +14,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
-from cardmill.llm import queries
+from cardmill.llm import line_blocks, queries
 from cardmill.llm.corpus import TABLES, read_corpus_table
 from cardmill.sources.tables import snapshot
 from tests.llm.support import (
@@ -205,6 +205,15 @@ def test_a_copy_with_a_word_changed_in_several_lines_is_not_encoded(spark, tmp_p
     ]
 
 
+def test_an_edited_copy_is_cut_however_crowded_its_buckets_are(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(line_blocks, "BUCKET_LINES", 1)
+    original = [prose(40, ("line", number)) for number in range(8)]
+    copy = [edited(line, 1, number) for number, line in enumerate(original)]
+    docs = corpus(spark, [(1, "\n".join(original)), (2, "\n".join(copy))])
+    cut = corpus_pipeline.deduplicate_lines(spark, docs, str(tmp_path))
+    assert rows_of(cut, "doc_id", "text") == [(1, "\n".join(original))]
+
+
 def test_every_stage_takes_odd_rows_with_clashing_columns(spark, tmp_path):
     long, item = prose(30_000, "long"), prose(30, "item")
     rows = [(None, "no id"), (1, None), (2, ""), (3, long), (3, long), (4, f"{item} and more")]
