@@ -7,7 +7,9 @@ way. Only on a file system that Python tasks cannot reach is a wave committed as
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
+from functools import partial
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +42,8 @@ log = logging.getLogger(__name__)
 
 WAVE_SIZE = 100_000
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def fetch_responses(
     ids: DataFrame,
@@ -58,7 +62,8 @@ def fetch_responses(
 
     def fetch(progress: DataFrame, sources: list[str], last_id: int) -> int:
         owed = owed_after(ids, progress, endpoints).where(F.col("source").isin(sources))
-        waves = (plan_owed_requests(wave, endpoints) for wave in _waves(owed, chain_by, wave_size))
+        plan = partial(plan_owed_requests, endpoints=endpoints)
+        waves = _waves(owed, chain_by, wave_size, plan, client.enrich)
         return _log_answers(client, waves, chain_by, RESPONSES, response_log, last_id)
 
     saved, saved_id = _open_log(spark, response_log, RESPONSES)
@@ -94,7 +99,7 @@ def fetch_listing_pages(
     for region in (listings.BASE_REGION, listings.FALLBACK_REGION):
         owed = listings.pending_catalog_requests(categories, saved, endpoint, pages, known_pages)
         owed = owed.where(F.col("region_rank") == region).withColumns(once)
-        waves = _waves(owed, chain_by, wave_size)
+        waves = _waves(owed, chain_by, wave_size, client.enrich)
         last_id = _log_answers(client, waves, chain_by, LISTING_LOG, response_log, last_id)
         saved = read_or_empty(spark, response_log, LISTING_LOG)
     return saved
@@ -108,18 +113,28 @@ def _open_log(spark: SparkSession, path: PathLike, schema: StructType) -> tuple[
     return saved, (saved.agg(F.max("response_id")).first()[0] or 0) if saved.inputFiles() else 0
 
 
-def _waves(owed: DataFrame, keys: Sequence[str], wave_size: int) -> Iterator[DataFrame]:
-    """``owed`` as it is now, in parts of about ``wave_size`` rows."""
-    owed, count = checkpoint_counting(owed)
-    waves = math.ceil(count / wave_size)
+def _waves(
+    owed: DataFrame, keys: Sequence[str], wave_size: int, *steps: Step | None
+) -> Iterator[DataFrame]:
+    """The requests that ``steps`` make of ``owed`` as it is now, for about ``wave_size`` rows each.
+
+    The steps run once for all waves. One that joins a large table would otherwise read and shuffle
+    all of it for every wave.
+    """
+    requests, count = checkpoint_counting(owed)
+    if not (waves := math.ceil(count / wave_size)):
+        return
+    for step in filter(None, steps):
+        requests = step(requests)
     if waves == 1:
-        yield owed
-    elif waves:
-        with working_folder(owed.sparkSession) as work:
-            dealt = owed.withColumn("wave", F.pmod(F.xxhash64(*keys), F.lit(waves)))
-            dealt = write_table(dealt.hint("rebalance", "wave"), work / "owed", ["wave"])
-            for wave in range(waves):
-                yield dealt.where(F.col("wave") == wave).drop("wave")
+        yield requests
+        return
+    with working_folder(owed.sparkSession) as work:
+        own_wave = F.pmod(F.xxhash64(*keys), F.lit(waves))
+        dealt = requests.select(F.struct("*").alias("request"), own_wave.alias("wave"))
+        dealt = write_table(dealt.hint("rebalance", "wave"), work / "owed", ["wave"])
+        for wave in range(waves):
+            yield dealt.where(F.col("wave") == wave).select("request.*")
 
 
 def _log_answers(
@@ -131,6 +146,8 @@ def _log_answers(
     last_id: int,
 ) -> int:
     """Send each wave and append its answers, numbered above ``last_id``. Gives the last number."""
+    # The waves are enriched already.
+    client = replace(client, enrich=None)
     for wave in waves:
         folder = Location(wave.sparkSession, response_log)
         if urlsplit(folder.uri).scheme in ARROW_SCHEMES:

@@ -73,8 +73,9 @@ class Client:
     ``transport`` is called with a request's row and the timeout, from several threads. It reports
     a network failure by raising ``OSError`` or in ``Reply.error``; anything else that it raises is
     logged as ``fatal`` and ends that chain only. ``enrich`` may add columns to the requests for the
-    transport to read, such as a proxy per host. A task holds the answers of ``chains_per_batch``
-    chains at a time.
+    transport to read, such as a proxy per host. A crawl of several waves adds them for all waves at
+    once, and keeps them as Parquet in the shared folder meanwhile. A task holds the answers of
+    ``chains_per_batch`` chains at a time.
     """
 
     transport: Transport = http_get

@@ -256,3 +256,16 @@ def test_listing_crawl_falls_back_only_for_empty_pages(spark, tmp_path):
         ("boots/2", 1, "2", 200, False),
         ("boots/3", 0, "1", 429, True),
     ]
+
+
+def test_more_waves_do_not_join_the_table_of_an_enrichment_more_often(spark, tmp_path):
+    proxies, joins = frame(spark, "nm_id long, wave string", [(n, f"p{n}") for n in range(6)]), []
+
+    def with_proxy(requests):
+        joins.append(requests)
+        return requests.join(proxies, "nm_id")
+
+    client = Client(lambda sent, _: Reply(200, "{}", trace_id=sent["wave"]), 2, enrich=with_proxy)
+    log = fetch_responses(proxies.select("nm_id"), tmp_path / "log", client, wave_size=5)
+    assert rows_of(log, "nm_id", "trace_id") == sorted(rows_of(proxies) * 3)
+    assert len(joins) == 2
