@@ -2,19 +2,25 @@
 
 import logging
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField, TimestampType
 
 from cardmill.errors import DatasetError, InputError
 from cardmill.jobs.maintain import TARGET_FILE_BYTES
+from cardmill.plans.evaluation import checkpoint
 from cardmill.sources.footers import literal_paths
 from cardmill.sources.storage import Location, PathLike, finish_swap, patching
 from cardmill.sources.tables import quoted
 
 log = logging.getLogger(__name__)
 
+# A task sorts about this much of the unpacked rows, of which a file may hold many times more.
+SORT_BYTES = 64 * 1024 * 1024
+
 # A log of product requests has the first of these columns, and one of listing pages the next two.
 _ORDER = ("nm_id", "cat_id", "page", "response_id")
 
@@ -60,12 +66,10 @@ def compact_log(
         raise InputError(f"{folder} is no request log, as it has no response_id")
     order, before = [name for name in _ORDER if name in rows.columns], _fingerprint(rows)
     with patching(folder) as patch:
-        # Ranges keep equal rows together, so one shuffle serves both the distinct and the sort.
-        merged = rows.repartitionByRange(files, *order).distinct().sortWithinPartitions(*order)
-        merged.write.parquet(str(patch.added), mode="append")
+        _in_order(rows, order, files, before.size).write.parquet(str(patch.added), mode="append")
         merged = spark.read.schema(rows.schema).parquet(str(patch.added))
         after, written = _fingerprint(merged), len(merged.inputFiles())
-        if after != (before.answers, before.answers, before.hashes):
+        if not after.rows == after.answers == before.answers or after.hashes != before.hashes:
             raise DatasetError(f"The merged files at {patch.added} differ from the originals")
         patch.retired += small
 
@@ -74,16 +78,41 @@ def compact_log(
     return done
 
 
+def _in_order(rows: DataFrame, order: Sequence[str], files: int, size: int) -> DataFrame:
+    """The distinct ones of ``size`` bytes of ``rows``, sorted, in a partition for each file.
+
+    Ranges of bounded size are sorted and saved, and then streamed into the files. Adjacent ranges
+    share a file, except where the shared folder has data locality, which Spark then goes by.
+    """
+    ranges = files * max(1, math.ceil(size / files / SORT_BYTES))
+    # Ranges keep equal rows together, so one shuffle serves both the distinct and the sort.
+    ordered = rows.repartitionByRange(ranges, *order).distinct().sortWithinPartitions(*order)
+    return ordered if ranges == files else checkpoint(ordered).coalesce(files)
+
+
 def _fingerprint(rows: DataFrame) -> Row:
-    """The ``rows``, the distinct ``answers`` and their summed ``hashes``. No body is shuffled."""
+    """The ``rows``, their unpacked ``size``, the distinct ``answers`` and their summed ``hashes``.
+
+    No body is shuffled.
+    """
     digest = F.xxhash64(*map(quoted, rows.columns), *[F.isnull(quoted(c)) for c in rows.columns])
+    size = sum(map(_bytes_of, rows.schema))
     return (
-        rows.groupBy("response_id", digest.alias("digest"))
-        .count()
+        rows.select("response_id", digest.alias("digest"), size.alias("size"))
+        .groupBy("response_id", "digest")
+        .agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
         .agg(
-            F.coalesce(F.sum("count"), F.lit(0)).alias("rows"),
+            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("rows", "size")],
             F.count("*").alias("answers"),
             F.sum(F.col("digest").cast("decimal(38,0)")).alias("hashes"),
         )
         .first()
     )
+
+
+def _bytes_of(column: StructField) -> Column:
+    """About the memory that a row's value takes."""
+    slot = F.lit(8).cast("long")
+    if isinstance(column.dataType, NumericType | TimestampType):
+        return slot
+    return slot + F.zeroifnull(F.octet_length(F.col(quoted(column.name)).cast("string")))

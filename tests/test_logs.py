@@ -1,16 +1,19 @@
 """Merging the files of request logs; all answers are made up for the tests."""
 
+import re
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from cardmill.cli import main
 from cardmill.errors import InputError
+from cardmill.jobs import logs
 from cardmill.jobs.crawl import fetch_responses
 from cardmill.jobs.logs import LogCompaction, compact_log
 from cardmill.sources import storage
 from cardmill.sources.transport import Client, Reply
-from tests.support import files_in, frame, rows_of
+from tests.support import executed_plans, files_in, frame, rows_of
 
 
 def write_batches(folder, batches):
@@ -39,6 +42,19 @@ def test_small_files_become_few_ordered_ones_and_large_ones_stay(spark, tmp_path
     assert (log / "large.parquet").read_bytes() == large
 
 
+def test_a_well_compressed_log_is_sorted_by_many_tasks_into_one_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(logs, "SORT_BYTES", 100_000)
+    log, rows = tmp_path / "log", [row | {"body": "0" * 1_000} for row in answers(range(1_000))]
+    write_batches(log, {"even": rows[::2], "odd": rows[1::2], "copies": rows[::10]})
+    with executed_plans(spark) as plans:
+        assert compact_log(spark, log) == LogCompaction(3, 1, answers=1_000, copies=100)
+    (tasks,) = set(re.findall(r"rangepartitioning\(.*, (\d+)\)", "\n".join(plans)))
+    assert int(tasks) >= 11
+    (merged,) = log.glob("part-*")
+    in_order = sorted(rows, key=lambda row: (row["nm_id"], row["response_id"]))
+    assert pq.read_table(merged).to_pylist() == in_order
+
+
 def test_a_listing_log_keeps_undeclared_columns_and_a_second_call_does_nothing(spark, tmp_path):
     log, page = tmp_path / "log", {"response_id": 1, "cat_id": 2, "page": 1}
     write_batches(log, {"a": [page], "b": [page | {"proxy.name": "x"}]})
