@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from cardmill.functions.json_rescue import outline, variant_of
 from cardmill.functions.numbers import parse_decimal, parse_digits, parse_integer
+from cardmill.functions.readings import Reading, with_readings
 from cardmill.functions.text import strip, stripped_or_null
 from cardmill.plans.evaluation import evaluate_once
 
@@ -41,10 +42,16 @@ def with_json(rows: DataFrame, name: str, text: Column | str, levels: int = 1) -
     Those stay readable whatever lies beside or below them. Deeper ones do too, unless they are by
     themselves beyond the limits of the JVM's parser; these are kept as text.
     """
-    parsed = with_json_within_limits(rows, name, text)
-    parsed = parsed.withColumn("_outline", outline(rows.sparkSession, text, F.isnull(name), levels))
-    either = F.coalesce(name, variant_of("_outline", levels))
-    return evaluate_once(parsed, name, either).drop("_outline")
+    return with_readings(rows, {name: json_reading(text, levels)})
+
+
+def json_reading(text: Column | str, levels: int) -> Reading:
+    """The reading behind :func:`with_json`."""
+    return Reading(
+        lambda rows, name: with_json_within_limits(rows, name, text),
+        lambda spark, name: outline(spark, text, F.isnull(name), levels),
+        lambda first, second: F.coalesce(first, variant_of(second, levels)),
+    )
 
 
 def with_json_within_limits(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
@@ -81,22 +88,25 @@ def with_members(
     return parsed if otherwise else parsed.drop(whole)
 
 
-def objects_only(rows: DataFrame, texts: Sequence[str]) -> DataFrame:
+def objects_only(rows: DataFrame, texts: Sequence[str], **others: Reading) -> DataFrame:
     """Set each of the columns ``texts`` to null unless it is exactly one JSON object.
 
-    The second readings of all columns stand in one projection, so that they share a Python worker.
+    The second readings of all columns share a Python worker. So do the ``others``, which add their
+    columns from the texts as they were.
     """
     checks = {text: f"_{text}_checked" for text in texts}
-    for text, check in checks.items():
-        rows = with_members_within_limits(rows, check, text, StructType())
+    readings = {check: _object_reading(text) for text, check in checks.items()}
+    kept = {text: F.when(F.col(check), F.col(text)) for text, check in checks.items()}
+    return with_readings(rows, readings | others).withColumns(kept).drop(*checks.values())
 
-    def holds_object(text: str, check: str) -> Column:
-        second = outline(rows.sparkSession, text, F.isnull(check), levels=0)
-        return (F.isnotnull(check) | second["json"].startswith("{")).alias(text)
 
-    judged = evaluate_once(rows, "_objects", F.struct(*map(holds_object, checks, checks.values())))
-    kept = {text: F.when(F.col("_objects")[text], F.col(text)) for text in texts}
-    return judged.withColumns(kept).drop("_objects", *checks.values())
+def _object_reading(text: str) -> Reading:
+    """True where ``text`` is exactly one JSON object."""
+    return Reading(
+        lambda rows, name: with_members_within_limits(rows, name, text, StructType()),
+        lambda spark, name: outline(spark, text, F.isnull(name), levels=0),
+        lambda first, second: F.isnotnull(first) | F.col(second)["json"].startswith("{"),
+    )
 
 
 def with_members_within_limits(

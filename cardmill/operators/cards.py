@@ -41,11 +41,15 @@ def with_card(payloads: DataFrame) -> DataFrame:
 
     Also adds ``has_card``, and ``lacks_product`` for an answer that has members but no card.
     """
-    parsed = J.with_json(payloads, "_answer", CARD, ANSWER_LEVELS)
-    has_members = F.coalesce(F.size(J.members("_answer")), F.lit(0)) > 0
+    return with_card_of(J.with_json(payloads, "_answer", CARD, ANSWER_LEVELS), "_answer")
+
+
+def with_card_of(parsed: DataFrame, answer: str) -> DataFrame:
+    """:func:`with_card` in place of the column ``answer``, which has the parsed card payload."""
+    has_members = F.coalesce(F.size(J.members(answer)), F.lit(0)) > 0
     flags = {"has_card": F.isnotnull("card"), "lacks_product": F.isnull("card") & has_members}
-    found = evaluate_once(parsed, "card", primary_product("_answer"))
-    return found.withColumns(flags).drop("_answer")
+    found = evaluate_once(parsed, "card", primary_product(answer))
+    return found.withColumns(flags).drop(answer)
 
 
 def card_id() -> Column:

@@ -10,12 +10,13 @@ from functools import partial, reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VariantType
 
 from cardmill.functions.json_values import as_string, with_members_within_limits
 from cardmill.functions.json_walk import decode_or_none, first_text
+from cardmill.functions.readings import Reading, with_readings
 from cardmill.functions.text import is_blank
 from cardmill.schemas import CONTENT, INFO
 
@@ -36,14 +37,15 @@ def with_nested_text(rows: DataFrame, column: str, names: Sequence[str]) -> Data
     An object's own members come first, in the order of ``names``; then its values are searched in
     full, in document order. The text is not stripped, and there is no limit on depth.
     """
-    found = _with_find(rows, column, names, names[0], partial(first_text, names=tuple(names)))
+    search = partial(first_text, names=tuple(names))
+    found = with_readings(rows, {"_find": _find(F.col(column), names, names[0], search)})
     columns = {"member": F.col("_find.label"), "found": F.col("_find.text")}
     return found.withColumns(columns).drop("_find")
 
 
 def with_info_description(rows: DataFrame) -> DataFrame:
     """Add the ``description`` member of the info card, at the top level or nested."""
-    found = _with_find(rows, INFO, [_DESCRIPTION], _DESCRIPTION, _search_info)
+    found = with_readings(rows, {"_find": info_reading()})
     return found.withColumn(_DESCRIPTION, F.col("_find.text")).drop("_find")
 
 
@@ -53,22 +55,26 @@ def with_content_description(rows: DataFrame, name: str = _DESCRIPTION) -> DataF
     The tiers are 1, the top-level ``description``; 2, the product entries under ``data``; 3, the
     rest of ``data``; and 4, the rest of the payload.
     """
-    found = _with_find(rows, CONTENT, CONTENT_NAMES, "1", _search_content)
+    found = with_readings(rows, {"_find": content_reading(F.lit(True))})
     columns = {name: F.col("_find.text"), "tier": F.col("_find.label").cast("int")}
     return found.withColumns(columns).drop("_find")
 
 
-def fall_back_to_content(rows: DataFrame) -> DataFrame:
-    """Fill a null ``description`` from the content payload, which is read for those rows only."""
-    needed = {"_content": F.col(CONTENT), CONTENT: F.when(F.isnull(_DESCRIPTION), F.col(CONTENT))}
-    filled = {_DESCRIPTION: F.coalesce(_DESCRIPTION, "_fallback"), CONTENT: F.col("_content")}
-    searched = with_content_description(rows.withColumns(needed), "_fallback")
-    return searched.withColumns(filled).drop("_content", "_fallback", "tier")
-
-
 def with_description(rows: DataFrame) -> DataFrame:
     """Add ``description``: from the info card, or failing that, from the content payload."""
-    return fall_back_to_content(with_info_description(rows))
+    readings = {"_info": info_reading(), "_content": content_reading(F.isnull("_info"))}
+    either = F.coalesce("_info.text", "_content.text")
+    return with_readings(rows, readings).withColumn(_DESCRIPTION, either).drop(*readings)
+
+
+def info_reading() -> Reading:
+    """A struct whose ``text`` is the description in the info card."""
+    return _find(F.col(INFO), [_DESCRIPTION], _DESCRIPTION, _search_info)
+
+
+def content_reading(needed: Column) -> Reading:
+    """A struct whose ``text`` is the description in the content payload, where it is ``needed``."""
+    return _find(F.when(needed, F.col(CONTENT)), CONTENT_NAMES, "1", _search_content)
 
 
 def _search_info(document: Any) -> tuple[str, str] | None:
@@ -95,10 +101,8 @@ def _content_tiers(document: Any) -> Iterator[tuple[str, Any]]:
     yield "4", payload
 
 
-def _with_find(
-    rows: DataFrame, column: str, names: Sequence[str], top_label: str, search: Search
-) -> DataFrame:
-    """Add ``_find``, the ``label`` and ``text`` that ``search`` gives for the JSON in ``column``.
+def _find(payload: Column, names: Sequence[str], top_label: str, search: Search) -> Reading:
+    """The ``label`` and ``text`` that ``search`` gives for the JSON in ``payload``.
 
     Text under the first of ``names`` at the top level settles the search, with ``top_label``.
     """
@@ -109,14 +113,16 @@ def _with_find(
         return pa.array(finds, _FIND)
 
     # A name can be in the text only as it is or with some of its characters escaped.
-    mentions = reduce(operator.or_, (F.contains(column, F.lit(sign)) for sign in (*names, "\\")))
-    candidate = F.when(mentions, F.col(column))
+    mentions = reduce(operator.or_, (F.contains(payload, F.lit(sign)) for sign in (*names, "\\")))
+    candidate = F.when(mentions, payload)
     top_member = StructType().add(names[0], VariantType())
-    on_top = F.struct(F.lit(top_label).alias("label"), F.col("_find").alias("text"))
-    below = search_in_depth(F.when(F.isnull("_find"), candidate))
-    return (
-        with_members_within_limits(rows, "_find", candidate, top_member)
-        .withColumn("_find", as_string(F.col("_find")[names[0]]))
-        .withColumn("_find", F.when(~is_blank("_find"), on_top))
-        .withColumn("_find", F.coalesce("_find", below))
-    )
+
+    def on_top(rows: DataFrame, name: str) -> DataFrame:
+        find = F.struct(F.lit(top_label).alias("label"), F.col(name).alias("text"))
+        return (
+            with_members_within_limits(rows, name, candidate, top_member)
+            .withColumn(name, as_string(F.col(name)[names[0]]))
+            .withColumn(name, F.when(~is_blank(name), find))
+        )
+
+    return Reading(on_top, lambda _, name: search_in_depth(F.when(F.isnull(name), candidate)))

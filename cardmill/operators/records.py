@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.functions.json_values import objects_only
+from cardmill.functions.json_values import json_reading, objects_only
+from cardmill.functions.readings import Reading, with_readings
 from cardmill.functions.text import text_index
 from cardmill.operators import cards
-from cardmill.operators.descriptions import fall_back_to_content
-from cardmill.operators.responses import join_sources, settle_payloads
+from cardmill.operators.descriptions import content_reading, info_reading
+from cardmill.operators.responses import join_sources, settle_described
 from cardmill.plans.joins import lookup_join
 from cardmill.plans.partitioning import spread
 from cardmill.schemas import CARD, CONTENT, INFO, SOURCES
@@ -21,9 +22,21 @@ def build_records(settled: DataFrame, *, extras: bool = False) -> DataFrame:
     Also adds ``needs_content``, the flags of :func:`~cardmill.operators.cards.with_card`, and on
     request the columns ``EXTRA_FIELDS``.
     """
+    return _assembled(with_readings(settled, _readings(F.isnull("description"))), extras)
+
+
+def _readings(needs_content: Column) -> dict[str, Reading]:
+    answer = json_reading(CARD, cards.ANSWER_LEVELS)
+    return {"_content": content_reading(needs_content), "_answer": answer}
+
+
+def _assembled(read: DataFrame, extras: bool = False) -> DataFrame:
+    """Replace the :func:`_readings` of settled payloads with the product fields."""
     records = (
-        fall_back_to_content(settled.withColumn("needs_content", F.isnull("description")))
-        .transform(cards.with_card)
+        read.withColumn("needs_content", F.isnull("description"))
+        .withColumn("description", F.coalesce("description", "_content.text"))
+        .drop("_content")
+        .transform(cards.with_card_of, "_answer")
         .transform(cards.flatten_cards)
         .transform(cards.backfill_prices)
     )
@@ -70,9 +83,16 @@ def worth_retrying() -> Column:
 def extract_archived(payloads: DataFrame) -> DataFrame:
     """One record for each row of a payload archive, in which broken JSON counts as ``{}``.
 
-    This applies a corrected extraction to old payloads without a new crawl.
+    This applies a corrected extraction to old payloads without a new crawl. Payloads are checked
+    and read together, so that a task needs one Python worker.
     """
-    return build_records(settle_payloads(objects_only(payloads, SOURCES)))
+    read = objects_only(payloads, SOURCES, _info=info_reading(), **_readings(F.isnull("_info")))
+    of_objects = {
+        "description": F.when(F.isnotnull(INFO), F.col("_info.text")),
+        "_content": F.when(F.isnotnull(CONTENT), F.col("_content")),
+        "_answer": F.when(F.isnotnull(CARD), F.col("_answer")),
+    }
+    return _assembled(settle_described(read.withColumns(of_objects).drop("_info")))
 
 
 def collapse_repeats(requested: DataFrame, order_by: str) -> DataFrame:

@@ -78,14 +78,18 @@ def settle_payloads(bodies: DataFrame) -> DataFrame:
     A body that is missing or no object becomes ``{}``. So does the content of a product whose
     info card has a description, since a crawl has no need to ask for it.
     """
+    return settle_described(with_info_description(bodies))
+
+
+def settle_described(bodies: DataFrame) -> DataFrame:
+    """:func:`settle_payloads` for rows that have their info card's ``description`` already."""
 
     def payload(source: str) -> Column:
+        needed = F.isnull("description") if source == CONTENT else True
         is_object = unpadded(source).startswith("{")
-        return F.when(is_object, F.col(source)).otherwise(EMPTY_PAYLOAD)
+        return F.when(is_object & needed, F.col(source)).otherwise(EMPTY_PAYLOAD)
 
-    payloads = with_info_description(bodies.withColumns({s: payload(s) for s in SOURCES}))
-    needed = F.when(F.isnull("description"), F.col(CONTENT)).otherwise(EMPTY_PAYLOAD)
-    return payloads.withColumn(CONTENT, needed)
+    return bodies.withColumns({source: payload(source) for source in SOURCES})
 
 
 def join_sources(ids: DataFrame, responses: DataFrame) -> DataFrame:

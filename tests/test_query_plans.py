@@ -5,6 +5,8 @@ import re
 import pytest
 
 from cardmill.functions.json_values import objects_only
+from cardmill.operators.descriptions import with_description
+from cardmill.operators.records import extract_archived
 from cardmill.queries import all_queries
 from cardmill.schemas import SOURCES
 from cardmill.sources.feeds import parse_feed
@@ -58,6 +60,12 @@ def test_a_task_has_one_python_worker_for_all_that_it_reads_again(spark, data_fo
         assert plan_of(parsed).count(") ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize("extract", [extract_archived, with_description])
+def test_a_task_has_one_python_worker_for_all_three_payloads(spark, extract):
+    payloads = spark.range(3).selectExpr("id AS nm_id", *[f"string(id) AS {s}" for s in SOURCES])
+    assert plan_of(extract(payloads)).count(") ArrowEvalPython") == 1
+
+
 def test_filters_reach_the_scan(plan):
     (pushed,) = re.findall(r"PushedFilters: (.*)", plan("host_routing_audit"))
     for condition in ("EqualTo(source,info_card_json)", "IsNull(error)", "(status,200)"):
