@@ -1,26 +1,23 @@
-"""Dividing unit vectors into cells of one bounded size in which near vectors tend to meet.
+"""Dividing unit vectors into cells of even size, and ranking the cells by nearness to a vector.
 
-A small k-means codebook places a vector roughly, a second places what is left of it, and so on. A
-few hundred centres thus tell any number of regions apart. Vectors are sorted by their codes and cut
-into equal cells, so no cell is crowded or nearly empty, whatever the distribution.
+The centres are fitted by k-means on a sample of 64 vectors for each, and there are 4,096 at most.
+A centre that draws a crowd gets several cells, among which its vectors are dealt by lot.
 """
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.functions.vectors import as_matrix
-from cardmill.plans.ordering import with_position
+from cardmill.functions.vectors import as_matrix, row_chunks
 
 CELL_POINTS = 512
 
-_MOST_CENTRES = 128
-_REGIONS_PER_CELL = 4
-_POINTS_TO_FIT = 4_096
-_LLOYD_STEPS = 3
+_MOST_CENTRES = 4_096
+_FITTED_PER_CENTRE = 64
+_LLOYD_STEPS = 8
 
 
 def sample(points: DataFrame, size: int, wanted: int, seed: int = 0) -> DataFrame:
@@ -28,41 +25,44 @@ def sample(points: DataFrame, size: int, wanted: int, seed: int = 0) -> DataFram
     return points.where(F.pmod(F.xxhash64("id", F.lit(wanted), F.lit(seed)), F.lit(size)) < wanted)
 
 
-def with_cell(points: DataFrame, size: int, seed: int, cell_points: int = CELL_POINTS) -> DataFrame:
-    """Add the ``cell`` of each of ``size`` points ``(id, unit)``. Each seed divides them anew."""
-    cells = math.ceil(size / cell_points)
-    if cells <= 1:
-        return points.withColumn("cell", F.lit(0).cast("long"))
-    fitted = sample(points, size, _POINTS_TO_FIT, seed).toArrow().sort_by("id")
-    codebooks = _fit_codebooks(as_matrix(fitted["unit"]), cells * _REGIONS_PER_CELL, seed)
-
-    @F.arrow_udf("long")
-    def region(units: pa.Array) -> pa.Array:
-        rest, code = as_matrix(units), 0
-        for centres in codebooks:
-            nearest = _nearest(rest, centres)
-            rest, code = rest - centres[nearest], code * len(centres) + nearest
-        return pa.array(code)
-
-    placed = points.withColumns({"region": region("unit"), "lot": F.xxhash64("id", F.lit(seed))})
-    cell = F.floor(F.col("position") * (cells / size)).alias("cell")
-    return with_position(placed, ["region", "lot"]).select(*points.columns, cell)
-
-
-def _fit_codebooks(rest: np.ndarray, regions: int, seed: int) -> list[np.ndarray]:
-    levels = max(2, math.ceil(math.log(regions, _MOST_CENTRES)))
-    chance, codebooks = np.random.default_rng(seed), []
-    for _ in range(levels):
-        centres = chance.choice(rest, math.ceil(regions ** (1 / levels)), replace=False)
+@dataclass(frozen=True)
+class Cells:
+    """``centres``, and the number of cells that each has. Cells are numbered centre by centre."""
+
+    centres: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def fit(cls, points: DataFrame, size: int, cell_points: int) -> "Cells":
+        """Cells for ``size`` points ``(id, unit)``, of about twice ``cell_points`` at most."""
+        wanted = min(math.ceil(size / cell_points), _MOST_CENTRES)
+        fitted = sample(points, size, wanted * _FITTED_PER_CENTRE, seed=1).toArrow().sort_by("id")
+        units = as_matrix(fitted["unit"]).astype(float)
+        centres = np.random.default_rng(0).choice(units, wanted, replace=False)
         for _ in range(_LLOYD_STEPS):
-            nearest = _nearest(rest, centres)
-            centres = np.array(
-                [rest[nearest == centre].mean(axis=0) for centre in np.unique(nearest)]
-            )
-        codebooks.append(centres)
-        rest = rest - centres[_nearest(rest, centres)]
-    return codebooks
+            nearest = _nearest(units, centres)
+            centres = np.array([units[nearest == each].mean(axis=0) for each in np.unique(nearest)])
+        drawn = np.bincount(_nearest(units, centres), minlength=len(centres)) * size // len(units)
+        return cls(centres, drawn // (2 * cell_points) + 1)
+
+    def __len__(self) -> int:
+        return int(self.counts.sum())
+
+    def ranked(self, units: np.ndarray, lots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each vector all cells, its own first, and how much further than that one each is."""
+        owners = np.repeat(np.arange(len(self.counts)), self.counts)
+        distances = _distances(units, self.centres)[:, owners]
+        order = distances.argsort(axis=1, kind="stable")
+        first, count = owners.searchsorted(owners)[order], self.counts[owners][order]
+        distances = np.take_along_axis(distances, order, 1)
+        return first + (order + lots[:, None]) % count, distances - distances[:, :1]
+
+
+def _distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Half the squared distances, less a constant for each vector."""
+    return (centres**2).sum(axis=1) / 2 - vectors @ centres.T
 
 
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((centres**2).sum(axis=1) / 2 - vectors @ centres.T).argmin(axis=1)
+    chunks = row_chunks(len(vectors), len(centres))
+    return np.concatenate([_distances(vectors[some], centres).argmin(axis=1) for some in chunks])

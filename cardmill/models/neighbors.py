@@ -1,26 +1,34 @@
-"""Approximate nearest neighbours of all products at once, by neighbour-of-neighbour refinement.
+"""Approximate nearest neighbours of all products at once, by searching the cells around each.
 
-Every point keeps a short list of the nearest that it has met. In a pass it meets the points of its
-cell in a fresh division by :mod:`cardmill.models.cells`, and the other neighbours of its neighbours
-(Dong, Charikar and Li, 2011). Both kinds of group have a bounded size and emit only each member's
-best few, so a pass costs the same for each point however many there are.
+Every point lives in one of the cells of :mod:`cardmill.models.cells`. It visits the cells nearest
+to it, is compared with all their points, and keeps the best few. A few trial points are first
+compared with all points. They show how far the visits have to reach for the wanted recall, so one
+pass is enough.
 
-A few trial points are compared with all points, and passes go on until they show the wanted recall.
-When a pass gains little, the lists grow. Copies of a vector are searched for once.
+Comparing vectors is far cheaper than shuffling them. Cells therefore grow with the square root of
+the catalog, which keeps the visits of a point few. Copies of a vector are searched for once.
 """
 
 import logging
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import count as passes
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.functions.vectors import DIMENSIONS, as_matrix, most_similar, unit_vectors
-from cardmill.models.cells import CELL_POINTS, sample, with_cell
+from cardmill.functions.vectors import (
+    DIMENSIONS,
+    as_lists,
+    as_matrix,
+    most_similar,
+    row_chunks,
+    unit_vectors,
+)
+from cardmill.models.cells import CELL_POINTS, Cells, sample
 from cardmill.plans.evaluation import checkpoint, checkpoint_counting, checkpoint_measuring
 from cardmill.plans.grouping import top_per_group
 from cardmill.plans.joins import salted_join
@@ -28,15 +36,16 @@ from cardmill.plans.partitioning import in_few_tasks, spread
 
 log = logging.getLogger(__name__)
 
-_LIST_LENGTH = 24
 _TRIAL_POINTS = 400
-# A pass that closes less than this share of the gap to full recall lengthens the lists by half.
-_LEAST_GAIN = 0.15
+# A cell has this many times the square root of all points.
+_CELL_GROWTH = 8
+# Points that would fill no more than this many of the smallest cells are all compared.
+_FEWEST_CELLS = 8
 # A neighbour this close to the true one in similarity is as good as it.
 _TOLERANCE = 5e-5
 # Unit vectors that agree on a grid this fine count as copies, which moves a cosine by under 5e-5.
 _GRID_STEPS = 2**18
-_PAIRS_AT_A_TIME = 2**20
+_VISITS = "cell int, visitor boolean, id long, unit array<float>"
 _LISTS = "id long, others array<long>, cosines array<double>, compared long"
 
 
@@ -78,70 +87,107 @@ def similar_products(
 
 
 def _nearest(points: DataFrame, size: int, keep: int, recall: float) -> DataFrame:
-    """Each ``id`` with at least ``keep`` ``others``, itself among them, and their ``cosines``."""
-    length, cell_points = max(_LIST_LENGTH, keep), max(CELL_POINTS, 2 * keep + 2)
+    """Each ``id`` with ``keep`` ``others``, itself among them, and their ``cosines``."""
+    least = max(CELL_POINTS, 2 * keep + 2)
+    if size <= _FEWEST_CELLS * least:
+        return _searched(points.selectExpr("0 AS cell", "false AS visitor", "id", "unit"), 1, keep)
+
+    points = points.withColumn("lot", F.hash("id"))
+    cells = Cells.fit(points, size, max(least, _CELL_GROWTH * math.isqrt(size)))
+    homes = _visits(points, cells, lambda ranked, _: np.zeros(ranked.shape, bool))
+    filled = dict(homes.groupBy("cell").count().collect())
+    sizes = np.array([filled.get(cell, 0) for cell in range(len(cells))])
+    last_rank, longest_detour = _reach(points, size, cells, keep, recall)
+
+    def is_visited(ranked: np.ndarray, detours: np.ndarray) -> np.ndarray:
+        met_too_few = sizes[ranked].cumsum(axis=1) - sizes[ranked] < keep
+        return met_too_few | (np.arange(len(cells)) <= last_rank) & (detours <= longest_detour)
+
+    met = _searched(_visits(points, cells, is_visited), len(cells), keep)
+    lists, work = checkpoint_measuring(met, compared=F.avg("compared"))
+    log.info("%d cells, %d comparisons a point", len(cells), work["compared"])
+    return lists
+
+
+def _reach(
+    points: DataFrame, size: int, cells: Cells, keep: int, recall: float
+) -> tuple[int, float]:
+    """The rank and the detour of the furthest cell to visit. Each may cause half of the misses."""
     trials = sample(points, size, _TRIAL_POINTS).toArrow().sort_by("id")
-    bars = _last_true_similarity(points, trials, keep) - _TOLERANCE if size > cell_points else None
-    lists, reached = None, 0.0
-    for number in passes(1):
-        met = _best_in_groups(with_cell(points, size, number, cell_points), "cell", length)
-        if lists is not None:
-            around = _neighbourhoods(lists, length, number).join(points, "id")
-            met = _merged(met.union(lists).union(_best_in_groups(around, "centre", keep)), length)
-        lists, work = checkpoint_measuring(met, compared=F.avg("compared"))
-        if bars is None:
-            return lists
-
-        listed = sample(lists, size, _TRIAL_POINTS).select("id", F.slice("cosines", 2, keep - 1))
-        cosines = as_matrix(listed.toArrow().sort_by("id")[1])
-        before, reached = reached, (cosines >= bars[:, None]).mean()
-        log.info("Pass %d: recall %.3f, %d comparisons a point", number, reached, work["compared"])
-        if reached >= recall:
-            return lists
-        if number > 1 and reached - before < _LEAST_GAIN * (1 - before):
-            length += length // 2
-
-
-def _neighbourhoods(lists: DataFrame, length: int, seed: int) -> DataFrame:
-    """Each ``centre`` with the ``id`` of itself, of points that it lists and that list it.
-
-    A point that very many list takes part through a different ``length`` of them in each pass.
-    """
-    edges = lists.select("id", F.explode("others").alias("centre"))
-    edges = top_per_group(edges, ["centre"], [F.xxhash64("id", "centre", F.lit(seed))], length)
-    both_ways = F.expr("inline(array(struct(centre, id), struct(id AS centre, centre AS id)))")
-    return edges.select(both_ways).union(lists.select("id", "id")).distinct()
-
-
-def _best_in_groups(members: DataFrame, group: str, best: int) -> DataFrame:
-    member = F.struct("id", "unit")
-    gathered = spread(members, group).groupBy(group).agg(F.collect_list(member).alias("members"))
-    return gathered.select("members").mapInArrow(partial(_compare_within, best=best), _LISTS)
-
-
-def _compare_within(batches: Iterator[pa.RecordBatch], best: int) -> Iterator[pa.RecordBatch]:
-    """Groups of one size are stacked, so that one product compares all their members."""
-    for batch in batches:
-        members, offsets = batch["members"].flatten(), batch["members"].offsets.to_numpy()
-        ids, units = members.field("id").to_numpy(), as_matrix(members.field("unit"))
-        for size in np.unique(np.diff(offsets)).tolist():
-            starts, kept = offsets[:-1][np.diff(offsets) == size] - offsets[0], min(best, size)
-            stacks = min(len(starts), len(starts) * size**2 // _PAIRS_AT_A_TIME + 1)
-            for some in np.array_split(starts, stacks):
-                rows = some[:, None] + np.arange(size)
-                stacked = units[rows].astype(float)
-                cosines = stacked @ stacked.transpose(0, 2, 1)
-                places = np.argpartition(-cosines, kept - 1)[:, :, :kept]
-                found = np.take_along_axis(cosines, places, 2).clip(-1, 1).round(9)
-                others, sizes = ids[some[:, None, None] + places], np.full(rows.size, kept)
-                yield _lists(
-                    ids[rows].ravel(),
-                    others.ravel(),
-                    found.ravel(),
-                    sizes,
-                    np.full(rows.size, size),
+    units = as_matrix(trials["unit"])
+    ranked, detours = cells.ranked(units, trials["lot"].to_numpy())
+    rank_of_cell = ranked.argsort(axis=1)
+
+    def similarities(batch: pa.RecordBatch) -> np.ndarray:
+        return most_similar(units, as_matrix(batch["unit"]), keep)[1]
+
+    bars = _best_scores(points, similarities, len(units), keep)[:, -1:] - _TOLERANCE
+
+    def earliness(batch: pa.RecordBatch) -> np.ndarray:
+        others = as_matrix(batch["unit"])
+        is_near = units @ others.T >= bars
+        near = is_near.any(axis=0)
+        homes = cells.ranked(others[near], batch["lot"].to_numpy()[near])[0][:, 0]
+        return -np.where(is_near[:, near], rank_of_cell[:, homes], len(cells) - 1)
+
+    # The first find of a trial is the trial itself.
+    ranks = -_best_scores(points, earliness, len(units), keep)[:, min(1, keep - 1) :].astype(int)
+    share = min(1, (1 + recall) / 2)
+    needed = ranks, np.take_along_axis(detours, ranks, 1)
+    return tuple(np.quantile(each, share, method="higher") for each in needed)
+
+
+def _visits(
+    points: DataFrame, cells: Cells, is_visited: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> DataFrame:
+    """Each point in its own ``cell``, and as a ``visitor`` in the others that ``is_visited``."""
+
+    def sent_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in (batch[chunk] for chunk in row_chunks(len(batch), len(cells))):
+                ranked, detours = cells.ranked(as_matrix(some["unit"]), some["lot"].to_numpy())
+                row, rank = np.nonzero(is_visited(ranked, detours) | (np.arange(len(cells)) == 0))
+                visit = {"cell": ranked[row, rank].astype(np.int32), "visitor": rank > 0}
+                yield pa.record_batch(visit | {of: some[of].take(row) for of in ("id", "unit")})
+
+    return points.mapInArrow(sent_out, _VISITS)
+
+
+def _searched(visits: DataFrame, cells: int, keep: int) -> DataFrame:
+    """A list for each visit. A task holds the points of one cell, and its visitors stream past."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (_, visitor), run in groupby(_uniform_slices(batches), _cell_and_role):
+            if not visitor:
+                run = list(run)
+                home = pa.Table.from_batches(run).sort_by("id")
+                ids, units = home["id"].to_numpy(), as_matrix(home["unit"]).astype(float)
+            for some in run:
+                best, cosines = most_similar(as_matrix(some["unit"]).astype(float), units, keep)
+                yield pa.record_batch(
+                    {
+                        "id": some["id"],
+                        "others": as_lists(ids[best], best.shape[1]),
+                        "cosines": as_lists(cosines.clip(-1, 1).round(9), best.shape[1]),
+                        "compared": np.full(len(some), len(ids)),
+                    }
                 )
 
+    gathered = visits.repartitionById(cells, "cell").sortWithinPartitions("cell", "visitor")
+    return _merged(gathered.mapInArrow(search, _LISTS), keep)
+
+
+def _uniform_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted visits in slices that have one :func:`_cell_and_role` each."""
+    for batch in batches:
+        kinds = batch["cell"].to_numpy() * 2 + batch["visitor"].to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(np.diff(kinds, prepend=-1)).tolist()
+        yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+
+def _cell_and_role(visits: pa.RecordBatch) -> tuple[int, bool]:
+    return visits["cell"][0].as_py(), visits["visitor"][0].as_py()
+
 
 def _merged(met: DataFrame, length: int) -> DataFrame:
     """One list per point, of the ``length`` nearest that any of its rows names."""
@@ -172,7 +218,7 @@ def _lists(
     cosines: np.ndarray,
     sizes: np.ndarray,
     compared: np.ndarray,
-    length: float = np.inf,
+    length: int,
 ) -> pa.RecordBatch:
     """Runs of ``sizes`` finds as lists without repeats, nearest first and ties to the lowest id."""
     row = np.repeat(np.arange(len(ids)), sizes)
@@ -184,21 +230,19 @@ def _lists(
     return pa.record_batch({"id": ids, "others": others, "cosines": cosines, "compared": compared})
 
 
-def _last_true_similarity(points: DataFrame, trials: pa.Table, keep: int) -> np.ndarray:
-    """Each trial's similarity with the last of its true ``keep`` nearest points."""
-    units = as_matrix(trials["unit"])
+def _best_scores(
+    points: DataFrame, scores: Callable[[pa.RecordBatch], np.ndarray], trials: int, keep: int
+) -> np.ndarray:
+    """A row for each trial, with the ``keep`` highest of its ``scores`` over all points."""
 
     def best_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = np.full((len(units), keep), -1.0)
+        best = np.empty((trials, 0))
         for batch in batches:
-            _, similarities = most_similar(units, as_matrix(batch["unit"]), keep)
-            best = np.sort(np.hstack([best, similarities]))[:, -keep:]
-        trial = np.repeat(np.arange(len(units)), keep)
-        yield pa.record_batch({"trial": trial, "similarity": best.ravel()})
-
-    found = in_few_tasks(points.select("unit")).mapInArrow(
-        best_of_task, "trial long, similarity double"
-    )
-    nearest = top_per_group(found, ["trial"], [F.desc("similarity")], keep)
-    last = nearest.where(F.col("place") == keep).toArrow()
-    return last.sort_by("trial")["similarity"].to_numpy()
+            best = np.sort(np.hstack([best, scores(batch)]))[:, -keep:]
+        trial = np.repeat(np.arange(trials), best.shape[1])
+        yield pa.record_batch({"trial": trial, "score": best.ravel()})
+
+    found = in_few_tasks(points).mapInArrow(best_of_task, "trial long, score double")
+    best = top_per_group(found, ["trial"], [F.desc("score")], keep).toArrow()
+    in_order = best.sort_by([("trial", "ascending"), ("place", "ascending")])
+    return in_order["score"].to_numpy().reshape(trials, keep)
