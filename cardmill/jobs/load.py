@@ -235,9 +235,12 @@ class Loader:
 
         if self.options.keep_extras or unknown():
             valid = feed.gate_feed(lines.select("line"), self.options.gate).where(F.isnull("fault"))
-            columns = extras.with_columns_for_members(
-                layout.schema, valid, unknown(), others=self.options.keep_extras
-            )
+            with working_folder(lines.sparkSession) as work:
+                # Both steps call Python. Saved in between, they need one worker a task and not two.
+                valid = write_table(valid.select("line"), work / "valid")
+                columns = extras.with_columns_for_members(
+                    layout.schema, valid, unknown(), others=self.options.keep_extras
+                )
             layout = replace(layout, schema=columns)
         for name in unknown():
             added = extra_column(name, StringType(), layout.schema.names)

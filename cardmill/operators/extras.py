@@ -11,7 +11,7 @@ would not give back:
 A member was therefore on the line exactly if the overflow has it or its column is not null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from decimal import Decimal
 from typing import Any
 
@@ -30,6 +30,7 @@ from cardmill.sources.tables import conform, quoted
 # Parquet slows down with the number of columns. Members beyond these are kept in the overflow.
 TYPED_COLUMNS = 200
 
+_PORTION_CHARACTERS = 2**17
 _DECLARED_MEMBERS = (*RAW_DATASET.names, "sources")
 # The kinds of JSON value by their first character. Any other begins a number.
 _KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
@@ -159,12 +160,25 @@ def project_raw(line: Column, schema: T.StructType) -> Column:
 
     @F.arrow_udf(extras)
     def undeclared_members(lines: pa.Array) -> pa.Array:
-        rows = [sort_out(text) if text else None for text in lines.to_pylist()]
-        return pa.array(rows, to_arrow_type(extras))
+        kind = to_arrow_type(extras)
+        parts = ([sort_out(text) if text else None for text in some] for some in _portions(lines))
+        return pa.concat_arrays([pa.array(rows, kind) for rows in parts])
 
     return undeclared_members(line)
 
 
+def _portions(lines: pa.Array) -> Iterator[list[str | None]]:
+    """A few lines at a time, since their members take many times more room as Python objects."""
+    portion, size = [], 0
+    for line in lines:
+        if size >= _PORTION_CHARACTERS:
+            yield portion
+            portion, size = [], 0
+        portion.append(text := line.as_py())
+        size += len(text or "")
+    yield portion
+
+
 def member_json(schema: T.StructType, member: str) -> Column:
     """An undeclared member of a dataset's rows as JSON text; null where the line lacked it."""
     typed = [_as_json(column) for column in schema if member_of(column) == member]

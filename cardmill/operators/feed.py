@@ -47,7 +47,9 @@ def save_gated_feed(
     if not seen.get["doubted"]:
         return saved.drop(_DOUBTED)
     aside = saved.where(F.isnotnull(_DOUBTED)).select(f"{_DOUBTED}.*")
-    settled = write_table(trimmed(gate_feed(aside, gate)), folder / "second")
+    # Saved in between, or a `trimmed` that calls Python would double the workers of each task.
+    read_again = write_table(gate_feed(aside, gate), folder / "again")
+    settled = write_table(trimmed(read_again), folder / "second")
     return saved.where(F.isnull(_DOUBTED)).drop(_DOUBTED).unionByName(settled)
 
 

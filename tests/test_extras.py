@@ -1,12 +1,17 @@
 """Undeclared members of a feed read back as they were written."""
 
 import json
+import tracemalloc
+
+import pyarrow as pa
+from pyspark.sql.types import StructType
 
 from cardmill.jobs import maintain, reshape
 from cardmill.jobs.load import LoadOptions, load_products, load_runs
 from cardmill.operators import extras
 from cardmill.sources.dataset import ProductDataset
-from tests.support import frame, product, record, rows_of, write_feed
+from cardmill.sources.layout import OVERFLOW
+from tests.support import executed_plans, frame, product, record, rows_of, write_feed
 
 # Names that Spark or the library use for columns of their own.
 INTERNAL = (
@@ -65,3 +70,27 @@ def test_an_undeclared_partition_member_files_rows_by_its_values(spark, tmp_path
     rows = ProductDataset(spark, tmp_path / "dataset").read()
     assert rows.columns[-2:] == ["shard", "x_zone"]
     assert rows_of(rows, "id", "x_zone") == [(1, 77), (2, 5), (3, 77), (4, None), (5, None)]
+
+
+def test_a_batch_of_lines_is_never_held_whole_as_python_objects(monkeypatch):
+    monkeypatch.setattr(extras.F, "arrow_udf", lambda kind: lambda function: function)
+    members = {f"member {number}": "x" * 20 for number in range(20)}
+    lines, schema = pa.array([json.dumps(members), None] * 4_000), StructType([OVERFLOW])
+    tracemalloc.start()
+    try:
+        sorted_out = extras.project_raw(lines, schema)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    row = {OVERFLOW.name: [(name, json.dumps(value)) for name, value in members.items()]}
+    assert sorted_out.to_pylist() == [row, None] * 4_000
+    assert peak < lines.nbytes
+
+
+def test_lines_that_are_read_again_need_one_python_worker_at_a_time(spark, tmp_path):
+    deep = json.dumps(product(1, a=1))[:-1] + ', "sources": ' + "[" * 1_100 + "]" * 1_100 + "}"
+    feed = write_feed(tmp_path / "feed.jsonl", [deep])
+    with executed_plans(spark) as plans:
+        load_products(spark, feed, tmp_path / "dataset", keep_extras=True)
+    assert members_in(ProductDataset(spark, tmp_path / "dataset")) == {1: {"a": 1}}
+    assert max(plan.split("Initial Plan")[0].count("ArrowEvalPython") for plan in plans) == 1
