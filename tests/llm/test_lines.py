@@ -73,13 +73,18 @@ def thorough(monkeypatch):
 @pytest.fixture
 def tried(monkeypatch):
     """The numbers of pairs whose words are compared."""
-    counts, verified = [], lines._verified
+    counts, verified, met = [], lines._verified, lines._met
 
     def counted(pairs, **others):
         counts.append(pairs.count())
         return verified(pairs, **others)
 
+    def counted_in_place(seats, others, candidate, similar, how):
+        counts.append(met(seats, others, candidate, F.lit(True), "inner").count())
+        return met(seats, others, candidate, similar, how)
+
     monkeypatch.setattr(lines, "_verified", counted)
+    monkeypatch.setattr(lines, "_met", counted_in_place)
     return counts
 
 
@@ -239,6 +244,58 @@ def test_a_large_group_is_linked_without_listing_its_pairs(spark, tried):
     assert sum(tried) <= 8 * 3_000
 
 
+def test_lines_around_one_passage_are_grouped_without_listing_their_pairs(spark, monkeypatch):
+    listed, verified = [], lines._verified
+
+    def counted(pairs, **others):
+        listed.append(pairs.count())
+        return verified(pairs, **others)
+
+    monkeypatch.setattr(lines, "_verified", counted)
+    chance, passage, common = random.Random(2), prose(18, "passage"), prose(6, "common").split()
+    texts = [f"{passage} {' '.join(chance.choices(common, k=12))}" for _ in range(150)]
+    rows = list(enumerate(texts))
+    expected = brute_force(rows, 0.8)
+    assert dropped(lines.duplicate_lines(corpus(spark, rows))) == expected and len(expected) > 100
+    assert sum(listed) <= 8 * len(rows)
+
+
+@pytest.mark.parametrize("carried_words", [0, 20, 256])
+def test_slices_alone_link_lines_whether_or_not_they_carry_their_words(
+    spark, monkeypatch, carried_words
+):
+    no_pairs = frame(spark, "node long, partner long", [])
+    monkeypatch.setattr(lines, "_neighbour_pairs", lambda seats, similarity: no_pairs)
+    monkeypatch.setattr(lines, "CARRIED_WORDS", carried_words)
+    monkeypatch.setattr(lines, "SLICE_LINES", 2)
+    monkeypatch.setattr(line_blocks, "BUCKET_LINES", 3)
+    texts = []
+    for family in range(12):
+        words = prose(14, ("carried", family)).split()
+        words += words[: 4 + family % 4]
+        texts += [words, words[:-3], [*words, *words[:4]], words[::-1], words[:0:-1]]
+    rows = [(number, " ".join(words)) for number, words in enumerate(texts)]
+    expected = brute_force(rows, 0.8)
+    assert dropped(lines.duplicate_lines(corpus(spark, rows))) == expected and len(expected) == 36
+
+
+def test_only_the_search_goes_without_overflow_checks(spark, monkeypatch):
+    checked = {}
+
+    def noted(step):
+        def run(rows):
+            checked[step.__name__] = spark.conf.get("spark.sql.ansi.enabled")
+            return step(rows)
+
+        return run
+
+    monkeypatch.setattr(lines, "_occurrences", noted(lines._occurrences))
+    monkeypatch.setattr(lines, "fingerprints", noted(lines.fingerprints))
+    assert dropped(lines.duplicate_lines(corpus(spark, [(1, "again\nagain")]))) == [(1, 1)]
+    assert checked == {"_occurrences": "true", "fingerprints": "false"}
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+
+
 def test_lines_with_equal_fingerprints_are_all_compared(spark, monkeypatch):
     monkeypatch.setattr(lines, "SLICE_LINES", 20)
     chance, same = random.Random(6), prose(12, "same words").split()
