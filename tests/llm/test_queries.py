@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 import corpus_pipeline
 from cardmill.llm import line_blocks, queries
 from cardmill.llm.corpus import TABLES, read_corpus_table
+from cardmill.session import release_memory
 from cardmill.sources.tables import snapshot
 from tests.llm.support import (
     CLASHING,
@@ -214,6 +215,20 @@ def test_an_edited_copy_is_cut_however_crowded_its_buckets_are(spark, monkeypatc
     assert rows_of(cut, "doc_id", "text") == [(1, "\n".join(original))]
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_begins_by_releasing_the_memory_of_earlier_jobs(spark, monkeypatch, name):
+    class Released(Exception):
+        pass
+
+    def release_and_stop(session):
+        assert release_memory(session)
+        raise Released
+
+    monkeypatch.setattr(corpus_pipeline, "release_memory", release_and_stop)
+    with pytest.raises(Released):
+        dict(corpus_pipeline.STAGES)[name](spark, None, None)
+
+
 def test_every_stage_takes_odd_rows_with_clashing_columns(spark, tmp_path):
     long, item = prose(30_000, "long"), prose(30, "item")
     rows = [(None, "no id"), (1, None), (2, ""), (3, long), (3, long), (4, f"{item} and more")]
