@@ -10,6 +10,7 @@ import regex
 from pyspark.sql import functions as F
 
 from cardmill.llm import line_blocks, lines, stars
+from cardmill.llm.corpus import folded_words
 from cardmill.plans import joins
 from tests.llm.support import (
     CLASHING,
@@ -115,6 +116,60 @@ def test_packed_counters_give_each_bit_its_majority(spark):
     ]
 
 
+def test_each_distinct_word_flips_the_parity_once(spark):
+    rows = [(size, size + 1, [*range(size), 0]) for size in (*range(1, 18), 255, 256, 257)]
+    found = line_blocks.fingerprints(frame(spark, "node long, length int, words array<int>", rows))
+    flips = [Counter(word // 2 % 64 for word in set(words)) for _, _, words in rows]
+    assert [parity % 2**64 for _, parity in rows_of(found, "node", "parity")] == [
+        sum(count % 2 << bit for bit, count in flipped.items()) for flipped in flips
+    ]
+
+
+def test_a_line_is_known_by_its_folded_words_whatever_stands_between_them(spark):
+    # These strings of odd characters are made up for the test.
+    chance, characters = random.Random(4), "aZ9   \t\r_-.\xa0éΣİ²\u0301世\U0001d400\U0001f600"
+    texts = ["".join(chance.choices(characters, k=size % 30)) for size in range(600)]
+    docs = corpus(spark, list(enumerate(texts + ODD_TEXTS)))
+    split = docs.select("doc_id", F.posexplode(F.split("text", "\n")))
+    expected = split.withColumn("words", folded_words("col")).where("size(words) > 0")
+    digest, codes = F.xxhash64(F.array_join("words", " ")), line_blocks.word_codes("words")
+    columns = "place.key.doc_id", "place.line_number", "digest.a", "length", "words"
+    assert rows_of(lines._occurrences(docs).select(*columns)) == rows_of(
+        expected.select("doc_id", "pos", digest, F.size("words"), codes)
+    )
+
+
+def test_lines_without_company_are_not_counted_bucket_by_bucket(spark, monkeypatch):
+    counted, crowded = [], line_blocks._crowded
+
+    def noted(seats):
+        counted.append(seats.count())
+        return crowded(seats)
+
+    monkeypatch.setattr(line_blocks, "_crowded", noted)
+    texts = [prose(40, number) for number in range(500)]
+    rows = list(enumerate([*texts, edited(texts[0], 1, 0)]))
+    assert dropped(lines.duplicate_lines(corpus(spark, rows))) == [(500, 0)]
+    assert sum(counted) <= 2 * 20
+
+
+def test_an_overfull_bucket_is_not_searched_and_loses_no_similar_lines(spark, monkeypatch):
+    fullest, in_company = [], line_blocks._in_company
+
+    def noted(seats, similarity):
+        fullest.append(seats.groupBy("bucket").count().agg(F.max("count")).first()[0] or 0)
+        return in_company(seats, similarity)
+
+    monkeypatch.setattr(line_blocks, "_in_company", noted)
+    monkeypatch.setattr(line_blocks, "BUCKET_LINES", 4)
+    monkeypatch.setattr(line_blocks, "SEARCHED_LINES", 16)
+    texts = [edited(prose(60, size), 1, number) for size in (3, 12, 50) for number in range(size)]
+    rows = list(enumerate(texts))
+    expected = brute_force(rows, 0.8)
+    assert dropped(lines.duplicate_lines(corpus(spark, rows))) == expected and len(expected) == 62
+    assert 4 < max(fullest) <= 16
+
+
 @pytest.mark.parametrize("count", [0, 10**5, 10**8, 10**11])
 def test_blocks_widen_with_the_corpus_and_keep_their_recall(count):
     blocks = line_blocks.Blocks.for_lines(count, 16, 0.8)
