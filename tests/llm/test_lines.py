@@ -10,7 +10,7 @@ import regex
 from pyspark.sql import functions as F
 
 from cardmill.llm import line_blocks, lines, stars
-from cardmill.llm.corpus import folded_words
+from cardmill.llm.corpus import folded_words, workspace
 from cardmill.plans import joins
 from tests.llm.support import (
     CLASHING,
@@ -153,6 +153,47 @@ def test_lines_without_company_are_not_counted_bucket_by_bucket(spark, monkeypat
     assert sum(counted) <= 2 * 20
 
 
+def test_only_lines_that_repeat_are_ordered_by_place(spark, monkeypatch):
+    ordered, rows = [], list(enumerate(prose(3, number % 200) for number in range(203)))
+    docs = corpus(spark, rows)
+    group_by = type(docs).groupBy
+
+    def noted(table, *keys):
+        if list(map(str, keys)) == ["digest"]:
+            ordered.append(table.count())
+        return group_by(table, *keys)
+
+    monkeypatch.setattr(type(docs), "groupBy", noted)
+    assert dropped(lines.duplicate_lines(docs)) == [(200, 0), (201, 0), (202, 0)]
+    assert ordered == [6]
+
+
+def test_lines_meet_in_whichever_block_they_share(spark):
+    chance, blocks, rows = random.Random(5), line_blocks.Blocks(20, 16), []
+    masks = blocks.masks()
+    for shared in masks:
+        bits = chance.getrandbits(252)
+        flips = {rest & -rest for mask in masks if (rest := mask & ~shared)}
+        for fingerprint in (bits, bits ^ sum(flips)):
+            rows.append((len(rows), 40, 0, *line_blocks._parts(fingerprint)))
+    shapes = frame(spark, ", ".join(f"{name} long" for name in line_blocks.SHAPE), rows)
+    with workspace(spark) as work:
+        seats = line_blocks.seats_with_company(shapes, shapes, blocks, 0.8, work)
+        assert rows_of(seats, "node", "block") == [(node, node // 2) for node in range(40)]
+
+
+def test_long_lines_are_similar_up_to_the_threshold_however_their_pieces_align(spark):
+    line, rows = list(range(2_015)), []
+    for edits in (0, 403, 404):
+        other = list(range(5_000, 5_000 + edits))
+        rows.append((edits, line, other + line[edits:]))
+        rows.append((edits, line, line[edits:]))
+        rows.append((edits, line[: len(line) - edits], line))
+    pairs = frame(spark, "edits int, one array<int>, other array<int>", rows)
+    similar = lines._within_edits(lines._as_characters("one"), lines._as_characters("other"), 0.8)
+    assert rows_of(pairs.select("edits", similar)) == [(edits, edits <= 403) for edits, *_ in rows]
+
+
 def test_an_overfull_bucket_is_not_searched_and_loses_no_similar_lines(spark, monkeypatch):
     fullest, in_company = [], line_blocks._in_company
 
